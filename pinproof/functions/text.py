@@ -51,3 +51,25 @@ def export_file_name(template: str, *parts: str) -> Column:
 def name_key(name: str) -> Column:
     """A business name reduced to upper-case ASCII letters and digits."""
     return F.expr(f"upper(regexp_replace({name}, '[^A-Za-z0-9]+', ''))")
+
+
+def one_edit_apart_sql(first: str, second: str) -> str:
+    """Whether two texts are equal or differ by one inserted, deleted or replaced character."""
+    return f"({first} = {second} OR levenshtein({first}, {second}, 1) >= 0)"
+
+
+def one_edit_signatures_sql(text: str, max_pieces: int = 48) -> str:
+    """Hashes of which any two non-empty texts at most one edit apart share at least one.
+
+    Cut the shorter text into pieces: the edit falls into one, and both texts agree in what comes
+    before and after it. A text does not know whether it is the shorter, so it plays both parts.
+    """
+    pieces = f"least(span, {max_pieces})"
+    return f"""
+        array_distinct(flatten(transform(
+            sequence(greatest(length({text}) - 1, 1), length({text})),
+            span -> transform(sequence(1L, {pieces}), piece -> xxhash64(
+                span, piece,
+                left({text}, int((piece - 1) * span DIV {pieces})),
+                right({text}, int(span - piece * span DIV {pieces})))))))
+    """

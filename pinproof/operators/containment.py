@@ -7,8 +7,7 @@ join keeps the points that nothing contains, and a point meets a feature at most
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -43,9 +42,7 @@ def _cell_sql(coordinate: str, size: float) -> str:
     return f"int(floor(least(greatest({coordinate}, -{_GRID_LIMIT}D), {_GRID_LIMIT}D) / {size}D))"
 
 
-def cover_cells(
-    features: DataFrame, columns: Sequence[str], size: float, margin: float = 0.0
-) -> DataFrame:
+def cover_cells(features: DataFrame, size: float, margin: float = 0.0) -> DataFrame:
     """One row per feature and grid cell that the box of one of its polygons, plus margin, reaches.
 
     ``parts`` holds those polygons as ``struct<box, edges>``, with only the edges that reach the
@@ -63,6 +60,7 @@ def cover_cells(
         first, last = span(low, high)
         return f"{first} <= {cell} AND {cell} <= {last}"
 
+    columns = [name for name in features.columns if name != "polygons"]
     across, upwards = ("part.box.west", "part.box.east"), ("part.box.south", "part.box.north")
     whole_parts = f"""
         transform(filter(polygons, polygon -> exists(polygon, ring -> size(ring) > 0)), polygon ->
@@ -132,12 +130,12 @@ class BoundaryMap:
     def locate(self, points: DataFrame, *columns: str, how: str = "left") -> DataFrame:
         """Join points (``lon``, ``lat``) to every feature that contains them.
 
-        Adds ``inside`` and the named feature columns. Edges, vertices and holes are not inside.
+        Adds ``inside`` and the given feature columns. Edges, vertices and holes are not inside.
         With ``how="left"``, a point in no feature or without a position keeps one row. A small
         map is broadcast; otherwise both sides are shuffled by cell, and adaptive execution
         splits crowded cells.
         """
-        grid = cover_cells(self.features, columns, self.cell_size)
+        grid = cover_cells(self.features.selectExpr(*columns, "polygons"), self.cell_size)
         contained = f"""
             exists(parts, part -> lon > part.box.west AND lon < part.box.east
                 AND lat > part.box.south AND lat < part.box.north
@@ -150,29 +148,46 @@ class BoundaryMap:
             .drop(*CELL, "parts")
         )
 
-    def near_borders(self, points: DataFrame, radius: float, *columns: str) -> DataFrame:
-        """Join points to every feature that has a ring within ``radius`` degrees.
+    def near_borders(self, spots: DataFrame, radius: float, *columns: str) -> DataFrame:
+        """Join distinct positions to the features that have a ring within ``radius`` degrees.
 
-        Adds ``distance``, the least distance to the feature's rings, and the named columns.
+        Gives ``lon``, ``lat``, the named feature columns and the least ``distance`` to a ring.
         """
         size = max(self.cell_size, power_of_two(2 * radius))
         # Slightly wider than the radius, so that floating-point error cannot hide a candidate.
         reach = radius + 1e-12
+        grid = cover_cells(self.features.select(*columns, "polygons"), size, reach)
         close = f"""
-            lon >= part.box.west - {reach}D AND lon <= part.box.east + {reach}D
-            AND lat >= part.box.south - {reach}D AND lat <= part.box.north + {reach}D
+            exists(parts, part ->
+                lon >= part.box.west - {reach}D AND lon <= part.box.east + {reach}D
+                AND lat >= part.box.south - {reach}D AND lat <= part.box.north + {reach}D)
         """
-        distances = f"transform(flatten(parts.edges), e -> {edge_distance_sql('e', 'lon', 'lat')})"
         return (
-            points.join(
-                cover_cells(self.features, columns, size, reach).hint("merge"),
-                F.expr(f"{_same_cell_sql(size)} AND exists(parts, part -> {close})"),
-            )
-            .selectExpr(
-                "*", f"explode(filter(array(array_min({distances})), d -> d <= {radius}D)) AS distance"
-            )
-            .drop(*CELL, "parts")
+            spots.join(grid.hint("merge"), F.expr(f"{_same_cell_sql(size)} AND {close}"))
+            .selectExpr("lon", "lat", *columns, "explode(flatten(parts.edges)) AS e")
+            .withColumn("distance", F.expr(edge_distance_sql("e", "lon", "lat")))
+            .filter(f"distance <= {radius}D")
+            .groupBy("lon", "lat", *columns)
+            .agg(F.expr("min(distance) AS distance"))
+        )
+
+    def without_holes(self) -> "BoundaryMap":
+        """The same map with only the first ring of each polygon."""
+        shells = F.expr("transform(polygons, polygon -> slice(polygon, 1, 1))")
+        return replace(self, features=self.features.withColumn("polygons", shells))
+
+    def coarsened(self, tolerance: float) -> "BoundaryMap":
+        """A map with fewer vertices, which differs only within ``tolerance`` degrees of a ring.
+
+        Of consecutive vertices in one small square only the first is kept.
+        """
+        side = tolerance / 1.5
+        moved = " OR ".join(
+            f"floor(v.{axis} / {side}D) != floor(ring[i - 1].{axis} / {side}D)" for axis in "xy"
         )
+        thinned = f"""transform(polygons, polygon -> transform(polygon, ring ->
+            filter(ring, (v, i) -> IF(i = 0, true, {moved}))))"""
+        return replace(self, features=self.features.withColumn("polygons", F.expr(thinned)))
 
     def _join_strategy(self) -> str:
         threshold = self.features.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")

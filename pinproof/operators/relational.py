@@ -1,8 +1,9 @@
 """Joins, unions and row repetition that hold up under hot keys and mixed types."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +44,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def for_each_batch(rows: DataFrame, action: Callable[[pa.RecordBatch], None]) -> None:
+    """Run ``action`` in the tasks on every batch of rows. It must be safe to repeat."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            action(batch)
+        return iter(())
+
+    rows.mapInArrow(run, "done BOOLEAN").write.save(format="noop", mode="append")
+
+
 def as_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exactly these columns, in order and as text. A column that ``rows`` lacks is null."""
     present = set(rows.columns)

@@ -3,12 +3,12 @@
 import logging
 import os
 import re
-from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from pinproof.operators.relational import for_each_batch
 from pinproof.storage import files
 
 log = logging.getLogger(__name__)
@@ -18,6 +18,9 @@ _PORTABLE_NAME = re.compile(r"[A-Za-z0-9]([A-Za-z0-9_ .-]*[A-Za-z0-9])?")
 # Starts the percent-encoded form of a name that Spark would skip or a file system would refuse.
 _ENCODED = "%~"
 _UNLIMITED_AGE = "365000d"
+# Spark charges 4 MB for opening a file, which would make a task of every 32 small downloads.
+_BYTES_PER_OPEN = 128 << 10
+_BYTES_PER_TASK = 128 << 20
 
 
 def _as_text_files(binary_files: DataFrame) -> DataFrame:
@@ -51,7 +54,9 @@ def read_text_files(spark: SparkSession, folder: str, suffix: str = "") -> DataF
             }
         )
         found = found.unionByName(spark.createDataFrame(blanks), allowMissingColumns=True)
-    return _as_text_files(found)
+    work = sum(entry.size + _BYTES_PER_OPEN for entry in visible)
+    tasks = max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
+    return _as_text_files(found.coalesce(tasks))
 
 
 def watch_text_files(
@@ -77,18 +82,15 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
     folder = files.qualified(archive.sparkSession, folder)
     files.make_folder(folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content, micros in zip(*batch.columns, strict=True):
-                path = f"{folder}/{_portable(name.as_py())}"
-                files.write_bytes(path, content.as_buffer())
-                if micros.is_valid and (mounted := files.mounted_path(path)):
-                    os.utime(mounted, ns=(micros.as_py() * 1000,) * 2)
-            yield batch.select(["file_name"])
-
-    micros = "unix_micros(modified_at)" if "modified_at" in archive.columns else "bigint(NULL)"
-    written = archive.selectExpr("file_name", "content", f"{micros} AS micros")
-    written.mapInArrow(write, "file_name STRING").write.save(format="noop", mode="append")
+    def write(batch: pa.RecordBatch) -> None:
+        for name, content, micros in zip(*batch.columns, strict=True):
+            path = f"{folder}/{_portable(name.as_py())}"
+            files.write_bytes(path, content.as_buffer())
+            if micros.is_valid and (mounted := files.mounted_path(path)):
+                os.utime(mounted, ns=(micros.as_py() * 1000,) * 2)
+
+    modified = "unix_micros(modified_at)" if "modified_at" in archive.columns else "bigint(NULL)"
+    for_each_batch(archive.selectExpr("file_name", "content", f"{modified} AS micros"), write)
 
 
 def _portable(name: str) -> str:

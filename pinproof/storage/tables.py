@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinproof.operators.ordering import first_per_group
+from pinproof.operators.relational import join_lookup
 from pinproof.storage import files
 
 
@@ -113,9 +114,15 @@ class KeyedTable:
             changes = self._newest(self._log(batch_id).unionByName(changes))
         self._changes.append(changes, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before the batch ``before``."""
-        return self._newest(self._log(before)).drop("_removed")
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that were current before the batch ``before``.
+
+        ``matching`` holds values of some key columns, and only their rows are merged.
+        """
+        log = self._log(before)
+        if matching is not None:
+            log = join_lookup(log, matching, matching.columns, "semi")
+        return self._newest(log).drop("_removed")
 
     def _log(self, before: int | None) -> DataFrame:
         stored = self._changes.batch_ids(before)
