@@ -33,7 +33,7 @@ def nearest_landmarks(register: DataFrame, radius_m: float = 250.0, count: int =
     landmarks = top_per_group(found, place, "record_no", count).drop("place")
     pairs = nearest_candidates(targets.select(*place).distinct(), landmarks, radius_m, count)
     nearest = top_per_group(
-        pairs.selectExpr("target.lon", "target.lat", "match.record_no AS landmark_no", "distance_m"),
+        pairs.selectExpr(*place, "match_record_no AS landmark_no", "distance_m"),
         place,
         "floor(distance_m * 1000 + 0.5), landmark_no",
         count,

@@ -85,12 +85,11 @@ def officer_moves(checks: DataFrame) -> DataFrame:
     return (
         with_sequence(checkpoint(stops), ["gc_username"], ["checked_at", "check_id"], carry=stop)
         .filter("previous IS NOT NULL")
-        .withColumn("here", F.struct("lon", "lat"))
         .selectExpr(
             "check_id",
             "gc_username",
             "previous.check_id AS previous_check_id",
-            f"{metres_between_sql('previous', 'here')} AS distance_m",
+            f"{metres_between_sql('previous.')} AS distance_m",
             f"{seconds_between_sql('previous.checked_at', 'checked_at')} AS seconds",
         )
     )

@@ -207,14 +207,11 @@ def boundary_coverage(register: DataFrame, boundaries: BoundaryMap) -> DataFrame
 def position_shifts(register: DataFrame) -> DataFrame:
     """The metres between the registered position and the one taken in the field."""
     both_valid = register.filter(f"{IS_CHECKABLE} AND {IS_REGISTERED_VALID}")
-    checked = with_position(both_valid).filter(IS_ON_GLOBE).withColumn("field", F.struct("lon", "lat"))
+    checked = with_position(both_valid).filter(IS_ON_GLOBE)
     return (
-        with_registered_position(checked)
+        with_registered_position(checked.withColumnsRenamed({"lon": "gc_lon", "lat": "gc_lat"}))
         .filter(IS_ON_GLOBE)
-        .withColumn("registered", F.struct("lon", "lat"))
-        .selectExpr(
-            "record_no", "kdkab", "gc_username", f"{metres_between_sql('registered', 'field')} AS shift_m"
-        )
+        .selectExpr("record_no", "kdkab", "gc_username", f"{metres_between_sql('gc_')} AS shift_m")
     )
 
 

@@ -51,12 +51,12 @@ def with_registered_position(rows: DataFrame) -> DataFrame:
     return with_position(rows, "longitude", "latitude")
 
 
-def metres_between_sql(first: str, second: str) -> str:
-    """The great-circle distance between two structs that have ``lon`` and ``lat`` fields."""
+def metres_between_sql(first: str, second: str = "") -> str:
+    """The great-circle distance between two positions, given as prefixes of ``lon`` and ``lat``."""
     haversine = f"""
-        pow(sin(radians({second}.lat - {first}.lat) / 2), 2)
-        + cos(radians({first}.lat)) * cos(radians({second}.lat))
-          * pow(sin(radians({second}.lon - {first}.lon) / 2), 2)
+        pow(sin(radians({second}lat - {first}lat) / 2), 2)
+        + cos(radians({first}lat)) * cos(radians({second}lat))
+          * pow(sin(radians({second}lon - {first}lon) / 2), 2)
     """
     # Between antipodes the sum can exceed 1 by a hair, for which asin gives NaN.
     return f"({2 * EARTH_RADIUS_M}D * nanvl(asin(sqrt({haversine})), pi() / 2))"

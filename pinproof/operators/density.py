@@ -28,7 +28,7 @@ def dense_clusters(points: DataFrame, radius_m: float, min_points: int) -> DataF
 
     neighbours = store(
         nearest_candidates(sites.filter("NOT is_core"), sites, radius_m, min_points).selectExpr(
-            "target.id", "target.lon", "target.lat", "match.id AS neighbour", "match.weight"
+            "id", "lon", "lat", "match_id AS neighbour", "match_weight AS weight"
         )
     ).table
     counted = neighbours.groupBy("id", "lon", "lat").agg(

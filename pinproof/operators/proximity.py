@@ -82,49 +82,53 @@ def nearest_candidates(
 ) -> DataFrame:
     """Pairs within the radius that include each target's ``count`` nearest rows of the pool.
 
-    Gives both rows as the structs ``target`` and ``match``, and their ``distance_m``. Only rows
-    that agree in the ``on`` columns are paired. Targets must be distinct, and the pool should
+    Gives the target's columns, the pool's with the prefix ``match_``, and ``distance_m``. Only
+    rows that agree in the ``on`` columns are paired. Targets must be distinct, and the pool should
     hold no more than ``count`` rows per position.
 
     A crowded cube is never paired row by row. It is split, and each target follows only the
     smaller cubes that could still beat the best one known to hold ``count`` rows.
     """
     side = 2 * (radius_m + _SLACK_M)
-    searches = in_space(targets).selectExpr(*on, "struct(*) AS target", f"{side / 2}D AS reach")
-    searches = _probing(searches, "target.{} - reach", "target.{} + reach", side, *on).drop(*on)
-    pool = store(in_space(pool.selectExpr(*on, "lon", "lat", "struct(*) AS match"))).table
+    matched = [f"{name} AS match_{name}" for name in pool.columns]
+    searches = in_space(targets).withColumn("reach", F.lit(side / 2))
+    searches = _probing(searches, "{} - reach", "{} + reach", side, *on)
+    pool = store(in_space(pool)).table
     pairs = []
     while True:
         placed = pool.withColumn("cube", F.expr(_cube_sql(side, *on)))
         crowded = store(placed.groupBy("cube").count().filter(f"count > {crowd}").select("cube"))
         if not crowded.rows or side < _SMALLEST_CUBE_M:
-            pairs.append(searches.join(placed, "cube"))
+            pairs.append(searches.join(placed.selectExpr("cube", *matched), "cube"))
             break
-        pairs.append(searches.join(join_lookup(placed, crowded.table, ["cube"], "anti"), "cube"))
+        sparse = join_lookup(placed, crowded.table, ["cube"], "anti")
+        pairs.append(searches.join(sparse.selectExpr("cube", *matched), "cube"))
         pool = store(join_lookup(placed, crowded.table, ["cube"], "semi")).table
         side /= _SPLIT
         searches = store(_narrowed(searches, pool, _cube_sql(side, *on), count)).table
     return (
-        reduce(DataFrame.union, (found.select("target", "match") for found in pairs))
-        .withColumn("distance_m", F.expr(metres_between_sql("target", "match")))
+        reduce(DataFrame.unionByName, pairs)
+        .drop("cube", "reach", *_AXES)
+        .withColumn("distance_m", F.expr(metres_between_sql("match_")))
         .filter(f"distance_m <= {radius_m}D")
     )
 
 
 def _narrowed(searches: DataFrame, pool: DataFrame, smaller_cube: str, count: int) -> DataFrame:
+    target = [name for name in searches.columns if name not in ("cube", "reach")]
     boxes = pool.groupBy("cube", F.expr(f"{smaller_cube} AS smaller")).agg(
         *map(F.expr, ["count(*) AS size", *_BOX])
     )
-    nearest = _length_sql("greatest(0D, min_{0} - target.{0}, target.{0} - max_{0})")
-    farthest = _length_sql("greatest(max_{0} - target.{0}, target.{0} - min_{0})")
-    assured = f"min(IF(size >= {count}, {farthest}, NULL)) OVER (PARTITION BY target)"
+    nearest = _length_sql("greatest(0D, min_{0} - {0}, {0} - max_{0})")
+    farthest = _length_sql("greatest(max_{0} - {0}, {0} - min_{0})")
+    assured = f"min(IF(size >= {count}, {farthest}, NULL)) OVER (PARTITION BY {', '.join(target)})"
     return (
         join_lookup(searches, boxes, ["cube"], "inner")
         .withColumn("nearest", F.expr(nearest))
         .filter("nearest <= reach")
         .withColumn("reach", F.expr(f"least(reach, {assured} + {_SLACK_M}D)"))
         .filter("nearest <= reach")
-        .selectExpr("target", "reach", "smaller AS cube")
+        .selectExpr(*target, "reach", "smaller AS cube")
     )
 
 
@@ -155,7 +159,7 @@ def proximity_links(
     targets = join_lookup(members.selectExpr("first AS src", "lon", "lat"), unsettled, ["src"], "inner")
     pool = join_lookup(members.selectExpr("first AS dst", "lon", "lat"), unsettled, ["dst"], "semi")
     touching = nearest_candidates(targets, pool, radius_m, 1, on=["dst"], crowd=crowd)
-    return links.union(touching.select("target.src", "target.dst"))
+    return links.union(touching.select("src", "dst"))
 
 
 def _clump_pairs(
@@ -164,9 +168,8 @@ def _clump_pairs(
     """The pairs of clumps that are linked (``settled``) or that might be."""
     # A clump is narrower than the radius, which bounds where a partner's low corner can lie.
     side = 4 * radius_m
-    clumps = clumps.selectExpr("struct(*) AS it")
-    homes = _probing(clumps, "it.min_{}", "it.min_{}", side)
-    probes = _probing(clumps, f"it.min_{{}} - {2 * radius_m}D", f"it.max_{{}} + {radius_m}D", side)
+    homes = _probing(clumps, "min_{}", "min_{}", side)
+    probes = _probing(clumps, f"min_{{}} - {2 * radius_m}D", f"max_{{}} + {radius_m}D", side)
     keys, alike = ["cube"], "true"
     if likeness:
         # Without labels, geometry bounds the clumps in a cube. With them, a crowded cube pairs
@@ -174,20 +177,20 @@ def _clump_pairs(
         alike = likeness.test("a.label", "b.label")
         crowded = store(homes.groupBy("cube").count().filter(f"count > {crowd}"))
         if crowded.rows:
-            signatures = f"IF(count IS NULL, array(0L), {likeness.signatures('it.label')})"
+            signatures = f"IF(count IS NULL, array(0L), {likeness.signatures('label')})"
             homes, probes = (
                 join_lookup(rows, crowded.table, ["cube"]).selectExpr(
-                    "it", "cube", f"explode({signatures}) AS signature"
+                    "* EXCEPT (count)", f"explode({signatures}) AS signature"
                 )
                 for rows in (homes, probes)
             )
             keys, homes = ["cube", "signature"], homes.hint("merge")
     gap = _length_sql("greatest(0D, a.min_{0} - b.max_{0}, b.min_{0} - a.max_{0})")
     return (
-        probes.withColumnRenamed("it", "a")
-        .join(homes.withColumnRenamed("it", "b"), keys)
+        probes.alias("a")
+        .join(homes.alias("b"), keys)
         .filter(f"a.id < b.id AND {gap} <= {radius_m + _SLACK_M}D AND {alike}")
-        .withColumn("settled", F.expr(f"{metres_between_sql('a', 'b')} <= {radius_m}D"))
+        .withColumn("settled", F.expr(f"{metres_between_sql('a.', 'b.')} <= {radius_m}D"))
         .filter("settled OR a.size > 1 OR b.size > 1")
         .selectExpr("a.id AS src", "b.id AS dst", "settled")
         .distinct()

@@ -43,10 +43,9 @@ def _mirrored(points: np.ndarray) -> np.ndarray:
 
 
 def _balancing_edges(sources: np.ndarray, sinks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The fewest upright edges that lead from the sources to the sinks."""
+    """Upright edges from the sources to the sinks, less those that cancel, split at every point."""
     points, index = np.unique(np.r_[sources, sinks], return_inverse=True)
-    surplus = np.bincount(index, np.repeat([1, -1], len(sources))).astype(int)
-    points, flow = points[surplus != 0], np.cumsum(surplus[surplus != 0])
+    flow = np.bincount(index, np.repeat([1, -1], len(sources))).cumsum().astype(int)
     step = np.repeat(np.arange(len(flow)), abs(flow))
     southwards = flow[step] < 0
     return points[step + southwards], points[step + ~southwards]

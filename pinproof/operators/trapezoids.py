@@ -16,6 +16,7 @@ from pinproof.operators.arrays import component_labels, expand_ranges, run_ends,
 # Walls closer than this are one line, moved apart only by floating-point error.
 _NOISE = 1e-12
 _PARALLEL = 1e-7
+_SAME_NODE = 1e-11
 # Pieces that meet along less than this touch in a point only.
 CONTACT = 1e-10
 _FRAME = -1
@@ -148,13 +149,22 @@ def bare_pieces(tile: Sweep) -> list[dict]:
 def cover_outline(tile: Sweep) -> np.ndarray:
     """The rising edges around the covered land, as rows of x1, y1, x2, y2 and direction.
 
-    Direction 1 runs north and -1 south, so that the land lies on the left.
+    Direction 1 runs north and -1 south, so that the land lies on the left. The walls of one edge
+    are joined up again, except where another part of the outline touches them.
     """
-    outline = []
-    for walls, direction in zip(_stretches(tile, covered=True), (-1, 1), strict=True):
-        walls = walls[np.argsort(tile.edge[walls], kind="stable")]
-        unbroken = tile.edge[walls], tile.slab[walls] - np.arange(len(walls))
-        first, last = walls[run_starts(*unbroken)], walls[run_ends(*unbroken)]
-        south, north = tile.levels[tile.slab[first]], tile.levels[tile.slab[last] + 1]
-        outline.append(np.c_[tile.bottom[first], south, tile.top[last], north, np.full(len(first), direction)])
-    return np.vstack(outline)
+    west, east = _stretches(tile, covered=True)
+    walls, direction = np.r_[west, east], np.repeat([-1, 1], len(west))
+    order = np.lexsort((tile.slab[walls], tile.edge[walls]))
+    walls, direction, slab = walls[order], direction[order], tile.slab[walls[order]]
+
+    # The wall ends by level and x; those that differ only by floating-point error are one node.
+    ends, end = np.unique(np.r_[slab + 1j * tile.bottom[walls], slab + 1 + 1j * tile.top[walls]], return_inverse=True)
+    is_new = abs(np.diff(ends, prepend=-1)) > _SAME_NODE
+    node, node_x = (np.cumsum(is_new) - 1)[end], ends.imag[is_new]
+    lower, upper = node.reshape(2, -1)
+
+    first = run_starts(tile.edge[walls], direction, slab - np.arange(len(slab)))
+    first |= np.bincount(node)[lower] != 2
+    last = np.roll(first, -1)
+    south, north = tile.levels[slab[first]], tile.levels[slab[last] + 1]
+    return np.c_[node_x[lower[first]], south, node_x[upper[last]], north, direction[first]]

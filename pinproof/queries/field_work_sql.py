@@ -1,6 +1,6 @@
 """The reports on field work, stated in DuckDB SQL."""
 
-from pinproof.queries.shared_sql import COMMON_TABLES, metres
+from pinproof.queries.shared_sql import COMMON_TABLES, containing, metres
 from pinproof.vocabulary import INVALID, OUTSIDE
 
 _WITH_FLAGS = """register_records
@@ -71,3 +71,18 @@ FROM (
     FROM changes)
 GROUP BY idsbr, version_no, gcs_result, latlong_status_gc
 """
+
+# The exact answers that the two approximate queries must come close to.
+CONTAINING_FEATURES_PER_CHECK = f"""{COMMON_TABLES}
+SELECT check_id, lon, lat, coalesce(list(feature_no) FILTER (feature_no IS NOT NULL), []) AS features
+FROM checks LEFT JOIN {containing("checks")} USING (lon, lat)
+WHERE lon IS NOT NULL AND lat IS NOT NULL GROUP BY check_id, lon, lat
+"""
+
+BUSINESSES_VISITED = f"""{COMMON_TABLES}
+SELECT ['regency_day', 'regency', 'day', 'all'][grouping(kdkab, check_date) + 1] AS grain,
+    kdkab, check_date, count(DISTINCT idsbr) AS businesses
+FROM (SELECT idsbr, utc::DATE AS check_date FROM checks WHERE idsbr IS NOT NULL AND utc IS NOT NULL)
+LEFT JOIN businesses USING (idsbr)
+GROUP BY CUBE (kdkab, check_date) HAVING count(*) > 0
+"""

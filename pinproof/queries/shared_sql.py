@@ -78,10 +78,10 @@ WITH RECURSIVE records AS (
                      WHEN r.gcs_result = '1' AND v.feature_no IS NULL THEN '{OUTSIDE}'
                      ELSE '{CONFORMING}' END AS vflag_006
     FROM register_records r LEFT JOIN (SELECT * FROM located WHERE checkable) v ON r.idsbr = v.idsbr
-), anomalies AS (
+), anomalies AS MATERIALIZED (
     SELECT flagged.*, lon, lat FROM flagged JOIN records USING (record_no)
     WHERE vflag_006 != '{CONFORMING}'
-), points AS (
+), points AS MATERIALIZED (
     SELECT * FROM anomalies WHERE lon IS NOT NULL AND lat IS NOT NULL
 ), agreements AS (
     SELECT *, idsls[1:10] AS found_iddesa,

@@ -94,4 +94,6 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
 
 
 def _portable(name: str) -> str:
-    return name if _PORTABLE_NAME.fullmatch(name) else _ENCODED + quote(name, safe="")
+    if _PORTABLE_NAME.fullmatch(name):
+        return name
+    return _ENCODED + quote(name, safe="").replace("_", "%5F")
