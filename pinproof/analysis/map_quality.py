@@ -139,7 +139,6 @@ def village_adjacency(shapes: DataFrame) -> DataFrame:
     borders = (
         shapes.filter("idsls IS NOT NULL")
         .selectExpr(f"{area_code_sql('iddesa')} AS iddesa_a", _SEGMENTS)
-        .repartition(*EDGE_COLUMNS)
         .distinct()
     )
     return (

@@ -20,17 +20,20 @@ from pinproof.functions.geometry import (
     parse_polygons,
     vertex_count_sql,
 )
-from pinproof.storage.scratch import checkpoint
+from pinproof.operators.relational import join_lookup
+from pinproof.storage.scratch import checkpoint, store
 
 CELL = ("cell_x", "cell_y")
 
 # Coordinates beyond this share the outermost cells, so one wild vertex cannot blow up the grid.
 _GRID_LIMIT = 256
 _SMALLEST_POLYGON = 1e-5
+# A cell with more features than this is divided further, if they are small enough to gain by it.
+_CROWD = 64
 _BYTES_PER_EDGE = 48
 _BYTES_PER_PART = 160
-# The size bound on a grid is about four times its real size.
-_MAX_BROADCAST_BOUND = 192 << 20
+# The bound on a grid's size is about four times its real size.
+_MAX_BROADCAST_BOUND = 256 << 20
 
 
 def with_polygons(features: DataFrame) -> DataFrame:
@@ -38,12 +41,22 @@ def with_polygons(features: DataFrame) -> DataFrame:
     return features.withColumn("polygons", parse_polygons()).drop("geometry")
 
 
-def _cell_sql(coordinate: str, size: float) -> str:
-    return f"int(floor(least(greatest({coordinate}, -{_GRID_LIMIT}D), {_GRID_LIMIT}D) / {size}D))"
+def power_of_two(value: float) -> float:
+    """The nearest power of two. Dividing by it is exact, so cell borders are sharp."""
+    return 2.0 ** round(math.log2(value))
+
+
+def _cell_sql(coordinate: str, size: float, per_cell: str = "1") -> str:
+    clamped = f"least(greatest({coordinate}, -{_GRID_LIMIT}D), {_GRID_LIMIT}D)"
+    return f"int(floor({clamped} / ({size}D / {per_cell})))"
+
+
+def _same_cell_sql(size: float) -> str:
+    return f"cell_x = {_cell_sql('lon', size)} AND cell_y = {_cell_sql('lat', size)}"
 
 
 def cover_cells(features: DataFrame, size: float, margin: float = 0.0) -> DataFrame:
-    """One row per feature and grid cell that the box of one of its polygons, plus margin, reaches.
+    """One row per feature and grid cell within ``margin`` of the box of one of its polygons.
 
     ``parts`` holds those polygons as ``struct<box, edges>``, with only the edges that reach the
     cell's row: no other edge can cross a level ray from a point in the cell.
@@ -80,52 +93,55 @@ def cover_cells(features: DataFrame, size: float, margin: float = 0.0) -> DataFr
     )
 
 
-def power_of_two(value: float) -> float:
-    """The nearest power of two. Dividing by it is exact, so cell borders are sharp."""
-    return 2.0 ** round(math.log2(value))
-
-
 @dataclass(frozen=True)
 class BoundaryMap:
     """Boundary features, parsed once and measured so that points can be joined to them."""
 
     features: DataFrame
+    # The widths in degrees of the median feature, of the smallest hundredth and of a grid cell.
     typical_size: float
+    small_size: float
     cell_size: float
+    # An upper bound on the size of the features once they are entered in the grid.
     grid_bytes: float
+    # The crowded cells, with the number of ``divisions`` along each of their sides.
+    divided_cells: DataFrame | None = None
+    stored_grid: DataFrame | None = None
 
     @classmethod
     def prepare(cls, features: DataFrame, cell_size: float | None = None) -> "BoundaryMap":
         """Store features that have ``polygons``, and choose the grid from their sizes.
 
         Cells are about as wide as the typical polygon. A few huge polygons would cover too many
-        of those, so the width is the geometric mean of the median and the root-mean-square size,
-        which balances cells per polygon against polygons per cell.
+        of those, so the width is the geometric mean of the median and the root-mean-square size.
+        Cells that fill up with much smaller polygons, as in a city, are then divided.
         """
         attributes = ", ".join(name for name in features.columns if name != "polygons") or "0"
         boxes = f"transform(polygons, polygon -> {extent_sql('flatten(polygon)')})"
-        widest = f"array_max(transform({boxes}, b -> greatest(b.east - b.west, b.north - b.south)))"
         measured = features.selectExpr(
             "*",
-            f"IF(size(polygons) > 0, least({widest}, {2 * _GRID_LIMIT}D), NULL) AS _size",
-            f"""{vertex_count_sql("polygons")} * {_BYTES_PER_EDGE} + size(polygons) * {_BYTES_PER_PART}
+            f"IF(size(polygons) > 0, least({_widest_sql(boxes)}, {2 * _GRID_LIMIT}D), NULL) AS _size",
+            f"""{vertex_count_sql("polygons")} * {_BYTES_PER_EDGE}
+                + size(polygons) * {_BYTES_PER_PART}
                 + octet_length(string(struct({attributes}))) AS _bytes""",
         )
         observation = Observation()
         stored = checkpoint(
             measured.observe(
                 observation,
-                F.expr("approx_percentile(nullif(_size, 0), 0.5, 100) AS median"),
+                F.expr("approx_percentile(nullif(_size, 0), 0.5, 500) AS median"),
+                F.expr("approx_percentile(nullif(_size, 0), 0.01, 500) AS small"),
                 F.expr("sqrt(avg(_size * _size)) AS rms"),
                 *(F.expr(f"sum(_bytes * pow(_size, {n})) AS moment{n}") for n in range(3)),
             )
-        )
+        ).drop("_size", "_bytes")
         seen = {name: value or 0.0 for name, value in observation.get.items()}
-        typical = max(seen["median"], _SMALLEST_POLYGON)
+        typical, small = (max(seen[name], _SMALLEST_POLYGON) for name in ("median", "small"))
         size = cell_size or power_of_two(math.sqrt(typical * max(seen["rms"], typical)))
         # A polygon of width w reaches at most (w / size + 2) squared cells.
         bound = seen["moment2"] / size**2 + 4 * seen["moment1"] / size + 4 * seen["moment0"]
-        return cls(stored.drop("_size", "_bytes"), typical, size, bound)
+        divided = _divided_cells(stored, size) if (size / small) ** 2 > _CROWD else None
+        return cls(stored, typical, small, size, bound, divided)
 
     def locate(self, points: DataFrame, *columns: str, how: str = "left") -> DataFrame:
         """Join points (``lon``, ``lat``) to every feature that contains them.
@@ -133,19 +149,21 @@ class BoundaryMap:
         Adds ``inside`` and the given feature columns. Edges, vertices and holes are not inside.
         With ``how="left"``, a point in no feature or without a position keeps one row. A small
         map is broadcast; otherwise both sides are shuffled by cell, and adaptive execution
-        splits crowded cells.
+        splits the cells that hold very many points.
         """
-        grid = cover_cells(self.features.selectExpr(*columns, "polygons"), self.cell_size)
+        grid, same_place = self._grid(points, columns), _same_cell_sql(self.cell_size)
+        if self.divided_cells is not None:
+            points, grid, same_place = self._divided(points, grid)
         contained = f"""
             exists(parts, part -> lon > part.box.west AND lon < part.box.east
                 AND lat > part.box.south AND lat < part.box.north
                 AND {encloses_sql("part.edges", "lon", "lat")})
         """
-        condition = F.expr(f"{_same_cell_sql(self.cell_size)} AND {contained}")
+        grid = grid.hint("broadcast" if self._is_small() else "merge")
         return (
-            points.join(grid.hint(self._join_strategy()), condition, how)
+            points.join(grid, F.expr(f"{same_place} AND {contained}"), how)
             .withColumn("inside", F.expr("cell_x IS NOT NULL"))
-            .drop(*CELL, "parts")
+            .drop(*CELL, "parts", "divisions", "fine_x", "fine_y")
         )
 
     def near_borders(self, spots: DataFrame, radius: float, *columns: str) -> DataFrame:
@@ -171,10 +189,19 @@ class BoundaryMap:
             .agg(F.expr("min(distance) AS distance"))
         )
 
+    def for_small_batches(self, *columns: str) -> "BoundaryMap":
+        """The same map for many small joins that need only ``columns``, as in a stream.
+
+        A large map's grid is stored once, and each join shuffles only the cells that it needs.
+        """
+        if self._is_small():
+            return self
+        grid = cover_cells(self.features.select(*columns, "polygons"), self.cell_size)
+        return replace(self, stored_grid=store(grid).table)
+
     def without_holes(self) -> "BoundaryMap":
         """The same map with only the first ring of each polygon."""
-        shells = F.expr("transform(polygons, polygon -> slice(polygon, 1, 1))")
-        return replace(self, features=self.features.withColumn("polygons", shells))
+        return self._reshaped("slice(polygon, 1, 1)")
 
     def coarsened(self, tolerance: float) -> "BoundaryMap":
         """A map with fewer vertices, which differs only within ``tolerance`` degrees of a ring.
@@ -185,15 +212,58 @@ class BoundaryMap:
         moved = " OR ".join(
             f"floor(v.{axis} / {side}D) != floor(ring[i - 1].{axis} / {side}D)" for axis in "xy"
         )
-        thinned = f"""transform(polygons, polygon -> transform(polygon, ring ->
-            filter(ring, (v, i) -> IF(i = 0, true, {moved}))))"""
-        return replace(self, features=self.features.withColumn("polygons", F.expr(thinned)))
-
-    def _join_strategy(self) -> str:
-        threshold = self.features.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        small = self.grid_bytes <= _MAX_BROADCAST_BOUND and not threshold.startswith("-")
-        return "broadcast" if small else "merge"
+        thinned = f"filter(ring, (v, i) -> IF(i = 0, true, {moved}))"
+        return self._reshaped(f"transform(polygon, ring -> {thinned})")
 
+    def _reshaped(self, polygon: str) -> "BoundaryMap":
+        polygons = F.expr(f"transform(polygons, polygon -> {polygon})")
+        features = self.features.withColumn("polygons", polygons)
+        return replace(self, features=features, stored_grid=None)
 
-def _same_cell_sql(size: float) -> str:
-    return f"cell_x = {_cell_sql('lon', size)} AND cell_y = {_cell_sql('lat', size)}"
+    def _is_small(self) -> bool:
+        threshold = self.features.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        # Dividing cells enters a feature in at most nine times as many.
+        bound = self.grid_bytes * (1 if self.divided_cells is None else 9)
+        return bound <= _MAX_BROADCAST_BOUND and not threshold.startswith("-")
+
+    def _in_cells(self, points: DataFrame) -> DataFrame:
+        cell_x, cell_y = (_cell_sql(axis, self.cell_size) for axis in ("lon", "lat"))
+        return points.selectExpr("*", f"{cell_x} AS cell_x", f"{cell_y} AS cell_y")
+
+    def _grid(self, points: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+        if self.stored_grid is None:
+            return cover_cells(self.features.selectExpr(*columns, "polygons"), self.cell_size)
+        occupied = self._in_cells(points).select(*CELL).distinct()
+        return self.stored_grid.join(occupied, list(CELL), "semi").select(*columns, *CELL, "parts")
+
+    def _divided(self, points: DataFrame, grid: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+        """Both sides in the finer cells, and the condition for being in the same one."""
+
+        def fine(coordinate: str) -> str:
+            return _cell_sql(coordinate, self.cell_size, "coalesce(divisions, 1)")
+
+        points = join_lookup(self._in_cells(points), self.divided_cells, CELL).drop(*CELL)
+        grid = join_lookup(grid, self.divided_cells, CELL).fillna(1, ["divisions"])
+        for axis, low, high in (("x", "west", "east"), ("y", "south", "north")):
+            first = f"greatest({fine(f'array_min(parts.box.{low})')}, cell_{axis} * divisions)"
+            last = f"least({fine(f'array_max(parts.box.{high})')}, (cell_{axis} + 1) * divisions - 1)"
+            grid = grid.selectExpr("*", f"explode(sequence({first}, {last})) AS fine_{axis}")
+        same_fine_cell = f"fine_x = {fine('lon')} AND fine_y = {fine('lat')}"
+        return points, grid.drop("divisions"), f"{_same_cell_sql(self.cell_size)} AND {same_fine_cell}"
+
+
+def _widest_sql(boxes: str) -> str:
+    return f"array_max(transform({boxes}, b -> greatest(b.east - b.west, b.north - b.south)))"
+
+
+def _divided_cells(features: DataFrame, size: float) -> DataFrame | None:
+    """Divide each crowded cell down to the root-mean-square size of the features in it."""
+    width = f"greatest(least({_widest_sql('parts.box')}, {size}D), {_SMALLEST_POLYGON}D)"
+    divisions = f"int(pow(2, floor(log2({size}D / sqrt(avg(pow({width}, 2)))))))"
+    crowded = store(
+        cover_cells(features.select("polygons"), size)
+        .groupBy(*CELL)
+        .agg(F.expr(f"IF(count(*) > {_CROWD}, {divisions}, 1) AS divisions"))
+        .filter("divisions > 1")
+    )
+    return crowded.table if crowded.rows else None

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pinproof.operators.relational import join_lookup
 from pinproof.storage.scratch import store
 
-_TOLERANCE = 1e-8
+_TOLERANCE = 5e-8
 _MAX_CUTS = 600
 _TASK_SITES = 100_000
 # Summary cells are this wide relative to their distance from the centre: at most 400,000 cells.
@@ -58,9 +58,9 @@ def _solve(sites: DataFrame, key: str) -> DataFrame:
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             lon, lat, weight = (field.to_numpy() for field in batch["sites"].flatten().flatten())
-            centres = _medians(batch["sites"].value_lengths().to_numpy(), np.c_[lon, lat], weight)
+            centres = _medians(batch["sites"].value_lengths().to_numpy(), lon + 1j * lat, weight)
             yield pa.record_batch(
-                [batch[key], batch["points"], *centres.T], [key, "points", "centre_lon", "centre_lat"]
+                [batch[key], batch["points"], centres.real, centres.imag], [key, "points", "centre_lon", "centre_lat"]
             )
 
     groups = sites.groupBy(key).agg(
@@ -72,33 +72,33 @@ def _solve(sites: DataFrame, key: str) -> DataFrame:
 
 
 def _medians(sizes: np.ndarray, positions: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """The ellipsoid method, for all groups of a batch at once.
+    """The ellipsoid method, for all groups of a batch at once. Positions are complex numbers.
 
     Unlike Weiszfeld's iteration it does not stall on a data point, and it proves its own error:
     an ellipse always holds the optimum, and each gradient cuts away half of it.
     """
-    starts, group = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-    share = (weight / np.add.reduceat(weight, starts)[group])[:, None]
+    starts = np.cumsum(sizes) - sizes
+    share = weight / np.add.reduceat(weight, starts).repeat(sizes)
     centre = np.add.reduceat(share * positions, starts)
-    radius = np.maximum.reduceat(np.hypot(*(positions - centre[group]).T), starts)
-    axes = radius[:, None, None] * np.eye(2)
+    radius = np.maximum.reduceat(abs(positions - centre.repeat(sizes)), starts)
+    axes = np.array([radius, 1j * radius])
     best, upper, lower = centre.copy(), np.full(len(sizes), np.inf), np.zeros(len(sizes))
     for _ in range(_MAX_CUTS):
-        offset = centre[group] - positions
-        distance = np.hypot(*offset.T)[:, None]
-        mean = np.add.reduceat(share * distance, starts)[:, 0]
-        gradient = np.add.reduceat(share * offset / np.where(distance > 0, distance, 1), starts)
-        direction = np.einsum("gij,gi->gj", axes, gradient)
-        possible_gain = np.hypot(*direction.T)
+        offset = centre.repeat(sizes) - positions
+        distance = abs(offset)
+        mean = np.add.reduceat(share * distance, starts)
+        gradient = np.add.reduceat(offset * (share / np.maximum(distance, 1e-300)), starts)
+        slopes = (axes * gradient.conj()).real
+        possible_gain = np.hypot(*slopes)
 
-        best[mean < upper] = centre[mean < upper]
+        best = np.where(mean < upper, centre, best)
         upper, lower = np.minimum(upper, mean), np.maximum(lower, mean - possible_gain)
         unproven = upper - lower > _TOLERANCE
         if not unproven.any():
             break
-        direction = direction[unproven] / possible_gain[unproven, None]
-        step = np.einsum("gij,gj->gi", axes[unproven], direction)
+        direction = slopes[:, unproven] / possible_gain[unproven]
+        step = (axes[:, unproven] * direction).sum(axis=0)
         centre[unproven] -= step / 3
-        along_cut = step[:, :, None] * direction[:, None, :]
-        axes[unproven] = 2 / math.sqrt(3) * (axes[unproven] - along_cut) + 2 / 3 * along_cut
+        along_cut = step * direction
+        axes[:, unproven] = 2 / math.sqrt(3) * (axes[:, unproven] - along_cut) + 2 / 3 * along_cut
     return best

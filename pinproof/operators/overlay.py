@@ -28,7 +28,8 @@ from pinproof.operators.trapezoids import (
 )
 from pinproof.storage.scratch import checkpoint, store
 
-_POLYGONS_ACROSS = 8
+# A tile is this many typical polygons wide, but at most that many of the smallest.
+_TYPICAL_ACROSS, _SMALL_ACROSS = 8, 32
 # Keeps land away from the sides that a tile shares with tiles that hold no polygon.
 _MARGIN = 1e-7
 _OUTLINE_DECIMALS = 11
@@ -44,7 +45,8 @@ _OUTLINE = pa.schema(dict.fromkeys((*EDGE_COLUMNS, "direction"), pa.float64()) |
 
 
 def _tile_size(boundaries: BoundaryMap) -> float:
-    return max(boundaries.cell_size, power_of_two(_POLYGONS_ACROSS * boundaries.typical_size))
+    wanted = min(_TYPICAL_ACROSS * boundaries.typical_size, _SMALL_ACROSS * boundaries.small_size)
+    return max(boundaries.cell_size, power_of_two(wanted))
 
 
 def _tiled(shapes: DataFrame, size: float) -> DataFrame:

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinproof.session import CASE_SENSITIVE, session_settings
+
 _COPIES_PER_ARRAY = 65_536
 
 
@@ -44,6 +46,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def even_out(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Deal out the rows unpacked from a scan of files, of which one may hold most of them."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, scan.rdd.getNumPartitions()))
+
+
 def for_each_batch(rows: DataFrame, action: Callable[[pa.RecordBatch], None]) -> None:
     """Run ``action`` in the tasks on every batch of rows. It must be safe to repeat."""
 
@@ -64,7 +72,7 @@ def as_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def union_by_name(*tables: DataFrame) -> DataFrame:
-    """All rows of all tables, aligned by column name.
+    """All rows of all tables, aligned by their exact column names.
 
     Missing columns are null. A column whose type differs between tables becomes text, because
     Spark's own widening would turn the code '01' into the number 1.
@@ -80,7 +88,8 @@ def union_by_name(*tables: DataFrame) -> DataFrame:
         )
         for table in tables
     )
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), aligned)
+    with session_settings(tables[0].sparkSession, CASE_SENSITIVE):
+        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), aligned)
 
 
 def _quoted(name: str) -> str:

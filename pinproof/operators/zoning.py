@@ -16,9 +16,9 @@ from pinproof.operators.ordering import with_sequence
 from pinproof.operators.relational import join_lookup
 from pinproof.storage.scratch import store
 
-_BLOCK_ZONES = 128
+_BLOCK_ZONES = 256
 # A clustering is settled once at most this share of its points has a nearer centre.
-_RESTLESS_SHARE = 0.005
+_RESTLESS_SHARE = 0.008
 _RESULT = ("id", "area", "zone", "centre_lon", "centre_lat")
 
 
@@ -119,7 +119,7 @@ def _lloyd(positions: np.ndarray, labels: np.ndarray) -> np.ndarray:
         distances += np.subtract.outer(positions.imag, centres.imag) ** 2
         nearest = distances.argmin(axis=1)
         restless = distances[everyone, nearest] < distances[everyone, labels] - 1e-24
-        if restless.mean() <= _RESTLESS_SHARE / 2:
+        if restless.mean() <= _RESTLESS_SHARE / 4:
             return labels
         labels = np.unique(np.where(restless, nearest, labels), return_inverse=True)[1]
 

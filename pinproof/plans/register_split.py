@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pinproof.functions.text import export_file_name, industry_code, sanitized_label
 from pinproof.operators.relational import join_lookup
-from pinproof.session import session_settings
+from pinproof.session import CASE_SENSITIVE, session_settings
 from pinproof.sinks.workbooks import SHEET_ROWS, Workbook, write_workbooks
 from pinproof.sources.listings import Listings, read_listings
 from pinproof.storage.scratch import checkpoint, store
@@ -113,7 +113,7 @@ def merge_listings(spark: SparkSession, listings_folder: str, table_path: str) -
     if not listings.types:
         schema = "column_name STRING, column_type STRING, filled BIGINT, missing BIGINT"
         return spark.createDataFrame([], schema)
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+    with session_settings(spark, CASE_SENSITIVE):
         stored = store(listings.table(), table_path).table
         names, types = map(list, zip(*stored.dtypes, strict=True))
         neutral = [f"column_{number}" for number in range(len(names))]

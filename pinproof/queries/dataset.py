@@ -65,5 +65,5 @@ class Dataset:
     def unpacked(self, name: str) -> str:
         """A new folder that holds the files archived in the table ``name``."""
         folder = scratch.new_folder(self.spark)
-        unpack_files(self.table(name), folder)
+        unpack_files(spread(self.table(name)), folder)
         return folder

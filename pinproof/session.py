@@ -15,6 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
+CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:

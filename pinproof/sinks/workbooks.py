@@ -29,7 +29,7 @@ MANIFEST = "_manifest.json"
 SHEET_PART = "xl/worksheets/sheet{}.xml"
 
 # Names fixed by the Office Open XML standard (ECMA-376).
-SHEET_NAMESPACE = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_SHEETS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _MEDIA_TYPE = "application/vnd.openxmlformats-"
@@ -77,7 +77,7 @@ def write_workbooks(
         .mapInArrow(_compress, "file_name STRING, rows BIGINT, data BINARY, size BIGINT, crc BIGINT")
     )
     titles = "".join(f"{_TEXT_START}{escape(title)}{_TEXT_END}" for title in headers or columns)
-    opening = _escaped(f'<worksheet xmlns="{SHEET_NAMESPACE}"><sheetData><row>{titles}</row>'.encode())
+    opening = _escaped(f'<worksheet xmlns="{_SHEETS}"><sheetData><row>{titles}</row>'.encode())
 
     with files.temporary_folder(folder) as staging:
 
@@ -189,7 +189,7 @@ def _package_parts(sheets: int) -> dict[str, str]:
         ),
         "_rels/.rels": links(link("book", "officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": (
-            f'<workbook xmlns="{SHEET_NAMESPACE}" xmlns:r="{_RELATIONS}"><sheets>'
+            f'<workbook xmlns="{_SHEETS}" xmlns:r="{_RELATIONS}"><sheets>'
             + per_sheet('<sheet name="Sheet#" sheetId="#" r:id="sheet#"/>')
             + "</sheets></workbook>"
         ),

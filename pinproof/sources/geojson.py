@@ -12,6 +12,7 @@ from pinproof.functions.geometry import (
 )
 from pinproof.functions.json_text import JSON_NUMBER, whole_value_sql
 from pinproof.functions.text import area_code_sql
+from pinproof.operators.relational import even_out
 from pinproof.sources.folders import read_text_files
 from pinproof.vocabulary import AREA_NAMES
 
@@ -41,17 +42,10 @@ def read_boundaries(spark: SparkSession, folder: str) -> DataFrame:
                raise_error(concat(file_name, ' is not a GeoJSON FeatureCollection'))))[0]
     """
     properties = f"from_json(feature.properties, '{_text_struct(BOUNDARY_PROPERTIES)}')"
-    return (
-        read_text_files(spark, folder)
-        .selectExpr("file_name", f"posexplode({features}) AS (position, feature)")
-        # One file may hold most of the map, so its features are shared out for all later work.
-        .hint("rebalance")
-        .selectExpr(
-            "file_name",
-            "position + 1L AS feature_pos",
-            f"inline(array({properties}))",
-            "feature.geometry",
-        )
+    documents = read_text_files(spark, folder)
+    split = documents.selectExpr("file_name", f"posexplode({features}) AS (position, feature)")
+    return even_out(split, documents).selectExpr(
+        "file_name", "position + 1L AS feature_pos", f"inline(array({properties}))", "feature.geometry"
     )
 
 

@@ -13,6 +13,7 @@ from pinproof.functions.json_text import (
     plain_text_sql,
     value_type_sql,
 )
+from pinproof.operators.relational import even_out
 from pinproof.sources.folders import read_text_files
 from pinproof.storage.scratch import checkpoint
 from pinproof.vocabulary import REGISTER_COLUMNS
@@ -54,11 +55,9 @@ def read_listings(spark: SparkSession, folder: str) -> Listings:
             IF(forall(elements, element -> {is_object_sql("element")}), elements,
                raise_error(concat(file_name, ' is not a JSON array of objects'))))[0]
     """
-    split = read_text_files(spark, folder, ".json").selectExpr(
-        "file_name", f"posexplode_outer({checked}) AS (position, object)"
-    )
-    # Files differ widely in size, so their records are evened out before the two passes below.
-    split = checkpoint(split.hint("rebalance"))
+    documents = read_text_files(spark, folder, ".json")
+    split = documents.selectExpr("file_name", f"posexplode_outer({checked}) AS (position, object)")
+    split = checkpoint(even_out(split, documents))
     objects = split.filter("object IS NOT NULL")
     types = _key_types(objects)
     records = objects.selectExpr("file_name", "position + 1L AS record_pos", "object")

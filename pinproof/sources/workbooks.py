@@ -1,20 +1,20 @@
-"""Reading exported workbooks back, one sheet at a time."""
+"""Reading back the workbooks that ``write_workbooks`` made, one sheet at a time."""
 
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
 from itertools import batched
-from xml.etree.ElementTree import Element, iterparse
+from xml.sax.saxutils import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from pinproof.sinks.workbooks import MANIFEST, SHEET_NAMESPACE, SHEET_PART, Workbook
+from pinproof.sinks.workbooks import MANIFEST, SHEET_PART, Workbook
 from pinproof.storage import files
 
-_ROW = f"{{{SHEET_NAMESPACE}}}row"
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _ROWS_PER_BATCH = 8_192
+_READ_BYTES = 1 << 20
 
 
 def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
@@ -45,13 +45,15 @@ def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     return spark.range(len(sheets)).mapInArrow(read, schema)
 
 
-def _sheet_rows(path: str, number: int) -> Iterator[Element]:
+def _sheet_rows(path: str, number: int) -> Iterator[list[bytes]]:
+    """The cells of each row. Every '<' in a text is escaped, so splitting at tags is safe."""
     with files.open_input(path) as stream, zipfile.ZipFile(stream) as archive:
-        for _, element in iterparse(archive.open(SHEET_PART.format(number))):
-            if element.tag == _ROW:
-                yield element
-                element.clear()
+        sheet, rest = archive.open(SHEET_PART.format(number)), b""
+        while chunk := sheet.read(_READ_BYTES):
+            *rows, rest = (rest + chunk).split(b"</row>")
+            yield from (row.split(b"<c")[1:] for row in rows)
 
 
-def _cell_text(cell: Element) -> str:
-    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), "".join(cell.itertext()))
+def _cell_text(cell: bytes) -> str:
+    text = cell.partition(b"</")[0].rpartition(b">")[2].decode()
+    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), unescape(text))

@@ -45,6 +45,11 @@ def _first_arrivals(stream: DataFrame, condition: str = "true") -> DataFrame:
     return stream.filter(condition).dropDuplicates(["check_id"])
 
 
+def _of_businesses(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a large table that concern the batch, so that only those are shuffled."""
+    return join_lookup(table, batch.select("idsbr").distinct(), ["idsbr"], "semi")
+
+
 def _sums(rows: DataFrame, keys: list[str], *counts: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
 
@@ -54,7 +59,7 @@ class CheckFlagging(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, boundaries: BoundaryMap):
         super().__init__(spark, folder)
-        self._boundaries = boundaries
+        self._boundaries = boundaries.for_small_batches("feature_no")
         schema = f"{CHECK_SCHEMA}, feature_no BIGINT, {FLAG} STRING"
         self._flagged = AppendTable(spark, f"{self.folder}/flagged", schema)
 
@@ -95,7 +100,7 @@ class HourlyAnomalies(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, register: DataFrame, boundaries: BoundaryMap):
         super().__init__(spark, folder)
-        self._boundaries = boundaries
+        self._boundaries = boundaries.for_small_batches("feature_no")
         self._regencies = store(current_records(register).select("idsbr", "kdkab")).table
         self._keys = ["hour_start", "kdkab"]
         schema = "hour_start TIMESTAMP, kdkab STRING, checks BIGINT, outside BIGINT, invalid BIGINT"
@@ -105,15 +110,18 @@ class HourlyAnomalies(StreamJob):
         return _first_arrivals(stream, "checked_at IS NOT NULL")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = join_lookup(flag_checks(batch, self._boundaries), self._regencies, ["idsbr"])
+        batch = batch.selectExpr("*", f"{utc_hour_sql('checked_at')} AS hour_start")
+        regencies = _of_businesses(self._regencies, batch)
+        stored = self._hours.read(before=batch_id, matching=batch.select("hour_start").distinct())
+        arrived = join_lookup(flag_checks(batch, self._boundaries), regencies, ["idsbr"])
         counted = arrived.selectExpr(
-            f"{utc_hour_sql('checked_at')} AS hour_start",
+            "hour_start",
             "kdkab",
             "1L AS checks",
             f"bigint({IS_OUTSIDE}) AS outside",
             f"bigint({IS_INVALID}) AS invalid",
             "1L AS arrivals",
-        ).unionByName(self._hours.read(before=batch_id), allowMissingColumns=True)
+        ).unionByName(stored, allowMissingColumns=True)
         totals = _sums(counted, self._keys, "checks", "outside", "invalid", "arrivals")
         self._hours.upsert(totals.filter("arrivals > 0").drop("arrivals"), batch_id)
 
@@ -128,7 +136,7 @@ class OpenAnomalies(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, register: DataFrame, boundaries: BoundaryMap):
         super().__init__(spark, folder)
-        self._boundaries = boundaries
+        self._boundaries = boundaries.for_small_batches("feature_no")
         self._regencies = store(current_records(register).select("idsbr", "nmkab")).table
         self._businesses = KeyedTable(
             spark,
@@ -147,22 +155,22 @@ class OpenAnomalies(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         flagged = flag_checks(batch.select("idsbr", "latest.*"), self._boundaries)
-        states = join_lookup(flagged, self._regencies, ["idsbr"]).select(
+        states = join_lookup(flagged, _of_businesses(self._regencies, batch), ["idsbr"]).select(
             "idsbr",
             default_if_blank("nmkab", UNKNOWN_REGENCY).alias("regency_label"),
             F.expr(f"{IS_ANOMALY} AS is_open"),
         )
         self._businesses.upsert(states, batch_id)
 
-        def counted(businesses: DataFrame, sign: int) -> DataFrame:
+        def counted(before: int, sign: int) -> DataFrame:
+            businesses = self._businesses.read(before, matching=batch.select("idsbr"))
             return businesses.selectExpr("regency_label", f"{sign}L", f"{sign}L * int(is_open)")
 
         # Each changed business withdraws its earlier state and adds its new one.
-        earlier = self._businesses.read(before=batch_id, matching=batch.select("idsbr"))
         entries = (
             self._counts.read_last(before=batch_id)
-            .union(counted(earlier, -1))
-            .union(counted(self._businesses.read(batch_id + 1, matching=batch.select("idsbr")), 1))
+            .union(counted(batch_id, -1))
+            .union(counted(batch_id + 1, 1))
         )
         counts = _sums(entries, ["regency_label"], "businesses", "open_anomalies")
         self._counts.append(counts.filter("businesses > 0"), batch_id)
@@ -230,8 +238,10 @@ class ConflictAlerts(StreamJob):
         return _first_arrivals(stream, usable)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        businesses = batch.select("idsbr").distinct()
-        earlier = join_lookup(self._seen.read(before=batch_id), businesses, ["idsbr"], "semi")
+        # The time bound reaches the Parquet scan, which skips the files of older batches.
+        horizon = batch.selectExpr(f"min(checked_at) - INTERVAL {self._window_seconds} SECONDS")
+        recent = self._seen.read(before=batch_id).filter(F.col("checked_at") >= horizon.scalar())
+        earlier = _of_businesses(recent, batch)
         # A pair is raised in the batch that completes it, and so only once.
         alerts = conflicting_checks(batch, earlier.unionByName(batch), self._window_seconds).union(
             conflicting_checks(earlier, batch, self._window_seconds)

@@ -7,6 +7,16 @@ from tests import odd_tables
 from tests.builders import write_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--empty-tables", action="store_true", help="also run each query without rows")
+
+
+def pytest_generate_tests(metafunc):
+    if "any_dir" in metafunc.fixturenames:
+        empty = ["empty_dir"] if metafunc.config.getoption("--empty-tables", False) else []
+        metafunc.parametrize("any_dir", ["data_dir", "odd_dir", *empty], indirect=True)
+
+
 @pytest.fixture(scope="session")
 def spark():
     return build_session(
@@ -17,6 +27,15 @@ def spark():
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs: keep no history of them, and compile quickly.
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.retainedJobs": "10",
+            "spark.ui.retainedStages": "10",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+            ),
         }
     )
 
@@ -41,7 +60,7 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
+@pytest.fixture
 def any_dir(request):
-    """The sample tables, small tables full of odd rows, and tables without rows."""
+    """The sample tables, small tables full of odd rows and, on request, tables without rows."""
     return request.getfixturevalue(request.param)

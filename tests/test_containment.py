@@ -50,6 +50,19 @@ def test_a_wild_vertex_does_not_blow_up_the_grid(spark):
     assert_same_rows(located, expected_matches(geometries, points))
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["10MB", "-1"])
+def test_the_cells_of_a_city_are_divided(spark, broadcast_threshold):
+    city = [box(x / 64, y / 64, (x + 1) / 64, (y + 1) / 64) for x in range(-9, 9) for y in range(12)]
+    country = [box(x, y, x + 1, y + 1) for x in range(-9, 9) for y in range(-9, 9)]
+    geometries = list(map(polygon, city + country))
+    points = POINTS[::7] + [(x / 40, y / 40) for x, y in POINTS]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        boundaries = map_of(spark, geometries).for_small_batches("feature_no")
+        assert boundaries.divided_cells.count() == 2
+        located = boundaries.locate(frame(spark, "lon DOUBLE, lat DOUBLE", points), "feature_no")
+        assert_same_rows(located, expected_matches(geometries, points))
+
+
 @pytest.mark.parametrize("radius", [1e-9, 0.6, 3.3])
 def test_near_borders(spark, radius):
     geometries = random_geometries(seed=4)[:6]
