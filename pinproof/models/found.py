@@ -70,10 +70,10 @@ def estimate_chances(examples: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def learn_chances(register: DataFrame, model_path: str) -> tuple[DataFrame, Quality | None]:
-    """Train and store a model, and apply the stored one to every record."""
+    """Train a model, store it at the new ``model_path``, and apply the stored one."""
     examples = visit_examples(register)
     if model := train_found_model(examples.filter(IS_TRAINING)):
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
         chances = estimate_chances(examples, PipelineModel.load(model_path))
     else:
         chances = examples.selectExpr("*", "double(NULL) AS chance")

@@ -57,14 +57,14 @@ def propose_codes(examples: DataFrame, model: PipelineModel) -> DataFrame:
 def learn_industry_codes(
     register: DataFrame, industry_codes: DataFrame, model_path: str
 ) -> tuple[DataFrame, float | None]:
-    """Train and store a model, and apply the stored one to every record.
+    """Train a model, store it at the new ``model_path``, and apply the stored one to every record.
 
     Returns the proposals and their accuracy on the held-out records.
     """
     examples = checkpoint(industry_examples(register, industry_codes))
     training = examples.filter(IS_TRAINING)
     if size := training.count():
-        train_industry_model(training, size).write().overwrite().save(model_path)
+        train_industry_model(training, size).save(model_path)
         proposals = propose_codes(examples, PipelineModel.load(model_path))
     else:
         proposals = examples.selectExpr("*", "string(NULL) AS predicted_kbli", "double(NULL) AS confidence")

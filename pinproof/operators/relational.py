@@ -46,12 +46,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def even_out(rows: DataFrame, scan: DataFrame) -> DataFrame:
-    """Deal out the rows unpacked from a scan of files, of which one may hold most of them."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, scan.rdd.getNumPartitions()))
-
-
 def for_each_batch(rows: DataFrame, action: Callable[[pa.RecordBatch], None]) -> None:
     """Run ``action`` in the tasks on every batch of rows. It must be safe to repeat."""
 

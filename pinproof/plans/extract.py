@@ -6,7 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pinproof.sources.downloads import absent_columns, download_records, read_downloads
+from pinproof.sources.downloads import (
+    IS_FIRST_PIECE,
+    absent_columns,
+    download_records,
+    read_downloads,
+)
 from pinproof.storage.scratch import store
 from pinproof.vocabulary import REGISTER_COLUMNS
 
@@ -37,9 +42,9 @@ def extract_downloads(
     damage, filled = Observation(), Observation()
     counted = downloads.observe(
         damage,
-        F.expr("count(*) AS files"),
-        F.expr("count_if(layout = 'broken_array') AS broken_files"),
-        F.expr("coalesce(sum(skipped), 0) AS skipped_values"),
+        F.expr(f"count_if({IS_FIRST_PIECE}) AS files"),
+        F.expr(f"count_if({IS_FIRST_PIECE} AND layout = 'broken_array') AS broken_files"),
+        F.expr(f"coalesce(sum(IF({IS_FIRST_PIECE}, skipped, 0)), 0) AS skipped_values"),
     )
     origin = ("file_name", "record_pos") if with_origin else ()
     records = download_records(counted).select(*origin, *REGISTER_COLUMNS)

@@ -49,7 +49,7 @@ def regency_workbooks(records: DataFrame, template: str = WORKBOOK_TEMPLATE) ->
 
     The label is the group's first regency name, by file name and then place in the file.
     """
-    first_name = "min_by(nmkab, IF(nmkab IS NULL, NULL, struct(file_name, record_pos)))"
+    first_name = "min_by(nmkab, IF(nmkab IS NULL, NULL, struct(file_name, place)))"
     return (
         records.groupBy("kdkab")
         .agg(

@@ -11,7 +11,7 @@ from pinproof.operators.relational import join_lookup
 from pinproof.sources.downloads import download_records, read_downloads
 from pinproof.storage.scratch import store
 from pinproof.storage.tables import VersionedTable
-from pinproof.vocabulary import CHECK_COLUMNS, FLAG, IS_OUTSIDE, REGISTER_COLUMNS
+from pinproof.vocabulary import CHECK_COLUMNS, IS_OUTSIDE, REGISTER_COLUMNS
 
 
 def read_download(
@@ -43,14 +43,14 @@ def _paired(current: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
     )
 
 
-def merge_download(register: VersionedTable, download: DataFrame, rejects_path: str) -> DataFrame:
+def merge_download(register: VersionedTable, download: DataFrame, rejects: VersionedTable) -> DataFrame:
     """Insert or replace one whole record per business, and return the new version.
 
     Its ``outcome`` column says what this merge did: 'inserted', 'updated', 'unchanged', or 'kept'
-    for a business that the download lacks. Records without an id go to ``rejects_path``.
+    for a business that the download lacks. Records without an id go to ``rejects``.
     """
     download = store(download).table
-    download.filter("idsbr IS NULL").write.parquet(rejects_path, mode="overwrite")
+    rejects.replace(download.filter("idsbr IS NULL"))
     merged = _paired(register.read(), newest_records(download), "full").selectExpr(
         "inline(array(coalesce(new, old)))",
         """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
@@ -88,11 +88,11 @@ def with_latest_checks(register: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
-def apply_checks(register: VersionedTable, checks: DataFrame, rejects_path: str) -> DataFrame:
-    """Store and return the register after the checks. Unmatched checks go to ``rejects_path``."""
+def apply_checks(register: VersionedTable, checks: DataFrame, rejects: VersionedTable) -> DataFrame:
+    """Store and return the register after the checks. Unmatched checks go to ``rejects``."""
     current = register.read()
     known = current.select("idsbr").dropna().distinct()
-    join_lookup(checks, known, ["idsbr"], "left_anti").write.parquet(rejects_path, mode="overwrite")
+    rejects.replace(join_lookup(checks, known, ["idsbr"], "anti"))
     return register.replace(with_latest_checks(current, checks))
 
 
@@ -104,9 +104,9 @@ def refresh_flagged(
     Verdicts never cross from one id to another, so this equals a lenient run from scratch.
     """
     touched = store(checks.select("idsbr").dropna().distinct()).table
-    rechecked = with_latest_checks(join_lookup(register, touched, ["idsbr"], "left_semi"), checks)
+    rechecked = with_latest_checks(join_lookup(register, touched, ["idsbr"], "semi"), checks)
     fresh = flag_register(store(rechecked.drop("was_updated")).table, boundaries, strict=False)
-    untouched = join_lookup(flagged.read(), touched, ["idsbr"], "left_anti")
+    untouched = join_lookup(flagged.read(), touched, ["idsbr"], "anti")
     return flagged.replace(untouched.unionByName(fresh))
 
 

@@ -59,7 +59,8 @@ def upsert_register(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), scratch.new_folder(spark)
     register = VersionedTable(spark, f"{folder}/register")
     register.replace(register_quality.current_records(data.register()).drop("record_no"))
-    return register_updates.merge_download(register, _download(data), f"{folder}/without_id")
+    rejects = VersionedTable(spark, f"{folder}/without_id")
+    return register_updates.merge_download(register, _download(data), rejects)
 
 
 def register_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,8 @@ def apply_ground_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), scratch.new_folder(spark)
     register = VersionedTable(spark, f"{folder}/register")
     register.replace(data.register())
-    updated = register_updates.apply_checks(register, data.checks(), f"{folder}/unmatched_checks")
+    rejects = VersionedTable(spark, f"{folder}/unmatched_checks")
+    updated = register_updates.apply_checks(register, data.checks(), rejects)
     return updated.select("record_no", "idsbr", "gcid", *CHECK_COLUMNS, "was_updated")
 
 

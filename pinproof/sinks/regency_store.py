@@ -4,7 +4,7 @@ Spark reads the folder ``kdkab=04`` back as the number 4 and cannot tell '' from
 stays an ordinary column and the folders are named after a token derived from it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 _FOLDER = "regency"
@@ -18,21 +18,20 @@ def _token(code: Column) -> Column:
     )
 
 
-def _write(rows: DataFrame, folder: str, overwrite_mode: str) -> None:
+def _writer(rows: DataFrame) -> DataFrameWriter:
     # Rebalancing gives a small regency one file and splits a large one over many tasks.
-    rows.withColumn(_FOLDER, _token(F.col("kdkab"))).hint("rebalance", _FOLDER).write.save(
-        folder, "parquet", "overwrite", _FOLDER, partitionOverwriteMode=overwrite_mode
-    )
+    placed = rows.withColumn(_FOLDER, _token(F.col("kdkab"))).hint("rebalance", _FOLDER)
+    return placed.write.partitionBy(_FOLDER)
 
 
 def write_by_regency(rows: DataFrame, folder: str) -> None:
-    """Replace the whole store."""
-    _write(rows, folder, "static")
+    """Create the store in a new ``folder``."""
+    _writer(rows).parquet(folder)
 
 
 def replace_regencies(rows: DataFrame, folder: str) -> None:
     """Replace the regencies that occur in ``rows``; the files of the others are not touched."""
-    _write(rows, folder, "dynamic")
+    _writer(rows).option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
 
 
 def read_all_regencies(spark: SparkSession, folder: str, schema: str) -> DataFrame:

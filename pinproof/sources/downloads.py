@@ -14,50 +14,85 @@ from pinproof.functions.json_text import (
     plain_text_sql,
     single_value_sql,
 )
-from pinproof.sources.folders import read_text_files
+from pinproof.sources.folders import read_documents
+from pinproof.storage.scratch import checkpoint
 from pinproof.vocabulary import REGISTER_COLUMNS
 
 DOWNLOAD_SUFFIX = ".json"
 REGISTER_SCHEMA = ", ".join(f"{name} STRING" for name in REGISTER_COLUMNS)
+IS_FIRST_PIECE = "piece_no = 0"
 IS_DAMAGED = "(layout = 'broken_array' OR skipped > 0)"
 
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The downloads in ``folder``, as ``split_downloads`` returns them."""
-    return split_downloads(read_text_files(spark, folder, DOWNLOAD_SUFFIX))
+    """The downloads in ``folder``, as ``split_downloads`` returns them.
+
+    A large file takes one row per piece. Each has its own ``objects`` and ``records_before``,
+    and the layout and counts of the whole file.
+    """
+    documents = read_documents(spark, folder, DOWNLOAD_SUFFIX, by_line=True)
+    downloads = split_downloads(documents.whole)
+    if documents.pieces is None:
+        return downloads
+    return downloads.unionByName(_with_file_totals(checkpoint(split_downloads(documents.pieces))))
 
 
-def split_downloads(text_files: DataFrame) -> DataFrame:
-    """One row per file, with its ``layout``, its ``objects`` and the number of ``skipped`` values.
+def split_downloads(documents: DataFrame) -> DataFrame:
+    """Each document's ``layout``, its ``objects``, and its counts of ``records`` and ``skipped``.
 
     The layout is 'array', 'broken_array', 'lines' or 'blank'.
     """
     lines = r"filter(split(content, '\n'), line -> line RLIKE r'\S')"
     values = f"""
-        IF(opening = '[', {array_elements_sql("content")},
+        IF(is_array, {array_elements_sql("content")},
            transform({lines}, line -> {single_value_sql("line")}))
     """
     layout = """
-        CASE WHEN opening = '' THEN 'blank' WHEN opening != '[' THEN 'lines'
+        CASE WHEN opening = '' THEN 'blank' WHEN NOT is_array THEN 'lines'
              WHEN elements IS NULL THEN 'broken_array' ELSE 'array' END
     """
     elements = "coalesce(elements, array())"
     return (
-        text_files.selectExpr("*", r"regexp_extract(content, r'\S', 0) AS opening")
+        documents.selectExpr("*", r"regexp_extract(content, r'\S', 0) AS opening")
+        .selectExpr("*", "opening = '[' AND NOT mid_lines AS is_array")
         .selectExpr("*", f"{values} AS elements")
+        .selectExpr("*", f"filter({elements}, element -> {is_object_sql('element')}) AS objects")
         .selectExpr(
             "file_name",
             "modified_at",
+            "piece_no",
+            "objects",
+            "0L AS records_before",
             f"{layout} AS layout",
-            f"filter({elements}, element -> {is_object_sql('element')}) AS objects",
-            f"bigint(size(filter({elements}, element -> NOT {is_object_sql('element')}))) AS skipped",
+            "bigint(size(objects)) AS records",
+            f"bigint(size({elements}) - size(objects)) AS skipped",
         )
     )
 
 
+def _with_file_totals(pieces: DataFrame) -> DataFrame:
+    """Give each piece its file's layout and counts. One broken piece voids the whole array."""
+    in_file = "OVER (PARTITION BY file_name)"
+    totals = pieces.selectExpr(
+        "file_name",
+        "piece_no",
+        "sum(records) OVER (PARTITION BY file_name ORDER BY piece_no) - records AS records_before",
+        # Of the layouts that pieces of one file can have, the decisive one sorts last.
+        f"max(layout) {in_file} AS layout",
+        f"sum(records) {in_file} AS records",
+        f"sum(skipped) {in_file} AS skipped",
+    )
+    voided = {
+        name: F.expr(f"IF(layout = 'broken_array', {nothing}, {name})")
+        for name, nothing in (("objects", "array()"), ("records", "0"), ("skipped", "0"))
+    }
+    own = pieces.select("file_name", "modified_at", "piece_no", "objects")
+    return own.join(totals, ["file_name", "piece_no"]).withColumns(voided)
+
+
 def file_report(downloads: DataFrame) -> DataFrame:
     """For each file its layout, the records that it gave and the values that were skipped."""
-    return downloads.selectExpr("file_name", "layout", "bigint(size(objects)) AS records", "skipped")
+    return downloads.filter(IS_FIRST_PIECE).select("file_name", "layout", "records", "skipped")
 
 
 def download_records(downloads: DataFrame) -> DataFrame:
@@ -68,13 +103,13 @@ def download_records(downloads: DataFrame) -> DataFrame:
     """
     # An inner explode would make Spark split each file once more, only to skip the empty ones.
     objects = downloads.selectExpr(
-        "file_name", "modified_at", "posexplode_outer(objects) AS (position, object)"
+        "file_name", "modified_at", "records_before", "posexplode_outer(objects) AS (position, object)"
     ).filter("position IS NOT NULL")
     members = objects.select("*", F.inline(F.array(object_members("object", REGISTER_SCHEMA))))
     return members.selectExpr(
         "file_name",
         "modified_at",
-        "position + 1L AS record_pos",
+        "records_before + position + 1 AS record_pos",
         *(f"{plain_text_sql(name)} AS {name}" for name in REGISTER_COLUMNS),
     )
 

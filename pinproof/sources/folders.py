@@ -3,16 +3,23 @@
 import logging
 import os
 import re
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from pinproof.operators.relational import for_each_batch
+from pinproof.sources.large_files import ARRAY, Envelope, cut_files
 from pinproof.storage import files
 
 log = logging.getLogger(__name__)
 
+# Larger files are cut into pieces of about this size.
+PIECE_BYTES = 8 << 20
+WHOLE_FILE = ("0L AS piece_no", "false AS mid_lines")
+
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _PORTABLE_NAME = re.compile(r"[A-Za-z0-9]([A-Za-z0-9_ .-]*[A-Za-z0-9])?")
 # Starts the percent-encoded form of a name that Spark would skip or a file system would refuse.
@@ -23,40 +30,66 @@ _BYTES_PER_OPEN = 128 << 10
 _BYTES_PER_TASK = 128 << 20
 
 
-def _as_text_files(binary_files: DataFrame) -> DataFrame:
+class Documents(NamedTuple):
+    """The JSON files of a folder: the small ones ``whole``, and any large ones in ``pieces``."""
+
+    whole: DataFrame
+    pieces: DataFrame | None
+    # The number of tasks that suits the folder's size.
+    tasks: int
+
+    def all(self) -> DataFrame:
+        return self.whole if self.pieces is None else self.whole.unionByName(self.pieces)
+
+
+def _as_text(binary_files: DataFrame, is_cut: bool = False) -> DataFrame:
     name = "substring_index(path, '/', -1)"
     decoded = f"url_decode(substring({name}, {len(_ENCODED) + 1}))"
     return binary_files.selectExpr(
         f"IF(startswith({name}, '{_ENCODED}'), {decoded}, {name}) AS file_name",
         "modificationTime AS modified_at",
+        *(("piece_no", "mid_lines") if is_cut else WHOLE_FILE),
         "string(content) AS content",
     )
 
 
-def read_text_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """One row per UTF-8 file in ``folder`` whose name ends in ``suffix``, empty files included.
+def read_documents(
+    spark: SparkSession,
+    folder: str,
+    suffix: str = "",
+    envelope: Envelope = ARRAY,
+    by_line: bool = False,
+) -> Documents:
+    """Read the UTF-8 files in ``folder`` whose name ends in ``suffix``, empty files included.
 
-    As everywhere in Spark, names that start with '_' or '.' are hidden.
+    ``envelope`` and ``by_line`` say where a large file can be cut; see ``cut_files``. As
+    everywhere in Spark, names that start with '_' or '.' are hidden.
     """
     folder = files.qualified(spark, folder)
-    found = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{suffix}")
     listed = [entry for entry in files.list_files(folder) if entry.base_name.endswith(suffix)]
     visible = [entry for entry in listed if not entry.base_name.startswith(("_", "."))]
-    if suffix and len(visible) < len(listed):
-        log.warning("%d hidden %s files in %s are not read", len(listed) - len(visible), suffix, folder)
-    # Spark's scan gives no row for a file without bytes, so those come from the listing.
-    if empty := [entry for entry in visible if entry.size == 0]:
-        blanks = pa.table(
-            {
-                "path": [entry.path for entry in empty],
-                "modificationTime": [entry.mtime for entry in empty],
-                "content": [b""] * len(empty),
-            }
-        )
-        found = found.unionByName(spark.createDataFrame(blanks), allowMissingColumns=True)
+    if suffix and (hidden := len(listed) - len(visible)):
+        log.warning("%d hidden %s files in %s are not read", hidden, suffix, folder)
     work = sum(entry.size + _BYTES_PER_OPEN for entry in visible)
     tasks = max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
-    return _as_text_files(found.coalesce(tasks))
+
+    def described(entries: list[fs.FileInfo]) -> DataFrame:
+        rows = [
+            {"path": f"{folder}/{e.base_name}", "modificationTime": e.mtime, "length": e.size}
+            for e in entries
+        ]
+        return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{suffix}")
+    whole = scan.filter(f"length <= {PIECE_BYTES}L")
+    # Spark's scan gives no row for a file without bytes, so those come from the listing.
+    if empty := [entry for entry in visible if entry.size == 0]:
+        whole = whole.unionByName(described(empty).selectExpr("*", "binary('') AS content"))
+    pieces = None
+    if large := [entry for entry in visible if entry.size > PIECE_BYTES]:
+        cut = cut_files(described(large), envelope, PIECE_BYTES, tasks, by_line)
+        pieces = _as_text(cut.join(described(large), "path"), is_cut=True)
+    return Documents(_as_text(whole.coalesce(tasks)), pieces, tasks)
 
 
 def watch_text_files(
@@ -71,7 +104,7 @@ def watch_text_files(
         maxFileAge=_UNLIMITED_AGE,
         maxFilesPerTrigger=files_per_batch,
     )
-    return _as_text_files(arriving)
+    return _as_text(arriving)
 
 
 def unpack_files(archive: DataFrame, folder: str) -> None:

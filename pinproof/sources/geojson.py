@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pinproof.functions.geometry import (
     extent_sql,
@@ -12,8 +13,10 @@ from pinproof.functions.geometry import (
 )
 from pinproof.functions.json_text import JSON_NUMBER, whole_value_sql
 from pinproof.functions.text import area_code_sql
-from pinproof.operators.relational import even_out
-from pinproof.sources.folders import read_text_files
+from pinproof.operators.relational import join_lookup
+from pinproof.sources.folders import read_documents
+from pinproof.sources.large_files import FEATURE_COLLECTION
+from pinproof.storage.scratch import checkpoint
 from pinproof.vocabulary import AREA_NAMES
 
 BOUNDARY_PROPERTIES = ("idsls", *AREA_NAMES)
@@ -23,11 +26,12 @@ def _text_struct(names: Sequence[str]) -> str:
     return f"STRUCT<{', '.join(f'{name}: STRING' for name in names)}>"
 
 
-def read_boundaries(spark: SparkSession, folder: str) -> DataFrame:
+def read_boundaries(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
     """One row per feature of the map files in ``folder``.
 
     The columns are ``file_name``, ``feature_pos`` (from 1), the id and area names as text, and
     ``geometry`` as GeoJSON text. A file that is not a FeatureCollection fails the job.
+    ``numbered`` adds the ``feature_no`` through all files, by which analyses name a feature.
     """
     # Quoting numeric properties keeps their digits, which the parser would otherwise reformat.
     numeric_property = rf'("(?:{"|".join(BOUNDARY_PROPERTIES)})"\s*+:\s*+)({JSON_NUMBER})'
@@ -42,11 +46,33 @@ def read_boundaries(spark: SparkSession, folder: str) -> DataFrame:
                raise_error(concat(file_name, ' is not a GeoJSON FeatureCollection'))))[0]
     """
     properties = f"from_json(feature.properties, '{_text_struct(BOUNDARY_PROPERTIES)}')"
-    documents = read_text_files(spark, folder)
-    split = documents.selectExpr("file_name", f"posexplode({features}) AS (position, feature)")
-    return even_out(split, documents).selectExpr(
-        "file_name", "position + 1L AS feature_pos", f"inline(array({properties}))", "feature.geometry"
+    documents = read_documents(spark, folder, envelope=FEATURE_COLLECTION)
+    # One file may hold most of the map, so its features are dealt out for all later work.
+    split = (
+        documents.all()
+        .selectExpr("file_name", "piece_no", f"posexplode({features}) AS (position, feature)")
+        .repartition(documents.tasks)
     )
+    if documents.pieces is not None:
+        split = _numbered_through(checkpoint(split))
+    boundaries = split.selectExpr(
+        "file_name",
+        "position + 1L AS feature_pos",
+        f"inline(array({properties}))",
+        "feature.geometry",
+    )
+    if not numbered:
+        return boundaries
+    in_order = with_sequence(checkpoint(boundaries), [], ["file_name", "feature_pos"])
+    return in_order.selectExpr("place AS feature_no", *boundaries.columns)
+
+
+def _numbered_through(features: DataFrame) -> DataFrame:
+    """Turn positions within the pieces of a file into positions within the file."""
+    before = "sum(count) OVER (PARTITION BY file_name ORDER BY piece_no) - count AS before"
+    offsets = features.groupBy("file_name", "piece_no").count().selectExpr("*", before)
+    joined = join_lookup(features, offsets, ["file_name", "piece_no"])
+    return joined.withColumn("position", F.expr("before + position"))
 
 
 def with_shape_facts(features: DataFrame) -> DataFrame:

@@ -13,8 +13,7 @@ from pinproof.functions.json_text import (
     plain_text_sql,
     value_type_sql,
 )
-from pinproof.operators.relational import even_out
-from pinproof.sources.folders import read_text_files
+from pinproof.sources.folders import read_documents
 from pinproof.storage.scratch import checkpoint
 from pinproof.vocabulary import REGISTER_COLUMNS
 
@@ -28,8 +27,8 @@ class Listings:
 
     ``types`` maps every key to its SQL type: register columns first, then the others by name.
     Keys can be any text and may differ only in case, so ``records`` holds their values as text
-    under neutral names, beside ``file_name`` and ``record_pos``. ``file_sizes`` has the number of
-    ``records`` of each ``file_name``.
+    under neutral names, beside ``file_name`` and a sortable ``place`` in the file. ``file_sizes``
+    has the number of ``records`` of each ``file_name``.
     """
 
     records: DataFrame
@@ -55,18 +54,21 @@ def read_listings(spark: SparkSession, folder: str) -> Listings:
             IF(forall(elements, element -> {is_object_sql("element")}), elements,
                raise_error(concat(file_name, ' is not a JSON array of objects'))))[0]
     """
-    documents = read_text_files(spark, folder, ".json")
-    split = documents.selectExpr("file_name", f"posexplode_outer({checked}) AS (position, object)")
-    split = checkpoint(even_out(split, documents))
+    documents = read_documents(spark, folder, ".json")
+    split = documents.all().selectExpr(
+        "file_name", "piece_no", f"posexplode_outer({checked}) AS (position, object)"
+    )
+    # Files differ widely in size, so their records are evened out before the two passes below.
+    split = checkpoint(split.repartition(documents.tasks))
     objects = split.filter("object IS NOT NULL")
     types = _key_types(objects)
-    records = objects.selectExpr("file_name", "position + 1L AS record_pos", "object")
+    records = objects.selectExpr("file_name", "struct(piece_no, position) AS place", "object")
     if types:
         schema = StructType([StructField(key, StringType()) for key in types])
         names = [f"value_{number}" for number in range(len(types))]
         members = F.inline(F.array(object_members("object", schema))).alias(*names)
         records = records.select("*", members).selectExpr(
-            "file_name", "record_pos", *(f"{plain_text_sql(name)} AS {name}" for name in names)
+            "file_name", "place", *(f"{plain_text_sql(name)} AS {name}" for name in names)
         )
     file_sizes = split.groupBy("file_name").agg(F.expr("count(object) AS records"))
     return Listings(records.drop("object"), types, file_sizes)

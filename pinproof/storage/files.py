@@ -58,11 +58,14 @@ def exists(path: str) -> bool:
     return system.get_file_info(inner).type != fs.FileType.NotFound
 
 
-def list_files(folder: str) -> list[fs.FileInfo]:
-    """The files directly inside ``folder``, by name."""
+def list_entries(folder: str) -> list[fs.FileInfo]:
+    """The files and folders directly inside ``folder``, by name."""
     system, inner = _resolve(folder)
-    entries = system.get_file_info(fs.FileSelector(inner))
-    return sorted((entry for entry in entries if entry.is_file), key=lambda entry: entry.base_name)
+    return sorted(system.get_file_info(fs.FileSelector(inner)), key=lambda entry: entry.base_name)
+
+
+def list_files(folder: str) -> list[fs.FileInfo]:
+    return [entry for entry in list_entries(folder) if entry.is_file]
 
 
 def open_input(path: str) -> pa.NativeFile:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pinproof.storage import files
 
+_TABLE_ENTRY = re.compile(r"part-.*\.parquet|\..*\.crc|_SUCCESS|_temporary")
 _open_folders = ExitStack()
 atexit.register(_open_folders.close)
 
@@ -54,12 +55,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame, path: str | None = None) -> Stored:
-    """Overwrite the Parquet table at ``path``, by default a scratch table, and read it back.
+    """Write a Parquet table, by default to a scratch folder, and read it back.
 
-    Unlike a checkpoint, the table tells the optimizer its true size, which loops depend on.
+    Unlike a checkpoint, the table tells the optimizer its true size, which loops depend on. A
+    table at ``path`` is overwritten; a folder that holds anything else is refused.
     """
     spark = rows.sparkSession
-    path = path or f"{new_folder(spark)}/table"
+    path = files.qualified(spark, path) if path else f"{new_folder(spark)}/table"
+    if files.exists(path):
+        for entry in files.list_entries(path):
+            if not _TABLE_ENTRY.fullmatch(entry.base_name):
+                raise FileExistsError(f"{path} is not a Parquet table: it holds {entry.base_name}")
     written = Observation()
     rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path, mode="overwrite")
     return Stored(spark.read.schema(rows.schema).parquet(path), written.get["rows"])

@@ -32,6 +32,7 @@ def spark():
             "spark.ui.retainedJobs": "10",
             "spark.ui.retainedStages": "10",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.buffer.pageSize": "2m",
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"

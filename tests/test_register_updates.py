@@ -33,23 +33,25 @@ def test_upsert_and_its_audit_trail(spark, any_dir):
 
 
 def test_merging_twice_changes_nothing_and_sets_aside_records_without_id(spark, odd_dir, tmp_path):
-    data, table, rejects = Dataset(spark, odd_dir), VersionedTable(spark, tmp_path / "t"), str(tmp_path / "r")
+    data = Dataset(spark, odd_dir)
+    table, rejects = (VersionedTable(spark, tmp_path / name) for name in ("register", "rejects"))
     table.replace(current_records(data.register()))
     download = register_updates.read_download(spark, data.unpacked("register_files"))
     first, second = (register_updates.merge_download(table, download, rejects) for _ in range(2))
     assert_same_rows(second.drop("outcome"), first.drop("outcome"))
     assert {row.outcome for row in second.collect()} == {"kept", "unchanged"}
-    assert spark.read.parquet(rejects).count() == download.filter("idsbr IS NULL").count() > 0
+    assert rejects.read().count() == download.filter("idsbr IS NULL").count() > 0
 
 
 def test_applying_checks_twice_changes_nothing_and_sets_aside_unknown_ids(spark, odd_dir, tmp_path):
-    data, table, rejects = Dataset(spark, odd_dir), VersionedTable(spark, tmp_path / "t"), str(tmp_path / "r")
+    data = Dataset(spark, odd_dir)
+    table, rejects = (VersionedTable(spark, tmp_path / name) for name in ("register", "rejects"))
     table.replace(data.register())
     first, second = (register_updates.apply_checks(table, data.checks(), rejects) for _ in range(2))
     assert_same_rows(second, first)
     known = {record["idsbr"] for record in read_rows(odd_dir, "register_records")} - {None}
     unknown = [(check["check_id"],) for check in read_rows(odd_dir, "ground_checks") if check["idsbr"] not in known]
-    assert_same_rows(spark.read.parquet(rejects).select("check_id"), unknown)
+    assert_same_rows(rejects.read().select("check_id"), unknown)
 
 
 def test_a_refresh_equals_flagging_anew(spark, odd_dir, tmp_path):

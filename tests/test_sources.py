@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from pinproof.plans.extract import extract_downloads
-from pinproof.queries import validation
-from pinproof.sources.downloads import download_records, file_report, split_downloads
-from pinproof.sources.folders import read_text_files, unpack_files
+from pinproof.queries import listings, validation
+from pinproof.sources import folders
+from pinproof.sources.downloads import download_records, file_report, read_downloads, split_downloads
+from pinproof.sources.folders import read_documents, unpack_files
 from pinproof.sources.geojson import read_boundaries, with_shape_facts
 from pinproof.sources.listings import read_listings
 from pinproof.vocabulary import AREA_NAMES, REGISTER_COLUMNS
@@ -50,12 +51,41 @@ def test_downloads_are_read_as_a_strict_json_parser_reads_them(spark):
         {"file_name": f"{number}.json", "modified_at": 0, "content": random_download(rng)}
         for number in range(5000)
     ]
-    downloads = split_downloads(frame(spark, "register_files", archive).repartition(4))
+    downloads = split_downloads(frame(spark, "register_files", archive).selectExpr("*", *folders.WHOLE_FILE).repartition(4))
     assert_same_rows(file_report(downloads), expected_report(archive))
     expected = (record.values() for record in brute_force.download_records(archive))
     assert_same_rows(download_records(downloads).drop("modified_at"), expected)
 
 
+@pytest.mark.parametrize("piece_bytes", [3, 40])
+def test_cutting_downloads_into_pieces_changes_nothing(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(folders, "PIECE_BYTES", piece_bytes)
+    rng = random.Random(piece_bytes)
+    stray_commas = ["[ ,{}]", "[{}, ,{}]", "[{}, ]", "[{}], [{}, {}]", "[    ]"]
+    texts = [*stray_commas, *(random_download(rng) for _ in range(400))]
+    contents = {f"{number}.json": text for number, text in enumerate(texts)}
+    archive = [{"file_name": name, "modified_at": 0, "content": text} for name, text in contents.items()]
+    downloads = read_downloads(spark, write_files(tmp_path, contents))
+    assert downloads.filter("piece_no > 0").count() > 100
+    assert_same_rows(file_report(downloads), expected_report(archive))
+    expected = (record.values() for record in brute_force.download_records(archive))
+    assert_same_rows(download_records(downloads).drop("modified_at"), expected)
+
+
+@pytest.mark.parametrize("query", [validation.read_boundary_files, listings.split_register_workbooks])
+def test_cutting_maps_and_listings_into_pieces_changes_nothing(spark, tiny_dir, monkeypatch, query):
+    whole = query(spark, tiny_dir).collect()
+    monkeypatch.setattr(folders, "PIECE_BYTES", 1000)
+    assert_same_rows(query(spark, tiny_dir), whole)
+
+
+def test_extract_refuses_to_overwrite_a_folder_that_is_no_table(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.json": "[{}]"})
+    with pytest.raises(FileExistsError, match="a.json"):
+        extract_downloads(spark, folder, folder)
+    assert (tmp_path / "a.json").exists()
+
+
 def test_extract_register(spark, any_dir):
     archive = read_rows(any_dir, "register_files")
     expected = (record.values() for record in brute_force.download_records(archive))
@@ -79,7 +109,7 @@ def test_any_file_name_survives_a_folder(spark, tmp_path):
     names = ["a.json", "_a.json", ".a", "../up", "a:b", "%~x", "a b+é%20", "[x]*", "a._COPYING_", "", ".."]
     rows = [(name, name * 2) for name in names]
     unpack_files(frame(spark, "listing_files", rows), str(tmp_path / "out"))
-    assert_same_rows(read_text_files(spark, str(tmp_path / "out")).drop("modified_at"), rows)
+    assert_same_rows(read_documents(spark, str(tmp_path / "out")).all().select("file_name", "content"), rows)
     assert [entry.name for entry in tmp_path.iterdir()] == ["out"]
 
 
@@ -117,6 +147,12 @@ def test_a_map_file_must_be_a_feature_collection(spark, tmp_path, content):
         read_boundaries(spark, write_files(tmp_path, {"bad.geojson": content})).collect()
 
 
+def test_features_are_numbered_through_all_files(spark, tmp_path):
+    contents = {name: collection([{"idsls": name + "1"}, {"idsls": name + "2"}]) for name in "ba"}
+    features = read_boundaries(spark, write_files(tmp_path, contents), numbered=True)
+    assert_same_rows(features.select("feature_no", "idsls"), enumerate(["a1", "a2", "b1", "b2"], 1))
+
+
 def test_malformed_geometry_has_no_polygons(spark):
     square = box(0, 0, 1, 1)
     geometries = [
