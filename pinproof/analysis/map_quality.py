@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pinproof.analysis.locations import declared_areas
 from pinproof.functions.geometry import (
     EDGE_COLUMNS,
-    extent_sql,
     multipolygon_json,
     segments_sql,
     vertex_count_sql,
@@ -17,6 +16,7 @@ from pinproof.functions.geometry import (
 from pinproof.functions.text import area_code_sql, village_id
 from pinproof.operators.components import links_within, with_component
 from pinproof.operators.containment import BoundaryMap
+from pinproof.operators.crossings import self_crossing
 from pinproof.operators.hops import hops_to_goals
 from pinproof.operators.overlay import dissolve, overlapping_pairs
 from pinproof.operators.relational import join_lookup
@@ -24,8 +24,6 @@ from pinproof.operators.simplify import simplify_polygons
 from pinproof.storage.scratch import checkpoint
 
 _SEGMENTS = f"inline({segments_sql('flatten(polygons)')})"
-# Segments that meet this close to one of their ends only touch.
-_END_TOLERANCE = 1e-9
 
 
 def validity_faults(shapes: DataFrame) -> DataFrame:
@@ -38,7 +36,8 @@ def validity_faults(shapes: DataFrame) -> DataFrame:
         "short_ring": """exists(
             transform(rings, ring -> filter(ring, v -> v != ring[0])),
             rest -> NOT exists(rest, v -> v != rest[0]))""",
-        "repeated_vertex": "exists(rings, ring -> size(filter(ring, (v, i) -> v <=> get(ring, i - 1))) > 0)",
+        "repeated_vertex": """exists(
+            rings, ring -> size(filter(ring, (v, i) -> v <=> get(ring, i - 1))) > 0)""",
     }
     listed = ", ".join(f"IF({test}, '{fault}', NULL)" for fault, test in tests.items())
     own = shapes.withColumn("rings", F.expr("flatten(polygons)")).selectExpr(
@@ -49,55 +48,10 @@ def validity_faults(shapes: DataFrame) -> DataFrame:
     return (
         own.dropna()
         .union(repeated.selectExpr("feature_no", "'repeated_id'"))
-        .union(_self_crossing(shapes).selectExpr("feature_no", "'self_crossing'"))
+        .union(self_crossing(shapes, "feature_no").selectExpr("feature_no", "'self_crossing'"))
     )
 
 
-def _self_crossing(shapes: DataFrame) -> DataFrame:
-    """The features with a ring that crosses itself.
-
-    Each ring lays a grid over its own box, finer the more vertices it has, and only segments that
-    share a cell are compared.
-    """
-    longer_side = "greatest(box.east - box.west, box.north - box.south)"
-    cells = (
-        shapes.selectExpr("feature_no", "posexplode(flatten(polygons)) AS (ring_no, ring)")
-        .selectExpr("*", f"{extent_sql('ring')} AS box")
-        .selectExpr("*", f"{longer_side} / sqrt(greatest(size(ring), 1)) * 2 AS side")
-        .selectExpr("* EXCEPT (ring)", f"posexplode({segments_sql('array(ring)')}) AS (place, e)")
-    )
-    for name, low, high, origin in (
-        ("across", "least(e.x1, e.x2)", "greatest(e.x1, e.x2)", "box.west"),
-        ("upwards", "e.y1", "e.y2", "box.south"),
-    ):
-        first, last = (f"floor(({end} - {origin}) / side)" for end in (low, high))
-        cells = cells.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
-    cells = cells.drop("box", "side")
-
-    def cuts_through(line: str, segment: str) -> str:
-        """The line meets the segment well inside it, and does not merely run along it."""
-        first, second = (
-            f"""(({line}.x2 - {line}.x1) * ({segment}.y{end} - {line}.y1)
-                 - ({line}.y2 - {line}.y1) * ({segment}.x{end} - {line}.x1))"""
-            for end in (1, 2)
-        )
-        nearer = f"least(abs({first}), abs({second}))"
-        return f"""{first} * {second} < 0 AND {nearer} > 1e-13 * {_length_sql(line)}
-            AND {nearer} * {_length_sql(segment)} > {_END_TOLERANCE}D * abs({first} - {second})"""
-
-    return (
-        cells.alias("a")
-        .join(cells.alias("b").hint("merge"), ["feature_no", "ring_no", "across", "upwards"])
-        .filter(f"a.place < b.place AND {cuts_through('a.e', 'b.e')} AND {cuts_through('b.e', 'a.e')}")
-        .select("feature_no")
-        .distinct()
-    )
-
-
-def _length_sql(edge: str) -> str:
-    return f"hypot({edge}.x2 - {edge}.x1, {edge}.y2 - {edge}.y1)"
-
-
 def feature_overlaps(boundaries: BoundaryMap, min_area: float = 1e-9) -> DataFrame:
     """The pairs of features that share more than ``min_area`` square degrees."""
     villages = boundaries.features.select("feature_no", village_id())

@@ -13,88 +13,107 @@ import numpy as np
 
 from pinproof.operators.arrays import component_labels, expand_ranges, run_ends, run_starts
 
-# Walls closer than this are one line, moved apart only by floating-point error.
-_NOISE = 1e-12
-_PARALLEL = 1e-7
-_SAME_NODE = 1e-11
 # Pieces that meet along less than this touch in a point only.
 CONTACT = 1e-10
+# Parallel walls closer than this are one line, moved apart only by floating-point error.
+_NOISE = 1e-12
+_PARALLEL_RADIANS = 1e-7
+_SAME_NODE = 1e-11
+# The owner of the tile's own western and eastern sides.
 _FRAME = -1
 
 
-class Sweep(NamedTuple):
-    """The walls of a tile, by slab and then from west to east."""
+class Walls(NamedTuple):
+    """The walls of a tile, by slab and then from west to east, with their x at both ends."""
 
-    levels: np.ndarray
     slab: np.ndarray
     edge: np.ndarray
-    owner: np.ndarray
     bottom: np.ndarray
     top: np.ndarray
-    # Pairs of walls at which a polygon is entered and left.
-    spans: np.ndarray
-    # The walls that have a trapezoid of the tile to their east, and how many polygons cover it.
-    cells: np.ndarray
+
+
+class Sweep(NamedTuple):
+    """A tile cut into trapezoids, each of which is named by the wall on its western side."""
+
+    # The y of the lines between the slabs.
+    levels: np.ndarray
+    walls: Walls
+    trapezoids: np.ndarray
+    # How many polygons cover each trapezoid.
     depth: np.ndarray
+    # The pairs of walls at which a polygon is entered and left, and which polygon that is.
+    spans: np.ndarray
+    span_owner: np.ndarray
 
 
 def sweep(edges: np.ndarray, owners: np.ndarray, size: float) -> Sweep:
     """Sweep edges (x1, y1, x2, y2; southern end first) that belong to the polygons ``owners``."""
     rising = edges[:, 1] < edges[:, 3]
-    x1, y1, x2, y2 = np.vstack([edges[rising], [[0, 0, 0, size], [size, 0, size, size]]]).T
+    edges = np.vstack([edges[rising], [[0, 0, 0, size], [size, 0, size, size]]])
     owners = np.r_[owners[rising], _FRAME, _FRAME]
-    slope, low, high = (x2 - x1) / (y2 - y1), y1.clip(0, size), y2.clip(0, size)
+    slopes = (edges[:, 2] - edges[:, 0]) / (edges[:, 3] - edges[:, 1])
 
-    levels = np.union1d(low, high)
+    # Walls that cross show up as neighbours in the wrong order; a level is added at each.
+    levels = np.unique(edges[:, [1, 3]].clip(0, size))
     while True:
-        edge, slab = expand_ranges(levels.searchsorted(low), levels.searchsorted(high))
-        bottom, top = (
-            np.where(y == y2[edge], x2[edge], x1[edge] + (y - y1[edge]) * slope[edge])
-            for y in (levels[slab], levels[slab + 1])
-        )
-        order = np.lexsort((bottom + top, slab))
-        edge, slab, bottom, top = edge[order], slab[order], bottom[order], top[order]
-        below, above = np.diff(bottom), np.diff(top)
-        noise = _NOISE * (1 + np.minimum(abs(slope[edge[:-1]]), abs(slope[edge[1:]])))
-        crossed = np.flatnonzero((np.diff(slab) == 0) & (np.minimum(below, above) < -noise))
-        fraction = below[crossed] / (below[crossed] - above[crossed])
-        finer = np.union1d(levels, levels[slab[crossed]] + fraction * np.diff(levels)[slab[crossed]])
+        walls = _walls(edges, slopes, levels)
+        slope = slopes[walls.edge]
+        below, above = np.diff(walls.bottom), np.diff(walls.top)
+        noise = _NOISE * (1 + np.minimum(abs(slope[:-1]), abs(slope[1:])))
+        crossed = (np.diff(walls.slab) == 0) & (np.minimum(below, above) < -noise)
+        slab, share = walls.slab[:-1][crossed], below[crossed] / (below - above)[crossed]
+        finer = np.union1d(levels, levels[slab] + share * np.diff(levels)[slab])
         if len(finer) == len(levels):
             break
         levels = finer
 
-    owner = owners[edge]
+    owner = owners[walls.edge]
     spans = np.argsort(owner, kind="stable").reshape(-1, 2)
     step = np.ones(len(owner), dtype=int)
     step[spans[:, 1]] = -1
     in_tile = np.cumsum(step * (owner == _FRAME))[:-1] > 0
-    parallel = abs(np.diff(np.arctan(slope[edge]))) < _PARALLEL
-    cells = np.flatnonzero(in_tile & ~(parallel & (np.maximum(below, above) <= noise)))
-    depth = np.cumsum(step * (owner != _FRAME))[cells]
-    return Sweep(levels, slab, edge, owner, bottom, top, spans[owner[spans[:, 0]] != _FRAME], cells, depth)
+    parallel = abs(np.diff(np.arctan(slope))) < _PARALLEL_RADIANS
+    coincident = parallel & (np.maximum(below, above) <= noise)
+    trapezoids = np.flatnonzero(in_tile & ~coincident)
+    depth = np.cumsum(step * (owner != _FRAME))[trapezoids]
+    spans = spans[owner[spans[:, 0]] != _FRAME]
+    return Sweep(levels, walls, trapezoids, depth, spans, owner[spans[:, 0]])
+
+
+def _walls(edges: np.ndarray, slopes: np.ndarray, levels: np.ndarray) -> Walls:
+    first, last = levels.searchsorted(edges[:, [1, 3]].clip(0, levels[-1]).T)
+    edge, slab = expand_ranges(first, last)
+    x1, y1, x2, y2 = edges[edge].T
+    bottom, top = (
+        np.where(y == y2, x2, x1 + (y - y1) * slopes[edge])
+        for y in (levels[slab], levels[slab + 1])
+    )
+    order = np.lexsort((bottom + top, slab))
+    return Walls(slab[order], edge[order], bottom[order], top[order])
 
 
 def _areas(tile: Sweep, west: np.ndarray, east: np.ndarray) -> np.ndarray:
-    widths = tile.bottom[east] - tile.bottom[west] + tile.top[east] - tile.top[west]
-    return widths / 2 * np.diff(tile.levels)[tile.slab[west]]
+    middle = (tile.walls.bottom + tile.walls.top) / 2
+    return (middle[east] - middle[west]) * np.diff(tile.levels)[tile.walls.slab[west]]
 
 
 def _stretches(tile: Sweep, covered: bool) -> tuple[np.ndarray, np.ndarray]:
     """The western and eastern walls of each unbroken stretch of covered, or of bare, trapezoids."""
-    state = tile.depth > 0
-    keys = tile.slab[tile.cells], state
-    wanted = state == covered
-    return tile.cells[run_starts(*keys) & wanted], tile.cells[run_ends(*keys) & wanted] + 1
+    is_covered = tile.depth > 0
+    keys = tile.walls.slab[tile.trapezoids], is_covered
+    wanted = is_covered == covered
+    first, last = run_starts(*keys) & wanted, run_ends(*keys) & wanted
+    return tile.trapezoids[first], tile.trapezoids[last] + 1
 
 
 def shared_areas(tile: Sweep, min_depth: int) -> Counter[frozenset[int]]:
     """The area covered by exactly each set of at least ``min_depth`` polygons."""
-    cells = tile.cells[tile.depth >= min_depth]
-    span, cell = expand_ranges(*cells.searchsorted(tile.spans.T))
+    deep = tile.trapezoids[tile.depth >= min_depth]
+    span, covered = expand_ranges(*deep.searchsorted(tile.spans.T))
     covers = defaultdict(set)
-    for index, owner in zip(cell.tolist(), tile.owner[tile.spans[span, 0]].tolist(), strict=True):
+    for index, owner in zip(covered.tolist(), tile.span_owner[span].tolist(), strict=True):
         covers[index].add(owner)
-    areas, totals = _areas(tile, cells, cells + 1).tolist(), Counter()
+    areas, totals = _areas(tile, deep, deep + 1).tolist(), Counter()
     for index, owners in covers.items():
         totals[frozenset(owners)] += areas[index]
     return totals
@@ -102,38 +121,23 @@ def shared_areas(tile: Sweep, min_depth: int) -> Counter[frozenset[int]]:
 
 def bare_pieces(tile: Sweep) -> list[dict]:
     """The connected uncovered pieces: area, box, and the ``openings`` on the tile's sides."""
-    west, east = _stretches(tile, covered=False)
-    slab, size = tile.slab[west], tile.levels[-1]
+    sides = np.array(_stretches(tile, covered=False))
+    slab, size = tile.walls.slab[sides[0]], tile.levels[-1]
+    floor, ceiling = tile.walls.bottom[sides], tile.walls.top[sides]
     south, north = tile.levels[slab], tile.levels[slab + 1]
-    floor, ceiling = (tile.bottom[west], tile.bottom[east]), (tile.top[west], tile.top[east])
-
-    # Complex numbers sort by slab and then by x, which finds the stretches above each one.
-    lower, upper = expand_ranges(
-        np.searchsorted(slab + 1j * floor[1], slab + 1 + 1j * ceiling[0]),
-        np.searchsorted(slab + 1j * floor[0], slab + 1 + 1j * ceiling[1]),
+    labels = _connected(slab, floor, ceiling)
+    openings = _openings(
+        labels,
+        south=(south == 0, *floor),
+        north=(north == size, *ceiling),
+        west=(np.maximum(floor[0], ceiling[0]) < CONTACT, south, north),
+        east=(np.minimum(floor[1], ceiling[1]) > size - CONTACT, south, north),
     )
-    contact = np.minimum(ceiling[1][lower], floor[1][upper]) - np.maximum(ceiling[0][lower], floor[0][upper])
-    labels = component_labels(len(slab), lower[contact > CONTACT], upper[contact > CONTACT])
-
-    sides = {
-        "south": (south == 0, *floor),
-        "north": (north == size, *ceiling),
-        "west": (np.maximum(floor[0], ceiling[0]) < CONTACT, south, north),
-        "east": (np.minimum(floor[1], ceiling[1]) > size - CONTACT, south, north),
-    }
-    openings = defaultdict(list)
-    for side, (touches, starts, stops) in sides.items():
-        for label, start, stop in zip(*(a[touches].tolist() for a in (labels, starts, stops)), strict=True):
-            listed = openings[label]
-            if listed and listed[-1]["side"] == side and listed[-1]["stop"] == start:
-                listed[-1]["stop"] = stop
-            else:
-                listed.append({"side": side, "start": start, "stop": stop})
 
     order = np.argsort(labels)
     firsts = np.flatnonzero(run_starts(labels[order]))
     measures = {
-        "area": (np.add, _areas(tile, west, east)),
+        "area": (np.add, _areas(tile, *sides)),
         "west": (np.minimum, np.minimum(floor[0], ceiling[0])),
         "south": (np.minimum, south),
         "east": (np.maximum, np.maximum(floor[1], ceiling[1])),
@@ -146,6 +150,32 @@ def bare_pieces(tile: Sweep) -> list[dict]:
     ]
 
 
+def _connected(slab: np.ndarray, floor: np.ndarray, ceiling: np.ndarray) -> np.ndarray:
+    """Label stretches alike if the ceiling of one overlaps the floor of another."""
+    # Complex numbers sort by slab and then by x, which finds the stretches above each one.
+    lower, upper = expand_ranges(
+        np.searchsorted(slab + 1j * floor[1], slab + 1 + 1j * ceiling[0]),
+        np.searchsorted(slab + 1j * floor[0], slab + 1 + 1j * ceiling[1]),
+    )
+    west = np.maximum(ceiling[0, lower], floor[0, upper])
+    east = np.minimum(ceiling[1, lower], floor[1, upper])
+    joined = east - west > CONTACT
+    return component_labels(len(slab), lower[joined], upper[joined])
+
+
+def _openings(labels: np.ndarray, **sides: tuple[np.ndarray, ...]) -> dict[int, list[dict]]:
+    """Per piece, the unbroken intervals in which it lies on each side of the tile."""
+    openings = defaultdict(list)
+    for side, (touches, starts, stops) in sides.items():
+        for index in np.flatnonzero(touches):
+            listed = openings[int(labels[index])]
+            if listed and listed[-1]["side"] == side and listed[-1]["stop"] == starts[index]:
+                listed[-1]["stop"] = stops[index]
+            else:
+                listed.append({"side": side, "start": starts[index], "stop": stops[index]})
+    return openings
+
+
 def cover_outline(tile: Sweep) -> np.ndarray:
     """The rising edges around the covered land, as rows of x1, y1, x2, y2 and direction.
 
@@ -153,18 +183,19 @@ def cover_outline(tile: Sweep) -> np.ndarray:
     are joined up again, except where another part of the outline touches them.
     """
     west, east = _stretches(tile, covered=True)
-    walls, direction = np.r_[west, east], np.repeat([-1, 1], len(west))
-    order = np.lexsort((tile.slab[walls], tile.edge[walls]))
-    walls, direction, slab = walls[order], direction[order], tile.slab[walls[order]]
+    outer = np.r_[west, east]
+    order = np.lexsort((tile.walls.slab[outer], tile.walls.edge[outer]))
+    direction = np.repeat([-1, 1], len(west))[order]
+    slab, edge, bottom, top = (values[outer[order]] for values in tile.walls)
 
     # The wall ends by level and x; those that differ only by floating-point error are one node.
-    ends, end = np.unique(np.r_[slab + 1j * tile.bottom[walls], slab + 1 + 1j * tile.top[walls]], return_inverse=True)
+    ends, end = np.unique(np.r_[slab + 1j * bottom, slab + 1 + 1j * top], return_inverse=True)
     is_new = abs(np.diff(ends, prepend=-1)) > _SAME_NODE
     node, node_x = (np.cumsum(is_new) - 1)[end], ends.imag[is_new]
     lower, upper = node.reshape(2, -1)
 
-    first = run_starts(tile.edge[walls], direction, slab - np.arange(len(slab)))
-    first |= np.bincount(node)[lower] != 2
+    is_junction = np.bincount(node)[lower] != 2
+    first = run_starts(edge, direction, slab - np.arange(len(slab))) | is_junction
     last = np.roll(first, -1)
     south, north = tile.levels[slab[first]], tile.levels[slab[last] + 1]
     return np.c_[node_x[lower[first]], south, node_x[upper[last]], north, direction[first]]

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pinproof.session import MANY_SMALL_FILES, session_defaults
 from pinproof.sources.downloads import (
     IS_FIRST_PIECE,
     absent_columns,
@@ -48,11 +49,12 @@ def extract_downloads(
     )
     origin = ("file_name", "record_pos") if with_origin else ()
     records = download_records(counted).select(*origin, *REGISTER_COLUMNS)
-    counts = ", ".join(f"IF(count({name}) = 0, '{name}', NULL)" for name in REGISTER_COLUMNS)
-    stored = store(records.observe(filled, F.expr(f"concat_ws(' ', {counts}) AS empty")), table_path)
+    records = records.observe(filled, *(F.expr(f"count({n}) AS {n}") for n in REGISTER_COLUMNS))
+    with session_defaults(spark, MANY_SMALL_FILES):
+        stored = store(records, table_path)
 
     # Only a column without any value needs the second look that tells missing keys from nulls.
-    absent = absent_columns(downloads, filled.get["empty"].split())
+    absent = absent_columns(downloads, [name for name, count in filled.get.items() if not count])
     extract = Extract(stored.table, stored.rows, absent_columns=absent, **damage.get)
     log.info(
         "extracted %d records from %d files; skipped %d broken files and %d other values",

@@ -8,6 +8,7 @@ from pinproof.analysis.flags import flag_register, only_anomalies
 from pinproof.operators.containment import BoundaryMap
 from pinproof.operators.ordering import first_per_group
 from pinproof.operators.relational import join_lookup
+from pinproof.session import MANY_SMALL_FILES, session_defaults
 from pinproof.sources.downloads import download_records, read_downloads
 from pinproof.storage.scratch import store
 from pinproof.storage.tables import VersionedTable
@@ -49,7 +50,8 @@ def merge_download(register: VersionedTable, download: DataFrame, rejects: Versi
     Its ``outcome`` column says what this merge did: 'inserted', 'updated', 'unchanged', or 'kept'
     for a business that the download lacks. Records without an id go to ``rejects``.
     """
-    download = store(download).table
+    with session_defaults(download.sparkSession, MANY_SMALL_FILES):
+        download = store(download).table
     rejects.replace(download.filter("idsbr IS NULL"))
     merged = _paired(register.read(), newest_records(download), "full").selectExpr(
         "inline(array(coalesce(new, old)))",
@@ -105,7 +107,7 @@ def refresh_flagged(
     """
     touched = store(checks.select("idsbr").dropna().distinct()).table
     rechecked = with_latest_checks(join_lookup(register, touched, ["idsbr"], "semi"), checks)
-    fresh = flag_register(store(rechecked.drop("was_updated")).table, boundaries, strict=False)
+    fresh = flag_register(rechecked.drop("was_updated"), boundaries, strict=False)
     untouched = join_lookup(flagged.read(), touched, ["idsbr"], "anti")
     return flagged.replace(untouched.unionByName(fresh))
 

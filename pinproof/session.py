@@ -1,11 +1,17 @@
 """Creating and adjusting the Spark session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# By default Spark makes a task of every 32 small files, and lists new files with a task for each.
+MANY_SMALL_FILES = {
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
 RECOMMENDED_SETTINGS = {
+    **MANY_SMALL_FILES,
     # Adaptive execution splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -38,3 +44,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:
+    """Like ``session_settings``, but only for the settings that the user has not chosen."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)

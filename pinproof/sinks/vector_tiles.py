@@ -1,34 +1,33 @@
-"""A folder of vector tiles, ``<zoom>/<x>/<y>.pbf``, in version 2 of the vector tile format.
+"""A folder of vector tiles, ``<zoom>/<x>/<y>.pbf``.
 
-Spark projects the geometry, snaps it to each zoom level's pixels and assigns it to tiles. Features
+Spark projects the geometry, snaps it to each zoom level's units and assigns it to tiles. Features
 are clipped and encoded by the task that holds them, so the task that writes a tile only adds its
 table of property values. Points are merged per pixel first, which bounds a tile however many
 records share a place.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pinproof.functions.coordinates import mercator_x_sql, mercator_y_sql
 from pinproof.functions.geometry import extent_sql, without_repeats_sql
+from pinproof.sinks.tile_format import BUFFER, EXTENT, POINT, POLYGON, encode_geometry, encode_layer
 from pinproof.storage import files
 from pinproof.storage.scratch import store
 
-EXTENT = 4096
-_BUFFER = 64
-# The units of a tile that make one screen pixel, and the latitude at which the map ends.
-_PIXEL = 16
+_UNITS_PER_PIXEL = 16
 _MAX_LATITUDE = 85.05
 _TILE = ("zoom", "tile_x", "tile_y")
-_POINT, _POLYGON = 1, 3
-_MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
-
-Ring = list[tuple[int, int]]
+_INDEX = pa.schema(
+    dict.fromkeys(_TILE, pa.int32())
+    | dict.fromkeys(("polygons", "markers", "points", "bytes"), pa.int64())
+)
 
 
 def _projected_sql(lon: str, lat: str, step: str = "1") -> str:
@@ -39,43 +38,51 @@ def _projected_sql(lon: str, lat: str, step: str = "1") -> str:
 
 
 def _properties_sql(names: Sequence[str]) -> str:
-    return f"map({', '.join(f'{name!r}, string({name})' for name in names)}) AS properties"
+    entries = ", ".join(f"'{name}', string({name})" for name in names)
+    return f"map({entries}) AS properties"
 
 
-def polygon_layer(shapes: DataFrame, layer: str, properties: Sequence[str], zooms: range) -> DataFrame:
-    """Tile features for ``polygons``. A polygon too small to be seen at a zoom level is left out."""
-    ring = without_repeats_sql("ring")
+def polygon_layer(
+    shapes: DataFrame, layer: str, properties: Sequence[str], zooms: range
+) -> DataFrame:
+    """Tile features for ``polygons``. One too small to be seen at a zoom level is left out."""
     projected = f"transform(polygon, ring -> transform(ring, v -> {_projected_sql('v.x', 'v.y')}))"
+    rings = f"transform({projected}, ring -> {without_repeats_sql('ring')})"
     placed = (
         shapes.selectExpr(_properties_sql(properties), "explode_outer(polygons) AS polygon")
         .selectExpr("*", f"explode(sequence({zooms[0]}, {zooms[-1]})) AS zoom")
-        .selectExpr("properties", "zoom", f"explode(array(transform({projected}, ring -> {ring}))) AS rings")
-        .filter("size(get(rings, 0)) >= 3")
+        .selectExpr("*", f"explode(filter(array({rings}), r -> size(get(r, 0)) >= 3)) AS rings")
         .selectExpr("*", f"{extent_sql('rings[0]')} AS box")
     )
     for name, low, high in (("tile_x", "west", "east"), ("tile_y", "south", "north")):
-        first = f"greatest(int((box.{low} - {_BUFFER}) DIV {EXTENT}), 0)"
-        last = f"least(int((box.{high} + {_BUFFER}) DIV {EXTENT}), shiftleft(1, zoom) - 1)"
+        first = f"greatest(int((box.{low} - {BUFFER}) DIV {EXTENT}), 0)"
+        last = f"least(int((box.{high} + {BUFFER}) DIV {EXTENT}), shiftleft(1, zoom) - 1)"
         placed = placed.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
-    return placed.selectExpr(*_TILE, f"'{layer}' AS layer", "properties", "0L AS points", "rings")
+    return placed.selectExpr(
+        *_TILE, f"'{layer}' AS layer", f"{POLYGON} AS kind", "properties", "0L AS points", "rings"
+    )
 
 
 def point_layer(
     points: DataFrame, layer: str, properties: Sequence[str], zooms: range, weight: str = "1"
 ) -> DataFrame:
     """Tile features for positions. A marker counts its ``points`` and shows the first of them."""
-    step = f"IF(zoom = {zooms[-1]}, 1, {_PIXEL})"
+    step = f"IF(zoom = {zooms[-1]}, 1, {_UNITS_PER_PIXEL})"
     return (
         points.filter(f"lon >= -180 AND lon < 180 AND abs(lat) <= {_MAX_LATITUDE}")
         .selectExpr("*", f"explode(sequence({zooms[0]}, {zooms[-1]})) AS zoom")
         .groupBy("zoom", F.expr(f"{_projected_sql('lon', 'lat', step)} AS spot"))
-        .agg(F.expr(f"sum({weight}) AS points"), F.expr(f"min(struct({', '.join(properties)})) AS shown"))
+        .agg(
+            F.expr(f"sum({weight}) AS points"),
+            F.expr(f"min(struct({', '.join(properties)})) AS shown"),
+        )
         .select("zoom", "spot", "points", "shown.*")
         .selectExpr(
             "zoom",
             f"int(spot.x DIV {EXTENT}) AS tile_x",
             f"int(spot.y DIV {EXTENT}) AS tile_y",
             f"'{layer}' AS layer",
+            f"{POINT} AS kind",
             _properties_sql(properties),
             "points",
             "array(array(spot)) AS rings",
@@ -89,115 +96,44 @@ def write_tiles(features: DataFrame, folder: str) -> DataFrame:
     The index has each tile's numbers of ``polygons``, ``markers``, ``points`` and ``bytes``.
     """
     folder = files.qualified(features.sparkSession, folder)
-
-    def write(tile: pa.Table) -> pa.Table:
-        rows = sorted(tile.to_pylist(), key=lambda row: (row["layer"], row["geometry"], str(row["properties"])))
-        zoom, x, y = (rows[0][name] for name in _TILE)
-        content = _tile_bytes(rows)
-        files.make_folder(f"{folder}/{zoom}/{x}")
-        files.write_bytes(f"{folder}/{zoom}/{x}/{y}.pbf", content)
-        points = [row["points"] for row in rows if row["points"]]
-        counts = {"polygons": len(rows) - len(points), "markers": len(points), "points": sum(points)}
-        totals = {name: [count] for name, count in (counts | {"bytes": len(content)}).items()}
-        return pa.table({name: tile[name][:1] for name in _TILE} | totals)
-
     encoded = features.drop("rings").withColumn("geometry", F.expr("binary(NULL)")).schema
     index = (
-        features.mapInArrow(_encode_geometry, encoded)
+        features.mapInArrow(_encode_rings, encoded)
         .filter("length(geometry) > 0")
         .groupBy(*_TILE)
-        .applyInArrow(
-            write,
-            "zoom INT, tile_x INT, tile_y INT, polygons BIGINT, markers BIGINT, points BIGINT, bytes BIGINT",
-        )
+        .applyInArrow(lambda tile: _write_tile(tile, folder), from_arrow_schema(_INDEX))
     )
     return store(index, f"{folder}/index.parquet").table
 
 
-def _encode_geometry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_rings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        encoded = []
-        for row in batch.select(["tile_x", "tile_y", "points", "rings"]).to_pylist():
-            left, top = row["tile_x"] * EXTENT, row["tile_y"] * EXTENT
-            rings = [[(v["x"] - left, v["y"] - top) for v in ring] for ring in row["rings"]]
-            encoded.append(_varints(_commands(rings if row["points"] else _visible(rings))))
+        rings = batch["rings"].flatten()
+        owner = batch["rings"].value_parent_indices().take(rings.value_parent_indices())
+        xs, ys = (
+            (values.to_numpy() - EXTENT * batch[tile].take(owner).to_numpy().astype(int)).tolist()
+            for values, tile in zip(rings.flatten().flatten(), ("tile_x", "tile_y"), strict=True)
+        )
+        vertices = zip(xs, ys, strict=True)
+        local = (list(islice(vertices, size)) for size in rings.value_lengths().to_pylist())
+        kinds, ring_counts = batch["kind"].to_pylist(), batch["rings"].value_lengths().to_pylist()
+        encoded = [
+            encode_geometry(kind, list(islice(local, count)))
+            for kind, count in zip(kinds, ring_counts, strict=True)
+        ]
         yield batch.drop_columns("rings").append_column("geometry", pa.array(encoded, pa.binary()))
 
 
-def _visible(rings: list[Ring]) -> Iterator[Ring]:
-    """The rings clipped to the tile, the shell running clockwise and the holes the other way."""
-    for is_hole, ring in enumerate(map(_clipped, rings)):
-        area = sum(ax * by - bx * ay for (ax, ay), (bx, by) in pairwise(ring + ring[:1]))
-        if area:
-            yield ring if (area < 0) == bool(is_hole) else ring[::-1]
-        elif not is_hole:
-            return
-
-
-def _clipped(ring: Ring) -> Ring:
-    """Sutherland-Hodgman clipping against the tile and its buffer."""
-    for axis in (0, 1):
-        for outwards, limit in ((-1, -_BUFFER), (1, EXTENT + _BUFFER)):
-            if all(outwards * (point[axis] - limit) <= 0 for point in ring):
-                continue
-            cut = []
-            for a, b in pairwise(ring + ring[:1]):
-                if outwards * (a[axis] - limit) <= 0:
-                    cut.append(a)
-                if (a[axis] - limit) * (b[axis] - limit) < 0:
-                    share = (limit - a[axis]) / (b[axis] - a[axis])
-                    cut.append(tuple(round(p + share * (q - p)) for p, q in zip(a, b, strict=True)))
-            ring = [a for a, b in pairwise(cut + cut[:1]) if a != b]
-    return ring
-
-
-def _commands(rings: Iterable[Ring]) -> Iterator[int]:
-    at_x = at_y = 0
-    for ring in rings:
-        for place, (x, y) in enumerate(ring):
-            if place < 2:
-                yield _LINE_TO | (len(ring) - 1) << 3 if place else _MOVE_TO | 1 << 3
-            for move in (x - at_x, y - at_y):
-                yield (move << 1) ^ (move >> 63)
-            at_x, at_y = x, y
-        if len(ring) > 1:
-            yield _CLOSE_PATH | 1 << 3
-
-
-def _varints(numbers: Iterable[int]) -> bytes:
-    packed = bytearray()
-    for number in numbers:
-        while number > 0x7F:
-            packed.append(number & 0x7F | 0x80)
-            number >>= 7
-        packed.append(number)
-    return bytes(packed)
-
-
-def _field(number: int, value: int | str | bytes) -> bytes:
-    """One field of a protocol buffer message."""
-    if isinstance(value, int):
-        return _varints([number << 3, value])
-    payload = value.encode() if isinstance(value, str) else value
-    return _varints([number << 3 | 2, len(payload)]) + payload
-
-
-def _tile_bytes(rows: list[dict]) -> bytes:
+def _write_tile(features: pa.Table, folder: str) -> pa.Table:
     layers = defaultdict(list)
-    for row in rows:
-        layers[row["layer"]].append(row)
-    return b"".join(_field(3, _layer_bytes(name, members)) for name, members in layers.items())
-
-
-def _layer_bytes(name: str, rows: list[dict]) -> bytes:
-    keys, values, parts = {}, {}, [_field(15, 2), _field(1, name), _field(5, EXTENT)]
-    for row in rows:
-        tags = []
-        for key, value in [*row["properties"], ("points", row["points"] or None)]:
-            if value is not None:
-                tags += keys.setdefault(key, len(keys)), values.setdefault(value, len(values))
-        kind = _POINT if row["points"] else _POLYGON
-        parts.append(_field(2, _field(2, _varints(tags)) + _field(3, kind) + _field(4, row["geometry"])))
-    parts += (_field(3, key) for key in keys)
-    parts += (_field(4, _field(1 if isinstance(value, str) else 5, value)) for value in values)
-    return b"".join(parts)
+    for row in features.sort_by([("layer", "descending"), ("geometry", "ascending")]).to_pylist():
+        properties = dict(row["properties"], points=row["points"] or None)
+        layers[row["layer"]].append((row["kind"], row["geometry"], properties))
+    content = b"".join(encode_layer(name, members) for name, members in layers.items())
+
+    zoom, x, y = (features[name][0].as_py() for name in _TILE)
+    files.make_folder(f"{folder}/{zoom}/{x}")
+    files.write_bytes(f"{folder}/{zoom}/{x}/{y}.pbf", content)
+    kinds, points = features["kind"].to_pylist(), features["points"].to_pylist()
+    entry = zoom, x, y, kinds.count(POLYGON), kinds.count(POINT), sum(points), len(content)
+    return pa.table([[value] for value in entry], schema=_INDEX)

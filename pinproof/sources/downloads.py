@@ -122,4 +122,4 @@ def absent_columns(downloads: DataFrame, candidates: list[str]) -> list[str]:
         "explode(array_distinct(flatten(transform(objects, o -> json_object_keys(o))))) AS name"
     )
     present = {row.name for row in keys.filter(F.col("name").isin(candidates)).distinct().collect()}
-    return [name for name in candidates if name not in present]
+    return [name for name in REGISTER_COLUMNS if name in set(candidates) - present]

@@ -25,8 +25,6 @@ _PORTABLE_NAME = re.compile(r"[A-Za-z0-9]([A-Za-z0-9_ .-]*[A-Za-z0-9])?")
 # Starts the percent-encoded form of a name that Spark would skip or a file system would refuse.
 _ENCODED = "%~"
 _UNLIMITED_AGE = "365000d"
-# Spark charges 4 MB for opening a file, which would make a task of every 32 small downloads.
-_BYTES_PER_OPEN = 128 << 10
 _BYTES_PER_TASK = 128 << 20
 
 
@@ -70,8 +68,8 @@ def read_documents(
     visible = [entry for entry in listed if not entry.base_name.startswith(("_", "."))]
     if suffix and (hidden := len(listed) - len(visible)):
         log.warning("%d hidden %s files in %s are not read", hidden, suffix, folder)
-    work = sum(entry.size + _BYTES_PER_OPEN for entry in visible)
-    tasks = max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
+    total_bytes = sum(entry.size for entry in visible)
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
 
     def described(entries: list[fs.FileInfo]) -> DataFrame:
         rows = [
@@ -89,7 +87,7 @@ def read_documents(
     if large := [entry for entry in visible if entry.size > PIECE_BYTES]:
         cut = cut_files(described(large), envelope, PIECE_BYTES, tasks, by_line)
         pieces = _as_text(cut.join(described(large), "path"), is_cut=True)
-    return Documents(_as_text(whole.coalesce(tasks)), pieces, tasks)
+    return Documents(_as_text(whole), pieces, tasks)
 
 
 def watch_text_files(

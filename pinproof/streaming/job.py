@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pinproof.session import session_settings
+from pinproof.session import MANY_SMALL_FILES, session_defaults
 from pinproof.storage import files, scratch
 
 # No row is ever too late, so state only grows and belongs on disk and not on the heap.
@@ -48,8 +48,7 @@ class StreamJob(ABC):
             .foreachBatch(self._handle)
             .trigger(**trigger)
         )
-        unset = {k: v for k, v in _STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
-        with session_settings(self.spark, unset):
+        with session_defaults(self.spark, _STATE_DEFAULTS | MANY_SMALL_FILES):
             return writer.start()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
