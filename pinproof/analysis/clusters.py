@@ -54,7 +54,9 @@ def duplicate_groups(register: DataFrame, radius_m: float = 50.0) -> DataFrame:
     links = (
         links_within(register.filter("idsbr IS NOT NULL"), "record_no", "idsbr")
         .union(links_within(named, "record_no", "lon", "lat", "label"))
-        .union(proximity_links(sites, radius_m, Likeness(one_edit_apart_sql, one_edit_signatures_sql)))
+        .union(
+            proximity_links(sites, radius_m, Likeness(one_edit_apart_sql, one_edit_signatures_sql))
+        )
     )
     records = with_component(register.select("record_no"), "record_no", links)
     sizes = records.groupBy("component").agg(F.expr("count(*) AS group_size"))
@@ -68,7 +70,9 @@ def anomaly_hotspots(
 ) -> DataFrame:
     """Dense clusters of anomalies, which point to a missing piece of map or a faulty device."""
     points = with_position(anomalous_records).filter(IS_ON_GLOBE)
-    clustered = dense_clusters(points.selectExpr("record_no AS id", "lon", "lat"), radius_m, min_records)
+    clustered = dense_clusters(
+        points.selectExpr("record_no AS id", "lon", "lat"), radius_m, min_records
+    )
     return clustered.selectExpr("id AS record_no", "point_type", "cluster AS hotspot_no")
 
 

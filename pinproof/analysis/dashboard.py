@@ -71,6 +71,7 @@ def regency_ranking(points: DataFrame, selections: DataFrame) -> DataFrame:
     counts = points.groupBy(*FACETS).agg(F.expr("count(*) AS size"))
     totals = selections.selectExpr("selection_id", "string(NULL) AS regency_label", "0L AS points")
     order = "regency_label IS NOT NULL, points DESC, regency_label"
+    total = "sum(points) OVER (PARTITION BY selection_id)"
     return (
         regency_counts(match_selections(counts, selections), "selection_id", weight="size")
         .unionByName(totals)
@@ -78,7 +79,7 @@ def regency_ranking(points: DataFrame, selections: DataFrame) -> DataFrame:
             "selection_id",
             f"row_number() OVER (PARTITION BY selection_id ORDER BY {order}) - 1 AS place",
             "regency_label",
-            "IF(regency_label IS NULL, sum(points) OVER (PARTITION BY selection_id), points) AS points",
+            f"IF(regency_label IS NULL, {total}, points) AS points",
         )
     )
 
@@ -157,7 +158,12 @@ def resolve_selections(points: DataFrame, selections: DataFrame) -> DataFrame:
         )
         .withColumn("was_reset", F.expr("NOT (district <=> nmkec AND village <=> nmdesa)"))
         .selectExpr(
-            "selection_id", "nmkab", "district AS nmkec", "village AS nmdesa", "gc_username", "was_reset"
+            "selection_id",
+            "nmkab",
+            "district AS nmkec",
+            "village AS nmdesa",
+            "gc_username",
+            "was_reset",
         )
     )
 

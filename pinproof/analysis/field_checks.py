@@ -66,7 +66,9 @@ def check_history(checks: DataFrame) -> DataFrame:
         .filter(f"NOT previous <=> struct({', '.join(tracked)})")
         .selectExpr("idsbr", *tracked, "checked_at", "place AS visit_no", "group_size AS visits")
     )
-    versions = with_sequence(checkpoint(starts), ["idsbr"], ["visit_no"], ["checked_at", "visit_no"])
+    versions = with_sequence(
+        checkpoint(starts), ["idsbr"], ["visit_no"], ["checked_at", "visit_no"]
+    )
     return versions.selectExpr(
         "idsbr",
         "int(place) AS version_no",
@@ -79,7 +81,9 @@ def check_history(checks: DataFrame) -> DataFrame:
 
 def officer_moves(checks: DataFrame) -> DataFrame:
     """The ``distance_m`` and ``seconds`` from each validly located check's predecessor to it."""
-    usable = checks.filter(f"checked_at IS NOT NULL AND {HAS_OFFICER} AND latlong_status_gc = 'valid'")
+    usable = checks.filter(
+        f"checked_at IS NOT NULL AND {HAS_OFFICER} AND latlong_status_gc = 'valid'"
+    )
     stop = ["checked_at", "check_id", "lon", "lat"]
     stops = with_position(usable).filter(IS_ON_GLOBE).select("gc_username", *stop).distinct()
     return (
@@ -96,7 +100,7 @@ def officer_moves(checks: DataFrame) -> DataFrame:
 
 
 def is_impossible_sql(min_metres: float = 1000.0, max_speed: float = 30.0) -> str:
-    """Whether a move is longer than ``max_speed`` (m/s) allows, and than poor reception explains."""
+    """Whether a move is too long for poor reception and too fast for ``max_speed`` (m/s)."""
     return f"(distance_m > {min_metres}D AND distance_m > {max_speed}D * seconds)"
 
 

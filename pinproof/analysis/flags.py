@@ -75,8 +75,8 @@ def with_verdicts(register: DataFrame, boundaries: BoundaryMap) -> DataFrame:
              WHEN {IS_FOUND} AND outside_verdicts IS NULL THEN '{INVALID}'
              ELSE '{CONFORMING}' END
     """
-    judged = join_lookup(register, verdict_counts(register, boundaries), ["idsbr"])
-    return judged.withColumn(FLAG, F.expr(flag))
+    joined = join_lookup(register, verdict_counts(register, boundaries), ["idsbr"])
+    return joined.withColumn(FLAG, F.expr(flag))
 
 
 def flag_register(register: DataFrame, boundaries: BoundaryMap, strict: bool = True) -> DataFrame:

@@ -43,13 +43,14 @@ def declared_areas(register: DataFrame, boundaries: BoundaryMap, *carry: str) ->
         for agreeing, code in enumerate(AREA_CODES)
     )
     levels = f"CASE WHEN idsls IS NULL THEN -1 {' '.join(differs)} ELSE 3 END"
+    agreement = "elt(levels + 2, 'outside', 'other_regency', 'regency', 'district', 'village')"
     points = checked_points(register, "record_no", *AREA_CODES, *carry)
     located = boundaries.locate(points, "idsls").withColumn("levels", F.expr(levels))
     return (
         first_per_group(located, ["record_no"], "levels DESC, idsls")
         .selectExpr(
             "*",
-            "elt(levels + 2, 'outside', 'other_regency', 'regency', 'district', 'village') AS agreement",
+            f"{agreement} AS agreement",
             f"{area_code_sql('iddesa')} AS found_iddesa",
         )
         .drop("inside", "idsls", "levels")
@@ -77,8 +78,14 @@ def outside_reasons(register: DataFrame, boundaries: BoundaryMap) -> DataFrame:
     """Why no feature contains a checked position, to tell faults of the map from the officer's."""
     lost = checkpoint(_uncontained(checked_points(register, "record_no"), boundaries))
     spots = lost.filter(IS_ON_GLOBE).select("lon", "lat").distinct()
-    on_border = boundaries.near_borders(spots, _TOLERANCE).selectExpr("lon", "lat", "true AS border")
-    in_hole = boundaries.without_holes().locate(spots, how="inner").selectExpr("lon", "lat", "false")
+    on_border = boundaries.near_borders(spots, _TOLERANCE).selectExpr(
+        "lon", "lat", "true AS border"
+    )
+    in_hole = (
+        boundaries.without_holes()
+        .locate(spots, how="inner")
+        .selectExpr("lon", "lat", "false")
+    )
     map_faults = on_border.union(in_hole).groupBy("lon", "lat").agg(F.expr("max(border) AS border"))
     return join_lookup(lost, map_faults, ["lon", "lat"]).selectExpr(
         "record_no",
@@ -114,10 +121,15 @@ def coordinate_repairs(register: DataFrame, boundaries: BoundaryMap) -> DataFram
     candidates = [
         ("latitude_sign", "lon", "-lat"),
         ("swap", "lat", "lon"),
-        *(("decimal_point", f"lon / 1e{k}", f"lat / 1e{k}") for k in range(1, _MAX_LOST_DECIMALS + 1)),
+        *(
+            ("decimal_point", f"lon / 1e{k}", f"lat / 1e{k}")
+            for k in range(1, _MAX_LOST_DECIMALS + 1)
+        ),
         ("none", "double(NULL)", "double(NULL)"),
     ]
-    listed = ", ".join(f"{n}, '{name}', {lon}, {lat}" for n, (name, lon, lat) in enumerate(candidates))
+    listed = ", ".join(
+        f"{n}, '{name}', {lon}, {lat}" for n, (name, lon, lat) in enumerate(candidates)
+    )
     points = mappable(register.filter(IS_FOUND)).select("record_no", "lon", "lat")
     tries = _uncontained(points, boundaries).selectExpr(
         "record_no", f"stack({len(candidates)}, {listed}) AS (try_no, repair, lon, lat)"
@@ -155,7 +167,7 @@ def fill_missing_areas(register: DataFrame, boundaries: BoundaryMap) -> DataFram
     best = first_per_group(located, ["record_no"], "usable DESC, from_check DESC, feature_no")
     return best.selectExpr(
         "record_no",
-        "CASE WHEN NOT usable THEN 'none' WHEN from_check THEN 'check' ELSE 'register' END AS located_by",
+        "IF(usable, IF(from_check, 'check', 'register'), 'none') AS located_by",
         *(
             f"IF(usable AND coalesce({name}, '') = '', {value}, {name}) AS {name}"
             for name, value in from_map.items()
@@ -201,7 +213,9 @@ def boundary_coverage(register: DataFrame, boundaries: BoundaryMap) -> DataFrame
         )
     )
     features = boundaries.features.select("feature_no", "idsls")
-    return features.join(counts, "feature_no", "left").fillna(0, ["registered", "found", "officers"])
+    return features.join(counts, "feature_no", "left").fillna(
+        0, ["registered", "found", "officers"]
+    )
 
 
 def position_shifts(register: DataFrame) -> DataFrame:
@@ -224,7 +238,9 @@ def shift_quantiles(register: DataFrame, accuracy: int = 10_000) -> DataFrame:
             F.expr("count(*) AS records"),
             F.expr(f"approx_percentile(shift_m, array(0.5, 0.9, 0.99), {accuracy}) AS shifts"),
         )
-        .selectExpr("kdkab", "records", "shifts[0] AS p50_m", "shifts[1] AS p90_m", "shifts[2] AS p99_m")
+        .selectExpr(
+            "kdkab", "records", "shifts[0] AS p50_m", "shifts[1] AS p90_m", "shifts[2] AS p99_m"
+        )
     )
 
 

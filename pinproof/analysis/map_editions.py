@@ -21,7 +21,9 @@ def edition_changes(old_shapes: DataFrame, new_shapes: DataFrame) -> DataFrame:
 
     def edition(shapes: DataFrame, order: str, name: str) -> DataFrame:
         first = first_per_group(shapes.filter("idsls IS NOT NULL"), ["idsls"], order)
-        return first.selectExpr("idsls", f"struct(struct({', '.join(AREA_NAMES)}) AS names, polygons) AS {name}")
+        return first.selectExpr(
+            "idsls", f"struct(struct({', '.join(AREA_NAMES)}) AS names, polygons) AS {name}"
+        )
 
     def border(name: str) -> str:
         ordered = f"sort_array({segments_sql(f'flatten({name}.polygons)')})"
@@ -31,7 +33,8 @@ def edition_changes(old_shapes: DataFrame, new_shapes: DataFrame) -> DataFrame:
     new = edition(new_shapes, "file_name, feature_pos", "new")
     # Generating the verdict keeps Spark from comparing the borders again for the filter.
     verdict = f"""inline(array(struct(
-        CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+        CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+             ELSE 'changed' END AS change_type,
         old.names != new.names AS renamed,
         old.polygons != new.polygons AND {border("old")} != {border("new")} AS redrawn)))"""
     compared = old.join(new, "idsls", "full").selectExpr("idsls", verdict)

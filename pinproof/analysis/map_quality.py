@@ -96,7 +96,9 @@ def village_adjacency(shapes: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        borders.join(borders.withColumnRenamed("iddesa_a", "iddesa_b").hint("merge"), list(EDGE_COLUMNS))
+        borders.join(
+            borders.withColumnRenamed("iddesa_a", "iddesa_b").hint("merge"), list(EDGE_COLUMNS)
+        )
         .filter("iddesa_a < iddesa_b")
         .groupBy("iddesa_a", "iddesa_b")
         .agg(F.expr("count(*) AS segments"), F.expr("sum(hypot(x2 - x1, y2 - y1)) AS length_deg"))
@@ -119,7 +121,11 @@ def regency_fragments(shapes: DataFrame) -> DataFrame:
     )
     fragments = join_lookup(sizes, largest, ["regency"])
     return join_lookup(placed, fragments, ["regency", "component"]).selectExpr(
-        "feature_no", "regency", "component AS fragment_no", "fragment_size", "component = main AS is_main"
+        "feature_no",
+        "regency",
+        "component AS fragment_no",
+        "fragment_size",
+        "component = main AS is_main",
     )
 
 

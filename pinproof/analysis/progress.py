@@ -44,7 +44,9 @@ def area_rollup(register: DataFrame, boundaries: BoundaryMap) -> DataFrame:
         .rollup(*AREA_CODES)
         .agg(F.expr(f"{level} AS area_level"), *(F.expr(f"sum({n}) AS {n}") for n in counts))
         .filter("records > 0 OR area_level = 'all'")
-        .selectExpr("area_level", *AREA_CODES, *counts, "try_divide(anomalous, found) AS anomaly_rate")
+        .selectExpr(
+            "area_level", *AREA_CODES, *counts, "try_divide(anomalous, found) AS anomaly_rate"
+        )
     )
 
 
@@ -61,7 +63,9 @@ def officer_scorecard(register: DataFrame, boundaries: BoundaryMap) -> DataFrame
             F.expr(f"count_if({IS_INVALID}) AS invalid"),
             F.expr("count(DISTINCT nullif(kode_wilayah, '')) AS villages"),
         )
-        .selectExpr("*", "outside + invalid AS anomalies", "try_divide(anomalies, found) AS anomaly_rate")
+        .selectExpr(
+            "*", "outside + invalid AS anomalies", "try_divide(anomalies, found) AS anomaly_rate"
+        )
     )
     # Only the distinct totals are ranked, and n anomalies allow at most sqrt(2n) + 1 of those.
     places = (

@@ -44,12 +44,15 @@ def area_code_faults(register: DataFrame, features: DataFrame) -> DataFrame:
     villages = features.filter("idsls IS NOT NULL").select(village_id(), *AREA_NAMES)
     mapped = villages.selectExpr("iddesa", "true AS mapped").distinct()
     named = villages.dropna().selectExpr("*", "true AS named").distinct()
-    records = register.selectExpr("record_no", "kode_wilayah", *AREA_NAMES, f"concat({pieces}) AS iddesa")
+    records = register.selectExpr(
+        "record_no", "kode_wilayah", *AREA_NAMES, f"concat({pieces}) AS iddesa"
+    )
     compared = join_lookup(join_lookup(records, mapped, ["iddesa"]), named, ["iddesa", *AREA_NAMES])
     faults = """
         IF(iddesa IS NULL, array('missing_code'), array(
             IF(kode_wilayah <=> iddesa, NULL, 'code_mismatch'),
-            CASE WHEN mapped IS NULL THEN 'unknown_village' WHEN named IS NULL THEN 'name_mismatch' END))
+            CASE WHEN mapped IS NULL THEN 'unknown_village'
+                 WHEN named IS NULL THEN 'name_mismatch' END))
     """
     return compared.selectExpr("record_no", f"explode({faults}) AS fault").dropna()
 
@@ -93,6 +96,8 @@ def industry_by_regency(register: DataFrame, industry_codes: DataFrame) -> DataF
         .agg(F.expr("sum(records) AS records"), F.expr("sum(found) AS found"))
         .withColumn("total", register.selectExpr("count(*)").scalar())
         .selectExpr("*", "records / sum(records) OVER (PARTITION BY kdkab) AS share")
-        .selectExpr("*", "share / (sum(records) OVER (PARTITION BY sector) / total) AS location_quotient")
+        .selectExpr(
+            "*", "share / (sum(records) OVER (PARTITION BY sector) / total) AS location_quotient"
+        )
         .drop("total")
     )

@@ -8,7 +8,8 @@ western end if it is level), so it is the same whichever way its ring runs.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pinproof.functions.json_text import whole_value_sql
+from pinproof.functions.json_text import whole_object_sql
+from pinproof.functions.sql import let_sql
 
 EDGE_COLUMNS = ("x1", "y1", "x2", "y2")
 _POLYGON_JSON = "ARRAY<ARRAY<ARRAY<DOUBLE>>>"
@@ -23,31 +24,33 @@ def parse_polygons(geometry: str = "geometry") -> Column:
 
     Null, empty and malformed geometry, and any type but Polygon and MultiPolygon, has none.
     """
-    single = whole_value_sql(geometry, f"STRUCT<coordinates: {_POLYGON_JSON}>")
-    multiple = whole_value_sql(geometry, f"STRUCT<coordinates: ARRAY<{_POLYGON_JSON}>>")
+    single = whole_object_sql(geometry, f"coordinates: {_POLYGON_JSON}")
+    multiple = whole_object_sql(geometry, f"coordinates: ARRAY<{_POLYGON_JSON}>")
+    written = f"""
+        CASE {geometry_type_sql(geometry)} WHEN 'Polygon' THEN array({single}.coordinates)
+                                           WHEN 'MultiPolygon' THEN {multiple}.coordinates END
+    """
+    is_sound = let_sql(
+        "vs",
+        "flatten(flatten(written))",
+        "size(vs) > 0 AND forall(vs, v -> abs(get(v, 0)) + abs(get(v, 1)) < double('inf'))",
+    )
     # Adding zero turns -0.0 into 0.0, so that equal vertices also hash alike.
-    return F.expr(f"""
-        transform(
-            array(CASE {geometry_type_sql(geometry)}
-                  WHEN 'Polygon' THEN array({single}.coordinates)
-                  WHEN 'MultiPolygon' THEN {multiple}.coordinates END),
-            written -> IF(
-                size(flatten(flatten(written))) > 0 AND forall(
-                    flatten(flatten(written)),
-                    v -> abs(get(v, 0)) + abs(get(v, 1)) < double('inf')),
-                transform(filter(written, polygon -> size(polygon) > 0), polygon ->
-                    transform(polygon, ring ->
-                        transform(ring, v -> named_struct('x', v[0] + 0D, 'y', v[1] + 0D)))),
-                array()))[0]
-    """)
+    planar = each_ring_sql(
+        "transform(ring, v -> named_struct('x', v[0] + 0D, 'y', v[1] + 0D))",
+        "filter(written, rings -> size(rings) > 0)",
+    )
+    return F.expr(let_sql("written", written, f"IF({is_sound}, {planar}, array())"))
+
+
+def each_ring_sql(new_ring: str, polygons: str = "polygons") -> str:
+    """The polygons with each ``ring`` replaced by an expression of it."""
+    return f"transform({polygons}, polygon -> transform(polygon, ring -> {new_ring}))"
 
 
 def multipolygon_json(polygons: str) -> Column:
     """Polygons as GeoJSON MultiPolygon text; null if there are none."""
-    coordinates = f"""
-        transform({polygons}, polygon ->
-            transform(polygon, ring -> transform(ring, v -> array(v.x, v.y))))
-    """
+    coordinates = each_ring_sql("transform(ring, v -> array(v.x, v.y))", polygons)
     geometry = f"named_struct('type', 'MultiPolygon', 'coordinates', {coordinates})"
     return F.expr(f"IF(size({polygons}) > 0, to_json({geometry}), NULL)")
 
@@ -63,14 +66,12 @@ def vertex_count_sql(polygons: str) -> str:
 
 def extent_sql(vertices: str) -> str:
     """The box ``struct<west, south, east, north>`` of an array of vertices."""
-    return f"""
-        transform(array({vertices}), vs -> named_struct(
-            'west', array_min(vs.x), 'south', array_min(vs.y),
-            'east', array_max(vs.x), 'north', array_max(vs.y)))[0]
-    """
+    box = """named_struct('west', array_min(vs.x), 'south', array_min(vs.y),
+                          'east', array_max(vs.x), 'north', array_max(vs.y))"""
+    return let_sql("vs", vertices, box)
 
 
-def ring_edges_sql(ring: str) -> str:
+def _ring_edges_sql(ring: str) -> str:
     """One edge from each vertex to the next, and from the last back to the first."""
     return f"""
         zip_with({ring}, concat(slice({ring}, 2, size({ring})), slice({ring}, 1, 1)), (p, q) ->
@@ -82,7 +83,7 @@ def ring_edges_sql(ring: str) -> str:
 
 def edges_sql(rings: str) -> str:
     """The edges of all the rings, those without length included."""
-    return f"flatten(transform({rings}, ring -> {ring_edges_sql('ring')}))"
+    return f"flatten(transform({rings}, ring -> {_ring_edges_sql('ring')}))"
 
 
 def segments_sql(rings: str) -> str:
@@ -93,10 +94,8 @@ def segments_sql(rings: str) -> str:
 def without_repeats_sql(ring: str) -> str:
     """The ring without its closing vertex and without vertices that repeat the one before."""
     distinct = f"filter({ring}, (v, i) -> NOT v <=> get({ring}, i - 1))"
-    return f"""
-        transform(array({distinct}), vs ->
-            IF(size(vs) > 1 AND get(vs, 0) = get(vs, size(vs) - 1), slice(vs, 1, size(vs) - 1), vs))[0]
-    """
+    is_closed = "size(vs) > 1 AND get(vs, 0) = get(vs, size(vs) - 1)"
+    return let_sql("vs", distinct, f"IF({is_closed}, slice(vs, 1, size(vs) - 1), vs)")
 
 
 def encloses_sql(edges: str, x: str, y: str) -> str:

@@ -12,6 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from pinproof.functions.sql import let_sql
+
+# A Unicode noncharacter, which the standard sets aside for such internal use.
 _MARK = "\ufdd0"
 
 # Parser options that switch off Spark's extensions to the JSON grammar.
@@ -25,34 +28,36 @@ _STRICT_SQL = "map({})".format(", ".join(f"'{k}', '{v}'" for k, v in _STRICT_OPT
 JSON_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _UNAMBIGUOUS = rf'(?:"(?![{{\[\\{_MARK}]){_CHARACTERS}"|[^"0-9tf-]++)*+'
-_NEXT_TO_MARK = rf'\G({_UNAMBIGUOUS})(?:({JSON_NUMBER}|true|false)(?=\s*+[,\]}}])|"({_CHARACTERS})")'
+_BARE_VALUE = rf"({JSON_NUMBER}|true|false)(?=\s*+[,\]}}])"
+_NEXT_TO_MARK = rf'\G({_UNAMBIGUOUS})(?:{_BARE_VALUE}|"({_CHARACTERS})")'
 
 
 def _marked_sql(text: str) -> str:
     return f"""regexp_replace({text}, r'{_NEXT_TO_MARK}', '$1"{_MARK}$2{_MARK}$3"')"""
 
 
-def whole_value_sql(text: str, data_type: str) -> str:
-    """The text parsed as ``data_type``; null unless it is one well-formed value and no more."""
-    wrapped = f"""concat('[{{"value":', {text}, ',"{_MARK}":1}}]')"""
-    parsed = f"from_json({wrapped}, 'ARRAY<STRUCT<value: {data_type}, `{_MARK}`: INT>>', {_STRICT_SQL})"
-    return f"get(filter({parsed}, parsed -> parsed.`{_MARK}` = 1), 0).value"
+def _sole_value_sql(text: str, data_type: str, end: str, is_end: str) -> str:
+    """Parse ``[text, end]``, and give its first value if the second is the end marker."""
+    parsed = f"from_json(concat('[', {text}, ',{end}]'), 'ARRAY<{data_type}>', {_STRICT_SQL})"
+    is_sole = f"size(pair) = 2 AND get(pair, 1){is_end}"
+    return let_sql("pair", parsed, f"IF({is_sole}, get(pair, 0), NULL)")
 
 
-def _before_end_sql(text: str, data_type: str, end_json: str, end_sql: str) -> str:
-    wrapped = f"concat('[', {_marked_sql(text)}, ',{end_json}]')"
-    parsed = f"array(from_json({wrapped}, 'ARRAY<{data_type}>', {_STRICT_SQL}))"
-    return f"transform({parsed}, v -> IF(size(v) = 2 AND get(v, 1) = {end_sql}, get(v, 0), NULL))[0]"
+def whole_object_sql(text: str, fields: str) -> str:
+    """A struct of the unmarked ``fields``; null unless the text is one well-formed object."""
+    struct = f"STRUCT<{fields}, _end: STRING>"
+    return _sole_value_sql(text, struct, f'{{"_end":"{_MARK}"}}', f"._end = '{_MARK}'")
 
 
 def array_elements_sql(text: str) -> str:
     """The marked elements of a JSON array; null unless the text is one well-formed array."""
-    return _before_end_sql(text, "ARRAY<STRING>", f'["{_MARK}"]', f"array('{_MARK}')")
+    marked = _marked_sql(text)
+    return _sole_value_sql(marked, "ARRAY<STRING>", f'["{_MARK}"]', f" = array('{_MARK}')")
 
 
 def single_value_sql(text: str) -> str:
     """One marked JSON value; null unless the text is one well-formed value."""
-    return _before_end_sql(text, "STRING", f'"{_MARK}"', f"'{_MARK}'")
+    return _sole_value_sql(_marked_sql(text), "STRING", f'"{_MARK}"', f" = '{_MARK}'")
 
 
 def is_object_sql(marked: str) -> str:

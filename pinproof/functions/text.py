@@ -4,7 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Where each area code lies in a neighbourhood id (``idsls``): first character and length.
-_CODE_SPANS = {"idkab": (1, 4), "iddesa": (1, 10), "kdkab": (3, 2), "kdkec": (5, 3), "kddesa": (8, 3)}
+_CODE_SPANS = {
+    "idkab": (1, 4), "iddesa": (1, 10), "kdkab": (3, 2), "kdkec": (5, 3), "kddesa": (8, 3)
+}
 
 
 def area_code_sql(code: str, area_id: str = "idsls") -> str:
@@ -34,7 +36,7 @@ def default_if_blank(text: str, default: str) -> Column:
 
 
 def sanitized_label(text: str) -> Column:
-    """Only the letters, digits, '_', '-' and inner white space of a label, for use in file names."""
+    """Only the letters, digits, '_', '-' and inner white space of a label, for a file name."""
     kept = rf"regexp_replace({text}, r'(?U)[^\p{{L}}\p{{N}}_\s-]', '')"
     return F.expr(rf"regexp_replace({kept}, r'(?U)\A\s++|(?<!\s)\s++\z', '')")
 

@@ -53,13 +53,15 @@ def visit_examples(register: DataFrame) -> DataFrame:
 
 
 def train_found_model(training: DataFrame) -> PipelineModel | None:
-    """Fit a model, or give None without examples. Equal examples are merged into one weighted row."""
+    """Fit a model, or give None without examples. Equal examples become one weighted row."""
     merged = store(training.groupBy(*_INPUTS, F.expr("double(was_found) AS label")).count())
     if not merged.rows:
         return None
     stages = [
         FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=_WEIGHTS),
-        LogisticRegression(weightCol="count", family="binomial", regParam=0.005, maxIter=25, tol=1e-4),
+        LogisticRegression(
+            weightCol="count", family="binomial", regParam=0.005, maxIter=25, tol=1e-4
+        ),
     ]
     return Pipeline(stages=stages).fit(merged.table)
 
@@ -78,7 +80,9 @@ def learn_chances(register: DataFrame, model_path: str) -> tuple[DataFrame, Qual
     else:
         chances = examples.selectExpr("*", "double(NULL) AS chance")
     chances = checkpoint(chances.select("record_no", "subset", "was_found", "chance"))
-    quality = _quality(chances.filter(IS_HELD_OUT).selectExpr("chance", "double(was_found) AS label"))
+    quality = _quality(
+        chances.filter(IS_HELD_OUT).selectExpr("chance", "double(was_found) AS label")
+    )
     log.info("chance of finding a business, on held-out records: %s", quality)
     return chances, quality
 

@@ -56,7 +56,8 @@ def estimate_positions(records: DataFrame, training: DataFrame) -> DataFrame:
         records = join_lookup(records, learned(name, keys, *measures), [*AREA_CODES, *keys])
     # A line through few houses can point anywhere, so estimates stay within the village's box.
     estimate = """least(by_village.{0}_max, greatest(by_village.{0}_min, coalesce(
-        by_street.{0}_start + by_street.{0}_slope * house, by_street.{0}, by_block.{0}, by_village.{0})))"""
+        by_street.{0}_start + by_street.{0}_slope * house,
+        by_street.{0}, by_block.{0}, by_village.{0})))"""
     estimates = {f"est_{axis}": F.expr(estimate.format(axis)) for axis in _AXES}
     return records.withColumns(estimates).drop(*(level[0] for level in levels))
 
@@ -64,12 +65,18 @@ def estimate_positions(records: DataFrame, training: DataFrame) -> DataFrame:
 def geocode(register: DataFrame, boundaries: BoundaryMap) -> tuple[DataFrame, float | None]:
     """Estimate a position for every record. Also returns the median held-out error in degrees."""
     confirmed = declared_areas(register, boundaries).filter("agreement = 'village'")
-    addresses = with_address_parts(register).select("record_no", *AREA_CODES, "street", "house", "block")
+    addresses = with_address_parts(register).select(
+        "record_no", *AREA_CODES, "street", "house", "block"
+    )
     labelled = addresses.join(confirmed.select("record_no", *_AXES), "record_no", "left")
     records = checkpoint(with_subset(labelled, "lon IS NOT NULL"))
     estimates = checkpoint(
         estimate_positions(records, records.filter(IS_TRAINING)).selectExpr(
-            "record_no", "subset", "est_lon", "est_lat", "hypot(est_lon - lon, est_lat - lat) AS error"
+            "record_no",
+            "subset",
+            "est_lon",
+            "est_lat",
+            "hypot(est_lon - lon, est_lat - lat) AS error",
         )
     )
     error = estimates.filter(IS_HELD_OUT).selectExpr("approx_percentile(error, 0.5)").first()[0]

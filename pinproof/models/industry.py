@@ -41,7 +41,9 @@ def train_industry_model(training: DataFrame, size: int) -> PipelineModel:
     codes = codes.fit(training)
     rarest = min(size, max(2, int(size * _RAREST_WORD_SHARE)))
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=rarest),
+        CountVectorizer(
+            inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=rarest
+        ),
         NaiveBayes(smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="predicted_kbli", labels=codes.labels),
     ]
@@ -67,8 +69,16 @@ def learn_industry_codes(
         train_industry_model(training, size).save(model_path)
         proposals = propose_codes(examples, PipelineModel.load(model_path))
     else:
-        proposals = examples.selectExpr("*", "string(NULL) AS predicted_kbli", "double(NULL) AS confidence")
-    proposals = checkpoint(proposals.select("record_no", "subset", "known_kbli", "predicted_kbli", "confidence"))
-    accuracy = proposals.filter(IS_HELD_OUT).selectExpr("avg(int(predicted_kbli = known_kbli))").first()[0]
+        proposals = examples.selectExpr(
+            "*", "string(NULL) AS predicted_kbli", "double(NULL) AS confidence"
+        )
+    proposals = checkpoint(
+        proposals.select("record_no", "subset", "known_kbli", "predicted_kbli", "confidence")
+    )
+    accuracy = (
+        proposals.filter(IS_HELD_OUT)
+        .selectExpr("avg(int(predicted_kbli = known_kbli))")
+        .first()[0]
+    )
     log.info("industry codes: accuracy %s on held-out records, from %d examples", accuracy, size)
     return proposals, accuracy

@@ -21,6 +21,7 @@ _HABITS = {
 }
 # The number of checks at which a habit is half believed.
 _EVIDENCE = 20
+# The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
 
@@ -56,20 +57,21 @@ def outlier_scores(checks: DataFrame, boundaries: BoundaryMap, threshold: float
     """
     habits = checkpoint(officer_habits(checks, boundaries))
     quartiles = ", ".join(f"approx_percentile({h}, array(0.25, 0.5, 0.75)) AS {h}" for h in _HABITS)
-    deviations = ", ".join(
-        f"""struct(coalesce(abs({habit} - normal.{habit}[1])
-                   / greatest((normal.{habit}[2] - normal.{habit}[0]) / {_QUARTILE_SPAN}D, {least}D), 0D) AS size,
-                   '{habit}' AS habit)"""
-        for habit, least in _HABITS.items()
-    )
-    mean_square = f"aggregate(deviations, 0D, (total, d) -> total + d.size * d.size) / {len(_HABITS)}"
+    sum_of_squares = "aggregate(deviations, 0D, (total, d) -> total + d.size * d.size)"
+    belief = f"checks / (checks + {_EVIDENCE})"
     return (
         habits.withColumn("normal", habits.selectExpr(f"struct({quartiles})").scalar())
-        .withColumn("deviations", F.expr(f"array({deviations})"))
+        .withColumn("deviations", F.expr(f"array({', '.join(map(_deviation_sql, _HABITS))})"))
         .selectExpr(
             *habits.columns,
-            f"sqrt({mean_square} * checks / (checks + {_EVIDENCE})) AS score",
+            f"sqrt({sum_of_squares} / {len(_HABITS)} * {belief}) AS score",
             "array_max(deviations).habit AS main_reason",
             f"score > {threshold}D AS is_outlier",
         )
     )
+
+
+def _deviation_sql(habit: str) -> str:
+    lower, median, upper = (f"normal.{habit}[{quartile}]" for quartile in range(3))
+    spread = f"greatest(({upper} - {lower}) / {_QUARTILE_SPAN}D, {_HABITS[habit]}D)"
+    return f"struct(coalesce(abs({habit} - {median}) / {spread}, 0D) AS size, '{habit}' AS habit)"

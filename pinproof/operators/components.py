@@ -21,12 +21,13 @@ _FINISH_LINKS = 250_000
 
 
 def connected_components(links: DataFrame, finish_links: int = _FINISH_LINKS) -> DataFrame:
-    """For each ``node`` linked to another (``src``, ``dst``), the lowest node of its ``component``."""
+    """For each ``node`` of the links (``src``, ``dst``), the lowest node of its ``component``."""
     graph = _simple_graph(links)
     merges = []
     while graph.rows > finish_links:
         merge = store(
-            graph.table.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, other)")
+            graph.table.selectExpr("src", "dst", "explode(array(src, dst)) AS node")
+            .selectExpr("node", "explode(array(src, dst)) AS other")
             .groupBy("node")
             .agg(F.expr(f"min_by(other, xxhash64({len(merges)}, other)) AS merged"))
         ).table

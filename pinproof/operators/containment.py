@@ -118,9 +118,10 @@ class BoundaryMap:
         """
         attributes = ", ".join(name for name in features.columns if name != "polygons") or "0"
         boxes = f"transform(polygons, polygon -> {extent_sql('flatten(polygon)')})"
+        width = f"least({_widest_sql(boxes)}, {2 * _GRID_LIMIT}D)"
         measured = features.selectExpr(
             "*",
-            f"IF(size(polygons) > 0, least({_widest_sql(boxes)}, {2 * _GRID_LIMIT}D), NULL) AS _size",
+            f"IF(size(polygons) > 0, {width}, NULL) AS _size",
             f"""{vertex_count_sql("polygons")} * {_BYTES_PER_EDGE}
                 + size(polygons) * {_BYTES_PER_PART}
                 + octet_length(string(struct({attributes}))) AS _bytes""",
@@ -245,11 +246,13 @@ class BoundaryMap:
         points = join_lookup(self._in_cells(points), self.divided_cells, CELL).drop(*CELL)
         grid = join_lookup(grid, self.divided_cells, CELL).fillna(1, ["divisions"])
         for axis, low, high in (("x", "west", "east"), ("y", "south", "north")):
-            first = f"greatest({fine(f'array_min(parts.box.{low})')}, cell_{axis} * divisions)"
-            last = f"least({fine(f'array_max(parts.box.{high})')}, (cell_{axis} + 1) * divisions - 1)"
+            start = f"cell_{axis} * divisions"
+            first = f"greatest({fine(f'array_min(parts.box.{low})')}, {start})"
+            last = f"least({fine(f'array_max(parts.box.{high})')}, {start} + divisions - 1)"
             grid = grid.selectExpr("*", f"explode(sequence({first}, {last})) AS fine_{axis}")
         same_fine_cell = f"fine_x = {fine('lon')} AND fine_y = {fine('lat')}"
-        return points, grid.drop("divisions"), f"{_same_cell_sql(self.cell_size)} AND {same_fine_cell}"
+        same_place = f"{_same_cell_sql(self.cell_size)} AND {same_fine_cell}"
+        return points, grid.drop("divisions"), same_place
 
 
 def _widest_sql(boxes: str) -> str:

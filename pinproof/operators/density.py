@@ -45,5 +45,7 @@ def dense_clusters(points: DataFrame, radius_m: float, min_points: int) -> DataF
         .agg(F.expr("max(is_core) AS is_core"), F.expr("min(component) AS cluster"))
     )
     point_type = "CASE WHEN is_core THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END"
-    typed = join_lookup(points, memberships, ["lon", "lat"]).withColumn("point_type", F.expr(point_type))
+    typed = join_lookup(points, memberships, ["lon", "lat"]).withColumn(
+        "point_type", F.expr(point_type)
+    )
     return typed.drop("is_core")

@@ -30,7 +30,11 @@ def geometric_medians(points: DataFrame, key: str, task_sites: int = _TASK_SITES
     sites = store(points.groupBy(key, "lon", "lat").agg(F.expr("count(*) AS weight"))).table
     large = store(
         sites.groupBy(key)
-        .agg(F.expr("count(*) AS sites"), F.expr("avg(lon) AS centre_lon"), F.expr("avg(lat) AS centre_lat"))
+        .agg(
+            F.expr("count(*) AS sites"),
+            F.expr("avg(lon) AS centre_lon"),
+            F.expr("avg(lat) AS centre_lat"),
+        )
         .filter(f"sites > {task_sites}")
     )
     if not large.rows:
@@ -60,7 +64,8 @@ def _solve(sites: DataFrame, key: str) -> DataFrame:
             lon, lat, weight = (field.to_numpy() for field in batch["sites"].flatten().flatten())
             centres = _medians(batch["sites"].value_lengths().to_numpy(), lon + 1j * lat, weight)
             yield pa.record_batch(
-                [batch[key], batch["points"], centres.real, centres.imag], [key, "points", "centre_lon", "centre_lat"]
+                [batch[key], batch["points"], centres.real, centres.imag],
+                [key, "points", "centre_lon", "centre_lat"],
             )
 
     groups = sites.groupBy(key).agg(

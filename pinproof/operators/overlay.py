@@ -41,7 +41,9 @@ _PIECES = pa.schema(
     | dict.fromkeys(("area", "west", "south", "east", "north"), pa.float64())
     | {"openings": pa.list_(_OPENING)}
 )
-_OUTLINE = pa.schema(dict.fromkeys((*EDGE_COLUMNS, "direction"), pa.float64()) | {"region": pa.string()})
+_OUTLINE = pa.schema(
+    dict.fromkeys((*EDGE_COLUMNS, "direction"), pa.float64()) | {"region": pa.string()}
+)
 
 
 def _tile_size(boundaries: BoundaryMap) -> float:
@@ -51,7 +53,9 @@ def _tile_size(boundaries: BoundaryMap) -> float:
 
 def _tiled(shapes: DataFrame, size: float) -> DataFrame:
     """One row per polygon and tile, with the polygon's ``edges`` there."""
-    return cover_cells(shapes, size, _MARGIN).selectExpr("* EXCEPT (parts)", "explode(parts.edges) AS edges")
+    return cover_cells(shapes, size, _MARGIN).selectExpr(
+        "* EXCEPT (parts)", "explode(parts.edges) AS edges"
+    )
 
 
 def _corner(polygons: pa.Table, size: float) -> np.ndarray:
@@ -70,7 +74,9 @@ def overlapping_pairs(boundaries: BoundaryMap, id_column: str, min_area: float)
     features = boundaries.features.selectExpr(
         f"{id_column} AS id", "polygons", "sha2(string(polygons), 256) AS digest"
     )
-    originals = features.groupBy("digest").agg(F.expr("min(id) AS shape"), F.expr("count(*) > 1 AS copied"))
+    originals = features.groupBy("digest").agg(
+        F.expr("min(id) AS shape"), F.expr("count(*) > 1 AS copied")
+    )
     features = checkpoint(join_lookup(features, originals, ["digest"]).drop("digest"))
     shapes = features.filter("id = shape").select("shape", "copied", "polygons")
     shared = (
@@ -114,7 +120,9 @@ def enclosed_gaps(boundaries: BoundaryMap, min_area: float) -> DataFrame:
     pieces = store(
         _tiled(boundaries.features.select("polygons").distinct(), size)
         .groupBy(*CELL)
-        .applyInArrow(lambda polygons: _tile_pieces(polygons, size, min_area), from_arrow_schema(_PIECES))
+        .applyInArrow(
+            lambda polygons: _tile_pieces(polygons, size, min_area), from_arrow_schema(_PIECES)
+        )
         .withColumn("piece", F.monotonically_increasing_id())
     ).table
     tiles = pieces.filter("area IS NULL").selectExpr(
@@ -122,6 +130,25 @@ def enclosed_gaps(boundaries: BoundaryMap, min_area: float) -> DataFrame:
     )
     pieces = pieces.filter("area IS NOT NULL").join(tiles, list(CELL))
 
+    empty_tiles = f"coalesce((next_x - cell_x - 1) * {size * size}D, double('inf'))"
+    bridged = f"IF(array_contains(openings.side, 'east'), {empty_tiles}, 0D)"
+    return (
+        with_component(pieces, "piece", _links_between_tiles(pieces))
+        .groupBy("component")
+        .agg(
+            F.expr(f"min(cell_x * {size}D + west) AS west"),
+            F.expr(f"min(cell_y * {size}D + south) AS south"),
+            F.expr(f"max(cell_x * {size}D + east) AS east"),
+            F.expr(f"max(cell_y * {size}D + north) AS north"),
+            F.expr(f"sum(area + {bridged}) AS area"),
+        )
+        .filter(f"area > {min_area}D AND area < double('inf')")
+        .drop("component")
+    )
+
+
+def _links_between_tiles(pieces: DataFrame) -> DataFrame:
+    """Link each piece to those that it faces in the next tile to the east or to the north."""
     openings = pieces.selectExpr("piece", *CELL, "next_x", "inline(openings)")
     exits = openings.filter("side IN ('east', 'north')").selectExpr(
         "piece AS src",
@@ -131,25 +158,11 @@ def enclosed_gaps(boundaries: BoundaryMap, min_area: float) -> DataFrame:
         "start AS exit_start",
         "stop AS exit_stop",
     )
-    links = (
+    return (
         exits.join(openings, [*CELL, "side"])
         .filter(f"least(stop, exit_stop) - greatest(start, exit_start) > {CONTACT}D")
         .selectExpr("src", "piece AS dst")
     )
-    bridged = f"IF(array_contains(openings.side, 'east'), (next_x - cell_x - 1) * {size * size}D, 0D)"
-    return (
-        with_component(pieces, "piece", links)
-        .groupBy("component")
-        .agg(
-            F.expr(f"min(cell_x * {size}D + west) AS west"),
-            F.expr(f"min(cell_y * {size}D + south) AS south"),
-            F.expr(f"max(cell_x * {size}D + east) AS east"),
-            F.expr(f"max(cell_y * {size}D + north) AS north"),
-            F.expr(f"sum(area + coalesce({bridged}, double('inf'))) AS area"),
-        )
-        .filter(f"area > {min_area}D AND area < double('inf')")
-        .drop("component")
-    )
 
 
 def _tile_pieces(polygons: pa.Table, size: float, min_area: float) -> pa.Table:
@@ -167,7 +180,11 @@ def dissolve(boundaries: BoundaryMap, region_sql: str) -> DataFrame:
     that finishes a region receives its outline and nothing more.
     """
     size = _tile_size(boundaries)
-    shapes = boundaries.features.selectExpr(f"{region_sql} AS region", "polygons").dropna().distinct()
+    shapes = (
+        boundaries.features.selectExpr(f"{region_sql} AS region", "polygons")
+        .dropna()
+        .distinct()
+    )
     return (
         _tiled(shapes, size)
         .groupBy("region", *CELL)
@@ -191,9 +208,15 @@ def _region_polygons(edges: pa.Table) -> pa.Table:
     edges = edges.sort_by([(name, "ascending") for name in EDGE_COLUMNS])
     x1, y1, x2, y2, direction = (edges[name].to_numpy() for name in (*EDGE_COLUMNS, "direction"))
     ends = np.array([x1 + 1j * y1, x2 + 1j * y2])
-    polygons = outline_polygons(*np.where(direction > 0, ends, ends[::-1]).repeat(abs(direction), axis=1))
-    coordinates = [[np.c_[ring.real, ring.imag].tolist() for ring in polygon] for polygon in polygons]
-    outline = json.dumps({"type": "MultiPolygon", "coordinates": coordinates}, separators=(",", ":"))
+    polygons = outline_polygons(
+        *np.where(direction > 0, ends, ends[::-1]).repeat(abs(direction), axis=1)
+    )
+    coordinates = [
+        [np.c_[ring.real, ring.imag].tolist() for ring in polygon] for polygon in polygons
+    ]
+    outline = json.dumps(
+        {"type": "MultiPolygon", "coordinates": coordinates}, separators=(",", ":")
+    )
     return pa.table(
         {
             "region": edges["region"][:1],

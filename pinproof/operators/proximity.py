@@ -55,7 +55,7 @@ def _cube_sql(side: float, *keys: str) -> str:
 
 
 def clump_sql(radius_m: float, *keys: str) -> str:
-    """The cube around ``x``, ``y`` and ``z`` whose points are all within the radius of each other."""
+    """The cube around ``x``, ``y`` and ``z`` in which any two points are within the radius."""
     return _cube_sql(0.999 * radius_m / math.sqrt(3), *keys)
 
 
@@ -152,11 +152,15 @@ def proximity_links(
     members = join_lookup(placed, clumps.selectExpr("clump", "id AS first"), ["clump"])
 
     pairs = store(_clump_pairs(clumps.drop("clump"), radius_m, likeness, crowd)).table
-    links = members.selectExpr("id AS src", "first AS dst").union(pairs.filter("settled").drop("settled"))
+    links = members.selectExpr("id AS src", "first AS dst").union(
+        pairs.filter("settled").drop("settled")
+    )
     unsettled = pairs.filter("NOT settled")
     if unsettled.isEmpty():
         return links
-    targets = join_lookup(members.selectExpr("first AS src", "lon", "lat"), unsettled, ["src"], "inner")
+    targets = join_lookup(
+        members.selectExpr("first AS src", "lon", "lat"), unsettled, ["src"], "inner"
+    )
     pool = join_lookup(members.selectExpr("first AS dst", "lon", "lat"), unsettled, ["dst"], "semi")
     touching = nearest_candidates(targets, pool, radius_m, 1, on=["dst"], crowd=crowd)
     return links.union(touching.select("src", "dst"))

@@ -1,12 +1,13 @@
 """Joins, unions and row repetition that hold up under hot keys and mixed types."""
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinproof.functions.sql import quoted
 from pinproof.session import CASE_SENSITIVE, session_settings
 
 _COPIES_PER_ARRAY = 65_536
@@ -32,10 +33,11 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
 
     Counting in two steps keeps the arrays small however many copies a row has.
     """
-    step = _COPIES_PER_ARRAY
+    firsts = f"sequence(1L, {copies}, {_COPIES_PER_ARRAY}L)"
+    numbers = f"sequence(_first, least(_first + {_COPIES_PER_ARRAY - 1}, {copies}))"
     return (
-        rows.selectExpr("*", f"explode(sequence(1L, {copies}, {step}L)) AS _first")
-        .selectExpr("*", f"explode(sequence(_first, least(_first + {step - 1}, {copies}))) AS copy_no")
+        rows.selectExpr("*", f"explode({firsts}) AS _first")
+        .selectExpr("*", f"explode({numbers}) AS copy_no")
         .drop("_first")
     )
 
@@ -59,10 +61,8 @@ def for_each_batch(rows: DataFrame, action: Callable[[pa.RecordBatch], None]) ->
 
 def as_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exactly these columns, in order and as text. A column that ``rows`` lacks is null."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(f"string({_quoted(name) if name in present else 'NULL'}) AS {_quoted(name)}" for name in columns)
-    )
+    values = {quoted(name): quoted(name) if name in rows.columns else "NULL" for name in columns}
+    return rows.selectExpr(*(f"string({value}) AS {name}" for name, value in values.items()))
 
 
 def union_by_name(*tables: DataFrame) -> DataFrame:
@@ -78,13 +78,9 @@ def union_by_name(*tables: DataFrame) -> DataFrame:
     mixed = {name for name, found in types.items() if len(found - {"void"}) > 1}
     aligned = (
         table.withColumns(
-            {name: F.expr(f"string({_quoted(name)})") for name in mixed.intersection(table.columns)}
+            {name: F.expr(f"string({quoted(name)})") for name in mixed.intersection(table.columns)}
         )
         for table in tables
     )
     with session_settings(tables[0].sparkSession, CASE_SENSITIVE):
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), aligned)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), aligned)

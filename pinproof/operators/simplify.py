@@ -12,20 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinproof.functions.geometry import without_repeats_sql
+from pinproof.functions.geometry import each_ring_sql, without_repeats_sql
 from pinproof.operators.arrays import run_starts
 from pinproof.operators.relational import join_lookup
 from pinproof.storage.scratch import checkpoint
 
-# Three distinct vertices of a ring, if it has as many: its two extremes and the one farthest aside.
-_CORNERS = """
-    transform(array(struct(array_min(ring) AS a, array_max(ring) AS b)), ends -> array_compact(array(
-        ends.a, ends.b,
-        array_max(transform(filter(ring, v -> v != ends.a AND v != ends.b), v -> struct(
-            abs((v.x - ends.a.x) * (ends.b.y - ends.a.y) - (v.y - ends.a.y) * (ends.b.x - ends.a.x)),
-            v AS vertex))).vertex)))[0]
-"""
-
 
 def simplify_polygons(shapes: DataFrame, id_column: str, tolerance: float) -> DataFrame:
     """Replace ``polygons`` by closed rings within ``tolerance`` of every dropped vertex.
@@ -33,7 +24,8 @@ def simplify_polygons(shapes: DataFrame, id_column: str, tolerance: float) -> Da
     Every ring remains, with three distinct vertices if it had them. A vertex of several rings is
     kept in all of them or in none.
     """
-    shapes = checkpoint(shapes.withColumn("polygons", F.expr(_each_ring(without_repeats_sql("ring")))))
+    opened = each_ring_sql(without_repeats_sql("ring"))
+    shapes = checkpoint(shapes.withColumn("polygons", F.expr(opened)))
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -41,13 +33,20 @@ def simplify_polygons(shapes: DataFrame, id_column: str, tolerance: float) -> Da
             yield batch.set_column(batch.num_columns - 2, "polygons", polygons).drop_columns("pins")
 
     others = [name for name in shapes.columns if name != "polygons"]
-    pinned = shapes.join(_pins(shapes, id_column), id_column, "left").select(*others, "polygons", "pins")
+    pinned = (
+        shapes.join(_pins(shapes, id_column), id_column, "left")
+        .select(*others, "polygons", "pins")
+    )
     thinned = pinned.mapInArrow(thin, pinned.drop("pins").schema.toNullable())
-    return thinned.withColumn("polygons", F.expr(_each_ring("concat(ring, slice(ring, 1, 1))")))
+    return thinned.withColumn("polygons", F.expr(each_ring_sql("concat(ring, slice(ring, 1, 1))")))
 
 
-def _each_ring(change: str) -> str:
-    return f"transform(polygons, polygon -> transform(polygon, ring -> {change}))"
+def _corners(rings: DataFrame) -> DataFrame:
+    """Up to three distinct vertices of each ring: its two extremes and the one farthest aside."""
+    aside = "abs((v.x - a.x) * (b.y - a.y) - (v.y - a.y) * (b.x - a.x))"
+    others = f"transform(filter(ring, v -> v != a AND v != b), v -> struct({aside}, v AS vertex))"
+    ends = rings.selectExpr("ring", "array_min(ring) AS a", "array_max(ring) AS b")
+    return ends.selectExpr(f"inline(array_compact(array(a, b, array_max({others}).vertex)))")
 
 
 def _pins(shapes: DataFrame, id_column: str) -> DataFrame:
@@ -69,9 +68,13 @@ def _pins(shapes: DataFrame, id_column: str) -> DataFrame:
     vertices = vertices.drop("before", "after")
     at_junctions = checkpoint(join_lookup(vertices, junctions.hint("merge"), ["x", "y"], "semi"))
 
-    # A ring with fewer than three junctions could collapse, so it pins corners for all who share them.
-    held = at_junctions.groupBy(*ring_key).agg(F.expr("count(DISTINCT x, y) AS pins")).filter("pins >= 3")
-    corners = rings.join(held, ring_key, "anti").selectExpr(f"inline({_CORNERS})").distinct()
+    # A ring with fewer than three junctions could collapse, so its corners are pinned too.
+    held = (
+        at_junctions.groupBy(*ring_key)
+        .agg(F.expr("count(DISTINCT x, y) AS pins"))
+        .filter("pins >= 3")
+    )
+    corners = _corners(rings.join(held, ring_key, "anti")).distinct()
     return (
         at_junctions.union(join_lookup(vertices, corners, ["x", "y"], "semi"))
         .groupBy(id_column)

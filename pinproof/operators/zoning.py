@@ -51,7 +51,9 @@ def compact_zones(points: DataFrame, zone_size: int, block_zones: int = _BLOCK_Z
 def _tiled(striped: DataFrame, block_zones: int) -> DataFrame:
     """Bundle strips into lanes, and deal each lane's zones out again from south to north."""
     lanes = striped.selectExpr(
-        "*", f"ceil(sqrt(zones / {block_zones})) * {block_zones} AS width", "strip - strip % width AS lane"
+        "*",
+        f"ceil(sqrt(zones / {block_zones})) * {block_zones} AS width",
+        "strip - strip % width AS lane",
     )
     return with_sequence(lanes, ["area", "lane"], ["lat", "lon", "id"]).selectExpr(
         "*",
@@ -72,7 +74,9 @@ def _cluster_block(block: pa.Table) -> pa.Table:
     order = np.argsort(block["id"].to_numpy())
     block, positions = block.take(order), positions[order]
     zones, given = np.unique(block["zone"].to_numpy(), return_inverse=True)
-    start = min(_divided(positions, len(zones)), given, key=lambda labels: _scatter(positions, labels))
+    start = min(
+        _divided(positions, len(zones)), given, key=lambda labels: _scatter(positions, labels)
+    )
     labels = _lloyd(positions, start)
     centres = _means(positions, labels)[labels]
     return (
@@ -155,7 +159,9 @@ def _rivals(centres: DataFrame) -> DataFrame:
         "*", "2 * diameter AS reach", "pow(4, ceil(log(4, greatest(reach, 1e-9)))) AS side"
     )
     sides = seekers.groupBy("area").agg(F.expr("collect_set(side) AS sides"))
-    distinct = centres.groupBy("area", F.expr("centre_lon AS rival_lon"), F.expr("centre_lat AS rival_lat"))
+    distinct = centres.groupBy(
+        "area", F.expr("centre_lon AS rival_lon"), F.expr("centre_lat AS rival_lat")
+    )
     entered = (
         join_lookup(distinct.agg(F.expr("min(zone) AS rival")), sides, ["area"], "inner")
         .selectExpr("* EXCEPT (sides)", "explode(sides) AS side")

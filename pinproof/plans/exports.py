@@ -40,6 +40,8 @@ def export_workbooks(
 def export_points(flagged: DataFrame, path: str) -> int:
     """Write the anomalies that can be mapped as one GeoJSON file, and return their number."""
     points = mappable(only_anomalies(flagged))
-    count = write_features(points, path, POINTS_NAME, point_json(), (*FLAGGED_COLUMNS, "lon", "lat"))
+    count = write_features(
+        points, path, POINTS_NAME, point_json(), (*FLAGGED_COLUMNS, "lon", "lat")
+    )
     log.info("wrote %s with %d points", path, count)
     return count

@@ -44,7 +44,9 @@ def _paired(current: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
     )
 
 
-def merge_download(register: VersionedTable, download: DataFrame, rejects: VersionedTable) -> DataFrame:
+def merge_download(
+    register: VersionedTable, download: DataFrame, rejects: VersionedTable
+) -> DataFrame:
     """Insert or replace one whole record per business, and return the new version.
 
     Its ``outcome`` column says what this merge did: 'inserted', 'updated', 'unchanged', or 'kept'
@@ -116,18 +118,17 @@ def anomaly_trends(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two flagged tables: is each record's anomaly 'new', 'resolved' or still 'open'?"""
 
     def states(flagged: DataFrame, name: str) -> DataFrame:
-        return only_anomalies(flagged).selectExpr(
-            "record_no", "idsbr", "kdkab", f"{IS_OUTSIDE} AS {name}"
-        )
-
-    def state(outside: str) -> str:
-        return f"CASE max({outside}) WHEN true THEN 'outside' WHEN false THEN 'invalid' ELSE 'ok' END"
+        state = f"IF({IS_OUTSIDE}, 'outside', 'invalid') AS {name}"
+        return only_anomalies(flagged).selectExpr("record_no", "idsbr", "kdkab", state)
 
     return (
-        states(before, "was_outside")
-        .unionByName(states(after, "is_outside"), allowMissingColumns=True)
+        states(before, "old_state")
+        .unionByName(states(after, "new_state"), allowMissingColumns=True)
         .groupBy("record_no", "idsbr", "kdkab")
-        .agg(F.expr(f"{state('was_outside')} AS old_state"), F.expr(f"{state('is_outside')} AS new_state"))
+        .agg(
+            F.expr("coalesce(max(old_state), 'ok') AS old_state"),
+            F.expr("coalesce(max(new_state), 'ok') AS new_state"),
+        )
         .selectExpr(
             "*",
             """CASE WHEN old_state = 'ok' THEN 'new' WHEN new_state = 'ok' THEN 'resolved'

@@ -71,7 +71,8 @@ SELECTION_EXTENTS = f"""{_SELECTED}
 SELECT selection_id, count(record_no) AS points,
     min(lon) FILTER (zooms) AS west, min(lat) FILTER (zooms) AS south,
     max(lon) FILTER (zooms) AS east, max(lat) FILTER (zooms) AS north
-FROM (SELECT selection_id, coalesce({", ".join(FACETS)}) IS NOT NULL AS zooms FROM dashboard_selections)
+FROM (SELECT selection_id, coalesce({", ".join(FACETS)}) IS NOT NULL AS zooms
+    FROM dashboard_selections)
 LEFT JOIN selected USING (selection_id) GROUP BY selection_id
 """
 

@@ -8,7 +8,8 @@ _WITH_FLAGS = """register_records
 
 AREA_ROLLUP = f"""{COMMON_TABLES}
 SELECT CASE grouping(kdkab, kdkec, kddesa)
-        WHEN 0 THEN 'village' WHEN 1 THEN 'district' WHEN 3 THEN 'regency' ELSE 'all' END AS area_level,
+        WHEN 0 THEN 'village' WHEN 1 THEN 'district'
+            WHEN 3 THEN 'regency' ELSE 'all' END AS area_level,
     kdkab, kdkec, kddesa, count(*) AS records, count(nullif(gcs_result, '')) AS checked,
     count(*) FILTER (gcs_result = '1') AS found, count(vflag_006) AS anomalous,
     anomalous / nullif(found, 0) AS anomaly_rate
@@ -27,7 +28,8 @@ FROM (
 """
 
 WORST_VILLAGES = f"""{COMMON_TABLES}
-SELECT kdkab, row_number() OVER (PARTITION BY kdkab ORDER BY size DESC, kdkec, kddesa)::INT AS place,
+SELECT kdkab, row_number() OVER (PARTITION BY kdkab ORDER BY size DESC, kdkec, kddesa)::INT
+    AS place,
     kdkec, kddesa, size AS anomalies, size / sum(size) OVER (PARTITION BY kdkab) AS share
 FROM (
     SELECT kdkab, kdkec, kddesa, count(DISTINCT record_no) AS size FROM anomalies
@@ -37,7 +39,8 @@ QUALIFY place <= 3
 
 DAILY_PROGRESS = f"""{COMMON_TABLES}
 SELECT kdkab, check_date, count(*) FILTER (first_day = check_date) AS newly_checked,
-    count(*) FILTER (first_day <= check_date) AS checked_so_far, checked_so_far / count(*) AS coverage
+    count(*) FILTER (first_day <= check_date) AS checked_so_far,
+        checked_so_far / count(*) AS coverage
 FROM (
     SELECT kdkab, first_day,
         unnest((SELECT list(DISTINCT utc::DATE) FROM checks WHERE utc IS NOT NULL)) AS check_date
@@ -47,7 +50,8 @@ GROUP BY kdkab, check_date
 """
 
 IMPOSSIBLE_MOVES = f"""{COMMON_TABLES}, stops AS (
-    SELECT *, lag(check_id) OVER (PARTITION BY gc_username ORDER BY utc, check_id) AS previous_check_id
+    SELECT *, lag(check_id) OVER (PARTITION BY gc_username ORDER BY utc, check_id)
+        AS previous_check_id
     FROM checks
     WHERE utc IS NOT NULL AND gc_username != '' AND latlong_status_gc = 'valid'
         AND abs(lon) <= 180 AND abs(lat) <= 90
@@ -61,7 +65,8 @@ WHERE distance_m > 1000 AND distance_m > 30 * seconds
 
 CHECK_HISTORY = f"""{COMMON_TABLES}, changes AS (
     SELECT *, [gcs_result, latlong_status_gc] IS DISTINCT FROM
-        lag([gcs_result, latlong_status_gc]) OVER (PARTITION BY idsbr ORDER BY utc, check_id) AS differs
+        lag([gcs_result, latlong_status_gc]) OVER (PARTITION BY idsbr ORDER BY utc, check_id)
+            AS differs
     FROM checks WHERE idsbr IS NOT NULL AND utc IS NOT NULL
 )
 SELECT idsbr, version_no, gcs_result, latlong_status_gc, min(utc) AS valid_from,
@@ -74,7 +79,8 @@ GROUP BY idsbr, version_no, gcs_result, latlong_status_gc
 
 # The exact answers that the two approximate queries must come close to.
 CONTAINING_FEATURES_PER_CHECK = f"""{COMMON_TABLES}
-SELECT check_id, lon, lat, coalesce(list(feature_no) FILTER (feature_no IS NOT NULL), []) AS features
+SELECT check_id, lon, lat, coalesce(list(feature_no) FILTER (feature_no IS NOT NULL), [])
+    AS features
 FROM checks LEFT JOIN {containing("checks")} USING (lon, lat)
 WHERE lon IS NOT NULL AND lat IS NOT NULL GROUP BY check_id, lon, lat
 """

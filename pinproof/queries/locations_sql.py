@@ -15,12 +15,14 @@ _RING_DISTANCES = f"""{COMMON_TABLES}, lost AS (
     SELECT record_no, lon, lat FROM located WHERE checkable AND feature_no IS NULL
 ), distances AS (
     SELECT record_no, feature_no, idsls,
-        min(sqrt((lon - x1 - along * (x2 - x1)) ** 2 + (lat - y1 - along * (y2 - y1)) ** 2)) AS distance
+        min(sqrt((lon - x1 - along * (x2 - x1)) ** 2 + (lat - y1 - along * (y2 - y1)) ** 2))
+            AS distance
     FROM (
         SELECT *, least(1, greatest(0, coalesce(((lon - x1) * (x2 - x1) + (lat - y1) * (y2 - y1))
             / nullif((x2 - x1) ** 2 + (y2 - y1) ** 2, 0), 0))) AS along
         FROM lost
-        JOIN boxes ON lon BETWEEN west - 0.021 AND east + 0.021 AND lat BETWEEN south - 0.021 AND north + 0.021
+        JOIN boxes ON lon BETWEEN west - 0.021 AND east + 0.021
+            AND lat BETWEEN south - 0.021 AND north + 0.021
         JOIN edges USING (feature_no, polygon_no))
     GROUP BY ALL
 )"""
@@ -31,7 +33,8 @@ SELECT record_no, CASE
     WHEN abs(lon) > 180 OR abs(lat) > 90 THEN 'off_globe'
     WHEN lon = 0 AND lat = 0 THEN 'zero'
     WHEN record_no IN (SELECT record_no FROM distances WHERE distance <= 1e-9) THEN 'on_border'
-    WHEN record_no IN (SELECT record_no FROM lost JOIN {containing("lost", "shells")} USING (lon, lat))
+    WHEN record_no IN (SELECT record_no
+        FROM lost JOIN {containing("lost", "shells")} USING (lon, lat))
         THEN 'in_hole'
     ELSE 'unmapped' END AS reason
 FROM lost
@@ -42,7 +45,8 @@ NEAREST_BOUNDARIES = f"""{_RING_DISTANCES}, winners AS (
     WHERE shortest <= 0.02 AND distance <= shortest + 1e-9
     QUALIFY feature_no = min(feature_no) OVER (PARTITION BY record_no)
 )
-SELECT record_no, feature_no, idsls[1:10] AS iddesa, if(shortest < 1e-9, 0, shortest) AS distance_deg
+SELECT record_no, feature_no, idsls[1:10] AS iddesa,
+    if(shortest < 1e-9, 0, shortest) AS distance_deg
 FROM lost LEFT JOIN winners USING (record_no) WHERE lon IS NOT NULL AND lat IS NOT NULL
 """
 
@@ -78,35 +82,42 @@ _FILLED = (f"if(r.{n} != '' OR source IS NULL, r.{n}, {v}) AS {n}" for n, v in _
 
 FILLED_AREAS = f"""{_LOCATED_HOMES}, sources AS (
     SELECT * FROM (
-        SELECT record_no, 'check' AS source, feature_no, idsls FROM located WHERE latlong_status_gc = 'valid'
+        SELECT record_no, 'check' AS source, feature_no, idsls FROM located
+        WHERE latlong_status_gc = 'valid'
         UNION ALL
-        SELECT record_no, 'register', feature_no, idsls FROM located_homes WHERE latlong_status = 'valid')
+        SELECT record_no, 'register', feature_no, idsls FROM located_homes
+        WHERE latlong_status = 'valid')
     WHERE idsls IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY record_no ORDER BY source, feature_no) = 1
 )
 SELECT record_no, coalesce(source, 'none') AS located_by, {", ".join(_FILLED)}
-FROM register_records r LEFT JOIN sources USING (record_no) LEFT JOIN boundary_features f USING (feature_no)
+FROM register_records r LEFT JOIN sources USING (record_no)
+LEFT JOIN boundary_features f USING (feature_no)
 WHERE {" OR ".join(f"r.{name} IS NULL OR r.{name} = ''" for name in _FROM_MAP)}
 """
 
 POSITION_STATES = f"""{_LOCATED_HOMES}
-SELECT kdkab, registered_state, checked_state, count(*) AS records, count(*) FILTER (together) AS same_feature
+SELECT kdkab, registered_state, checked_state, count(*) AS records,
+    count(*) FILTER (together) AS same_feature
 FROM (
     SELECT kdkab,
         CASE WHEN home_lon IS NULL OR home_lat IS NULL THEN 'none'
              WHEN record_no IN (SELECT record_no FROM located_homes) THEN 'inside'
              ELSE 'outside' END AS registered_state,
         CASE WHEN lon IS NULL OR lat IS NULL THEN 'none'
-             WHEN record_no IN (SELECT record_no FROM located WHERE feature_no IS NOT NULL) THEN 'inside'
+             WHEN record_no IN (SELECT record_no FROM located
+                 WHERE feature_no IS NOT NULL) THEN 'inside'
              ELSE 'outside' END AS checked_state,
-        record_no IN (SELECT record_no FROM located JOIN located_homes USING (record_no, feature_no)) AS together
+        record_no IN (SELECT record_no
+            FROM located JOIN located_homes USING (record_no, feature_no)) AS together
     FROM records)
 GROUP BY ALL
 """
 
 BOUNDARY_COVERAGE = f"""{_LOCATED_HOMES}
 SELECT feature_no, idsls,
-    (SELECT count(*) FROM located_homes p WHERE p.feature_no = f.feature_no AND latlong_status = 'valid')
+    (SELECT count(*) FROM located_homes p
+        WHERE p.feature_no = f.feature_no AND latlong_status = 'valid')
         AS registered,
     (SELECT count(*) FROM located p WHERE p.feature_no = f.feature_no AND checkable) AS found,
     (SELECT count(DISTINCT nullif(gc_username, '')) FROM located p

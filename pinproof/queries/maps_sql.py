@@ -20,11 +20,13 @@ UNION SELECT feature_no, 'repeated_vertex' FROM vectors WHERE NOT is_closing AND
 UNION SELECT feature_no, 'short_ring' FROM edges
     GROUP BY feature_no, polygon_no, ring_no HAVING count(DISTINCT [x1, y1]) < 3
 UNION SELECT feature_no, 'self_crossing' FROM crossings
-    WHERE least(along_a, 1 - along_a) * size_a > 1e-9 AND least(along_b, 1 - along_b) * size_b > 1e-9
+    WHERE least(along_a, 1 - along_a) * size_a > 1e-9 AND least(along_b,
+        1 - along_b) * size_b > 1e-9
 """
 
 _BORDERS = f"""{COMMON_TABLES}, borders AS (
-    SELECT DISTINCT feature_no, idsls, least([x1, y1], [x2, y2]) || greatest([x1, y1], [x2, y2]) AS ends
+    SELECT DISTINCT feature_no, idsls,
+        least([x1, y1], [x2, y2]) || greatest([x1, y1], [x2, y2]) AS ends
     FROM edges WHERE idsls IS NOT NULL AND (x1 != x2 OR y1 != y2)
 ), neighbours AS (
     SELECT DISTINCT a.idsls[1:10] AS iddesa_a, b.idsls[1:10] AS iddesa_b, ends
@@ -41,7 +43,8 @@ REGENCY_FRAGMENTS = f"""{_BORDERS}, links AS (
     SELECT DISTINCT a.feature_no AS src, b.feature_no AS dst
     FROM borders a JOIN borders b USING (ends) WHERE a.idsls[1:4] = b.idsls[1:4]
 ), reach AS (
-    SELECT feature_no, idsls[1:4] AS regency, feature_no AS other FROM boundary_features WHERE idsls IS NOT NULL
+    SELECT feature_no, idsls[1:4] AS regency, feature_no AS other FROM boundary_features
+    WHERE idsls IS NOT NULL
     UNION SELECT feature_no, regency, dst FROM reach JOIN links ON src = other
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY fragment_no) AS fragment_size

@@ -9,7 +9,8 @@ _COLUMNS = ", ".join(REGISTER_COLUMNS)
 
 INDUSTRY_CODES = f"""
 SELECT record_no, nullif(nullif(rtrim(rtrim(
-    regexp_extract(kegiatan_usaha, 'KBLI:[{WHITE_SPACE}]*([^{WHITE_SPACE}]*)', 1), ']'), ','), ''), '-') AS kbli
+    regexp_extract(kegiatan_usaha, 'KBLI:[{WHITE_SPACE}]*([^{WHITE_SPACE}]*)', 1),
+    ']'), ','), ''), '-') AS kbli
 FROM register_records
 """
 
@@ -33,7 +34,8 @@ WITH coded AS (
 )
 SELECT record_no, 'missing_code' AS fault FROM coded WHERE code IS NULL
 UNION ALL
-SELECT record_no, 'code_mismatch' FROM coded WHERE code IS NOT NULL AND code IS DISTINCT FROM kode_wilayah
+SELECT record_no, 'code_mismatch' FROM coded
+WHERE code IS NOT NULL AND code IS DISTINCT FROM kode_wilayah
 UNION ALL
 SELECT record_no, 'unknown_village' FROM coded WHERE code IS NOT NULL AND NOT mapped
 UNION ALL
@@ -44,10 +46,12 @@ SELECT record_no, 'name_mismatch' FROM coded r WHERE mapped AND NOT EXISTS (
 
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""
-    SELECT '{name}' AS column_name, count(*) - count(v) AS null_count, count(*) FILTER (v = '') AS empty_count,
+    SELECT '{name}' AS column_name, count(*) - count(v) AS null_count,
+        count(*) FILTER (v = '') AS empty_count,
         count(DISTINCT v) AS distinct_count, max(length(v))::INT AS max_length,
         first(v ORDER BY size DESC, v) AS top_value, coalesce(max(size), 0) AS top_count
-    FROM (SELECT {name} AS v, count({name}) OVER (PARTITION BY {name}) AS size FROM register_records)
+    FROM (SELECT {name} AS v, count({name}) OVER (PARTITION BY {name}) AS size
+          FROM register_records)
     """
     for name in REGISTER_COLUMNS
 )
@@ -56,16 +60,17 @@ SECTORS_PER_REGENCY = f"""
 SELECT *, records / sum(records) OVER (PARTITION BY kdkab) AS share,
     share / (sum(records) OVER (PARTITION BY sector) / sum(records) OVER ()) AS location_quotient
 FROM (
-    SELECT kdkab, CASE WHEN kbli IS NULL THEN 'none' ELSE coalesce(sector, 'unlisted') END AS sector,
+    SELECT kdkab, if(kbli IS NULL, 'none', coalesce(sector, 'unlisted')) AS sector,
         count(*) AS records, count(*) FILTER (gcs_result = '1') AS found
-    FROM register_records JOIN ({INDUSTRY_CODES}) USING (record_no) LEFT JOIN industry_codes USING (kbli)
+    FROM register_records JOIN ({INDUSTRY_CODES}) USING (record_no)
+    LEFT JOIN industry_codes USING (kbli)
     GROUP BY 1, 2)
 """
 
 _UPDATED_REGISTER = f"""{COMMON_TABLES}
 SELECT r.* REPLACE (
         if(check_id IS NULL, gcid, check_id::VARCHAR) AS gcid,
-        {", ".join(f"if(check_id IS NULL, r.{name}, c.{name}) AS {name}" for name in CHECK_COLUMNS)}),
+        {", ".join(f"if(check_id IS NULL, r.{n}, c.{n}) AS {n}" for n in CHECK_COLUMNS)}),
     check_id IS NOT NULL AS was_updated
 FROM register_records r LEFT JOIN latest_checks c ON r.idsbr = c.idsbr
 """
@@ -80,8 +85,10 @@ SELECT DISTINCT record_no, if(vflag_006 = '{OUTSIDE}', 'outside', 'invalid') AS
 
 ANOMALY_TRENDS = f"""
 WITH updated AS ({_UPDATED_REGISTER})
-SELECT record_no, idsbr, kdkab, coalesce(a.state, 'ok') AS old_state, coalesce(b.state, 'ok') AS new_state,
-    CASE WHEN a.state IS NULL THEN 'new' WHEN b.state IS NULL THEN 'resolved' ELSE 'open' END AS trend
+SELECT record_no, idsbr, kdkab,
+    coalesce(a.state, 'ok') AS old_state, coalesce(b.state, 'ok') AS new_state,
+    CASE WHEN a.state IS NULL THEN 'new' WHEN b.state IS NULL THEN 'resolved'
+         ELSE 'open' END AS trend
 FROM register_records
 LEFT JOIN ({_STATES}) a USING (record_no)
 LEFT JOIN ({_STATES.replace("register_records", "updated")}) b USING (record_no)

@@ -9,18 +9,19 @@ def number(text: str) -> str:
     """Coordinate text read leniently."""
     repaired = f"replace({text}, ',', '.')"
     value = f"TRY_CAST({repaired} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({repaired}, '{DECIMAL}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({repaired}, '{DECIMAL}') AND isfinite({value}), {value}, NULL)"
 
 
 def metres(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> str:
     """The great-circle distance."""
     return f"""2 * 6371000 * asin(least(1, sqrt(
         sin(radians({lat_b} - {lat_a}) / 2) ** 2
-        + cos(radians({lat_a})) * cos(radians({lat_b})) * sin(radians({lon_b} - {lon_a}) / 2) ** 2)))"""
+        + cos(radians({lat_a})) * cos(radians({lat_b}))
+            * sin(radians({lon_b} - {lon_a}) / 2) ** 2)))"""
 
 
 def containing(points: str, edges: str = "edges") -> str:
-    """A subquery of ``lon``, ``lat`` and each containing feature, for the positions in ``points``."""
+    """A subquery of the positions in ``points``, each with every feature that contains it."""
     return f"""(
         SELECT DISTINCT lon, lat, feature_no, idsls FROM (
             SELECT *, (x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1) AS turn
@@ -51,17 +52,21 @@ WITH RECURSIVE records AS (
     SELECT * FROM register_records WHERE idsbr IS NOT NULL
     QUALIFY record_no = max(record_no) OVER (PARTITION BY idsbr)
 ), polygons AS (
-    SELECT feature_no, idsls, generate_subscripts(listed, 1) AS polygon_no, unnest(listed) AS polygon
+    SELECT feature_no, idsls, generate_subscripts(listed, 1) AS polygon_no,
+        unnest(listed) AS polygon
     FROM (
         SELECT *, CASE geometry ->> 'type'
             WHEN 'Polygon' THEN [TRY_CAST(geometry -> 'coordinates' AS DOUBLE[][][])]
-            WHEN 'MultiPolygon' THEN TRY_CAST(geometry -> 'coordinates' AS DOUBLE[][][][]) END AS listed
-        FROM (SELECT * REPLACE (if(json_valid(geometry), geometry, NULL) AS geometry) FROM boundary_features))
+            WHEN 'MultiPolygon' THEN TRY_CAST(geometry -> 'coordinates' AS DOUBLE[][][][]) END
+                AS listed
+        FROM (SELECT * REPLACE (if(json_valid(geometry), geometry, NULL) AS geometry)
+            FROM boundary_features))
 ), rings AS (
     SELECT * EXCLUDE (polygon), generate_subscripts(polygon, 1) AS ring_no, unnest(polygon) AS ring
     FROM polygons
 ), vertices AS (
-    SELECT * EXCLUDE (ring), generate_subscripts(ring, 1) AS place, unnest(ring) AS vertex FROM rings
+    SELECT * EXCLUDE (ring), generate_subscripts(ring, 1) AS place, unnest(ring) AS vertex
+    FROM rings
 ), edges AS (
     SELECT * EXCLUDE (vertex), vertex[1] AS x1, vertex[2] AS y1,
         coalesce(lead(vertex[1]) OVER along, first_value(vertex[1]) OVER along) AS x2,
@@ -69,7 +74,8 @@ WITH RECURSIVE records AS (
         lead(place) OVER along IS NULL AS is_closing
     FROM vertices WINDOW along AS (PARTITION BY feature_no, polygon_no, ring_no ORDER BY place)
 ), boxes AS (
-    SELECT feature_no, polygon_no, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north
+    SELECT feature_no, polygon_no, min(x1) AS west, max(x1) AS east, min(y1) AS south,
+        max(y1) AS north
     FROM edges GROUP BY ALL
 ), located AS (
     SELECT * FROM records LEFT JOIN {containing("records")} USING (lon, lat)
@@ -86,7 +92,8 @@ WITH RECURSIVE records AS (
 ), agreements AS (
     SELECT *, idsls[1:10] AS found_iddesa,
         CASE WHEN idsls IS NULL THEN 1 WHEN kdkab IS DISTINCT FROM idsls[3:4] THEN 2
-             WHEN kdkec IS DISTINCT FROM idsls[5:7] THEN 3 WHEN kddesa IS DISTINCT FROM idsls[8:10] THEN 4
+             WHEN kdkec IS DISTINCT FROM idsls[5:7] THEN 3
+                 WHEN kddesa IS DISTINCT FROM idsls[8:10] THEN 4
              ELSE 5 END AS fit,
         ['outside', 'other_regency', 'regency', 'district', 'village'][fit] AS agreement
     FROM located WHERE checkable
@@ -99,7 +106,8 @@ WITH RECURSIVE records AS (
     SELECT * FROM checks WHERE idsbr IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY idsbr ORDER BY utc DESC NULLS LAST, check_id DESC) = 1
 ), check_flags AS (
-    SELECT check_id, min(feature_no) FILTER (gcs_result = '1' AND latlong_status_gc = 'valid') AS lowest,
+    SELECT check_id, min(feature_no) FILTER (gcs_result = '1' AND latlong_status_gc = 'valid')
+        AS lowest,
         CASE WHEN gcs_result IS DISTINCT FROM '1' THEN '{CONFORMING}'
              WHEN latlong_status_gc IS DISTINCT FROM 'valid' THEN '{INVALID}'
              WHEN lowest IS NULL THEN '{OUTSIDE}' ELSE '{CONFORMING}' END AS vflag_006

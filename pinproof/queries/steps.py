@@ -35,7 +35,10 @@ def attach_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with the verdicts that its id gathered, which explain its flag."""
     data = Dataset(spark, data_dir)
     records = flags.with_verdicts(data.register(), data.boundaries())
-    return records.select("record_no", "idsbr", "inside_verdicts", "outside_verdicts", FLAG).fillna(0)
+    return (
+        records.select("record_no", "idsbr", "inside_verdicts", "outside_verdicts", FLAG)
+        .fillna(0)
+    )
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +75,7 @@ def json_document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_label_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regency codes of the listing files, with the label and workbook that a split gives them."""
+    """The regency codes of the listing files, each with its label and its workbook in a split."""
     listings = read_listings(spark, Dataset(spark, data_dir).unpacked("listing_files"))
     return register_split.regency_workbooks(register_split.coded_records(listings))
 

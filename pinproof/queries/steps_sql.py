@@ -5,13 +5,16 @@ from pinproof.queries.validation_sql import WORKBOOK_ROWS
 from pinproof.vocabulary import CONFORMING, UNKNOWN_REGENCY
 
 RANKED_REGENCIES = f"""{COMMON_TABLES}
-SELECT row_number() OVER (ORDER BY size DESC, regency_label) AS place, regency_label, size AS anomalies
+SELECT row_number() OVER (ORDER BY size DESC, regency_label) AS place, regency_label,
+    size AS anomalies
 FROM (
     SELECT coalesce(nullif(nmkab, ''), '{UNKNOWN_REGENCY}') AS regency_label, count(*) AS size
     FROM anomalies GROUP BY ALL)
 """
 
-CHECKABLE_RECORDS = f"{COMMON_TABLES} SELECT record_no, idsbr, lon, lat FROM records WHERE checkable"
+CHECKABLE_RECORDS = f"""{COMMON_TABLES}
+SELECT record_no, idsbr, lon, lat FROM records WHERE checkable
+"""
 
 VERDICTS_PER_RECORD = f"""{COMMON_TABLES}
 SELECT r.record_no, r.idsbr, count(v.feature_no) AS inside_verdicts,
@@ -30,9 +33,12 @@ SELECT count(*) AS records, count(*) FILTER (checkable) AS checkable,
 FROM records
 """
 
-WORKBOOK_SIZES = f"SELECT kdkab, file_name, count(*) AS anomalies FROM ({WORKBOOK_ROWS}) GROUP BY ALL"
+WORKBOOK_SIZES = f"""
+SELECT kdkab, file_name, count(*) AS anomalies FROM ({WORKBOOK_ROWS}) GROUP BY ALL
+"""
 
 REGENCY_EXTENTS = f"""{COMMON_TABLES}
-SELECT kdkab, count(*) AS points, min(lon) AS west, min(lat) AS south, max(lon) AS east, max(lat) AS north
+SELECT kdkab, count(*) AS points, min(lon) AS west, min(lat) AS south, max(lon) AS east,
+    max(lat) AS north
 FROM points GROUP BY kdkab
 """

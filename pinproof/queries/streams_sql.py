@@ -15,7 +15,8 @@ FROM latest_checks JOIN (SELECT idsbr, count(*) AS size FROM checks GROUP BY ids
 
 HOURLY_ANOMALIES = f"""{COMMON_TABLES}
 SELECT date_trunc('hour', utc) AS hour_start, kdkab, count(*) AS checks,
-    count(*) FILTER (vflag_006 = '{OUTSIDE}') AS outside, count(*) FILTER (vflag_006 = '{INVALID}') AS invalid
+    count(*) FILTER (vflag_006 = '{OUTSIDE}') AS outside,
+        count(*) FILTER (vflag_006 = '{INVALID}') AS invalid
 FROM checks JOIN check_flags USING (check_id) LEFT JOIN businesses USING (idsbr)
 WHERE utc IS NOT NULL GROUP BY ALL
 """
@@ -28,12 +29,14 @@ FROM latest_checks JOIN check_flags USING (check_id) LEFT JOIN businesses USING
 
 OFFICER_SESSIONS = f"""{COMMON_TABLES}, pauses AS (
     SELECT *, coalesce(
-        utc > lag(utc) OVER (PARTITION BY gc_username ORDER BY utc) + INTERVAL 30 MINUTE, true) AS opens
+        utc > lag(utc) OVER (PARTITION BY gc_username ORDER BY utc) + INTERVAL 30 MINUTE,
+            true) AS opens
     FROM checks WHERE utc IS NOT NULL AND gc_username != ''
 )
 SELECT gc_username, min(utc) AS started_at, max(utc) AS ended_at, count(*) AS checks,
     count(*) FILTER (gcs_result = '1') AS found
-FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY gc_username ORDER BY utc) AS session_no FROM pauses)
+FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY gc_username ORDER BY utc) AS session_no
+    FROM pauses)
 GROUP BY gc_username, session_no
 """
 

@@ -49,14 +49,15 @@ class _Cancelled(Exception):
 
 
 def resume_ground_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A restart drill: cancel a run amid its workbooks, resume it, and count each stage's output."""
+    """A restart drill: cancel a run amid its workbooks, resume it, and count the outputs."""
 
     def cancel_in_workbooks(stage: str, message: str) -> None:
         if stage == "workbooks":
             raise _Cancelled(message)
 
     data = Dataset(spark, data_dir)
-    folders = data.unpacked("register_files"), data.unpacked("boundary_files"), scratch.new_folder(spark)
+    inputs = data.unpacked("register_files"), data.unpacked("boundary_files")
+    folders = *inputs, scratch.new_folder(spark)
     with suppress(_Cancelled):
         run_ground_check(spark, *folders, on_progress=cancel_in_workbooks)
     stages = run_ground_check(spark, *folders)
@@ -133,9 +134,12 @@ def export_anomaly_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_points(spark, path, FLAGGED_COLUMNS)
 
 
-def store_flagged_by_regency(spark: SparkSession, data_dir: str, redelivered: str = "71") -> DataFrame:
+def store_flagged_by_regency(
+    spark: SparkSession, data_dir: str, redelivered: str = "71"
+) -> DataFrame:
     """Store the flagged table by regency, deliver one regency again, and count what is stored."""
-    flagged, folder = Dataset(spark, data_dir).stored_flagged(), f"{scratch.new_folder(spark)}/flagged"
+    flagged = Dataset(spark, data_dir).stored_flagged()
+    folder = f"{scratch.new_folder(spark)}/flagged"
     regency_store.write_by_regency(flagged, folder)
     regency_store.replace_regencies(flagged.filter(F.col("kdkab") == redelivered), folder)
     return (

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pinproof.functions.sql import quoted
 from pinproof.sinks.zip_blocks import Block, ZipAssembler, deflate, inflate
 from pinproof.storage import files
 
@@ -69,31 +70,10 @@ def write_workbooks(
     folder, such as workbooks of earlier runs, are left alone.
     """
     folder = files.qualified(rows.sparkSession, folder)
-    types = dict(rows.dtypes)
-    cells = ", ".join(_cell_sql(f"`{name}`", types[name]) for name in columns)
-    blocks = (
-        rows.select(file_name.alias("file_name"), F.expr(f"binary(concat('<row>', {cells})) AS xml"))
-        .sortWithinPartitions("file_name")
-        .mapInArrow(_compress, "file_name STRING, rows BIGINT, data BINARY, size BIGINT, crc BIGINT")
-    )
-    titles = "".join(f"{_TEXT_START}{escape(title)}{_TEXT_END}" for title in headers or columns)
-    opening = _escaped(f'<worksheet xmlns="{_SHEETS}"><sheetData><row>{titles}</row>'.encode())
-
+    blocks = _compressed_blocks(rows, file_name, columns)
+    workbooks = []
     with files.temporary_folder(folder) as staging:
-
-        def assemble(
-            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            # Each attempt has its own draft, so retried and speculative tasks cannot collide.
-            draft = f"{staging}/{uuid.uuid4().hex}"
-            row_count, sheets = _write_workbook(draft, opening, _blocks_of(batches), sheet_rows - 1)
-            entry = {"file_name": key[0].as_py(), "draft": draft, "rows": row_count, "sheets": sheets}
-            yield pa.RecordBatch.from_pylist([entry])
-
-        drafts = blocks.groupBy("file_name").applyInArrow(
-            assemble, "file_name STRING, draft STRING, rows BIGINT, sheets BIGINT"
-        )
-        workbooks = []
+        drafts = _write_drafts(blocks, staging, headers or columns, sheet_rows)
         for name, draft, row_count, sheets in sorted(drafts.collect()):
             workbook = Workbook(name, _storable(name), row_count, sheets)
             files.move(draft, f"{folder}/{workbook.stored_as}")
@@ -105,6 +85,35 @@ def write_workbooks(
     return workbooks
 
 
+def _compressed_blocks(rows: DataFrame, file_name: Column, columns: Sequence[str]) -> DataFrame:
+    types = dict(rows.dtypes)
+    cells = ", ".join(_cell_sql(quoted(name), types[name]) for name in columns)
+    xml = F.expr(f"binary(concat('<row>', {cells})) AS xml")
+    rendered = rows.select(file_name.alias("file_name"), xml).sortWithinPartitions("file_name")
+    schema = "file_name STRING, rows BIGINT, data BINARY, size BIGINT, crc BIGINT"
+    return rendered.mapInArrow(_compress, schema)
+
+
+def _write_drafts(
+    blocks: DataFrame, staging: str, headers: Sequence[str], sheet_rows: int
+) -> DataFrame:
+    """One row per workbook, which its task has written into ``staging``."""
+    titles = "".join(f"{_TEXT_START}{escape(title)}{_TEXT_END}" for title in headers)
+    opening = _escaped(f'<worksheet xmlns="{_SHEETS}"><sheetData><row>{titles}</row>'.encode())
+
+    def assemble(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        # Each attempt has its own draft, so retried and speculative tasks cannot collide.
+        draft = f"{staging}/{uuid.uuid4().hex}"
+        rows, sheets = _write_workbook(draft, opening, _blocks_of(batches), sheet_rows - 1)
+        entry = {"file_name": key[0].as_py(), "draft": draft, "rows": rows, "sheets": sheets}
+        yield pa.RecordBatch.from_pylist([entry])
+
+    schema = "file_name STRING, draft STRING, rows BIGINT, sheets BIGINT"
+    return blocks.groupBy("file_name").applyInArrow(assemble, schema)
+
+
 def _cell_sql(column: str, data_type: str) -> str:
     text = f"string({column})"
     safe = f"replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
@@ -112,7 +121,8 @@ def _cell_sql(column: str, data_type: str) -> str:
     if data_type == "boolean":
         cell = f"""concat('<c t="b"><v>', int({column}), '</v></c>')"""
     elif data_type in _NUMBER_TYPES:
-        cell = f"IF(abs(double({column})) < double('inf'), concat('<c><v>', {text}, '</v></c>'), {cell})"
+        is_finite = f"abs(double({column})) < double('inf')"
+        cell = f"IF({is_finite}, concat('<c><v>', {text}, '</v></c>'), {cell})"
     return f"coalesce({cell}, '<c/>')"
 
 
@@ -128,7 +138,9 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, run in groupby(named_rows, itemgetter(0)):
             xml_rows = [xml for _, xml in run]
             block = deflate(_escaped(_ROW_END.join(xml_rows) + _ROW_END))
-            yield pa.RecordBatch.from_pylist([{"file_name": name, "rows": len(xml_rows), **block._asdict()}])
+            yield pa.RecordBatch.from_pylist(
+                [{"file_name": name, "rows": len(xml_rows), **block._asdict()}]
+            )
 
 
 def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:

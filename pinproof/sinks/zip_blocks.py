@@ -34,7 +34,7 @@ def inflate(block: Block) -> bytes:
 
 
 def _extend_crc(crc: int, block: Block) -> int:
-    """The checksum after appending a block. A CRC is linear, so zeros can stand in for its bytes."""
+    """The checksum after one more block. A CRC is linear, so zeros can stand in for its bytes."""
     return zlib.crc32(bytes(block.size), crc ^ _LIMIT_32) ^ _LIMIT_32 ^ block.crc
 
 

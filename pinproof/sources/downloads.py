@@ -103,7 +103,10 @@ def download_records(downloads: DataFrame) -> DataFrame:
     """
     # An inner explode would make Spark split each file once more, only to skip the empty ones.
     objects = downloads.selectExpr(
-        "file_name", "modified_at", "records_before", "posexplode_outer(objects) AS (position, object)"
+        "file_name",
+        "modified_at",
+        "records_before",
+        "posexplode_outer(objects) AS (position, object)",
     ).filter("position IS NOT NULL")
     members = objects.select("*", F.inline(F.array(object_members("object", REGISTER_SCHEMA))))
     return members.selectExpr(

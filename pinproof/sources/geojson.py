@@ -11,7 +11,8 @@ from pinproof.functions.geometry import (
     parse_polygons,
     vertex_count_sql,
 )
-from pinproof.functions.json_text import JSON_NUMBER, whole_value_sql
+from pinproof.functions.json_text import JSON_NUMBER, whole_object_sql
+from pinproof.functions.sql import let_sql
 from pinproof.functions.text import area_code_sql
 from pinproof.operators.ordering import with_sequence
 from pinproof.operators.relational import join_lookup
@@ -36,16 +37,16 @@ def read_boundaries(spark: SparkSession, folder: str, numbered: bool = False) ->
     """
     # Quoting numeric properties keeps their digits, which the parser would otherwise reformat.
     numeric_property = rf'("(?:{"|".join(BOUNDARY_PROPERTIES)})"\s*+:\s*+)({JSON_NUMBER})'
-    collection = whole_value_sql(
+    collection = whole_object_sql(
         f"""regexp_replace(content, r'{numeric_property}', '$1"$2"')""",
-        "STRUCT<type: STRING, features: ARRAY<STRUCT<properties: STRING, geometry: STRING>>>",
+        "type: STRING, features: ARRAY<STRUCT<properties: STRING, geometry: STRING>>",
+    )
+    features = let_sql(
+        "parsed",
+        collection,
+        """IF(parsed.type = 'FeatureCollection' AND parsed.features IS NOT NULL, parsed.features,
+              raise_error(concat(file_name, ' is not a GeoJSON FeatureCollection')))""",
     )
-    features = f"""
-        transform(array({collection}), collection ->
-            IF(collection.type = 'FeatureCollection' AND collection.features IS NOT NULL,
-               collection.features,
-               raise_error(concat(file_name, ' is not a GeoJSON FeatureCollection'))))[0]
-    """
     properties = f"from_json(feature.properties, '{_text_struct(BOUNDARY_PROPERTIES)}')"
     documents = read_documents(spark, folder, envelope=FEATURE_COLLECTION)
     # One file may hold most of the map, so its features are dealt out for all later work.
@@ -109,5 +110,7 @@ def read_points(spark: SparkSession, path: str, properties: Sequence[str]) -> Da
         spark.read.text(path)
         .filter("""contains(value, '"coordinates"')""")
         .selectExpr(f"inline({feature})")
-        .selectExpr("properties.*", "geometry.coordinates[0] AS lon", "geometry.coordinates[1] AS lat")
+        .selectExpr(
+            "properties.*", "geometry.coordinates[0] AS lon", "geometry.coordinates[1] AS lat"
+        )
     )

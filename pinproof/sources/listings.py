@@ -13,6 +13,7 @@ from pinproof.functions.json_text import (
     plain_text_sql,
     value_type_sql,
 )
+from pinproof.functions.sql import let_sql
 from pinproof.sources.folders import read_documents
 from pinproof.storage.scratch import checkpoint
 from pinproof.vocabulary import REGISTER_COLUMNS
@@ -48,12 +49,13 @@ class Listings:
 
 
 def read_listings(spark: SparkSession, folder: str) -> Listings:
-    """Merge the ``*.json`` files of a folder. A file that is not an array of objects fails the job."""
-    checked = f"""
-        transform(array({array_elements_sql("content")}), elements ->
-            IF(forall(elements, element -> {is_object_sql("element")}), elements,
-               raise_error(concat(file_name, ' is not a JSON array of objects'))))[0]
-    """
+    """Merge a folder's ``*.json`` files. One that is not an array of objects fails the job."""
+    checked = let_sql(
+        "elements",
+        array_elements_sql("content"),
+        f"""IF(forall(elements, element -> {is_object_sql("element")}), elements,
+               raise_error(concat(file_name, ' is not a JSON array of objects')))""",
+    )
     documents = read_documents(spark, folder, ".json")
     split = documents.all().selectExpr(
         "file_name", "piece_no", f"posexplode_outer({checked}) AS (position, object)"
@@ -81,7 +83,9 @@ def _key_types(objects: DataFrame) -> dict[str, str]:
                NOT array_contains(slice(entries.key, i + 2, size(entries)), entry.key)))
     """
     census = (
-        objects.select(F.map_entries(object_members("object", "MAP<STRING, STRING>")).alias("entries"))
+        objects.select(
+            F.map_entries(object_members("object", "MAP<STRING, STRING>")).alias("entries")
+        )
         .selectExpr(f"inline({last_of_each_key})")
         .selectExpr("key", f"{value_type_sql('value')} AS value_type")
         .groupBy("key")

@@ -8,6 +8,7 @@ from xml.sax.saxutils import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pinproof.sinks.workbooks import MANIFEST, SHEET_PART, Workbook
 from pinproof.storage import files
@@ -41,7 +42,7 @@ def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str]) ->
             for chunk in batched(values, _ROWS_PER_BATCH):
                 yield pa.record_batch(list(map(pa.array, zip(*chunk, strict=True), types)), names)
 
-    schema = "file_name STRING, column_count INT" + "".join(f", `{name}` STRING" for name in columns)
+    schema = from_arrow_schema(pa.schema(zip(names, types, strict=True)))
     return spark.range(len(sheets)).mapInArrow(read, schema)
 
 

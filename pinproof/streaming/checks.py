@@ -98,7 +98,9 @@ class LatestChecks(StreamJob):
 class HourlyAnomalies(StreamJob):
     """Counts checks and anomalies per regency and hour of field work, correcting earlier hours."""
 
-    def __init__(self, spark: SparkSession, folder: str, register: DataFrame, boundaries: BoundaryMap):
+    def __init__(
+        self, spark: SparkSession, folder: str, register: DataFrame, boundaries: BoundaryMap
+    ):
         super().__init__(spark, folder)
         self._boundaries = boundaries.for_small_batches("feature_no")
         self._regencies = store(current_records(register).select("idsbr", "kdkab")).table
@@ -134,7 +136,9 @@ class OpenAnomalies(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, register: DataFrame, boundaries: BoundaryMap):
+    def __init__(
+        self, spark: SparkSession, folder: str, register: DataFrame, boundaries: BoundaryMap
+    ):
         super().__init__(spark, folder)
         self._boundaries = boundaries.for_small_batches("feature_no")
         self._regencies = store(current_records(register).select("idsbr", "nmkab")).table
@@ -188,7 +192,8 @@ class OfficerSessions(StreamJob):
         self._sessions = KeyedTable(
             spark,
             f"{self.folder}/sessions",
-            "gc_username STRING, started_at TIMESTAMP, ended_at TIMESTAMP, checks BIGINT, found BIGINT",
+            "gc_username STRING, started_at TIMESTAMP, ended_at TIMESTAMP, "
+            "checks BIGINT, found BIGINT",
             ["gc_username", "started_at"],
         )
 
@@ -199,7 +204,9 @@ class OfficerSessions(StreamJob):
         stored = self._sessions.read(batch_id, matching=batch.select("gc_username").distinct())
         arrived = visit_spans(batch, self._gap_seconds)
         spans = with_session_start(
-            stored.selectExpr("*", "false AS is_new").unionByName(arrived.selectExpr("*", "true AS is_new")),
+            stored.selectExpr("*", "false AS is_new").unionByName(
+                arrived.selectExpr("*", "true AS is_new")
+            ),
             self._gap_seconds,
         )
         changed = (
@@ -234,8 +241,8 @@ class ConflictAlerts(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        usable = f"idsbr IS NOT NULL AND checked_at IS NOT NULL AND gcs_result != '' AND {HAS_OFFICER}"
-        return _first_arrivals(stream, usable)
+        complete = stream.dropna(subset=["idsbr", "checked_at"])
+        return _first_arrivals(complete, f"gcs_result != '' AND {HAS_OFFICER}")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         # The time bound reaches the Parquet scan, which skips the files of older batches.

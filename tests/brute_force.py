@@ -32,7 +32,9 @@ def _compact(value: object) -> str:
     if isinstance(value, list):
         return f"[{','.join(map(_compact, value))}]"
     if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(key)}:{_compact(item)}" for key, item in value.items()) + "}"
+        return (
+            "{" + ",".join(f"{_compact(key)}:{_compact(item)}" for key, item in value.items()) + "}"
+        )
     return json.dumps(value, ensure_ascii=False)
 
 
@@ -82,13 +84,17 @@ def globe_position(lon: str | None, lat: str | None) -> tuple[float, float] | No
 
 def metres_from(position: tuple[float, float], others: np.ndarray) -> np.ndarray:
     (lon, lat), (lons, lats) = np.radians(position), np.radians(others).T
-    haversine = np.sin((lats - lat) / 2) ** 2 + math.cos(lat) * np.cos(lats) * np.sin((lons - lon) / 2) ** 2
+    haversine = (
+        np.sin((lats - lat) / 2) ** 2 + math.cos(lat) * np.cos(lats) * np.sin((lons - lon) / 2) ** 2
+    )
     return 2 * 6_371_000 * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
 
 
 def neighbours_within(positions: dict[int, tuple], radius_m: float) -> dict[int, list[int]]:
     ids, places = np.array(list(positions)), np.array(list(positions.values()))
-    return {i: ids[metres_from(place, places) <= radius_m].tolist() for i, place in positions.items()}
+    return {
+        i: ids[metres_from(place, places) <= radius_m].tolist() for i, place in positions.items()
+    }
 
 
 def components(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
@@ -120,7 +126,10 @@ def within_one_edit(first: str, second: str) -> bool:
     short, long = sorted((first, second), key=len)
     if len(short) == len(long):
         return sum(a != b for a, b in zip(short, long, strict=True)) <= 1
-    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+    return (
+        len(long) == len(short) + 1
+        and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+    )
 
 
 def polygons_of(geometry: str | None, number: type = float) -> list[list[list[tuple]]]:
@@ -130,7 +139,9 @@ def polygons_of(geometry: str | None, number: type = float) -> list[list[list[tu
         return []
     written = parsed.get("coordinates")
     polygons = {"Polygon": [written], "MultiPolygon": written}.get(parsed.get("type"), [])
-    return [[[tuple(vertex[:2]) for vertex in ring] for ring in rings] for rings in polygons if rings]
+    return [
+        [[tuple(vertex[:2]) for vertex in ring] for ring in rings] for rings in polygons if rings
+    ]
 
 
 def edges_of(rings: Iterable[list[tuple]]) -> list[tuple[tuple, tuple]]:
@@ -202,7 +213,9 @@ def _slabs(owners: dict[tuple, set], west: Fraction, east: Fraction) -> list[lis
     trapezoids, inside = [], set()
     for lower, upper in pairwise([(-math.inf,) * 2, *ordered, (math.inf,) * 2]):
         inside ^= lines[lower]
-        trapezoids.append(Trapezoid(west, east, lower, upper, frozenset(name for name, _ in inside)))
+        trapezoids.append(
+            Trapezoid(west, east, lower, upper, frozenset(name for name, _ in inside))
+        )
     return [trapezoids]
 
 

@@ -24,7 +24,9 @@ def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """A table of tuples, or of dicts in which missing columns are null."""
     fields = dict(column.split() for column in SCHEMAS.get(schema, schema).split(","))
     rows = [row if isinstance(row, dict) else dict(zip(fields, row, strict=True)) for row in rows]
-    return pa.Table.from_pylist(rows, pa.schema({name: _TYPES[kind] for name, kind in fields.items()}))
+    return pa.Table.from_pylist(
+        rows, pa.schema({name: _TYPES[kind] for name, kind in fields.items()})
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:

@@ -17,7 +17,9 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        connection.read_parquet(
+            str(path / "*.parquet" if path.is_dir() else path)
+        ).create_view(name)
     return connection
 
 
@@ -52,7 +54,9 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[tuple], expected: pa.Table | Iterable[tuple]
+) -> None:
     """Both have the same rows equally often, in any order."""
     actual, expected = (sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected, strict=False):

@@ -12,12 +12,14 @@ from tests.builders import box, collection, multipolygon, polygon
 
 UNIT = 1 / 1024
 START = datetime(2026, 3, 1, 22, tzinfo=UTC)
-NAMES = ["A", "A", "A", "B", "b", "B ", "É😀", "￮", " ", "", None]
+NAMES = ["A", "A", "A", "B", "b", "B ", "É😀", "\uffee", " ", "", None]
 CODES = ["01", "01", "01", "02", "71", "1", "0", " ", "07/08", "a%\\", "", None]
-TEXTS = ["Toko Satu", "TOKO-SATU", "Toko Sato", "=1+1", "a<b>&\r\n\x01_x0041_", "007", "!!", "", None]
+TEXTS = [
+    "Toko Satu", "TOKO-SATU", "Toko Sato", "=1+1", "a<b>&\r\n\x01_x0041_", "007", "!!", "", None
+]
 ACTIVITIES = [
     "[KBLI: 01111]",
-    "KBLI: 47111,] roti",
+    "KBLI:\u00a047111,] roti",
     "KBLI: 47111],",
     "KBLI: - KBLI: 2",
     "kbli: 1",
@@ -54,19 +56,36 @@ def _geometries() -> list[str | None]:
 
 
 def _features(rng: random.Random) -> list[dict]:
-    ids = [f"18{kab}001{desa}000{sls}" for kab in ("01", "02", "71") for desa in ("001", "002") for sls in "12"]
+    ids = [
+        f"18{kab}001{desa}000{sls}"
+        for kab in ("01", "02", "71")
+        for desa in ("001", "002")
+        for sls in "12"
+    ]
     return [
         {"idsls": idsls, "geometry": geometry} | {name: rng.choice(NAMES) for name in AREA_NAMES}
-        for idsls, geometry in zip([*ids[:6], ids[0], None, *ids[8:], "", "180"], _geometries(), strict=True)
+        for idsls, geometry in zip(
+            [*ids[:6], ids[0], None, *ids[8:], "", "180"], _geometries(), strict=True
+        )
     ]
 
 
 def _position(rng: random.Random, readable: bool) -> tuple[str | None, str | None]:
     lon, lat = _placed([[rng.randrange(-4, 30) / 2, rng.randrange(-4, 26) / 2]])[0]
-    numbers = [(lon, lat)] * 14 + [(lon, -lat), (lat, lon), (lon * 1e4, lat * 1e4), (0, -0.0), (104.25, -6)]
-    texts = [*((repr(x), repr(y)) for x, y in numbers), ("NaN", "-inf"), (None, "1"), ("1e999", ".5")]
+    numbers = (
+        [(lon, lat)] * 14
+        + [(lon, -lat), (lat, lon), (lon * 1e4, lat * 1e4), (0, -0.0), (104.25, -6)]
+    )
+    texts = [
+        *((repr(x), repr(y)) for x, y in numbers), ("NaN", "-inf"), (None, "1"), ("1e999", ".5")
+    ]
     if not readable:
-        texts += [(repr(lon).replace(".", ","), repr(lat)), (" 104", "1.5d"), ("", "n/a"), ("104\n", "0x1p3")]
+        texts += [
+            (repr(lon).replace(".", ","), repr(lat)),
+            (" 104", "1.5d"),
+            ("", "n/a"),
+            ("104\n", "0x1p3"),
+        ]
     return rng.choice(texts)
 
 
@@ -98,7 +117,9 @@ def _record(rng: random.Random) -> dict:
         **{name: rng.choice(NAMES) for name in AREA_NAMES},
         "kode_wilayah": rng.choice(["".join(filter(None, codes.values()))] * 4 + ["", None]),
         "nama_usaha": rng.choice(TEXTS),
-        "alamat_usaha": rng.choice(["Jl. Satu No.1", "JALAN SATU 7, RT 002", "RT 2", "9" * 30, *TEXTS]),
+        "alamat_usaha": rng.choice(
+            ["Jl. Satu No.1", "JALAN SATU 7, RT 002", "RT 2", "9" * 30, *TEXTS]
+        ),
         "kegiatan_usaha": rng.choice(ACTIVITIES),
         "skor_kalo": rng.choice(["0.50", "0,9", "NaN", "1e400", "-", None]),
         "latlong_status": rng.choice(["valid"] * 4 + ["invalid", None]),
@@ -115,7 +136,8 @@ def _downloads(rng: random.Random) -> dict[str, str]:
         "b.json": f"[{','.join(objects(60))}]",
         "a b+é%20.json": f'\n [null, 7, "{{}}", {",".join(objects(40))}]',
         "_lines:1.json": "\r\n".join([*objects(40), "", '{"idsbr": "cut', "[]", *objects(5)]),
-        "types.json": '[{"idsbr": 7, "gcs_result": 1.0, "skor_kalo": 0.50, "allow_edit": true, "gcid": [1.10]}]',
+        "types.json": '[{"idsbr": 7, "gcs_result": 1.0, "skor_kalo": 0.50, '
+        '"allow_edit": true, "gcid": [1.10]}]',
         "cut.json": f"[{objects(1)[0]},",
         "empty.json": "",
         "none.json": "[]",
@@ -127,8 +149,10 @@ def _downloads(rng: random.Random) -> dict[str, str]:
 def _listings(rng: random.Random) -> dict[str, str]:
     return {
         "b.json": json.dumps([_record(rng) for _ in range(60)]),
-        "a.json": '[{"kdkab": 1, "nmkab": " KAB. A/É_²\\t", "n": 1, "x": 2, "ok": true, "void": null, "N": "01"}]',
-        "c.json": '[{"n": "gone", "n": -2, "x": 0.5, "ok": false, "N": 2, "big": 9223372036854775808}, {"a.b`": {}}]',
+        "a.json": '[{"kdkab": 1, "nmkab": " KAB. A/É_²\\t", "n": 1, "x": 2, '
+        '"ok": true, "void": null, "N": "01"}]',
+        "c.json": '[{"n": "gone", "n": -2, "x": 0.5, "ok": false, "N": 2, '
+        '"big": 9223372036854775808}, {"a.b`": {}}]',
         "d.json": "[]",
         "notes.txt": "not JSON",
     }
@@ -137,21 +161,32 @@ def _listings(rng: random.Random) -> dict[str, str]:
 def build() -> dict[str, list[dict]]:
     rng = random.Random(7)
     features = _features(rng)
-    revised = [old if rng.random() < 0.6 else new for old, new in zip(features, _features(rng), strict=True)]
+    revised = [
+        old if rng.random() < 0.6 else new
+        for old, new in zip(features, _features(rng), strict=True)
+    ]
     revised[0] = revised[0] | {"geometry": polygon(_placed(box(0, 0, 4, 4))[::-1])}
     revised[1] = revised[1] | {"geometry": polygon(_placed(box(4, -2, 7, 4)))}
     revised[2] = revised[2] | {"idsls": 18990010010001}
-    maps = {"b.geojson": collection(revised[:5]), "a.geojson": collection(revised[5:]), "c": collection([])}
+    maps = {
+        "b.geojson": collection(revised[:5]),
+        "a.geojson": collection(revised[5:]),
+        "c": collection([]),
+    }
     checks = [
         _check(rng, strict=False)
         | {
             "check_id": number,
-            "checked_at": rng.choice([START + timedelta(minutes=30 * rng.randrange(150))] * 9 + [None]),
+            "checked_at": rng.choice(
+                [START + timedelta(minutes=30 * rng.randrange(150))] * 9 + [None]
+            ),
             "received_at": START + timedelta(minutes=rng.randrange(9000)),
         }
         for number in range(500)
     ]
-    features.append({"idsls": "18020010010009", "geometry": '{"type":"Polygon","coordinates":[[[104,'})
+    features.append(
+        {"idsls": "18020010010009", "geometry": '{"type":"Polygon","coordinates":[[[104,'}
+    )
     return {
         "register_records": [_record(rng) | {"record_no": number} for number in range(-5, 495)],
         "boundary_features": [row | {"feature_no": number} for number, row in enumerate(features)],
@@ -160,11 +195,19 @@ def build() -> dict[str, list[dict]]:
             {"selection_id": number} | {name: rng.choice([None] * 12 + NAMES) for name in FACETS}
             for number in range(60)
         ],
-        "industry_codes": [{"kbli": code, "sector": code[0], "title": "t"} for code in ("01111", "47111")],
+        "industry_codes": [
+            {"kbli": code, "sector": code[0], "title": "t"} for code in ("01111", "47111")
+        ],
         "register_files": [
-            {"file_name": name, "content": content, "modified_at": START + timedelta(microseconds=number % 2)}
+            {
+                "file_name": name,
+                "content": content,
+                "modified_at": START + timedelta(microseconds=number % 2),
+            }
             for number, (name, content) in enumerate(_downloads(rng).items())
         ],
-        "listing_files": [{"file_name": name, "content": text} for name, text in _listings(rng).items()],
+        "listing_files": [
+            {"file_name": name, "content": text} for name, text in _listings(rng).items()
+        ],
         "boundary_files": [{"file_name": name, "content": text} for name, text in maps.items()],
     }

@@ -14,7 +14,9 @@ def shared_session(spark, monkeypatch):
 
 def test_ground_check_stops_at_bad_coordinates_unless_lenient(tmp_path, capsys):
     downloads = write_files(tmp_path / "in", {"a.json": RECORD})
-    boundaries = write_files(tmp_path / "map", {"m": collection([{"geometry": polygon(box(0, 0, 2, 2))}])})
+    boundaries = write_files(
+        tmp_path / "map", {"m": collection([{"geometry": polygon(box(0, 0, 2, 2))}])}
+    )
     command = ["ground-check", downloads, boundaries, str(tmp_path / "out")]
     with pytest.raises(SystemExit, match="5,5.*--lenient"):
         cli.main(command)
@@ -24,7 +26,9 @@ def test_ground_check_stops_at_bad_coordinates_unless_lenient(tmp_path, capsys):
 
 
 def test_split_register(tmp_path, capsys):
-    cli.main(["split-register", write_files(tmp_path / "in", {"a.json": RECORD}), str(tmp_path / "out")])
+    cli.main(
+        ["split-register", write_files(tmp_path / "in", {"a.json": RECORD}), str(tmp_path / "out")]
+    )
     assert "1 rows  a.json" in capsys.readouterr().out
     assert (tmp_path / "out" / "SBR_01_KAB A.xlsx").exists()
 

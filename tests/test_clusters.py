@@ -24,11 +24,17 @@ def crowded_positions(seed):
     rng = random.Random(seed)
 
     def crowd(size, east_m, spread_m):
-        return [(30 + rng.gauss(east_m, spread_m) * METRE, rng.gauss(0, spread_m) * METRE) for _ in range(size)]
+        return [
+            (30 + rng.gauss(east_m, spread_m) * METRE, rng.gauss(0, spread_m) * METRE)
+            for _ in range(size)
+        ]
 
     positions = crowd(250, 0, 1) + crowd(250, 104, 1) + crowd(250, 213, 1) + crowd(300, 2000, 700)
     positions += [(rng.uniform(-180, 180), 90 - rng.uniform(0, 300) * METRE) for _ in range(40)]
-    positions += [(side * (180 - rng.uniform(0, 300) * METRE), rng.gauss(0, 99) * METRE) for side in (1, -1) * 20]
+    positions += [
+        (side * (180 - rng.uniform(0, 300) * METRE), rng.gauss(0, 99) * METRE)
+        for side in (1, -1) * 20
+    ]
     return dict(enumerate(positions))
 
 
@@ -38,26 +44,38 @@ def points_frame(spark, positions):
 
 def registered_positions(records):
     valid = (row for row in records if row["latlong_status"] == "valid")
-    positions = {row["record_no"]: brute_force.globe_position(row["longitude"], row["latitude"]) for row in valid}
+    positions = {
+        row["record_no"]: brute_force.globe_position(row["longitude"], row["latitude"])
+        for row in valid
+    }
     return {number: place for number, place in positions.items() if place}
 
 
 def test_nearest_candidates_hold_the_nearest_without_pairing_whole_crowds(spark):
     targets, pool = crowded_positions(1), crowded_positions(2)
-    pairs = nearest_candidates(points_frame(spark, targets), points_frame(spark, pool), 150.0, 3, crowd=16)
+    pairs = nearest_candidates(
+        points_frame(spark, targets), points_frame(spark, pool), 150.0, 3, crowd=16
+    )
     found = set(pairs.select("id", "match_id").collect())
     places = np.array(list(pool.values()))
     for number, place in targets.items():
         distances = brute_force.metres_from(place, places)
-        assert all((number, near) in found for near in distances.argsort()[:3] if distances[near] <= 150)
+        assert all(
+            (number, near) in found for near in distances.argsort()[:3] if distances[near] <= 150
+        )
     assert len(found) < 40 * len(targets)
 
 
 @pytest.mark.parametrize("with_names", [False, True])
 def test_proximity_links_connect_what_all_pairs_would(spark, with_names):
     rng, positions = random.Random(3), crowded_positions(3)
-    names = {n: rng.choice(["".join(rng.choices("ABCD", k=rng.randint(1, 6))), "AAAAAAAA"]) for n in positions}
-    sites = frame(spark, f"{POINT_SCHEMA}, label STRING", [(n, *positions[n], names[n]) for n in positions])
+    names = {
+        n: rng.choice(["".join(rng.choices("ABCD", k=rng.randint(1, 6))), "AAAAAAAA"])
+        for n in positions
+    }
+    sites = frame(
+        spark, f"{POINT_SCHEMA}, label STRING", [(n, *positions[n], names[n]) for n in positions]
+    )
     likeness = Likeness(one_edit_apart_sql, one_edit_signatures_sql) if with_names else None
     links = proximity_links(sites, 100.0, likeness, crowd=16).collect()
     all_pairs = (
@@ -87,16 +105,26 @@ def test_dense_clusters(spark):
 
 def test_anomaly_hotspots(spark, any_dir):
     anomalies = query_table(any_dir, validation_sql.ANOMALIES).to_pylist()
-    positions = {r["record_no"]: brute_force.globe_position(r["longitude_gc"], r["latitude_gc"]) for r in anomalies}
+    positions = {
+        r["record_no"]: brute_force.globe_position(r["longitude_gc"], r["latitude_gc"])
+        for r in anomalies
+    }
     expected = expected_clusters({number: place for number, place in positions.items() if place})
     assert_same_rows(clusters.anomaly_hotspots(spark, any_dir), expected)
 
 
 def test_duplicate_business_groups(spark, any_dir):
     records = read_rows(any_dir, "register_records")
-    keys = {row["record_no"]: re.sub("[^A-Za-z0-9]", "", row["nama_usaha"] or "").upper() for row in records}
+    keys = {
+        row["record_no"]: re.sub("[^A-Za-z0-9]", "", row["nama_usaha"] or "").upper()
+        for row in records
+    }
     last_with_id = {row["idsbr"]: row["record_no"] for row in records}
-    links = [(row["record_no"], last_with_id[row["idsbr"]]) for row in records if row["idsbr"] is not None]
+    links = [
+        (row["record_no"], last_with_id[row["idsbr"]])
+        for row in records
+        if row["idsbr"] is not None
+    ]
     links += [
         (a, b)
         for a, near in brute_force.neighbours_within(registered_positions(records), 50).items()
@@ -131,7 +159,9 @@ def least_mean_distance(points):
 
 
 def assert_medians(rows, groups):
-    assert_same_rows((row[:2] for row in rows), ((name, len(points)) for name, points in groups.items()))
+    assert_same_rows(
+        (row[:2] for row in rows), ((name, len(points)) for name, points in groups.items())
+    )
     for name, _, lon, lat in rows:
         points = np.array([complex(*point) for point in groups[name]])
         assert abs(points - complex(lon, lat)).mean() <= least_mean_distance(points) + 1e-7, name
@@ -150,7 +180,9 @@ def test_geometric_medians_of_awkward_groups(spark, task_sites):
         "two camps": cloud[:50] + [(lat, lon / 2) for lon, lat in cloud[50:100]],
     }
     rows = [(name, *point) for name, points in groups.items() for point in points]
-    medians = geometric_medians(frame(spark, "name STRING, lon DOUBLE, lat DOUBLE", rows), "name", task_sites)
+    medians = geometric_medians(
+        frame(spark, "name STRING, lon DOUBLE, lat DOUBLE", rows), "name", task_sites
+    )
     assert_medians(medians.collect(), groups)
 
 
@@ -158,14 +190,18 @@ def test_village_median_centres(spark, any_dir):
     groups = defaultdict(list)
     for row in read_rows(any_dir, "register_records"):
         place = brute_force.globe_position(row["longitude_gc"], row["latitude_gc"])
-        if place and row["kode_wilayah"] and (row["gcs_result"], row["latlong_status_gc"]) == ("1", "valid"):
+        if place and row["kode_wilayah"] and (
+            row["gcs_result"], row["latlong_status_gc"]
+        ) == ("1", "valid"):
             groups[row["kode_wilayah"]].append(place)
     assert_medians(clusters.village_median_centres(spark, any_dir).collect(), groups)
 
 
 def assert_compact_zones(rows, members, zone_size):
     """``members`` maps each id to its area and position."""
-    assert_same_rows((row[:2] for row in rows), ((number, area) for number, (area, _) in members.items()))
+    assert_same_rows(
+        (row[:2] for row in rows), ((number, area) for number, (area, _) in members.items())
+    )
     areas = defaultdict(list)
     for row in sorted(rows, key=lambda row: (members[row[0]][1][0], row[0])):
         areas[row[1]].append((complex(*members[row[0]][1]), row[2], complex(*row[3:])))
@@ -173,11 +209,15 @@ def assert_compact_zones(rows, members, zone_size):
         points, zones, centres = map(np.array, zip(*area, strict=True))
         allowed = -(-len(points) // zone_size)
         assert set(zones) == set(range(1, zones.max() + 1)) and zones.max() <= allowed
-        assert all(abs(centres[zones == z] - points[zones == z].mean()).max() < 1e-9 for z in set(zones))
+        assert all(
+            abs(centres[zones == z] - points[zones == z].mean()).max() < 1e-9 for z in set(zones)
+        )
         nearest = abs(points[:, None] - np.unique(centres)).min(axis=1)
         assert (abs(points - centres) <= nearest + 1e-12).mean() >= 0.99
         strips = np.arange(len(points)) * allowed // len(points)
-        in_strips = sum(points[strips == strip].var() * (strips == strip).sum() for strip in range(allowed))
+        in_strips = sum(
+            points[strips == strip].var() * (strips == strip).sum() for strip in range(allowed)
+        )
         assert (abs(points - centres) ** 2).sum() <= in_strips * (1 + 1e-9) + 1e-20
 
 
@@ -186,18 +226,28 @@ def test_compact_zones(spark, block_zones):
     rng = random.Random(6)
     areas = {
         "plain": [(rng.random(), rng.random()) for _ in range(400)],
-        "one pin": [(0.1, 0.7)] * 200 + [(rng.random(), rng.random()) for _ in range(100)] + [(99.0, 9.0)],
+        "one pin": [(0.1, 0.7)] * 200 + [
+            (rng.random(), rng.random()) for _ in range(100)
+        ] + [(99.0, 9.0)],
         "line": [(rng.random(), 5.0) for _ in range(200)],
         "single": [(3.0, 3.0)],
     }
     members = dict(enumerate((area, point) for area, points in areas.items() for point in points))
     rows = [(number, area, *point) for number, (area, point) in members.items()]
-    zones = compact_zones(frame(spark, "id BIGINT, area STRING, lon DOUBLE, lat DOUBLE", rows), 10, block_zones)
+    zones = compact_zones(
+        frame(spark, "id BIGINT, area STRING, lon DOUBLE, lat DOUBLE", rows), 10, block_zones
+    )
     assert_compact_zones(zones.collect(), members, 10)
 
 
 def test_field_work_zones(spark, any_dir):
-    records = [row for row in read_rows(any_dir, "register_records") if row["kdkab"] and not row["gcs_result"]]
+    records = [
+        row
+        for row in read_rows(any_dir, "register_records")
+        if row["kdkab"] and not row["gcs_result"]
+    ]
     areas = {row["record_no"]: row["kdkab"] for row in records}
-    members = {number: (areas[number], place) for number, place in registered_positions(records).items()}
+    members = {
+        number: (areas[number], place) for number, place in registered_positions(records).items()
+    }
     assert_compact_zones(clusters.field_work_zones(spark, any_dir).collect(), members, 100)

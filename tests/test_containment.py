@@ -19,7 +19,9 @@ def random_geometries(seed):
         return [[rng.randint(-6, 6), rng.randint(-6, 6)] for _ in range(rng.randint(1, 7))]
 
     return [
-        multipolygon(*([ring() for _ in range(rng.randint(1, 2))] for _ in range(rng.randint(1, 2))))
+        multipolygon(
+            *([ring() for _ in range(rng.randint(1, 2))] for _ in range(rng.randint(1, 2)))
+        )
         for _ in range(25)
     ]
 
@@ -27,7 +29,9 @@ def random_geometries(seed):
 def expected_matches(geometries, points):
     shapes = [brute_force.polygons_of(geometry) for geometry in geometries]
     for point in points:
-        inside = [number for number, shape in enumerate(shapes) if brute_force.contains(shape, *point)]
+        inside = [
+            number for number, shape in enumerate(shapes) if brute_force.contains(shape, *point)
+        ]
         yield from ((*point, number, number is not None) for number in inside or [None])
 
 
@@ -46,13 +50,17 @@ def test_a_wild_vertex_does_not_blow_up_the_grid(spark):
     geometries = [polygon(box(x / 100, 0, (x + 1) / 100, 0.01)) for x in range(20)]
     geometries.append(polygon([[0, 0], [1e9, 1], [0, 2]]))
     points = [(0.015, 0.005), (500.0, 1.0), (5e8, 1.0), (2e9, 1.0), (-1e300, 1e300)]
-    located = map_of(spark, geometries).locate(frame(spark, "lon DOUBLE, lat DOUBLE", points), "feature_no")
+    located = map_of(spark, geometries).locate(
+        frame(spark, "lon DOUBLE, lat DOUBLE", points), "feature_no"
+    )
     assert_same_rows(located, expected_matches(geometries, points))
 
 
 @pytest.mark.parametrize("broadcast_threshold", ["10MB", "-1"])
 def test_the_cells_of_a_city_are_divided(spark, broadcast_threshold):
-    city = [box(x / 64, y / 64, (x + 1) / 64, (y + 1) / 64) for x in range(-9, 9) for y in range(12)]
+    city = [
+        box(x / 64, y / 64, (x + 1) / 64, (y + 1) / 64) for x in range(-9, 9) for y in range(12)
+    ]
     country = [box(x, y, x + 1, y + 1) for x in range(-9, 9) for y in range(-9, 9)]
     geometries = list(map(polygon, city + country))
     points = POINTS[::7] + [(x / 40, y / 40) for x, y in POINTS]
@@ -67,7 +75,13 @@ def test_the_cells_of_a_city_are_divided(spark, broadcast_threshold):
 def test_near_borders(spark, radius):
     geometries = random_geometries(seed=4)[:6]
     distances = (
-        (*point, number, float(brute_force.distance_to_rings(sum(brute_force.polygons_of(geometry), []), *point)))
+        (
+            *point,
+            number,
+            float(
+                brute_force.distance_to_rings(sum(brute_force.polygons_of(geometry), []), *point)
+            ),
+        )
         for number, geometry in enumerate(geometries)
         for point in POINTS
     )
@@ -87,7 +101,10 @@ def test_screening_errs_only_near_borders(spark, any_dir):
     assert sorted(row.check_id for row in screened) == sorted(check["check_id"] for check in exact)
 
     def is_near(feature_no, check):
-        return brute_force.distance_to_rings(sum(shapes[feature_no], []), check["lon"], check["lat"]) <= 2e-4
+        return (
+            brute_force.distance_to_rings(sum(shapes[feature_no], []), check["lon"], check["lat"])
+            <= 2e-4
+        )
 
     checks = {check["check_id"]: check for check in exact}
     for check_id, inside, feature_no in screened:

@@ -17,8 +17,12 @@ from tests.compare import assert_same_rows, query_table, rows_of
 
 
 def test_businesses_visited(spark, any_dir):
-    exact = {row[:3]: row[3] for row in rows_of(query_table(any_dir, field_work_sql.BUSINESSES_VISITED))}
-    estimated = {row[:3]: row[3] for row in rows_of(field_work.approx_businesses_checked(spark, any_dir))}
+    exact = {
+        row[:3]: row[3] for row in rows_of(query_table(any_dir, field_work_sql.BUSINESSES_VISITED))
+    }
+    estimated = {
+        row[:3]: row[3] for row in rows_of(field_work.approx_businesses_checked(spark, any_dir))
+    }
     assert estimated == pytest.approx(exact, rel=0.03)
 
 
@@ -27,11 +31,14 @@ def test_shift_quantiles(spark, any_dir):
     for _, kdkab, _, metres in rows_of(query_table(any_dir, locations_sql.POSITION_SHIFTS)):
         shifts[kdkab].append(metres)
     rows = locations.approx_shift_quantiles(spark, any_dir).collect()
-    assert_same_rows((row[:2] for row in rows), ((kdkab, len(values)) for kdkab, values in shifts.items()))
+    assert_same_rows(
+        (row[:2] for row in rows), ((kdkab, len(values)) for kdkab, values in shifts.items())
+    )
     for kdkab, size, *estimates in rows:
         values = sorted(shifts[kdkab])
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            low, high = max(math.floor((share - 0.005) * size), 1), math.ceil((share + 0.005) * size)
+            low = max(math.floor((share - 0.005) * size), 1)
+            high = math.ceil((share + 0.005) * size)
             assert values[low - 1] * (1 - 1e-6) <= estimate <= values[high - 1] * (1 + 1e-6)
 
 
@@ -42,11 +49,15 @@ def test_recheck_sample_has_exact_sizes_and_no_bias(spark, any_dir):
             records[row["gc_username"]].append(row["record_no"])
     drawn = field_work.recheck_sample(spark, any_dir).collect()
     expected = (
-        (officer, draw + 1, len(own)) for officer, own in records.items() for draw in range(math.ceil(len(own) / 20))
+        (officer, draw + 1, len(own))
+        for officer, own in records.items()
+        for draw in range(math.ceil(len(own) / 20))
     )
     assert_same_rows((row[:3] for row in drawn), expected)
     assert len({row.record_no for row in drawn}) == len(drawn)
-    ranks = [(sorted(records[officer]).index(number) + 0.5) / size for officer, _, size, number in drawn]
+    ranks = [
+        (sorted(records[officer]).index(number) + 0.5) / size for officer, _, size, number in drawn
+    ]
     assert abs(sum(ranks) - len(ranks) / 2) <= 4 * math.sqrt(len(ranks) / 12)
 
 
@@ -68,11 +79,13 @@ def by_record(table):
 
 def test_industry_codes(spark, any_dir):
     result = by_record(predictions.predict_industry_code(spark, any_dir).toArrow())
-    listed = f"SELECT record_no, c.kbli FROM ({INDUSTRY_CODES}) LEFT JOIN industry_codes c USING (kbli)"
+    listed = f"""SELECT record_no, c.kbli
+                 FROM ({INDUSTRY_CODES}) LEFT JOIN industry_codes c USING (kbli)"""
     assert_same_rows(result.known_kbli.items(), query_table(any_dir, listed))
     assert_subsets(result, result.known_kbli.notna())
     training, held_out = result[result.subset == "train"], result[result.subset == "test"]
-    assert result.predicted_kbli.isin(training.known_kbli).all() and result.confidence.between(0, 1).all()
+    assert result.predicted_kbli.isin(training.known_kbli).all()
+    assert result.confidence.between(0, 1).all()
     if len(training) >= 2000:
         commonest = (held_out.known_kbli == training.known_kbli.mode()[0]).mean()
         assert (held_out.known_kbli == held_out.predicted_kbli).mean() >= commonest + 0.6
@@ -93,14 +106,17 @@ def test_chances_of_finding(spark, any_dir):
 
 def test_geocoding(spark, any_dir):
     result = by_record(predictions.geocode_addresses(spark, any_dir).toArrow())
-    village_means = f"""{COMMON_TABLES}, confirmed AS (SELECT * FROM agreements WHERE agreement = 'village')
+    village_means = f"""{COMMON_TABLES},
+        confirmed AS (SELECT * FROM agreements WHERE agreement = 'village')
         SELECT record_no, lon, lat, mean_lon, mean_lat FROM register_records
         LEFT JOIN (SELECT kdkab, kdkec, kddesa, avg(lon) AS mean_lon, avg(lat) AS mean_lat
-                   FROM confirmed WHERE record_no % 5 != 0 GROUP BY ALL) USING (kdkab, kdkec, kddesa)
+                   FROM confirmed WHERE record_no % 5 != 0 GROUP BY ALL)
+            USING (kdkab, kdkec, kddesa)
         LEFT JOIN confirmed USING (record_no)"""
     truth = by_record(query_table(any_dir, village_means))
     assert_subsets(result, truth.lon.notna())
-    assert result.est_lon.isna().equals(truth.mean_lon.isna()) and result.est_lat.isna().equals(truth.mean_lat.isna())
+    assert result.est_lon.isna().equals(truth.mean_lon.isna())
+    assert result.est_lat.isna().equals(truth.mean_lat.isna())
     if (result.subset == "train").sum() >= 1000:
         both = pd.concat([result, truth], axis=1).query("subset == 'test'")
         error = np.hypot(both.est_lon - both.lon, both.est_lat - both.lat).median()
@@ -111,17 +127,24 @@ def test_geocoding(spark, any_dir):
 def test_models_with_one_labelled_record(spark, tmp_path, record_no, can_learn):
     folder = write_tables(
         tmp_path,
-        register_records=[{"record_no": record_no, "gcs_result": "3", "kegiatan_usaha": "KBLI: 1"}, {"record_no": 2}],
+        register_records=[
+            {"record_no": record_no, "gcs_result": "3", "kegiatan_usaha": "KBLI: 1"},
+            {"record_no": 2},
+        ],
         industry_codes=[{"kbli": "1", "sector": "A", "title": "t"}],
     )
-    codes = [row.predicted_kbli for row in predictions.predict_industry_code(spark, folder).collect()]
+    codes = [
+        row.predicted_kbli for row in predictions.predict_industry_code(spark, folder).collect()
+    ]
     chances = [row.chance for row in predictions.predict_business_found(spark, folder).collect()]
     assert (codes, chances) == ((["1"] * 2, [0.0] * 2) if can_learn else ([None] * 2, [None] * 2))
 
 
 def test_an_officer_who_never_leaves_the_desk_stands_out(spark, tmp_path):
     def check(officer, visit):
-        minutes, lon = (visit, 0.5) if officer == 0 else (visit * (15 + officer % 4), 0.1 + visit / 900)
+        minutes, lon = (
+            (visit, 0.5) if officer == 0 else (visit * (15 + officer % 4), 0.1 + visit / 900)
+        )
         return {
             "check_id": officer * 100 + visit,
             "gc_username": f"officer {officer}",
@@ -142,6 +165,7 @@ def test_an_officer_who_never_leaves_the_desk_stands_out(spark, tmp_path):
 
 
 def test_every_officer_gets_a_score(spark, any_dir):
-    officers = "SELECT gc_username, count(DISTINCT check_id) FROM ground_checks WHERE gc_username != '' GROUP BY ALL"
+    officers = """SELECT gc_username, count(DISTINCT check_id)
+                  FROM ground_checks WHERE gc_username != '' GROUP BY ALL"""
     scores = predictions.officer_outlier_scores(spark, any_dir).filter("score BETWEEN 0 AND 1000")
     assert_same_rows(scores.select("gc_username", "checks"), query_table(any_dir, officers))

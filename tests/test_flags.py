@@ -6,7 +6,8 @@ from pinproof.vocabulary import CONFORMING, FLAG, INVALID, OUTSIDE
 from tests.builders import box, frame, map_of, multipolygon, polygon
 from tests.compare import assert_same_rows
 
-SCHEMA = "idsbr STRING, gcs_result STRING, latlong_status_gc STRING, longitude_gc STRING, latitude_gc STRING"
+SCHEMA = """idsbr STRING, gcs_result STRING, latlong_status_gc STRING,
+            longitude_gc STRING, latitude_gc STRING"""
 CASES = [
     (("interior", "1", "valid", "0.5", "0.5"), [CONFORMING]),
     (("at sea", "1", "valid", "99", "0.5"), [OUTSIDE]),
@@ -32,7 +33,10 @@ CASES = [
 @pytest.fixture(scope="module")
 def boundaries(spark):
     lake = polygon(box(0, 0, 4, 4), box(1, 1, 3, 3))
-    return map_of(spark, [lake, multipolygon([box(4, 0, 8, 4)], [box(20, 0, 22, 2)]), polygon(box(6, 0, 9, 4))])
+    return map_of(
+        spark,
+        [lake, multipolygon([box(4, 0, 8, 4)], [box(20, 0, 22, 2)]), polygon(box(6, 0, 9, 4))],
+    )
 
 
 def test_flags_of_every_kind_of_record(spark, boundaries):
@@ -45,7 +49,10 @@ def test_only_a_strict_run_stops_at_unreadable_coordinates(spark, boundaries, id
     register = frame(spark, SCHEMA, [(idsbr, "1", "valid", "0,5", "0.5")])
     with pytest.raises(UnreadableCoordinates, match="0,5"):
         flag_register(register, boundaries)
-    assert flag_register(register, boundaries, strict=False).first()[FLAG] == (CONFORMING if idsbr else INVALID)
+    assert (
+        flag_register(register, boundaries, strict=False).first()[FLAG]
+        == (CONFORMING if idsbr else INVALID)
+    )
 
 
 def test_a_much_repeated_id_is_counted_and_not_expanded(spark, boundaries):

@@ -50,17 +50,19 @@ def test_industry_code(spark):
         "KBLI: 47111, x": "47111",
         "KBLI: 47111,]": "47111",
         "KBLI: 47111],": "47111]",
-        "KBLI: 01111": "01111",
-        "KBLI:\n7 x": "7",
+        "KBLI:\u00a001111": "01111",
+        "KBLI:\n7\u2003x": "7",
         "KBLI: 1][KBLI: 2]": "1][KBLI:",
         "KBLI: Produk: x": "Produk:",
     }
-    expected |= dict.fromkeys(["KBLI: - KBLI: 2", "[KBLI: -]", "KBLI: ]", "KBLI:", "kbli: 1", "", None])
+    expected |= dict.fromkeys(
+        ["KBLI: - KBLI: 2", "[KBLI: -]", "KBLI: ]", "KBLI:", "kbli: 1", "", None]
+    )
     assert evaluate(spark, industry_code("text"), expected) == expected
 
 
 def test_labels_and_file_names(spark):
-    labels = {"KAB. A/B": "KAB AB", "\t É_1-x ": "É_1-x", ". a  b .": "a  b", "😀": ""}
+    labels = {"KAB. A/B": "KAB AB", "\t É_1-x\u00a0": "É_1-x", ". a  b .": "a  b", "😀": ""}
     assert evaluate(spark, sanitized_label("text"), labels) == labels
     names = {"04": "x04.xlsx", "../a": "x..%2Fa.xlsx", "%2F\\": "x%252F%5C.xlsx"}
     assert evaluate(spark, export_file_name("x%s.xlsx", "text"), names) == names
@@ -75,7 +77,12 @@ def test_blanks_and_village_ids(spark):
 
 @pytest.mark.parametrize(
     ("first", "second", "degrees"),
-    [((5, 5), (5, 5), 0), ((0, 0), (0, 1), 1), ((179.5, 0), (-179.5, 0), 1), ((10, 8), (-170, -8), 180)],
+    [
+        ((5, 5), (5, 5), 0),
+        ((0, 0), (0, 1), 1),
+        ((179.5, 0), (-179.5, 0), 1),
+        ((10, 8), (-170, -8), 180),
+    ],
 )
 def test_great_circle_distance(spark, first, second, degrees):
     ends = (f"named_struct('lon', {lon}D, 'lat', {lat}D)." for lon, lat in (first, second))

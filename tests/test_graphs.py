@@ -30,7 +30,11 @@ def test_hops_through_a_maze(spark, block_links):
     goals = {"corner": ["0101"], "both ends": ["0007", "1307"], "nowhere": ["9999"]}
     found = hops_to_goals(
         frame(spark, "src STRING, dst STRING", links),
-        frame(spark, "node STRING, goal STRING", [(n, goal) for goal, nodes in goals.items() for n in nodes]),
+        frame(
+            spark,
+            "node STRING, goal STRING",
+            [(n, goal) for goal, nodes in goals.items() for n in nodes],
+        ),
         block_links,
     )
     expected = (
@@ -50,7 +54,9 @@ def test_hops_to_declared_regency(spark, any_dir):
     }
     expected = (
         (record_no, declared[record_no], village, hops[declared[record_no]].get(village))
-        for record_no, agreement, village in rows_of(query_table(any_dir, locations_sql.DECLARED_AREAS))
+        for record_no, agreement, village in rows_of(
+            query_table(any_dir, locations_sql.DECLARED_AREAS)
+        )
         if agreement == "other_regency"
     )
     assert_same_rows(maps.hops_to_declared_regency(spark, any_dir), expected)

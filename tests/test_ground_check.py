@@ -19,7 +19,10 @@ def revised_features(data_dir):
     files = sorted(read_rows(data_dir, "boundary_files"), key=lambda file: file["file_name"])
     features = (feature for file in files for feature in json.loads(file["content"])["features"])
     return [
-        {name: brute_force.as_text(feature["properties"].get(name)) for name in ("idsls", *AREA_NAMES)}
+        {
+            name: brute_force.as_text(feature["properties"].get(name))
+            for name in ("idsls", *AREA_NAMES)
+        }
         | {"feature_no": number, "geometry": json.dumps(feature["geometry"])}
         for number, feature in enumerate(features)
     ]
@@ -34,7 +37,11 @@ def test_a_whole_and_a_resumed_run_agree_with_sql(spark, any_dir, tmp_path):
     )
     counts = [
         Counter(rows_of(query_table(parsed, sql).select(["kdkab", FLAG])))
-        for sql in (validation_sql.FLAGGED_REGISTER, validation_sql.WORKBOOK_ROWS, validation_sql.PUBLISHED_POINTS)
+        for sql in (
+            validation_sql.FLAGGED_REGISTER,
+            validation_sql.WORKBOOK_ROWS,
+            validation_sql.PUBLISHED_POINTS,
+        )
     ]
     assert_same_rows(
         validation.ground_check_run(spark, any_dir),
@@ -43,18 +50,28 @@ def test_a_whole_and_a_resumed_run_agree_with_sql(spark, any_dir, tmp_path):
     stages = ("extract", "flag", "workbooks", "geojson")
     assert_same_rows(
         validation.resume_ground_check_run(spark, any_dir),
-        zip((1, 2, 3, 4), stages, (1, 1, 2, 2), (len(records), *map(Counter.total, counts)), strict=True),
+        zip(
+            (1, 2, 3, 4),
+            stages,
+            (1, 1, 2, 2),
+            (len(records), *map(Counter.total, counts)),
+            strict=True,
+        ),
     )
 
 
 def download(*longitudes):
     checked = {"gcs_result": 1, "latlong_status_gc": "valid", "latitude_gc": 1}
-    return json.dumps([checked | {"idsbr": n, "kdkab": n, "longitude_gc": x} for n, x in enumerate(longitudes)])
+    return json.dumps(
+        [checked | {"idsbr": n, "kdkab": n, "longitude_gc": x} for n, x in enumerate(longitudes)]
+    )
 
 
 def test_runs_publish_only_when_complete_and_reuse_only_unchanged_stages(spark, tmp_path):
     downloads = write_files(tmp_path / "downloads", {"a.json": download(1, 5, 9)})
-    boundaries = write_files(tmp_path / "map", {"m.geojson": collection([{"geometry": polygon(box(0, 0, 2, 2))}])})
+    boundaries = write_files(
+        tmp_path / "map", {"m.geojson": collection([{"geometry": polygon(box(0, 0, 2, 2))}])}
+    )
     output = str(tmp_path / "out")
 
     def run(**options):
@@ -64,8 +81,13 @@ def test_runs_publish_only_when_complete_and_reuse_only_unchanged_stages(spark,
 
     def exported():
         stages = published_stages(spark, output)
-        points = json.loads(Path(stages["geojson"].path.removeprefix("file:")).read_bytes())["features"]
-        in_workbooks = sorted(row.idsbr for row in read_workbooks(spark, stages["workbooks"].path, ["idsbr"]).collect())
+        points = json.loads(
+            Path(stages["geojson"].path.removeprefix("file:")).read_bytes()
+        )["features"]
+        in_workbooks = sorted(
+            row.idsbr
+            for row in read_workbooks(spark, stages["workbooks"].path, ["idsbr"]).collect()
+        )
         assert in_workbooks == sorted(point["properties"]["idsbr"] for point in points)
         return in_workbooks
 
@@ -82,7 +104,9 @@ def test_runs_publish_only_when_complete_and_reuse_only_unchanged_stages(spark,
     assert run() == [1, 1, 2, 2] and exported() == ["1", "2"]
     assert run() == [1, 1, 2, 2]
 
-    write_files(tmp_path / "map", {"n.geojson": collection([{"geometry": polygon(box(4, 0, 6, 2))}])})
+    write_files(
+        tmp_path / "map", {"n.geojson": collection([{"geometry": polygon(box(4, 0, 6, 2))}])}
+    )
     with pytest.raises(InterruptedError):
         run(on_progress=cancel_in("geojson"))
     assert exported() == ["1", "2"]
@@ -125,7 +149,8 @@ def test_map_revision_impact(spark, any_dir, tmp_path):
         boundary_features=revised_features(any_dir),
     )
     places = f"""SELECT record_no, count(feature_no) > 0, min(iddesa)
-                 FROM ({validation_sql.CONTAINING_FEATURES}) GROUP BY record_no ORDER BY record_no"""
+                 FROM ({validation_sql.CONTAINING_FEATURES})
+                 GROUP BY record_no ORDER BY record_no"""
     old, new = (rows_of(query_table(folder, places)) for folder in (any_dir, revised))
     expected = ((a[0], a[1], b[1], a[2], b[2]) for a, b in zip(old, new, strict=True) if a != b)
     assert_same_rows(maps.map_revision_impact(spark, any_dir), expected)

@@ -12,13 +12,22 @@ from tests.test_sinks import sheets_of
 
 
 def listed_records(data_dir):
-    files = sorted((row["file_name"], row["content"]) for row in read_rows(data_dir, "listing_files"))
-    return [record for name, text in files if name.endswith(".json") for record in brute_force.parse_json(text)]
+    files = sorted(
+        (row["file_name"], row["content"]) for row in read_rows(data_dir, "listing_files")
+    )
+    return [
+        record
+        for name, text in files
+        if name.endswith(".json")
+        for record in brute_force.parse_json(text)
+    ]
 
 
 def column_type(values):
     if values and all(isinstance(value, brute_force.Number) for value in values):
-        whole = all(re.fullmatch(r"-?\d+", value) and -(2**63) <= int(value) < 2**63 for value in values)
+        whole = all(
+            re.fullmatch(r"-?\d+", value) and -(2**63) <= int(value) < 2**63 for value in values
+        )
         return "bigint" if whole else "double"
     return "boolean" if values and all(isinstance(value, bool) for value in values) else "string"
 
@@ -30,7 +39,9 @@ def has_code(record):
 
 def test_merge_listing_files(spark, any_dir):
     records = listed_records(any_dir)
-    columns = {key: [r[key] for r in records if r.get(key) is not None] for key in set().union(*records)}
+    columns = {
+        key: [r[key] for r in records if r.get(key) is not None] for key in set().union(*records)
+    }
     expected = ((key, column_type(v), len(v), len(records) - len(v)) for key, v in columns.items())
     assert_same_rows(listings.merge_listing_files(spark, any_dir), expected)
 
@@ -40,19 +51,26 @@ def test_split_register_workbooks(spark, any_dir):
     for record in records:
         groups["UNKNOWN" if record.get("kdkab") is None else str(record["kdkab"])].append(record)
     for code, members in groups.items():
-        name = next((member["nmkab"] for member in members if member.get("nmkab") is not None), "UNKNOWN")
+        name = next(
+            (member["nmkab"] for member in members if member.get("nmkab") is not None), "UNKNOWN"
+        )
         label = "".join(c for c in name if c.isalnum() or c.isspace() or c in "_-").strip()
         file_name = f"SBR_{code}_{label}.xlsx".translate({37: "%25", 47: "%2F", 92: "%5C"})
         expected.append((code, label, file_name, len(members), sum(map(has_code, members))))
     width = len(set().union(*records)) + 1
-    assert_same_rows(listings.split_register_workbooks(spark, any_dir), ((*row, width) for row in expected))
+    assert_same_rows(
+        listings.split_register_workbooks(spark, any_dir), ((*row, width) for row in expected)
+    )
     planned = steps.first_label_per_group(spark, any_dir)
-    assert_same_rows(planned.select("kdkab", "regency_label", "workbook", "records", "coded_records"), expected)
+    assert_same_rows(
+        planned.select("kdkab", "regency_label", "workbook", "records", "coded_records"), expected
+    )
 
 
 def test_columns_keep_their_order_types_and_leading_zeros(spark, tmp_path):
     contents = {
-        "a.json": '[{"zone": 2.5, "kdkab": "04", "KBLI": "old", "kegiatan_usaha": "KBLI: 01", "area": true}]',
+        "a.json": '[{"zone": 2.5, "kdkab": "04", "KBLI": "old", '
+        '"kegiatan_usaha": "KBLI: 01", "area": true}]',
         "b.json": '[{"kdkab": 4, "idsbr": 7, "zone": 1}]',
         "c.json": "[]",
     }

@@ -23,23 +23,30 @@ def tangle(seed, unit):
 
     def rings(x, y):
         return [
-            placed([[x + rng.randint(0, 4), y + rng.randint(0, 4)] for _ in range(rng.randint(3, 7))], unit)
+            placed(
+                [[x + rng.randint(0, 4), y + rng.randint(0, 4)] for _ in range(rng.randint(3, 7))],
+                unit,
+            )
             for _ in range(rng.choice([1, 1, 2]))
         ]
 
     geometries = [
-        multipolygon(*(rings(rng.randint(-9, 6), rng.randint(-9, 6)) for _ in range(rng.choice([1, 1, 2]))))
+        multipolygon(
+            *(rings(rng.randint(-9, 6), rng.randint(-9, 6)) for _ in range(rng.choice([1, 1, 2])))
+        )
         for _ in range(90)
     ]
     return geometries + geometries[:3] * 2
 
 
 def atoll():
-    """A lagoon many tiles wide with an island in it, and beside it a bay that is open to the north."""
+    """A lagoon many tiles wide with an island in it, and beside it a bay open to the north."""
     lagoon = {(x, y) for x in range(50) for y in range(50) if {x, y} & {0, 49}}
     bay = {(x, 0) for x in range(50, 90)} | {(89, y) for y in range(50)}
     squares = [polygon(placed(box(x, y, x + 1, y + 1), 0.001)) for x, y in sorted(lagoon | bay)]
-    return [*squares, polygon(placed(box(23, 23, 27, 27), 0.001), placed(box(24, 24, 25, 25), 0.001))]
+    return [
+        *squares, polygon(placed(box(23, 23, 27, 27), 0.001), placed(box(24, 24, 25, 25), 0.001))
+    ]
 
 
 MAPS = {
@@ -86,7 +93,9 @@ def test_gaps(spark, overlaid):
     def clearly_large(gaps):
         return [gap for gap in gaps if gap[-1] > 1.001e-8]
 
-    assert_same_rows(clearly_large(maps.boundary_gaps(spark, folder).collect()), clearly_large(expected))
+    assert_same_rows(
+        clearly_large(maps.boundary_gaps(spark, folder).collect()), clearly_large(expected)
+    )
 
 
 def test_village_outlines(spark, overlaid):
@@ -119,6 +128,10 @@ def test_inner_borders_vanish_even_without_common_vertices(spark, tmp_path):
         {"feature_no": number, "idsls": "1801001001", "geometry": polygon(placed(ring, 0.001))}
         for number, ring in enumerate(halves)
     ]
-    outline = maps.dissolve_villages(spark, write_tables(tmp_path, boundary_features=features)).first().outline
+    outline = (
+        maps.dissolve_villages(spark, write_tables(tmp_path, boundary_features=features))
+        .first()
+        .outline
+    )
     [[ring]] = brute_force.polygons_of(outline)
     assert sum(math.dist(*edge) for edge in brute_force.edges_of([ring])) == pytest.approx(0.024)

@@ -41,10 +41,14 @@ def test_only_checkable_rows_and_needed_columns_are_read(spark, tiny_dir, capsys
 
 
 def test_a_hot_lookup_key_is_split_between_two_aggregations(spark, capsys):
-    rows = spark.range(0, 300_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 999) AS key", "hash(id) AS x")
+    rows = spark.range(0, 300_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id % 999) AS key", "hash(id) AS x"
+    )
     with session_settings(spark, SMALL_CLUSTER):
         joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
-        assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.expr("sum(x / count)")), capsys)
+        assert "skew=true" in executed_plan(
+            joined.groupBy("key").agg(F.expr("sum(x / count)")), capsys
+        )
 
 
 def test_a_hot_map_pin_is_split(spark, capsys):
@@ -57,7 +61,9 @@ def test_a_hot_map_pin_is_split(spark, capsys):
 
 
 def test_the_first_of_a_group_is_chosen_before_the_shuffle(spark, capsys):
-    plan = executed_plan(first_per_group(spark.range(99).selectExpr("id", "id % 3 AS key"), ["key"], "id"), capsys)
+    plan = executed_plan(
+        first_per_group(spark.range(99).selectExpr("id", "id % 3 AS key"), ["key"], "id"), capsys
+    )
     assert "WindowGroupLimit" in plan.partition("Exchange")[2]
 
 

@@ -13,14 +13,22 @@ from tests.compare import assert_same_rows
 
 
 def by_id(records):
-    return {r["idsbr"]: [r[name] for name in REGISTER_COLUMNS] for r in records if r["idsbr"] is not None}
+    return {
+        r["idsbr"]: [r[name] for name in REGISTER_COLUMNS]
+        for r in records
+        if r["idsbr"] is not None
+    }
 
 
 def test_upsert_and_its_audit_trail(spark, any_dir):
-    old = by_id(sorted(read_rows(any_dir, "register_records"), key=lambda record: record["record_no"]))
+    old = by_id(
+        sorted(read_rows(any_dir, "register_records"), key=lambda record: record["record_no"])
+    )
     new = by_id(brute_force.download_records(read_rows(any_dir, "register_files")))
     outcomes = dict.fromkeys(old, "kept") | dict.fromkeys(new, "inserted")
-    outcomes |= {key: "unchanged" if old[key] == new[key] else "updated" for key in old.keys() & new.keys()}
+    outcomes |= {
+        key: "unchanged" if old[key] == new[key] else "updated" for key in old.keys() & new.keys()
+    }
     merged = ((*values, outcomes[key]) for key, values in (old | new).items())
     assert_same_rows(register.upsert_register(spark, any_dir), merged)
     changes = (
@@ -50,7 +58,11 @@ def test_applying_checks_twice_changes_nothing_and_sets_aside_unknown_ids(spark,
     first, second = (register_updates.apply_checks(table, data.checks(), rejects) for _ in range(2))
     assert_same_rows(second, first)
     known = {record["idsbr"] for record in read_rows(odd_dir, "register_records")} - {None}
-    unknown = [(check["check_id"],) for check in read_rows(odd_dir, "ground_checks") if check["idsbr"] not in known]
+    unknown = [
+        (check["check_id"],)
+        for check in read_rows(odd_dir, "ground_checks")
+        if check["idsbr"] not in known
+    ]
     assert_same_rows(rejects.read().select("check_id"), unknown)
 
 
@@ -58,8 +70,13 @@ def test_a_refresh_equals_flagging_anew(spark, odd_dir, tmp_path):
     data, flagged = Dataset(spark, odd_dir), VersionedTable(spark, tmp_path)
     boundaries = data.boundaries()
     flagged.replace(flag_register(data.register(), boundaries))
-    refreshed = register_updates.refresh_flagged(flagged, data.register(), data.checks(), boundaries)
-    updated = register_updates.with_latest_checks(data.register(), data.checks()).drop("was_updated")
+    refreshed = register_updates.refresh_flagged(
+        flagged, data.register(), data.checks(), boundaries
+    )
+    updated = (
+        register_updates.with_latest_checks(data.register(), data.checks())
+        .drop("was_updated")
+    )
     assert_same_rows(refreshed, flag_register(updated, boundaries, strict=False))
 
 
@@ -69,7 +86,9 @@ def test_a_write_that_stops_halfway_leaves_the_old_version(spark, tmp_path):
         table.read()
     table.replace(spark.range(100))
     with pytest.raises(Exception, match="made-up fault"):
-        table.replace(table.read().selectExpr("IF(id = 99, raise_error('made-up fault'), -id) AS id"))
+        table.replace(
+            table.read().selectExpr("IF(id = 99, raise_error('made-up fault'), -id) AS id")
+        )
     assert_same_rows(table.read(), spark.range(100))
     table.replace(table.read().filter("id < 3"))
     assert_same_rows(table.read(), spark.range(3))

@@ -10,16 +10,25 @@ from tests.compare import assert_same_rows
 def test_sequences_continue_across_the_slices_of_a_hot_group(spark):
     rng, groups = random.Random(1), defaultdict(list)
     for number in range(3000):
-        groups[rng.choice(["hot", None, str(rng.randrange(300))])].append((rng.randrange(5), number))
+        groups[
+            rng.choice(["hot", None, str(rng.randrange(300))])
+        ].append((rng.randrange(5), number))
     rows = [(key, *member) for key, members in groups.items() for member in members]
     numbered = with_sequence(
-        frame(spark, "key STRING, tied BIGINT, id BIGINT", rows), ["key"], ["tied", "id"], carry=["id"]
+        frame(spark, "key STRING, tied BIGINT, id BIGINT", rows),
+        ["key"],
+        ["tied", "id"],
+        carry=["id"],
     )
     expected = []
     for members in groups.values():
         ids = [None, *(number for _, number in sorted(members)), None]
-        expected += [(ids[n], n, len(members), ids[n - 1], ids[n + 1]) for n in range(1, len(ids) - 1)]
-    assert_same_rows(numbered.select("id", "place", "group_size", "previous.id", "following.id"), expected)
+        expected += [
+            (ids[n], n, len(members), ids[n - 1], ids[n + 1]) for n in range(1, len(ids) - 1)
+        ]
+    assert_same_rows(
+        numbered.select("id", "place", "group_size", "previous.id", "following.id"), expected
+    )
 
 
 def test_lookups_match_null_keys(spark):

@@ -48,7 +48,9 @@ def assert_faithfully_simplified(spark, folder):
                 fates[vertex].add(vertex in kept)
                 assert vertex in kept or brute_force.distance_to_rings([ring], *vertex) <= TOLERANCE
             if len(original) > 200:
-                remaining, budget = remaining + len(ring), budget + 2 * douglas_peucker_count(original)
+                remaining, budget = remaining + len(ring), budget + 2 * douglas_peucker_count(
+                    original
+                )
     assert all(len(fate) == 1 for fate in fates.values())
     assert remaining <= budget
 
@@ -59,8 +61,13 @@ def test_sample_maps(spark, any_dir):
 
 def test_shared_borders_enclaves_and_slivers(spark, tmp_path):
     rng = random.Random(5)
-    border = [[step / 20_000, rng.uniform(-6e-5, 6e-5) + math.sin(step / 30) / 1000] for step in range(400)]
-    circle = [[0.01 + math.cos(step / 50) / 500, 0.01 + math.sin(step / 50) / 500] for step in range(314)]
+    border = [
+        [step / 20_000, rng.uniform(-6e-5, 6e-5) + math.sin(step / 30) / 1000]
+        for step in range(400)
+    ]
+    circle = [
+        [0.01 + math.cos(step / 50) / 500, 0.01 + math.sin(step / 50) / 500] for step in range(314)
+    ]
     geometries = [
         polygon([*border, [0.02, 0.02], [0, 0.02]], circle),
         polygon([*border[::-1], [0, -0.02], [0.02, -0.02]]),

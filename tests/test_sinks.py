@@ -23,7 +23,7 @@ TEXTS = [
     " padded\t",
     "=1+1",
     "<a>&amp;</row>]]>",
-    "😀é ￿",
+    "😀é \uffff",
     "a\r\nb\rc",
     "\x00\x01\x1f",
     "_x0041_ _x005F_x0041\x02",
@@ -38,8 +38,16 @@ def sheets_of(path):
         parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
     targets = {link.get("Id"): link.get("Target") for link in parts["xl/_rels/workbook.xml.rels"]}
     listed = parts["xl/workbook.xml"].findall(".//{*}sheet")
-    names = [f"xl/{targets[value]}" for sheet in listed for key, value in sheet.items() if key.endswith("}id")]
-    assert {f"/{name}" for name in names} <= {entry.get("PartName") for entry in parts["[Content_Types].xml"]}
+    names = [
+        f"xl/{targets[value]}"
+        for sheet in listed
+        for key, value in sheet.items()
+        if key.endswith("}id")
+    ]
+    assert (
+        {f"/{name}" for name in names}
+        <= {entry.get("PartName") for entry in parts["[Content_Types].xml"]}
+    )
     return [parts[name].findall(".//{*}row") for name in names]
 
 
@@ -48,12 +56,19 @@ def test_workbook_text_comes_back_unchanged(spark, tmp_path):
     table = frame(spark, "book STRING, text STRING, blank STRING", rows)
     written = write_workbooks(table, str(tmp_path), F.col("book"), ["blank", "text"])
     assert [(book.rows, book.sheets) for book in written] == [(len(TEXTS), 1)] * 3
-    assert_same_rows(read_workbooks(spark, str(tmp_path), ["text", "blank"]).drop("column_count"), rows)
-    assert {path.name for path in tmp_path.iterdir()} == {book.stored_as for book in written} | {"_manifest.json"}
+    assert_same_rows(
+        read_workbooks(spark, str(tmp_path), ["text", "blank"]).drop("column_count"), rows
+    )
+    assert (
+        {path.name for path in tmp_path.iterdir()} == {book.stored_as for book in written}
+        | {"_manifest.json"}
+    )
 
 
 def test_workbook_cells_keep_their_types(spark, tmp_path):
-    row = spark.sql("SELECT '01' AS a, 2L AS b, 0.5D AS c, true AS d, bigint(NULL) AS e, double('inf') AS f")
+    row = spark.sql(
+        "SELECT '01' AS a, 2L AS b, 0.5D AS c, true AS d, bigint(NULL) AS e, double('inf') AS f"
+    )
     write_workbooks(row, str(tmp_path), F.lit("t.xlsx"), row.columns, headers=list("ABCDE&"))
     [[header, cells]] = sheets_of(tmp_path / "t.xlsx")
     assert "".join(header.itertext()) == "ABCDE&"
@@ -88,31 +103,46 @@ def test_geojson_is_one_valid_document(spark, tmp_path, monkeypatch, count, sing
     rows = [(text, 0.1 * number, -1e-7) for number, text in enumerate([None, "", *TEXTS])][:count]
     table, path = frame(spark, "text STRING, lon DOUBLE, lat DOUBLE", rows), tmp_path / "p.geojson"
     path.write_text("an older and longer file " * 10_000)
-    assert geojson.write_features(table.repartition(5), str(path), "p", point_json(), ["text"]) == count
+    assert (
+        geojson.write_features(table.repartition(5), str(path), "p", point_json(), ["text"])
+        == count
+    )
     document = json.loads(path.read_bytes())
     assert (document["type"], document["name"]) == ("FeatureCollection", "p")
     assert document["crs"]["properties"]["name"] == "urn:ogc:def:crs:OGC:1.3:CRS84"
-    assert_same_rows(((f["properties"]["text"], *f["geometry"]["coordinates"]) for f in document["features"]), rows)
+    assert_same_rows(
+        ((f["properties"]["text"], *f["geometry"]["coordinates"]) for f in document["features"]),
+        rows,
+    )
     assert_same_rows(read_points(spark, str(path), ["text"]), rows)
     assert list(tmp_path.iterdir()) == [path]
 
 
 def test_points_in_another_layout_are_refused(spark, tmp_path):
-    feature = {"type": "Feature", "properties": {}, "geometry": {"type": "Point", "coordinates": [1, 2]}}
-    (tmp_path / "p.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": [feature]}))
+    feature = {
+        "type": "Feature", "properties": {}, "geometry": {"type": "Point", "coordinates": [1, 2]}
+    }
+    (tmp_path / "p.geojson").write_text(
+        json.dumps({"type": "FeatureCollection", "features": [feature]})
+    )
     with pytest.raises(PySparkException, match="one GeoJSON point feature per line"):
         read_points(spark, str(tmp_path / "p.geojson"), ["text"]).collect()
 
 
 def test_a_failed_export_leaves_the_old_files(spark, tmp_path):
-    failing = spark.range(9).selectExpr("string(IF(id = 7, raise_error('made-up fault'), id)) AS text")
+    failing = spark.range(9).selectExpr(
+        "string(IF(id = 7, raise_error('made-up fault'), id)) AS text"
+    )
     for name in ("a.xlsx", "a.geojson"):
         (tmp_path / name).write_text("old")
     with pytest.raises(Exception, match="made-up fault"):
         write_workbooks(failing, str(tmp_path), F.lit("a.xlsx"), ["text"])
     with pytest.raises(Exception, match="made-up fault"):
         geojson.write_features(failing, str(tmp_path / "a.geojson"), "a", F.lit("null"), ["text"])
-    assert {path.name: path.read_text() for path in tmp_path.glob("a.*")} == {"a.xlsx": "old", "a.geojson": "old"}
+    assert (
+        {path.name: path.read_text() for path in tmp_path.glob("a.*")}
+        == {"a.xlsx": "old", "a.geojson": "old"}
+    )
 
 
 def test_replacing_a_regency_leaves_the_others_untouched(spark, tmp_path):

@@ -9,7 +9,12 @@ from pyspark.errors import PySparkException
 from pinproof.plans.extract import extract_downloads
 from pinproof.queries import listings, validation
 from pinproof.sources import folders
-from pinproof.sources.downloads import download_records, file_report, read_downloads, split_downloads
+from pinproof.sources.downloads import (
+    download_records,
+    file_report,
+    read_downloads,
+    split_downloads,
+)
 from pinproof.sources.folders import read_documents, unpack_files
 from pinproof.sources.geojson import read_boundaries, with_shape_facts
 from pinproof.sources.listings import read_listings
@@ -21,18 +26,23 @@ from tests.compare import assert_same_rows
 VALUES = [
     *("1", "1.0", "0.50", "-0", "1E+2", "12345678901234567890123", "true", "false", "null"),
     *('"01"', '""', '" é😀 "', r'"a\"1,"', r'"{}"', r'"\\"', '"{}"', '"[1]"', '"true"', '"-1]"'),
-    *('"﷐"', '"﷐1﷐"', '[ 1.10, "a],{b", "{", null ]', '{"idsbr": 2e0, "{": [true]}', "{}"),
-    '["﷐", "a\\"﷐1﷐"]',
+    *('"\ufdd0"', '"\ufdd01\ufdd0"', '[ 1.10, "a],{b", "{", null ]', '{"idsbr": 2e0, "{": [true]}', "{}"),
+    '["\ufdd0", "a\\"\ufdd01\ufdd0"]',
 ]
-DAMAGE = [",", "]", "}", '"', "'", "0", "x", "\t", "NaN", "[]", "{}", "\n", ',"﷐"]', "//", "+", "."]
+DAMAGE = [",", "]", "}", '"', "'", "0", "x", "\t", "NaN", "[]", "{}", "\n", ',"\ufdd0"]', "//", "+", "."]
 
 
 def random_download(rng):
     def record():
-        members = (f'"{rng.choice(["idsbr", "kdkab", "KDKAB", "x"])}": {rng.choice(VALUES)}' for _ in range(3))
+        members = (
+            f'"{rng.choice(["idsbr", "kdkab", "KDKAB", "x"])}": {rng.choice(VALUES)}'
+            for _ in range(3)
+        )
         return "{" + ", ".join(members) + "}"
 
-    values = [record() if rng.random() < 0.7 else rng.choice(VALUES) for _ in range(rng.randrange(4))]
+    values = [
+        record() if rng.random() < 0.7 else rng.choice(VALUES) for _ in range(rng.randrange(4))
+    ]
     content = rng.choice([f" [{', '.join(values)}]\n", "\n".join(values), "\r\n\r\n".join(values)])
     cut = rng.choice([rng.randrange(len(content) + 1), len(content)])
     return rng.choice([content, content[:cut], content[:cut] + rng.choice(DAMAGE) + content[cut:]])
@@ -51,7 +61,9 @@ def test_downloads_are_read_as_a_strict_json_parser_reads_them(spark):
         {"file_name": f"{number}.json", "modified_at": 0, "content": random_download(rng)}
         for number in range(5000)
     ]
-    downloads = split_downloads(frame(spark, "register_files", archive).selectExpr("*", *folders.WHOLE_FILE).repartition(4))
+    downloads = split_downloads(
+        frame(spark, "register_files", archive).selectExpr("*", *folders.WHOLE_FILE).repartition(4)
+    )
     assert_same_rows(file_report(downloads), expected_report(archive))
     expected = (record.values() for record in brute_force.download_records(archive))
     assert_same_rows(download_records(downloads).drop("modified_at"), expected)
@@ -64,7 +76,9 @@ def test_cutting_downloads_into_pieces_changes_nothing(spark, tmp_path, monkeypa
     stray_commas = ["[ ,{}]", "[{}, ,{}]", "[{}, ]", "[{}], [{}, {}]", "[    ]"]
     texts = [*stray_commas, *(random_download(rng) for _ in range(400))]
     contents = {f"{number}.json": text for number, text in enumerate(texts)}
-    archive = [{"file_name": name, "modified_at": 0, "content": text} for name, text in contents.items()]
+    archive = [
+        {"file_name": name, "modified_at": 0, "content": text} for name, text in contents.items()
+    ]
     downloads = read_downloads(spark, write_files(tmp_path, contents))
     assert downloads.filter("piece_no > 0").count() > 100
     assert_same_rows(file_report(downloads), expected_report(archive))
@@ -72,7 +86,9 @@ def test_cutting_downloads_into_pieces_changes_nothing(spark, tmp_path, monkeypa
     assert_same_rows(download_records(downloads).drop("modified_at"), expected)
 
 
-@pytest.mark.parametrize("query", [validation.read_boundary_files, listings.split_register_workbooks])
+@pytest.mark.parametrize(
+    "query", [validation.read_boundary_files, listings.split_register_workbooks]
+)
 def test_cutting_maps_and_listings_into_pieces_changes_nothing(spark, tiny_dir, monkeypatch, query):
     whole = query(spark, tiny_dir).collect()
     monkeypatch.setattr(folders, "PIECE_BYTES", 1000)
@@ -94,22 +110,43 @@ def test_extract_register(spark, any_dir):
 
 
 def test_extract_reports_damage_and_absent_columns(spark, tmp_path):
-    contents = {"a.json": '[{"idsbr": 1, "gcid": null}, 2]', "b.json": "[", "c.json": "", "d.tmp": "{}"}
+    contents = {
+        "a.json": '[{"idsbr": 1, "gcid": null}, 2]', "b.json": "[", "c.json": "", "d.tmp": "{}"
+    }
     folder, table = write_files(tmp_path / "in", contents), str(tmp_path / "clean")
     extract_downloads(spark, folder, table)
     extract = extract_downloads(spark, folder, table)
-    assert (extract.rows, extract.files, extract.broken_files, extract.skipped_values) == (1, 3, 1, 1)
-    assert extract.absent_columns == [name for name in REGISTER_COLUMNS if name not in ("idsbr", "gcid")]
+    assert (
+        (extract.rows, extract.files, extract.broken_files, extract.skipped_values) == (1, 3, 1, 1)
+    )
+    assert (
+        extract.absent_columns
+        == [name for name in REGISTER_COLUMNS if name not in ("idsbr", "gcid")]
+    )
     stored = spark.read.parquet(table)
     assert stored.dtypes == [(name, "string") for name in REGISTER_COLUMNS]
     assert stored.count() == 1
 
 
 def test_any_file_name_survives_a_folder(spark, tmp_path):
-    names = ["a.json", "_a.json", ".a", "../up", "a:b", "%~x", "a b+é%20", "[x]*", "a._COPYING_", "", ".."]
+    names = [
+        "a.json",
+        "_a.json",
+        ".a",
+        "../up",
+        "a:b",
+        "%~x",
+        "a b+é%20",
+        "[x]*",
+        "a._COPYING_",
+        "",
+        "..",
+    ]
     rows = [(name, name * 2) for name in names]
     unpack_files(frame(spark, "listing_files", rows), str(tmp_path / "out"))
-    assert_same_rows(read_documents(spark, str(tmp_path / "out")).all().select("file_name", "content"), rows)
+    assert_same_rows(
+        read_documents(spark, str(tmp_path / "out")).all().select("file_name", "content"), rows
+    )
     assert [entry.name for entry in tmp_path.iterdir()] == ["out"]
 
 
@@ -129,10 +166,25 @@ def test_boundary_files(spark, any_dir):
             polygons = brute_force.polygons_of(json.dumps(geometry))
             rings = [ring for rings in polygons for ring in rings]
             vertices = [vertex for ring in rings for vertex in ring]
-            extent = [end((v[axis] for v in vertices), default=None) for end in (min, max) for axis in (0, 1)]
+            extent = [
+                end((v[axis] for v in vertices), default=None)
+                for end in (min, max)
+                for axis in (0, 1)
+            ]
             expected.append(
-                (file["file_name"], position, idsls, idsls and idsls[:10], *map(properties.get, AREA_NAMES))
-                + (geometry and geometry["type"], len(polygons), len(rings) - len(polygons), len(vertices))
+                (
+                    file["file_name"],
+                    position,
+                    idsls,
+                    idsls and idsls[:10],
+                    *map(properties.get, AREA_NAMES),
+                )
+                + (
+                    geometry and geometry["type"],
+                    len(polygons),
+                    len(rings) - len(polygons),
+                    len(vertices),
+                )
                 + tuple(extent)
             )
     assert_same_rows(validation.read_boundary_files(spark, any_dir), expected)
@@ -140,7 +192,13 @@ def test_boundary_files(spark, any_dir):
 
 @pytest.mark.parametrize(
     "content",
-    ["", "[]", '{"type": "Feature", "features": []}', '{"type": "FeatureCollection"}', collection([]) + "x"],
+    [
+        "",
+        "[]",
+        '{"type": "Feature", "features": []}',
+        '{"type": "FeatureCollection"}',
+        collection([]) + "x",
+    ],
 )
 def test_a_map_file_must_be_a_feature_collection(spark, tmp_path, content):
     with pytest.raises(PySparkException, match="bad.geojson is not a GeoJSON FeatureCollection"):
@@ -170,5 +228,9 @@ def test_malformed_geometry_has_no_polygons(spark):
         "[]",
         "",
     ]
-    facts = with_shape_facts(frame(spark, "idsls STRING, geometry STRING", [("1", g) for g in geometries]))
-    assert_same_rows(facts.select("polygons", "holes", "vertices", "west"), [(0, 0, 0, None)] * len(geometries))
+    facts = with_shape_facts(
+        frame(spark, "idsls STRING, geometry STRING", [("1", g) for g in geometries])
+    )
+    assert_same_rows(
+        facts.select("polygons", "holes", "vertices", "west"), [(0, 0, 0, None)] * len(geometries)
+    )

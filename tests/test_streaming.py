@@ -33,13 +33,17 @@ def run_and_crash(job, stream, monkeypatch):
         write(batch, batch_id)
         raise OSError("made-up crash")
 
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up crash"):
+    with monkeypatch.context() as patched, pytest.raises(
+        StreamingQueryException, match="made-up crash"
+    ):
         patched.setattr(job, "write", write_then_crash)
         job.start(stream).awaitTermination()
 
 
 @pytest.mark.parametrize("job_class", JOBS)
-def test_shuffled_batches_and_a_replay_change_nothing(spark, odd_dir, tmp_path, monkeypatch, job_class):
+def test_shuffled_batches_and_a_replay_change_nothing(
+    spark, odd_dir, tmp_path, monkeypatch, job_class
+):
     needs, sql = JOBS[job_class]
     inputs = [getattr(Dataset(spark, odd_dir), name)() for name in needs]
     rows = read_rows(odd_dir, "ground_checks")
@@ -47,7 +51,8 @@ def test_shuffled_batches_and_a_replay_change_nothing(spark, odd_dir, tmp_path,
     (inbox := tmp_path / "inbox").mkdir()
     for number, delivery in enumerate([rows[:200], rows[200:-40], rows[-40:]]):
         pq.write_table(arrow_table("ground_checks", delivery), inbox / f"{number}.parquet")
-        job, stream = job_class(spark, tmp_path / "job", *inputs), checks.watch_checks(spark, str(inbox))
+        job = job_class(spark, tmp_path / "job", *inputs)
+        stream = checks.watch_checks(spark, str(inbox))
         if number == 1:
             run_and_crash(job, stream, monkeypatch)
         else:
@@ -67,21 +72,32 @@ def test_ingest_takes_old_files_once_and_notes_damage(spark, tmp_path, monkeypat
     inbox = write_files(tmp_path / "inbox", {"new.json": '{"idsbr": 1}\n{"ids', "cut.json": "[{"})
     job = DownloadIngest(spark, tmp_path / "job")
     run_and_crash(job, watch_downloads(spark, inbox), monkeypatch)
-    write_files(tmp_path / "inbox", {"old.json": '[{"idsbr": 2}]', "next.json.tmp": '[{"idsbr": 3}]'})
+    write_files(
+        tmp_path / "inbox", {"old.json": '[{"idsbr": 2}]', "next.json.tmp": '[{"idsbr": 3}]'}
+    )
     os.utime(tmp_path / "inbox" / "old.json", (1, 1))
     job.start(watch_downloads(spark, inbox)).awaitTermination()
-    assert_same_rows(job.result().select("file_name", "idsbr"), [("new.json", "1"), ("old.json", "2")])
-    assert_same_rows(job.damaged.read(), [("new.json", "lines", 1, 1), ("cut.json", "broken_array", 0, 0)])
+    assert_same_rows(
+        job.result().select("file_name", "idsbr"), [("new.json", "1"), ("old.json", "2")]
+    )
+    assert_same_rows(
+        job.damaged.read(), [("new.json", "lines", 1, 1), ("cut.json", "broken_array", 0, 0)]
+    )
 
 
 def test_a_keyed_table_keeps_its_rows_through_full_rewrites(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "FULL_EVERY", 3)
     schema, expected = "key STRING, value BIGINT", {}
     table = KeyedTable(spark, tmp_path, schema, ["key"])
-    for batch_id, (changed, removed) in enumerate(zip(["ab", [None], "c", "d", "a"], "zabcd", strict=True)):
+    for batch_id, (changed, removed) in enumerate(
+        zip(["ab", [None], "c", "d", "a"], "zabcd", strict=True)
+    ):
         rows = frame(spark, schema, [(key, batch_id) for key in changed])
         table.upsert(rows, batch_id, removed=frame(spark, schema, [(removed, 0)]))
         assert_same_rows(table.read(before=batch_id), expected.items())
-        expected = {key: value for key, value in expected.items() if key != removed} | dict.fromkeys(changed, batch_id)
+        expected = (
+            {key: value for key, value in expected.items() if key != removed}
+            | dict.fromkeys(changed, batch_id)
+        )
     assert_same_rows(table.read(), expected.items())
     assert not any("_batch=2" in path for path in table.read().inputFiles())

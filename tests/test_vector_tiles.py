@@ -27,7 +27,9 @@ def message(data: bytes) -> dict[int, list]:
     fields, stream = defaultdict(list), iter(data)
     for tag in (numbers := varints(stream)):
         value = next(numbers)
-        fields[tag >> 3].append(bytes(next(stream) for _ in range(value)) if tag & 7 == 2 else value)
+        fields[tag >> 3].append(
+            bytes(next(stream) for _ in range(value)) if tag & 7 == 2 else value
+        )
     return fields
 
 
@@ -37,7 +39,9 @@ def rings_of(geometry: bytes) -> list[list[tuple[int, int]]]:
         rings += [[]] if command & 7 == 1 else []
         for _ in range(0 if command & 7 == 7 else command >> 3):
             steps = next(numbers), next(numbers)
-            cursor = tuple(at + (step >> 1 ^ -(step & 1)) for at, step in zip(cursor, steps, strict=True))
+            cursor = tuple(
+                at + (step >> 1 ^ -(step & 1)) for at, step in zip(cursor, steps, strict=True)
+            )
             rings[-1].append(cursor)
     return rings
 
@@ -45,7 +49,9 @@ def rings_of(geometry: bytes) -> list[list[tuple[int, int]]]:
 def features_of(tile: bytes) -> Iterator[tuple[str, dict, list]]:
     for layer in map(message, message(tile)[3]):
         assert (layer[15], layer[5]) == ([2], [4096])
-        values = [value[1][0].decode() if value[1] else value[5][0] for value in map(message, layer[4])]
+        values = [
+            value[1][0].decode() if value[1] else value[5][0] for value in map(message, layer[4])
+        ]
         for feature in map(message, layer[2]):
             tags = varints(iter(feature[2][0]))
             properties = {layer[3][key].decode(): values[next(tags)] for key in tags}
@@ -53,39 +59,64 @@ def features_of(tile: bytes) -> Iterator[tuple[str, dict, list]]:
 
 
 def position(zoom, x, y):
-    return x / 2**zoom * 360 - 180, math.degrees(math.atan(math.sinh(math.pi * (1 - 2 * y / 2**zoom))))
+    return x / 2**zoom * 360 - 180, math.degrees(
+        math.atan(math.sinh(math.pi * (1 - 2 * y / 2**zoom)))
+    )
 
 
 def test_tiles_draw_the_shape_and_the_markers(spark, tmp_path):
-    shape = [[[104, -6], [104.09, -5.99], [104.05, -5.95], [104.08, -5.9], [103.99, -5.92]], box(104.01, -5.98, 104.04, -5.94)]
-    records = [{"record_no": n, "idsbr": str(n), "longitude_gc": "104.02", "latitude_gc": "-5,96"} for n in (1, 2)]
+    shape = [
+        [[104, -6], [104.09, -5.99], [104.05, -5.95], [104.08, -5.9], [103.99, -5.92]],
+        box(104.01, -5.98, 104.04, -5.94),
+    ]
+    records = [
+        {"record_no": n, "idsbr": str(n), "longitude_gc": "104.02", "latitude_gc": "-5,96"}
+        for n in (1, 2)
+    ]
     features = [{"feature_no": 1, "idsls": "01", "nmkab": "É", "geometry": polygon(*shape)}]
-    data = Dataset(spark, write_tables(tmp_path, register_records=records, boundary_features=features))
-    index = export_tiles(data.shapes(), data.register().selectExpr("*", f"'odd' AS {FLAG}"), str(tmp_path / "tiles"))
+    data = Dataset(
+        spark, write_tables(tmp_path, register_records=records, boundary_features=features)
+    )
+    index = export_tiles(
+        data.shapes(), data.register().selectExpr("*", f"'odd' AS {FLAG}"), str(tmp_path / "tiles")
+    )
     assert len(list(tmp_path.glob("tiles/*/*/*.pbf"))) == index.count()
     assert json.loads((tmp_path / "tiles/tiles.json").read_text())["maxzoom"] == 14
 
     seen = Counter()
     for zoom, x, y, *_ in index.collect():
-        for layer, properties, rings in features_of((tmp_path / f"tiles/{zoom}/{x}/{y}.pbf").read_bytes()):
+        for layer, properties, rings in features_of(
+            (tmp_path / f"tiles/{zoom}/{x}/{y}.pbf").read_bytes()
+        ):
             seen[layer, zoom] += 1
             pixel = 360 / 2**zoom / 256
             if layer == "anomalies":
                 [[(across, down)]] = rings
                 assert properties == {"idsbr": "1", FLAG: "odd", "points": 2}
-                assert math.dist(position(zoom, x + across / 4096, y + down / 4096), (104.02, -5.96)) < 2 * pixel
+                assert math.dist(
+                    position(zoom, x + across / 4096, y + down / 4096), (104.02, -5.96)
+                ) < 2 * pixel
                 continue
             assert properties == {"feature_no": "1", "idsls": "01", "nmkab": "É"}
-            areas = [sum(a[0] * b[1] - b[0] * a[1] for a, b in brute_force.edges_of([ring])) for ring in rings]
+            areas = [
+                sum(a[0] * b[1] - b[0] * a[1] for a, b in brute_force.edges_of([ring]))
+                for ring in rings
+            ]
             assert areas[0] > 0 and all(area < 0 for area in areas[1:])
             for across, down in ((a, d) for a in range(9, 4096, 400) for d in range(9, 4096, 400)):
                 place = position(zoom, x + across / 4096, y + down / 4096)
-                agree = brute_force.contains([rings], across, down) == brute_force.contains([shape], *place)
+                agree = (
+                    brute_force.contains([rings], across, down)
+                    == brute_force.contains([shape], *place)
+                )
                 assert agree or brute_force.distance_to_rings(shape, *place) < pixel
-    assert all(seen["anomalies", zoom] == 1 for zoom in range(7, 15)) and seen["boundaries", 14] > 15
+    assert all(seen["anomalies", zoom] == 1 for zoom in range(7, 15))
+    assert seen["boundaries", 14] > 15
 
 
 def test_every_anomaly_is_in_one_tile_per_zoom(spark, any_dir):
     index = maps.export_vector_tiles(spark, any_dir).filter("zoom >= 8 AND points > 0")
     columns = ["zoom", "tile_x", "tile_y", "points"]
-    assert_same_rows(index.select(columns), query_table(any_dir, dashboard_sql.TILE_COUNTS).select(columns))
+    assert_same_rows(
+        index.select(columns), query_table(any_dir, dashboard_sql.TILE_COUNTS).select(columns)
+    )
