@@ -106,13 +106,16 @@ def markers(points: DataFrame, selections: DataFrame) -> DataFrame:
     )
 
 
-def facet_options(anomalies: DataFrame) -> DataFrame:
-    """The sorted choices of each facet. ``on_map`` tells whether a mappable anomaly has them."""
+def facet_options(anomalies: DataFrame, drop_blank: bool = True) -> DataFrame:
+    """The sorted choices of each facet. ``on_map`` tells whether a mappable anomaly has them.
+
+    Null is never a choice, and '' is one only without ``drop_blank``.
+    """
     choices = (
         with_position(anomalies)
         .selectExpr(*FACETS, f"{HAS_POSITION} AS located")
         .unpivot("located", list(FACETS), "facet", "choice")
-        .filter("choice != ''")
+        .filter("choice != ''" if drop_blank else "choice IS NOT NULL")
         .groupBy("facet", "choice")
         .agg(F.expr("bool_or(located) AS on_map"))
     )

@@ -3,6 +3,8 @@
 ``shapes`` are boundary features with parsed ``polygons``, as ``with_polygons`` returns them.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,25 @@ def validity_faults(shapes: DataFrame) -> DataFrame:
     )
 
 
+def repaired_features(boundaries: BoundaryMap) -> DataFrame:
+    """Sound geometry, covering the same land, for each feature that has faulty rings.
+
+    ``repaired`` has closed rings that neither cross themselves nor repeat a vertex, and is null
+    for a feature that covers nothing.
+    """
+    faulty = checkpoint(
+        validity_faults(boundaries.features)
+        .filter("fault NOT IN ('no_id', 'repeated_id', 'no_geometry')")
+        .groupBy("feature_no")
+        .agg(F.expr("array_join(sort_array(collect_set(fault)), ',') AS faults"))
+    )
+    chosen = replace(boundaries, features=boundaries.features.join(faulty, "feature_no", "semi"))
+    redrawn = dissolve(chosen, "string(feature_no)").selectExpr(
+        "bigint(region) AS feature_no", "area", "outline AS repaired"
+    )
+    return faulty.join(redrawn, "feature_no", "left").fillna(0.0, ["area"])
+
+
 def feature_overlaps(boundaries: BoundaryMap, min_area: float = 1e-9) -> DataFrame:
     """The pairs of features that share more than ``min_area`` square degrees."""
     villages = boundaries.features.select("feature_no", village_id())

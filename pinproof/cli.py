@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
 
     check = commands.add_parser("ground-check", help="run or resume the whole location check")
     check.add_argument("downloads", help="folder of JSON downloads")
-    check.add_argument("map", help="folder of GeoJSON map files")
+    check.add_argument("map", help="a GeoJSON map file, or a folder of them")
     check.add_argument("output", help="folder for the tables and exports")
     check.add_argument("--lenient", action="store_true", help="go on past unreadable coordinates")
     check.set_defaults(run=_ground_check)

@@ -54,20 +54,11 @@ def with_sequence(
         .groupBy("_group")
         .agg(F.expr("sort_array(collect_list(_order)) AS _cuts"))
     )
-    halvings = ", ".join(str(1 << bit) for bit in reversed(range(cut_count.bit_length())))
-    binary_search = f"""
-        aggregate(array({halvings}), 0, (passed, step) ->
-            IF(get(_cuts, passed + step - 1) <= _order, passed + step, passed))
-    """
     # Both broadcasts are bounded: at most cut_count cuts, which make at most twice as many slices.
-    sliced = (
-        rows.join(F.broadcast(cuts), "_group", "left")
-        .withColumn("_slice", F.expr(f"IF(_cuts IS NULL, -1, {binary_search})"))
-        .drop("_cuts")
-    )
+    cuts = F.broadcast(cuts)
     across = "OVER (PARTITION BY _group ORDER BY _slice)"
     seams = (
-        sliced.filter("_slice >= 0")
+        _with_slice(rows.join(cuts, "_group"), cut_count)
         .groupBy("_group", "_slice")
         .agg(
             F.expr("count(*) AS size"),
@@ -93,8 +84,22 @@ def with_sequence(
             f"coalesce(lag(_carry) {within}, _before) AS previous",
             f"coalesce(lead(_carry) {within}, _after) AS following",
         ]
+    sliced = _with_slice(rows.join(cuts, "_group", "left"), cut_count)
     return (
         join_lookup(sliced, F.broadcast(seams), ["_group", "_slice"])
         .selectExpr("*", *added)
         .drop("_group", "_order", "_carry", "_slice", "_offset", "_total", "_before", "_after")
     )
+
+
+def _with_slice(rows: DataFrame, cut_count: int) -> DataFrame:
+    """Replace ``_cuts`` by ``_slice``, the number of cuts up to the row, found by binary search.
+
+    The steps are plain projections, which compile into the join. A lambda would not, and Spark
+    would then copy the whole array into every row.
+    """
+    rows = rows.selectExpr("*", "0 AS _slice")
+    for step in (1 << bit for bit in reversed(range(cut_count.bit_length()))):
+        advance = f"IF(get(_cuts, _slice + {step - 1}) <= _order, {step}, 0)"
+        rows = rows.selectExpr("* EXCEPT (_slice)", f"_slice + {advance} AS _slice")
+    return rows.drop("_cuts")

@@ -93,6 +93,8 @@ def nearest_candidates(
     matched = [f"{name} AS match_{name}" for name in pool.columns]
     searches = in_space(targets).withColumn("reach", F.lit(side / 2))
     searches = _probing(searches, "{} - reach", "{} + reach", side, *on)
+    # Spark's size estimate overlooks the probes, so it must not choose to broadcast them.
+    searches = searches.hint("merge")
     pool = store(in_space(pool)).table
     pairs = []
     while True:
@@ -188,11 +190,11 @@ def _clump_pairs(
                 )
                 for rows in (homes, probes)
             )
-            keys, homes = ["cube", "signature"], homes.hint("merge")
+            keys.append("signature")
     gap = _length_sql("greatest(0D, a.min_{0} - b.max_{0}, b.min_{0} - a.max_{0})")
     return (
         probes.alias("a")
-        .join(homes.alias("b"), keys)
+        .join(homes.alias("b").hint("merge"), keys)
         .filter(f"a.id < b.id AND {gap} <= {radius_m + _SLACK_M}D AND {alike}")
         .withColumn("settled", F.expr(f"{metres_between_sql('a.', 'b.')} <= {radius_m}D"))
         .filter("settled OR a.size > 1 OR b.size > 1")

@@ -48,7 +48,9 @@ class Sweep(NamedTuple):
 
 def sweep(edges: np.ndarray, owners: np.ndarray, size: float) -> Sweep:
     """Sweep edges (x1, y1, x2, y2; southern end first) that belong to the polygons ``owners``."""
-    rising = edges[:, 1] < edges[:, 3]
+    # In a fixed order, so that a retried task gives the same rows however its input arrives.
+    rising = np.flatnonzero(edges[:, 1] < edges[:, 3])
+    rising = rising[np.lexsort(edges[rising].T)]
     edges = np.vstack([edges[rising], [[0, 0, 0, size], [size, 0, size, size]]])
     owners = np.r_[owners[rising], _FRAME, _FRAME]
     slopes = (edges[:, 2] - edges[:, 0]) / (edges[:, 3] - edges[:, 1])

@@ -17,6 +17,11 @@ def boundary_validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_quality.validity_faults(Dataset(spark, data_dir).shapes())
 
 
+def repair_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sound geometry for the features whose rings are open, degenerate or cross themselves."""
+    return map_quality.repaired_features(Dataset(spark, data_dir).boundaries())
+
+
 def boundary_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbourhoods that overlap, so that points in them count twice."""
     return map_quality.feature_overlaps(Dataset(spark, data_dir).boundaries())

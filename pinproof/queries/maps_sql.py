@@ -20,8 +20,8 @@ UNION SELECT feature_no, 'repeated_vertex' FROM vectors WHERE NOT is_closing AND
 UNION SELECT feature_no, 'short_ring' FROM edges
     GROUP BY feature_no, polygon_no, ring_no HAVING count(DISTINCT [x1, y1]) < 3
 UNION SELECT feature_no, 'self_crossing' FROM crossings
-    WHERE least(along_a, 1 - along_a) * size_a > 1e-9 AND least(along_b,
-        1 - along_b) * size_b > 1e-9
+    WHERE least(along_a, 1 - along_a) * size_a > 1e-9
+        AND least(along_b, 1 - along_b) * size_b > 1e-9
 """
 
 _BORDERS = f"""{COMMON_TABLES}, borders AS (

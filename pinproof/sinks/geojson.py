@@ -41,7 +41,7 @@ def write_features(
     )
     written = Observation()
     lines = rows.select(feature).observe(written, F.expr("count(*) AS features"))
-    with files.temporary_folder(path.rpartition("/")[0], "staging") as staging:
+    with files.temporary_folder(path.rpartition("/")[0]) as staging:
         lines.write.text(f"{staging}/parts", compression="none", lineSep=_SEPARATOR)
         parts = [
             (f"{staging}/parts/{part.base_name}", part.size)

@@ -87,7 +87,7 @@ def _with_file_totals(pieces: DataFrame) -> DataFrame:
         for name, nothing in (("objects", "array()"), ("records", "0"), ("skipped", "0"))
     }
     own = pieces.select("file_name", "modified_at", "piece_no", "objects")
-    return own.join(totals, ["file_name", "piece_no"]).withColumns(voided)
+    return own.join(totals, ["file_name", "piece_no"], "left").withColumns(voided)
 
 
 def file_report(downloads: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content
 _PORTABLE_NAME = re.compile(r"[A-Za-z0-9]([A-Za-z0-9_ .-]*[A-Za-z0-9])?")
 # Starts the percent-encoded form of a name that Spark would skip or a file system would refuse.
 _ENCODED = "%~"
-_UNLIMITED_AGE = "365000d"
+_UNLIMITED_AGE = "3650000d"
 _BYTES_PER_TASK = 128 << 20
 
 
@@ -61,9 +61,11 @@ def read_documents(
     """Read the UTF-8 files in ``folder`` whose name ends in ``suffix``, empty files included.
 
     ``envelope`` and ``by_line`` say where a large file can be cut; see ``cut_files``. As
-    everywhere in Spark, names that start with '_' or '.' are hidden.
+    everywhere in Spark, names that start with '_' or '.' are hidden. ``folder`` may also name a
+    single file.
     """
     folder = files.qualified(spark, folder)
+    parent = folder.rpartition("/")[0] if files.is_file(folder) else folder
     listed = [entry for entry in files.list_files(folder) if entry.base_name.endswith(suffix)]
     visible = [entry for entry in listed if not entry.base_name.startswith(("_", "."))]
     if suffix and (hidden := len(listed) - len(visible)):
@@ -73,7 +75,7 @@ def read_documents(
 
     def described(entries: list[fs.FileInfo]) -> DataFrame:
         rows = [
-            {"path": f"{folder}/{e.base_name}", "modificationTime": e.mtime, "length": e.size}
+            {"path": f"{parent}/{e.base_name}", "modificationTime": e.mtime, "length": e.size}
             for e in entries
         ]
         return spark.createDataFrame(pa.Table.from_pylist(rows))
@@ -86,7 +88,7 @@ def read_documents(
     pieces = None
     if large := [entry for entry in visible if entry.size > PIECE_BYTES]:
         cut = cut_files(described(large), envelope, PIECE_BYTES, tasks, by_line)
-        pieces = _as_text(cut.join(described(large), "path"), is_cut=True)
+        pieces = _as_text(cut, is_cut=True)
     return Documents(_as_text(whole), pieces, tasks)
 
 
@@ -118,7 +120,8 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
             path = f"{folder}/{_portable(name.as_py())}"
             files.write_bytes(path, content.as_buffer())
             if micros.is_valid and (mounted := files.mounted_path(path)):
-                os.utime(mounted, ns=(micros.as_py() * 1000,) * 2)
+                # A stream would pass over a file dated before 1970.
+                os.utime(mounted, ns=(max(micros.as_py(), 0) * 1000,) * 2)
 
     modified = "unix_micros(modified_at)" if "modified_at" in archive.columns else "bigint(NULL)"
     for_each_batch(archive.selectExpr("file_name", "content", f"{modified} AS micros"), write)

@@ -52,10 +52,11 @@ FEATURE_COLLECTION = Envelope(
 def cut_files(
     large: DataFrame, envelope: Envelope, piece_bytes: int, tasks: int, by_line: bool
 ) -> DataFrame:
-    """The ``path``, ``piece_no`` and ``content`` of the pieces of files (``path``, ``length``).
+    """One row per piece of the files (``path``, ``length``, ``modificationTime``).
 
-    A file without the envelope's opening is cut at line ends if ``by_line``, and else left whole.
-    ``mid_lines`` marks the later pieces of such a file, which may happen to start like an array.
+    Adds ``piece_no``, ``content`` and ``mid_lines``. A file without the envelope's opening is cut
+    at line ends if ``by_line``, and else left whole. ``mid_lines`` marks the later pieces of such
+    a file, which may happen to start like an array.
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,11 +67,12 @@ def cut_files(
             yield pa.RecordBatch.from_pylist([row | summary], _RANGES)
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for piece in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+            [row] = piece.to_pylist()
             with files.open_input(row["path"]) as stream:
                 mid_lines = row["piece_no"] > 0 and not _opening(stream, envelope)
-                content = _piece(stream, row.pop("cut"), row.pop("next_cut"), envelope)
-            yield pa.RecordBatch.from_pylist([row | {"mid_lines": mid_lines, "content": content}])
+                content = _piece(stream, row["cut"], row["next_cut"], envelope)
+            yield piece.append_column("mid_lines", [mid_lines]).append_column("content", [content])
 
     earlier = """OVER (PARTITION BY path ORDER BY range_no
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
@@ -87,12 +89,14 @@ def cut_files(
         .union(large.selectExpr("path", "-1L"))
     )
     in_order = "OVER (PARTITION BY path ORDER BY cut)"
-    return (
+    pieces = (
         cuts.selectExpr("*", f"rank() {in_order} - 1L AS piece_no")
         .selectExpr("*", f"lead(cut) {in_order} AS next_cut")
+        .join(large, "path")
         .repartition(tasks)
-        .mapInArrow(load, "path STRING, piece_no BIGINT, mid_lines BOOLEAN, content BINARY")
     )
+    loaded = pieces.selectExpr("*", "false AS mid_lines", "binary('') AS content").schema
+    return pieces.mapInArrow(load, loaded.toNullable())
 
 
 def _opening(stream: pa.NativeFile, envelope: Envelope) -> bytes:

@@ -53,9 +53,13 @@ def make_folder(path: str) -> None:
     system.create_dir(inner, recursive=True)
 
 
-def exists(path: str) -> bool:
+def _info(path: str) -> fs.FileInfo:
     system, inner = _resolve(path)
-    return system.get_file_info(inner).type != fs.FileType.NotFound
+    return system.get_file_info(inner)
+
+
+def exists(path: str) -> bool:
+    return _info(path).type != fs.FileType.NotFound
 
 
 def list_entries(folder: str) -> list[fs.FileInfo]:
@@ -64,8 +68,14 @@ def list_entries(folder: str) -> list[fs.FileInfo]:
     return sorted(system.get_file_info(fs.FileSelector(inner)), key=lambda entry: entry.base_name)
 
 
-def list_files(folder: str) -> list[fs.FileInfo]:
-    return [entry for entry in list_entries(folder) if entry.is_file]
+def is_file(path: str) -> bool:
+    return _info(path).is_file
+
+
+def list_files(path: str) -> list[fs.FileInfo]:
+    """The files directly inside a folder, or else the one file that ``path`` names."""
+    entries = [_info(path)] if is_file(path) else list_entries(path)
+    return [entry for entry in entries if entry.is_file]
 
 
 def open_input(path: str) -> pa.NativeFile:

@@ -48,7 +48,9 @@ class StreamJob(ABC):
             .foreachBatch(self._handle)
             .trigger(**trigger)
         )
-        with session_defaults(self.spark, _STATE_DEFAULTS | MANY_SMALL_FILES):
+        # The first start fixes the number of state partitions for good; by default, one per core.
+        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with session_defaults(self.spark, _STATE_DEFAULTS | MANY_SMALL_FILES | cores):
             return writer.start()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:

@@ -4,17 +4,23 @@ import pytest
 
 from pinproof.session import build_session
 from tests import odd_tables
-from tests.builders import write_tables
+from tests.builders import read_rows, write_tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--empty-tables", action="store_true", help="also run each query without rows")
+    parser.addoption(
+        "--all-tables",
+        action="store_true",
+        help="also run each query on the sample rows alone, the odd rows alone and no rows",
+    )
 
 
 def pytest_generate_tests(metafunc):
     if "any_dir" in metafunc.fixturenames:
-        empty = ["empty_dir"] if metafunc.config.getoption("--empty-tables", False) else []
-        metafunc.parametrize("any_dir", ["data_dir", "odd_dir", *empty], indirect=True)
+        folders = ["mixed_dir"]
+        if metafunc.config.getoption("--all-tables", False):
+            folders += ["data_dir", "odd_dir", "empty_dir"]
+        metafunc.parametrize("any_dir", folders, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +62,13 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
 
 
+@pytest.fixture(scope="session")
+def mixed_dir(tmp_path_factory, data_dir):
+    """The sample tables with the odd rows added."""
+    tables = {name: read_rows(data_dir, name) + rows for name, rows in odd_tables.build().items()}
+    return write_tables(tmp_path_factory.mktemp("mixed"), **tables)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -63,5 +76,4 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def any_dir(request):
-    """The sample tables, small tables full of odd rows and, on request, tables without rows."""
     return request.getfixturevalue(request.param)

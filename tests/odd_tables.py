@@ -1,6 +1,7 @@
 """A data folder in which nearly every row is odd. All names and damage are made up for the tests.
 
 Coordinates are multiples of 1/1024 degree, so points lie exactly on borders and distances tie.
+Rows are numbered from zero downwards, which keeps them apart from the sample rows.
 """
 
 import json
@@ -188,11 +189,11 @@ def build() -> dict[str, list[dict]]:
         {"idsls": "18020010010009", "geometry": '{"type":"Polygon","coordinates":[[[104,'}
     )
     return {
-        "register_records": [_record(rng) | {"record_no": number} for number in range(-5, 495)],
-        "boundary_features": [row | {"feature_no": number} for number, row in enumerate(features)],
+        "register_records": [_record(rng) | {"record_no": -number} for number in range(500)],
+        "boundary_features": [row | {"feature_no": -n} for n, row in enumerate(features)],
         "ground_checks": checks + rng.sample(checks, 60),
         "dashboard_selections": [
-            {"selection_id": number} | {name: rng.choice([None] * 12 + NAMES) for name in FACETS}
+            {"selection_id": -number} | {name: rng.choice([None] * 12 + NAMES) for name in FACETS}
             for number in range(60)
         ],
         "industry_codes": [

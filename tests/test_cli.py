@@ -17,7 +17,7 @@ def test_ground_check_stops_at_bad_coordinates_unless_lenient(tmp_path, capsys):
     boundaries = write_files(
         tmp_path / "map", {"m": collection([{"geometry": polygon(box(0, 0, 2, 2))}])}
     )
-    command = ["ground-check", downloads, boundaries, str(tmp_path / "out")]
+    command = ["ground-check", downloads, f"{boundaries}/m", str(tmp_path / "out")]
     with pytest.raises(SystemExit, match="5,5.*--lenient"):
         cli.main(command)
     cli.main([*command, "--lenient"])

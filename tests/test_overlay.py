@@ -7,10 +7,10 @@ from itertools import combinations
 
 import pytest
 
-from pinproof.queries import maps
+from pinproof.queries import maps, maps_sql
 from tests import brute_force
 from tests.builders import box, multipolygon, polygon, read_rows, write_tables
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, query_table
 
 
 def placed(ring, unit):
@@ -98,6 +98,25 @@ def test_gaps(spark, overlaid):
     )
 
 
+def assert_outlines(members, area, outline):
+    """The outline covers once what the members cover, up to a hair along its border."""
+    polygons = brute_force.polygons_of(outline)
+    parts = {("part", number): polygon(*rings) for number, rings in enumerate(polygons)}
+    pieces = [piece for slab in brute_force.exact_overlay(members | parts) for piece in slab]
+    covered = sum(piece.area for piece in pieces if piece.cover & members.keys())
+    misdrawn = sum(
+        piece.area
+        for piece in pieces
+        if len(piece.cover & parts.keys()) != bool(piece.cover & members.keys())
+    )
+    edges = [frozenset(edge) for rings in polygons for edge in brute_force.edges_of(rings)]
+    perimeter = sum(math.dist(*edge) for edge in edges if len(edge) == 2)
+    assert (outline is None) == (covered == 0)
+    assert abs(area - covered) <= perimeter * 1e-11 and misdrawn <= perimeter * 1e-11
+    assert all(ring[0] == ring[-1] and len(ring) >= 4 for rings in polygons for ring in rings)
+    assert all(count == 1 for edge, count in Counter(edges).items() if len(edge) == 2)
+
+
 def test_village_outlines(spark, overlaid):
     folder, villages, geometries, _ = overlaid
     outlines = maps.dissolve_villages(spark, folder).collect()
@@ -105,21 +124,20 @@ def test_village_outlines(spark, overlaid):
     assert_same_rows((row[:2] for row in outlines), sizes.items())
     for village, _, area, outline in outlines:
         members = {number: geometries[number] for number in villages if villages[number] == village}
-        polygons = brute_force.polygons_of(outline)
-        parts = {("part", number): polygon(*rings) for number, rings in enumerate(polygons)}
-        pieces = [piece for slab in brute_force.exact_overlay(members | parts) for piece in slab]
-        covered = sum(piece.area for piece in pieces if piece.cover & members.keys())
-        misdrawn = sum(
-            piece.area
-            for piece in pieces
-            if len(piece.cover & parts.keys()) != bool(piece.cover & members.keys())
-        )
-        edges = [frozenset(edge) for rings in polygons for edge in brute_force.edges_of(rings)]
-        perimeter = sum(math.dist(*edge) for edge in edges if len(edge) == 2)
-        assert (outline is None) == (covered == 0)
-        assert abs(area - covered) <= perimeter * 1e-11 and misdrawn <= perimeter * 1e-11
-        assert all(ring[0] == ring[-1] and len(ring) >= 4 for rings in polygons for ring in rings)
-        assert all(count == 1 for edge, count in Counter(edges).items() if len(edge) == 2)
+        assert_outlines(members, area, outline)
+
+
+def test_repaired_features_cover_the_same_land_and_pass_the_audit(spark, any_dir, tmp_path):
+    ring_faults = f"""SELECT feature_no, string_agg(fault, ',' ORDER BY fault)
+                      FROM ({maps_sql.VALIDITY_FAULTS})
+                      WHERE fault NOT IN ('no_id', 'repeated_id', 'no_geometry') GROUP BY ALL"""
+    geometries = {r["feature_no"]: r["geometry"] for r in read_rows(any_dir, "boundary_features")}
+    repairs = maps.repair_boundaries(spark, any_dir).collect()
+    assert_same_rows((row[:2] for row in repairs), query_table(any_dir, ring_faults))
+    for feature_no, _, area, repaired in repairs:
+        assert_outlines({feature_no: geometries[feature_no]}, area, repaired)
+    features = [{"feature_no": row.feature_no, "geometry": row.repaired} for row in repairs]
+    assert not query_table(write_tables(tmp_path, boundary_features=features), ring_faults)
 
 
 def test_inner_borders_vanish_even_without_common_vertices(spark, tmp_path):

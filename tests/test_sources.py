@@ -23,13 +23,15 @@ from tests import brute_force
 from tests.builders import box, collection, frame, polygon, read_rows, write_files
 from tests.compare import assert_same_rows
 
-VALUES = [
-    *("1", "1.0", "0.50", "-0", "1E+2", "12345678901234567890123", "true", "false", "null"),
-    *('"01"', '""', '" é😀 "', r'"a\"1,"', r'"{}"', r'"\\"', '"{}"', '"[1]"', '"true"', '"-1]"'),
-    *('"\ufdd0"', '"\ufdd01\ufdd0"', '[ 1.10, "a],{b", "{", null ]', '{"idsbr": 2e0, "{": [true]}', "{}"),
-    '["\ufdd0", "a\\"\ufdd01\ufdd0"]',
+MARK = "\ufdd0"
+SCALARS = ["1", "1.0", "0.50", "-0", "1E+2", "12345678901234567890123", "true", "false", "null"]
+STRINGS = ["01", "", " é😀 ", r"a\"1,", r"\u007b}", r"\\", "{}", "[1]", "true", "-1]", MARK * 2]
+NESTED = ['[ 1.10, "a],{b", "{", null ]', '{"idsbr": 2e0, "{": [true]}', "{}"]
+LOOK_ALIKES = [f'"{MARK}"', f'"{MARK}1{MARK}"', rf'["{MARK}", "a\"{MARK}1{MARK}"]']
+VALUES = [*SCALARS, *(f'"{text}"' for text in STRINGS), *NESTED, *LOOK_ALIKES]
+DAMAGE = [
+    ",", "]", "}", '"', "'", "0", "x", "\t", "NaN", "[]", "{}", "\n", f',"{MARK}"]', "//", "+", "."
 ]
-DAMAGE = [",", "]", "}", '"', "'", "0", "x", "\t", "NaN", "[]", "{}", "\n", ',"\ufdd0"]', "//", "+", "."]
 
 
 def random_download(rng):
