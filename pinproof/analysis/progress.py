@@ -130,9 +130,10 @@ def visit_sketches(register: DataFrame, checks: DataFrame, precision: int = 14)
     At the default precision a sketch takes at most 16 KB and errs by about 0.8%.
     """
     visits = checks.dropna(subset=["idsbr", "checked_at"]).selectExpr("idsbr", _CHECK_DATE)
+    regencies = current_records(register).select("idsbr", "kdkab")
     # The sketch would pass over the id '', so it is fed hashes.
     return (
-        join_lookup(visits, current_records(register).select("idsbr", "kdkab"), ["idsbr"])
+        join_lookup(visits.distinct(), regencies, ["idsbr"])
         .groupBy("kdkab", "check_date")
         .agg(F.expr(f"hll_sketch_agg(xxhash64(idsbr), {precision}) AS sketch"))
     )

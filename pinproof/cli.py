@@ -54,8 +54,8 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list_queries(_: argparse.Namespace) -> None:
-    for name, query in available_queries().items():
-        print(f"{name:<27} {inspect.getdoc(query)}")
+    summaries = {name: inspect.getdoc(query) for name, query in available_queries().items()}
+    print("".join(f"{name:<27} {summary}\n" for name, summary in summaries.items()), end="")
 
 
 def _parser() -> argparse.ArgumentParser:
