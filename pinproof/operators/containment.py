@@ -20,6 +20,7 @@ from pinproof.functions.geometry import (
     parse_polygons,
     vertex_count_sql,
 )
+from pinproof.functions.sql import let_sql
 from pinproof.operators.relational import join_lookup
 from pinproof.storage.scratch import checkpoint, store
 
@@ -30,8 +31,9 @@ _GRID_LIMIT = 256
 _SMALLEST_POLYGON = 1e-5
 # A cell with more features than this is divided further, if they are small enough to gain by it.
 _CROWD = 64
-_BYTES_PER_EDGE = 48
-_BYTES_PER_PART = 160
+_EDGES_PER_RUN = 32
+_BYTES_PER_EDGE = 52
+_BYTES_PER_PART = 240
 # The bound on a grid's size is about four times its real size.
 _MAX_BROADCAST_BOUND = 256 << 20
 
@@ -155,12 +157,13 @@ class BoundaryMap:
         grid, same_place = self._grid(points, columns), _same_cell_sql(self.cell_size)
         if self.divided_cells is not None:
             points, grid, same_place = self._divided(points, grid)
+        level_runs = "filter(part.runs, run -> run.south <= lat AND lat <= run.north)"
         contained = f"""
             exists(parts, part -> lon > part.box.west AND lon < part.box.east
                 AND lat > part.box.south AND lat < part.box.north
-                AND {encloses_sql("part.edges", "lon", "lat")})
+                AND {encloses_sql(f"flatten({level_runs}.edges)", "lon", "lat")})
         """
-        grid = grid.hint("broadcast" if self._is_small() else "merge")
+        grid = _in_runs(grid).hint("broadcast" if self._is_small() else "merge")
         return (
             points.join(grid, F.expr(f"{same_place} AND {contained}"), how)
             .withColumn("inside", F.expr("cell_x IS NOT NULL"))
@@ -255,6 +258,18 @@ class BoundaryMap:
         return points, grid.drop("divisions"), same_place
 
 
+def _in_runs(grid: DataFrame) -> DataFrame:
+    """Group each part's edges into ``runs``, so that a point skips most of a detailed ring."""
+    run = let_sql(
+        "es",
+        f"slice(part.edges, start, {_EDGES_PER_RUN})",
+        "struct(array_min(es.y1) AS south, array_max(es.y2) AS north, es AS edges)",
+    )
+    starts = f"sequence(1, greatest(size(part.edges), 1), {_EDGES_PER_RUN})"
+    part = f"struct(part.box AS box, transform({starts}, start -> {run}) AS runs)"
+    return grid.withColumn("parts", F.expr(f"transform(parts, part -> {part})"))
+
+
 def _widest_sql(boxes: str) -> str:
     return f"array_max(transform({boxes}, b -> greatest(b.east - b.west, b.north - b.south)))"
 

@@ -1,5 +1,7 @@
 """The tables of a data folder, each stored as ``<name>.parquet``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,3 +69,11 @@ class Dataset:
         folder = scratch.new_folder(self.spark)
         unpack_files(spread(self.table(name)), folder)
         return folder
+
+    @contextmanager
+    def briefly_unpacked(self, *names: str) -> Iterator[list[str]]:
+        """Such folders for a ``with`` block, for jobs that are done with them when they return."""
+        with scratch.work_folder(self.spark) as parent:
+            for name in names:
+                unpack_files(spread(self.table(name)), f"{parent}/{name}")
+            yield [f"{parent}/{name}" for name in names]

@@ -12,7 +12,8 @@ from pinproof.storage import scratch
 def split_register_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one workbook of all listed records per regency, and count what each one holds."""
     folder = scratch.new_folder(spark)
-    split = split_register(spark, Dataset(spark, data_dir).unpacked("listing_files"), folder)
+    with Dataset(spark, data_dir).briefly_unpacked("listing_files") as [listings]:
+        split = split_register(spark, listings, folder)
     contents = (
         read_workbooks(spark, folder, [CODE_HEADER])
         .groupBy("file_name")
@@ -28,5 +29,5 @@ def split_register_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listing files as one typed table, and describe its columns."""
-    listings = Dataset(spark, data_dir).unpacked("listing_files")
-    return merge_listings(spark, listings, f"{scratch.new_folder(spark)}/listings.parquet")
+    with Dataset(spark, data_dir).briefly_unpacked("listing_files") as [listings]:
+        return merge_listings(spark, listings, f"{scratch.new_folder(spark)}/listings.parquet")

@@ -32,9 +32,8 @@ def _read_back(spark: SparkSession, stages: dict[str, FinishedStage]) -> dict[st
 
 def ground_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole check on the raw files, and reconcile its outputs per regency and flag."""
-    data = Dataset(spark, data_dir)
-    inputs = data.unpacked("register_files"), data.unpacked("boundary_files")
-    outputs = _read_back(spark, run_ground_check(spark, *inputs, scratch.new_folder(spark)))
+    with Dataset(spark, data_dir).briefly_unpacked("register_files", "boundary_files") as inputs:
+        outputs = _read_back(spark, run_ground_check(spark, *inputs, scratch.new_folder(spark)))
     counts = {"flag": "flagged_rows", "workbooks": "workbook_rows", "geojson": "map_points"}
     rows = (outputs[stage].selectExpr("kdkab", FLAG, f"'{stage}' AS stage") for stage in counts)
     return (
@@ -55,12 +54,11 @@ def resume_ground_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
         if stage == "workbooks":
             raise _Cancelled(message)
 
-    data = Dataset(spark, data_dir)
-    inputs = data.unpacked("register_files"), data.unpacked("boundary_files")
-    folders = *inputs, scratch.new_folder(spark)
-    with suppress(_Cancelled):
-        run_ground_check(spark, *folders, on_progress=cancel_in_workbooks)
-    stages = run_ground_check(spark, *folders)
+    output = scratch.new_folder(spark)
+    with Dataset(spark, data_dir).briefly_unpacked("register_files", "boundary_files") as inputs:
+        with suppress(_Cancelled):
+            run_ground_check(spark, *inputs, output, on_progress=cancel_in_workbooks)
+        stages = run_ground_check(spark, *inputs, output)
     summaries = (
         rows.selectExpr(
             f"{number} AS stage_no",
@@ -75,9 +73,9 @@ def resume_ground_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all JSON downloads, as stored in the clean table."""
-    downloads = Dataset(spark, data_dir).unpacked("register_files")
     clean = f"{scratch.new_folder(spark)}/clean.parquet"
-    return extract_downloads(spark, downloads, clean, with_origin=True).table
+    with Dataset(spark, data_dir).briefly_unpacked("register_files") as [downloads]:
+        return extract_downloads(spark, downloads, clean, with_origin=True).table
 
 
 def rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +85,9 @@ def rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_boundary_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the features of the GeoJSON map files as a table, and list their ids and extents."""
-    features = read_boundaries(spark, Dataset(spark, data_dir).unpacked("boundary_files"))
-    return scratch.store(with_shape_facts(features)).table.select(
+    with Dataset(spark, data_dir).briefly_unpacked("boundary_files") as [folder]:
+        features = scratch.store(with_shape_facts(read_boundaries(spark, folder))).table
+    return features.select(
         *("file_name", "feature_pos", "idsls", "iddesa", *AREA_NAMES),
         *("geometry_type", "polygons", "holes", "vertices", "west", "south", "east", "north"),
     )

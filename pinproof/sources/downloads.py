@@ -14,7 +14,7 @@ from pinproof.functions.json_text import (
     plain_text_sql,
     single_value_sql,
 )
-from pinproof.sources.folders import read_documents
+from pinproof.sources.folders import Documents, read_documents
 from pinproof.storage.scratch import checkpoint
 from pinproof.vocabulary import REGISTER_COLUMNS
 
@@ -25,12 +25,16 @@ IS_DAMAGED = "(layout = 'broken_array' OR skipped > 0)"
 
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The downloads in ``folder``, as ``split_downloads`` returns them.
+    """The downloads in ``folder``, as ``parse_downloads`` returns them."""
+    return parse_downloads(read_documents(spark, folder, DOWNLOAD_SUFFIX, by_line=True))
+
+
+def parse_downloads(documents: Documents) -> DataFrame:
+    """One row per file, as ``split_downloads`` gives it.
 
     A large file takes one row per piece. Each has its own ``objects`` and ``records_before``,
     and the layout and counts of the whole file.
     """
-    documents = read_documents(spark, folder, DOWNLOAD_SUFFIX, by_line=True)
     downloads = split_downloads(documents.whole)
     if documents.pieces is None:
         return downloads

@@ -3,6 +3,7 @@
 import logging
 import os
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -70,8 +71,7 @@ def read_documents(
     visible = [entry for entry in listed if not entry.base_name.startswith(("_", "."))]
     if suffix and (hidden := len(listed) - len(visible)):
         log.warning("%d hidden %s files in %s are not read", hidden, suffix, folder)
-    total_bytes = sum(entry.size for entry in visible)
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
+    tasks = _tasks_for(spark, sum(entry.size for entry in visible))
 
     def described(entries: list[fs.FileInfo]) -> DataFrame:
         rows = [
@@ -92,10 +92,10 @@ def read_documents(
     return Documents(_as_text(whole), pieces, tasks)
 
 
-def watch_text_files(
+def watch_files(
     spark: SparkSession, folder: str, suffix: str = "", files_per_batch: int = 100_000
 ) -> DataFrame:
-    """A stream of the non-empty files that land in ``folder``, however old their timestamps."""
+    """A stream that names the non-empty files that land in ``folder``, however old they look."""
     arriving = spark.readStream.load(
         files.qualified(spark, folder),
         "binaryFile",
@@ -104,7 +104,31 @@ def watch_text_files(
         maxFileAge=_UNLIMITED_AGE,
         maxFilesPerTrigger=files_per_batch,
     )
-    return _as_text(arriving)
+    return arriving.drop("content")
+
+
+def load_documents(
+    arrived: DataFrame, envelope: Envelope = ARRAY, by_line: bool = False
+) -> Documents:
+    """Like ``read_documents``, for the files that one batch of ``watch_files`` names."""
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+            with files.open_input(file["path"][0].as_py()) as stream:
+                yield file.append_column("content", [stream.read()])
+
+    total_bytes, largest = arrived.selectExpr("sum(length)", "max(length)").fillna(0).first()
+    tasks = _tasks_for(arrived.sparkSession, total_bytes)
+    small = arrived.filter(f"length <= {PIECE_BYTES}L").repartition(tasks)
+    pieces = None
+    if largest > PIECE_BYTES:
+        large = arrived.filter(f"length > {PIECE_BYTES}L")
+        pieces = _as_text(cut_files(large, envelope, PIECE_BYTES, tasks, by_line), is_cut=True)
+    return Documents(_as_text(small.mapInArrow(load, _FILE_SCHEMA)), pieces, tasks)
+
+
+def _tasks_for(spark: SparkSession, total_bytes: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
 
 
 def unpack_files(archive: DataFrame, folder: str) -> None:

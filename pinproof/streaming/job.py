@@ -26,9 +26,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = files.qualified(spark, folder)
 
-    @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""
+        return stream
 
     @abstractmethod
     def write(self, batch: DataFrame, batch_id: int) -> None:

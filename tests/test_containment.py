@@ -1,3 +1,5 @@
+import cmath
+import math
 import random
 
 import pytest
@@ -46,6 +48,15 @@ def test_join_is_exact_for_any_grid_and_strategy(spark, cell_size, broadcast_thr
         assert_same_rows(located, expected_matches(geometries, POINTS))
 
 
+def test_a_ring_with_thousands_of_vertices(spark):
+    rng = random.Random(5)
+    spikes = (cmath.rect(rng.uniform(2, 7), step * math.tau / 2000) for step in range(2000))
+    geometries = [polygon([[spike.real, spike.imag] for spike in spikes])]
+    points = frame(spark, "lon DOUBLE, lat DOUBLE", POINTS)
+    located = map_of(spark, geometries).locate(points, "feature_no")
+    assert_same_rows(located, expected_matches(geometries, POINTS))
+
+
 def test_a_wild_vertex_does_not_blow_up_the_grid(spark):
     geometries = [polygon(box(x / 100, 0, (x + 1) / 100, 0.01)) for x in range(20)]
     geometries.append(polygon([[0, 0], [1e9, 1], [0, 2]]))

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from pinproof.queries import streams, streams_sql
 from pinproof.queries.dataset import Dataset
+from pinproof.sources import folders
 from pinproof.storage.tables import KeyedTable
 from pinproof.streaming import checks
 from pinproof.streaming.ingest import DownloadIngest, watch_downloads
@@ -61,7 +62,8 @@ def test_shuffled_batches_and_a_replay_change_nothing(
     assert_same_rows(job.result().select(expected.column_names), expected)
 
 
-def test_ingest_equals_the_batch_extract(spark, any_dir):
+def test_ingest_equals_the_batch_extract(spark, any_dir, monkeypatch):
+    monkeypatch.setattr(folders, "PIECE_BYTES", 20_000)
     result = streams.stream_ingest_files(spark, any_dir)
     records = brute_force.download_records(read_rows(any_dir, "register_files"))
     assert_same_rows(result, ([record[name] for name in result.columns] for record in records))
