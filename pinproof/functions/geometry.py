@@ -98,6 +98,18 @@ def without_repeats_sql(ring: str) -> str:
     return let_sql("vs", distinct, f"IF({is_closed}, slice(vs, 1, size(vs) - 1), vs)")
 
 
+def span_between_sql(edges: str, low_y: str, high_y: str) -> str:
+    """How far the edges reach, ``struct<west, east>``, between two level lines."""
+
+    def x_at(y: str, if_level: int) -> str:
+        share = f"IF(e.y1 = e.y2, {if_level}, ({y} - e.y1) / (e.y2 - e.y1))"
+        return f"e.x1 + least(1D, greatest(0D, {share})) * (e.x2 - e.x1)"
+
+    within = f"filter({edges}, e -> e.y2 >= {low_y} AND e.y1 <= {high_y})"
+    ends = f"flatten(transform({within}, e -> array({x_at(low_y, 0)}, {x_at(high_y, 1)})))"
+    return let_sql("xs", ends, "named_struct('west', array_min(xs), 'east', array_max(xs))")
+
+
 def encloses_sql(edges: str, x: str, y: str) -> str:
     """Whether the point is inside the edges by the even-odd rule, and on none of them.
 

@@ -18,6 +18,7 @@ from pinproof.functions.geometry import (
     encloses_sql,
     extent_sql,
     parse_polygons,
+    span_between_sql,
     vertex_count_sql,
 )
 from pinproof.functions.sql import let_sql
@@ -58,32 +59,40 @@ def _same_cell_sql(size: float) -> str:
 
 
 def cover_cells(features: DataFrame, size: float, margin: float = 0.0) -> DataFrame:
-    """One row per feature and grid cell within ``margin`` of the box of one of its polygons.
+    """One row per feature and grid cell that one of its polygons may come within ``margin`` of.
 
-    ``parts`` holds those polygons as ``struct<box, edges>``, with only the edges that reach the
-    cell's row: no other edge can cross a level ray from a point in the cell.
+    ``parts`` holds those polygons as ``struct<box, span, edges>``, with only the edges that reach
+    the cell's row: no other edge can cross a level ray from a point in the cell.
     """
 
-    def span(low: str, high: str) -> tuple[str, str]:
+    def cell_range(low: str, high: str) -> tuple[str, str]:
         return _cell_sql(f"{low} - {margin}D", size), _cell_sql(f"{high} + {margin}D", size)
 
     def cells(low: str, high: str) -> str:
-        ranges = "transform(parts, part -> sequence({}, {}))".format(*span(low, high))
+        ranges = "transform(parts, part -> sequence({}, {}))".format(*cell_range(low, high))
         return f"explode(array_distinct(flatten({ranges})))"
 
     def reaches(cell: str, low: str, high: str) -> str:
-        first, last = span(low, high)
+        first, last = cell_range(low, high)
         return f"{first} <= {cell} AND {cell} <= {last}"
 
     columns = [name for name in features.columns if name != "polygons"]
-    across, upwards = ("part.box.west", "part.box.east"), ("part.box.south", "part.box.north")
+    across, upwards = ("part.span.west", "part.span.east"), ("part.box.south", "part.box.north")
     whole_parts = f"""
         transform(filter(polygons, polygon -> exists(polygon, ring -> size(ring) > 0)), polygon ->
             named_struct('box', {extent_sql("flatten(polygon)")}, 'edges', {edges_sql("polygon")}))
     """
+    # A long, slanting polygon fills little of its box, so it is measured again in each row.
+    low, high = f"(cell_y - 0.01D) * {size}D - {margin}D", f"(cell_y + 1.01D) * {size}D + {margin}D"
+    row_span = f"""
+        IF(part.box.east - part.box.west > {4 * size}D
+               AND {low} > -{_GRID_LIMIT} AND {high} < {_GRID_LIMIT},
+           {span_between_sql("part.edges", low, high)}, struct(part.box.west, part.box.east))
+    """
     parts_in_row = f"""
         transform(filter(parts, part -> {reaches("cell_y", *upwards)}), part -> named_struct(
-            'box', part.box, 'edges', filter(part.edges, e -> {reaches("cell_y", "e.y1", "e.y2")})))
+            'box', part.box, 'span', {row_span},
+            'edges', filter(part.edges, e -> {reaches("cell_y", "e.y1", "e.y2")})))
     """
     parts_in_cell = f"filter(parts, part -> {reaches('cell_x', *across)})"
     return (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pinproof.functions.coordinates import mercator_x_sql, mercator_y_sql
-from pinproof.functions.geometry import extent_sql, without_repeats_sql
+from pinproof.functions.geometry import edges_sql, extent_sql, span_between_sql, without_repeats_sql
 from pinproof.sinks.tile_format import BUFFER, EXTENT, POINT, POLYGON, encode_geometry, encode_layer
 from pinproof.storage import files
 from pinproof.storage.scratch import store
@@ -37,6 +37,12 @@ def _projected_sql(lon: str, lat: str, step: str = "1") -> str:
     return f"named_struct('x', {x}, 'y', {y})"
 
 
+def _tiles_sql(low: str, high: str) -> str:
+    first = f"greatest(int(({low} - {BUFFER}) DIV {EXTENT}), 0)"
+    last = f"least(int(({high} + {BUFFER}) DIV {EXTENT}), shiftleft(1, zoom) - 1)"
+    return f"explode(sequence({first}, {last}))"
+
+
 def _properties_sql(names: Sequence[str]) -> str:
     entries = ", ".join(f"'{name}', string({name})" for name in names)
     return f"map({entries}) AS properties"
@@ -48,16 +54,19 @@ def polygon_layer(
     """Tile features for ``polygons``. One too small to be seen at a zoom level is left out."""
     projected = f"transform(polygon, ring -> transform(ring, v -> {_projected_sql('v.x', 'v.y')}))"
     rings = f"transform({projected}, ring -> {without_repeats_sql('ring')})"
+    # A long, slanting polygon fills little of its box, so it is measured again in each tile row.
+    row = f"(tile_y * {EXTENT}D - {BUFFER})", f"((tile_y + 1) * {EXTENT}D + {BUFFER})"
+    span = f"""IF(box.east - box.west > {EXTENT}, {span_between_sql(edges_sql("rings"), *row)},
+                  named_struct('west', double(box.west), 'east', double(box.east)))"""
     placed = (
         shapes.selectExpr(_properties_sql(properties), "explode_outer(polygons) AS polygon")
         .selectExpr("*", f"explode(sequence({zooms[0]}, {zooms[-1]})) AS zoom")
         .selectExpr("*", f"explode(filter(array({rings}), r -> size(get(r, 0)) >= 3)) AS rings")
         .selectExpr("*", f"{extent_sql('rings[0]')} AS box")
+        .selectExpr("*", f"{_tiles_sql('box.south', 'box.north')} AS tile_y")
+        .selectExpr("*", f"{span} AS span")
+        .selectExpr("*", f"{_tiles_sql('floor(span.west)', 'ceil(span.east)')} AS tile_x")
     )
-    for name, low, high in (("tile_x", "west", "east"), ("tile_y", "south", "north")):
-        first = f"greatest(int((box.{low} - {BUFFER}) DIV {EXTENT}), 0)"
-        last = f"least(int((box.{high} + {BUFFER}) DIV {EXTENT}), shiftleft(1, zoom) - 1)"
-        placed = placed.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
     return placed.selectExpr(
         *_TILE, f"'{layer}' AS layer", f"{POLYGON} AS kind", "properties", "0L AS points", "rings"
     )

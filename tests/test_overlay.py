@@ -53,6 +53,7 @@ MAPS = {
     "decimal tangle": tangle(1, 0.001),
     "tangle on tile borders": tangle(2, 1 / 512),
     "atoll": atoll(),
+    "atoll with a stray vertex": [*atoll(), polygon(placed([[1, 0], [140, 90], [0, 2]], 0.001))],
 }
 
 
