@@ -109,6 +109,7 @@ def anomaly_rows(register: DataFrame, boundaries: BoundaryMap) -> DataFrame:
 
 
 def only_anomalies(flagged: DataFrame) -> DataFrame:
+    """The rows that are outside the map or invalid."""
     return flagged.filter(IS_ANOMALY)
 
 

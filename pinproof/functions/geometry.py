@@ -16,6 +16,7 @@ _POLYGON_JSON = "ARRAY<ARRAY<ARRAY<DOUBLE>>>"
 
 
 def geometry_type_sql(geometry: str) -> str:
+    """The type of GeoJSON text, as it is written."""
     return f"get_json_object({geometry}, '$.type')"
 
 
@@ -61,6 +62,7 @@ def point_json(lon: str = "lon", lat: str = "lat") -> Column:
 
 
 def vertex_count_sql(polygons: str) -> str:
+    """The number of vertices, closing and repeated ones included."""
     return f"aggregate(flatten({polygons}), 0L, (total, ring) -> total + size(ring))"
 
 

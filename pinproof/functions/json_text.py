@@ -61,6 +61,7 @@ def single_value_sql(text: str) -> str:
 
 
 def is_object_sql(marked: str) -> str:
+    """Whether a marked value is an object; never null."""
     return f"coalesce(startswith({marked}, '{{'), false)"
 
 

@@ -10,12 +10,15 @@ def period_sql(moment: str, seconds: int) -> str:
 
 
 def utc_date_sql(moment: str) -> str:
+    """The date of a moment in UTC."""
     return f"date_from_unix_date(int({period_sql(moment, 86_400)}))"
 
 
 def utc_hour_sql(moment: str) -> str:
+    """The start of the UTC hour that holds the moment."""
     return f"timestamp_seconds({period_sql(moment, 3_600)} * 3600)"
 
 
 def seconds_between_sql(earlier: str, later: str) -> str:
+    """The seconds from one moment to another, with their fraction."""
     return f"((unix_micros({later}) - unix_micros({earlier})) / {_MICROS}D)"

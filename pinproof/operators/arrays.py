@@ -28,4 +28,5 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 
 
 def run_ends(*keys: np.ndarray) -> np.ndarray:
+    """A mask of the places where such a run ends."""
     return np.roll(run_starts(*keys), -1)

@@ -112,6 +112,7 @@ class _Attempt:
         self._save(_LEDGER)
 
     def run(self, stage: str, inputs: object, work: Callable[[str], int]) -> FinishedStage:
+        """Have ``work`` write the stage to a path and count its rows, unless it is up to date."""
         fingerprint = hashlib.sha256(repr(inputs).encode()).hexdigest()
         earlier = self._finished.get(stage)
         if earlier and earlier.inputs == fingerprint and files.exists(earlier.path):
@@ -131,6 +132,7 @@ class _Attempt:
         return self._finished[stage]
 
     def publish(self) -> dict[str, FinishedStage]:
+        """Make the finished stages the current outputs, in one step."""
         self._save(_PUBLISHED)
         return {stage: self._finished[stage] for stage in STAGE_OUTPUTS}
 

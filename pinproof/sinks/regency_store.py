@@ -35,6 +35,7 @@ def replace_regencies(rows: DataFrame, folder: str) -> None:
 
 
 def read_all_regencies(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of all regencies. The schema is needed because an empty store has no file."""
     return spark.read.schema(f"{schema}, {_FOLDER} STRING").parquet(folder).drop(_FOLDER)
 
 

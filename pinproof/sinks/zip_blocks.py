@@ -24,6 +24,7 @@ class Block(NamedTuple):
 
 
 def deflate(raw: bytes) -> Block:
+    """Compress bytes so that further blocks can follow them in one entry."""
     compressor = zlib.compressobj(level=3, wbits=-zlib.MAX_WBITS)
     data = compressor.compress(raw) + compressor.flush(zlib.Z_FULL_FLUSH)
     return Block(data, len(raw), zlib.crc32(raw))
@@ -46,6 +47,7 @@ class ZipAssembler:
         self._directory: list[bytes] = []
 
     def add(self, name: str, blocks: Iterable[Block]) -> None:
+        """Write one entry whose content is the blocks in order."""
         write, label, offset = self._stream.write, name.encode(), self._stream.tell()
         write(struct.pack("<4sH8s12x2H", b"PK\3\4", 20, _ENTRY_SETTINGS, len(label), 0) + label)
         crc, size, packed = 0, 0, len(_END_OF_STREAM)
@@ -64,6 +66,7 @@ class ZipAssembler:
         self._directory.append(header + measures + label + extra)
 
     def finish(self) -> None:
+        """Write the directory that ends the archive."""
         write, start, count = self._stream.write, self._stream.tell(), len(self._directory)
         directory = b"".join(self._directory)
         size = len(directory)

@@ -38,6 +38,7 @@ class Documents(NamedTuple):
     tasks: int
 
     def all(self) -> DataFrame:
+        """Whole files and pieces together."""
         return self.whole if self.pieces is None else self.whole.unionByName(self.pieces)
 
 

@@ -41,6 +41,7 @@ class Listings:
         return f"value_{list(self.types).index(key)}" if key in self.types else "string(NULL)"
 
     def typed_sql(self, key: str) -> str:
+        """The key's value in ``records``, in the type of its column."""
         return f"CAST({self.text_sql(key)} AS {self.types[key]})"
 
     def table(self) -> DataFrame:

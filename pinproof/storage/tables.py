@@ -68,9 +68,11 @@ class AppendTable:
         self._batches = _NumberedFolders(spark, folder, "_batch")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, unless an earlier attempt has already completed it."""
         self._batches.write(rows, batch_id)
 
     def batch_ids(self, before: int | None = None) -> list[int]:
+        """The complete batches in order, or only those before the batch ``before``."""
         return [number for number in self._batches.complete() if before is None or number < before]
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
