@@ -49,7 +49,8 @@ def screen_locations(
     """Whether each check lies on the map, which may be wrong within ``tolerance`` of a border."""
     points = with_position(checks).filter(HAS_POSITION).select("check_id", "lon", "lat")
     return (
-        boundaries.coarsened(tolerance)
+        boundaries.merging_copies("feature_no")
+        .coarsened(tolerance)
         .locate(points, "feature_no")
         .groupBy("check_id")
         .agg(F.expr("bool_or(inside) AS inside"), F.expr("min(feature_no) AS feature_no"))

@@ -55,11 +55,13 @@ def checked_points(register: DataFrame, *columns: str) -> DataFrame:
 
 def verdict_counts(register: DataFrame, boundaries: BoundaryMap) -> DataFrame:
     """The numbers of ``inside_verdicts`` and ``outside_verdicts`` of each id that has any."""
+    points = checked_points(register.filter("idsbr IS NOT NULL"), "idsbr")
     return (
-        boundaries.locate(checked_points(register.filter("idsbr IS NOT NULL"), "idsbr"))
+        boundaries.merging_copies()
+        .locate(points, "copies")
         .groupBy("idsbr")
         .agg(
-            F.expr("count_if(inside) AS inside_verdicts"),
+            F.expr("coalesce(sum(copies), 0) AS inside_verdicts"),
             F.expr("count_if(NOT inside) AS outside_verdicts"),
         )
     )

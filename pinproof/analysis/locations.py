@@ -11,6 +11,7 @@ from pinproof.functions.coordinates import (
     with_position,
     with_registered_position,
 )
+from pinproof.functions.geometry import SHAPE_DIGEST
 from pinproof.functions.text import area_code_sql
 from pinproof.operators.containment import BoundaryMap
 from pinproof.operators.ordering import first_per_group
@@ -45,6 +46,7 @@ def declared_areas(register: DataFrame, boundaries: BoundaryMap, *carry: str) ->
     levels = f"CASE WHEN idsls IS NULL THEN -1 {' '.join(differs)} ELSE 3 END"
     agreement = "elt(levels + 2, 'outside', 'other_regency', 'regency', 'district', 'village')"
     points = checked_points(register, "record_no", *AREA_CODES, *carry)
+    boundaries = boundaries.merging_copies("idsls", apart=[area_code_sql("iddesa")])
     located = boundaries.locate(points, "idsls").withColumn("levels", F.expr(levels))
     return (
         first_per_group(located, ["record_no"], "levels DESC, idsls")
@@ -76,6 +78,7 @@ def _uncontained(points: DataFrame, boundaries: BoundaryMap) -> DataFrame:
 
 def outside_reasons(register: DataFrame, boundaries: BoundaryMap) -> DataFrame:
     """Why no feature contains a checked position, to tell faults of the map from the officer's."""
+    boundaries = boundaries.merging_copies()
     lost = checkpoint(_uncontained(checked_points(register, "record_no"), boundaries))
     spots = lost.filter(IS_ON_GLOBE).select("lon", "lat").distinct()
     on_border = boundaries.near_borders(spots, _TOLERANCE).selectExpr(
@@ -99,6 +102,7 @@ def nearest_boundaries(
     register: DataFrame, boundaries: BoundaryMap, radius: float = 0.02
 ) -> DataFrame:
     """For checked positions outside the map, the nearest feature within ``radius`` degrees."""
+    boundaries = boundaries.merging_copies("feature_no")
     points = checked_points(register, "record_no").filter(HAS_POSITION)
     lost = checkpoint(_uncontained(points, boundaries))
     spots = lost.select("lon", "lat").distinct()
@@ -130,6 +134,7 @@ def coordinate_repairs(register: DataFrame, boundaries: BoundaryMap) -> DataFram
     listed = ", ".join(
         f"{n}, '{name}', {lon}, {lat}" for n, (name, lon, lat) in enumerate(candidates)
     )
+    boundaries = boundaries.merging_copies("feature_no")
     points = mappable(register.filter(IS_FOUND)).select("record_no", "lon", "lat")
     tries = _uncontained(points, boundaries).selectExpr(
         "record_no", f"stack({len(candidates)}, {listed}) AS (try_no, repair, lon, lat)"
@@ -158,7 +163,7 @@ def fill_missing_areas(register: DataFrame, boundaries: BoundaryMap) -> DataFram
     from_map = {code: area_code_sql(code) for code in AREA_CODES}
     from_map |= {name: f"names.{name}" for name in AREA_NAMES}
     incomplete = register.filter(" OR ".join(f"coalesce({name}, '') = ''" for name in from_map))
-    located = boundaries.locate(
+    located = boundaries.merging_copies("idsls IS NULL", "feature_no").locate(
         _both_positions(incomplete, "record_no", *from_map),
         "feature_no",
         "idsls",
@@ -179,7 +184,8 @@ def registered_position_audit(register: DataFrame, boundaries: BoundaryMap) -> D
     """Per regency, how the registered positions fare on the map compared with the checked ones."""
     state = f"CASE WHEN inside THEN 3 WHEN {HAS_POSITION} THEN 2 ELSE 1 END"
     return (
-        boundaries.locate(_both_positions(register, "record_no", "kdkab"), "feature_no")
+        boundaries.merging_copies("feature_no")
+        .locate(_both_positions(register, "record_no", "kdkab"), "feature_no")
         .selectExpr("record_no", "kdkab", "feature_no", "from_check", f"{state} AS state")
         .repartition("record_no")
         .groupBy("record_no", "kdkab", "feature_no")
@@ -204,7 +210,8 @@ def boundary_coverage(register: DataFrame, boundaries: BoundaryMap) -> DataFrame
         f"status = 'valid' AND (NOT from_check OR {IS_FOUND})"
     )
     counts = (
-        boundaries.locate(points, "feature_no", how="inner")
+        boundaries.merging_copies("feature_no")
+        .locate(points, "feature_no", how="inner")
         .groupBy("feature_no")
         .agg(
             F.expr("count_if(NOT from_check) AS registered"),
@@ -212,10 +219,10 @@ def boundary_coverage(register: DataFrame, boundaries: BoundaryMap) -> DataFrame
             F.expr("count(DISTINCT IF(from_check, nullif(gc_username, ''), NULL)) AS officers"),
         )
     )
-    features = boundaries.features.select("feature_no", "idsls")
-    return features.join(counts, "feature_no", "left").fillna(
-        0, ["registered", "found", "officers"]
-    )
+    counted = ["registered", "found", "officers"]
+    features = boundaries.features.selectExpr("feature_no", "idsls", f"{SHAPE_DIGEST} AS shape")
+    per_shape = counts.join(features, "feature_no").select("shape", *counted).distinct()
+    return join_lookup(features, per_shape, ["shape"]).drop("shape").fillna(0, counted)
 
 
 def position_shifts(register: DataFrame) -> DataFrame:

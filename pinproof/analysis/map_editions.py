@@ -48,7 +48,7 @@ def revision_impact(register: DataFrame, old_shapes: DataFrame, new_shapes: Data
         old_shapes.selectExpr("false AS is_new", village, "polygons").union(
             new_shapes.selectExpr("true AS is_new", village, "polygons")
         )
-    )
+    ).merging_copies("iddesa IS NULL", "iddesa", apart=["is_new"])
     return (
         both.locate(checked_points(register, "record_no"), "is_new", "iddesa", how="inner")
         .groupBy("record_no")

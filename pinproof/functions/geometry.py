@@ -12,6 +12,8 @@ from pinproof.functions.json_text import whole_object_sql
 from pinproof.functions.sql import let_sql
 
 EDGE_COLUMNS = ("x1", "y1", "x2", "y2")
+# Equal for exactly those features whose polygons are copies of each other.
+SHAPE_DIGEST = "sha2(string(polygons), 256)"
 _POLYGON_JSON = "ARRAY<ARRAY<ARRAY<DOUBLE>>>"
 
 

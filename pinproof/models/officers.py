@@ -29,7 +29,7 @@ def officer_habits(checks: DataFrame, boundaries: BoundaryMap) -> DataFrame:
     """Per officer: the results they report, how their positions spread and how fast they move."""
     checks = checks.filter(HAS_OFFICER)
     results = (
-        with_position(flag_checks(checks, boundaries))
+        with_position(flag_checks(checks, boundaries.merging_copies()))
         .withColumn("spot", F.expr(f"IF({HAS_POSITION}, struct(lon, lat), NULL)"))
         .groupBy("gc_username")
         .agg(

@@ -7,12 +7,14 @@ join keeps the points that nothing contains, and a point meets a feature at most
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pinproof.functions.geometry import (
+    SHAPE_DIGEST,
     edge_distance_sql,
     edges_sql,
     encloses_sql,
@@ -32,6 +34,10 @@ _GRID_LIMIT = 256
 _SMALLEST_POLYGON = 1e-5
 # A cell with more features than this is divided further, if they are small enough to gain by it.
 _CROWD = 64
+# Up to this many copies of one geometry cost less to test than to merge.
+_FEW_COPIES = 100
+# A sketch of that many frequent geometries overlooks none with more than this share of the map.
+_TRACKED_SHAPES, _OVERLOOKED_SHARE = 3000, 0.002
 _EDGES_PER_RUN = 32
 _BYTES_PER_EDGE = 52
 _BYTES_PER_PART = 240
@@ -115,6 +121,8 @@ class BoundaryMap:
     cell_size: float
     # An upper bound on the size of the features once they are entered in the grid.
     grid_bytes: float
+    # An upper bound on the number of features that have the same geometry.
+    most_copies: float
     # The crowded cells, with the number of ``divisions`` along each of their sides.
     divided_cells: DataFrame | None = None
     stored_grid: DataFrame | None = None
@@ -133,10 +141,12 @@ class BoundaryMap:
         measured = features.selectExpr(
             "*",
             f"IF(size(polygons) > 0, {width}, NULL) AS _size",
+            "IF(size(polygons) > 0, xxhash64(polygons), NULL) AS _shape",
             f"""{vertex_count_sql("polygons")} * {_BYTES_PER_EDGE}
                 + size(polygons) * {_BYTES_PER_PART}
                 + octet_length(string(struct({attributes}))) AS _bytes""",
         )
+        commonest = f"filter(approx_top_k(_shape, 2, {_TRACKED_SHAPES}), s -> s.item IS NOT NULL)"
         observation = Observation()
         stored = checkpoint(
             measured.observe(
@@ -145,15 +155,18 @@ class BoundaryMap:
                 F.expr("approx_percentile(nullif(_size, 0), 0.01, 500) AS small"),
                 F.expr("sqrt(avg(_size * _size)) AS rms"),
                 *(F.expr(f"sum(_bytes * pow(_size, {n})) AS moment{n}") for n in range(3)),
+                F.expr(f"array_max({commonest}.count) AS copies"),
+                F.expr("count(_shape) AS shapes"),
             )
-        ).drop("_size", "_bytes")
+        ).drop("_size", "_shape", "_bytes")
         seen = {name: value or 0.0 for name, value in observation.get.items()}
         typical, small = (max(seen[name], _SMALLEST_POLYGON) for name in ("median", "small"))
         size = cell_size or power_of_two(math.sqrt(typical * max(seen["rms"], typical)))
         # A polygon of width w reaches at most (w / size + 2) squared cells.
         bound = seen["moment2"] / size**2 + 4 * seen["moment1"] / size + 4 * seen["moment0"]
         divided = _divided_cells(stored, size) if (size / small) ** 2 > _CROWD else None
-        return cls(stored, typical, small, size, bound, divided)
+        most_copies = max(seen["copies"], _OVERLOOKED_SHARE * seen["shapes"])
+        return cls(stored, typical, small, size, bound, most_copies, divided)
 
     def locate(self, points: DataFrame, *columns: str, how: str = "left") -> DataFrame:
         """Join points (``lon``, ``lat``) to every feature that contains them.
@@ -212,6 +225,24 @@ class BoundaryMap:
         grid = cover_cells(self.features.select(*columns, "polygons"), self.cell_size)
         return replace(self, stored_grid=store(grid).table)
 
+    def merging_copies(self, *order: str, apart: Sequence[str] = ()) -> "BoundaryMap":
+        """The same land, without pairing a point with each of very many copies of one geometry.
+
+        Features that agree in their geometry and in the expressions ``apart`` are represented by
+        the least of them in ``order``, and ``copies`` tells how many a feature stands for. A map
+        with few copies is spared the shuffle and keeps them all, so callers must still choose.
+        """
+        if self.most_copies <= _FEW_COPIES:
+            features = self.features.withColumn("copies", F.expr("1L"))
+        else:
+            first = f"min_by(struct(*), struct({', '.join(order) or 0})) AS first"
+            features = checkpoint(
+                self.features.groupBy(*map(F.expr, (SHAPE_DIGEST, *apart)))
+                .agg(F.expr(first), F.expr("count(*) AS copies"))
+                .select("first.*", "copies")
+            )
+        return replace(self, features=features, stored_grid=None)
+
     def without_holes(self) -> "BoundaryMap":
         """The same map with only the first ring of each polygon."""
         return self._reshaped("slice(polygon, 1, 1)")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pinproof.functions.geometry import EDGE_COLUMNS
+from pinproof.functions.geometry import EDGE_COLUMNS, SHAPE_DIGEST
 from pinproof.operators.components import with_component
 from pinproof.operators.containment import CELL, BoundaryMap, cover_cells, power_of_two
 from pinproof.operators.relational import join_lookup
@@ -72,7 +72,7 @@ def overlapping_pairs(boundaries: BoundaryMap, id_column: str, min_area: float)
     """The pairs of features (``low``, ``high``) that share an ``area`` above ``min_area``."""
     size = _tile_size(boundaries)
     features = boundaries.features.selectExpr(
-        f"{id_column} AS id", "polygons", "sha2(string(polygons), 256) AS digest"
+        f"{id_column} AS id", "polygons", f"{SHAPE_DIGEST} AS digest"
     )
     originals = features.groupBy("digest").agg(
         F.expr("min(id) AS shape"), F.expr("count(*) > 1 AS copied")

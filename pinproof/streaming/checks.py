@@ -4,6 +4,10 @@ Devices may deliver a check days late or more than once, and none may be dropped
 have no watermark. Each ends with the same tables whatever the size and order of the batches.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +46,18 @@ def watch_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _first_arrivals(stream: DataFrame, condition: str = "true") -> DataFrame:
-    return stream.filter(condition).dropDuplicates(["check_id"])
+    # Spark shuffles every copy to the task that remembers its id, so copies are thinned out first.
+    thinned = stream.filter(condition).mapInArrow(_first_of_each_id, stream.schema)
+    return thinned.dropDuplicates(["check_id"])
+
+
+def _first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["check_id"].unique(), batch["check_id"]))
+
+
+def _for_flagging(boundaries: BoundaryMap) -> BoundaryMap:
+    return boundaries.merging_copies("feature_no").for_small_batches("feature_no")
 
 
 def _of_businesses(table: DataFrame, batch: DataFrame) -> DataFrame:
@@ -59,7 +74,7 @@ class CheckFlagging(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, boundaries: BoundaryMap):
         super().__init__(spark, folder)
-        self._boundaries = boundaries.for_small_batches("feature_no")
+        self._boundaries = _for_flagging(boundaries)
         schema = f"{CHECK_SCHEMA}, feature_no BIGINT, {FLAG} STRING"
         self._flagged = AppendTable(spark, f"{self.folder}/flagged", schema)
 
@@ -102,7 +117,7 @@ class HourlyAnomalies(StreamJob):
         self, spark: SparkSession, folder: str, register: DataFrame, boundaries: BoundaryMap
     ):
         super().__init__(spark, folder)
-        self._boundaries = boundaries.for_small_batches("feature_no")
+        self._boundaries = _for_flagging(boundaries)
         self._regencies = store(current_records(register).select("idsbr", "kdkab")).table
         self._keys = ["hour_start", "kdkab"]
         schema = "hour_start TIMESTAMP, kdkab STRING, checks BIGINT, outside BIGINT, invalid BIGINT"
@@ -140,7 +155,7 @@ class OpenAnomalies(StreamJob):
         self, spark: SparkSession, folder: str, register: DataFrame, boundaries: BoundaryMap
     ):
         super().__init__(spark, folder)
-        self._boundaries = boundaries.for_small_batches("feature_no")
+        self._boundaries = _for_flagging(boundaries)
         self._regencies = store(current_records(register).select("idsbr", "nmkab")).table
         self._businesses = KeyedTable(
             spark,
