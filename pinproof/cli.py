@@ -11,9 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinproof import queries
 from pinproof.analysis.flags import UnreadableCoordinates
+from pinproof.operators.containment import BoundaryMap, with_polygons
+from pinproof.plans.dashboard_view import view_published
 from pinproof.plans.ground_check import run_ground_check
 from pinproof.plans.register_split import split_register
 from pinproof.session import build_session
+from pinproof.sources.geojson import read_boundaries
+from pinproof.streaming import checks
+from pinproof.streaming.ingest import DownloadIngest, watch_downloads
+from pinproof.vocabulary import FACETS
+
+# Each live job, with the inputs that it takes besides its stream.
+_LIVE_JOBS = {
+    "downloads": (DownloadIngest, ()),
+    "flags": (checks.CheckFlagging, ("map",)),
+    "latest": (checks.LatestChecks, ()),
+    "hourly": (checks.HourlyAnomalies, ("register", "map")),
+    "open-anomalies": (checks.OpenAnomalies, ("register", "map")),
+    "sessions": (checks.OfficerSessions, ()),
+    "conflicts": (checks.ConflictAlerts, ()),
+}
+_INPUT_HELP = {
+    "map": "a GeoJSON map file, or a folder of them",
+    "register": "Parquet table of the register, numbered in record_no",
+}
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -45,6 +66,34 @@ def _split_register(options: argparse.Namespace) -> None:
         print(f"wrote {workbook.rows:>12,} rows  {workbook.file_name}")
 
 
+def _dashboard(options: argparse.Namespace) -> None:
+    choice = {facet: getattr(options, facet) for facet in FACETS}
+    try:
+        view = view_published(build_session(), options.published, **choice)
+    except FileNotFoundError as error:
+        raise SystemExit(f"{error}; run ground-check first") from error
+    for name, panel in view._asdict().items():
+        if options.output:
+            panel.write.parquet(f"{options.output}/{name}.parquet")
+        else:
+            print(name)
+            panel.show(50, truncate=40)
+
+
+def _watch(options: argparse.Namespace) -> None:
+    spark = build_session()
+    inputs = {}
+    if "register" in options:
+        inputs["register"] = spark.read.parquet(options.register)
+    if "map" in options:
+        features = read_boundaries(spark, options.map, numbered=True)
+        inputs["boundaries"] = BoundaryMap.prepare(with_polygons(features))
+    watch = watch_downloads if options.job is DownloadIngest else checks.watch_checks
+    job = options.job(spark, options.output, **inputs)
+    job.start(watch(spark, options.inbox), options.every).awaitTermination()
+    job.result().show()
+
+
 def _query(options: argparse.Namespace) -> None:
     result = available_queries()[options.name](build_session(), options.data_dir)
     if options.output:
@@ -58,13 +107,25 @@ def _list_queries(_: argparse.Namespace) -> None:
     print("".join(f"{name:<27} {summary}\n" for name, summary in summaries.items()), end="")
 
 
+def _add_live_jobs(watch: argparse.ArgumentParser) -> None:
+    jobs = watch.add_subparsers(required=True)
+    for name, (job, inputs) in _LIVE_JOBS.items():
+        live = jobs.add_parser(name, help=inspect.getdoc(job))
+        live.add_argument("inbox", help="folder in which new files land")
+        live.add_argument("output", help="folder for the tables and the checkpoint")
+        for needed in inputs:
+            live.add_argument(f"--{needed}", required=True, help=_INPUT_HELP[needed])
+        live.add_argument("--every", help="such as '1 minute'; by default stop once caught up")
+        live.set_defaults(run=_watch, job=job)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("pinproof", description="Check the locations of a register.")
     commands = parser.add_subparsers(required=True)
 
     check = commands.add_parser("ground-check", help="run or resume the whole location check")
     check.add_argument("downloads", help="folder of JSON downloads")
-    check.add_argument("map", help="a GeoJSON map file, or a folder of them")
+    check.add_argument("map", help=_INPUT_HELP["map"])
     check.add_argument("output", help="folder for the tables and exports")
     check.add_argument("--lenient", action="store_true", help="go on past unreadable coordinates")
     check.set_defaults(run=_ground_check)
@@ -74,6 +135,15 @@ def _parser() -> argparse.ArgumentParser:
     split.add_argument("output", help="folder for the workbooks")
     split.set_defaults(run=_split_register)
 
+    view = commands.add_parser("dashboard", help="explore the anomalies of a published run")
+    view.add_argument("published", help="output folder of ground-check")
+    for facet, level in zip(FACETS, ("regency", "district", "village", "officer"), strict=True):
+        view.add_argument(f"--{level}", dest=facet, metavar="NAME", help=f"only this {level}")
+    view.add_argument("--output", help="new Parquet folder; by default the first rows are shown")
+    view.set_defaults(run=_dashboard)
+
+    _add_live_jobs(commands.add_parser("watch", help="keep tables current as files arrive"))
+
     query = commands.add_parser("query", help="run a ready-made query on a data folder")
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("data_dir", help="folder of <table>.parquet tables")

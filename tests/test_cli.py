@@ -1,7 +1,11 @@
+import json
+
+import pyarrow.parquet as pq
 import pytest
 
 from pinproof import cli
-from tests.builders import box, collection, polygon, write_files
+from tests.builders import arrow_table, box, collection, polygon, write_files, write_tables
+from tests.compare import assert_same_rows
 
 RECORD = """[{"idsbr": 1, "kdkab": "01", "nmkab": "KAB. A", "gcs_result": 1,
               "latlong_status_gc": "valid", "longitude_gc": "5,5", "latitude_gc": 1}]"""
@@ -25,6 +29,54 @@ def test_ground_check_stops_at_bad_coordinates_unless_lenient(tmp_path, capsys):
     assert [path.name for path in tmp_path.rglob("*.xlsx")] == ["data_anomali_1801.xlsx"]
 
 
+def test_the_dashboard_shows_a_published_run(tmp_path):
+    with pytest.raises(SystemExit, match="ground-check first"):
+        cli.main(["dashboard", str(tmp_path / "out")])
+    anomaly = {"gcs_result": 1, "latitude_gc": 1}
+    records = [
+        anomaly | {"idsbr": number, "longitude_gc": number, "nmkab": regency, "nmkec": district}
+        for number, (regency, district) in enumerate(["Ax", "Ay", "Bz"])
+    ]
+    downloads = write_files(tmp_path / "in", {"a.json": json.dumps(records)})
+    boundaries = write_files(tmp_path / "map", {"m": collection([])})
+    cli.main(["ground-check", downloads, boundaries, str(tmp_path / "out")])
+
+    choice = ["--regency", "A", "--district", "z"]
+    cli.main(["dashboard", str(tmp_path / "out"), *choice, "--output", str(tmp_path / "view")])
+    panels = {path.stem: pq.read_table(path) for path in (tmp_path / "view").iterdir()}
+    assert_same_rows(panels["selection"], [("A", None, None, None, True)])
+    assert_same_rows(
+        panels["options"],
+        [("nmkab", 1, "A"), ("nmkab", 2, "B"), ("nmkec", 1, "x"), ("nmkec", 2, "y")],
+    )
+    assert_same_rows(panels["summary"], [(0, None, 2), (1, "A", 2)])
+    assert_same_rows(panels["extent"], [(2, 0.0, 1.0, 1.0, 1.0)])
+    assert_same_rows(panels["recap"].select(["idsbr", "nmdesa"]), [("0", "-"), ("1", "-")])
+
+
+def test_watching_downloads_goes_on_where_it_stopped(tmp_path):
+    for name in ("a.json", "b.json"):
+        inbox = write_files(tmp_path / "in", {name: RECORD})
+        cli.main(["watch", "downloads", inbox, str(tmp_path / "out")])
+    clean = pq.read_table(list((tmp_path / "out" / "clean").glob("*/*.parquet")))
+    assert_same_rows(clean.select(["file_name", "idsbr"]), [("a.json", "1"), ("b.json", "1")])
+
+
+def test_watching_checks_reads_the_register_and_the_map(tmp_path, capsys):
+    write_tables(tmp_path, register_records=[{"record_no": 1, "idsbr": "5", "nmkab": "A"}])
+    boundaries = write_files(
+        tmp_path / "map", {"m": collection([{"geometry": polygon(box(0, 0, 2, 2))}])}
+    )
+    found = {"gcs_result": "1", "latlong_status_gc": "valid", "latitude_gc": "1"}
+    checks = [found | {"check_id": int(x), "idsbr": x, "longitude_gc": x} for x in "15"]
+    (inbox := tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("ground_checks", checks), inbox / "checks.parquet")
+    inputs = ["--map", boundaries, "--register", str(tmp_path / "register_records.parquet")]
+    cli.main(["watch", "open-anomalies", str(inbox), str(tmp_path / "out"), *inputs])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|A|1|1|" in shown and "|TidakDiketahui|1|0|" in shown
+
+
 def test_split_register(tmp_path, capsys):
     cli.main(
         ["split-register", write_files(tmp_path / "in", {"a.json": RECORD}), str(tmp_path / "out")]
