@@ -44,8 +44,12 @@ def coordinate_readings(register: DataFrame) -> DataFrame:
 def require_readable_coordinates(register: DataFrame) -> None:
     """Raise ``UnreadableCoordinates`` if any checkable record fails strict reading."""
     blocking = register.filter(f"{IS_CHECKABLE} AND NOT {_IS_READABLE}")
-    if example := blocking.select("idsbr", "longitude_gc", "latitude_gc").first():
-        raise UnreadableCoordinates(f"unreadable coordinates in {example.asDict()}")
+    least = "min(struct(idsbr, longitude_gc, latitude_gc))"
+    count, example = blocking.selectExpr("count(*)", least).first()
+    if count:
+        raise UnreadableCoordinates(
+            f"unreadable coordinates in {count} of the records, such as {example.asDict()}"
+        )
 
 
 def checked_points(register: DataFrame, *columns: str) -> DataFrame:

@@ -4,13 +4,15 @@ On its own, ``from_json`` rewrites numbers (0.50 becomes 0.5), cannot tell an ob
 that looks like one, and ignores whatever follows the first value. So before parsing, one regular
 expression turns each number and boolean into the string ``<mark>0.50<mark>`` and puts two marks in
 front of each string that could be mistaken for something else. An end marker is appended too,
-which the parser reaches only if the text is exactly one value. ``plain_text_sql`` takes the marks
-off again.
+which the parser reaches only if the text is exactly one value. ``with_members`` takes the marks off
+again.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from pinproof.functions.sql import let_sql
 
@@ -70,18 +72,42 @@ def object_members(marked: str, schema: DataType | str) -> Column:
     return F.from_json(marked, schema, _STRICT_OPTIONS)
 
 
-def plain_text_sql(marked: str) -> str:
+def with_members(objects: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Replace the marked ``object`` by the text of each of its ``keys``, in columns ``names``."""
+    schema = StructType([StructField(key, StringType()) for key in keys])
+    kept = [name for name in objects.columns if name != "object"]
+    # One lambda for all columns, since a copy of it for each is slow to plan and to compile.
+    texts = f"transform(array({', '.join(names)}), member -> {_plain_text_sql('member')})"
+    return (
+        objects.select(*kept, F.inline(F.array(object_members("object", schema))).alias(*names))
+        .selectExpr(*kept, f"{texts} AS texts")
+        .selectExpr(*kept, *(f"texts[{number}] AS {name}" for number, name in enumerate(names)))
+    )
+
+
+def _plain_text_sql(marked: str) -> str:
     """A marked value as text: strings decoded, numbers as written, nested values compact."""
     inner_marks = rf'(?<!\\)(?:"{_MARK}([^{_MARK}]++){_MARK}"|("){_MARK}{_MARK})'
+    nested = _without_escape_pairs_sql(f"regexp_replace({marked}, r'{inner_marks}', '$1$2')")
     return f"""
         CASE WHEN startswith({marked}, '{_MARK}{_MARK}') THEN substring({marked}, 3)
              WHEN startswith({marked}, '{_MARK}') THEN replace({marked}, '{_MARK}')
-             WHEN startswith({marked}, '{{') OR startswith({marked}, '[')
-             THEN regexp_replace({marked}, r'{inner_marks}', '$1$2')
+             WHEN startswith({marked}, '{{') OR startswith({marked}, '[') THEN {nested}
              ELSE {marked} END
     """
 
 
+def _without_escape_pairs_sql(text: str) -> str:
+    """Decode the pairs of escapes as which Spark writes emoji inside nested values.
+
+    Everything else is escaped once more, so reading the text as a JSON string changes only those.
+    """
+    high, low = "uD[89AB]..", "uD[C-F].."
+    literal = rf'"|\\(?!{high}\\{low}|(?<=\\{high}\\){low})'
+    escaped = rf"regexp_replace({text}, r'{literal}', r'\\$0')"
+    return f"""get_json_object(concat('["', {escaped}, '"]'), '$[0]')"""
+
+
 def value_type_sql(marked: str) -> str:
     """The narrowest of bigint, double, boolean and string that holds a marked value."""
     token = f"replace({marked}, '{_MARK}')"

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pinproof.functions.text import export_file_name, industry_code, sanitized_label
@@ -71,7 +71,9 @@ def split_register(
     """Write every record, with all keys of all files and its industry code, to its workbook."""
     listings = read_listings(spark, listings_folder)
     records = coded_records(listings)
-    regencies = store(regency_workbooks(records, template)).table
+    totals = Observation()
+    coded = F.expr("coalesce(sum(coded_records), 0) AS coded")
+    regencies = store(regency_workbooks(records, template).observe(totals, coded)).table
 
     keys = [key for key in listings.types if key != CODE_HEADER]
     cells = [listings.text_sql(key) for key in keys]
@@ -90,9 +92,9 @@ def split_register(
         listings.file_sizes,
         regencies,
         workbooks,
-        files=listings.file_sizes.count(),
+        files=listings.files,
         records=sum(book.rows for book in workbooks),
-        coded_records=regencies.selectExpr("coalesce(sum(coded_records), 0)").first()[0],
+        coded_records=totals.get["coded"],
     )
     log.info(
         "split %d records of %d files, %d of them with an industry code, over %d regencies",

@@ -10,8 +10,15 @@ MANY_SMALL_FILES = {
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
+# Rows that were shuffled for a join keep their even partitions, and are not sorted if the measured
+# partitions of the other side are small enough to hash.
+EVEN_JOINS = {
+    "spark.sql.adaptive.localShuffleReader.enabled": "false",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 RECOMMENDED_SETTINGS = {
     **MANY_SMALL_FILES,
+    **EVEN_JOINS,
     # Adaptive execution splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -86,8 +86,8 @@ def write_workbooks(
 
 
 def _compressed_blocks(rows: DataFrame, file_name: Column, columns: Sequence[str]) -> DataFrame:
-    types = dict(rows.dtypes)
-    cells = ", ".join(_cell_sql(quoted(name), types[name]) for name in columns)
+    runs = groupby(columns, dict(rows.dtypes).get)
+    cells = ", ".join(_cells_sql(names, data_type) for data_type, names in runs)
     xml = F.expr(f"binary(concat('<row>', {cells})) AS xml")
     rendered = rows.select(file_name.alias("file_name"), xml).sortWithinPartitions("file_name")
     schema = "file_name STRING, rows BIGINT, data BINARY, size BIGINT, crc BIGINT"
@@ -114,16 +114,17 @@ def _write_drafts(
     return blocks.groupBy("file_name").applyInArrow(assemble, schema)
 
 
-def _cell_sql(column: str, data_type: str) -> str:
-    text = f"string({column})"
-    safe = f"replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
+def _cells_sql(columns: Iterable[str], data_type: str) -> str:
+    """The XML of adjacent columns that have the same type."""
+    safe = "replace(replace(replace(string(value), '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
     cell = f"concat('{_TEXT_START}', {safe}, '{_TEXT_END}')"
     if data_type == "boolean":
-        cell = f"""concat('<c t="b"><v>', int({column}), '</v></c>')"""
+        cell = """concat('<c t="b"><v>', int(value), '</v></c>')"""
     elif data_type in _NUMBER_TYPES:
-        is_finite = f"abs(double({column})) < double('inf')"
-        cell = f"IF({is_finite}, concat('<c><v>', {text}, '</v></c>'), {cell})"
-    return f"coalesce({cell}, '<c/>')"
+        is_finite = "abs(double(value)) < double('inf')"
+        cell = f"IF({is_finite}, concat('<c><v>', string(value), '</v></c>'), {cell})"
+    values = ", ".join(map(quoted, columns))
+    return f"concat_ws('', transform(array({values}), value -> coalesce({cell}, '<c/>')))"
 
 
 def _escaped(xml: bytes) -> bytes:

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pinproof.functions.json_text import (
     array_elements_sql,
     is_object_sql,
-    object_members,
-    plain_text_sql,
     single_value_sql,
+    with_members,
 )
 from pinproof.sources.folders import Documents, read_documents
 from pinproof.storage.scratch import checkpoint
@@ -112,13 +111,10 @@ def download_records(downloads: DataFrame) -> DataFrame:
         "records_before",
         "posexplode_outer(objects) AS (position, object)",
     ).filter("position IS NOT NULL")
-    members = objects.select("*", F.inline(F.array(object_members("object", REGISTER_SCHEMA))))
-    return members.selectExpr(
-        "file_name",
-        "modified_at",
-        "records_before + position + 1 AS record_pos",
-        *(f"{plain_text_sql(name)} AS {name}" for name in REGISTER_COLUMNS),
+    numbered = objects.selectExpr(
+        "file_name", "modified_at", "records_before + position + 1 AS record_pos", "object"
     )
+    return with_members(numbered, REGISTER_COLUMNS, REGISTER_COLUMNS)
 
 
 def absent_columns(downloads: DataFrame, candidates: list[str]) -> list[str]:

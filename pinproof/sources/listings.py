@@ -2,16 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from pinproof.functions.json_text import (
     array_elements_sql,
     is_object_sql,
     object_members,
-    plain_text_sql,
     value_type_sql,
+    with_members,
 )
 from pinproof.functions.sql import let_sql
 from pinproof.sources.folders import read_documents
@@ -29,12 +28,13 @@ class Listings:
     ``types`` maps every key to its SQL type: register columns first, then the others by name.
     Keys can be any text and may differ only in case, so ``records`` holds their values as text
     under neutral names, beside ``file_name`` and a sortable ``place`` in the file. ``file_sizes``
-    has the number of ``records`` of each ``file_name``.
+    has the number of ``records`` of each ``file_name``, and ``files`` is the number of files.
     """
 
     records: DataFrame
     types: dict[str, str]
     file_sizes: DataFrame
+    files: int
 
     def text_sql(self, key: str) -> str:
         """The key's value in ``records`` as it was written; null if no file has the key."""
@@ -58,7 +58,9 @@ def read_listings(spark: SparkSession, folder: str) -> Listings:
                raise_error(concat(file_name, ' is not a JSON array of objects')))""",
     )
     documents = read_documents(spark, folder, ".json")
-    split = documents.all().selectExpr(
+    seen = Observation()
+    counted = documents.all().observe(seen, F.expr("count_if(piece_no = 0) AS files"))
+    split = counted.selectExpr(
         "file_name", "piece_no", f"posexplode_outer({checked}) AS (position, object)"
     )
     # Files differ widely in size, so their records are evened out before the two passes below.
@@ -67,14 +69,10 @@ def read_listings(spark: SparkSession, folder: str) -> Listings:
     types = _key_types(objects)
     records = objects.selectExpr("file_name", "struct(piece_no, position) AS place", "object")
     if types:
-        schema = StructType([StructField(key, StringType()) for key in types])
         names = [f"value_{number}" for number in range(len(types))]
-        members = F.inline(F.array(object_members("object", schema))).alias(*names)
-        records = records.select("*", members).selectExpr(
-            "file_name", "place", *(f"{plain_text_sql(name)} AS {name}" for name in names)
-        )
+        records = with_members(records, list(types), names)
     file_sizes = split.groupBy("file_name").agg(F.expr("count(object) AS records"))
-    return Listings(records.drop("object"), types, file_sizes)
+    return Listings(records.drop("object"), types, file_sizes, seen.get.get("files", 0))
 
 
 def _key_types(objects: DataFrame) -> dict[str, str]:

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pinproof.session import EVEN_JOINS, session_defaults
 from pinproof.storage import files
 
 _TABLE_ENTRY = re.compile(r"part-.*\.parquet|\..*\.crc|_SUCCESS|_temporary")
@@ -67,5 +68,6 @@ def store(rows: DataFrame, path: str | None = None) -> Stored:
             if not _TABLE_ENTRY.fullmatch(entry.base_name):
                 raise FileExistsError(f"{path} is not a Parquet table: it holds {entry.base_name}")
     written = Observation()
-    rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path, mode="overwrite")
+    with session_defaults(spark, EVEN_JOINS):
+        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path, mode="overwrite")
     return Stored(spark.read.schema(rows.schema).parquet(path), written.get["rows"])

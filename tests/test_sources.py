@@ -28,7 +28,8 @@ SCALARS = ["1", "1.0", "0.50", "-0", "1E+2", "12345678901234567890123", "true",
 STRINGS = ["01", "", " é😀 ", r"a\"1,", r"\u007b}", r"\\", "{}", "[1]", "true", "-1]", MARK * 2]
 NESTED = ['[ 1.10, "a],{b", "{", null ]', '{"idsbr": 2e0, "{": [true]}', "{}"]
 LOOK_ALIKES = [f'"{MARK}"', f'"{MARK}1{MARK}"', rf'["{MARK}", "a\"{MARK}1{MARK}"]']
-VALUES = [*SCALARS, *(f'"{text}"' for text in STRINGS), *NESTED, *LOOK_ALIKES]
+EMOJI = [r'{"😀":["\\😀\n","\\uD83D\\uDE00"]}']
+VALUES = [*SCALARS, *(f'"{text}"' for text in STRINGS), *NESTED, *LOOK_ALIKES, *EMOJI]
 DAMAGE = [
     ",", "]", "}", '"', "'", "0", "x", "\t", "NaN", "[]", "{}", "\n", f',"{MARK}"]', "//", "+", "."
 ]
