@@ -10,12 +10,8 @@ MANY_SMALL_FILES = {
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
-# Rows that were shuffled for a join keep their even partitions, and are not sorted if the measured
-# partitions of the other side are small enough to hash.
-EVEN_JOINS = {
-    "spark.sql.adaptive.localShuffleReader.enabled": "false",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-}
+# Rows that were shuffled for a join keep those even partitions, and not the ones of their scan.
+EVEN_JOINS = {"spark.sql.adaptive.localShuffleReader.enabled": "false"}
 RECOMMENDED_SETTINGS = {
     **MANY_SMALL_FILES,
     **EVEN_JOINS,
