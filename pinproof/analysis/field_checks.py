@@ -12,12 +12,14 @@ from pinproof.functions.coordinates import (
 from pinproof.functions.times import period_sql, seconds_between_sql
 from pinproof.operators.containment import BoundaryMap
 from pinproof.operators.ordering import first_per_group, with_sequence
+from pinproof.operators.relational import join_lookup
 from pinproof.storage.scratch import checkpoint
 from pinproof.vocabulary import (
     CONFORMING,
     FLAG,
     HAS_OFFICER,
     INVALID,
+    IS_ANOMALY,
     IS_CHECKABLE,
     IS_FOUND,
     OUTSIDE,
@@ -43,6 +45,35 @@ def flag_checks(checks: DataFrame, boundaries: BoundaryMap) -> DataFrame:
     return first_per_group(located, ["check_id"], "feature_no").drop("lon", "lat", "inside")
 
 
+def fix_times(checks: DataFrame, boundaries: BoundaryMap) -> DataFrame:
+    """For each business with an anomalous check, how long it took to be put right for good.
+
+    It is open from its first anomalous check to the check that follows its last one, and
+    ``fixed_at`` is null while there is none. Checks without a device time play no part.
+    """
+    timed = checks.dropna(subset=["idsbr", "checked_at"])
+    flagged = checkpoint(
+        flag_checks(timed, boundaries.merging_copies()).selectExpr(
+            "idsbr", "struct(checked_at, check_id) AS moment", f"{IS_ANOMALY} AS is_bad"
+        )
+    )
+    anomalies = (
+        flagged.filter("is_bad")
+        .groupBy("idsbr")
+        .agg(
+            F.expr("count(*) AS bad_checks"),
+            F.expr("min(moment.checked_at) AS opened_at"),
+            F.expr("max(moment) AS last_bad"),
+        )
+    )
+    return (
+        join_lookup(flagged, anomalies, ["idsbr"], "inner")
+        .groupBy("idsbr", "bad_checks", "opened_at")
+        .agg(F.expr("min(IF(moment > last_bad, moment.checked_at, NULL)) AS fixed_at"))
+        .withColumn("hours_open", F.expr(f"{seconds_between_sql('opened_at', 'fixed_at')} / 3600"))
+    )
+
+
 def screen_locations(
     checks: DataFrame, boundaries: BoundaryMap, tolerance: float = 2e-4
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinproof.analysis.flags import verdict_counts
-from pinproof.functions.text import industry_code, village_id
+from pinproof.functions.text import area_code_sql, industry_code, village_id
 from pinproof.operators.containment import BoundaryMap
 from pinproof.operators.ordering import first_per_group
 from pinproof.operators.relational import join_lookup
@@ -57,6 +57,36 @@ def area_code_faults(register: DataFrame, features: DataFrame) -> DataFrame:
     return compared.selectExpr("record_no", f"explode({faults}) AS fault").dropna()
 
 
+def name_variants(register: DataFrame, features: DataFrame) -> DataFrame:
+    """Each ``name`` that records give a mapped area in place of its commonest name on the map.
+
+    Dashboards choose points and boundaries by name, so every variant splits off a choice of its
+    own. Replacing it by ``map_name`` mends that. Areas are matched through ``kode_wilayah``.
+    """
+    area = ["facet", "area_id"]
+
+    def spellings(rows: DataFrame, area_id: str) -> DataFrame:
+        levels = ", ".join(
+            f"'{name}', {area_code_sql(code, area_id)}, {name}"
+            for code, name in zip(("idkab", "idkec", "iddesa"), AREA_NAMES, strict=True)
+        )
+        return (
+            rows.filter(f"{area_id} != ''")
+            .selectExpr(f"stack(3, {levels}) AS (facet, area_id, name)")
+            .groupBy(*area, "name")
+            .agg(F.expr("count(*) AS records"))
+        )
+
+    on_map = (
+        spellings(features, "idsls")
+        .filter("name != ''")
+        .groupBy(*area)
+        .agg(F.expr("min_by(name, struct(-records, name)) AS map_name"))
+    )
+    compared = join_lookup(spellings(register, "kode_wilayah"), on_map, area, "inner")
+    return compared.filter("NOT name <=> map_name")
+
+
 def column_profile(rows: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
     """Completeness, variety and the commonest value of each text column, from one scan."""
     values = (

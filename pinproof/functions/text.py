@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 # Where each area code lies in a neighbourhood id (``idsls``): first character and length.
 _CODE_SPANS = {
-    "idkab": (1, 4), "iddesa": (1, 10), "kdkab": (3, 2), "kdkec": (5, 3), "kddesa": (8, 3)
+    "idkab": (1, 4),
+    "idkec": (1, 7),
+    "iddesa": (1, 10),
+    "kdkab": (3, 2),
+    "kdkec": (5, 3),
+    "kddesa": (8, 3),
 }
 
 
 def area_code_sql(code: str, area_id: str = "idsls") -> str:
-    """The part of an area id that holds ``code``: idkab, iddesa, kdkab, kdkec or kddesa."""
+    """The part of an area id that holds ``code``: a whole id (idkec) or one level (kdkec)."""
     start, length = _CODE_SPANS[code]
     return f"substring({area_id}, {start}, {length})"
 

@@ -53,6 +53,12 @@ def check_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch.store(field_checks.check_history(Dataset(spark, data_dir).checks())).table
 
 
+def anomaly_fix_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each business stayed anomalous before a later check put it right."""
+    data = Dataset(spark, data_dir)
+    return field_checks.fix_times(data.checks(), data.boundaries())
+
+
 def approx_location_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field check against a thinned map, exact beyond about twenty metres from a border."""
     data = Dataset(spark, data_dir)

@@ -1,7 +1,7 @@
 """The reports on field work, stated in DuckDB SQL."""
 
 from pinproof.queries.shared_sql import COMMON_TABLES, containing, metres
-from pinproof.vocabulary import INVALID, OUTSIDE
+from pinproof.vocabulary import INVALID, IS_ANOMALY, OUTSIDE
 
 _WITH_FLAGS = """register_records
     LEFT JOIN (SELECT DISTINCT record_no, vflag_006 FROM anomalies) USING (record_no)"""
@@ -77,6 +77,17 @@ FROM (
 GROUP BY idsbr, version_no, gcs_result, latlong_status_gc
 """
 
+FIX_TIMES = f"""{COMMON_TABLES}, timeline AS (
+    SELECT idsbr, utc, {IS_ANOMALY} AS is_bad,
+        NOT bool_or(is_bad) OVER (PARTITION BY idsbr ORDER BY utc DESC, check_id DESC) AS is_over
+    FROM checks JOIN check_flags USING (check_id) WHERE idsbr IS NOT NULL AND utc IS NOT NULL
+)
+SELECT idsbr, count(*) FILTER (is_bad) AS bad_checks, min(utc) FILTER (is_bad) AS opened_at,
+    min(utc) FILTER (is_over) AS fixed_at,
+    (epoch_us(fixed_at) - epoch_us(opened_at)) / 3.6e9 AS hours_open
+FROM timeline GROUP BY idsbr HAVING bad_checks > 0
+"""
+
 # The exact answers that the two approximate queries must come close to.
 CONTAINING_FEATURES_PER_CHECK = f"""{COMMON_TABLES}
 SELECT check_id, lon, lat, coalesce(list(feature_no) FILTER (feature_no IS NOT NULL), [])

@@ -38,6 +38,12 @@ def area_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_quality.area_code_faults(data.register(), data.features())
 
 
+def area_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register's deviating spellings of area names, each with the map's name to use."""
+    data = Dataset(spark, data_dir)
+    return register_quality.name_variants(data.register(), data.features())
+
+
 def register_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness and variety of every register column."""
     return register_quality.column_profile(Dataset(spark, data_dir).register())

@@ -94,3 +94,20 @@ LEFT JOIN ({_STATES}) a USING (record_no)
 LEFT JOIN ({_STATES.replace("register_records", "updated")}) b USING (record_no)
 WHERE a.state IS NOT NULL OR b.state IS NOT NULL
 """
+
+NAME_VARIANTS = """
+WITH names AS (
+    SELECT on_map, unnest(['nmkab', 'nmkec', 'nmdesa']) AS facet,
+        unnest([id[1:4], id[1:7], id[1:10]]) AS area_id, unnest([nmkab, nmkec, nmdesa]) AS name
+    FROM (SELECT false AS on_map, kode_wilayah AS id, nmkab, nmkec, nmdesa FROM register_records
+          UNION ALL SELECT true, idsls, nmkab, nmkec, nmdesa FROM boundary_features)
+    WHERE id != ''
+), map_names AS (
+    SELECT facet, area_id, name AS map_name FROM names WHERE on_map AND name != ''
+    GROUP BY facet, area_id, name
+    QUALIFY row_number() OVER (PARTITION BY facet, area_id ORDER BY count(*) DESC, name) = 1
+)
+SELECT facet, area_id, name, count(*) AS records, map_name
+FROM names JOIN map_names USING (facet, area_id)
+WHERE NOT on_map AND name IS DISTINCT FROM map_name GROUP BY ALL
+"""
