@@ -1,6 +1,8 @@
 """Where positions really lie on the map, why some lie nowhere, and how to put them right."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinproof.analysis.flags import checked_points, mappable
@@ -46,8 +48,7 @@ def declared_areas(register: DataFrame, boundaries: BoundaryMap, *carry: str) ->
     levels = f"CASE WHEN idsls IS NULL THEN -1 {' '.join(differs)} ELSE 3 END"
     agreement = "elt(levels + 2, 'outside', 'other_regency', 'regency', 'district', 'village')"
     points = checked_points(register, "record_no", *AREA_CODES, *carry)
-    boundaries = boundaries.merging_copies("idsls", apart=[area_code_sql("iddesa")])
-    located = boundaries.locate(points, "idsls").withColumn("levels", F.expr(levels))
+    located = _with_candidate_ids(points, boundaries).withColumn("levels", F.expr(levels))
     return (
         first_per_group(located, ["record_no"], "levels DESC, idsls")
         .selectExpr(
@@ -59,6 +60,28 @@ def declared_areas(register: DataFrame, boundaries: BoundaryMap, *carry: str) ->
     )
 
 
+def _with_candidate_ids(points: DataFrame, boundaries: BoundaryMap) -> DataFrame:
+    """Each point with the ``idsls`` of containing features, the best agreeing one among them."""
+    if not boundaries.has_many_copies:
+        return boundaries.locate(points, "idsls")
+
+    def prefixes(codes: Iterable[str]) -> Column:
+        leading = f"transform(sequence(0, 3), n -> slice(array({', '.join(codes)}), 1, n))"
+        return F.expr(f"explode({leading}) AS codes")
+
+    # A point meets each geometry once, and looks up the least id that it bears in each of the
+    # point's own areas.
+    shape = f"{SHAPE_DIGEST} AS shape"
+    least_ids = (
+        boundaries.features.selectExpr(shape, "idsls")
+        .select("*", prefixes(map(area_code_sql, AREA_CODES)))
+        .groupBy("shape", "codes")
+        .agg(F.expr("min(idsls) AS idsls"))
+    )
+    located = boundaries.merging_copies().locate(points, shape).select("*", prefixes(AREA_CODES))
+    return join_lookup(located, least_ids, ["shape", "codes"]).drop("shape", "codes")
+
+
 def regency_matrix(register: DataFrame, boundaries: BoundaryMap) -> DataFrame:
     """For each declared regency, the regencies in which its checked positions really lie."""
     return (

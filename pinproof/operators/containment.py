@@ -38,6 +38,7 @@ _CROWD = 64
 _FEW_COPIES = 100
 # A sketch of that many frequent geometries overlooks none with more than this share of the map.
 _TRACKED_SHAPES, _OVERLOOKED_SHARE = 3000, 0.002
+_SHAPE_HASH = "IF(size(polygons) > 0, xxhash64(polygons), NULL) AS _shape"
 _EDGES_PER_RUN = 32
 _BYTES_PER_EDGE = 52
 _BYTES_PER_PART = 240
@@ -121,8 +122,8 @@ class BoundaryMap:
     cell_size: float
     # An upper bound on the size of the features once they are entered in the grid.
     grid_bytes: float
-    # An upper bound on the number of features that have the same geometry.
-    most_copies: float
+    # Whether some geometry is drawn so often that joins should merge its copies.
+    has_many_copies: bool
     # The crowded cells, with the number of ``divisions`` along each of their sides.
     divided_cells: DataFrame | None = None
     stored_grid: DataFrame | None = None
@@ -141,7 +142,7 @@ class BoundaryMap:
         measured = features.selectExpr(
             "*",
             f"IF(size(polygons) > 0, {width}, NULL) AS _size",
-            "IF(size(polygons) > 0, xxhash64(polygons), NULL) AS _shape",
+            _SHAPE_HASH,
             f"""{vertex_count_sql("polygons")} * {_BYTES_PER_EDGE}
                 + size(polygons) * {_BYTES_PER_PART}
                 + octet_length(string(struct({attributes}))) AS _bytes""",
@@ -165,8 +166,9 @@ class BoundaryMap:
         # A polygon of width w reaches at most (w / size + 2) squared cells.
         bound = seen["moment2"] / size**2 + 4 * seen["moment1"] / size + 4 * seen["moment0"]
         divided = _divided_cells(stored, size) if (size / small) ** 2 > _CROWD else None
-        most_copies = max(seen["copies"], _OVERLOOKED_SHARE * seen["shapes"])
-        return cls(stored, typical, small, size, bound, most_copies, divided)
+        possible_copies = max(seen["copies"], _OVERLOOKED_SHARE * seen["shapes"])
+        has_many_copies = possible_copies > _FEW_COPIES and _most_copies(stored) > _FEW_COPIES
+        return cls(stored, typical, small, size, bound, has_many_copies, divided)
 
     def locate(self, points: DataFrame, *columns: str, how: str = "left") -> DataFrame:
         """Join points (``lon``, ``lat``) to every feature that contains them.
@@ -232,7 +234,7 @@ class BoundaryMap:
         the least of them in ``order``, and ``copies`` tells how many a feature stands for. A map
         with few copies is spared the shuffle and keeps them all, so callers must still choose.
         """
-        if self.most_copies <= _FEW_COPIES:
+        if not self.has_many_copies:
             features = self.features.withColumn("copies", F.expr("1L"))
         else:
             first = f"min_by(struct(*), struct({', '.join(order) or 0})) AS first"
@@ -314,6 +316,11 @@ def _widest_sql(boxes: str) -> str:
     return f"array_max(transform({boxes}, b -> greatest(b.east - b.west, b.north - b.south)))"
 
 
+def _most_copies(features: DataFrame) -> int:
+    shapes = features.selectExpr(_SHAPE_HASH).dropna()
+    return shapes.groupBy("_shape").count().selectExpr("max(count)").first()[0]
+
+
 def _divided_cells(features: DataFrame, size: float) -> DataFrame | None:
     """Divide each crowded cell down to the root-mean-square size of the features in it."""
     width = f"greatest(least({_widest_sql('parts.box')}, {size}D), {_SMALLEST_POLYGON}D)"

@@ -3,6 +3,8 @@
 import pyarrow.parquet as pq
 import pytest
 
+from pinproof.analysis.map_editions import revision_impact
+from pinproof.operators.containment import with_polygons
 from pinproof.queries import locations, steps, streams
 from pinproof.streaming import checks
 from tests import odd_tables
@@ -49,6 +51,18 @@ def test_a_point_meets_very_many_copies_as_one(spark, drawn, expected):
     assert_same_rows(located.select("feature_no", "copies"), expected)
 
 
+def test_copies_in_two_editions_of_the_map_stay_apart(spark):
+    def edition(*ids):
+        features = [{"idsls": idsls, "geometry": polygon(box(0, 0, 2, 2))} for idsls in ids]
+        return with_polygons(frame(spark, "boundary_features", features * 100))
+
+    found = {"gcs_result": "1", "latlong_status_gc": "valid"}
+    record = found | {"record_no": 1, "longitude_gc": "1", "latitude_gc": "1"}
+    register = frame(spark, "register_records", [record])
+    impact = revision_impact(register, edition("b", None, "a"), edition(None, "c"))
+    assert_same_rows(impact, [(1, True, True, "a", "c")])
+
+
 def test_copies_of_a_check_are_thinned_before_the_shuffle(spark, tmp_path):
     rows = [{"check_id": number if number % 3 else 0, "idsbr": "a"} for number in range(9000)]
     (inbox := tmp_path / "inbox").mkdir()
