@@ -25,6 +25,8 @@ DISCOUNT = 0.75
 # about fifty times as frequent there.
 _TYPICAL_SHARE = 1e-3
 _TYPICAL_RATIO = 50.0
+# Fainter evidence counts as none, or it would add up in a text that repeats one expression.
+_LEAST_POSTERIOR = 0.25
 
 
 class ClassModels(NamedTuple):
@@ -98,4 +100,5 @@ def _typical(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
     for boost in ([_TYPICAL_RATIO, 1], [1, _TYPICAL_RATIO]):
         shares = common * boost / (common @ boost)
         evidence.append(counts @ np.log(shares / common).astype(np.float32))
-    return sigmoid(np.logaddexp(*evidence) + np.float32(np.log(_TYPICAL_SHARE)))[:, None]
+    posterior = sigmoid(np.logaddexp(*evidence) + np.float32(np.log(_TYPICAL_SHARE)))
+    return (posterior * (posterior >= _LEAST_POSTERIOR))[:, None]

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pinproof.functions.sql import quoted
-from pinproof.operators.ordering import first_per_group, top_per_group
-from pinproof.storage.scratch import Stored, store
+from pinproof.operators.ordering import first_per_group
+from pinproof.storage.scratch import Stored
 
 BROADCAST_ROWS = 500_000
 # Spark cuts a ranked group before the shuffle only for limits up to this one.
@@ -50,12 +50,13 @@ def distinct_documents(docs: DataFrame, key: Column) -> DataFrame:
     return first_per_group(keyed, ["key"], "tie").drop("tie")
 
 
-def sample_per_label(labelled: DataFrame, count: int) -> Stored:
-    """At most ``count`` rows for each ``label``, chosen by a hash of their ``doc_id``."""
+def top_per_label(labelled: DataFrame, column: str, count: int) -> DataFrame:
+    """For each ``label``, at most ``count`` distinct values of a column, chosen by their hash."""
     lanes = math.ceil(count / _EARLY_LIMIT)
-    laned = labelled.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(lanes)))
-    chosen = top_per_group(laned, ["label", "lane"], "xxhash64(doc_id), doc_id", count // lanes)
-    return store(chosen.select("doc_id", "label").distinct())
+    draw = F.xxhash64(column)
+    lane = Window.partitionBy("label", F.pmod(draw, F.lit(lanes))).orderBy(draw, column)
+    ranked = labelled.select("label", column, F.dense_rank().over(lane).alias("place"))
+    return ranked.filter(F.col("place") <= count // lanes).drop("place").distinct()
 
 
 def with_offsets(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pinproof.llm import kneser_ney
 from pinproof.llm.logistic import fit_logistic
-from pinproof.llm.tables import broadcast_if_small, sample_per_label, shuffle_partitions
+from pinproof.llm.tables import broadcast_if_small, shuffle_partitions, top_per_label
 from pinproof.storage.scratch import store
 
 THRESHOLD = 0.7
@@ -104,7 +104,7 @@ def _evidence(words: Column, models: kneser_ney.ClassModels) -> Column:
 
 def _training_sample(docs: DataFrame, labelled: DataFrame, rows: int, words: int) -> DataFrame:
     """The ``label``, ``half`` and ``words`` of the documents to learn from."""
-    chosen = broadcast_if_small(sample_per_label(labelled, rows))
+    chosen = broadcast_if_small(store(top_per_label(labelled, "doc_id", rows)))
     texts = store(
         docs.select("doc_id", "text")
         .join(chosen, "doc_id")
