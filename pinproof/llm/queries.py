@@ -8,16 +8,27 @@ from pyspark.sql import functions as F
 from pinproof.llm import (
     credentials,
     decontamination,
+    language,
+    main_text,
     mixing,
     personal_data,
     personal_rules,
+    posting_lists,
     simhash,
     toxicity,
 )
+from pinproof.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 SOURCE_WEIGHTS = (1, 2, 3)
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,6 +89,31 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the furniture of its site."""
+    texts = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one, and the ``recall`` measured for the search."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.filter("vec_id % 100 = 0")
+    index = posting_lists.build_index(embeddings)
+    found = posting_lists.search(index, queries)
+    return found.withColumn("recall", F.lit(posting_lists.measure_recall(index, queries, found)))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network that has not seen the held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language.fit_language_model(docs.filter(~is_held_out()))
+    guess = language.identify_language(F.col("text"), model)
+    return docs.select("doc_id", is_held_out().alias("held_out"), guess.alias("guess")).selectExpr(
+        "doc_id", "held_out", "guess.lang AS lang_pred", "guess.score"
+    )
+
+
 def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document, by a classifier learned from the corpus itself."""
     docs = read_table(spark, data_dir, "documents")
@@ -87,6 +123,11 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(docs.select("doc_id", spans.alias("spans")), kinds, base_kinds)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or else by the reputation of its host."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
 def _span_report(found: DataFrame, kinds: Sequence[str], base_kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the base spans, and all spans as text: ``kind:start:end,...``."""
 
