@@ -165,8 +165,9 @@ def _vote(in_favour: Column | None = None, against: Column | None = None) -> Col
     return ballot.when(never if in_favour is None else in_favour, 1).otherwise(0)
 
 
-def _names_any(value: Column, gazetteer: list[str]) -> Column:
-    return value.rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(gazetteer)})(?!\p{{L}})")
+def _names_any(value: Column, gazetteer: list[str], where: str = "{}") -> Column:
+    entry = rf"(?<!\p{{L}})(?:{'|'.join(gazetteer)})(?!\p{{L}})"
+    return value.rlike("(?iu)" + where.format(entry))
 
 
 def _follows(span: Column, cues: str, filler_words: int) -> Column:
@@ -185,8 +186,8 @@ LABELERS: dict[str, Callable[[Column], Column]] = {
     "regex: placeholder": lambda span: _vote(
         against=_digits(span.value).rlike(r"^(?:([0-9])\1{5,}+|0?1234567890?)$")
     ),
-    "gazetteer: given name": lambda span: _vote(_names_any(span.value, GIVEN_NAMES)),
-    "gazetteer: family name": lambda span: _vote(_names_any(span.value, FAMILY_NAMES)),
+    "gazetteer: given name": lambda span: _vote(_names_any(span.value, GIVEN_NAMES, "^{}")),
+    "gazetteer: family name": lambda span: _vote(_names_any(span.value, FAMILY_NAMES, "{}(?:@|$)")),
     "gazetteer: impersonal": lambda span: _vote(
         against=(span.kind != "address") & _names_any(span.value, IMPERSONAL_WORDS)
     ),
