@@ -76,10 +76,10 @@ def cycled_weights(cycle: Sequence[float]) -> Weigher:
     """Weights dealt in turn to the sources, in the order of their names and with null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        named = sources.selectExpr("*", "source IS NULL AS unnamed", "nvl(source, '') AS name")
-        turn = F.pmod(F.col("place") - 1, F.lit(len(cycle))).cast("int")
-        weight = F.lit([float(weight) for weight in cycle])[turn]
-        return with_sequence(named, [], ["unnamed", "name"]).withColumn("weight", weight)
+        named = sources.selectExpr("*", "source IS NULL AS unnamed")
+        place = F.when(F.col("unnamed"), sources.count()).otherwise(F.col("place"))
+        weight = F.lit(list(map(float, cycle)))[((place - 1) % len(cycle)).cast("int")]
+        return with_sequence(named, ["unnamed"], ["source"]).withColumn("weight", weight)
 
     return weigh
 
