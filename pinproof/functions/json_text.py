@@ -3,9 +3,9 @@
 On its own, ``from_json`` rewrites numbers (0.50 becomes 0.5), cannot tell an object from a string
 that looks like one, and ignores whatever follows the first value. So before parsing, one regular
 expression turns each number and boolean into the string ``<mark>0.50<mark>`` and puts two marks in
-front of each string that could be mistaken for something else. An end marker is appended too,
-which the parser reaches only if the text is exactly one value. ``with_members`` takes the marks off
-again.
+front of each string value that could be mistaken for something else. Keys stay as they are. An end
+marker is appended too, which the parser reaches only if the text is exactly one value.
+``with_members`` takes the marks off again.
 """
 
 from collections.abc import Sequence
@@ -23,13 +23,14 @@ _MARK = "\ufdd0"
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _MARK,
+    "columnNameOfCorruptRecord": f"{_MARK}unparsed{_MARK}",
 }
 _STRICT_SQL = "map({})".format(", ".join(f"'{k}', '{v}'" for k, v in _STRICT_OPTIONS.items()))
 
 JSON_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
-_UNAMBIGUOUS = rf'(?:"(?![{{\[\\{_MARK}]){_CHARACTERS}"|[^"0-9tf-]++)*+'
+_KEY = rf'"{_CHARACTERS}"\s*+:'
+_UNAMBIGUOUS = rf'(?:"(?![{{\[\\{_MARK}]){_CHARACTERS}"|[^"0-9tf-]++|{_KEY})*+'
 _BARE_VALUE = rf"({JSON_NUMBER}|true|false)(?=\s*+[,\]}}])"
 _NEXT_TO_MARK = rf'\G({_UNAMBIGUOUS})(?:{_BARE_VALUE}|"({_CHARACTERS})")'
 
@@ -87,7 +88,7 @@ def with_members(objects: DataFrame, keys: Sequence[str], names: Sequence[str])
 
 def _plain_text_sql(marked: str) -> str:
     """A marked value as text: strings decoded, numbers as written, nested values compact."""
-    inner_marks = rf'(?<!\\)(?:"{_MARK}([^{_MARK}]++){_MARK}"|("){_MARK}{_MARK})'
+    inner_marks = rf'(?<!\\)(?!{_KEY})(?:"{_MARK}([^{_MARK}]++){_MARK}"|("){_MARK}{_MARK})'
     nested = _without_escape_pairs_sql(f"regexp_replace({marked}, r'{inner_marks}', '$1$2')")
     return f"""
         CASE WHEN startswith({marked}, '{_MARK}{_MARK}') THEN substring({marked}, 3)

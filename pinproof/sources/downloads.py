@@ -20,7 +20,7 @@ from pinproof.vocabulary import REGISTER_COLUMNS
 DOWNLOAD_SUFFIX = ".json"
 REGISTER_SCHEMA = ", ".join(f"{name} STRING" for name in REGISTER_COLUMNS)
 IS_FIRST_PIECE = "piece_no = 0"
-IS_DAMAGED = "(layout = 'broken_array' OR skipped > 0)"
+IS_DAMAGED = "(layout IN ('blank', 'broken_array') OR skipped > 0)"
 
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,10 @@
-"""Folders of text files as tables of ``file_name``, ``modified_at`` and ``content``, and back."""
+"""Folders of text files as tables of ``file_name``, ``modified_at`` and ``content``, and back.
 
-import logging
+Spark's own file sources pass over empty files and over every name that starts with '_' or '.'. So
+a folder is listed here, once, and tasks read the files that the listing names.
+"""
+
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -8,25 +12,29 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from pinproof.operators.relational import for_each_batch
 from pinproof.sources.large_files import ARRAY, Envelope, cut_files
 from pinproof.storage import files
 
-log = logging.getLogger(__name__)
-
 # Larger files are cut into pieces of about this size.
 PIECE_BYTES = 8 << 20
 WHOLE_FILE = ("0L AS piece_no", "false AS mid_lines")
-
-_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_PORTABLE_NAME = re.compile(r"[A-Za-z0-9]([A-Za-z0-9_ .-]*[A-Za-z0-9])?")
-# Starts the percent-encoded form of a name that Spark would skip or a file system would refuse.
+LISTING_SCHEMA = "path STRING, modified_at TIMESTAMP, length BIGINT"
+
+_LISTING = pa.schema(
+    {"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "length": pa.int64()}
+)
+# What Hadoop, a file manager and this package's own writers leave beside the data.
+_BOOKKEEPING = re.compile(r"_SUCCESS|\..+\.crc|\.DS_Store|\.draft-[0-9a-f]{32}")
+_PORTABLE_NAME = re.compile(r"[A-Za-z0-9_ .-]*[A-Za-z0-9]")
+# Starts the percent-encoded form of a name that a file system might refuse.
 _ENCODED = "%~"
-_UNLIMITED_AGE = "3650000d"
 _BYTES_PER_TASK = 128 << 20
+_NAMES_PER_TASK = 100_000
 
 
 class Documents(NamedTuple):
@@ -42,15 +50,15 @@ class Documents(NamedTuple):
         return self.whole if self.pieces is None else self.whole.unionByName(self.pieces)
 
 
-def _as_text(binary_files: DataFrame, is_cut: bool = False) -> DataFrame:
-    name = "substring_index(path, '/', -1)"
-    decoded = f"url_decode(substring({name}, {len(_ENCODED) + 1}))"
-    return binary_files.selectExpr(
-        f"IF(startswith({name}, '{_ENCODED}'), {decoded}, {name}) AS file_name",
-        "modificationTime AS modified_at",
-        *(("piece_no", "mid_lines") if is_cut else WHOLE_FILE),
-        "string(content) AS content",
-    )
+def list_documents(folder: str, suffix: str = "") -> pa.Table:
+    """The files of a qualified folder whose name ends in ``suffix``, or the one that it names."""
+    parent = folder.rpartition("/")[0] if files.is_file(folder) else folder
+    described = [
+        {"path": f"{parent}/{entry.base_name}", "modified_at": entry.mtime, "length": entry.size}
+        for entry in files.list_files(folder)
+        if entry.base_name.endswith(suffix) and not _BOOKKEEPING.fullmatch(entry.base_name)
+    ]
+    return pa.Table.from_pylist(described, _LISTING)
 
 
 def read_documents(
@@ -60,76 +68,97 @@ def read_documents(
     envelope: Envelope = ARRAY,
     by_line: bool = False,
 ) -> Documents:
-    """Read the UTF-8 files in ``folder`` whose name ends in ``suffix``, empty files included.
+    """Read all UTF-8 files in ``folder`` whose name ends in ``suffix``, empty ones included.
 
-    ``envelope`` and ``by_line`` say where a large file can be cut; see ``cut_files``. As
-    everywhere in Spark, names that start with '_' or '.' are hidden. ``folder`` may also name a
-    single file.
+    ``envelope`` and ``by_line`` say where a large file can be cut; see ``cut_files``. ``folder``
+    may also name a single file.
     """
-    folder = files.qualified(spark, folder)
-    parent = folder.rpartition("/")[0] if files.is_file(folder) else folder
-    listed = [entry for entry in files.list_files(folder) if entry.base_name.endswith(suffix)]
-    visible = [entry for entry in listed if not entry.base_name.startswith(("_", "."))]
-    if suffix and (hidden := len(listed) - len(visible)):
-        log.warning("%d hidden %s files in %s are not read", hidden, suffix, folder)
-    tasks = _tasks_for(spark, sum(entry.size for entry in visible))
-
-    def described(entries: list[fs.FileInfo]) -> DataFrame:
-        rows = [
-            {"path": f"{parent}/{e.base_name}", "modificationTime": e.mtime, "length": e.size}
-            for e in entries
-        ]
-        return spark.createDataFrame(pa.Table.from_pylist(rows))
-
-    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{suffix}")
-    whole = scan.filter(f"length <= {PIECE_BYTES}L")
-    # Spark's scan gives no row for a file without bytes, so those come from the listing.
-    if empty := [entry for entry in visible if entry.size == 0]:
-        whole = whole.unionByName(described(empty).selectExpr("*", "binary('') AS content"))
-    pieces = None
-    if large := [entry for entry in visible if entry.size > PIECE_BYTES]:
-        cut = cut_files(described(large), envelope, PIECE_BYTES, tasks, by_line)
-        pieces = _as_text(cut, is_cut=True)
-    return Documents(_as_text(whole), pieces, tasks)
+    listed = list_documents(files.qualified(spark, folder), suffix)
+    sizes = (measure(listed["length"]).as_py() or 0 for measure in (pc.sum, pc.max))
+    return _load(spark.createDataFrame(listed), *sizes, envelope, by_line)
 
 
-def watch_files(
-    spark: SparkSession, folder: str, suffix: str = "", files_per_batch: int = 100_000
-) -> DataFrame:
-    """A stream that names the non-empty files that land in ``folder``, however old they look."""
-    arriving = spark.readStream.load(
-        files.qualified(spark, folder),
-        "binaryFile",
-        _FILE_SCHEMA,
-        pathGlobFilter=f"*{suffix}",
-        maxFileAge=_UNLIMITED_AGE,
-        maxFilesPerTrigger=files_per_batch,
+def watch_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """A stream that gives the listing of ``folder`` whenever that has changed.
+
+    It remembers no names. The job that reads it tells the new files by its own table of old ones.
+    """
+    spark.dataSource.register(_FolderSource)
+    return spark.readStream.load(
+        format=_FolderSource.name(), folder=files.qualified(spark, folder), suffix=suffix
     )
-    return arriving.drop("content")
 
 
 def load_documents(
-    arrived: DataFrame, envelope: Envelope = ARRAY, by_line: bool = False
+    listed: DataFrame, envelope: Envelope = ARRAY, by_line: bool = False
 ) -> Documents:
-    """Like ``read_documents``, for the files that one batch of ``watch_files`` names."""
+    """Like ``read_documents``, for some rows of a listing."""
+    sizes = listed.selectExpr("sum(length)", "max(length)").fillna(0).first()
+    return _load(listed, *sizes, envelope, by_line)
 
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
-            with files.open_input(file["path"][0].as_py()) as stream:
-                yield file.append_column("content", [stream.read()])
 
-    total_bytes, largest = arrived.selectExpr("sum(length)", "max(length)").fillna(0).first()
-    tasks = _tasks_for(arrived.sparkSession, total_bytes)
-    small = arrived.filter(f"length <= {PIECE_BYTES}L").repartition(tasks)
+class _FolderSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "pinproof_folder"
+
+    def schema(self) -> str:
+        return LISTING_SCHEMA
+
+    def streamReader(self, schema: object) -> DataSourceStreamReader:
+        return _FolderWatch(self.options["folder"], self.options["suffix"])
+
+
+class _FolderWatch(DataSourceStreamReader):
+    def __init__(self, folder: str, suffix: str):
+        self._folder, self._suffix = folder, suffix
+
+    def initialOffset(self) -> dict:
+        return {"listing": hashlib.sha256(b"[]").hexdigest()}
+
+    def latestOffset(self) -> dict:
+        listed = list_documents(self._folder, self._suffix).drop_columns("modified_at")
+        return {"listing": hashlib.sha256(repr(listed.to_pylist()).encode()).hexdigest()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        shares = list_documents(self._folder, self._suffix).to_batches(_NAMES_PER_TASK)
+        return [InputPartition(share.to_pylist()) for share in shares]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pylist(partition.value, _LISTING)
+
+
+def _load(
+    listed: DataFrame, total_bytes: int, largest: int, envelope: Envelope, by_line: bool
+) -> Documents:
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares = batch["length"].to_numpy().cumsum() // PIECE_BYTES
+            for some in (batch.filter(shares == share) for share in sorted(set(shares))):
+                contents = map(files.read_bytes, some["path"].to_pylist())
+                yield some.append_column("content", pa.array(contents, pa.binary()))
+
+    cores = listed.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, total_bytes // _BYTES_PER_TASK)
+    small = listed.filter(f"length <= {PIECE_BYTES}L").repartition(tasks)
+    whole = small.mapInArrow(load, f"{LISTING_SCHEMA}, content BINARY").selectExpr("*", *WHOLE_FILE)
     pieces = None
     if largest > PIECE_BYTES:
-        large = arrived.filter(f"length > {PIECE_BYTES}L")
-        pieces = _as_text(cut_files(large, envelope, PIECE_BYTES, tasks, by_line), is_cut=True)
-    return Documents(_as_text(small.mapInArrow(load, _FILE_SCHEMA)), pieces, tasks)
+        large = listed.filter(f"length > {PIECE_BYTES}L")
+        pieces = _as_text(cut_files(large, envelope, PIECE_BYTES, tasks, by_line))
+    return Documents(_as_text(whole), pieces, tasks)
 
 
-def _tasks_for(spark: SparkSession, total_bytes: int) -> int:
-    return max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
+def _as_text(loaded: DataFrame) -> DataFrame:
+    name = "substring_index(path, '/', -1)"
+    encoded = f"IF(startswith({name}, '{_ENCODED}'), substring({name}, {len(_ENCODED) + 1}), NULL)"
+    return loaded.selectExpr(
+        f"coalesce(try_url_decode({encoded}), {name}) AS file_name",
+        "modified_at",
+        "piece_no",
+        "mid_lines",
+        "string(content) AS content",
+    )
 
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
@@ -145,7 +174,6 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
             path = f"{folder}/{_portable(name.as_py())}"
             files.write_bytes(path, content.as_buffer())
             if micros.is_valid and (mounted := files.mounted_path(path)):
-                # A stream would pass over a file dated before 1970.
                 os.utime(mounted, ns=(max(micros.as_py(), 0) * 1000,) * 2)
 
     modified = "unix_micros(modified_at)" if "modified_at" in archive.columns else "bigint(NULL)"
@@ -153,6 +181,6 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
 
 
 def _portable(name: str) -> str:
-    if _PORTABLE_NAME.fullmatch(name):
+    if _PORTABLE_NAME.fullmatch(name) and not _BOOKKEEPING.fullmatch(name):
         return name
-    return _ENCODED + quote(name, safe="").replace("_", "%5F")
+    return _ENCODED + quote(name, safe="")

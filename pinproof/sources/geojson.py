@@ -1,4 +1,4 @@
-"""GeoJSON input: folders of map files, and published point collections."""
+"""GeoJSON input: folders of map files, and point collections."""
 
 from collections.abc import Sequence
 
@@ -12,7 +12,7 @@ from pinproof.functions.geometry import (
     vertex_count_sql,
 )
 from pinproof.functions.json_text import JSON_NUMBER, whole_object_sql
-from pinproof.functions.sql import let_sql
+from pinproof.functions.sql import let_sql, quoted
 from pinproof.functions.text import area_code_sql
 from pinproof.operators.ordering import with_sequence
 from pinproof.operators.relational import join_lookup
@@ -24,22 +24,17 @@ from pinproof.vocabulary import AREA_NAMES
 BOUNDARY_PROPERTIES = ("idsls", *AREA_NAMES)
 
 
-def _text_struct(names: Sequence[str]) -> str:
-    return f"STRUCT<{', '.join(f'{name}: STRING' for name in names)}>"
+def read_features(spark: SparkSession, path: str, properties: Sequence[str]) -> DataFrame:
+    """One row per feature of a GeoJSON file, or of a folder of them, in any JSON layout.
 
-
-def read_boundaries(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
-    """One row per feature of the map files in ``folder``.
-
-    The columns are ``file_name``, ``feature_pos`` (from 1), the id and area names as text, and
-    ``geometry`` as GeoJSON text. A file that is not a FeatureCollection fails the job.
-    ``numbered`` adds the ``feature_no`` through all files, by which analyses name a feature.
+    The columns are ``file_name``, ``feature_pos`` (from 1), the named properties as text, and
+    ``geometry`` as GeoJSON text. A file that is cut off or is no FeatureCollection fails the job.
     """
     # Quoting numeric properties keeps their digits, which the parser would otherwise reformat.
-    numeric_property = rf'("(?:{"|".join(BOUNDARY_PROPERTIES)})"\s*+:\s*+)({JSON_NUMBER})'
+    names = "|".join(rf"\Q{name}\E" for name in properties)
+    exact = F.regexp_replace("content", rf'("(?:{names})"\s*+:\s*+)({JSON_NUMBER})', '$1"$2"')
     collection = whole_object_sql(
-        f"""regexp_replace(content, r'{numeric_property}', '$1"$2"')""",
-        "type: STRING, features: ARRAY<STRUCT<properties: STRING, geometry: STRING>>",
+        "content", "type: STRING, features: ARRAY<STRUCT<properties: STRING, geometry: STRING>>"
     )
     features = let_sql(
         "parsed",
@@ -47,26 +42,31 @@ def read_boundaries(spark: SparkSession, folder: str, numbered: bool = False) ->
         """IF(parsed.type = 'FeatureCollection' AND parsed.features IS NOT NULL, parsed.features,
               raise_error(concat(file_name, ' is not a GeoJSON FeatureCollection')))""",
     )
-    properties = f"from_json(feature.properties, '{_text_struct(BOUNDARY_PROPERTIES)}')"
-    documents = read_documents(spark, folder, envelope=FEATURE_COLLECTION)
-    # One file may hold most of the map, so its features are dealt out for all later work.
+    documents = read_documents(spark, path, envelope=FEATURE_COLLECTION)
+    # One file may hold most features, so they are dealt out for all later work.
     split = (
         documents.all()
+        .withColumn("content", exact)
         .selectExpr("file_name", "piece_no", f"posexplode({features}) AS (position, feature)")
         .repartition(documents.tasks)
     )
     if documents.pieces is not None:
         split = _numbered_through(checkpoint(split))
-    boundaries = split.selectExpr(
-        "file_name",
-        "position + 1L AS feature_pos",
-        f"inline(array({properties}))",
-        "feature.geometry",
-    )
-    if not numbered:
-        return boundaries
-    in_order = with_sequence(checkpoint(boundaries), [], ["file_name", "feature_pos"])
-    return in_order.selectExpr("place AS feature_no", *boundaries.columns)
+    texts = F.from_json("feature.properties", ", ".join(f"{quoted(n)} STRING" for n in properties))
+    position = F.expr("position + 1L AS feature_pos")
+    return split.select("file_name", position, F.inline(F.array(texts)), "feature.geometry")
+
+
+def read_boundaries(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
+    """The features of the map files in ``folder``, with their ids and area names."""
+    boundaries = read_features(spark, folder, BOUNDARY_PROPERTIES)
+    return with_feature_no(checkpoint(boundaries)) if numbered else boundaries
+
+
+def with_feature_no(features: DataFrame) -> DataFrame:
+    """Number stored features through all files in ``feature_no``, by which analyses name them."""
+    in_order = with_sequence(features, [], ["file_name", "feature_pos"])
+    return in_order.selectExpr("place AS feature_no", *features.columns)
 
 
 def _numbered_through(features: DataFrame) -> DataFrame:
@@ -94,23 +94,22 @@ def with_shape_facts(features: DataFrame) -> DataFrame:
     )
 
 
-def read_points(spark: SparkSession, path: str, properties: Sequence[str]) -> DataFrame:
-    """The named text properties, ``lon`` and ``lat`` of each feature of a point collection.
+def read_points(
+    spark: SparkSession, path: str, properties: Sequence[str], with_origin: bool = False
+) -> DataFrame:
+    """The named properties, ``lon`` and ``lat`` of each feature that ``read_features`` finds.
 
-    The file must have one feature per line, as ``write_features`` and GDAL write it. That lets
-    Spark split one large document over many tasks. Any other layout fails the job.
-    """
-    schema = f"properties {_text_struct(properties)}, geometry STRUCT<coordinates: ARRAY<DOUBLE>>"
-    feature = f"""
-        transform(array(from_json(value, '{schema}')), feature ->
-            IF(size(feature.geometry.coordinates) >= 2, feature,
-               raise_error('expected one GeoJSON point feature per line')))
+    The position is null unless the geometry is a Point. ``with_origin`` puts each feature's
+    ``file_name`` and ``feature_pos`` in front.
     """
+    point = let_sql(
+        "parsed",
+        "from_json(geometry, 'type STRING, coordinates ARRAY<DOUBLE>')",
+        "IF(parsed.type = 'Point' AND size(parsed.coordinates) >= 2, parsed.coordinates, NULL)",
+    )
+    origin = ("file_name", "feature_pos") if with_origin else ()
     return (
-        spark.read.text(path)
-        .filter("""contains(value, '"coordinates"')""")
-        .selectExpr(f"inline({feature})")
-        .selectExpr(
-            "properties.*", "geometry.coordinates[0] AS lon", "geometry.coordinates[1] AS lat"
-        )
+        read_features(spark, path, properties)
+        .withColumn("geometry", F.expr(point))
+        .selectExpr(*origin, *map(quoted, properties), "geometry[0] AS lon", "geometry[1] AS lat")
     )

@@ -2,12 +2,15 @@
 
 A task that looks at a range of bytes cannot know whether it starts inside a string, or how deeply
 nested. So each range is summed up under both assumptions, a window over these few numbers settles
-which holds, and that picks the comma at which the range can be cut. Every piece gets the file's
-own opening and a closing, and all pieces are well-formed exactly if the whole file is.
+which holds, and that picks the comma at which the range can be cut. The last piece keeps the
+file's own text around the array and the others get a plain one, so all pieces are well-formed
+exactly if the whole file is.
 """
 
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pinproof.storage import files
+from pinproof.storage.scratch import checkpoint
 
-_HEAD_BYTES = 1 << 16
+_FIRST_LOOK_BYTES = 1 << 12
+# A string with any array that it is the key of, or a bracket.
+_TOKEN = re.compile(rb'("(?:[^"\\]++|\\.)*+"?)(?:\s*+:\s*+(\[))?|([][{}])', re.DOTALL)
 _NESTING = np.zeros(256, dtype=np.int8)
 _NESTING[list(b"[{")], _NESTING[list(b"]}")] = 1, -1
 
@@ -37,49 +43,79 @@ _RANGES = pa.schema(
 
 
 class Envelope(NamedTuple):
-    """The text before and after the elements of a file's long array."""
+    """Where the elements of a file's long array begin, and plain text to put around them.
 
-    opening: re.Pattern[bytes]
+    ``find`` looks at the start of a file. It gives the offset after the array's bracket, 0 if the
+    file has no such array, or None if it must see more.
+    """
+
+    find: Callable[[bytes], int | None]
+    opening: bytes
     closing: bytes
 
 
-ARRAY = Envelope(re.compile(rb"\s*\["), b"]")
-FEATURE_COLLECTION = Envelope(
-    re.compile(rb'.*?"features"\s*:\s*\[', re.DOTALL), b'],"type":"FeatureCollection"}'
-)
+def _find_array(head: bytes) -> int | None:
+    rest = head.lstrip()
+    if not rest:
+        return None
+    return len(head) - len(rest) + 1 if rest.startswith(b"[") else 0
+
+
+def _find_features(head: bytes) -> int | None:
+    depth = 0
+    for token in _TOKEN.finditer(head):
+        key, array, bracket = token.groups()
+        with suppress(ValueError):
+            if array and depth == 1 and json.loads(key) == "features":
+                return token.end()
+        depth += int(_NESTING[ord(array or bracket or " ")])
+        if depth <= 0 or (depth == 1 and bracket == b"["):
+            return 0
+    return None
+
+
+ARRAY = Envelope(_find_array, b"[", b"]")
+FEATURE_COLLECTION = Envelope(_find_features, b'{"type":"FeatureCollection","features":[', b"]}")
 
 
 def cut_files(
     large: DataFrame, envelope: Envelope, piece_bytes: int, tasks: int, by_line: bool
 ) -> DataFrame:
-    """One row per piece of the files (``path``, ``length``, ``modificationTime``).
+    """One row per piece of the files (``path``, ``length``, ``modified_at``).
 
-    Adds ``piece_no``, ``content`` and ``mid_lines``. A file without the envelope's opening is cut
+    Adds ``piece_no``, ``content`` and ``mid_lines``. A file without the envelope's array is cut
     at line ends if ``by_line``, and else left whole. ``mid_lines`` marks the later pieces of such
     a file, which may happen to start like an array.
     """
 
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = (_array_start(path, envelope) for path in batch["path"].to_pylist())
+            yield batch.append_column("array_start", pa.array(starts, pa.int64()))
+
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             start = row["range_no"] * piece_bytes
             with files.open_input(row["path"]) as stream:
-                summary = _summary(stream, start, start + piece_bytes, envelope, by_line)
+                summary = _summary(stream, start, start + piece_bytes, row["array_start"], by_line)
             yield pa.RecordBatch.from_pylist([row | summary], _RANGES)
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
             [row] = piece.to_pylist()
+            mid_lines = row["piece_no"] > 0 and not row["array_start"]
             with files.open_input(row["path"]) as stream:
-                mid_lines = row["piece_no"] > 0 and not _opening(stream, envelope)
-                content = _piece(stream, row["cut"], row["next_cut"], envelope)
+                content = _piece(stream, row["array_start"], row["cut"], row["next_cut"], envelope)
             yield piece.append_column("mid_lines", [mid_lines]).append_column("content", [content])
 
+    located = large.selectExpr("*", "0L AS array_start").schema.toNullable()
+    large = checkpoint(large.repartition(tasks).mapInArrow(locate, located))
     earlier = """OVER (PARTITION BY path ORDER BY range_no
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     in_string = f"sum(quotes) {earlier} % 2 = 1"
     has_closed = f"min(depth + course.lowest) {earlier} < 0"
     cuts = (
-        large.selectExpr("path", f"explode(sequence(0L, length DIV {piece_bytes})) AS range_no")
+        large.selectExpr("*", f"explode(sequence(0L, length DIV {piece_bytes})) AS range_no")
         .repartition(tasks)
         .mapInArrow(summarise, from_arrow_schema(_RANGES))
         .selectExpr("path", "range_no", f"IF({in_string}, from_inside, from_outside) AS course")
@@ -99,9 +135,12 @@ def cut_files(
     return pieces.mapInArrow(load, loaded.toNullable())
 
 
-def _opening(stream: pa.NativeFile, envelope: Envelope) -> bytes:
-    match = envelope.opening.match(stream.read_at(_HEAD_BYTES, 0))
-    return match[0] if match else b""
+def _array_start(path: str, envelope: Envelope) -> int:
+    with files.open_input(path) as stream:
+        head = stream.read(_FIRST_LOOK_BYTES)
+        while (start := envelope.find(head)) is None and len(head) < stream.size():
+            head += stream.read(len(head))
+    return start or 0
 
 
 def _after_escapes(stream: pa.NativeFile, offset: int) -> int:
@@ -112,18 +151,13 @@ def _after_escapes(stream: pa.NativeFile, offset: int) -> int:
     return offset
 
 
-def _summary(
-    stream: pa.NativeFile, start: int, stop: int, envelope: Envelope, by_line: bool
-) -> dict:
-    opening = _opening(stream, envelope)
-    if not opening:
-        # After that much white space an array could still begin, and then lines mean nothing.
-        has_lines = by_line and not stream.read_at(_HEAD_BYTES, 0).isspace()
-        line_end = stream.read_at(stop - start, start).find(b"\n") if has_lines else -1
+def _summary(stream: pa.NativeFile, start: int, stop: int, array_start: int, by_line: bool) -> dict:
+    if not array_start:
+        line_end = stream.read_at(stop - start, start).find(b"\n") if by_line else -1
         commas = [(0, start + line_end)] if line_end >= 0 else []
         return {"quotes": 0, "from_outside": {"change": 0, "lowest": 0, "commas": commas}}
 
-    start, stop = (_after_escapes(stream, max(end, len(opening))) for end in (start, stop))
+    start, stop = (_after_escapes(stream, max(end, array_start)) for end in (start, stop))
     unescaped = stream.read_at(stop - start, start).replace(b"\\\\", b"  ").replace(b'\\"', b"  ")
     codes = np.frombuffer(unescaped, dtype=np.uint8)
     is_quote = codes == ord('"')
@@ -146,14 +180,17 @@ def _course(codes: np.ndarray, places: np.ndarray, start: int) -> dict:
     return {"change": steps.sum(), "lowest": depth.min(initial=0), "commas": list(commas)}
 
 
-def _piece(stream: pa.NativeFile, cut: int, next_cut: int | None, envelope: Envelope) -> bytes:
+def _piece(
+    stream: pa.NativeFile, array_start: int, cut: int, next_cut: int | None, envelope: Envelope
+) -> bytes:
     is_first, is_last = cut < 0, next_cut is None
-    opening = _opening(stream, envelope)
-    start = len(opening) if is_first else cut + 1
+    start = array_start if is_first else cut + 1
     body = stream.read_at((stream.size() if is_last else next_cut) - start, start)
-    if not opening or (is_first and is_last):
-        return opening + body
-    if body.lstrip()[:1] in (b"", b"]"):
+    if not array_start:
+        return body
+    if body.lstrip()[:1] in (b"", b"]") and not (is_first and is_last):
         # The cut took away a comma that had no element beside it; keep the file malformed.
         body = b"," + body
-    return opening + body + (b"" if is_last else envelope.closing)
+    if is_last:
+        return stream.read_at(array_start, 0) + body
+    return envelope.opening + body + envelope.closing

@@ -111,9 +111,13 @@ def write_json(path: str, value: Any) -> None:
     write_bytes(path, json.dumps(value, indent=1).encode())
 
 
-def read_json(path: str) -> Any:
+def read_bytes(path: str) -> bytes:
     with open_input(path) as stream:
-        return json.loads(stream.read())
+        return stream.read()
+
+
+def read_json(path: str) -> Any:
+    return json.loads(read_bytes(path))
 
 
 @contextmanager

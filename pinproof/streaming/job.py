@@ -15,6 +15,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Lets a job on a folder listing catch up fully even if it first has to repeat a batch.
+_CATCH_UP = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
 
 
 class StreamJob(ABC):
@@ -50,7 +52,7 @@ class StreamJob(ABC):
         )
         # The first start fixes the number of state partitions for good; by default, one per core.
         cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with session_defaults(self.spark, _STATE_DEFAULTS | MANY_SMALL_FILES | cores):
+        with session_defaults(self.spark, _STATE_DEFAULTS | _CATCH_UP | MANY_SMALL_FILES | cores):
             return writer.start()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:

@@ -14,7 +14,7 @@ from pinproof.sinks.workbooks import write_workbooks
 from pinproof.sinks.zip_blocks import ZipAssembler, deflate
 from pinproof.sources.geojson import read_points
 from pinproof.sources.workbooks import read_workbooks
-from tests.builders import frame
+from tests.builders import collection, frame
 from tests.compare import assert_same_rows
 
 # Made-up cell texts that XML, JSON or a spreadsheet could mangle.
@@ -118,14 +118,10 @@ def test_geojson_is_one_valid_document(spark, tmp_path, monkeypatch, count, sing
     assert list(tmp_path.iterdir()) == [path]
 
 
-def test_points_in_another_layout_are_refused(spark, tmp_path):
-    feature = {
-        "type": "Feature", "properties": {}, "geometry": {"type": "Point", "coordinates": [1, 2]}
-    }
-    (tmp_path / "p.geojson").write_text(
-        json.dumps({"type": "FeatureCollection", "features": [feature]})
-    )
-    with pytest.raises(PySparkException, match="one GeoJSON point feature per line"):
+@pytest.mark.parametrize("content", ["<html>A made-up error page", collection([{}, {}])[:-2]])
+def test_points_are_not_read_from_half_a_file_or_another_format(spark, tmp_path, content):
+    (tmp_path / "p.geojson").write_text(content)
+    with pytest.raises(PySparkException, match="p.geojson is not a GeoJSON FeatureCollection"):
         read_points(spark, str(tmp_path / "p.geojson"), ["text"]).collect()
 
 

@@ -16,7 +16,7 @@ from pinproof.sources.downloads import (
     split_downloads,
 )
 from pinproof.sources.folders import read_documents, unpack_files
-from pinproof.sources.geojson import read_boundaries, with_shape_facts
+from pinproof.sources.geojson import read_boundaries, read_points, with_shape_facts
 from pinproof.sources.listings import read_listings
 from pinproof.vocabulary import AREA_NAMES, REGISTER_COLUMNS
 from tests import brute_force
@@ -153,6 +153,51 @@ def test_any_file_name_survives_a_folder(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["out"]
 
 
+def test_names_that_spark_would_hide_are_read(spark, tmp_path):
+    names = ["_a.json", ".b.json", "c.json"]
+    folder = write_files(tmp_path / "in", dict.fromkeys(names, '[{"idsbr": 1}]'))
+    assert_same_rows(file_report(read_downloads(spark, folder)), [(n, "array", 1, 0) for n in names])
+    assert_same_rows(read_listings(spark, folder).file_sizes, [(name, 1) for name in names])
+
+    maps = dict.fromkeys(["_m.geojson", ".n"], collection([{"idsls": "1"}]))
+    folder = write_files(tmp_path / "map", maps | {"_SUCCESS": "", "._m.geojson.crc": "x"})
+    assert_same_rows(read_boundaries(spark, folder).select("file_name"), zip(maps))
+
+
+def test_keys_are_read_as_a_json_parser_reads_them(spark, tmp_path):
+    record = {"idsbr": "a", "étage": "[b", "[x]": "c", "{": "d", "\\": "e", MARK: "f"}
+    escaped = json.dumps([record]).replace("idsbr", r"\u0069dsbr").replace('":', '" :')
+    plain = json.dumps([record], ensure_ascii=False)
+    folder = write_files(tmp_path, {"escaped.json": escaped, "plain.json": plain})
+    assert [row.asDict() for row in read_listings(spark, folder).table().collect()] == [record] * 2
+    assert_same_rows(download_records(read_downloads(spark, folder)).select("idsbr"), zip("aa"))
+
+
+@pytest.mark.parametrize("piece_bytes", [folders.PIECE_BYTES, 500])
+def test_points_are_read_from_any_layout(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(folders, "PIECE_BYTES", piece_bytes)
+    rows = [(f'é "features":[{number}', number + 0.5, -1e-7) for number in range(30)]
+    features = [
+        {"properties": {"a b": text}, "geometry": {"type": "Point", "coordinates": [lon, lat]}}
+        for text, lon, lat in rows
+    ] + [{"geometry": None, "properties": {"a b": ""}}, {"geometry": None, "properties": None}]
+    rows += [("", None, None), (None, None, None)]
+    whole = {"features": features, "type": "FeatureCollection"}
+    layouts = {
+        "minified": json.dumps(whole, separators=(",", ":")),
+        "indented": json.dumps(whole, indent=1, ensure_ascii=False),
+        "several per line": json.dumps(whole).replace("4.5,", "4.5,\n"),
+        "nested key": json.dumps({"metadata": {"features": ["a", "b"]}} | whole),
+        "long header": json.dumps({"note": '"features":[ ' * 6000} | whole),
+        "escaped key": json.dumps(whole).replace("features", r"\u0066eatures", 1),
+    }
+    folder = write_files(tmp_path, layouts)
+    assert_same_rows(
+        read_points(spark, folder, ["a b"], with_origin=True),
+        ((name, place, *row) for name in layouts for place, row in enumerate(rows, 1)),
+    )
+
+
 @pytest.mark.parametrize("content", ["", "{}", "[{}", "[{}] x", "[{}, null]", '["{}"]', "{}\n{}"])
 def test_a_listing_must_be_an_array_of_objects(spark, tmp_path, content):
     folder = write_files(tmp_path, {"good.json": '[{"a": 1}]', "bad.json": content})

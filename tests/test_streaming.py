@@ -74,16 +74,17 @@ def test_ingest_takes_old_files_once_and_notes_damage(spark, tmp_path, monkeypat
     inbox = write_files(tmp_path / "inbox", {"new.json": '{"idsbr": 1}\n{"ids', "cut.json": "[{"})
     job = DownloadIngest(spark, tmp_path / "job")
     run_and_crash(job, watch_downloads(spark, inbox), monkeypatch)
-    write_files(
-        tmp_path / "inbox", {"old.json": '[{"idsbr": 2}]', "next.json.tmp": '[{"idsbr": 3}]'}
-    )
-    os.utime(tmp_path / "inbox" / "old.json", (1, 1))
+    later = {"_old.json": '[{"idsbr": 2}]', "next.json.tmp": '[{"idsbr": 3}]'}
+    write_files(tmp_path / "inbox", later | {"empty.json": "", "blank.json": " \n"})
+    os.utime(tmp_path / "inbox" / "_old.json", (1, 1))
     job.start(watch_downloads(spark, inbox)).awaitTermination()
     assert_same_rows(
-        job.result().select("file_name", "idsbr"), [("new.json", "1"), ("old.json", "2")]
+        job.result().select("file_name", "idsbr"), [("new.json", "1"), ("_old.json", "2")]
     )
+    blanks = [(name, "blank", 0, 0) for name in ("empty.json", "blank.json")]
     assert_same_rows(
-        job.damaged.read(), [("new.json", "lines", 1, 1), ("cut.json", "broken_array", 0, 0)]
+        job.damaged.read(),
+        [("new.json", "lines", 1, 1), ("cut.json", "broken_array", 0, 0), *blanks],
     )
 
 
