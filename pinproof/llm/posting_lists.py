@@ -63,7 +63,8 @@ def build_index(
     lowest = top_per_group(_usable(embeddings), ["vector"], "id", neighbours + 1)
     distinct = store(lowest.groupBy("vector").agg(F.collect_list("id").alias("ids")))
     width = distinct.table.agg(F.max(F.size("vector"))).first()[0] or 1
-    drawn = distinct.table.select("vector").orderBy(F.xxhash64("vector")).limit(sample_rows)
+    draw = F.pmod(F.xxhash64("vector"), F.lit(distinct.rows + 1))
+    drawn = distinct.table.filter(draw < 2 * sample_rows).orderBy(draw, "vector").limit(sample_rows)
     sample = _matrix(drawn.toArrow()["vector"], width) if distinct.rows else np.zeros((1, width))
     lists = min(math.ceil(distinct.rows / list_size), len(sample) // _SAMPLES_PER_LIST)
     graph = CentroidGraph.build(balanced_centroids(sample, max(lists, 1)))
