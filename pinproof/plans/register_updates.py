@@ -1,4 +1,8 @@
-"""Keep the stored register and its flagged table current as downloads and field checks come in."""
+"""Keep the stored register and its flagged table current as downloads and field checks come in.
+
+Give the tables ``idsbr`` as their key. An update then reads and rewrites only the buckets of the
+businesses that it names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +12,6 @@ from pinproof.analysis.flags import flag_register, only_anomalies
 from pinproof.operators.containment import BoundaryMap
 from pinproof.operators.ordering import first_per_group
 from pinproof.operators.relational import join_lookup
-from pinproof.session import MANY_SMALL_FILES, session_defaults
 from pinproof.sources.downloads import download_records, read_downloads
 from pinproof.storage.scratch import store
 from pinproof.storage.tables import VersionedTable
@@ -52,15 +55,18 @@ def merge_download(
     Its ``outcome`` column says what this merge did: 'inserted', 'updated', 'unchanged', or 'kept'
     for a business that the download lacks. Records without an id go to ``rejects``.
     """
-    with session_defaults(download.sparkSession, MANY_SMALL_FILES):
-        download = store(download).table
+    download = store(download).table
     rejects.replace(download.filter("idsbr IS NULL"))
-    merged = _paired(register.read(), newest_records(download), "full").selectExpr(
-        "inline(array(coalesce(new, old)))",
-        """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
-                WHEN old <=> new THEN 'unchanged' ELSE 'updated' END AS outcome""",
-    )
-    return register.replace(merged)
+
+    def merge(current: DataFrame) -> DataFrame:
+        return _paired(current, newest_records(download), "full").selectExpr(
+            "inline(array(coalesce(new, old)))",
+            """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
+                    WHEN old <=> new THEN 'unchanged' ELSE 'updated' END AS outcome""",
+        )
+
+    merged, kept = register.update(download.select("idsbr").dropna(), merge)
+    return merged.union(kept.selectExpr(*REGISTER_COLUMNS, "'kept'"))
 
 
 def field_changes(current: DataFrame, download: DataFrame) -> DataFrame:
@@ -94,10 +100,14 @@ def with_latest_checks(register: DataFrame, checks: DataFrame) -> DataFrame:
 
 def apply_checks(register: VersionedTable, checks: DataFrame, rejects: VersionedTable) -> DataFrame:
     """Store and return the register after the checks. Unmatched checks go to ``rejects``."""
-    current = register.read()
-    known = current.select("idsbr").dropna().distinct()
-    rejects.replace(join_lookup(checks, known, ["idsbr"], "anti"))
-    return register.replace(with_latest_checks(current, checks))
+
+    def apply(current: DataFrame) -> DataFrame:
+        known = current.select("idsbr").dropna().distinct()
+        rejects.replace(join_lookup(checks, known, ["idsbr"], "anti"))
+        return with_latest_checks(current, checks)
+
+    updated, kept = register.update(checks.select("idsbr").dropna(), apply)
+    return updated.union(kept.withColumn("was_updated", F.lit(False)))
 
 
 def refresh_flagged(
@@ -110,8 +120,10 @@ def refresh_flagged(
     touched = store(checks.select("idsbr").dropna().distinct()).table
     rechecked = with_latest_checks(join_lookup(register, touched, ["idsbr"], "semi"), checks)
     fresh = flag_register(rechecked.drop("was_updated"), boundaries, strict=False)
-    untouched = join_lookup(flagged.read(), touched, ["idsbr"], "anti")
-    return flagged.replace(untouched.unionByName(fresh))
+    flagged.update(
+        touched, lambda rows: join_lookup(rows, touched, ["idsbr"], "anti").unionByName(fresh)
+    )
+    return flagged.read()
 
 
 def anomaly_trends(before: DataFrame, after: DataFrame) -> DataFrame:

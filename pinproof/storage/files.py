@@ -7,6 +7,7 @@ import json
 import os
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -88,15 +89,26 @@ def open_output(path: str) -> pa.NativeFile:
     return system.open_output_stream(inner, compression=None)
 
 
-def move(source: str, target: str) -> None:
-    """Put a finished file under its final name."""
-    system, inner_source = _resolve(source)
-    inner_target = _resolve(target)[1]
-    if system.type_name == "hdfs" and exists(target):
-        # HDFS does not rename onto an existing file.
-        system.copy_file(inner_source, inner_target)
+def require_replaceable(path: str) -> None:
+    """Refuse an export to ``path`` if a file is there that cannot be replaced in one step."""
+    if _is_taken_for_good(path):
+        raise FileExistsError(f"HDFS cannot replace {path} in one step; export to a new place")
+
+
+def move(draft: str, target: str) -> None:
+    """Put a finished file under its final name, in one step.
+
+    HDFS does not rename onto a file. There, what an earlier attempt of the task finished stays.
+    """
+    system, inner = _resolve(draft)
+    if _is_taken_for_good(target):
+        system.delete_file(inner)
     else:
-        system.move(inner_source, inner_target)
+        system.move(inner, _resolve(target)[1])
+
+
+def _is_taken_for_good(path: str) -> bool:
+    return _resolve(path)[0].type_name == "hdfs" and exists(path)
 
 
 def write_bytes(path: str, content: bytes) -> None:
@@ -120,6 +132,33 @@ def read_json(path: str) -> Any:
     return json.loads(read_bytes(path))
 
 
+class NumberedRecords:
+    """JSON records ``0.json``, ``1.json`` and so on, of which each is written only once."""
+
+    def __init__(self, folder: str):
+        self._folder = folder
+
+    def __len__(self) -> int:
+        """Found by doubling and halving, since a listing would grow with the whole history."""
+        beyond = 1
+        while exists(self._path(beyond - 1)):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda n: not exists(self._path(n)))
+
+    def __getitem__(self, number: int) -> Any:
+        return read_json(self._path(number))
+
+    def add(self, number: int, record: Any) -> None:
+        """Write the record ``number``, which must be the next one."""
+        if number != len(self):
+            raise ValueError(f"{self._folder} expects record {len(self)}, not {number}")
+        make_folder(self._folder)
+        write_json(self._path(number), record)
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number}.json"
+
+
 @contextmanager
 def temporary_folder(parent: str, prefix: str = "_staging") -> Iterator[str]:
     """Make a uniquely named folder inside ``parent`` and remove that folder afterwards."""

@@ -32,7 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="pinproof-")
+        own = tempfile.TemporaryDirectory(prefix="pinproof-", ignore_cleanup_errors=True)
+        folder = _open_folders.enter_context(own)
     if in_use is None:
         context.setCheckpointDir(folder)
     return files.qualified(spark, folder)

@@ -1,11 +1,15 @@
 """Parquet tables that change over time.
 
-Every change is an ordinary Parquet folder, and counts only once a marker file names it. A job
+Every change is an ordinary Parquet folder, and counts only once a numbered record names it. A job
 that stops halfway therefore leaves the table as it was, and its next attempt overwrites the
 unfinished folder. Each table has one writer at a time.
+
+Tables with a key are partitioned into buckets by its hash, and a change reads and writes only the
+buckets of its own keys. The first write fixes their number; by default it is one per core.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,121 +19,199 @@ from pinproof.operators.relational import join_lookup
 from pinproof.storage import files
 
 
-class _NumberedFolders:
-    """Folders named ``<label>=<number>`` and the markers of those that are complete."""
-
-    def __init__(self, spark: SparkSession, folder: str, label: str):
-        self.folder = files.qualified(spark, folder)
-        self._label = label
-        self._markers = f"{self.folder}/_complete"
-
-    def path(self, number: int) -> str:
-        return f"{self.folder}/{self._label}={number}"
-
-    def complete(self) -> list[int]:
-        markers = files.list_files(self._markers) if files.exists(self._markers) else []
-        return sorted(int(marker.base_name) for marker in markers if marker.base_name.isdigit())
-
-    def write(self, rows: DataFrame, number: int) -> None:
-        if files.exists(f"{self._markers}/{number}"):
-            return
-        rows.write.parquet(self.path(number), mode="overwrite")
-        files.make_folder(self._markers)
-        files.write_bytes(f"{self._markers}/{number}", b"")
-
-
-class VersionedTable:
-    """A table that batch jobs replace as a whole. Earlier versions stay readable."""
+class _Table:
+    """Folders named ``_batch=<number>``, and the records of those that are complete."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._versions = _NumberedFolders(spark, folder, "version")
+        self._folder = files.qualified(spark, folder)
+        self._records = files.NumberedRecords(f"{self._folder}/_complete")
 
-    def read(self) -> DataFrame:
-        """The latest complete version."""
-        versions = self._versions.complete()
-        if not versions:
-            raise FileNotFoundError(f"{self._versions.folder} holds no complete version")
-        return self._spark.read.parquet(self._versions.path(versions[-1]))
+    def batches(self, before: int | None = None) -> int:
+        """The number of complete batches, or of those before the batch ``before``."""
+        count = len(self._records)
+        return count if before is None else min(count, before)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows``, which may derive from the current version, and read them back."""
-        version = max(self._versions.complete(), default=0) + 1
-        self._versions.write(rows, version)
-        return self._spark.read.schema(rows.schema).parquet(self._versions.path(version))
+    def _path(self, batch_id: int) -> str:
+        return f"{self._folder}/_batch={batch_id}"
+
+    def _scan(self, paths: Sequence[str], schema: str) -> DataFrame:
+        if not paths:
+            return self._spark.createDataFrame([], schema).filter("false")
+        return self._spark.read.schema(schema).option("basePath", self._folder).parquet(*paths)
 
 
-class AppendTable:
+class AppendTable(_Table):
     """A table that a stream appends to. A batch that is replayed after a stop is stored once."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self._spark = spark
-        self._schema = schema
-        self._batches = _NumberedFolders(spark, folder, "_batch")
+        super().__init__(spark, folder)
+        self._schema = f"{schema}, _batch BIGINT"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless an earlier attempt has already completed it."""
-        self._batches.write(rows, batch_id)
-
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The complete batches in order, or only those before the batch ``before``."""
-        return [number for number in self._batches.complete() if before is None or number < before]
-
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, with the batch id in ``_batch``."""
-        schema = f"{self._schema}, _batch BIGINT"
-        if not batch_ids:
-            return self._spark.createDataFrame([], schema).filter("false")
-        reader = self._spark.read.schema(schema).option("basePath", self._batches.folder)
-        return reader.parquet(*map(self._batches.path, batch_ids))
+        if batch_id >= self.batches():
+            rows.write.parquet(self._path(batch_id), mode="overwrite")
+            self._records.add(batch_id, {})
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those stored before the batch ``before``."""
-        return self.read_batches(self.batch_ids(before)).drop("_batch")
+        return self._read(range(self.batches(before)))
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the latest batch alone, for a table of successive snapshots."""
-        return self.read_batches(self.batch_ids(before)[-1:]).drop("_batch")
+        return self._read(range(self.batches(before))[-1:])
+
+    def _read(self, batch_ids: range) -> DataFrame:
+        return self._scan(list(map(self._path, batch_ids)), self._schema).drop("_batch")
+
+
+class _Layout(NamedTuple):
+    """A table's columns, and for each bucket the batches whose folders hold its rows."""
+
+    schema: str
+    buckets: list[list[int]]
+
+
+class _BucketedTable(_Table):
+    def __init__(self, spark: SparkSession, folder: str, key: str | None, buckets: int | None):
+        super().__init__(spark, folder)
+        self._key = key
+        self._first_buckets = (buckets or spark.sparkContext.defaultParallelism) if key else 1
+
+    def _layout(self, schema: str = "", before: int | None = None) -> _Layout:
+        if count := self.batches(before):
+            return _Layout(**self._records[count - 1])
+        return _Layout(schema, [[] for _ in range(self._first_buckets)])
+
+    def _bucket_sql(self, layout: _Layout) -> str:
+        return f"int(pmod(xxhash64({self._key or 0}), {len(layout.buckets)})) AS _bucket"
+
+    def _touched(self, layout: _Layout, keys: DataFrame | None) -> set[int]:
+        """The buckets of some keys, or else all."""
+        if keys is None or not self._key or not any(layout.buckets):
+            return set(range(len(layout.buckets)))
+        return {bucket for (bucket,) in keys.selectExpr(self._bucket_sql(layout)).distinct().collect()}
+
+    def _rows(self, layout: _Layout, buckets: Collection[int]) -> DataFrame:
+        paths = [
+            f"{self._path(batch_id)}/_bucket={bucket}"
+            for bucket in sorted(buckets)
+            for batch_id in layout.buckets[bucket]
+        ]
+        return self._scan(paths, f"{layout.schema}, _batch BIGINT, _bucket INT").drop("_bucket")
+
+    def _commit(
+        self, layout: _Layout, rows: DataFrame, batch_id: int, replaced: Collection[int]
+    ) -> _Layout:
+        """Add ``rows`` to their buckets, and drop the earlier rows of the ``replaced`` ones."""
+        rows = rows.selectExpr("*", self._bucket_sql(layout))
+        # One file per bucket, unless adaptive execution finds a bucket too large for one task.
+        rows = rows.hint("rebalance", "_bucket") if self._key else rows
+        rows.write.parquet(self._path(batch_id), mode="overwrite", partitionBy="_bucket")
+        written = {entry.base_name for entry in files.list_entries(self._path(batch_id))}
+        buckets = [[] if n in replaced else list(held) for n, held in enumerate(layout.buckets)]
+        for bucket, held in enumerate(buckets):
+            if f"_bucket={bucket}" in written:
+                held.append(batch_id)
+        layout = layout._replace(buckets=buckets)
+        self._records.add(batch_id, layout._asdict())
+        return layout
+
+
+class Update(NamedTuple):
+    """A new version: the rows of the ``rewritten`` buckets, and those that were ``kept``."""
+
+    rewritten: DataFrame
+    kept: DataFrame
+
+
+class VersionedTable(_BucketedTable):
+    """A table that batch jobs replace, wholly or by ``key``. Earlier versions stay readable."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, key: str | None = None, buckets: int | None = None
+    ):
+        super().__init__(spark, folder, key, buckets)
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The latest complete version, or only its rows whose key is among ``matching``."""
+        layout = self._current()
+        rows = self._rows(layout, self._touched(layout, matching)).drop("_batch")
+        return rows if matching is None else join_lookup(rows, matching, [self._key], "semi")
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may derive from the current version, and read them back."""
+        layout = self._layout()._replace(schema=rows.schema.toDDL())
+        self._commit(layout, rows, self.batches(), range(len(layout.buckets)))
+        return self.read()
 
+    def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Update:
+        """Replace the rows of the buckets that hold ``keys`` by what ``change`` makes of them.
+
+        Columns that ``change`` adds are in ``rewritten``, but do not become part of the table.
+        """
+        layout = self._current()
+        touched = self._touched(layout, keys)
+        rows = change(self._rows(layout, touched).drop("_batch"))
+        layout = self._commit(layout, rows, self.batches(), touched)
+        rewritten = self._rows(layout._replace(schema=rows.schema.toDDL()), touched)
+        kept = self._rows(layout, set(range(len(layout.buckets))) - touched)
+        return Update(rewritten.drop("_batch"), kept.drop("_batch"))
+
+    def _current(self) -> _Layout:
+        if not self.batches():
+            raise FileNotFoundError(f"{self._folder} holds no complete version")
+        return self._layout()
 
-class KeyedTable:
-    """A table that a stream updates by key.
+
+class KeyedTable(_BucketedTable):
+    """A table that a stream updates by key, in buckets by the first of its ``keys``.
 
     A batch stores only the rows that it changes, and reading takes the newest row of each key.
-    Every ``FULL_EVERY``-th batch stores the whole table, so a read never merges more folders.
+    Every ``FULL_EVERY``-th change of a bucket stores all its rows, so a read never merges more.
     """
 
     FULL_EVERY = 16
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
-        self._changes = AppendTable(spark, folder, f"{schema}, _removed BOOLEAN")
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        buckets: int | None = None,
+    ):
+        super().__init__(spark, folder, keys[0], buckets)
+        self._schema = f"{schema}, _removed BOOLEAN"
         self._keys = keys
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, and drop the other keys listed in ``removed``."""
+        if batch_id < self.batches():
+            return
         changes = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             tombstones = removed.select(*self._keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        if batch_id and batch_id % self.FULL_EVERY == 0:
-            changes = changes.withColumn("_batch", F.lit(batch_id))
-            changes = self._newest(self._log(batch_id).unionByName(changes))
-        self._changes.append(changes, batch_id)
+        layout = self._layout(self._schema)
+        due = {n for n, held in enumerate(layout.buckets) if len(held) >= self.FULL_EVERY}
+        if due := due and due & self._touched(layout, changes):
+            log = self._rows(layout, due).unionByName(changes.withColumn("_batch", F.lit(batch_id)))
+            newest = self._newest(log).selectExpr("*", self._bucket_sql(layout))
+            changes = newest.filter(~(F.col("_removed") & F.col("_bucket").isin(*due)))
+        self._commit(layout, changes.drop("_bucket"), batch_id, due)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current before the batch ``before``.
 
-        ``matching`` holds values of some key columns, and only their rows are merged.
+        ``matching`` holds values of the leading key columns, and only their rows are read.
         """
-        log = self._log(before)
+        layout = self._layout(self._schema, before)
+        log = self._rows(layout, self._touched(layout, matching))
         if matching is not None:
             log = join_lookup(log, matching, matching.columns, "semi")
-        return self._newest(log).drop("_removed")
-
-    def _log(self, before: int | None) -> DataFrame:
-        stored = self._changes.batch_ids(before)
-        last_full = max((number for number in stored if number % self.FULL_EVERY == 0), default=0)
-        return self._changes.read_batches([number for number in stored if number >= last_full])
+        return self._newest(log).filter("NOT _removed").drop("_removed")
 
     def _newest(self, log: DataFrame) -> DataFrame:
-        return first_per_group(log, self._keys, "_batch DESC").filter("NOT _removed").drop("_batch")
+        return first_per_group(log, self._keys, "_batch DESC").drop("_batch")

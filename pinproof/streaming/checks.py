@@ -1,7 +1,8 @@
 """Live tables over the stream of field checks.
 
 Devices may deliver a check days late or more than once, and none may be dropped, so these jobs
-have no watermark. Each ends with the same tables whatever the size and order of the batches.
+have no watermark. Each ends with the same tables whatever the size and order of the batches. A
+batch reads only the buckets of the stored tables that hold its businesses, officers, hours or days.
 """
 
 from collections.abc import Iterator
@@ -22,8 +23,8 @@ from pinproof.functions.text import default_if_blank
 from pinproof.functions.times import utc_hour_sql
 from pinproof.operators.containment import BoundaryMap
 from pinproof.operators.relational import join_lookup
-from pinproof.storage.scratch import store
-from pinproof.storage.tables import AppendTable, KeyedTable
+from pinproof.storage import scratch
+from pinproof.storage.tables import AppendTable, KeyedTable, VersionedTable
 from pinproof.streaming.job import StreamJob
 from pinproof.vocabulary import (
     CHECK_COLUMNS,
@@ -38,11 +39,15 @@ from pinproof.vocabulary import (
 
 # Structs compare field by field with null first, so the greatest is the latest check.
 _LATEST = f"max(struct(checked_at, check_id, {', '.join(CHECK_COLUMNS)})) AS latest"
+_DAY_MICROS = 24 * 3600 * 10**6
+# Far more than the days of a survey, so that few days share a bucket.
+_DAY_BUCKETS = 1024
 
 
-def watch_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The stream of checks that land in ``folder`` as Parquet files."""
-    return spark.readStream.schema(CHECK_SCHEMA).parquet(folder)
+def watch_checks(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The stream of checks that land in ``folder`` as Parquet files; by default all at once."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.load(folder, "parquet", CHECK_SCHEMA, **limit)
 
 
 def _first_arrivals(stream: DataFrame, condition: str = "true") -> DataFrame:
@@ -60,9 +65,16 @@ def _for_flagging(boundaries: BoundaryMap) -> BoundaryMap:
     return boundaries.merging_copies("feature_no").for_small_batches("feature_no")
 
 
-def _of_businesses(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of a large table that concern the batch, so that only those are shuffled."""
-    return join_lookup(table, batch.select("idsbr").distinct(), ["idsbr"], "semi")
+def _register_lookup(register: DataFrame, column: str, buckets: int | None) -> VersionedTable:
+    spark = register.sparkSession
+    lookup = VersionedTable(spark, scratch.new_folder(spark), "idsbr", buckets)
+    lookup.replace(current_records(register).select("idsbr", column))
+    return lookup
+
+
+def _day_sql(offset_seconds: int = 0) -> str:
+    """Numbers the days of ``checked_at`` in order, whatever the session's time zone."""
+    return f"(unix_micros(checked_at) + {offset_seconds * 10**6}L) DIV {_DAY_MICROS}L"
 
 
 def _sums(rows: DataFrame, keys: list[str], *counts: str) -> DataFrame:
@@ -72,8 +84,14 @@ def _sums(rows: DataFrame, keys: list[str], *counts: str) -> DataFrame:
 class CheckFlagging(StreamJob):
     """Flags each check against the map as it arrives, so that the officer can still correct it."""
 
-    def __init__(self, spark: SparkSession, folder: str, boundaries: BoundaryMap):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        boundaries: BoundaryMap,
+        partitions: int | None = None,
+    ):
+        super().__init__(spark, folder, partitions)
         self._boundaries = _for_flagging(boundaries)
         schema = f"{CHECK_SCHEMA}, feature_no BIGINT, {FLAG} STRING"
         self._flagged = AppendTable(spark, f"{self.folder}/flagged", schema)
@@ -93,11 +111,11 @@ class LatestChecks(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None):
+        super().__init__(spark, folder, partitions)
         values = "".join(f"{name} STRING, " for name in CHECK_COLUMNS)
         schema = f"idsbr STRING, check_id BIGINT, {values}checked_at TIMESTAMP, checks BIGINT"
-        self._latest = KeyedTable(spark, f"{self.folder}/latest", schema, ["idsbr"])
+        self._latest = self.keyed_table("latest", schema, "idsbr")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         businesses = _first_arrivals(stream, "idsbr IS NOT NULL").groupBy("idsbr")
@@ -114,21 +132,26 @@ class HourlyAnomalies(StreamJob):
     """Counts checks and anomalies per regency and hour of field work, correcting earlier hours."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, register: DataFrame, boundaries: BoundaryMap
+        self,
+        spark: SparkSession,
+        folder: str,
+        register: DataFrame,
+        boundaries: BoundaryMap,
+        partitions: int | None = None,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, partitions)
         self._boundaries = _for_flagging(boundaries)
-        self._regencies = store(current_records(register).select("idsbr", "kdkab")).table
+        self._regencies = _register_lookup(register, "kdkab", partitions)
         self._keys = ["hour_start", "kdkab"]
         schema = "hour_start TIMESTAMP, kdkab STRING, checks BIGINT, outside BIGINT, invalid BIGINT"
-        self._hours = KeyedTable(spark, f"{self.folder}/hours", schema, self._keys)
+        self._hours = self.keyed_table("hours", schema, *self._keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _first_arrivals(stream, "checked_at IS NOT NULL")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.selectExpr("*", f"{utc_hour_sql('checked_at')} AS hour_start")
-        regencies = _of_businesses(self._regencies, batch)
+        regencies = self._regencies.read(matching=batch.select("idsbr").distinct())
         stored = self._hours.read(before=batch_id, matching=batch.select("hour_start").distinct())
         arrived = join_lookup(flag_checks(batch, self._boundaries), regencies, ["idsbr"])
         counted = arrived.selectExpr(
@@ -152,17 +175,18 @@ class OpenAnomalies(StreamJob):
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, folder: str, register: DataFrame, boundaries: BoundaryMap
+        self,
+        spark: SparkSession,
+        folder: str,
+        register: DataFrame,
+        boundaries: BoundaryMap,
+        partitions: int | None = None,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, partitions)
         self._boundaries = _for_flagging(boundaries)
-        self._regencies = store(current_records(register).select("idsbr", "nmkab")).table
-        self._businesses = KeyedTable(
-            spark,
-            f"{self.folder}/businesses",
-            "idsbr STRING, regency_label STRING, is_open BOOLEAN",
-            ["idsbr"],
-        )
+        self._regencies = _register_lookup(register, "nmkab", partitions)
+        schema = "idsbr STRING, regency_label STRING, is_open BOOLEAN"
+        self._businesses = self.keyed_table("businesses", schema, "idsbr")
         self._counts = AppendTable(
             spark,
             f"{self.folder}/counts",
@@ -174,25 +198,27 @@ class OpenAnomalies(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         flagged = flag_checks(batch.select("idsbr", "latest.*"), self._boundaries)
-        states = join_lookup(flagged, _of_businesses(self._regencies, batch), ["idsbr"]).select(
+        ids = batch.select("idsbr")
+        states = join_lookup(flagged, self._regencies.read(matching=ids), ["idsbr"]).select(
             "idsbr",
             default_if_blank("nmkab", UNKNOWN_REGENCY).alias("regency_label"),
             F.expr(f"{IS_ANOMALY} AS is_open"),
         )
-        self._businesses.upsert(states, batch_id)
 
-        def counted(before: int, sign: int) -> DataFrame:
-            businesses = self._businesses.read(before, matching=batch.select("idsbr"))
+        def counted(businesses: DataFrame, sign: int) -> DataFrame:
             return businesses.selectExpr("regency_label", f"{sign}L", f"{sign}L * int(is_open)")
 
-        # Each changed business withdraws its earlier state and adds its new one.
-        entries = (
-            self._counts.read_last(before=batch_id)
-            .union(counted(batch_id, -1))
-            .union(counted(batch_id + 1, 1))
-        )
-        counts = _sums(entries, ["regency_label"], "businesses", "open_anomalies")
-        self._counts.append(counts.filter("businesses > 0"), batch_id)
+        with scratch.work_folder(self.spark) as folder:
+            states = scratch.store(states, f"{folder}/states").table
+            self._businesses.upsert(states, batch_id)
+            # Each changed business withdraws its earlier state and adds its new one.
+            entries = (
+                self._counts.read_last(before=batch_id)
+                .union(counted(self._businesses.read(batch_id, matching=ids), -1))
+                .union(counted(states, 1))
+            )
+            counts = _sums(entries, ["regency_label"], "businesses", "open_anomalies")
+            self._counts.append(counts.filter("businesses > 0"), batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read_last()
@@ -201,15 +227,21 @@ class OpenAnomalies(StreamJob):
 class OfficerSessions(StreamJob):
     """Groups each officer's checks into outings. A late check can extend one or join two."""
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 30 * 60):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        gap_seconds: int = 30 * 60,
+        partitions: int | None = None,
+    ):
+        super().__init__(spark, folder, partitions)
         self._gap_seconds = gap_seconds
-        self._sessions = KeyedTable(
-            spark,
-            f"{self.folder}/sessions",
+        self._sessions = self.keyed_table(
+            "sessions",
             "gc_username STRING, started_at TIMESTAMP, ended_at TIMESTAMP, "
             "checks BIGINT, found BIGINT",
-            ["gc_username", "started_at"],
+            "gc_username",
+            "started_at",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -244,10 +276,17 @@ class OfficerSessions(StreamJob):
 class ConflictAlerts(StreamJob):
     """Raises an alert when two officers disagree, within a day, on whether a business was found."""
 
-    def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 24 * 3600):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        window_seconds: int = 24 * 3600,
+        partitions: int | None = None,
+    ):
+        super().__init__(spark, folder, partitions)
         self._window_seconds = window_seconds
-        self._seen = AppendTable(spark, f"{self.folder}/checks", CHECK_SCHEMA)
+        schema, keys = f"{CHECK_SCHEMA}, day BIGINT", ["day", "idsbr", "check_id"]
+        self._seen = KeyedTable(spark, f"{self.folder}/checks", schema, keys, _DAY_BUCKETS)
         self._alerts = AppendTable(
             spark,
             f"{self.folder}/alerts",
@@ -260,16 +299,15 @@ class ConflictAlerts(StreamJob):
         return _first_arrivals(complete, f"gcs_result != '' AND {HAS_OFFICER}")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        # The time bound reaches the Parquet scan, which skips the files of older batches.
-        horizon = batch.selectExpr(f"min(checked_at) - INTERVAL {self._window_seconds} SECONDS")
-        recent = self._seen.read(before=batch_id).filter(F.col("checked_at") >= horizon.scalar())
-        earlier = _of_businesses(recent, batch)
+        days = f"sequence({_day_sql(-self._window_seconds)}, {_day_sql(self._window_seconds)})"
+        in_reach = batch.selectExpr(f"explode({days}) AS day", "idsbr").distinct()
+        earlier = self._seen.read(batch_id, matching=in_reach).drop("day")
         # A pair is raised in the batch that completes it, and so only once.
         alerts = conflicting_checks(batch, earlier.unionByName(batch), self._window_seconds).union(
             conflicting_checks(earlier, batch, self._window_seconds)
         )
         self._alerts.append(alerts, batch_id)
-        self._seen.append(batch, batch_id)
+        self._seen.upsert(batch.selectExpr("*", f"{_day_sql()} AS day"), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

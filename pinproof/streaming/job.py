@@ -5,9 +5,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pinproof.session import MANY_SMALL_FILES, session_defaults
+from pinproof.session import MANY_SMALL_FILES, session_defaults, session_settings
 from pinproof.storage import files, scratch
+from pinproof.storage.tables import KeyedTable
 
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 # No row is ever too late, so state only grows and belongs on disk and not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -15,18 +17,25 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Lets a job on a folder listing catch up fully even if it first has to repeat a batch.
-_CATCH_UP = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
 
 
 class StreamJob(ABC):
-    """A job that keeps its checkpoint and its tables in ``folder``, and resumes from there."""
+    """A job that keeps its checkpoint and its tables in ``folder``, and resumes from there.
+
+    ``partitions`` is the number of parts of its state and of buckets of its tables. The first start
+    fixes it for good, so choose it for the size that they will reach; by default, one per core.
+    """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None):
         self.spark = spark
         self.folder = files.qualified(spark, folder)
+        self.partitions = partitions
+
+    def keyed_table(self, name: str, schema: str, *keys: str) -> KeyedTable:
+        """One of the job's own tables."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, self.partitions)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""
@@ -50,9 +59,12 @@ class StreamJob(ABC):
             .foreachBatch(self._handle)
             .trigger(**trigger)
         )
-        # The first start fixes the number of state partitions for good; by default, one per core.
-        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with session_defaults(self.spark, _STATE_DEFAULTS | _CATCH_UP | MANY_SMALL_FILES | cores):
+        cores = {_STATE_PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
+        chosen = {_STATE_PARTITIONS: str(self.partitions)} if self.partitions else {}
+        with (
+            session_defaults(self.spark, _STATE_DEFAULTS | MANY_SMALL_FILES | cores),
+            session_settings(self.spark, chosen),
+        ):
             return writer.start()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from pinproof.analysis.flags import flag_register
@@ -6,9 +8,9 @@ from pinproof.plans import register_updates
 from pinproof.queries import register
 from pinproof.queries.dataset import Dataset
 from pinproof.storage.tables import VersionedTable
-from pinproof.vocabulary import REGISTER_COLUMNS
+from pinproof.vocabulary import FLAG, INVALID, REGISTER_COLUMNS
 from tests import brute_force
-from tests.builders import read_rows
+from tests.builders import frame, map_of, read_rows, write_files
 from tests.compare import assert_same_rows
 
 
@@ -20,6 +22,36 @@ def by_id(records):
     }
 
 
+def register_tables(spark, folder):
+    register = VersionedTable(spark, folder / "register", "idsbr", buckets=8)
+    return register, VersionedTable(spark, folder / "rejects")
+
+
+def test_a_change_to_one_business_touches_only_its_bucket(spark, tmp_path):
+    records = frame(spark, "register_records", [{"record_no": n, "idsbr": str(n)} for n in range(99)])
+    check = frame(spark, "ground_checks", [{"check_id": 5, "idsbr": "7", "gcs_result": "1"}])
+    inbox = write_files(tmp_path / "inbox", {"a.json": '[{"idsbr": 7, "kdkab": "01"}]'})
+    table, rejects = register_tables(spark, tmp_path)
+    flagged, no_land = VersionedTable(spark, tmp_path / "flagged", "idsbr", 8), map_of(spark, [])
+    table.replace(records)
+    flagged.replace(flag_register(records, no_land))
+
+    # All other buckets are damaged on purpose, so that reading one would fail.
+    others = set()
+    for stored in (table, flagged):
+        others |= set(stored.read().inputFiles()) - set(stored.read(matching=check).inputFiles())
+    assert len(others) == 14
+    for path in others:
+        Path(path.removeprefix("file://")).write_text("made-up damage")
+
+    register_updates.merge_download(table, register_updates.read_download(spark, inbox), rejects)
+    register_updates.apply_checks(table, check, rejects)
+    register_updates.refresh_flagged(flagged, records, check, no_land)
+    assert_same_rows(table.read(matching=check).select("kdkab", "gcid"), [("01", "5")])
+    assert_same_rows(flagged.read(matching=check).select(FLAG), [(INVALID,)])
+    assert others < {*table.read().inputFiles(), *flagged.read().inputFiles()}
+
+
 def test_upsert_and_its_audit_trail(spark, any_dir):
     old = by_id(
         sorted(read_rows(any_dir, "register_records"), key=lambda record: record["record_no"])
@@ -42,7 +74,7 @@ def test_upsert_and_its_audit_trail(spark, any_dir):
 
 def test_merging_twice_changes_nothing_and_sets_aside_records_without_id(spark, odd_dir, tmp_path):
     data = Dataset(spark, odd_dir)
-    table, rejects = (VersionedTable(spark, tmp_path / name) for name in ("register", "rejects"))
+    table, rejects = register_tables(spark, tmp_path)
     table.replace(current_records(data.register()))
     download = register_updates.read_download(spark, data.unpacked("register_files"))
     first, second = (register_updates.merge_download(table, download, rejects) for _ in range(2))
@@ -53,7 +85,7 @@ def test_merging_twice_changes_nothing_and_sets_aside_records_without_id(spark,
 
 def test_applying_checks_twice_changes_nothing_and_sets_aside_unknown_ids(spark, odd_dir, tmp_path):
     data = Dataset(spark, odd_dir)
-    table, rejects = (VersionedTable(spark, tmp_path / name) for name in ("register", "rejects"))
+    table, rejects = register_tables(spark, tmp_path)
     table.replace(data.register())
     first, second = (register_updates.apply_checks(table, data.checks(), rejects) for _ in range(2))
     assert_same_rows(second, first)
@@ -67,7 +99,7 @@ def test_applying_checks_twice_changes_nothing_and_sets_aside_unknown_ids(spark,
 
 
 def test_a_refresh_equals_flagging_anew(spark, odd_dir, tmp_path):
-    data, flagged = Dataset(spark, odd_dir), VersionedTable(spark, tmp_path)
+    data, flagged = Dataset(spark, odd_dir), VersionedTable(spark, tmp_path, "idsbr")
     boundaries = data.boundaries()
     flagged.replace(flag_register(data.register(), boundaries))
     refreshed = register_updates.refresh_flagged(

@@ -91,7 +91,7 @@ def test_ingest_takes_old_files_once_and_notes_damage(spark, tmp_path, monkeypat
 def test_a_keyed_table_keeps_its_rows_through_full_rewrites(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "FULL_EVERY", 3)
     schema, expected = "key STRING, value BIGINT", {}
-    table = KeyedTable(spark, tmp_path, schema, ["key"])
+    table = KeyedTable(spark, tmp_path, schema, ["key"], buckets=1)
     for batch_id, (changed, removed) in enumerate(
         zip(["ab", [None], "c", "d", "a"], "zabcd", strict=True)
     ):
@@ -104,3 +104,15 @@ def test_a_keyed_table_keeps_its_rows_through_full_rewrites(spark, tmp_path, mon
         )
     assert_same_rows(table.read(), expected.items())
     assert not any("_batch=2" in path for path in table.read().inputFiles())
+
+
+def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "FULL_EVERY", 2)
+    schema = "key STRING, value BIGINT"
+    table = KeyedTable(spark, tmp_path, schema, ["key"], buckets=8)
+    table.upsert(frame(spark, schema, [(str(n), 0) for n in range(99)]), 0)
+    for batch_id in (1, 2):
+        table.upsert(frame(spark, schema, [("7", batch_id)]), batch_id)
+        assert len(list(tmp_path.glob(f"_batch={batch_id}/*/*.parquet"))) == 1
+    assert len(table.read(matching=frame(spark, "key STRING", ["7"])).inputFiles()) == 1
+    assert_same_rows(table.read(), [(str(n), 2 * (n == 7)) for n in range(99)])
