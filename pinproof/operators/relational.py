@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pinproof.functions.sql import quoted
 from pinproof.session import CASE_SENSITIVE, session_settings
 
-_COPIES_PER_ARRAY = 65_536
+_COPIES_PER_RANGE = 256
 
 
 def join_lookup(
@@ -31,12 +31,26 @@ def join_lookup(
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row ``copies`` times, at least once, numbering the copies in ``copy_no``.
 
-    Counting in two steps keeps the arrays small however many copies a row has.
+    Adaptive execution cannot see that a few small rows are about to become very many. So rows with
+    many copies are dealt out to all tasks, cut into ranges of copies, and dealt out again before
+    they are repeated. All other rows stay where they are.
     """
-    firsts = f"sequence(1L, {copies}, {_COPIES_PER_ARRAY}L)"
-    numbers = f"sequence(_first, least(_first + {_COPIES_PER_ARRAY - 1}, {copies}))"
+    spark = rows.sparkSession
+    tasks = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    )
+    are_many = f"{copies} > {_COPIES_PER_RANGE}"
+    ranges = (
+        rows.filter(are_many)
+        .repartition(tasks)
+        .selectExpr("*", f"explode(sequence(1L, {copies}, {_COPIES_PER_RANGE}L)) AS _first")
+        .repartition(tasks)
+    )
+    numbers = f"sequence(_first, least(_first + {_COPIES_PER_RANGE - 1}, {copies}))"
     return (
-        rows.selectExpr("*", f"explode({firsts}) AS _first")
+        rows.filter(f"NOT {are_many}")
+        .selectExpr("*", "1L AS _first")
+        .union(ranges)
         .selectExpr("*", f"explode({numbers}) AS copy_no")
         .drop("_first")
     )

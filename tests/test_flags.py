@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from pinproof.analysis.dashboard import select_rows
 from pinproof.analysis.flags import UnreadableCoordinates, anomalous_records, flag_register
+from pinproof.session import session_settings
 from pinproof.vocabulary import CONFORMING, FLAG, INVALID, OUTSIDE
 from tests.builders import box, frame, map_of, multipolygon, polygon
 from tests.compare import assert_same_rows
@@ -63,6 +65,14 @@ def test_a_much_repeated_id_is_counted_and_not_expanded(spark, boundaries):
     assert totals == (10**5, 10**10)
 
 
+def test_the_rows_of_a_much_repeated_id_are_made_by_all_tasks(spark, boundaries):
+    register = frame(spark, SCHEMA, [("hot", "1", "valid", "99", "0")] * 2000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        flagged = flag_register(register, boundaries).withColumn("task", F.spark_partition_id())
+        made = [count for _, count in flagged.groupBy("task").count().collect()]
+    assert sum(made) == 4_000_000 and max(made) <= 2 * 4_000_000 / 8
+
+
 def test_a_single_selection(spark):
     rows = [("A", "x"), ("A", None), ("a", "x"), (None, "")]
     table = frame(spark, "nmkab STRING, nmkec STRING", rows)
