@@ -3,8 +3,11 @@
 One Spark job per hop would take as many jobs as the map is wide. Instead the links are cut, in
 node order, into blocks of bounded size. Each pass searches the active blocks to exhaustion and
 hands the improved distances to the blocks next to them, so it advances by a block and not by a hop.
+A pass writes only the distances that it has improved.
 """
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pinproof.operators.arrays import expand_ranges
 from pinproof.operators.ordering import with_sequence
-from pinproof.storage.scratch import checkpoint, store
+from pinproof.storage.scratch import checkpoint, new_folder, store
 
 _BLOCK_LINKS = 100_000
 _UNREACHED = np.iinfo(np.int32).max
@@ -31,29 +34,31 @@ def hops_to_goals(links: DataFrame, goals: DataFrame, block_links: int = _BLOCK_
         )
     ).table
     entrances = blocks.selectExpr("block", "src AS node").distinct()
-    best = goals.selectExpr("node", "goal", "0 AS hops", "true AS is_new", "-1L AS found_in")
-    while True:
+    folder = new_folder(links.sparkSession)
+    improved = goals.selectExpr("node", "goal", "0 AS hops", "-1L AS found_in").distinct()
+    for number in count():
+        improved = store(improved, f"{folder}/pass={number}").table
+        known = links.sparkSession.read.schema(improved.schema).parquet(folder)
         seeds = store(
-            best.filter("is_new")
-            .join(entrances, "node")
+            improved.join(entrances, "node")
             .filter("block != found_in")
             .select("block", "node", "goal", "hops")
         )
         if not seeds.rows:
-            return best.select("node", "goal", "hops")
+            return known.groupBy("node", "goal").agg(F.expr("min(hops) AS hops"))
         reached = (
             blocks.join(seeds.table.select("block").distinct(), "block", "left_semi")
             .groupBy("block")
             .cogroup(seeds.table.groupBy("block"))
             .applyInArrow(_search_block, "node STRING, goal STRING, hops INT, found_in BIGINT")
         )
-        best = store(
-            best.withColumn("is_new", F.lit(False))
-            .unionByName(reached.withColumn("is_new", F.lit(True)))
-            .groupBy("node", "goal")
-            .agg(F.expr("min(struct(hops, is_new, found_in)) AS shortest"))
+        earlier = known.selectExpr("struct(node, goal) AS pair", "hops AS known_hops")
+        improved = (
+            reached.groupBy("node", "goal")
+            .agg(F.expr("min(struct(hops, found_in)) AS shortest"))
             .select("node", "goal", "shortest.*")
-        ).table
+            .join(earlier, F.expr("struct(node, goal) = pair AND known_hops <= hops"), "anti")
+        )
 
 
 def _search_block(links: pa.Table, seeds: pa.Table) -> pa.Table:

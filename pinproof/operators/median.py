@@ -14,48 +14,91 @@ from pinproof.storage.scratch import store
 _TOLERANCE = 5e-8
 _MAX_CUTS = 600
 _TASK_SITES = 100_000
-# Summary cells are this wide relative to their distance from the centre: at most 400,000 cells.
-_CELL_RATIO = 0.02
-# Each pass shrinks the error by that ratio at least, which takes the whole globe below 1e-7.
-_PASSES = 6
+# Probes lie at these shares of the way from the middle of a search region to its rim.
+_PROBE_SHARES = np.array([[0.03], [0.2], [0.55]])
+_POSITIONS = "ARRAY<ARRAY<DOUBLE>>"
+# ``best`` is the least mean distance so far, followed by the position that has it.
+_SEARCH = f"points BIGINT, best ARRAY<DOUBLE>, region {_POSITIONS}, probes {_POSITIONS}"
 
 
 def geometric_medians(points: DataFrame, key: str, task_sites: int = _TASK_SITES) -> DataFrame:
     """Per ``key``: the number of ``points`` and their median, ``centre_lon`` and ``centre_lat``.
 
-    A group with up to ``task_sites`` distinct positions is solved as it is. A larger one is first
-    summed up in the cells of a polar grid around the current estimate, which are fine near the
-    estimate and coarse far from it. The summary has a bounded size and gives a better estimate.
+    Every centre is proven to have a mean distance within 5e-8 degrees of the least possible, by
+    cutting planes: the slope at a probe rules out half of the plane. One task does that for a
+    group of up to ``task_sites`` distinct positions. For a larger one Spark sums the slopes.
     """
     sites = store(points.groupBy(key, "lon", "lat").agg(F.expr("count(*) AS weight"))).table
+    ends = ("min", "min"), ("max", "min"), ("max", "max"), ("min", "max")
+    box = ", ".join(f"array({across}(lon), {up}(lat))" for across, up in ends)
     large = store(
         sites.groupBy(key)
         .agg(
             F.expr("count(*) AS sites"),
-            F.expr("avg(lon) AS centre_lon"),
-            F.expr("avg(lat) AS centre_lat"),
+            F.expr("sum(weight) AS points"),
+            F.expr("array(double('inf'), 0D, 0D) AS best"),
+            F.expr(f"array({box}) AS region"),
+            F.expr("array(array(avg(lon), avg(lat))) AS probes"),
         )
         .filter(f"sites > {task_sites}")
+        .drop("sites")
     )
     if not large.rows:
         return _solve(sites, key)
+    small = _solve(join_lookup(sites, large.table.select(key), [key], "anti"), key)
+    return small.union(_search_together(sites, large.table, key))
 
-    east, north = "(lon - centre_lon)", "(lat - centre_lat)"
-    ring = f"floor(ln(greatest(hypot({east}, {north}), {_TOLERANCE}D)) / {_CELL_RATIO}D) AS ring"
-    sector = f"floor(atan2({north}, {east}) / {_CELL_RATIO}D) AS sector"
-    estimates = large.table
-    for _ in range(_PASSES):
-        summary = (
-            join_lookup(sites, estimates, [key], "inner")
-            .groupBy(key, F.expr(ring), F.expr(sector))
+
+def _search_together(sites: DataFrame, searches: DataFrame, key: str) -> DataFrame:
+    """Cut each group's ``region``, where a centre better than its ``best`` could lie, to nothing.
+
+    Each pass measures the mean distance and its slope at some dozens of probes in the region.
+    """
+    schema = f"{key} {dict(sites.dtypes)[key]}, {_SEARCH}"
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            narrowed = [row | _narrowed(row) if row["cuts"] else row for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(narrowed, batch.drop_columns("cuts").schema)
+
+    for _ in range(_MAX_CUTS):
+        probes = searches.selectExpr(key, "points", "explode(probes) AS probe")
+        if probes.isEmpty():
+            return searches.selectExpr(key, "points", "best[1]", "best[2]")
+        cuts = (
+            join_lookup(sites, probes, [key], "inner")
+            .selectExpr("*", "probe[0] AS x", "probe[1] AS y", "hypot(x - lon, y - lat) AS distance")
+            .groupBy(key, "x", "y")
             .agg(
-                F.expr(f"max(centre_lon) + sum(weight * {east}) / sum(weight) AS lon"),
-                F.expr(f"max(centre_lat) + sum(weight * {north}) / sum(weight) AS lat"),
-                F.expr("sum(weight) AS weight"),
+                F.expr("sum(weight / points * distance) AS mean"),
+                F.expr("sum(weight / points * (x - lon) / greatest(distance, 1e-300)) AS slope_x"),
+                F.expr("sum(weight / points * (y - lat) / greatest(distance, 1e-300)) AS slope_y"),
             )
+            .groupBy(key)
+            .agg(F.expr("sort_array(collect_list(array(mean, x, y, slope_x, slope_y))) AS cuts"))
         )
-        estimates = store(_solve(summary, key)).table
-    return _solve(join_lookup(sites, large.table, [key], "anti"), key).unionByName(estimates)
+        searches = store(join_lookup(searches, cuts, [key]).mapInArrow(narrow, schema)).table
+    raise ArithmeticError(f"a median is still unproven after {_MAX_CUTS} passes")
+
+
+def _narrowed(search: dict) -> dict:
+    """Keep the part of the region that no cut puts within the tolerance of the best mean."""
+    best = min(search["best"], search["cuts"][0][:3])
+    corners = np.array([complex(*corner) for corner in search["region"]])
+    for mean, x, y, slope_x, slope_y in search["cuts"]:
+        rise = ((corners - complex(x, y)) * complex(slope_x, -slope_y)).real
+        excess = mean + rise - (best[0] - _TOLERANCE)
+        crosses = excess * np.roll(excess, -1) < 0
+        share = excess / np.where(crosses, excess - np.roll(excess, -1), np.inf)
+        crossings = corners + share * (np.roll(corners, -1) - corners)
+        corners = np.column_stack([corners, crossings])[np.column_stack([excess <= 0, crosses])]
+
+    probes = corners
+    if len(corners):
+        rim = np.concatenate([corners, (corners + np.roll(corners, -1)) / 2]) - corners.mean()
+        probes = np.unique(corners.mean() + np.append(_PROBE_SHARES * rim, 0))
+    region, probes = (np.column_stack([xy.real, xy.imag]).tolist() for xy in (corners, probes))
+    return {"best": best, "region": region, "probes": probes}
 
 
 def _solve(sites: DataFrame, key: str) -> DataFrame:
@@ -100,10 +143,10 @@ def _medians(sizes: np.ndarray, positions: np.ndarray, weight: np.ndarray) -> np
         upper, lower = np.minimum(upper, mean), np.maximum(lower, mean - possible_gain)
         unproven = upper - lower > _TOLERANCE
         if not unproven.any():
-            break
+            return best
         direction = slopes[:, unproven] / possible_gain[unproven]
         step = (axes[:, unproven] * direction).sum(axis=0)
         centre[unproven] -= step / 3
         along_cut = step * direction
         axes[:, unproven] = 2 / math.sqrt(3) * (axes[:, unproven] - along_cut) + 2 / 3 * along_cut
-    return best
+    raise ArithmeticError(f"a median is still unproven after {_MAX_CUTS} cuts")

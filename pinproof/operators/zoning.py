@@ -1,6 +1,6 @@
 """K-means within groups, where the number of clusters grows with the group.
 
-Comparing every point with every centre would be quadratic. A large group is therefore cut into
+Comparing every point with every centre would be quadratic. Every group is therefore cut into
 rectangular blocks of bounded size, each block is clustered by a task, and Lloyd passes over
 neighbouring zones then settle the points along the cuts.
 """
@@ -19,7 +19,6 @@ from pinproof.storage.scratch import store
 _BLOCK_ZONES = 256
 # A clustering is settled once at most this share of its points has a nearer centre.
 _RESTLESS_SHARE = 0.008
-_RESULT = ("id", "area", "zone", "centre_lon", "centre_lat")
 
 
 def compact_zones(points: DataFrame, zone_size: int, block_zones: int = _BLOCK_ZONES) -> DataFrame:
@@ -36,16 +35,10 @@ def compact_zones(points: DataFrame, zone_size: int, block_zones: int = _BLOCK_Z
             "(CAST(place - 1 AS DECIMAL(18)) * zones) DIV group_size AS strip",
         )
     ).table
-    small = striped.filter(f"zones <= {block_zones}").selectExpr("*", "0 AS block", "strip AS zone")
-    result = _cluster_blocks(small).select(*_RESULT)
-    large = striped.filter(f"zones > {block_zones}")
-    if large.isEmpty():
-        return result
-
-    zoned = _settled(_better_than_strips(store(_cluster_blocks(_tiled(large, block_zones))).table))
-    numbered = with_sequence(store(_centres(zoned)).table, ["area"], ["zone"])
-    renumbered = join_lookup(zoned, numbered, ["area", "zone"]).withColumn("zone", F.col("place"))
-    return result.unionByName(renumbered.select(*_RESULT))
+    clustered = store(_cluster_blocks(_tiled(striped, block_zones))).table
+    zoned, centres = _settled(_better_than_strips(clustered))
+    renumbered = join_lookup(zoned, with_sequence(centres, ["area"], ["zone"]), ["area", "zone"])
+    return renumbered.selectExpr("id", "area", "place AS zone", "centre_lon", "centre_lat")
 
 
 def _tiled(striped: DataFrame, block_zones: int) -> DataFrame:
@@ -64,8 +57,8 @@ def _tiled(striped: DataFrame, block_zones: int) -> DataFrame:
 
 def _cluster_blocks(points: DataFrame) -> DataFrame:
     kept = points.select("id", "area", "lon", "lat", "strip", "zone", "block")
-    schema = kept.selectExpr("* EXCEPT (block)", "lon AS centre_lon", "lat AS centre_lat").schema
-    return kept.groupBy("area", "block").applyInArrow(_cluster_block, schema.toNullable())
+    schema = kept.drop("block").schema.toNullable()
+    return kept.groupBy("area", "block").applyInArrow(_cluster_block, schema)
 
 
 def _cluster_block(block: pa.Table) -> pa.Table:
@@ -78,13 +71,7 @@ def _cluster_block(block: pa.Table) -> pa.Table:
         _divided(positions, len(zones)), given, key=lambda labels: _scatter(positions, labels)
     )
     labels = _lloyd(positions, start)
-    centres = _means(positions, labels)[labels]
-    return (
-        block.drop_columns(["zone", "block"])
-        .append_column("zone", [zones[labels] + 1])
-        .append_column("centre_lon", [centres.real])
-        .append_column("centre_lat", [centres.imag])
-    )
+    return block.drop_columns(["zone", "block"]).append_column("zone", [zones[labels]])
 
 
 def _means(positions: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -177,16 +164,18 @@ def _rivals(centres: DataFrame) -> DataFrame:
     )
 
 
-def _settled(points: DataFrame) -> DataFrame:
+def _settled(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The points after moving them to nearer centres until few are left to move, and the centres."""
     gain = "hypot(lon - centre_lon, lat - centre_lat) - hypot(lon - rival_lon, lat - rival_lat)"
     points = store(points).table
     while True:
+        centres = store(_centres(points)).table
         compared = store(
-            join_lookup(points, _rivals(store(_centres(points)).table), ["area", "zone"])
+            join_lookup(points, _rivals(centres), ["area", "zone"])
             .groupBy("id", "area", "lon", "lat", "zone")
             .agg(F.expr(f"max_by(rival, {gain}) FILTER (WHERE {gain} > 1e-12) AS nearer"))
         ).table
         restless = compared.groupBy("area").agg(F.expr("count(nearer) / count(*) AS share"))
         if restless.filter(f"share > {_RESTLESS_SHARE}").isEmpty():
-            return points
+            return points, centres
         points = compared.withColumn("zone", F.expr("coalesce(nearer, zone)")).drop("nearer")
