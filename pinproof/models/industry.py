@@ -1,10 +1,11 @@
 """Propose an industry code from the words in a business's name and activity (naive Bayes)."""
 
 import logging
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,8 @@ from pinproof.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-# Bounds the model at this many weights per listed code.
-_VOCABULARY_SIZE = 20_000
-# Rarer words are mostly proper names, which say nothing about the trade.
-_RAREST_WORD_SHARE = 2e-4
+# Every word counts. Words are hashed to so many weights per listed code, which bounds the model.
+WORD_BUCKETS = 1 << 14
 
 
 def industry_examples(register: DataFrame, industry_codes: DataFrame) -> DataFrame:
@@ -28,23 +27,21 @@ def industry_examples(register: DataFrame, industry_codes: DataFrame) -> DataFra
     Digits are removed first, so that the model cannot read the code off the activity text.
     """
     text = r"lower(regexp_replace(concat_ws(' ', nama_usaha, kegiatan_usaha), r'\p{N}', ''))"
-    # The empty word, which every record has, keeps the vocabulary from ever being empty.
-    words = rf"array_union(array(''), regexp_extract_all({text}, r'\p{{L}}+', 0)) AS words"
+    words = rf"array_distinct(regexp_extract_all({text}, r'\p{{L}}+', 0)) AS words"
     records = register.select("record_no", F.expr(words), industry_code().alias("kbli"))
     coded = join_lookup(records, industry_codes.selectExpr("kbli", "kbli AS known_kbli"), ["kbli"])
     return with_subset(coded.drop("kbli"), "known_kbli IS NOT NULL")
 
 
-def train_industry_model(training: DataFrame, size: int) -> PipelineModel:
-    """Fit a model on ``size`` labelled examples."""
+def train_industry_model(training: DataFrame, buckets: int = WORD_BUCKETS) -> PipelineModel:
+    """Fit a model on all labelled examples and all their words."""
     codes = StringIndexer(inputCol="known_kbli", outputCol="label", stringOrderType="alphabetAsc")
     codes = codes.fit(training)
-    rarest = min(size, max(2, int(size * _RAREST_WORD_SHARE)))
+    # Smoothing that grows with the root of the evidence keeps proper names from deciding.
+    words = training.agg(F.expr("sum(size(words))")).first()[0]
     stages = [
-        CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=rarest
-        ),
-        NaiveBayes(smoothing=0.1),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True),
+        NaiveBayes(smoothing=math.sqrt(words + 1) / buckets),
         IndexToString(inputCol="prediction", outputCol="predicted_kbli", labels=codes.labels),
     ]
     return Pipeline(stages=stages).fit(codes.transform(training))
@@ -66,7 +63,7 @@ def learn_industry_codes(
     examples = checkpoint(industry_examples(register, industry_codes))
     training = examples.filter(IS_TRAINING)
     if size := training.count():
-        train_industry_model(training, size).save(model_path)
+        train_industry_model(training).save(model_path)
         proposals = propose_codes(examples, PipelineModel.load(model_path))
     else:
         proposals = examples.selectExpr(
