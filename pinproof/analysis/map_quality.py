@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinproof.analysis.flags import checked_points
 from pinproof.analysis.locations import declared_areas
 from pinproof.functions.geometry import (
     EDGE_COLUMNS,
@@ -20,10 +21,11 @@ from pinproof.operators.components import links_within, with_component
 from pinproof.operators.containment import BoundaryMap
 from pinproof.operators.crossings import self_crossing
 from pinproof.operators.hops import hops_to_goals
-from pinproof.operators.overlay import dissolve, overlapping_pairs
+from pinproof.operators.overlay import dissolve, overlapping_pairs, with_shape, without_overlaps
 from pinproof.operators.relational import join_lookup
 from pinproof.operators.simplify import simplify_polygons
 from pinproof.storage.scratch import checkpoint
+from pinproof.vocabulary import AREA_NAMES
 
 _SEGMENTS = f"inline({segments_sql('flatten(polygons)')})"
 
@@ -89,6 +91,38 @@ def feature_overlaps(boundaries: BoundaryMap, min_area: float = 1e-9) -> DataFra
     )
 
 
+def resolved_features(
+    boundaries: BoundaryMap, register: DataFrame, least_area: float = 1e-12
+) -> DataFrame:
+    """Each feature with the land that it keeps if overlaps go to the lowest ``feature_no``.
+
+    Gives its id and names, its area before and after, the kept land as GeoJSON in ``resolved``,
+    and how many checked positions it holds before and after. A later copy of a feature keeps
+    nothing, and an area below ``least_area`` counts as none.
+    """
+    features = with_shape(boundaries, "feature_no")
+    originals = replace(boundaries, features=features.filter("feature_no = shape"))
+    spots = checked_points(register).groupBy("lon", "lat").count()
+    located = originals.locate(spots, "shape", how="inner")
+    points = (
+        located.selectExpr("*", "shape = min(shape) OVER (PARTITION BY lon, lat) AS is_first")
+        .groupBy("shape")
+        .agg(F.expr("sum(count) AS held"), F.expr("sum(IF(is_first, count, 0)) AS won"))
+    )
+    shares = without_overlaps(originals, "shape").join(points, "shape", "full")
+    keeps_land = f"feature_no = shape AND area >= {least_area}D"
+    return join_lookup(features, shares, ["shape"]).selectExpr(
+        "feature_no",
+        "idsls",
+        *AREA_NAMES,
+        f"IF(claimed >= {least_area}D, claimed, 0D) AS area_before",
+        f"IF({keeps_land}, area, 0D) AS area_after",
+        f"IF({keeps_land}, outline, NULL) AS resolved",
+        "coalesce(held, 0) AS points_before",
+        "IF(feature_no = shape, coalesce(won, 0), 0) AS points_after",
+    )
+
+
 def village_outlines(boundaries: BoundaryMap) -> DataFrame:
     """One ``outline`` per village, without inner borders, with its ``area`` and ``features``."""
     counts = boundaries.features.filter("idsls IS NOT NULL").groupBy(village_id()).count()

@@ -1,11 +1,14 @@
 """Overlaps, gaps and unions of polygons.
 
-The map is shuffled into square tiles a few polygons wide. A task works out each tile on its own
-(see ``trapezoids``), and Spark adds up, connects or cancels the pieces along the tile borders. No
-step compares all pairs of polygons, and identical shapes are swept only once.
+The map is shuffled into square tiles a few polygons wide, and tiles that are crowded with smaller
+polygons are divided until they are not. A task works out each tile on its own (see
+``trapezoids``), and Spark adds up, connects or cancels the pieces along the tile borders. No step
+compares all pairs of polygons, and identical shapes are swept only once.
 """
 
 import json
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +26,19 @@ from pinproof.operators.trapezoids import (
     Sweep,
     bare_pieces,
     cover_outline,
+    first_claims,
     shared_areas,
     sweep,
 )
-from pinproof.storage.scratch import checkpoint, store
+from pinproof.storage.scratch import store
 
 # A tile is this many typical polygons wide, but at most that many of the smallest.
 _TYPICAL_ACROSS, _SMALL_ACROSS = 8, 32
+# A tile with more small polygons than this is divided, into so many parts along each side.
+_CROWD, _DIVISIONS = 512, 4
+_NARROWEST_TILE = 2.0**-18
+# A tile is a grid cell or a part of one, which begins so far from the cell's south-west corner.
+_TILE = (*CELL, "tile_x", "tile_y", "width")
 # Keeps land away from the sides that a tile shares with tiles that hold no polygon.
 _MARGIN = 1e-7
 _OUTLINE_DECIMALS = 11
@@ -38,12 +47,14 @@ _SHARES = pa.schema({"shapes": pa.list_(pa.int64()), "area": pa.float64()})
 _OPENING = pa.struct({"side": pa.string(), "start": pa.float64(), "stop": pa.float64()})
 _PIECES = pa.schema(
     dict.fromkeys(CELL, pa.int32())
+    | dict.fromkeys(("tile_x", "tile_y", "width"), pa.float64())
     | dict.fromkeys(("area", "west", "south", "east", "north"), pa.float64())
     | {"openings": pa.list_(_OPENING)}
 )
 _OUTLINE = pa.schema(
     dict.fromkeys((*EDGE_COLUMNS, "direction"), pa.float64()) | {"region": pa.string()}
 )
+_CLAIMS = _OUTLINE.append(pa.field("claimed", pa.float64()))
 
 
 def _tile_size(boundaries: BoundaryMap) -> float:
@@ -51,38 +62,97 @@ def _tile_size(boundaries: BoundaryMap) -> float:
     return max(boundaries.cell_size, power_of_two(wanted))
 
 
-def _tiled(shapes: DataFrame, size: float) -> DataFrame:
-    """One row per polygon and tile, with the polygon's ``edges`` there."""
-    return cover_cells(shapes, size, _MARGIN).selectExpr(
-        "* EXCEPT (parts)", "explode(parts.edges) AS edges"
+def _per_tile(
+    shapes: DataFrame,
+    size: float,
+    work: Callable[[pa.Table], pa.Table],
+    schema: pa.Schema,
+    apart: Sequence[str] = (),
+    with_empty: bool = False,
+) -> DataFrame:
+    """Apply ``work`` to the polygons of each tile, given as rows with their ``edges`` there.
+
+    Shapes that differ in the columns ``apart`` are worked on separately. ``with_empty`` adds a row
+    without edges to every part of a divided tile, so that no part is passed over.
+    """
+    keys, settled = [*apart, *_TILE], []
+    pending = cover_cells(shapes, size, _MARGIN).selectExpr(
+        "* EXCEPT (parts)", "inline(parts)", "0D AS tile_x", "0D AS tile_y", f"{size}D AS width"
+    )
+    is_small = f"greatest(box.east - box.west, box.north - box.south) < width / {_DIVISIONS}"
+    while True:
+        pending = store(pending).table
+        crowded = store(
+            pending.filter(f"{is_small} AND width > {_NARROWEST_TILE}D")
+            .groupBy(*keys)
+            .count()
+            .filter(f"count > {_CROWD}")
+            .drop("count")
+        )
+        if not crowded.rows:
+            break
+        settled.append(join_lookup(pending, crowded.table, keys, "anti"))
+        if with_empty:
+            settled.append(_parts_of(crowded.table))
+        pending = _in_parts(join_lookup(pending, crowded.table, keys, "semi"), size)
+    tiles = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), settled, pending)
+    return tiles.drop("box", "span").groupBy(*keys).applyInArrow(work, from_arrow_schema(schema))
+
+
+def _parts_of(tiles: DataFrame) -> DataFrame:
+    """Each row once for every part of its tile."""
+    steps = f"explode(sequence(0, {_DIVISIONS - 1}))"
+    return (
+        tiles.selectExpr("*", f"{steps} AS step_x", f"{steps} AS step_y")
+        .withColumn("width", F.col("width") / _DIVISIONS)
+        .withColumns({f"tile_{a}": F.expr(f"tile_{a} + step_{a} * width") for a in "xy"})
+        .drop("step_x", "step_y")
+    )
+
+
+def _in_parts(polygons: DataFrame, size: float) -> DataFrame:
+    """The polygons in those parts of their tiles that they reach, with the edges needed there."""
+
+    def reaches(low: str, high: str, axis: str) -> str:
+        start = f"(cell_{axis} * {size}D + tile_{axis})"
+        return f"{high} + {_MARGIN}D >= {start} AND {low} - {_MARGIN}D <= {start} + width"
+
+    return (
+        _parts_of(polygons)
+        .filter(reaches("span.west", "span.east", "x"))
+        .filter(reaches("box.south", "box.north", "y"))
+        .withColumn("edges", F.expr(f"filter(edges, e -> {reaches('e.y1', 'e.y2', 'y')})"))
     )
 
 
 def _corner(polygons: pa.Table, size: float) -> np.ndarray:
-    return np.array([polygons[name][0].as_py() for name in CELL * 2]) * size
+    cell_x, cell_y, tile_x, tile_y, _ = (polygons[name][0].as_py() for name in _TILE)
+    return np.array([cell_x * size + tile_x, cell_y * size + tile_y] * 2)
 
 
 def _swept(polygons: pa.Table, size: float) -> Sweep:
     listed = polygons["edges"].combine_chunks()
     edges = np.column_stack([field.to_numpy() for field in listed.flatten().flatten()])
-    return sweep(edges - _corner(polygons, size), listed.value_parent_indices().to_numpy(), size)
+    owners = listed.value_parent_indices().to_numpy()
+    return sweep(edges - _corner(polygons, size), owners, polygons["width"][0].as_py())
+
+
+def with_shape(boundaries: BoundaryMap, id_column: str) -> DataFrame:
+    """The features with ``shape``, the lowest id with their geometry, and if that is ``copied``."""
+    features = boundaries.features.selectExpr("*", f"{SHAPE_DIGEST} AS digest")
+    originals = features.groupBy("digest").agg(
+        F.expr(f"min({id_column}) AS shape"), F.expr("count(*) > 1 AS copied")
+    )
+    return store(join_lookup(features, originals, ["digest"]).drop("digest")).table
 
 
 def overlapping_pairs(boundaries: BoundaryMap, id_column: str, min_area: float) -> DataFrame:
     """The pairs of features (``low``, ``high``) that share an ``area`` above ``min_area``."""
     size = _tile_size(boundaries)
-    features = boundaries.features.selectExpr(
-        f"{id_column} AS id", "polygons", f"{SHAPE_DIGEST} AS digest"
-    )
-    originals = features.groupBy("digest").agg(
-        F.expr("min(id) AS shape"), F.expr("count(*) > 1 AS copied")
-    )
-    features = checkpoint(join_lookup(features, originals, ["digest"]).drop("digest"))
+    features = with_shape(boundaries, id_column).withColumn("id", F.col(id_column))
     shapes = features.filter("id = shape").select("shape", "copied", "polygons")
     shared = (
-        _tiled(shapes, size)
-        .groupBy(*CELL)
-        .applyInArrow(lambda polygons: _tile_shares(polygons, size), from_arrow_schema(_SHARES))
+        _per_tile(shapes, size, lambda polygons: _tile_shares(polygons, size), _SHARES)
         .selectExpr("*", "posexplode(shapes) AS (place, first)")
         .selectExpr("area", "first", "explode(slice(shapes, place + 1, size(shapes))) AS second")
         .groupBy("first", "second")
@@ -112,54 +182,66 @@ def _tile_shares(polygons: pa.Table, size: float) -> pa.Table:
 def enclosed_gaps(boundaries: BoundaryMap, min_area: float) -> DataFrame:
     """The box and ``area`` of each bounded piece of the plane that no feature covers.
 
-    Only tiles that hold polygons are swept. The bare margin of those tiles already joins up each
-    shore of an empty expanse, so it is enough to bridge the empty tiles from west to east. A
-    piece that opens eastwards onto no further tile belongs to the sea.
+    Only cells that hold polygons are swept. The bare margin of those cells already joins up each
+    shore of an empty expanse, so it is enough to bridge the empty cells from west to east. A
+    piece that opens eastwards onto no further cell belongs to the sea.
     """
     size = _tile_size(boundaries)
-    pieces = store(
-        _tiled(boundaries.features.select("polygons").distinct(), size)
-        .groupBy(*CELL)
-        .applyInArrow(
-            lambda polygons: _tile_pieces(polygons, size, min_area), from_arrow_schema(_PIECES)
-        )
-        .withColumn("piece", F.monotonically_increasing_id())
-    ).table
-    tiles = pieces.filter("area IS NULL").selectExpr(
+    bare = _per_tile(
+        boundaries.features.select("polygons").distinct(),
+        size,
+        lambda polygons: _tile_pieces(polygons, size, min_area),
+        _PIECES,
+        with_empty=True,
+    )
+    pieces = store(bare.withColumn("piece", F.monotonically_increasing_id())).table
+    cells = pieces.filter("area IS NULL AND tile_x = 0 AND tile_y = 0").selectExpr(
         *CELL, "lead(cell_x) OVER (PARTITION BY cell_y ORDER BY cell_x) AS next_x"
     )
-    pieces = pieces.filter("area IS NOT NULL").join(tiles, list(CELL))
+    pieces = pieces.filter("area IS NOT NULL").join(cells, list(CELL))
 
-    empty_tiles = f"coalesce((next_x - cell_x - 1) * {size * size}D, double('inf'))"
-    bridged = f"IF(array_contains(openings.side, 'east'), {empty_tiles}, 0D)"
+    empty_cells = f"coalesce((next_x - cell_x - 1) * {size}D * width, double('inf'))"
+    leaves_cell = f"array_contains(openings.side, 'east') AND tile_x + width = {size}D"
     return (
-        with_component(pieces, "piece", _links_between_tiles(pieces))
+        with_component(pieces, "piece", _links_between_tiles(pieces, size))
         .groupBy("component")
         .agg(
-            F.expr(f"min(cell_x * {size}D + west) AS west"),
-            F.expr(f"min(cell_y * {size}D + south) AS south"),
-            F.expr(f"max(cell_x * {size}D + east) AS east"),
-            F.expr(f"max(cell_y * {size}D + north) AS north"),
-            F.expr(f"sum(area + {bridged}) AS area"),
+            F.expr(f"min(cell_x * {size}D + tile_x + west) AS west"),
+            F.expr(f"min(cell_y * {size}D + tile_y + south) AS south"),
+            F.expr(f"max(cell_x * {size}D + tile_x + east) AS east"),
+            F.expr(f"max(cell_y * {size}D + tile_y + north) AS north"),
+            F.expr(f"sum(area + IF({leaves_cell}, {empty_cells}, 0D)) AS area"),
         )
         .filter(f"area > {min_area}D AND area < double('inf')")
         .drop("component")
     )
 
 
-def _links_between_tiles(pieces: DataFrame) -> DataFrame:
-    """Link each piece to those that it faces in the next tile to the east or to the north."""
-    openings = pieces.selectExpr("piece", *CELL, "next_x", "inline(openings)")
-    exits = openings.filter("side IN ('east', 'north')").selectExpr(
+def _links_between_tiles(pieces: DataFrame, size: float) -> DataFrame:
+    """Link each piece to those that it faces in the next tile to the east or to the north.
+
+    An opening lies on an ``upright`` or a level ``line`` of its cell. One on the cell's far side
+    meets the line 0 of the next cell.
+    """
+    openings = (
+        pieces.selectExpr("piece", *_TILE, "next_x", "inline(openings)")
+        .selectExpr("*", "side IN ('west', 'east') AS upright", "side IN ('east', 'north') AS leaves")
+        .selectExpr("*", "IF(upright, tile_x, tile_y) + IF(leaves, width, 0) AS line")
+        .withColumns(
+            {end: F.expr(f"{end} + IF(upright, tile_y, tile_x)") for end in ("start", "stop")}
+        )
+    )
+    exits = openings.filter("leaves").selectExpr(
         "piece AS src",
-        "IF(side = 'east', next_x, cell_x) AS cell_x",
-        "IF(side = 'east', cell_y, cell_y + 1) AS cell_y",
-        "IF(side = 'east', 'west', 'south') AS side",
+        f"IF(upright AND line = {size}D, next_x, cell_x) AS cell_x",
+        f"IF(NOT upright AND line = {size}D, cell_y + 1, cell_y) AS cell_y",
+        "upright",
+        f"line % {size}D AS line",
         "start AS exit_start",
         "stop AS exit_stop",
     )
     return (
-        exits.join(openings, [*CELL, "side"])
+        exits.join(openings.filter("NOT leaves"), [*CELL, "upright", "line"])
         .filter(f"least(stop, exit_stop) - greatest(start, exit_start) > {CONTACT}D")
         .selectExpr("src", "piece AS dst")
     )
@@ -167,7 +249,7 @@ def _links_between_tiles(pieces: DataFrame) -> DataFrame:
 
 def _tile_pieces(polygons: pa.Table, size: float, min_area: float) -> pa.Table:
     """The tile's bare pieces that can matter, after one row without an area for the tile itself."""
-    tile = {name: polygons[name][0].as_py() for name in CELL}
+    tile = {name: polygons[name][0].as_py() for name in _TILE}
     pieces = bare_pieces(_swept(polygons, size))
     kept = [tile | piece for piece in pieces if piece["openings"] or piece["area"] > min_area]
     return pa.Table.from_pylist([tile, *kept], _PIECES)
@@ -185,11 +267,53 @@ def dissolve(boundaries: BoundaryMap, region_sql: str) -> DataFrame:
         .dropna()
         .distinct()
     )
+
+    def outline(polygons: pa.Table) -> pa.Table:
+        edges = _placed_outline(_swept(polygons, size), _corner(polygons, size))
+        return pa.table([*edges.T, pa.repeat(polygons["region"][0], len(edges))], schema=_OUTLINE)
+
+    return _joined_outlines(_per_tile(shapes, size, outline, _OUTLINE, apart=["region"]))
+
+
+def without_overlaps(boundaries: BoundaryMap, id_column: str) -> DataFrame:
+    """What each feature keeps if land that several cover goes to the one with the lowest id.
+
+    Gives the ``area`` and GeoJSON ``outline`` of what is kept, and the area ``claimed`` before.
+    Features that cover no land are left out. Remove copies first; see ``with_shape``.
+    """
+    size = _tile_size(boundaries)
+
+    def claims(polygons: pa.Table) -> pa.Table:
+        found, corner = [_CLAIMS.empty_table()], _corner(polygons, size)
+        for claimant, area, won in first_claims(_swept(polygons, size), polygons["id"].to_numpy()):
+            edges = _placed_outline(won, corner)
+            region = pa.repeat(str(claimant), len(edges))
+            found.append(pa.table([*edges.T, region], schema=_OUTLINE))
+            found.append(pa.table({"region": [str(claimant)], "claimed": [area]}))
+        return pa.concat_tables(found, promote_options="default").combine_chunks()
+
+    shapes = boundaries.features.selectExpr(f"{id_column} AS id", "polygons")
+    pieces = store(_per_tile(shapes, size, claims, _CLAIMS)).table
+    claimed = pieces.groupBy("region").agg(F.expr("sum(claimed) AS claimed"))
+    kept = _joined_outlines(pieces.filter("claimed IS NULL"))
+    return claimed.join(kept, "region", "left").selectExpr(
+        f"bigint(region) AS {id_column}", "claimed", "coalesce(area, 0D) AS area", "outline"
+    )
+
+
+def _placed_outline(tile: Sweep, corner: np.ndarray) -> np.ndarray:
+    outline, width = cover_outline(tile), tile.levels[-1]
+    # Both tiles must round their common side alike, or its edges would not cancel.
+    for side in (0, width):
+        xs = outline[:, 0:3:2]
+        xs[abs(xs - side) < 2 * 10.0**-_OUTLINE_DECIMALS] = side
+    outline[:, :4] = np.round(outline[:, :4] + corner, _OUTLINE_DECIMALS)
+    return outline
+
+
+def _joined_outlines(edges: DataFrame) -> DataFrame:
     return (
-        _tiled(shapes, size)
-        .groupBy("region", *CELL)
-        .applyInArrow(lambda polygons: _tile_outline(polygons, size), from_arrow_schema(_OUTLINE))
-        .groupBy("region", *EDGE_COLUMNS)
+        edges.groupBy("region", *EDGE_COLUMNS)
         .agg(F.expr("int(sum(direction)) AS direction"))
         .filter("direction != 0 AND y1 != y2")
         .groupBy("region")
@@ -197,13 +321,6 @@ def dissolve(boundaries: BoundaryMap, region_sql: str) -> DataFrame:
     )
 
 
-def _tile_outline(polygons: pa.Table, size: float) -> pa.Table:
-    outline = cover_outline(_swept(polygons, size))
-    outline[:, :4] = np.round(outline[:, :4] + _corner(polygons, size), _OUTLINE_DECIMALS)
-    region = pa.repeat(polygons["region"][0], len(outline))
-    return pa.table([*outline.T, region], schema=_OUTLINE)
-
-
 def _region_polygons(edges: pa.Table) -> pa.Table:
     edges = edges.sort_by([(name, "ascending") for name in EDGE_COLUMNS])
     x1, y1, x2, y2, direction = (edges[name].to_numpy() for name in (*EDGE_COLUMNS, "direction"))

@@ -7,6 +7,7 @@ self-crossing rings need no special cases. Coordinates are relative to the tile'
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -121,6 +122,22 @@ def shared_areas(tile: Sweep, min_depth: int) -> Counter[frozenset[int]]:
     return totals
 
 
+def first_claims(tile: Sweep, claimants: np.ndarray) -> Iterator[tuple[int, float, Sweep]]:
+    """For each claimant, the area that its polygons cover and the tile with only what it wins.
+
+    ``claimants`` has a number for each polygon, and a trapezoid goes to the lowest that covers it.
+    """
+    names, ranks = np.unique(claimants, return_inverse=True)
+    span, covered = expand_ranges(*tile.trapezoids.searchsorted(tile.spans.T))
+    covered_by = ranks[tile.span_owner[span]]
+    winner = np.full(len(tile.trapezoids), len(names))
+    np.minimum.at(winner, covered, covered_by)
+    areas = _areas(tile, tile.trapezoids, tile.trapezoids + 1)
+    for rank in np.unique(covered_by):
+        claimed = areas[np.unique(covered[covered_by == rank])].sum()
+        yield int(names[rank]), float(claimed), tile._replace(depth=winner == rank)
+
+
 def bare_pieces(tile: Sweep) -> list[dict]:
     """The connected uncovered pieces: area, box, and the ``openings`` on the tile's sides."""
     sides = np.array(_stretches(tile, covered=False))
