@@ -5,16 +5,24 @@ from pyspark.sql import functions as F
 
 from pinproof.analysis.dashboard import POPUP_COLUMNS
 from pinproof.analysis.flags import mappable
-from pinproof.analysis.map_quality import simplified_features, village_outlines
+from pinproof.analysis.map_quality import resolved_features, simplified_features, village_outlines
+from pinproof.functions.geometry import parse_polygons
+from pinproof.functions.text import area_code_sql
 from pinproof.operators.containment import BoundaryMap
+from pinproof.operators.overlay import dissolve
 from pinproof.sinks.geojson import write_features
+from pinproof.sinks.tile_format import COUNT_KEY
 from pinproof.sinks.vector_tiles import point_layer, polygon_layer, write_tiles
 from pinproof.storage import files
 from pinproof.storage.scratch import checkpoint
-from pinproof.vocabulary import AREA_NAMES
+from pinproof.vocabulary import AREA_NAMES, FACETS
 
 _BOUNDARY_PROPERTIES = ("feature_no", "idsls", *AREA_NAMES)
-_ANOMALY_PROPERTIES = (*POPUP_COLUMNS, *AREA_NAMES)
+_LAYERS = {
+    "villages": ("iddesa", *AREA_NAMES),
+    "boundaries": _BOUNDARY_PROPERTIES,
+    "anomalies": (*POPUP_COLUMNS, *AREA_NAMES),
+}
 
 
 def export_villages(boundaries: BoundaryMap, path: str) -> DataFrame:
@@ -31,8 +39,15 @@ def export_simplified(shapes: DataFrame, path: str, tolerance: float = 1e-4) ->
     return features
 
 
+def export_resolved(boundaries: BoundaryMap, register: DataFrame, path: str) -> DataFrame:
+    """Write the map with each overlap given to one feature as GeoJSON, and return its features."""
+    features = checkpoint(resolved_features(boundaries, register))
+    write_features(features, path, "boundaries", F.col("resolved"), _BOUNDARY_PROPERTIES)
+    return features
+
+
 def export_tiles(
-    shapes: DataFrame,
+    boundaries: BoundaryMap,
     anomalies: DataFrame,
     folder: str,
     weight: str = "1",
@@ -40,22 +55,25 @@ def export_tiles(
     boundary_zoom: int = 11,
     max_zoom: int = 14,
 ) -> DataFrame:
-    """Write the layers 'boundaries' and 'anomalies' as vector tiles, and return the tile index.
+    """Write the map and the layer 'anomalies' as vector tiles, and return the tile index.
 
-    Neighbourhoods are only a few pixels wide below ``boundary_zoom``, so they start there. The
-    TileJSON description, ``tiles.json``, is written last.
+    The layer 'boundaries' has every feature from ``boundary_zoom`` on. Below that a neighbourhood
+    is only a few pixels wide, and the layer 'villages' shows the same land without inner borders.
+    The TileJSON description, ``tiles.json``, is written last.
     """
-    near, every = range(boundary_zoom, max_zoom + 1), range(min_zoom, max_zoom + 1)
-    index = write_tiles(
-        polygon_layer(shapes, "boundaries", _BOUNDARY_PROPERTIES, near).union(
-            point_layer(mappable(anomalies), "anomalies", _ANOMALY_PROPERTIES, every, weight)
-        ),
-        folder,
-    )
-    fields = {
-        "boundaries": dict.fromkeys(_BOUNDARY_PROPERTIES, "String"),
-        "anomalies": dict.fromkeys(_ANOMALY_PROPERTIES, "String") | {"points": "Number"},
-    }
+    every = range(min_zoom, max_zoom + 1)
+    points = mappable(anomalies)
+    features = point_layer(points, "anomalies", _LAYERS["anomalies"], FACETS, every, weight)
+    if far := every[: max(boundary_zoom - min_zoom, 0)]:
+        villages = _named_villages(boundaries)
+        features = features.union(polygon_layer(villages, "villages", _LAYERS["villages"], far))
+    if near := every[len(far) :]:
+        shapes = boundaries.features
+        features = features.union(polygon_layer(shapes, "boundaries", _LAYERS["boundaries"], near))
+    index = write_tiles(features, _LAYERS, folder)
+
+    fields = {layer: dict.fromkeys(names, "String") for layer, names in _LAYERS.items()}
+    fields["anomalies"][COUNT_KEY] = "Number"
     description = {
         "tilejson": "3.0.0",
         "tiles": ["{z}/{x}/{y}.pbf"],
@@ -63,5 +81,19 @@ def export_tiles(
         "maxzoom": max_zoom,
         "vector_layers": [{"id": layer, "fields": names} for layer, names in fields.items()],
     }
-    files.write_json(f"{files.qualified(shapes.sparkSession, folder)}/tiles.json", description)
+    files.write_json(f"{files.qualified(index.sparkSession, folder)}/tiles.json", description)
     return index
+
+
+def _named_villages(boundaries: BoundaryMap) -> DataFrame:
+    """The features merged where they agree in village and area names, by which the map filters.
+
+    A feature without an id stays on its own.
+    """
+    alone = "IF(idsls IS NULL, feature_no, NULL) AS alone"
+    names = ", ".join(AREA_NAMES)
+    region = f"to_json(struct({area_code_sql('iddesa')} AS iddesa, {names}, {alone}))"
+    described = F.from_json("region", ", ".join(f"{name} STRING" for name in _LAYERS["villages"]))
+    return dissolve(boundaries, region).select(
+        F.inline(F.array(described)), parse_polygons("outline").alias("polygons")
+    )

@@ -10,6 +10,7 @@ from pinproof.plans import web_map
 from pinproof.queries.dataset import Dataset
 from pinproof.sources.geojson import read_boundaries
 from pinproof.storage import scratch
+from pinproof.vocabulary import AREA_NAMES
 
 
 def boundary_validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,12 @@ def boundary_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_quality.feature_overlaps(Dataset(spark, data_dir).boundaries())
 
 
+def resolve_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature keeps if overlaps go to the first of them, also written as GeoJSON."""
+    data, path = Dataset(spark, data_dir), f"{scratch.new_folder(spark)}/resolved.geojson"
+    return web_map.export_resolved(data.boundaries(), data.register(), path).drop(*AREA_NAMES)
+
+
 def boundary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmapped patches inside the map, where correct positions get flagged as outside."""
     return enclosed_gaps(Dataset(spark, data_dir).boundaries(), min_area=1e-8)
@@ -66,7 +73,7 @@ def export_vector_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), scratch.new_folder(spark)
     boundaries = data.boundaries()
     anomalies = anomalous_records(data.register(), boundaries)
-    return web_map.export_tiles(boundaries.features, anomalies, folder, weight="copies")
+    return web_map.export_tiles(boundaries, anomalies, folder, weight="copies")
 
 
 def _revised_shapes(data: Dataset) -> DataFrame:

@@ -1,7 +1,16 @@
-"""The bytes of a vector tile, in version 2 of the format: geometry commands in protocol buffers."""
+"""The bytes of a vector tile, in version 2 of the format: geometry commands in protocol buffers.
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+Every step works on a whole batch of features at once, as NumPy or Arrow arrays.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from pinproof.operators.arrays import expand_ranges, run_ends, run_starts
 
 # The units along a tile's side, and how far beyond it geometry is kept so that lines join up.
 EXTENT = 4096
@@ -15,86 +24,148 @@ _TEXT_VALUE, _COUNT_VALUE = 1, 5
 POINT, POLYGON = 1, 3
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 
-Ring = list[tuple[int, int]]
-
-
-def encode_geometry(kind: int, rings: list[Ring]) -> bytes:
-    """A point, given as one ring of one vertex, or a polygon. Empty if nothing of it shows."""
-    return _varints(_commands(rings if kind == POINT else _visible(rings)))
-
-
-def encode_layer(name: str, features: Iterable[tuple[int, bytes, dict]]) -> bytes:
-    """A layer of (kind, geometry, properties) features. A tile is its layers laid end to end."""
-    keys, values = {}, {}
-    fields = [_field(_VERSION, 2), _field(_NAME, name), _field(_EXTENT, EXTENT)]
-    for kind, geometry, properties in features:
-        tags = []
-        for key, value in properties.items():
-            if value is not None:
-                tags += keys.setdefault(key, len(keys)), values.setdefault(value, len(values))
-        feature = _field(_TAGS, _varints(tags)) + _field(_TYPE, kind) + _field(_GEOMETRY, geometry)
-        fields.append(_field(_FEATURE, feature))
-    fields += (_field(_KEY, key) for key in keys)
-    for value in values:
-        typed = _field(_TEXT_VALUE if isinstance(value, str) else _COUNT_VALUE, value)
-        fields.append(_field(_VALUE, typed))
-    return _field(_TILE_LAYER, b"".join(fields))
-
-
-def _visible(rings: list[Ring]) -> Iterator[Ring]:
-    """The rings clipped to the tile, the shell running clockwise and the holes the other way."""
-    for number, ring in enumerate(map(_clipped, rings)):
-        area = sum(ax * by - bx * ay for (ax, ay), (bx, by) in pairwise(ring + ring[:1]))
-        if area:
-            yield ring if (area > 0) == (number == 0) else ring[::-1]
-        elif number == 0:
-            return
-
-
-def _clipped(ring: Ring) -> Ring:
+COUNT_KEY = "points"
+_UNIT_SQUARE = np.array([[0, 0], [1, 0], [1, 1], [0, 1]])
+
+
+class Vertices(NamedTuple):
+    """Vertices in tile units, in order, each with the number of its ring."""
+
+    xy: np.ndarray
+    ring: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Vertices":
+        return Vertices(self.xy[chosen], self.ring[chosen])
+
+    def following(self) -> np.ndarray:
+        """For each vertex, the next one around its ring."""
+        after = np.roll(self.xy, -1, axis=0)
+        after[run_ends(self.ring)] = self.xy[run_starts(self.ring)]
+        return after
+
+    def areas(self, rings: int) -> np.ndarray:
+        (x, y), (next_x, next_y) = self.xy.T, self.following().T
+        return np.bincount(self.ring, x * next_y - next_x * y, rings)
+
+
+def encode_geometries(vertices: Vertices, owner: np.ndarray, kinds: np.ndarray) -> pa.Array:
+    """The geometry of each feature, or no bytes if nothing of it lies in the tile.
+
+    ``owner`` is each ring's feature, and a point is one ring of one vertex. A polygon too small to
+    have an area becomes a square of one unit, so that it is still on the map.
+    """
+    is_shell, is_point = run_starts(owner), kinds[owner] == POINT
+    collapsed = is_shell & ~is_point & (vertices.areas(len(owner)) == 0)
+    vertices = _clipped(_as_squares(vertices, collapsed))
+    moves_on = (vertices.xy != vertices.following()).any(axis=1)
+    vertices = vertices.take(moves_on | is_point[vertices.ring])
+
+    areas = vertices.areas(len(owner))
+    shows = is_point | ((areas != 0) & (areas[is_shell] != 0)[owner])
+    vertices = vertices.take(shows[vertices.ring])
+    # A shell must run clockwise and a hole the other way.
+    turn = np.where((areas > 0) == is_shell, 1, -1)[vertices.ring]
+    vertices = vertices.take(np.lexsort((turn * np.arange(len(turn)), vertices.ring)))
+    return _commands(vertices, owner[vertices.ring], len(kinds))
+
+
+class LayerEncoder:
+    """Collects the encoded features of one layer of one tile, batch by batch."""
+
+    def __init__(self, name: str, keys: Sequence[str]):
+        self._count_key, self._values = len(keys), 0
+        self._fields = [
+            _number_field(_VERSION, np.array([2])),
+            _bytes_field(_NAME, pa.array([name])),
+            _number_field(_EXTENT, np.array([EXTENT])),
+            _bytes_field(_KEY, pa.array([*keys, COUNT_KEY])),
+        ]
+
+    def add(self, kinds: np.ndarray, geometry: pa.Array, texts: pa.Array, counts: np.ndarray) -> None:
+        """Add features, each with a list of texts in the order of the keys, and any count."""
+        coded = texts.flatten().dictionary_encode()
+        numbers, number_codes = np.unique(counts, return_inverse=True)
+        codes = np.column_stack(
+            [
+                coded.indices.fill_null(-1).to_numpy().reshape(len(kinds), self._count_key),
+                np.where(counts > 0, len(coded.dictionary) + number_codes, -1),
+            ]
+        )
+        feature, key = np.nonzero(codes >= 0)
+        pairs = np.column_stack([key, self._values + codes[feature, key]])
+        tags = _bytes_field(_TAGS, _varints(pairs.ravel(), feature.repeat(2), len(kinds)))
+        members = _joined(tags, _number_field(_TYPE, kinds), _bytes_field(_GEOMETRY, geometry))
+        self._fields += [
+            _bytes_field(_FEATURE, members),
+            _bytes_field(_VALUE, _bytes_field(_TEXT_VALUE, coded.dictionary)),
+            _bytes_field(_VALUE, _number_field(_COUNT_VALUE, numbers)),
+        ]
+        self._values += len(coded.dictionary) + len(numbers)
+
+    def finish(self) -> bytes:
+        """The layer as part of a tile, which is its layers laid end to end."""
+        fields = pa.concat_arrays(self._fields)
+        body = pc.binary_join(pa.ListArray.from_arrays([0, len(fields)], fields), b"")
+        return _bytes_field(_TILE_LAYER, body)[0].as_py()
+
+
+def _as_squares(vertices: Vertices, chosen: np.ndarray) -> Vertices:
+    """Replace the chosen rings by a unit square at their first vertex."""
+    copies = np.where(chosen[vertices.ring], len(_UNIT_SQUARE) * run_starts(vertices.ring), 1)
+    vertex, corner = expand_ranges(np.zeros_like(copies), copies)
+    return Vertices(vertices.xy[vertex] + _UNIT_SQUARE[corner], vertices.ring[vertex])
+
+
+def _clipped(vertices: Vertices) -> Vertices:
     """Sutherland-Hodgman clipping against the tile and its buffer."""
-    if not ring or (min(map(min, ring)) >= -BUFFER and max(map(max, ring)) <= EXTENT + BUFFER):
-        return ring
     for axis in (0, 1):
         for outwards, limit in ((-1, -BUFFER), (1, EXTENT + BUFFER)):
-            cut = []
-            for a, b in pairwise(ring + ring[:1]):
-                if outwards * (a[axis] - limit) <= 0:
-                    cut.append(a)
-                if (a[axis] - limit) * (b[axis] - limit) < 0:
-                    share = (limit - a[axis]) / (b[axis] - a[axis])
-                    cut.append(tuple(round(p + share * (q - p)) for p, q in zip(a, b, strict=True)))
-            ring = cut
-    return [a for a, b in pairwise(ring + ring[:1]) if a != b]
-
-
-def _commands(rings: Iterable[Ring]) -> Iterator[int]:
-    at_x = at_y = 0
-    for ring in rings:
-        for place, (x, y) in enumerate(ring):
-            if place == 0:
-                yield _MOVE_TO | 1 << 3
-            elif place == 1:
-                yield _LINE_TO | (len(ring) - 1) << 3
-            for move in (x - at_x, y - at_y):
-                yield (move << 1) ^ (move >> 63)
-            at_x, at_y = x, y
-        if len(ring) > 1:
-            yield _CLOSE_PATH | 1 << 3
-
-
-def _varints(numbers: Iterable[int]) -> bytes:
-    packed = bytearray()
-    for number in numbers:
-        while number > 0x7F:
-            packed.append(number & 0x7F | 0x80)
-            number >>= 7
-        packed.append(number)
-    return bytes(packed)
-
-
-def _field(number: int, value: int | str | bytes) -> bytes:
-    if isinstance(value, int):
-        return _varints([number << 3, value])
-    payload = value.encode() if isinstance(value, str) else value
-    return _varints([number << 3 | 2, len(payload)]) + payload
+            here, there = vertices.xy, vertices.following()
+            beyond, next_beyond = (outwards * (xy[:, axis] - limit) for xy in (here, there))
+            crosses = beyond * next_beyond < 0
+            share = beyond / np.where(crosses, beyond - next_beyond, np.inf)
+            crossing = np.rint(here + share[:, None] * (there - here)).astype(np.int64)
+            both = Vertices(np.hstack([here, crossing]).reshape(-1, 2), vertices.ring.repeat(2))
+            vertices = both.take(np.column_stack([beyond <= 0, crosses]).ravel())
+    return vertices
+
+
+def _commands(vertices: Vertices, feature: np.ndarray, features: int) -> pa.Array:
+    """Each vertex gives up to four numbers: a command, two zigzag steps and a closing command."""
+    steps = vertices.xy - np.roll(vertices.xy, 1, axis=0) * ~run_starts(feature)[:, None]
+    first, last = run_starts(vertices.ring), run_ends(vertices.ring)
+    lines = np.bincount(vertices.ring)[vertices.ring] - 1
+    numbers = np.column_stack(
+        [
+            np.where(first, _MOVE_TO | 1 << 3, _LINE_TO | lines << 3),
+            (steps << 1) ^ (steps >> 63),
+            np.full(len(steps), _CLOSE_PATH | 1 << 3),
+        ]
+    )
+    used = np.column_stack([first | np.roll(first, 1), np.ones(steps.shape, bool), last & ~first])
+    return _varints(numbers[used], feature[used.nonzero()[0]], features)
+
+
+def _varints(numbers: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+    """For each of ``rows`` its numbers, seven bits to a byte. ``row`` is sorted."""
+    numbers = numbers.astype(np.int64)
+    sizes = 1 + np.searchsorted(1 << np.arange(7, 63, 7), numbers, "right")
+    number, place = expand_ranges(np.zeros_like(sizes), sizes)
+    octets = numbers[number] >> 7 * place & 0x7F | (place < sizes[number] - 1) << 7
+    offsets = np.searchsorted(row[number], np.arange(rows + 1)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(octets.astype(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), rows, buffers)
+
+
+def _joined(*parts: pa.Array | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")
+
+
+def _number_field(number: int, values: np.ndarray, wire_type: int = 0) -> pa.Array:
+    packed = _varints(values, np.arange(len(values)), len(values))
+    return _joined(bytes([number << 3 | wire_type]), packed)
+
+
+def _bytes_field(number: int, values: pa.Array) -> pa.Array:
+    lengths = _number_field(number, pc.binary_length(values).to_numpy(), wire_type=2)
+    return _joined(lengths, values.cast(pa.binary()))

@@ -1,23 +1,30 @@
 """A folder of vector tiles, ``<zoom>/<x>/<y>.pbf``.
 
 Spark projects the geometry, snaps it to each zoom level's units and assigns it to tiles. Features
-are clipped and encoded by the task that holds them, so the task that writes a tile only adds its
-table of property values. Points are merged per pixel first, which bounds a tile however many
-records share a place.
+are clipped and encoded by the task that holds them. The task that writes a tile streams through
+them to add their properties, and holds nothing but the bytes of that one file.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pinproof.functions.coordinates import mercator_x_sql, mercator_y_sql
 from pinproof.functions.geometry import edges_sql, extent_sql, span_between_sql, without_repeats_sql
-from pinproof.sinks.tile_format import BUFFER, EXTENT, POINT, POLYGON, encode_geometry, encode_layer
+from pinproof.sinks.tile_format import (
+    BUFFER,
+    EXTENT,
+    POINT,
+    POLYGON,
+    LayerEncoder,
+    Vertices,
+    encode_geometries,
+)
 from pinproof.storage import files
 from pinproof.storage.scratch import store
 
@@ -44,14 +51,13 @@ def _tiles_sql(low: str, high: str) -> str:
 
 
 def _properties_sql(names: Sequence[str]) -> str:
-    entries = ", ".join(f"'{name}', string({name})" for name in names)
-    return f"map({entries}) AS properties"
+    return f"array({', '.join(f'string({name})' for name in names)}) AS properties"
 
 
 def polygon_layer(
     shapes: DataFrame, layer: str, properties: Sequence[str], zooms: range
 ) -> DataFrame:
-    """Tile features for ``polygons``. One too small to be seen at a zoom level is left out."""
+    """Tile features for ``polygons``."""
     projected = f"transform(polygon, ring -> transform(ring, v -> {_projected_sql('v.x', 'v.y')}))"
     rings = f"transform({projected}, ring -> {without_repeats_sql('ring')})"
     # A long, slanting polygon fills little of its box, so it is measured again in each tile row.
@@ -61,7 +67,7 @@ def polygon_layer(
     placed = (
         shapes.selectExpr(_properties_sql(properties), "explode_outer(polygons) AS polygon")
         .selectExpr("*", f"explode(sequence({zooms[0]}, {zooms[-1]})) AS zoom")
-        .selectExpr("*", f"explode(filter(array({rings}), r -> size(get(r, 0)) >= 3)) AS rings")
+        .selectExpr("*", f"explode(filter(array({rings}), r -> size(get(r, 0)) > 0)) AS rings")
         .selectExpr("*", f"{extent_sql('rings[0]')} AS box")
         .selectExpr("*", f"{_tiles_sql('box.south', 'box.north')} AS tile_y")
         .selectExpr("*", f"{span} AS span")
@@ -73,18 +79,28 @@ def polygon_layer(
 
 
 def point_layer(
-    points: DataFrame, layer: str, properties: Sequence[str], zooms: range, weight: str = "1"
+    points: DataFrame,
+    layer: str,
+    properties: Sequence[str],
+    facets: Sequence[str],
+    zooms: range,
+    weight: str = "1",
 ) -> DataFrame:
-    """Tile features for positions. A marker counts its ``points`` and shows the first of them."""
-    step = f"IF(zoom = {zooms[-1]}, 1, {_UNITS_PER_PIXEL})"
+    """Tile features for positions, each with the number of ``points`` that it stands for.
+
+    The deepest zoom has a marker for every row, except that rows which agree in position and all
+    properties share one. Above it, rows in one pixel merge if they agree in the properties
+    ``facets``, so a map that filters by those counts right. A merged marker shows its first row.
+    """
+    is_deepest = f"zoom = {zooms[-1]}"
+    spot = _projected_sql("lon", "lat", f"IF({is_deepest}, 1, {_UNITS_PER_PIXEL})")
+    shown = f"struct({', '.join(properties)})"
     return (
         points.filter(f"lon >= -180 AND lon < 180 AND abs(lat) <= {_MAX_LATITUDE}")
         .selectExpr("*", f"explode(sequence({zooms[0]}, {zooms[-1]})) AS zoom")
-        .groupBy("zoom", F.expr(f"{_projected_sql('lon', 'lat', step)} AS spot"))
-        .agg(
-            F.expr(f"sum({weight}) AS points"),
-            F.expr(f"min(struct({', '.join(properties)})) AS shown"),
-        )
+        .selectExpr("*", f"{spot} AS spot", f"IF({is_deepest}, {shown}, NULL) AS identity")
+        .groupBy("zoom", "spot", *facets, "identity")
+        .agg(F.expr(f"sum({weight}) AS points"), F.expr(f"min({shown}) AS shown"))
         .select("zoom", "spot", "points", "shown.*")
         .selectExpr(
             "zoom",
@@ -99,50 +115,56 @@ def point_layer(
     )
 
 
-def write_tiles(features: DataFrame, folder: str) -> DataFrame:
+def write_tiles(features: DataFrame, layers: Mapping[str, Sequence[str]], folder: str) -> DataFrame:
     """Write the union of some layers, then store and return the index of tiles, ``index.parquet``.
 
-    The index has each tile's numbers of ``polygons``, ``markers``, ``points`` and ``bytes``.
+    ``layers`` names the properties of each layer, from the bottom one up. The index has each tile's
+    numbers of ``polygons``, ``markers``, ``points`` and ``bytes``.
     """
     folder = files.qualified(features.sparkSession, folder)
+    files.require_replaceable(f"{folder}/index.parquet")
+
+    def write(
+        tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        zoom, x, y = (number.as_py() for number in tile)
+        content, counts = _tile_content(batches, layers)
+        files.make_folder(f"{folder}/{zoom}/{x}")
+        files.write_bytes(f"{folder}/{zoom}/{x}/{y}.pbf", content)
+        yield pa.record_batch([[n] for n in (zoom, x, y, *counts, len(content))], schema=_INDEX)
+
     encoded = features.drop("rings").withColumn("geometry", F.expr("binary(NULL)")).schema
     index = (
         features.mapInArrow(_encode_rings, encoded)
         .filter("length(geometry) > 0")
         .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _write_tile(tile, folder), from_arrow_schema(_INDEX))
+        .applyInArrow(write, from_arrow_schema(_INDEX))
     )
     return store(index, f"{folder}/index.parquet").table
 
 
 def _encode_rings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rings = batch["rings"].flatten()
-        owner = batch["rings"].value_parent_indices().take(rings.value_parent_indices())
-        xs, ys = (
-            (values.to_numpy() - EXTENT * batch[tile].take(owner).to_numpy().astype(int)).tolist()
-            for values, tile in zip(rings.flatten().flatten(), ("tile_x", "tile_y"), strict=True)
-        )
-        vertices = zip(xs, ys, strict=True)
-        local = (list(islice(vertices, size)) for size in rings.value_lengths().to_pylist())
-        kinds, ring_counts = batch["kind"].to_pylist(), batch["rings"].value_lengths().to_pylist()
-        encoded = [
-            encode_geometry(kind, list(islice(local, count)))
-            for kind, count in zip(kinds, ring_counts, strict=True)
-        ]
-        yield batch.drop_columns("rings").append_column("geometry", pa.array(encoded, pa.binary()))
-
-
-def _write_tile(features: pa.Table, folder: str) -> pa.Table:
-    layers = defaultdict(list)
-    for row in features.sort_by([("layer", "descending"), ("geometry", "ascending")]).to_pylist():
-        properties = dict(row["properties"], points=row["points"] or None)
-        layers[row["layer"]].append((row["kind"], row["geometry"], properties))
-    content = b"".join(encode_layer(name, members) for name, members in layers.items())
-
-    zoom, x, y = (features[name][0].as_py() for name in _TILE)
-    files.make_folder(f"{folder}/{zoom}/{x}")
-    files.write_bytes(f"{folder}/{zoom}/{x}/{y}.pbf", content)
-    kinds, points = features["kind"].to_pylist(), features["points"].to_pylist()
-    entry = zoom, x, y, kinds.count(POLYGON), kinds.count(POINT), sum(points), len(content)
-    return pa.table([[value] for value in entry], schema=_INDEX)
+        rings, owner = batch["rings"].flatten(), batch["rings"].value_parent_indices().to_numpy()
+        ring = rings.value_parent_indices().to_numpy()
+        on_world = np.column_stack(rings.flatten().flatten())
+        corners = EXTENT * np.column_stack([batch["tile_x"], batch["tile_y"]]).astype(np.int64)
+        vertices = Vertices(on_world - corners[owner[ring]], ring)
+        encoded = encode_geometries(vertices, owner, batch["kind"].to_numpy())
+        yield batch.drop_columns("rings").append_column("geometry", encoded)
+
+
+def _tile_content(
+    batches: Iterator[pa.RecordBatch], layers: Mapping[str, Sequence[str]]
+) -> tuple[bytes, np.ndarray]:
+    """A tile's bytes, and its numbers of polygons, markers and points."""
+    encoders, counts = {}, np.zeros(3, np.int64)
+    for batch in batches:
+        for name in batch["layer"].unique().to_pylist():
+            members = batch.filter(pc.equal(batch["layer"], name))
+            kinds, points = members["kind"].to_numpy(), members["points"].to_numpy()
+            if name not in encoders:
+                encoders[name] = LayerEncoder(name, layers[name])
+            encoders[name].add(kinds, members["geometry"], members["properties"], points)
+            counts += (kinds == POLYGON).sum(), (kinds == POINT).sum(), points.sum()
+    return b"".join(encoders[name].finish() for name in layers if name in encoders), counts

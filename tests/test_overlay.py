@@ -2,12 +2,13 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
-from pinproof.queries import maps, maps_sql
+from pinproof.operators import overlay
+from pinproof.queries import maps, maps_sql, validation_sql
 from tests import brute_force
 from tests.builders import box, multipolygon, polygon, read_rows, write_tables
 from tests.compare import assert_same_rows, query_table
@@ -128,6 +129,40 @@ def test_village_outlines(spark, overlaid):
         assert_outlines(members, area, outline)
 
 
+def test_overlaps_go_to_the_first_feature(spark, overlaid):
+    folder, _, geometries, slabs = overlaid
+    before, after, holders = Counter(), Counter(), defaultdict(list)
+    for piece in (piece for slab in slabs for piece in slab if piece.cover):
+        before.update(dict.fromkeys(piece.cover, piece.area))
+        after[min(piece.cover)] += piece.area
+    for row in query_table(folder, validation_sql.CONTAINING_FEATURES).to_pylist():
+        holders[row["record_no"]].append(row["feature_no"])
+    held, won = Counter(sum(holders.values(), [])), Counter(map(min, holders.values()))
+
+    resolved = maps.resolve_overlaps(spark, folder).collect()
+    assert sorted(row.feature_no for row in resolved) == sorted(geometries)
+    for number, _, area_before, area_after, outline, *points in resolved:
+        exact = pytest.approx([float(before[number]), float(after[number])], abs=1e-11)
+        assert [area_before, area_after] == exact and points == [held[number], won[number]]
+        assert (outline is None) == (area_after == 0)
+
+    draw, kept = random.Random(0), {row.feature_no: row.resolved for row in resolved}
+    old, new = ({n: brute_force.polygons_of(g) for n, g in m.items()} for m in (geometries, kept))
+    corners = [vertex for shape in old.values() for rings in shape for vertex in rings[0]]
+    for x, y in draw.sample(corners, min(len(corners), 150)):
+        x, y = x + draw.gauss(0, 0.001), y + draw.gauss(0, 0.001)
+        was, now = ([n for n in m if brute_force.contains(m[n], x, y)] for m in (old, new))
+        assert now == sorted(was)[:1]
+
+
+@pytest.mark.parametrize("overlaid", ["decimal tangle", "atoll"], indirect=True)
+def test_dividing_crowded_tiles_changes_nothing(spark, overlaid, monkeypatch):
+    monkeypatch.setattr(overlay, "_CROWD", 2)
+    test_overlaps(spark, overlaid)
+    test_gaps(spark, overlaid)
+    test_village_outlines(spark, overlaid)
+
+
 def test_repaired_features_cover_the_same_land_and_pass_the_audit(spark, any_dir, tmp_path):
     ring_faults = f"""SELECT feature_no, string_agg(fault, ',' ORDER BY fault)
                       FROM ({maps_sql.VALIDITY_FAULTS})

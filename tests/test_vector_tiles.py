@@ -78,7 +78,9 @@ def test_tiles_draw_the_shape_and_the_markers(spark, tmp_path):
         spark, write_tables(tmp_path, register_records=records, boundary_features=features)
     )
     index = export_tiles(
-        data.shapes(), data.register().selectExpr("*", f"'odd' AS {FLAG}"), str(tmp_path / "tiles")
+        data.boundaries(),
+        data.register().selectExpr("*", f"'odd' AS {FLAG}"),
+        str(tmp_path / "tiles"),
     )
     assert len(list(tmp_path.glob("tiles/*/*/*.pbf"))) == index.count()
     assert json.loads((tmp_path / "tiles/tiles.json").read_text())["maxzoom"] == 14
@@ -92,12 +94,14 @@ def test_tiles_draw_the_shape_and_the_markers(spark, tmp_path):
             pixel = 360 / 2**zoom / 256
             if layer == "anomalies":
                 [[(across, down)]] = rings
-                assert properties == {"idsbr": "1", FLAG: "odd", "points": 2}
+                assert properties.pop("idsbr") in ("12" if zoom == 14 else "1")
+                assert properties == {FLAG: "odd", "points": 1 if zoom == 14 else 2}
                 assert math.dist(
                     position(zoom, x + across / 4096, y + down / 4096), (104.02, -5.96)
                 ) < 2 * pixel
                 continue
-            assert properties == {"feature_no": "1", "idsls": "01", "nmkab": "É"}
+            ids = {"iddesa": "01"} if zoom < 11 else {"feature_no": "1", "idsls": "01"}
+            assert properties == ids | {"nmkab": "É"}
             areas = [
                 sum(a[0] * b[1] - b[0] * a[1] for a, b in brute_force.edges_of([ring]))
                 for ring in rings
@@ -110,8 +114,36 @@ def test_tiles_draw_the_shape_and_the_markers(spark, tmp_path):
                     == brute_force.contains([shape], *place)
                 )
                 assert agree or brute_force.distance_to_rings(shape, *place) < pixel
-    assert all(seen["anomalies", zoom] == 1 for zoom in range(7, 15))
-    assert seen["boundaries", 14] > 15
+    assert [seen["anomalies", zoom] for zoom in range(7, 15)] == [1] * 7 + [2]
+    assert seen["boundaries", 14] > 15 and all(seen["villages", zoom] for zoom in range(7, 11))
+
+
+def test_tiles_lose_no_business_of_a_shared_pin_and_no_tiny_feature(spark, tmp_path):
+    pin = {"longitude_gc": "104.02", "latitude_gc": "-5.96"}
+    records = [
+        pin | {"record_no": n, "idsbr": str(n), "gc_username": f"u{n % 7}", "nmkab": "AB"[n % 2]}
+        for n in range(25_000)
+    ]
+    specks = [polygon(box(x, -6, x + 1e-7, -6 + 1e-7)) for x in (104.001, 104.5)]
+    features = [
+        {"feature_no": 1, "idsls": "1", "nmkab": "A", "geometry": specks[0]},
+        {"feature_no": 2, "nmkab": "B", "geometry": specks[1]},
+    ]
+    tables = write_tables(tmp_path, register_records=records, boundary_features=features)
+    data = Dataset(spark, tables)
+    anomalies = data.register().selectExpr("*", f"'odd' AS {FLAG}")
+    export_tiles(data.boundaries(), anomalies, str(tmp_path / "tiles"))
+
+    for zoom in range(7, 15):
+        tiles = tmp_path.glob(f"tiles/{zoom}/*/*.pbf")
+        drawn = [feature for tile in tiles for feature in features_of(tile.read_bytes())]
+        markers = [properties for layer, properties, _ in drawn if layer == "anomalies"]
+        counts = Counter()
+        for marker in markers:
+            counts[marker["gc_username"], marker["nmkab"]] += marker["points"]
+        assert counts == Counter((record["gc_username"], record["nmkab"]) for record in records)
+        assert len({marker["idsbr"] for marker in markers}) == (25_000 if zoom == 14 else 14)
+        assert {shape["nmkab"] for layer, shape, _ in drawn if layer != "anomalies"} == {"A", "B"}
 
 
 def test_every_anomaly_is_in_one_tile_per_zoom(spark, any_dir):
