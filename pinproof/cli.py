@@ -10,10 +10,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pinproof import queries
-from pinproof.analysis.flags import UnreadableCoordinates
+from pinproof.analysis.flags import UnreadableCoordinates, only_anomalies
 from pinproof.operators.containment import BoundaryMap, with_polygons
-from pinproof.plans.dashboard_view import view_published
-from pinproof.plans.ground_check import run_ground_check
+from pinproof.plans import exports, web_map
+from pinproof.plans.business_frame import build_frame
+from pinproof.plans.dashboard_view import as_selection, explore_published, view_published
+from pinproof.plans.extract import read_register
+from pinproof.plans.ground_check import NothingPublished, PublishedRun, run_ground_check
 from pinproof.plans.register_split import split_register
 from pinproof.session import build_session
 from pinproof.sources.geojson import read_boundaries
@@ -33,7 +36,22 @@ _LIVE_JOBS = {
 }
 _INPUT_HELP = {
     "map": "a GeoJSON map file, or a folder of them",
-    "register": "Parquet table of the register, numbered in record_no",
+    "register": "Parquet table of the register, such as the clean table of ground-check",
+}
+# What can be made of a published run. Each takes the run and the folder to write to.
+_EXPORTS: dict[str, Callable[[PublishedRun, str], object]] = {
+    "tiles": lambda run, to: web_map.export_tiles(
+        run.boundaries(), only_anomalies(run.flagged), to
+    ),
+    "villages": lambda run, to: web_map.export_villages(run.boundaries(), f"{to}/villages.geojson"),
+    "simplified": lambda run, to: web_map.export_simplified(
+        run.boundaries().features, f"{to}/simplified.geojson"
+    ),
+    "resolved": lambda run, to: web_map.export_resolved(
+        run.boundaries(), run.register(), f"{to}/resolved.geojson"
+    ),
+    "point-shards": lambda run, to: exports.export_points(run.flagged, to, sharded=True),
+    "businesses": lambda run, to: build_frame(run.register(), run.boundaries(), to),
 }
 
 
@@ -62,17 +80,18 @@ def _split_register(options: argparse.Namespace) -> None:
     split = split_register(build_session(), options.listings, options.output)
     for file_name, records in split.file_sizes.sort("file_name").toLocalIterator():
         print(f"read  {records:>12,} rows  {file_name}")
-    for workbook in split.workbooks:
+    for workbook in split.workbooks.manifest.sort("file_name").toLocalIterator():
         print(f"wrote {workbook.rows:>12,} rows  {workbook.file_name}")
 
 
 def _dashboard(options: argparse.Namespace) -> None:
-    choice = {facet: getattr(options, facet) for facet in FACETS}
-    try:
-        view = view_published(build_session(), options.published, **choice)
-    except FileNotFoundError as error:
-        raise SystemExit(f"{error}; run ground-check first") from error
-    for name, panel in view._asdict().items():
+    spark, choice = build_session(), {facet: getattr(options, facet) for facet in FACETS}
+    if options.analyst:
+        view = explore_published(spark, options.published, as_selection(spark, **choice))
+    else:
+        view = view_published(spark, options.published, **choice)
+    for name, rows in view._asdict().items():
+        panel = rows.drop("selection_id")
         if options.output:
             panel.write.parquet(f"{options.output}/{name}.parquet")
         else:
@@ -80,17 +99,24 @@ def _dashboard(options: argparse.Namespace) -> None:
             panel.show(50, truncate=40)
 
 
+def _export(options: argparse.Namespace) -> None:
+    _EXPORTS[options.product](PublishedRun.open(build_session(), options.published), options.output)
+
+
 def _watch(options: argparse.Namespace) -> None:
     spark = build_session()
     inputs = {}
     if "register" in options:
-        inputs["register"] = spark.read.parquet(options.register)
+        inputs["register"] = read_register(spark, options.register)
     if "map" in options:
         features = read_boundaries(spark, options.map, numbered=True)
         inputs["boundaries"] = BoundaryMap.prepare(with_polygons(features))
-    watch = watch_downloads if options.job is DownloadIngest else checks.watch_checks
-    job = options.job(spark, options.output, **inputs)
-    job.start(watch(spark, options.inbox), options.every).awaitTermination()
+    if options.job is DownloadIngest:
+        stream = watch_downloads(spark, options.inbox)
+    else:
+        stream = checks.watch_checks(spark, options.inbox, options.files_per_batch)
+    job = options.job(spark, options.output, partitions=options.partitions, **inputs)
+    job.start(stream, options.every).awaitTermination()
     job.result().show()
 
 
@@ -116,7 +142,10 @@ def _add_live_jobs(watch: argparse.ArgumentParser) -> None:
         for needed in inputs:
             live.add_argument(f"--{needed}", required=True, help=_INPUT_HELP[needed])
         live.add_argument("--every", help="such as '1 minute'; by default stop once caught up")
-        live.set_defaults(run=_watch, job=job)
+        if job is not DownloadIngest:
+            live.add_argument("--files-per-batch", type=int, help="by default all that have landed")
+            live.add_argument("--partitions", type=int, help="of state and tables; set only once")
+        live.set_defaults(partitions=None, run=_watch, job=job)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -139,9 +168,18 @@ def _parser() -> argparse.ArgumentParser:
     view.add_argument("published", help="output folder of ground-check")
     for facet, level in zip(FACETS, ("regency", "district", "village", "officer"), strict=True):
         view.add_argument(f"--{level}", dest=facet, metavar="NAME", help=f"only this {level}")
+    view.add_argument(
+        "--analyst", action="store_true", help="list all anomalies, markers and boundaries instead"
+    )
     view.add_argument("--output", help="new Parquet folder; by default the first rows are shown")
     view.set_defaults(run=_dashboard)
 
+    export = commands.add_parser("export", help="make maps or the business frame of a published run")
+    export.add_argument("product", choices=_EXPORTS)
+    export.add_argument("published", help="output folder of ground-check")
+    export.add_argument("output", help="folder to keep the export in")
+    export.set_defaults(run=_export)
+
     _add_live_jobs(commands.add_parser("watch", help="keep tables current as files arrive"))
 
     query = commands.add_parser("query", help="run a ready-made query on a data folder")
@@ -158,4 +196,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pinproof").setLevel(logging.INFO)
-    options.run(options)
+    try:
+        options.run(options)
+    except NothingPublished as error:
+        raise SystemExit(f"{error}; run ground-check first") from error

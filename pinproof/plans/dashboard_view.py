@@ -1,4 +1,4 @@
-"""Everything that the web dashboard shows for one filter choice, from a published run."""
+"""Everything that the web dashboard and the analysts' dashboard show, from a published run."""
 
 from typing import NamedTuple
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinproof.analysis import dashboard
-from pinproof.plans.ground_check import published_stages
-from pinproof.sources.geojson import read_points
+from pinproof.analysis.flags import mappable, only_anomalies
+from pinproof.plans.ground_check import PublishedRun
+from pinproof.sources.geojson import read_points, with_shape_facts
 from pinproof.storage.scratch import store
-from pinproof.vocabulary import FACETS
+from pinproof.vocabulary import AREA_NAMES, FACETS
 
 
 class DashboardView(NamedTuple):
@@ -22,22 +23,49 @@ class DashboardView(NamedTuple):
     recap: DataFrame
 
 
-def view_published(spark: SparkSession, output_folder: str, **choice: str | None) -> DashboardView:
-    """The view of the last successful run in ``output_folder``, such as for ``nmkab="KOTA A"``.
+class AnalystView(NamedTuple):
+    """The analysts' panels, with one row for each ``selection_id`` and each item that it matches.
 
-    As on the page, a district or village that the levels above do not offer is reset to all.
+    ``anomalies`` has all those of a regency and an officer, even without a position. ``markers``
+    has the mappable ones that match all facets, and ``boundaries`` the features of the chosen
+    area, with their geometry.
     """
+
+    anomalies: DataFrame
+    markers: DataFrame
+    boundaries: DataFrame
+
+
+def as_selection(spark: SparkSession, **choice: str | None) -> DataFrame:
+    """A table of one selection, such as for ``nmkab="KOTA A"``."""
     if unknown := choice.keys() - set(FACETS):
         raise ValueError(f"the facets are {', '.join(FACETS)}, not {', '.join(sorted(unknown))}")
-    stages = published_stages(spark, output_folder)
-    if not stages:
-        raise FileNotFoundError(f"no run has been published in {output_folder}")
-
-    points = store(read_points(spark, stages["geojson"].path, dashboard.RECAP_COLUMNS)).table
-    asked = spark.range(1).select(
+    return spark.range(1).select(
         F.col("id").alias("selection_id"),
         *(F.lit(choice.get(facet)).cast("string").alias(facet) for facet in FACETS),
     )
+
+
+def explore_published(
+    spark: SparkSession, output_folder: str, selections: DataFrame
+) -> AnalystView:
+    """The analysts' view of the last successful run, from its stored flagged table and map."""
+    run = PublishedRun.open(spark, output_folder)
+    anomalies = only_anomalies(run.flagged).select(*dashboard.RECAP_COLUMNS, "nama_usaha")
+    return AnalystView(
+        dashboard.match_selections(anomalies, selections, ("nmkab", "gc_username")),
+        dashboard.match_selections(mappable(anomalies), selections),
+        dashboard.match_selections(with_shape_facts(run.features), selections, AREA_NAMES),
+    )
+
+
+def view_published(spark: SparkSession, output_folder: str, **choice: str | None) -> DashboardView:
+    """The web page's view of the last successful run, such as for ``nmkab="KOTA A"``.
+
+    As on the page, a district or village that the levels above do not offer is reset to all.
+    """
+    asked, run = as_selection(spark, **choice), PublishedRun.open(spark, output_folder)
+    points = store(read_points(spark, run.points_path, dashboard.RECAP_COLUMNS)).table
     selection = store(dashboard.resolve_selections(points, asked)).table
     option = ("facet", "place", "choice")
     options = (

@@ -1,15 +1,14 @@
 """The two exports of the flagged table: workbooks for the offices, points for the web map."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from pinproof.analysis.flags import mappable, only_anomalies
 from pinproof.functions.geometry import point_json
 from pinproof.functions.text import export_file_name
-from pinproof.sinks.geojson import write_features
-from pinproof.sinks.workbooks import Workbook, write_workbooks
+from pinproof.sinks.geojson import write_feature_shards, write_features
+from pinproof.sinks.workbooks import Workbooks, write_workbooks
 from pinproof.vocabulary import FLAGGED_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -26,22 +25,21 @@ def with_regency_code(rows: DataFrame) -> DataFrame:
 
 
 def export_workbooks(
-    flagged: DataFrame,
-    folder: str,
-    template: str = WORKBOOK_TEMPLATE,
-    on_file: Callable[[Workbook], None] | None = None,
-) -> list[Workbook]:
+    flagged: DataFrame, folder: str, template: str = WORKBOOK_TEMPLATE
+) -> Workbooks:
     """Write one workbook of anomalies per regency code, and none if there are no anomalies."""
     anomalies = with_regency_code(only_anomalies(flagged))
     name = export_file_name(template, "kdkab")
-    return write_workbooks(anomalies, folder, name, FLAGGED_COLUMNS, on_file=on_file)
+    return write_workbooks(anomalies, folder, name, FLAGGED_COLUMNS)
 
 
-def export_points(flagged: DataFrame, path: str) -> int:
-    """Write the anomalies that can be mapped as one GeoJSON file, and return their number."""
+def export_points(flagged: DataFrame, path: str, sharded: bool = False) -> int:
+    """Write the anomalies that can be mapped as GeoJSON, and return their number.
+
+    ``path`` becomes one file, or with ``sharded`` a folder with a collection from each task.
+    """
+    write = write_feature_shards if sharded else write_features
     points = mappable(only_anomalies(flagged))
-    count = write_features(
-        points, path, POINTS_NAME, point_json(), (*FLAGGED_COLUMNS, "lon", "lat")
-    )
+    count = write(points, path, POINTS_NAME, point_json(), (*FLAGGED_COLUMNS, "lon", "lat"))
     log.info("wrote %s with %d points", path, count)
     return count

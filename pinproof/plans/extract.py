@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pinproof.session import MANY_SMALL_FILES, session_defaults
+from pinproof.operators.ordering import with_sequence
 from pinproof.sources.downloads import (
     IS_FIRST_PIECE,
     absent_columns,
@@ -50,8 +50,7 @@ def extract_downloads(
     origin = ("file_name", "record_pos") if with_origin else ()
     records = download_records(counted).select(*origin, *REGISTER_COLUMNS)
     records = records.observe(filled, *(F.expr(f"count({n}) AS {n}") for n in REGISTER_COLUMNS))
-    with session_defaults(spark, MANY_SMALL_FILES):
-        stored = store(records, table_path)
+    stored = store(records, table_path)
 
     # Only a column without any value needs the second look that tells missing keys from nulls.
     absent = absent_columns(downloads, [name for name, count in filled.get.items() if not count])
@@ -66,3 +65,13 @@ def extract_downloads(
     if absent:
         log.warning("no download has the columns %s", ", ".join(absent))
     return extract
+
+
+def read_register(spark: SparkSession, table_path: str) -> DataFrame:
+    """A stored register with ``record_no``. One that lacks it is numbered in its stored order."""
+    register = spark.read.parquet(table_path)
+    if "record_no" in register.columns:
+        return register
+    placed = register.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    numbered = with_sequence(placed, [], ["_file", "_row"])
+    return numbered.selectExpr("place AS record_no", *REGISTER_COLUMNS)

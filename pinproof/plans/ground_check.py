@@ -2,14 +2,15 @@
 
 The four stages write below the output folder::
 
-    extract/<slot>/clean.parquet          workbooks/<slot>/regencies/
-    flag/<slot>/flagged.parquet           geojson/<slot>/anomali_titik.geojson
-    ledger.json                           published.json
-
-Each stage has two slots and overwrites the one that is not published, so readers keep a complete
-set of outputs whatever happens to a run. The ledger records every finished stage with a
-fingerprint of its inputs, and a later attempt skips the stages whose inputs have not changed.
-``published.json`` names the current outputs and is replaced only after all four stages are done.
+    attempt-<n>/clean.parquet             attempt-<n>/regencies/
+    attempt-<n>/flagged.parquet           attempt-<n>/anomali_titik.geojson
+    attempt-<n>/map.parquet               ledger/, published/
+
+Every attempt writes into a folder of its own, so nothing that a stopped or earlier attempt left
+behind can mix with its outputs, and readers keep a complete set whatever happens to a run. The
+ledger records every finished stage with a fingerprint of its inputs, and a later attempt skips the
+stages whose inputs have not changed. The highest-numbered record in ``published`` names the current
+outputs, and is added only after all four stages are done. No file is ever written twice.
 """
 
 import hashlib
@@ -17,14 +18,15 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pinproof.analysis.flags import flag_register
 from pinproof.operators.containment import BoundaryMap, with_polygons
 from pinproof.plans.exports import POINTS_FILE, export_points, export_workbooks
-from pinproof.plans.extract import extract_downloads
+from pinproof.plans.extract import extract_downloads, read_register
 from pinproof.sources.downloads import DOWNLOAD_SUFFIX, REGISTER_SCHEMA
-from pinproof.sources.geojson import read_boundaries
+from pinproof.sources.folders import list_documents
+from pinproof.sources.geojson import read_boundaries, with_feature_no
 from pinproof.storage import files
 from pinproof.storage.scratch import store
 from pinproof.vocabulary import FLAG
@@ -38,7 +40,8 @@ STAGE_OUTPUTS = {
     "workbooks": "regencies",
     "geojson": POINTS_FILE,
 }
-_LEDGER, _PUBLISHED = "ledger.json", "published.json"
+_MAP = "map.parquet"
+_LEDGER, _PUBLISHED = "ledger", "published"
 
 
 @dataclass(frozen=True)
@@ -66,7 +69,7 @@ def run_ground_check(
     """Run or resume the check, and return the published stages by name.
 
     The first stage that fails stops the run with its error. ``on_progress`` gets a stage name and
-    a message as outputs appear, and can cancel the run by raising.
+    a message before the stage is recorded as finished, and can cancel the run by raising.
     """
     attempt = _Attempt(spark, output_folder, on_progress)
 
@@ -77,19 +80,13 @@ def run_ground_check(
 
     def flag(path: str) -> int:
         register = spark.read.schema(REGISTER_SCHEMA).parquet(clean.path)
-        shapes = with_polygons(read_boundaries(spark, map_folder).select("geometry"))
+        features = store(read_boundaries(spark, map_folder), _map_path(path)).table
+        shapes = with_polygons(features.select("geometry"))
         return store(flag_register(register, BoundaryMap.prepare(shapes), strict), path).rows
 
     flagged = attempt.run("flag", (clean, _listing(spark, map_folder), strict), flag)
     table = spark.read.schema(FLAGGED_SCHEMA).parquet(flagged.path)
-
-    def workbooks(path: str) -> int:
-        written = export_workbooks(
-            table, path, on_file=lambda book: on_progress("workbooks", book.file_name)
-        )
-        return sum(book.rows for book in written)
-
-    attempt.run("workbooks", flagged, workbooks)
+    attempt.run("workbooks", flagged, lambda path: export_workbooks(table, path).rows)
     attempt.run("geojson", flagged, lambda path: export_points(table, path))
     return attempt.publish()
 
@@ -99,16 +96,46 @@ def published_stages(spark: SparkSession, output_folder: str) -> dict[str, Finis
     return _read_record(f"{files.qualified(spark, output_folder)}/{_PUBLISHED}")[1]
 
 
+class NothingPublished(FileNotFoundError):
+    """No run has succeeded in an output folder."""
+
+
+@dataclass(frozen=True)
+class PublishedRun:
+    """The stored outputs of the last run that succeeded."""
+
+    flagged: DataFrame
+    # The map that the run read, as ``read_boundaries`` gives it.
+    features: DataFrame
+    clean_path: str
+    points_path: str
+
+    @classmethod
+    def open(cls, spark: SparkSession, output_folder: str) -> "PublishedRun":
+        paths = {name: stage.path for name, stage in published_stages(spark, output_folder).items()}
+        if not paths:
+            raise NothingPublished(f"no run has been published in {output_folder}")
+        flagged = spark.read.schema(FLAGGED_SCHEMA).parquet(paths["flag"])
+        features = spark.read.parquet(_map_path(paths["flag"]))
+        return cls(flagged, features, paths["extract"], paths["geojson"])
+
+    def register(self) -> DataFrame:
+        """The clean table with the ``record_no`` that analyses need."""
+        return store(read_register(self.flagged.sparkSession, self.clean_path)).table
+
+    def boundaries(self) -> BoundaryMap:
+        """The stored map, numbered and ready for joins."""
+        return BoundaryMap.prepare(with_polygons(with_feature_no(self.features)))
+
+
 class _Attempt:
     """One pass over the stages, and its entries in the ledger."""
 
     def __init__(self, spark: SparkSession, folder: str, on_progress: Callable[[str, str], None]):
         self._folder = files.qualified(spark, folder)
         self._on_progress = on_progress
-        self._published = published_stages(spark, self._folder)
         earlier_attempts, self._finished = _read_record(f"{self._folder}/{_LEDGER}")
         self._number = earlier_attempts + 1
-        files.make_folder(self._folder)
         self._save(_LEDGER)
 
     def run(self, stage: str, inputs: object, work: Callable[[str], int]) -> FinishedStage:
@@ -119,12 +146,7 @@ class _Attempt:
             self._on_progress(stage, f"kept from attempt {earlier.attempt}")
             return earlier
 
-        # The slot is about to be overwritten, so the ledger must stop vouching for it first.
-        self._finished.pop(stage, None)
-        self._save(_LEDGER)
-        slots = (f"{self._folder}/{stage}/{slot}/{STAGE_OUTPUTS[stage]}" for slot in "ab")
-        in_use = {published.path for published in self._published.values()}
-        path = next(slot for slot in slots if slot not in in_use)
+        path = f"{self._folder}/attempt-{self._number}/{STAGE_OUTPUTS[stage]}"
         rows = work(path)
         self._on_progress(stage, f"{rows} rows")
         self._finished[stage] = FinishedStage(self._number, fingerprint, path, rows)
@@ -138,16 +160,21 @@ class _Attempt:
 
     def _save(self, name: str) -> None:
         stages = {stage: asdict(finished) for stage, finished in self._finished.items()}
-        files.write_json(f"{self._folder}/{name}", {"attempt": self._number, "stages": stages})
+        records = files.NumberedRecords(f"{self._folder}/{name}")
+        records.add(len(records), {"attempt": self._number, "stages": stages})
 
 
-def _read_record(path: str) -> tuple[int, dict[str, FinishedStage]]:
-    if not files.exists(path):
+def _read_record(folder: str) -> tuple[int, dict[str, FinishedStage]]:
+    records = files.NumberedRecords(folder)
+    if not (count := len(records)):
         return 0, {}
-    record = files.read_json(path)
+    record = records[count - 1]
     return record["attempt"], {name: FinishedStage(**s) for name, s in record["stages"].items()}
 
 
-def _listing(spark: SparkSession, folder: str, suffix: str = "") -> list[tuple[str, int, int]]:
-    entries = files.list_files(files.qualified(spark, folder))
-    return [(e.path, e.size, e.mtime_ns) for e in entries if e.base_name.endswith(suffix)]
+def _map_path(flagged_path: str) -> str:
+    return f"{flagged_path.rpartition('/')[0]}/{_MAP}"
+
+
+def _listing(spark: SparkSession, folder: str, suffix: str = "") -> list[dict]:
+    return list_documents(files.qualified(spark, folder), suffix).to_pylist()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pinproof.functions.text import export_file_name, industry_code, sanitized_label
 from pinproof.operators.relational import join_lookup
 from pinproof.session import CASE_SENSITIVE, session_settings
-from pinproof.sinks.workbooks import SHEET_ROWS, Workbook, write_workbooks
+from pinproof.sinks.workbooks import SHEET_ROWS, Workbooks, write_workbooks
 from pinproof.sources.listings import Listings, read_listings
 from pinproof.storage.scratch import checkpoint, store
 
@@ -27,7 +27,7 @@ class Split:
 
     file_sizes: DataFrame
     regencies: DataFrame
-    workbooks: list[Workbook]
+    workbooks: Workbooks
     files: int
     records: int
     coded_records: int
@@ -93,7 +93,7 @@ def split_register(
         regencies,
         workbooks,
         files=listings.files,
-        records=sum(book.rows for book in workbooks),
+        records=workbooks.rows,
         coded_records=totals.get["coded"],
     )
     log.info(
@@ -101,7 +101,7 @@ def split_register(
         split.records,
         split.files,
         split.coded_records,
-        len(workbooks),
+        workbooks.files,
     )
     return split
 

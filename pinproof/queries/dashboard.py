@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinproof.analysis import dashboard
 from pinproof.analysis.flags import mappable, only_anomalies
+from pinproof.plans.dashboard_view import explore_published
+from pinproof.plans.ground_check import run_ground_check
 from pinproof.queries.dataset import Dataset
 from pinproof.queries.validation import export_anomaly_geojson
 from pinproof.storage import scratch
-from pinproof.vocabulary import AREA_NAMES
+from pinproof.vocabulary import AREA_NAMES, FLAG
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,26 @@ def anomaly_map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.markers(mappable(only_anomalies(data.stored_flagged())), data.selections())
 
 
+def explore_ground_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole check on the raw files, and list the analysts' panels from what it stored."""
+    data, output = Dataset(spark, data_dir), scratch.new_folder(spark)
+    with data.briefly_unpacked("register_files", "boundary_files") as inputs:
+        run_ground_check(spark, *inputs, output)
+    view = explore_published(spark, output, data.selections())
+    recap, markers, boundaries = (
+        rows.selectExpr("*", f"'{panel}' AS panel")
+        for rows, panel in zip(view, ("recap", "marker", "boundary"), strict=True)
+    )
+    return (
+        recap.unionByName(markers, allowMissingColumns=True)
+        .unionByName(boundaries, allowMissingColumns=True)
+        .select(
+            *("selection_id", "panel", *AREA_NAMES, "idsbr", "nama_usaha", "latitude_gc"),
+            *("longitude_gc", "gc_username", FLAG, "idsls", "lon", "lat", "vertices"),
+        )
+    )
+
+
 def facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted choices for regency, district, village and officer."""
     return dashboard.facet_options(Dataset(spark, data_dir).anomalous_records())

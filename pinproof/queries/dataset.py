@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pinproof.analysis import flags
 from pinproof.operators.containment import BoundaryMap, with_polygons
@@ -25,6 +26,7 @@ SCHEMAS = {
     "listing_files": "file_name STRING, content STRING",
     "boundary_files": "file_name STRING, content STRING",
 }
+_NUMBERED_BY = {"register_records": "record_no", "boundary_features": "feature_no"}
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,12 @@ class Dataset:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        """A column that the files lack is null, but a query that needs a missing number fails."""
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if number := _NUMBERED_BY.get(name):
+            refusal = f"raise_error('every row of {name} needs a {number}')"
+            return rows.withColumn(number, F.expr(f"coalesce({number}, {refusal})"))
+        return rows
 
     def register(self) -> DataFrame:
         return self.table("register_records")

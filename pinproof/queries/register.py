@@ -9,6 +9,7 @@ from pinproof.analysis import register_quality
 from pinproof.analysis.flags import flag_register
 from pinproof.functions.text import industry_code
 from pinproof.plans import register_updates
+from pinproof.plans.business_frame import build_frame
 from pinproof.queries.dataset import Dataset
 from pinproof.storage import scratch
 from pinproof.storage.tables import VersionedTable
@@ -55,6 +56,16 @@ def industry_by_regency(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_quality.industry_by_regency(data.register(), data.table("industry_codes"))
 
 
+def build_business_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per real business, with its best position, its village and its industry code."""
+    data = Dataset(spark, data_dir)
+    frame = build_frame(data.register(), data.boundaries(), scratch.new_folder(spark))
+    return frame.businesses.select(
+        *("group_no", "records", "record_no", "idsbr", "nama_usaha", "kbli", "found"),
+        *("located_by", "lon", "lat", "feature_no", "iddesa"),
+    )
+
+
 def _download(data: Dataset) -> DataFrame:
     folder = data.unpacked("register_files")
     return register_updates.read_download(data.spark, folder, data.table("register_files"))
@@ -63,7 +74,7 @@ def _download(data: Dataset) -> DataFrame:
 def upsert_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored register, one record per business, after merging in the JSON download."""
     data, folder = Dataset(spark, data_dir), scratch.new_folder(spark)
-    register = VersionedTable(spark, f"{folder}/register")
+    register = VersionedTable(spark, f"{folder}/register", "idsbr")
     register.replace(register_quality.current_records(data.register()).drop("record_no"))
     rejects = VersionedTable(spark, f"{folder}/without_id")
     return register_updates.merge_download(register, _download(data), rejects)
@@ -79,7 +90,7 @@ def register_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_ground_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check columns of the stored register after applying each business's latest check."""
     data, folder = Dataset(spark, data_dir), scratch.new_folder(spark)
-    register = VersionedTable(spark, f"{folder}/register")
+    register = VersionedTable(spark, f"{folder}/register", "idsbr")
     register.replace(data.register())
     rejects = VersionedTable(spark, f"{folder}/unmatched_checks")
     updated = register_updates.apply_checks(register, data.checks(), rejects)
@@ -90,7 +101,7 @@ def refresh_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which anomalies the field checks open, resolve or leave open."""
     data = Dataset(spark, data_dir)
     register, boundaries = data.register(), data.boundaries()
-    flagged = VersionedTable(spark, scratch.new_folder(spark))
+    flagged = VersionedTable(spark, scratch.new_folder(spark), "idsbr")
     before = flagged.replace(flag_register(register, boundaries, strict=False))
     after = register_updates.refresh_flagged(flagged, register, data.checks(), boundaries)
     return register_updates.anomaly_trends(before, after)

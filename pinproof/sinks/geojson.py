@@ -1,4 +1,4 @@
-"""One GeoJSON FeatureCollection, written by many tasks."""
+"""GeoJSON written by many tasks: one FeatureCollection, or a folder with one from each task."""
 
 import shutil
 import uuid
@@ -7,6 +7,7 @@ from itertools import accumulate
 from json import dumps
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from pinproof.storage import files
 
 CRS_NAME = "urn:ogc:def:crs:OGC:1.3:CRS84"
 _SEPARATOR = ",\n"
-_CLOSING = b"\n]}\n"
+_CLOSING = "\n]}\n"
 _COPY_BUFFER = 8 << 20
 
 
@@ -25,24 +26,30 @@ def write_features(
     """Replace ``path`` with a collection of one feature per row, and return their number.
 
     ``geometry`` is GeoJSON text. Null properties are written as null, and each feature takes one
-    line. Spark writes the features as text parts, which are then joined byte for byte; readers
-    see the old file until the new one is complete. No rows give an empty collection.
+    line. No rows give an empty collection.
     """
-    spark = rows.sparkSession
+    return write_collection(_features(rows, geometry, properties), path, _opening(name))
+
+
+def write_collection(
+    features: DataFrame,
+    path: str,
+    opening: str,
+    separator: str = _SEPARATOR,
+    closing: str = _CLOSING,
+) -> int:
+    """Replace ``path`` with one document around a column of texts, and return their number.
+
+    Spark writes them as text parts, which are then joined byte for byte; readers see the old file
+    until the new one is complete.
+    """
+    spark = features.sparkSession
     path = files.qualified(spark, path)
-    crs = {"type": "name", "properties": {"name": CRS_NAME}}
-    opening = f'{{"type":"FeatureCollection","name":{dumps(name)},"crs":{dumps(crs)},"features":[\n'
-    feature = F.concat(
-        F.lit('{"type":"Feature","properties":'),
-        F.expr(f"to_json(struct({', '.join(properties)}), map('ignoreNullFields', 'false'))"),
-        F.lit(',"geometry":'),
-        F.coalesce(geometry, F.lit("null")),
-        F.lit("}"),
-    )
+    files.require_replaceable(path)
     written = Observation()
-    lines = rows.select(feature).observe(written, F.expr("count(*) AS features"))
+    lines = features.observe(written, F.expr("count(*) AS features"))
     with files.temporary_folder(path.rpartition("/")[0]) as staging:
-        lines.write.text(f"{staging}/parts", compression="none", lineSep=_SEPARATOR)
+        lines.write.text(f"{staging}/parts", compression="none", lineSep=separator)
         parts = [
             (f"{staging}/parts/{part.base_name}", part.size)
             for part in files.list_files(f"{staging}/parts")
@@ -50,19 +57,64 @@ def write_features(
         ]
         if parts:
             last, size = parts.pop()
-            parts.append((last, size - len(_SEPARATOR)))
+            parts.append((last, size - len(separator)))
         join = _join_in_parallel if files.mounted_path(staging) else _join_as_stream
-        files.move(join(spark, staging, opening.encode(), parts), path)
+        files.move(join(spark, staging, opening.encode(), parts, closing.encode()), path)
     return written.get["features"]
 
 
+def write_feature_shards(
+    rows: DataFrame, folder: str, name: str, geometry: Column, properties: Sequence[str]
+) -> int:
+    """Like ``write_features``, but every task writes its own collection into the new ``folder``.
+
+    Nothing has to be joined, which suits HDFS and object stores. The readers take such a folder.
+    """
+    folder = files.qualified(rows.sparkSession, folder)
+    if files.exists(folder) and files.list_entries(folder):
+        raise FileExistsError(f"{folder} is not empty")
+    separator = _SEPARATOR.encode()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draft, count = f"{staging}/{uuid.uuid4().hex}", 0
+        with files.open_output(draft) as target:
+            target.write(_opening(name).encode())
+            for batch in filter(len, batches):
+                features = batch["feature"].cast(pa.binary()).to_pylist()
+                target.write((separator if count else b"") + separator.join(features))
+                count += len(features)
+            target.write(_CLOSING.encode())
+        files.move(draft, f"{folder}/part-{TaskContext.get().partitionId():05}.geojson")
+        yield pa.record_batch({"features": [count]})
+
+    with files.temporary_folder(folder) as staging:
+        counts = _features(rows, geometry, properties).mapInArrow(write, "features BIGINT")
+        return counts.selectExpr("coalesce(sum(features), 0)").first()[0]
+
+
+def _opening(name: str) -> str:
+    crs = dumps({"type": "name", "properties": {"name": CRS_NAME}})
+    return f'{{"type":"FeatureCollection","name":{dumps(name)},"crs":{crs},"features":[\n'
+
+
+def _features(rows: DataFrame, geometry: Column, properties: Sequence[str]) -> DataFrame:
+    feature = F.concat(
+        F.lit('{"type":"Feature","properties":'),
+        F.expr(f"to_json(struct({', '.join(properties)}), map('ignoreNullFields', 'false'))"),
+        F.lit(',"geometry":'),
+        F.coalesce(geometry, F.lit("null")),
+        F.lit("}"),
+    )
+    return rows.select(feature.alias("feature"))
+
+
 def _copy(part: str, length: int, target: pa.NativeFile) -> None:
     with files.open_input(part) as source:
         shutil.copyfileobj(source.get_stream(0, length), target, _COPY_BUFFER)
 
 
 def _join_in_parallel(
-    spark: SparkSession, staging: str, opening: bytes, parts: list[tuple[str, int]]
+    spark: SparkSession, staging: str, opening: bytes, parts: list[tuple[str, int]], closing: bytes
 ) -> str:
     """Let each task write its parts at their own offsets of the shared file."""
     draft = files.mounted_path(f"{staging}/draft")
@@ -70,7 +122,7 @@ def _join_in_parallel(
     with open(draft, "wb") as frame:
         frame.write(opening)
         frame.seek(offsets[-1])
-        frame.write(_CLOSING)
+        frame.write(closing)
 
     def fill(batch: pa.RecordBatch) -> None:
         with open(draft, "r+b") as target:
@@ -84,7 +136,7 @@ def _join_in_parallel(
 
 
 def _join_as_stream(
-    spark: SparkSession, staging: str, opening: bytes, parts: list[tuple[str, int]]
+    spark: SparkSession, staging: str, opening: bytes, parts: list[tuple[str, int]], closing: bytes
 ) -> str:
     """HDFS and object stores allow one writer per file, so there one task copies the bytes."""
 
@@ -94,7 +146,7 @@ def _join_as_stream(
             target.write(opening)
             for part, length in parts:
                 _copy(part, length, target)
-            target.write(_CLOSING)
+            target.write(closing)
         yield pa.record_batch({"draft": [draft]})
 
     return spark.range(0, 1, numPartitions=1).mapInArrow(join, "draft STRING").first().draft

@@ -9,24 +9,27 @@ import hashlib
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pinproof.functions.sql import quoted
 from pinproof.sinks.zip_blocks import Block, ZipAssembler, deflate, inflate
 from pinproof.storage import files
+from pinproof.storage.scratch import store
 
 log = logging.getLogger(__name__)
 
 SHEET_ROWS = 1_048_576
-MANIFEST = "_manifest.json"
+SHEET_COLUMNS = 16_384
+MANIFEST = "manifest.parquet"
+MANIFEST_SCHEMA = "file_name STRING, stored_as STRING, rows BIGINT, sheets INT"
 SHEET_PART = "xl/worksheets/sheet{}.xml"
 
 # Names fixed by the Office Open XML standard (ECMA-376).
@@ -44,13 +47,16 @@ _ORDINARY_BYTES = b"\t\n" + bytes(range(0x20, 0x100))
 _LONGEST_NAME = 255
 
 
-class Workbook(NamedTuple):
-    """An entry of the manifest. ``stored_as`` differs only if no file can have ``file_name``."""
+class Workbooks(NamedTuple):
+    """What an export wrote: the stored ``manifest``, and its numbers of ``files`` and ``rows``.
 
-    file_name: str
-    stored_as: str
+    The manifest has each workbook's ``file_name``, ``rows`` and ``sheets``. Its ``stored_as``
+    differs from that name only if no file can have it.
+    """
+
+    manifest: DataFrame
+    files: int
     rows: int
-    sheets: int
 
 
 def write_workbooks(
@@ -60,29 +66,30 @@ def write_workbooks(
     columns: Sequence[str],
     headers: Sequence[str] | None = None,
     sheet_rows: int = SHEET_ROWS,
-    on_file: Callable[[Workbook], None] | None = None,
-) -> list[Workbook]:
+) -> Workbooks:
     """Write ``columns`` of each row to the workbook that ``file_name`` gives for it.
 
     Cells keep the type of their column, and text is never read as a number or a formula. Every
-    sheet starts with the headers and holds up to ``sheet_rows`` rows. Workbooks are put in place
-    once all are complete, and the manifest that lists them comes last. Other files in the
-    folder, such as workbooks of earlier runs, are left alone.
+    sheet starts with the headers and holds up to ``sheet_rows`` rows. Each task puts its own
+    workbooks in place as they are complete, and the manifest comes last. Other files in the folder
+    are left alone, so give every export that others will open a new folder.
     """
+    if len(columns) > SHEET_COLUMNS:
+        raise ValueError(f"a sheet holds {SHEET_COLUMNS} columns, not {len(columns)}")
     folder = files.qualified(rows.sparkSession, folder)
-    blocks = _compressed_blocks(rows, file_name, columns)
-    workbooks = []
+    files.require_replaceable(f"{folder}/{MANIFEST}")
+    blocks, totals = _compressed_blocks(rows, file_name, columns), Observation()
     with files.temporary_folder(folder) as staging:
-        drafts = _write_drafts(blocks, staging, headers or columns, sheet_rows)
-        for name, draft, row_count, sheets in sorted(drafts.collect()):
-            workbook = Workbook(name, _storable(name), row_count, sheets)
-            files.move(draft, f"{folder}/{workbook.stored_as}")
-            log.info("wrote %s with %d rows", name, row_count)
-            workbooks.append(workbook)
-            if on_file:
-                on_file(workbook)
-    files.write_json(f"{folder}/{MANIFEST}", [workbook._asdict() for workbook in workbooks])
-    return workbooks
+        entries = _assembled(blocks, staging, folder, headers or columns, sheet_rows).observe(
+            totals,
+            F.expr("coalesce(sum(rows), 0) AS rows"),
+            F.expr("count_if(stored_as != file_name) AS renamed"),
+        )
+        manifest = store(entries, f"{folder}/{MANIFEST}")
+    log.info("wrote %d workbooks with %d rows", manifest.rows, totals.get["rows"])
+    if renamed := totals.get["renamed"]:
+        log.warning("%d workbooks have a shortened name; see %s/%s", renamed, folder, MANIFEST)
+    return Workbooks(manifest.table, manifest.rows, totals.get["rows"])
 
 
 def _compressed_blocks(rows: DataFrame, file_name: Column, columns: Sequence[str]) -> DataFrame:
@@ -94,10 +101,10 @@ def _compressed_blocks(rows: DataFrame, file_name: Column, columns: Sequence[str
     return rendered.mapInArrow(_compress, schema)
 
 
-def _write_drafts(
-    blocks: DataFrame, staging: str, headers: Sequence[str], sheet_rows: int
+def _assembled(
+    blocks: DataFrame, staging: str, folder: str, headers: Sequence[str], sheet_rows: int
 ) -> DataFrame:
-    """One row per workbook, which its task has written into ``staging``."""
+    """One row per workbook, which its task has written in ``staging`` and moved to ``folder``."""
     titles = "".join(f"{_TEXT_START}{escape(title)}{_TEXT_END}" for title in headers)
     opening = _escaped(f'<worksheet xmlns="{_SHEETS}"><sheetData><row>{titles}</row>'.encode())
 
@@ -107,11 +114,12 @@ def _write_drafts(
         # Each attempt has its own draft, so retried and speculative tasks cannot collide.
         draft = f"{staging}/{uuid.uuid4().hex}"
         rows, sheets = _write_workbook(draft, opening, _blocks_of(batches), sheet_rows - 1)
-        entry = {"file_name": key[0].as_py(), "draft": draft, "rows": rows, "sheets": sheets}
-        yield pa.RecordBatch.from_pylist([entry])
+        name = key[0].as_py()
+        files.move(draft, f"{folder}/{_storable(name)}")
+        entry = {"file_name": [name], "stored_as": [_storable(name)], "rows": [rows]}
+        yield pa.record_batch(entry | {"sheets": pa.array([sheets], pa.int32())})
 
-    schema = "file_name STRING, draft STRING, rows BIGINT, sheets BIGINT"
-    return blocks.groupBy("file_name").applyInArrow(assemble, schema)
+    return blocks.groupBy("file_name").applyInArrow(assemble, MANIFEST_SCHEMA)
 
 
 def _cells_sql(columns: Iterable[str], data_type: str) -> str:
@@ -213,7 +221,10 @@ def _package_parts(sheets: int) -> dict[str, str]:
 
 
 def _storable(name: str) -> str:
+    """The name itself if a file can have it, or else as much of it as fits before a digest."""
     encoded = name.encode()
     if len(encoded) <= _LONGEST_NAME and not re.search(r"[\0/]", name):
         return name
-    return f"{hashlib.sha256(encoded).hexdigest()}.xlsx"
+    ending = f"~{hashlib.sha256(encoded).hexdigest()[:32]}.xlsx"
+    start = encoded[: _LONGEST_NAME - len(ending)].decode(errors="ignore")
+    return re.sub(r"[\0/]", "_", start) + ending

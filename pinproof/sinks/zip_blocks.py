@@ -11,6 +11,8 @@ from typing import BinaryIO, NamedTuple
 
 _END_OF_STREAM = b"\x03\x00"
 _LIMIT_32 = 0xFFFFFFFF
+_CRC_POLYNOMIAL = 0xEDB88320
+_X_TO_THE_EIGHTH = 1 << 23
 # Flags (sizes follow the data), method (deflate), time and date (1 January 1980).
 _ENTRY_SETTINGS = struct.pack("<4H", 0x08, 8, 0, 0x21)
 
@@ -35,8 +37,26 @@ def inflate(block: Block) -> bytes:
 
 
 def _extend_crc(crc: int, block: Block) -> int:
-    """The checksum after one more block. A CRC is linear, so zeros can stand in for its bytes."""
-    return zlib.crc32(bytes(block.size), crc ^ _LIMIT_32) ^ _LIMIT_32 ^ block.crc
+    """The checksum after one more block, without a pass over its bytes.
+
+    A CRC is a polynomial, and each further byte multiplies it by the eighth power of x. Squaring
+    reaches the block's whole factor in as many steps as its size has bits.
+    """
+    factor = _X_TO_THE_EIGHTH
+    for bit in range(block.size.bit_length()):
+        if block.size >> bit & 1:
+            crc = _times(crc, factor)
+        factor = _times(factor, factor)
+    return crc ^ block.crc
+
+
+def _times(first: int, second: int) -> int:
+    """The product of two polynomials modulo the checksum's, with x to the 0 in the highest bit."""
+    product = 0
+    for bit in reversed(range(32)):
+        product ^= second * (first >> bit & 1)
+        second = second >> 1 ^ _CRC_POLYNOMIAL * (second & 1)
+    return product
 
 
 class ZipAssembler:

@@ -17,9 +17,6 @@ from pinproof.sources.folders import read_documents
 from pinproof.storage.scratch import checkpoint
 from pinproof.vocabulary import REGISTER_COLUMNS
 
-# The widest sheet that a workbook can hold. More keys than this are data, not column names.
-MAX_COLUMNS = 16_384
-
 
 @dataclass(frozen=True)
 class Listings:
@@ -97,8 +94,6 @@ def _key_types(objects: DataFrame) -> dict[str, str]:
             """)
         )
     )
-    found = dict(census.take(MAX_COLUMNS + 1))
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the listing files have more than {MAX_COLUMNS} different keys")
+    found = dict(census.collect())
     known = [name for name in REGISTER_COLUMNS if name in found]
     return {key: found[key] for key in (*known, *sorted(found.keys() - known))}

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pinproof.sinks.workbooks import MANIFEST, SHEET_PART, Workbook
+from pinproof.sinks.workbooks import MANIFEST, MANIFEST_SCHEMA, SHEET_PART
 from pinproof.storage import files
 
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
@@ -25,25 +25,25 @@ def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     headers. A workbook cannot tell '' from null, so both come back as null.
     """
     folder = files.qualified(spark, folder)
-    workbooks = [Workbook(**entry) for entry in files.read_json(f"{folder}/{MANIFEST}")]
-    sheets = [(book, number) for book in workbooks for number in range(1, book.sheets + 1)]
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/{MANIFEST}")
+    sheets = manifest.selectExpr("file_name", "stored_as", "explode(sequence(1, sheets)) AS number")
     types = [pa.string(), pa.int32(), *[pa.string()] * len(columns)]
     names = ["file_name", "column_count", *columns]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for book, number in (sheets[i] for batch in batches for i in batch["id"].to_pylist()):
-            rows = _sheet_rows(f"{folder}/{book.stored_as}", number)
+        for sheet in (row for batch in batches for row in batch.to_pylist()):
+            rows = _sheet_rows(f"{folder}/{sheet['stored_as']}", sheet["number"])
             headers = [_cell_text(cell) for cell in next(rows)]
             wanted = [headers.index(name) for name in columns]
             values = (
-                (book.file_name, len(headers), *(_cell_text(row[i]) or None for i in wanted))
+                (sheet["file_name"], len(headers), *(_cell_text(row[i]) or None for i in wanted))
                 for row in rows
             )
             for chunk in batched(values, _ROWS_PER_BATCH):
                 yield pa.record_batch(list(map(pa.array, zip(*chunk, strict=True), types)), names)
 
     schema = from_arrow_schema(pa.schema(zip(names, types, strict=True)))
-    return spark.range(len(sheets)).mapInArrow(read, schema)
+    return sheets.repartition(spark.sparkContext.defaultParallelism).mapInArrow(read, schema)
 
 
 def _sheet_rows(path: str, number: int) -> Iterator[list[bytes]]:

@@ -54,6 +54,46 @@ def test_the_dashboard_shows_a_published_run(tmp_path):
     assert_same_rows(panels["recap"].select(["idsbr", "nmdesa"]), [("0", "-"), ("1", "-")])
 
 
+def test_analysts_explore_and_export_their_own_run(tmp_path, capsys):
+    found = {"gcs_result": 1, "latlong_status_gc": "valid", "nmkab": "A", "latitude_gc": 0.005}
+    records = [
+        found | {"idsbr": "inside", "longitude_gc": 0.005},
+        found | {"idsbr": "outside", "longitude_gc": 0.5},
+        found | {"idsbr": "nowhere"},
+        found | {"idsbr": "other", "longitude_gc": 0.5, "nmkab": "B"},
+    ]
+    land = polygon(box(0, 0, 0.01, 0.01))
+    features = [{"idsls": "1", "nmkab": "A", "geometry": land}, {"idsls": "2", "nmkab": "B"}]
+    downloads = write_files(tmp_path / "in", {"a.json": json.dumps(records)})
+    boundaries = write_files(tmp_path / "map", {"_m.geojson": collection(features)})
+    run = str(tmp_path / "out")
+    cli.main(["ground-check", downloads, boundaries, run])
+
+    cli.main(["dashboard", run, "--analyst", "--regency", "A", "--output", str(tmp_path / "view")])
+    panels = {path.stem: pq.read_table(path) for path in (tmp_path / "view").iterdir()}
+    assert_same_rows(panels["anomalies"].select(["idsbr"]), [("outside",), ("nowhere",)])
+    assert_same_rows(panels["markers"].select(["idsbr", "lon", "lat"]), [("outside", 0.5, 0.005)])
+    [geometry] = panels["boundaries"]["geometry"].to_pylist()
+    assert json.loads(geometry) == json.loads(land)
+
+    for product in ("tiles", "villages", "simplified", "resolved", "point-shards", "businesses"):
+        cli.main(["export", product, run, str(tmp_path / product)])
+        assert any((tmp_path / product).iterdir())
+    businesses = pq.read_table(tmp_path / "businesses" / "businesses.parquet")
+    # Two lost decimal places put both positions at 0.5 on the map.
+    located_by = ["check", "repair", "none", "repair"]
+    assert_same_rows(businesses.select(["record_no", "located_by"]), enumerate(located_by, 1))
+
+    clean = tmp_path / "out" / "attempt-1" / "clean.parquet"
+    assert len(pq.read_table(clean).columns) == 33
+    (inbox := tmp_path / "inbox").mkdir()
+    check = {"check_id": 1, "idsbr": "other", "gcs_result": "1"}
+    pq.write_table(arrow_table("ground_checks", [check]), inbox / "checks.parquet")
+    options = ["--map", boundaries, "--register", str(clean), "--partitions", "2"]
+    cli.main(["watch", "open-anomalies", str(inbox), str(tmp_path / "live"), *options])
+    assert "|B|1|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_watching_downloads_goes_on_where_it_stopped(tmp_path):
     for name in ("a.json", "b.json"):
         inbox = write_files(tmp_path / "in", {name: RECORD})

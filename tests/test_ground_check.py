@@ -7,9 +7,9 @@ import pytest
 
 from pinproof.analysis.flags import UnreadableCoordinates
 from pinproof.plans.ground_check import published_stages, run_ground_check
-from pinproof.queries import maps, validation, validation_sql
+from pinproof.queries import dashboard, maps, validation, validation_sql
 from pinproof.sources.workbooks import read_workbooks
-from pinproof.vocabulary import AREA_NAMES, FLAG
+from pinproof.vocabulary import AREA_NAMES, FACETS, FLAG
 from tests import brute_force
 from tests.builders import box, collection, polygon, read_rows, write_files, write_tables
 from tests.compare import assert_same_rows, query_table, rows_of
@@ -28,13 +28,45 @@ def revised_features(data_dir):
     ]
 
 
-def test_a_whole_and_a_resumed_run_agree_with_sql(spark, any_dir, tmp_path):
-    records = brute_force.download_records(read_rows(any_dir, "register_files"))
-    parsed = write_tables(
-        tmp_path,
+def parsed_files(data_dir, folder):
+    """A data folder whose register and map are those of the raw files."""
+    records = brute_force.download_records(read_rows(data_dir, "register_files"))
+    return write_tables(
+        folder,
         register_records=[record | {"record_no": number} for number, record in enumerate(records)],
-        boundary_features=revised_features(any_dir),
+        boundary_features=revised_features(data_dir),
+    )
+
+
+def test_the_panels_of_a_stored_run_equal_plain_filters(spark, any_dir, tmp_path):
+    parsed = parsed_files(any_dir, tmp_path)
+    features = [
+        row | {"vertices": sum(map(len, sum(brute_force.polygons_of(row["geometry"]), [])))}
+        for row in revised_features(any_dir)
+    ]
+    anomalies, points = (
+        query_table(parsed, sql).to_pylist()
+        for sql in (validation_sql.ANOMALIES, validation_sql.PUBLISHED_POINTS)
+    )
+    panels = {
+        "recap": (anomalies, ("nmkab", "gc_username")),
+        "marker": (points, FACETS),
+        "boundary": (features, AREA_NAMES),
+    }
+    result = dashboard.explore_ground_check_run(spark, any_dir)
+    expected = (
+        [choice["selection_id"], panel, *map(item.get, result.columns[2:])]
+        for choice in read_rows(any_dir, "dashboard_selections")
+        for panel, (items, facets) in panels.items()
+        for item in items
+        if all(choice[facet] in (None, item[facet]) for facet in facets)
     )
+    assert_same_rows(result, expected)
+
+
+def test_a_whole_and_a_resumed_run_agree_with_sql(spark, any_dir, tmp_path):
+    parsed = parsed_files(any_dir, tmp_path)
+    records = read_rows(parsed, "register_records")
     counts = [
         Counter(rows_of(query_table(parsed, sql).select(["kdkab", FLAG])))
         for sql in (
@@ -89,6 +121,11 @@ def test_runs_publish_only_when_complete_and_reuse_only_unchanged_stages(spark,
             for row in read_workbooks(spark, stages["workbooks"].path, ["idsbr"]).collect()
         )
         assert in_workbooks == sorted(point["properties"]["idsbr"] for point in points)
+        folder = Path(stages["workbooks"].path.removeprefix("file:"))
+        assert {path.name for path in folder.iterdir()} == {
+            "manifest.parquet",
+            *(f"data_anomali_18{regency}.xlsx" for regency in in_workbooks),
+        }
         return in_workbooks
 
     def cancel_in(cancelled):
@@ -118,6 +155,12 @@ def test_runs_publish_only_when_complete_and_reuse_only_unchanged_stages(spark,
     assert exported() == ["2"]
     assert run(strict=False) == [6, 7, 7, 7] and exported() == []
 
+    write_files(tmp_path / "downloads", {"a.json": download(9, 9)})
+    with pytest.raises(InterruptedError):
+        run(on_progress=cancel_in("workbooks"))
+    write_files(tmp_path / "downloads", {"a.json": download(1, 9)})
+    assert run() == [9, 9, 9, 9] and exported() == ["1"]
+
 
 def test_boundary_edition_changes(spark, any_dir):
     def edition(features):

@@ -76,7 +76,7 @@ def test_columns_keep_their_order_types_and_leading_zeros(spark, tmp_path):
     }
     folder = write_files(tmp_path / "in", contents)
     split = split_register(spark, folder, str(tmp_path / "out"))
-    assert (split.files, split.records, split.coded_records, len(split.workbooks)) == (3, 2, 1, 2)
+    assert (split.files, split.records, split.coded_records, split.workbooks.files) == (3, 2, 1, 2)
     assert_same_rows(split.file_sizes, [("a.json", 1), ("b.json", 1), ("c.json", 0)])
     [rows] = sheets_of(tmp_path / "out" / "SBR_04_UNKNOWN.xlsx")
     assert [["".join(cell.itertext()) for cell in row] for row in rows] == [

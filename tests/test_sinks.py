@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pinproof.functions.geometry import point_json
 from pinproof.sinks import geojson, regency_store
 from pinproof.sinks.workbooks import write_workbooks
-from pinproof.sinks.zip_blocks import ZipAssembler, deflate
+from pinproof.sinks.zip_blocks import Block, ZipAssembler, deflate
 from pinproof.sources.geojson import read_points
 from pinproof.sources.workbooks import read_workbooks
 from tests.builders import collection, frame
@@ -54,14 +54,17 @@ def sheets_of(path):
 def test_workbook_text_comes_back_unchanged(spark, tmp_path):
     rows = [(name, text, None) for name in ("a.xlsx", "b: é.xlsx", "c" * 300) for text in TEXTS]
     table = frame(spark, "book STRING, text STRING, blank STRING", rows)
-    written = write_workbooks(table, str(tmp_path), F.col("book"), ["blank", "text"])
+    export = write_workbooks(table, str(tmp_path), F.col("book"), ["blank", "text"])
+    written = export.manifest.collect()
+    assert (export.files, export.rows) == (3, len(rows))
+    assert all(book.stored_as[:200] == book.file_name[:200] for book in written)
     assert [(book.rows, book.sheets) for book in written] == [(len(TEXTS), 1)] * 3
     assert_same_rows(
         read_workbooks(spark, str(tmp_path), ["text", "blank"]).drop("column_count"), rows
     )
     assert (
         {path.name for path in tmp_path.iterdir()} == {book.stored_as for book in written}
-        | {"_manifest.json"}
+        | {"manifest.parquet"}
     )
 
 
@@ -95,6 +98,26 @@ def test_an_archive_entry_may_exceed_four_gigabytes():
         assert written.read("small") == b"onetwo"
 
 
+def test_checksums_combine_without_a_pass_over_the_data():
+    def checksum(*sizes):
+        archive = ZipAssembler(stream := io.BytesIO())
+        archive.add("entry", [deflate(b"start"), *(Block(b"", size, 0) for size in sizes)])
+        archive.finish()
+        return zipfile.ZipFile(stream).getinfo("entry").CRC
+
+    # Made-up blocks that claim more bytes than any machine could pass over.
+    assert checksum(10**18) == checksum(10**18 - 7, 7) != checksum(10**18 + 1)
+
+
+@pytest.mark.parametrize("count", [0, len(TEXTS)])
+def test_every_task_can_write_a_collection_of_its_own(spark, tmp_path, count):
+    rows = [(text, 0.1 * number, 1.0) for number, text in enumerate(TEXTS)][:count]
+    table = frame(spark, "text STRING, lon DOUBLE, lat DOUBLE", rows).repartition(3)
+    assert geojson.write_feature_shards(table, str(tmp_path), "p", point_json(), ["text"]) == count
+    assert_same_rows(read_points(spark, str(tmp_path), ["text"]), rows)
+    assert not count or len(list(tmp_path.iterdir())) == 3
+
+
 @pytest.mark.parametrize("count", [0, 1, len(TEXTS) + 2])
 @pytest.mark.parametrize("single_writer", [False, True])
 def test_geojson_is_one_valid_document(spark, tmp_path, monkeypatch, count, single_writer):
