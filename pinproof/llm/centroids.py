@@ -35,7 +35,7 @@ class CentroidGraph(NamedTuple):
         return cls(points, np.concatenate(links).astype(np.int32))
 
     def nearest(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each vector, the centroids that a best-first search ends with, and their distances."""
+        """For each vector, the centroids that a best-first search finds, and their distances."""
         found = [self._search(vectors[step], beam) for step in _steps(len(vectors))]
         return tuple(np.concatenate(parts) for parts in zip(*found))
 

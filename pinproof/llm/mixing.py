@@ -124,8 +124,8 @@ def plan_mix(
     weighted = weigh(totals).selectExpr("source", "source_size", "greatest(weight, 0D) AS weight")
     targets = store(_with_targets(store(weighted).table, budget, max_epochs))
     documents = join_lookup(sizes, broadcast_if_small(targets), ["source"])
-    slots = _ranked_slots(targets.table, block_words)
-    schedule = join_lookup(_pieces(documents, block_words, seed), slots, ["source", "block"], "inner")
+    pieces, slots = _pieces(documents, block_words, seed), _ranked_slots(targets.table, block_words)
+    schedule = join_lookup(pieces, slots, ["source", "block"], "inner")
     return Mix(documents.drop("quota"), schedule.drop("block"))
 
 

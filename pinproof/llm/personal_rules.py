@@ -20,9 +20,9 @@ GIVEN_NAMES = """
 """.split()
 FAMILY_NAMES = """
     anderson becker bernard brown chen davis dubois dupont durand fernández fischer garcia garcía
-    gonzález hernández hoffmann johnson jones khan kim kumar lee lefebvre lópez martin martínez meyer
-    miller moreau müller nguyen patel pérez rodríguez santoso schmidt schneider silva singh smith
-    sánchez taylor wagner wang weber williams wilson zhang
+    gonzález hernández hoffmann johnson jones khan kim kumar lee lefebvre lópez martin martínez
+    meyer miller moreau müller nguyen patel pérez rodríguez santoso schmidt schneider silva singh
+    smith sánchez taylor wagner wang weber williams wilson zhang
 """.split()
 IMPERSONAL_WORDS = """
     admin agency airport association avenue bank center centre church city college commons company
@@ -139,19 +139,21 @@ KINDS = (
     ),
     Kind(
         "birthday",
-        r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![0-9])",
+        r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})"
+        r"(?![0-9])",
         needs=_DIGIT,
         cues="born|birth|birthday|dob|geboren|naissance|nacimiento",
     ),
     Kind(
         "address",
-        rf"(?<![0-9])[0-9]{{1,5}}(?: {_PROPER}){{1,3}} (?:Street|Road|Avenue|Lane|Drive)(?!\p{{L}})",
+        rf"(?<![0-9])[0-9]{{1,5}}(?: {_PROPER}){{1,3}} (?:Street|Road|Avenue|Lane|Drive)\b",
         needs=_DIGIT,
         cues="address|lives?|living|resides?|home|ship to",
     ),
     Kind(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:Mrs?|Ms|Dr|Dear|Herr|Frau) ){_PROPER}(?: {_PROPER}){{1,2}}",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:Mrs?|Ms|Dr|Dear|Herr|Frau) )"
+        rf"{_PROPER}(?: {_PROPER}){{1,2}}",
         needs="",
         cues="mrs?|ms|dr|dear|herr|frau|madame|monsieur|señora?|name|signed|patient",
     ),

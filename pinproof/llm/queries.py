@@ -96,7 +96,7 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten nearest vectors to every hundredth one, and the ``recall`` measured for the search."""
+    """The ten nearest vectors to every hundredth one, with the measured ``recall``."""
     embeddings = read_table(spark, data_dir, "embeddings")
     queries = embeddings.filter("vec_id % 100 = 0")
     index = posting_lists.build_index(embeddings)

@@ -23,7 +23,7 @@ THRESHOLD = 0.7
 _UNSPACED = r"\u0E00-\u0E7F\u3040-\u9FFF"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 _HALVES = (0, 1)
-# Ratios are compressed beyond this many nats per word, so that very short texts do not set the curve.
+# Ratios are compressed beyond this many nats per word, so that short texts do not set the curve.
 _RATIO_SCALE = 0.01
 _CURVE_RIDGE = 0.1
 

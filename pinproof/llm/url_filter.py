@@ -2,8 +2,8 @@
 
 Rules settle the addresses that they cover, and make seeds of those hosts. Trust flows from the
 trusted seeds along links, as personalised PageRank (Gyongyi et al., VLDB 2004). Distrust flows from
-the blocked seeds against the links, to the hosts that point at them (Krishnan and Raj, AIRWeb 2006).
-An address that no rule covers is blocked if its host's distrust outweighs its trust.
+the blocked seeds against the links, to the hosts that point at them (Krishnan and Raj, AIRWeb
+2006). An address that no rule covers is blocked if its host's distrust outweighs its trust.
 
 Everything is joins and aggregations. The pages are reduced to edges between hosts before anything
 is shuffled, and each pass of the propagation is written to the shared folder.

@@ -23,7 +23,7 @@ Slots = dict[Term, Term]
 
 
 def page_wrapper(page: Term) -> tuple[Term, Slots]:
-    """The wrapper of one page, and for each of the page's text blocks the slot that stands for it."""
+    """The wrapper of one page, and for each of its text blocks the slot that stands for it."""
     merged_into: Slots = {}
 
     def fold(term: Term) -> Term:

@@ -42,7 +42,7 @@ def test_held_out_texts_are_identified(spark):
 
     mostly_later = f"{writers['ab'].text(5_000)} {writers['ba'].text(50_000).upper()}"
     held_out = [*rows[90:], (mostly_later, "ba"), (None, "und"), ("", "und"), ("1 + 2 😀", "und")]
-    guesses = table(spark, held_out, LABELLED).select("lang", identify_language(F.col("text"), model))
-    for lang, guess in guesses.collect():
+    texts = table(spark, held_out, LABELLED)
+    for lang, guess in texts.select("lang", identify_language(F.col("text"), model)).collect():
         assert guess.lang == lang
         assert guess.score == 0 if lang == "und" else 0.5 < guess.score <= 1

@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 from functools import reduce
+from itertools import batched
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,8 @@ from tests.llm.corpus import Writer, bag, table
 PAGES = "page_id BIGINT, url STRING, html STRING"
 # Site layouts that are made up for the test. Only the first says in its markup what is what.
 LAYOUTS = {
-    "marked": """<title>{title}</title><script>var a = "</p>";</script><header><h1>Site</h1></header>
+    "marked": """<title>{title}</title><script>var a = "</p>";</script>
+        <header><h1>Site</h1></header>
         <nav><a href=/>{noise}</a></nav><form><main><article><header><h1>{title}</h1></header>
         {paragraphs}<div class="ad-slot">{noise}</div><div>Thanks for reading</div></article>
         <section id="comments"><article><p>{noise} {noise}</p></article></section></main></form>
@@ -36,7 +38,7 @@ def site(layout: str, count: int) -> list[tuple[str, str]]:
     """Pages with their main texts. The first article is shorter than the noise around it."""
     writer, pages = Writer(), []
     for number in range(count):
-        blocks = [writer.text(4), *(writer.text(60 if number else 2) for _ in range(1 + number % 4))]
+        blocks = list(map(writer.text, [4, *[60 if number else 2] * (1 + number % 4)]))
         paragraphs = "".join(f"<p>{block}" for block in blocks[1:])
         page = LAYOUTS[layout].format(title=blocks[0], paragraphs=paragraphs, noise=writer.text(12))
         pages.append((page, "\n".join(blocks)))
@@ -66,7 +68,8 @@ def test_a_wrapper_accepts_every_page_that_it_was_inferred_from(pages):
 
 def test_a_wrapper_stays_small_on_a_host_without_a_template():
     writer = Writer()
-    pages = ["".join(f"<div class='{writer.text(3)}'>x</div>" for _ in range(40)) for _ in range(60)]
+    blocks = (f"<div class='{writer.text(3)}'>x</div>" for _ in range(2400))
+    pages = list(map("".join, batched(blocks, 40)))
     wrapper = wrappers.pruned(wrapper_of(*pages))
     assert wrappers.expression(wrapper).count("<div") < 1000
     assert read_page(pages[0], wrapper) == "\n".join("x" * 40)
@@ -75,14 +78,15 @@ def test_a_wrapper_stays_small_on_a_host_without_a_template():
 @pytest.mark.parametrize(
     "page, text",
     [
-        ("<P>a &amp;amp;\n <B>b</B>c &#x1F600;&nbsp;<br>1 < 2<p title='>'> d", "a &amp; bc 😀\n1 < 2\nd"),
+        ("<P>a &amp;amp;\n <B>b</B>c &#x1F600;&nbsp;", "a &amp; bc 😀"),
+        ("<p>a<br>1 < 2<p title='>'> d", "a\n1 < 2\nd"),
         ("<article><p>kept</p><p hidden>no</p><style>p{}</style><p>cut <a hr", "kept\ncut"),
         ("<div>" * 5000 + "deep" + "</span></div>" * 9000, "deep"),
         ("<p>a<h2>b</h2><ul><li>c</ul><p>d<p>e" * 3000, "\n".join("abcde" * 3000)),
         ("start" + "<a " * 50_000, "start"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=["references", "broken", "deep", "long", "unclosed", "no article"],
+    ids=["references", "brackets", "broken", "deep", "long", "unclosed", "no article"],
 )
 def test_single_pages(page, text):
     assert read_page(page, wrapper_of(page)) == read_page(page, None) == text
@@ -92,8 +96,8 @@ def test_single_pages(page, text):
 def test_articles_are_extracted_from_every_layout(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(main_text, "BROADCAST_BYTES", broadcast_bytes)
     cases = [(f"http://{name}.example/", *page) for name in LAYOUTS for page in site(name, 12)]
-    cases += [("http://copies.example/", "<div><p>The only article</p></div>", "The only article")] * 6
-    cases += [(None, "<p>no address", "no address"), ("http://plain.example", None, ""), ("", "", "")]
+    cases += [("http://copies.example/", "<div><p>One article</p></div>", "One article")] * 6
+    cases += [(None, "<p>no url", "no url"), ("http://plain.example", None, ""), ("", "", "")]
     rows = [(number or None, *case) for number, case in enumerate(cases)]
     rows.append(rows[1])
     assert bag(extract_main_text(table(spark, rows, PAGES))) == Counter(

@@ -34,7 +34,7 @@ def rows():
     writer = Writer()
     sources = ["hot"] * 120 + ["B"] * 30 + ["a"] * 11 + ["é"] * 2 + [None] * 25 + [""] * 9
     rows = [(n, writer.text(writer.random.randint(1, 40)), s) for n, s in enumerate(sources)]
-    odd = [(None, "no\tid", "a"), (900, None, "a"), (901, " ", "void"), (902, writer.text(900), "B")]
+    odd = [(None, "no\tid", "a"), (900, None, "a"), (901, " ", "0"), (902, writer.text(900), "B")]
     return [*rows, *odd, rows[-1], rows[-1]]
 
 

@@ -15,7 +15,8 @@ from tests.llm.corpus import Writer, documents, with_odd_rows
 
 # Every person, address and number in this file is made up for the test.
 FRAGMENTS = [
-    *("ann@example.org", "@", "a.b", "_x", "+", ".", "-", " ", "(", ")", "😀", "\n", "1", "255", "256"),
+    *("ann@example.org", "@", "a.b", "_x", "+", ".", "-", " ", "(", ")", "😀", "\n"),
+    *("1", "255", "256"),
     *("10.0.0.1", "0001.2.3.0255", "4111 1111 1111 1111", "4111111111111112", "+1 (555) 555-0100"),
 ]
 MASKED = {

@@ -51,8 +51,8 @@ def test_tables_without_rows_give_no_rows(spark, tiny_dir, tmp_path, report):
 @pytest.mark.parametrize(
     "report, plain_spans, kinds",
     [
-        (queries.secret_scan, test_credentials.base_spans, ["assign", "access", "hex"]),
-        (queries.personal_data_scan, test_personal_data.base_spans, ["email", "ip", "card", "phone"]),
+        (queries.secret_scan, test_credentials.base_spans, "assign access hex"),
+        (queries.personal_data_scan, test_personal_data.base_spans, "email ip card phone"),
     ],
 )
 def test_span_reports_equal_a_plain_scan(spark, data_dir, report, plain_spans, kinds):
@@ -61,7 +61,7 @@ def test_span_reports_equal_a_plain_scan(spark, data_dir, report, plain_spans, k
     for doc_id, *counts, digest, listed in found:
         spans = sorted(plain_spans(texts[doc_id]), key=lambda span: (span[0], kinds.index(span[2])))
         entries = [f"{kind}:{start}:{end}" for start, end, kind in spans]
-        assert counts == [sum(span[2] == kind for span in spans) for kind in kinds]
+        assert counts == [sum(span[2] == kind for span in spans) for kind in kinds.split()]
         assert digest == sha256(entries) and set(entries) <= set(listed.split(","))
 
 
@@ -97,7 +97,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts = {n: written(writer, 120, toxic=n < 30) for n in range(120)}
     texts |= {200: texts[50].upper(), 201: f"{PASSAGE} {writer.text(40)}", 203: None, 204: ""}
     texts |= {202: f"{writer.text(90)} ann@example.org", None: writer.text(20_000)}
-    rows = [(n, text, None, "ab"[n % 2] if n else None, len(text or "")) for n, text in texts.items()]
+    rows = [
+        (n, text, None, "ab"[n % 2] if n else None, len(text or "")) for n, text in texts.items()
+    ]
     labels = {"doc_id": range(120), "toxic": [int(n < 30) for n in range(120)]}
     pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [PASSAGE]}), tmp_path / "benchmark.parquet")

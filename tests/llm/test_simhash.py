@@ -35,8 +35,8 @@ def groups(nodes, pairs) -> dict:
 
 
 def close_groups(prints, distance: int) -> dict:
-    pairs = combinations(prints, 2)
-    return groups(prints, ((a, b) for a, b in pairs if ((a ^ b) & UNSIGNED).bit_count() <= distance))
+    gaps = {(a, b): ((a ^ b) & UNSIGNED).bit_count() for a, b in combinations(prints, 2)}
+    return groups(prints, (pair for pair, gap in gaps.items() if gap <= distance))
 
 
 @pytest.fixture(scope="module")

@@ -60,8 +60,8 @@ def test_unlabelled_documents_are_told_apart(learned):
 
 def test_whole_texts_are_scored_and_wordless_ones_get_zero(spark, learned):
     writer = Writer(seed=1)
-    opening = writer.text(50_000)
-    texts = [opening, f"{opening} {written(writer, 150_000, True).upper()}", "unseen", "?!", "", None]
+    opening, rant = writer.text(50_000), written(writer, 150_000, toxic=True).upper()
+    texts = [opening, f"{opening} {rant}", "unseen", "?!", "", None]
     scored = documents(spark, enumerate(texts)).select(
         "doc_id", toxicity_score(F.col("text"), learned[1])
     )

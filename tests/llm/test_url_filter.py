@@ -44,7 +44,8 @@ def test_propagation_equals_matrix_powers(spark):
     starts = np.eye(30)[0] + np.eye(30)[4] / 2, np.eye(30)[7]
     for scores, arcs, start in zip(found, (linked, linked.T), starts):
         step = 0.85 * arcs / np.maximum(arcs.sum(axis=1, keepdims=True), 1)
-        assert scores == pytest.approx(sum(start @ np.linalg.matrix_power(step, n) for n in range(6)))
+        waves = (start @ np.linalg.matrix_power(step, n) for n in range(6))
+        assert scores == pytest.approx(sum(waves))
 
 
 def test_hosts_that_point_at_blocked_ones_are_blocked_unless_trusted(spark):
