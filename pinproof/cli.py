@@ -174,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     view.add_argument("--output", help="new Parquet folder; by default the first rows are shown")
     view.set_defaults(run=_dashboard)
 
-    export = commands.add_parser("export", help="make maps or the business frame of a published run")
+    export = commands.add_parser("export", help="make maps or the business frame of a run")
     export.add_argument("product", choices=_EXPORTS)
     export.add_argument("published", help="output folder of ground-check")
     export.add_argument("output", help="folder to keep the export in")

@@ -67,7 +67,8 @@ def _search_together(sites: DataFrame, searches: DataFrame, key: str) -> DataFra
             return searches.selectExpr(key, "points", "best[1]", "best[2]")
         cuts = (
             join_lookup(sites, probes, [key], "inner")
-            .selectExpr("*", "probe[0] AS x", "probe[1] AS y", "hypot(x - lon, y - lat) AS distance")
+            .selectExpr("*", "probe[0] AS x", "probe[1] AS y")
+            .selectExpr("*", "hypot(x - lon, y - lat) AS distance")
             .groupBy(key, "x", "y")
             .agg(
                 F.expr("sum(weight / points * distance) AS mean"),

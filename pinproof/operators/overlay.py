@@ -225,7 +225,8 @@ def _links_between_tiles(pieces: DataFrame, size: float) -> DataFrame:
     """
     openings = (
         pieces.selectExpr("piece", *_TILE, "next_x", "inline(openings)")
-        .selectExpr("*", "side IN ('west', 'east') AS upright", "side IN ('east', 'north') AS leaves")
+        .selectExpr("*", "side IN ('west', 'east') AS upright")
+        .selectExpr("*", "side IN ('east', 'north') AS leaves")
         .selectExpr("*", "IF(upright, tile_x, tile_y) + IF(leaves, width, 0) AS line")
         .withColumns(
             {end: F.expr(f"{end} + IF(upright, tile_y, tile_x)") for end in ("start", "stop")}

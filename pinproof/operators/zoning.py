@@ -165,7 +165,7 @@ def _rivals(centres: DataFrame) -> DataFrame:
 
 
 def _settled(points: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The points after moving them to nearer centres until few are left to move, and the centres."""
+    """The points, moved to nearer centres until few are left to move, and those centres."""
     gain = "hypot(lon - centre_lon, lat - centre_lat) - hypot(lon - rival_lon, lat - rival_lat)"
     points = store(points).table
     while True:

@@ -81,7 +81,9 @@ class LayerEncoder:
             _bytes_field(_KEY, pa.array([*keys, COUNT_KEY])),
         ]
 
-    def add(self, kinds: np.ndarray, geometry: pa.Array, texts: pa.Array, counts: np.ndarray) -> None:
+    def add(
+        self, kinds: np.ndarray, geometry: pa.Array, texts: pa.Array, counts: np.ndarray
+    ) -> None:
         """Add features, each with a list of texts in the order of the keys, and any count."""
         coded = texts.flatten().dictionary_encode()
         numbers, number_codes = np.unique(counts, return_inverse=True)

@@ -140,10 +140,14 @@ class NumberedRecords:
 
     def __len__(self) -> int:
         """Found by doubling and halving, since a listing would grow with the whole history."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self._path(number))
+
         beyond = 1
-        while exists(self._path(beyond - 1)):
+        while not is_missing(beyond - 1):
             beyond *= 2
-        return bisect_left(range(beyond), True, beyond // 2, key=lambda n: not exists(self._path(n)))
+        return bisect_left(range(beyond), True, beyond // 2, key=is_missing)
 
     def __getitem__(self, number: int) -> Any:
         return read_json(self._path(number))

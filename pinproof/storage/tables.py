@@ -91,7 +91,8 @@ class _BucketedTable(_Table):
         """The buckets of some keys, or else all."""
         if keys is None or not self._key or not any(layout.buckets):
             return set(range(len(layout.buckets)))
-        return {bucket for (bucket,) in keys.selectExpr(self._bucket_sql(layout)).distinct().collect()}
+        buckets = keys.selectExpr(self._bucket_sql(layout)).distinct()
+        return {bucket for (bucket,) in buckets.collect()}
 
     def _rows(self, layout: _Layout, buckets: Collection[int]) -> DataFrame:
         paths = [

@@ -11,15 +11,15 @@ def pytest_addoption(parser):
     parser.addoption(
         "--all-tables",
         action="store_true",
-        help="also run each query on the sample rows alone, the odd rows alone and no rows",
+        help="also run each query on the sample rows alone and on the odd rows alone",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "any_dir" in metafunc.fixturenames:
-        folders = ["mixed_dir"]
+        folders = ["mixed_dir", "empty_dir"]
         if metafunc.config.getoption("--all-tables", False):
-            folders += ["data_dir", "odd_dir", "empty_dir"]
+            folders += ["data_dir", "odd_dir"]
         metafunc.parametrize("any_dir", folders, indirect=True)
 
 
@@ -47,14 +47,20 @@ def spark():
     )
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -33,7 +33,8 @@ def test_each_business_takes_its_best_position_and_its_last_code(spark, tmp_path
         {},
     ]
     numbered = [record | {"record_no": number} for number, record in enumerate(records, 1)]
-    data = Dataset(spark, write_tables(tmp_path, register_records=numbered, boundary_features=features))
+    tables = write_tables(tmp_path, register_records=numbered, boundary_features=features)
+    data = Dataset(spark, tables)
     frame = build_frame(data.register(), data.boundaries(), str(tmp_path / "frame"))
 
     village, nowhere = (2, "1801001001"), ("none", None, None, None, None)

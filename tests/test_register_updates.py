@@ -28,7 +28,8 @@ def register_tables(spark, folder):
 
 
 def test_a_change_to_one_business_touches_only_its_bucket(spark, tmp_path):
-    records = frame(spark, "register_records", [{"record_no": n, "idsbr": str(n)} for n in range(99)])
+    numbered = [{"record_no": n, "idsbr": str(n)} for n in range(99)]
+    records = frame(spark, "register_records", numbered)
     check = frame(spark, "ground_checks", [{"check_id": 5, "idsbr": "7", "gcs_result": "1"}])
     inbox = write_files(tmp_path / "inbox", {"a.json": '[{"idsbr": 7, "kdkab": "01"}]'})
     table, rejects = register_tables(spark, tmp_path)

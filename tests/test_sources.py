@@ -156,7 +156,8 @@ def test_any_file_name_survives_a_folder(spark, tmp_path):
 def test_names_that_spark_would_hide_are_read(spark, tmp_path):
     names = ["_a.json", ".b.json", "c.json"]
     folder = write_files(tmp_path / "in", dict.fromkeys(names, '[{"idsbr": 1}]'))
-    assert_same_rows(file_report(read_downloads(spark, folder)), [(n, "array", 1, 0) for n in names])
+    report = file_report(read_downloads(spark, folder))
+    assert_same_rows(report, [(name, "array", 1, 0) for name in names])
     assert_same_rows(read_listings(spark, folder).file_sizes, [(name, 1) for name in names])
 
     maps = dict.fromkeys(["_m.geojson", ".n"], collection([{"idsls": "1"}]))
