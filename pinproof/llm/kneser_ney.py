@@ -27,6 +27,7 @@ _TYPICAL_SHARE = 1e-3
 _TYPICAL_RATIO = 50.0
 # Fainter evidence counts as none, or it would add up in a text that repeats one expression.
 _LEAST_POSTERIOR = 0.25
+_WORDS_PER_STEP = 65_536
 
 
 class ClassModels(NamedTuple):
@@ -47,19 +48,22 @@ class ClassModels(NamedTuple):
 
     def mean_log_ratios(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Toxic minus ordinary log-likelihood per word, for texts laid end to end; 0 if empty."""
-        previous = np.roll(words, 1)
-        previous[(np.cumsum(lengths) - lengths)[lengths > 0]] = START
-        ordinary, toxic = self.chances(previous, words).T
-        text = np.repeat(np.arange(len(lengths)), lengths)
-        return np.bincount(text, np.log(toxic / ordinary), len(lengths)) / np.maximum(lengths, 1)
+        ends, totals = np.cumsum(lengths), np.zeros(len(lengths))
+        for first in range(0, len(words), _WORDS_PER_STEP):
+            place = np.arange(first, min(first + _WORDS_PER_STEP, len(words)))
+            text = ends.searchsorted(place, "right")
+            previous = np.where(place == (ends - lengths)[text], START, words[place - 1])
+            ordinary, toxic = self.chances(previous, words[place]).T
+            totals += np.bincount(text, np.log(toxic / ordinary), len(lengths))
+        return totals / np.maximum(lengths, 1)
 
 
 def estimate(previous: np.ndarray, word: np.ndarray, counts: np.ndarray) -> ClassModels:
     """The models for distinct bigrams and their continuation counts in both classes."""
     seen = counts.any(axis=1)
     counts = counts[seen].astype(np.float32)
-    codes, words = pd.factorize(np.concatenate([previous[seen], word[seen]]))
-    first, second = codes.reshape(2, -1)
+    words = pd.Index(np.union1d(pd.unique(previous[seen]), pd.unique(word[seen])))
+    first, second = (words.get_indexer(side[seen]).astype(np.int32) for side in (previous, word))
     size = len(words) + 1
 
     def totals(index: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -80,7 +84,7 @@ def estimate(previous: np.ndarray, word: np.ndarray, counts: np.ndarray) -> Clas
     pooled /= after.sum(axis=1, keepdims=True)
     not_own = 1 - totals(first, own)
     return ClassModels(
-        words=pd.Index(words),
+        words=words,
         word_chance=word_chance,
         backoff=not_own * (1 - totals(first, pooled)),
         pairs=pd.Index(_pair_keys(first, second)),
