@@ -36,6 +36,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Python refuses numbers of thousands of digits, and eight already lie beyond all characters.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN = re.compile(r"\shidden(?:[\s=]|$)|display:\s*none", re.IGNORECASE)
 
 
@@ -85,7 +87,7 @@ class _Reader:
         self.in_link = False
 
     def add_text(self, raw: str) -> None:
-        self.pieces.append(html.unescape(raw))
+        self.pieces.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
         if self.in_link:
             self.link_chars += len(self.pieces[-1].strip())
 

@@ -193,7 +193,7 @@ def _wraps_article(term: Term) -> bool:
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
-    html = F.coalesce("html", F.lit(""))
+    html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
     return pages.select("page_id", "url", url_host(F.col("url")).alias("host"), html.alias("html"))
 
 

@@ -79,6 +79,7 @@ def test_a_wrapper_stays_small_on_a_host_without_a_template():
     "page, text",
     [
         ("<P>a &amp;amp;\n <B>b</B>c &#x1F600;&nbsp;", "a &amp; bc 😀"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
         ("<p>a<br>1 < 2<p title='>'> d", "a\n1 < 2\nd"),
         ("<article><p>kept</p><p hidden>no</p><style>p{}</style><p>cut <a hr", "kept\ncut"),
         ("<div>" * 5000 + "deep" + "</span></div>" * 9000, "deep"),
@@ -86,7 +87,7 @@ def test_a_wrapper_stays_small_on_a_host_without_a_template():
         ("start" + "<a " * 50_000, "start"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=["references", "brackets", "broken", "deep", "long", "unclosed", "no article"],
+    ids=["entities", "numbers", "brackets", "broken", "deep", "long", "unclosed", "no article"],
 )
 def test_single_pages(page, text):
     assert read_page(page, wrapper_of(page)) == read_page(page, None) == text
