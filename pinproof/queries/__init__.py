@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-Queries that store tables or export files write them to a new scratch folder; call the jobs in
-``pinproof.plans`` to choose the destination. The ``*_sql`` modules state the same results in
-DuckDB SQL, and the tests compare the two.
+Queries that store tables or export files write them to a new scratch folder; use the command
+``export`` or the jobs in ``pinproof.plans`` to choose the destination. The ``*_sql`` modules state
+the same results in DuckDB SQL, and the tests compare the two.
 """

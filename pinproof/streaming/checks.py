@@ -40,7 +40,7 @@ from pinproof.vocabulary import (
 # Structs compare field by field with null first, so the greatest is the latest check.
 _LATEST = f"max(struct(checked_at, check_id, {', '.join(CHECK_COLUMNS)})) AS latest"
 _DAY_MICROS = 24 * 3600 * 10**6
-# Far more than the days of a survey, so that few days share a bucket.
+# Far more than the days of a field campaign, so that few days share a bucket.
 _DAY_BUCKETS = 1024
 
 
