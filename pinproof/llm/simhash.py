@@ -96,6 +96,9 @@ def close_links(prints: Stored, max_distance: int) -> DataFrame:
         math.ceil(prints.rows * len(ball) / _HUBS_PER_TASK),
     )
 
+    # A variant travels as its fingerprint and a sparse mask, which compress better than it does.
+    variant = F.expr("fingerprint ^ mask")
+
     def variants(masks: Iterable[int]) -> DataFrame:
         listed = ", ".join(f"{mask}L" for mask in masks)
         return (
@@ -103,15 +106,14 @@ def close_links(prints: Stored, max_distance: int) -> DataFrame:
             .repartition(tasks, "fingerprint")
             .selectExpr("fingerprint", f"explode(array({listed})) AS mask")
             .filter(f"(fingerprint & mask) = mask OR bit_count(mask) <= {half}")
-            .selectExpr("fingerprint ^ mask AS variant", "mask")
-            .repartition(tasks, "variant")
+            .repartition(tasks, variant)
         )
 
-    hubs = variants(ball).groupBy("variant").agg(F.expr("min(variant ^ mask) AS dst"))
+    hubs = variants(ball).groupBy(variant.alias("variant")).agg(F.min("fingerprint").alias("dst"))
     return (
         variants(ball + shell)
-        .join(hubs.hint("shuffle_hash"), "variant")
-        .selectExpr("variant ^ mask AS src", "dst", "bit_count(mask) AS flips")
+        .join(hubs.hint("shuffle_hash"), variant == F.col("variant"))
+        .selectExpr("fingerprint AS src", "dst", "bit_count(mask) AS flips")
         # Any closer pair also meets inside the balls, so the shell adds only the farthest ones.
         .filter(
             f"bit_count(src ^ dst) BETWEEN IF(flips > {half}, {max_distance}, 1) AND {max_distance}"
