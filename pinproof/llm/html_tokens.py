@@ -128,7 +128,8 @@ class _Reader:
 
 def _key(tag: str, attributes: str) -> str:
     """Digits are left out of the names, since they tend to number the pages."""
-    names = set(re.findall(r"[a-z][a-z_-]*", " ".join(_NAMING.findall(attributes)).lower()))
+    hyphenated = re.sub("(?<=[a-z])(?=[A-Z])", "-", " ".join(_NAMING.findall(attributes)))
+    names = set(re.findall("[a-z][a-z_-]*", hyphenated.lower()))
     if _HIDDEN.search(_NAMING.sub("", attributes)):
         names.add("hidden")
     return " ".join([tag, *sorted(names)])

@@ -110,8 +110,7 @@ class _Reading:
             return []
         while not _ARTICLE.search(region.key) and (inner := self.dominant_child(region)):
             earlier = region.children[: region.children.index(inner)]
-            if region is not page:
-                titles = [term for term in earlier if term.tag == "h1"] or titles
+            titles = [title for term in earlier for title in self.titles(term)][-1:] or titles
             region = inner
         parts = [region] if _has_title(region) else [*titles, region]
         return [text for part in parts for text in self.blocks(part, False)]
@@ -166,11 +165,23 @@ class _Reading:
         slot = self.slots[block]
         return not self.is_template(block) and (in_article or 2 * slot.link_chars <= slot.chars)
 
-    @staticmethod
-    def open_children(term: Term, in_article: bool) -> Iterator[Term]:
-        """The children that are no furniture, or that only wrap the article under such a name."""
+    def titles(self, term: Term, may_be_unique: bool = True) -> Iterator[Term]:
+        """The main headings that change from page to page, as the name of the site does not.
+
+        One that only a single page has counts too, unless it stands in a header.
+        """
+        if term.tag == "h1":
+            slots = (self.slots[block] for block in term.children if block.key == TEXT)
+            if any(slot.digest is None or (may_be_unique and slot.pages == 1) for slot in slots):
+                yield term
+        elif term.tag in _CONTAINERS or term.tag in ("header", "hgroup"):
+            for child in term.children:
+                yield from self.titles(child, may_be_unique and not _HEADER.search(term.key))
+
+    def open_children(self, term: Term, in_article: bool) -> Iterator[Term]:
+        """The children that are no furniture, or that hold the title in spite of their name."""
         for child in term.children:
-            if not _is_furniture(child.key, in_article) or _wraps_article(child):
+            if not _is_furniture(child.key, in_article) or any(self.titles(child)):
                 yield child
 
 
@@ -186,12 +197,6 @@ def _has_title(term: Term) -> bool:
     return term.tag == "h1" or any(map(_has_title, term.children))
 
 
-def _wraps_article(term: Term) -> bool:
-    if term.tag in ("article", "main"):
-        return _has_title(term)
-    return term.tag in _CONTAINERS and any(map(_wraps_article, term.children))
-
-
 def _hosted(pages: DataFrame) -> DataFrame:
     html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
     return pages.select("page_id", "url", url_host(F.col("url")).alias("host"), html.alias("html"))

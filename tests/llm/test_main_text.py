@@ -13,7 +13,7 @@ from pinproof.llm.main_text import extract_main_text, infer_wrappers, read_page
 from tests.llm.corpus import Writer, bag, table
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
-# Site layouts that are made up for the test. Only the first says in its markup what is what.
+# Site layouts that are made up for the test. Only some say in their markup what is what.
 LAYOUTS = {
     "marked": """<title>{title}</title><script>var a = "</p>";</script>
         <header><h1>Site</h1></header>
@@ -21,6 +21,9 @@ LAYOUTS = {
         {paragraphs}<div class="ad-slot">{noise}</div><div>Thanks for reading</div></article>
         <section id="comments"><article><p>{noise} {noise}</p></article></section></main></form>
         <aside>{noise}</aside><footer>{noise}</footer>""",
+    "named": """<div class="content-sidebar-wrap"><div class="post-header"><h1>{title}</h1></div>
+        <div class="post-body">{paragraphs}<div class="adBox">{noise}</div></div>
+        <div id="commentList"><p>{noise}</p></div></div>""",
     "plain": """<div>Welcome to our site, which has the same long greeting on every page</div>
         <div><ul><li><a href=/>{noise}</a><li><a href=/>Home</a></ul></div>
         <div><h1>{title}</h1><div>{paragraphs}<div>Tell a friend</div></div></div>
