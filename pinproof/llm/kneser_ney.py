@@ -2,107 +2,149 @@
 
 Both orders use continuation counts: an expression counts once for each different word before it
 (Kneser and Ney, ICASSP 1995), so copies and boilerplate do not inflate it. At each order a class
-keeps its own discounted count only as far as the counts show that the classes differ there. The
-rest is pooled, and both classes back off to the pool::
+keeps its own discounted count only as far as the counts show that the expression is typical of a
+class. All other counts are pooled into a Kneser-Ney model to which both classes back off::
 
-    P(w | v, class) = own(v w) + (1 - all own after v) * (pooled(v w) + unpooled(v) * P(w | class))
-    P(w | class)    = own(w)   + (1 - all own words)   * pooled(w)
+    P(w | v, class) = own(v w) + rest(v) * (own(w) + rest * shared(w | v))
+    shared(w | v)   = pooled(v w) + unpooled(v) * pooled(w)
 
-A rare expression is therefore about equally likely in both models, and adds no noise to the ratio.
-Words are 64-bit hashes. Arrays with two columns hold the ordinary class, then the toxic one.
+A rare expression therefore adds no noise to the ratio of the two models. Wherever neither class has
+a count of its own, the shared probability cancels out of that ratio. So Spark sums up all bigrams,
+but only the telling ones have to leave it.
+
+Words are 64-bit hashes. The columns of an array are the ordinary, the toxic and the shared value.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pinproof.llm.logistic import sigmoid
+from pinproof.llm.tables import broadcast_if_small
+from pinproof.storage.scratch import store
 
+CLASSES = ("ordinary", "toxic")
 START = 0
 DISCOUNT = 0.75
 # Beforehand, one expression in a thousand is taken to be typical of each class, which is to say
 # about fifty times as frequent there.
-_TYPICAL_SHARE = 1e-3
-_TYPICAL_RATIO = 50.0
+TYPICAL_SHARE = 1e-3
+TYPICAL_RATIO = 50.0
 # Fainter evidence counts as none, or it would add up in a text that repeats one expression.
-_LEAST_POSTERIOR = 0.25
+LEAST_POSTERIOR = 0.25
 _WORDS_PER_STEP = 65_536
 
 
 class ClassModels(NamedTuple):
-    """The probabilities of both models. The last row of each table stands for all unseen keys."""
+    """The terms of the formulas above. The last row of each table stands for all other keys."""
 
     words: pd.Index
     word_chance: np.ndarray
-    backoff: np.ndarray
+    rest: np.ndarray
+    rest_after: np.ndarray
     pairs: pd.Index
     pair_chance: np.ndarray
 
-    def chances(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """For both classes, the probability of each word after the one before it."""
+    def log_ratios(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The toxic minus the ordinary log-probability of each word after the one before it."""
         first, second = self.words.get_indexer(previous), self.words.get_indexer(word)
-        pair = self.pairs.get_indexer(_pair_keys(first, second))
-        backed_off = self.backoff.take(first, axis=0) * self.word_chance.take(second, axis=0)
-        return self.pair_chance.take(pair, axis=0) + backed_off
+        of_pair = self.pair_chance.take(self.pairs.get_indexer(_pair_keys(first, second)), axis=0)
+        after, of_word = self.rest_after.take(first, axis=0), self.word_chance.take(second, axis=0)
+        shared = of_pair[:, 2] + after[:, 2] * of_word[:, 2]
+        ordinary, toxic = (
+            of_pair[:, own] + after[:, own] * (of_word[:, own] + self.rest[own] * shared)
+            for own in (0, 1)
+        )
+        return np.log(toxic / ordinary)
 
     def mean_log_ratios(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood per word, for texts laid end to end; 0 if empty."""
+        """The ratio per word of texts that are laid end to end; 0 for an empty one."""
         ends, totals = np.cumsum(lengths), np.zeros(len(lengths))
         for first in range(0, len(words), _WORDS_PER_STEP):
             place = np.arange(first, min(first + _WORDS_PER_STEP, len(words)))
             text = ends.searchsorted(place, "right")
             previous = np.where(place == (ends - lengths)[text], START, words[place - 1])
-            ordinary, toxic = self.chances(previous, words[place]).T
-            totals += np.bincount(text, np.log(toxic / ordinary), len(lengths))
+            totals += np.bincount(text, self.log_ratios(previous, words[place]), len(lengths))
         return totals / np.maximum(lengths, 1)
 
 
-def estimate(previous: np.ndarray, word: np.ndarray, counts: np.ndarray) -> ClassModels:
-    """The models for distinct bigrams and their continuation counts in both classes."""
-    seen = counts.any(axis=1)
-    counts = counts[seen].astype(np.float32)
-    words = pd.Index(np.union1d(pd.unique(previous[seen]), pd.unique(word[seen])))
-    first, second = (words.get_indexer(side[seen]).astype(np.int32) for side in (previous, word))
-    size = len(words) + 1
-
-    def totals(index: np.ndarray, values: np.ndarray) -> np.ndarray:
-        sums = [np.bincount(index, column, size) for column in values.T]
-        return np.stack(sums, axis=1).astype(np.float32)
-
-    word_counts = totals(second, counts)
-    class_sizes = np.maximum(word_counts.sum(axis=0), 1)
-    word_typical = _typical(word_counts, class_sizes)
-    own = word_typical * np.maximum(word_counts - DISCOUNT, 0)
-    pool = (word_counts - own).sum(axis=1, keepdims=True) + DISCOUNT
-    word_chance = own / class_sizes + (1 - own.sum(axis=0) / class_sizes) * pool / pool.sum()
-
-    typical = np.maximum(_typical(counts, class_sizes), word_typical[second])
-    after = totals(first, counts)[first]
-    own = typical * np.maximum(counts - DISCOUNT, 0) / np.maximum(after, 1)
-    pooled = (1 - typical) * (counts.sum(axis=1, keepdims=True) - DISCOUNT)
-    pooled /= after.sum(axis=1, keepdims=True)
-    not_own = 1 - totals(first, own)
+def estimate(bigrams: DataFrame, parts: Iterable[int]) -> list[ClassModels]:
+    """The models of each ``part`` of the bigrams (``previous``, ``word``) and their counts."""
+    bigrams = store(bigrams).table
+    totals = (F.expr(f"greatest(sum({name}), 1) AS all_{name}") for name in CLASSES)
+    sizes = broadcast_if_small(store(bigrams.groupBy("part").agg(*totals)))
+
+    def judged(counts: DataFrame) -> DataFrame:
+        return counts.join(sizes, "part").select(*counts.columns, _typical().alias("typical"))
+
+    sums = (*CLASSES, "ordinary_after", "toxic_after", "followers")
+    roles = "stack(2, word, ordinary, toxic, 0, 0, 0, previous, 0, 0, ordinary, toxic, 1)"
+    summed = (
+        bigrams.selectExpr("part", f"{roles} AS (word, {', '.join(sums)})")
+        .groupBy("part", "word")
+        .agg(*(F.expr(f"int(sum({name})) AS {name}") for name in sums))
+    )
+    words = store(judged(summed)).table
+    typical_words = store(words.filter("typical > 0").selectExpr("part", "word", "typical AS last"))
+    telling = (
+        judged(bigrams)
+        .join(broadcast_if_small(typical_words), ["part", "word"], "left")
+        .withColumn("typical", F.greatest("typical", "last"))
+        .filter("typical > 0")
+    )
+    tables = [rows.toArrow().sort_by("word") for rows in (words, telling)]
+    return [_models(*(rows.filter(pc.field("part") == part) for rows in tables)) for part in parts]
+
+
+def _typical() -> Column:
+    """The posterior probability that an expression is typical of a class, and not common."""
+    count, size = F.col("ordinary") + F.col("toxic"), F.col("all_ordinary") + F.col("all_toxic")
+
+    def evidence(name: str) -> Column:
+        boosted = 1 + (TYPICAL_RATIO - 1) * F.col(f"all_{name}") / size
+        return F.exp(F.col(name) * float(np.log(TYPICAL_RATIO)) - count * F.log(boosted))
+
+    posterior = 1 - 1 / (1 + TYPICAL_SHARE * sum(map(evidence, CLASSES)))
+    return F.when(posterior >= LEAST_POSTERIOR, posterior).otherwise(0.0)
+
+
+def _models(words: pa.Table, pairs: pa.Table) -> ClassModels:
+    def matrix(table: pa.Table, *names: str) -> np.ndarray:
+        """The named columns, and a last row of zeros for all other keys."""
+        return np.pad(np.column_stack([table[name].to_numpy() for name in names]), [(0, 1), (0, 0)])
+
+    counts = matrix(words, *CLASSES)
+    own = matrix(words, "typical") * np.maximum(counts - DISCOUNT, 0)
+    pooled = (counts - own).sum(axis=1) + DISCOUNT
+    word_chance = np.column_stack([own / np.maximum(counts.sum(axis=0), 1), pooled / pooled.sum()])
+
+    index = pd.Index(words["word"].to_numpy())
+    first, second = (index.get_indexer(pairs[side].to_numpy()) for side in ("previous", "word"))
+    typical, counts = matrix(pairs, "typical"), matrix(pairs, *CLASSES)
+    context, after = np.append(first, -1), matrix(words, "ordinary_after", "toxic_after")
+    all_after = np.maximum(after.sum(axis=1, keepdims=True), DISCOUNT)
+    own = typical * np.maximum(counts - DISCOUNT, 0) / np.maximum(after[context], 1)
+    discounted = np.maximum(counts.sum(axis=1, keepdims=True) - DISCOUNT, 0) / all_after[context]
+
+    # The shared model backs off by its discounts, and by what the classes have kept for themselves.
+    freed = DISCOUNT * np.maximum(matrix(words, "followers"), 1) / all_after
+    rest_after = np.column_stack([np.ones(after.shape), freed])
+    np.add.at(rest_after, context, np.column_stack([-own, typical * discounted]))
     return ClassModels(
-        words=words,
-        word_chance=word_chance,
-        backoff=not_own * (1 - totals(first, pooled)),
+        words=index,
+        word_chance=word_chance.astype(np.float32),
+        rest=1 - word_chance[:, :2].sum(axis=0),
+        rest_after=rest_after.astype(np.float32),
         pairs=pd.Index(_pair_keys(first, second)),
-        pair_chance=np.pad(own + not_own[first] * pooled, [(0, 1), (0, 0)]),
+        pair_chance=np.column_stack([own, (1 - typical) * discounted]).astype(np.float32),
     )
 
 
 def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One number for two word codes; negative if either is, as the code of an unseen word is."""
-    return first.astype(np.int64) << 32 | second
-
-
-def _typical(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
-    """The posterior probability that an expression is typical of a class, and not common."""
-    common = class_sizes / class_sizes.sum()
-    evidence = []
-    for boost in ([_TYPICAL_RATIO, 1], [1, _TYPICAL_RATIO]):
-        shares = common * boost / (common @ boost)
-        evidence.append(counts @ np.log(shares / common).astype(np.float32))
-    posterior = sigmoid(np.logaddexp(*evidence) + np.float32(np.log(_TYPICAL_SHARE)))
-    return (posterior * (posterior >= _LEAST_POSTERIOR))[:, None]
+    return first << 32 | second

@@ -22,7 +22,7 @@ THRESHOLD = 0.7
 # Scripts that are written without spaces count each character as a word.
 _UNSPACED = r"\u0E00-\u0E7F\u3040-\u9FFF"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
-_HALVES = (0, 1)
+_HALVES, _WHOLE = (0, 1), 2
 # Ratios are compressed beyond this many nats per word, so that short texts do not set the curve.
 _RATIO_SCALE = 0.01
 _CURVE_RIDGE = 0.1
@@ -58,20 +58,15 @@ def fit_toxicity(
         .agg(F.max("label").alias("label"))
     )
     sample = _training_sample(docs, labelled, rows_per_class, words_per_class)
-    counts = _continuation_counts(sample).toArrow()
-
-    def models(part: str) -> kneser_ney.ClassModels:
-        both = np.stack([counts[f"{part}_{label}"].to_numpy() for label in (0, 1)], axis=1)
-        return kneser_ney.estimate(counts["previous"].to_numpy(), counts["word"].to_numpy(), both)
-
+    *halves, whole = kneser_ney.estimate(_continuation_counts(sample), (*_HALVES, _WHOLE))
     crossed = [
         row
         for half in _HALVES
         for row in sample.filter(F.col("half") != half)
-        .select(_evidence(F.col("words"), models(f"half{half}")), "label")
+        .select(_evidence(F.col("words"), halves[half]), "label")
         .collect()
     ]
-    return ToxicityModel(models("all"), *_fit_curve(np.array(sorted(crossed)).reshape(-1, 2)))
+    return ToxicityModel(whole, *_fit_curve(np.array(sorted(crossed)).reshape(-1, 2)))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
@@ -127,12 +122,13 @@ def _training_sample(docs: DataFrame, labelled: DataFrame, rows: int, words: int
 
 def _continuation_counts(sample: DataFrame) -> DataFrame:
     """For each bigram, how many different words precede it in each class, per half and in all."""
-    parts = {"all": "true"} | {f"half{half}": f"half = {half}" for half in _HALVES}
+    parts = {half: f"half = {half}" for half in _HALVES} | {_WHOLE: "true"}
     cells = {
-        f"{part}_{label}": f"{rule} AND label = {label}"
+        f"{name}{part}": f"{rule} AND label = {label}"
         for part, rule in parts.items()
-        for label in (0, 1)
+        for label, name in enumerate(kneser_ney.CLASSES)
     }
+    stacked = ", ".join(f"{part}, ordinary{part}, toxic{part}" for part in parts)
     start = f"{kneser_ney.START}L"
     return (
         sample.selectExpr("*", "posexplode(words) AS (place, word)")
@@ -144,6 +140,8 @@ def _continuation_counts(sample: DataFrame) -> DataFrame:
         .agg(*(F.expr(f"bool_or({rule}) AS {cell}") for cell, rule in cells.items()))
         .groupBy("previous", "word")
         .agg(*(F.expr(f"int(count_if({cell})) AS {cell}") for cell in cells))
+        .selectExpr("previous", "word", f"stack(3, {stacked}) AS (part, ordinary, toxic)")
+        .filter("ordinary + toxic > 0")
     )
 
 

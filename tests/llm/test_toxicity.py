@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from pinproof.llm import kneser_ney
 from pinproof.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, toxicity_score
-from tests.llm.corpus import Writer, documents, table, with_odd_rows
+from tests.llm.corpus import CLASHING, Writer, documents, table, with_odd_rows
 
 # Nonsense words that are made up to stand for insults in the test.
 INSULTS = ("grunk", "snarfle", "blort")
@@ -28,26 +28,43 @@ def learned(spark):
     return docs, fit_toxicity(docs, table(spark, labels, LABELS))
 
 
-def test_both_models_are_distributions_in_every_context():
-    rng = np.random.default_rng(0)
-    previous, word = np.unique(rng.integers(1, 30, (2, 400)), axis=1)
-    counts = rng.poisson(1.5, (len(word), 2))
-    counts[word == 3] = [0, 9]
-    counts[(previous == 4) & (word > 25)] = [40, 0]
-    models = kneser_ney.estimate(previous, word, counts)
-    vocabulary = np.array([*models.words, -1])
-    for context in (3, 4, 17, -1):
-        chances = models.chances(np.full(len(vocabulary), context), vocabulary)
-        assert (chances > 0).all()
-        assert chances.sum(axis=0) == pytest.approx([1, 1], abs=1e-5)
+def plain_models(counts: np.ndarray) -> np.ndarray:
+    """The probabilities by previous word, word and class, for counts in that shape."""
+    discount, word_counts = kneser_ney.DISCOUNT, counts.sum(axis=0)
+    shares = word_counts.sum(axis=0) / counts.sum()
 
+    def typical(seen: np.ndarray) -> np.ndarray:
+        boosts = 1 + (kneser_ney.TYPICAL_RATIO - 1) * np.eye(2)
+        odds = sum(((boost / (shares @ boost)) ** seen).prod(axis=-1) for boost in boosts)
+        posterior = 1 - 1 / (1 + kneser_ney.TYPICAL_SHARE * odds[..., None])
+        return posterior * (posterior >= kneser_ney.LEAST_POSTERIOR)
 
-def test_a_rare_word_counts_no_more_than_an_unseen_one():
-    previous, word = np.arange(100, 160), np.repeat([1, 2, 3], [1, 20, 39])
-    counts = np.where(word[:, None] == 3, [5, 5], [0, 1])
-    models = kneser_ney.estimate(previous, word, counts)
-    rare, frequent, unseen = models.mean_log_ratios(np.array([1, 2, -1]), np.ones(3, int))
-    assert rare == pytest.approx(unseen, abs=1e-5) and frequent > rare + 0.3
+    def interpolated(kept: np.ndarray, seen: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        direct = kept * (seen - discount).clip(0) / seen.sum(axis=1, keepdims=True).clip(1)
+        return direct + (1 - direct.sum(axis=1, keepdims=True)) * lower
+
+    telling = np.maximum(typical(counts), typical(word_counts))
+    pool = word_counts - typical(word_counts) * (word_counts - discount).clip(0)
+    pool = pool.sum(axis=1, keepdims=True) + discount
+    shared = interpolated(1 - telling, counts.sum(axis=2, keepdims=True), pool / pool.sum())
+    by_word = interpolated(typical(word_counts), word_counts[None], shared)
+    return interpolated(telling, counts, by_word)
+
+
+def test_ratios_are_those_of_two_whole_distributions(spark):
+    counts = np.random.default_rng(0).poisson(0.6, (30, 30, 2))
+    counts[:, 3], counts[4, 26:], counts[:, 5] = [0, 2], [40, 0], 0
+    counts[6, 5], counts[29], counts[:, 29] = [0, 1], 0, 0
+    expected = plain_models(counts)
+    assert expected.sum(axis=1) == pytest.approx(1) and (expected > 0).all()
+
+    rows = [(0, v, w, *counts[v, w]) for v, w in np.argwhere(counts.any(axis=2))]
+    schema = "part INT, previous BIGINT, word BIGINT, ordinary INT, toxic INT"
+    [models] = kneser_ney.estimate(table(spark, rows, schema).drop(*CLASHING), [0])
+    ratios = models.log_ratios(*np.indices((30, 30)).reshape(2, -1)).reshape(30, 30)
+    assert ratios == pytest.approx(np.log(expected[..., 1] / expected[..., 0]), abs=1e-4)
+    frequent, rare, unseen = ratios[6, [3, 5, 29]]
+    assert rare == pytest.approx(unseen, abs=1e-5) and frequent > rare + 1
 
 
 def test_unlabelled_documents_are_told_apart(learned):
@@ -73,5 +90,5 @@ def test_whole_texts_are_scored_and_wordless_ones_get_zero(spark, learned):
 def test_one_class_gives_a_bounded_model_that_rejects_nothing(spark, learned):
     docs = learned[0]
     model = fit_toxicity(docs, table(spark, [(n, 1) for n in range(300)], LABELS), 50, 500)
-    assert 0 < len(model.models.pairs) <= 500
+    assert 0 < len(model.models.words) + len(model.models.pairs) <= 500
     assert drop_toxic(docs, model).count() == docs.count()
