@@ -84,7 +84,7 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 
     ``base`` is true for matches of strong detectors, which are always reported. A weak candidate
     is added if at most ``reach`` characters of its scope lie between it and a complementary part:
-    a secret complements an identifier or an endpoint, and the other way round. One that lies
+    a secret complements an identifier or an endpoint, and the reverse. One that lies
     inside a strong match, or a random-looking key inside a URL, is no part of its own.
 
     Null and empty texts have no spans, and long ones are scanned whole. Rows are scanned one by

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pinproof.llm import byte_network
 from pinproof.llm.byte_network import WINDOW_BYTES, ByteNetwork
-from pinproof.llm.tables import top_per_label
+from pinproof.llm.tables import thinned, top_per_label
 
 UNDETERMINED = "und"
 _WINDOWS_PER_TEXT = 16
@@ -38,9 +38,9 @@ def fit_language_model(
     language or a letter teach nothing, and repeated windows count once. Many languages need more
     filters, which cost time in proportion.
     """
-    texts = labelled.filter(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select(
-        F.col("lang").cast("string").alias("label"), _normal_bytes(F.col("text")).alias("text")
-    )
+    known, text = labelled.selectExpr("string(lang) AS label", "text"), F.col("text")
+    few = thinned(known, "text", windows_per_language)
+    texts = few.filter(_has_letter(text)).select("label", _normal_bytes(text).alias("text"))
     step = f"greatest({WINDOW_BYTES}, int(ceil(length(text) / {_WINDOWS_PER_TEXT})))"
     windows = texts.selectExpr(
         "label",

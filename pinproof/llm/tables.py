@@ -1,18 +1,15 @@
 """Relational steps that several corpus operators share."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pinproof.functions.sql import quoted
-from pinproof.operators.ordering import first_per_group
-from pinproof.storage.scratch import Stored
+from pinproof.operators.ordering import first_per_group, top_per_group
+from pinproof.storage.scratch import Stored, store
 
 BROADCAST_ROWS = 500_000
-# Spark cuts a ranked group before the shuffle only for limits up to this one.
-_EARLY_LIMIT = 1000
 _SLICES_PER_PARTITION = 4
 
 
@@ -50,13 +47,20 @@ def distinct_documents(docs: DataFrame, key: Column) -> DataFrame:
     return first_per_group(keyed, ["key"], "tie").drop("tie")
 
 
-def top_per_label(labelled: DataFrame, column: str, count: int) -> DataFrame:
-    """For each ``label``, at most ``count`` distinct values of a column, chosen by their hash."""
-    lanes = math.ceil(count / _EARLY_LIMIT)
-    draw = F.xxhash64(column)
-    lane = Window.partitionBy("label", F.pmod(draw, F.lit(lanes))).orderBy(draw, column)
-    ranked = labelled.select("label", column, F.dense_rank().over(lane).alias("place"))
-    return ranked.filter(F.col("place") <= count // lanes).drop("place").distinct()
+def thinned(labelled: DataFrame, column: str, count: int) -> DataFrame:
+    """About ``count`` rows of each ``label``, or all if it has fewer, by a hash of a column."""
+    sizes = store(labelled.groupBy("label").agg(F.count("*").alias("label_size")))
+    return (
+        labelled.join(broadcast_if_small(sizes), "label")
+        .filter(F.pmod(F.xxhash64(column), F.col("label_size")) < count)
+        .drop("label_size")
+    )
+
+
+def top_per_label(few: DataFrame, column: str, count: int) -> DataFrame:
+    """For each ``label`` of thinned rows, at most ``count`` distinct values of a column."""
+    distinct = few.select("label", column).distinct()
+    return top_per_group(distinct, ["label"], f"xxhash64({column}), {column}", count).drop("place")
 
 
 def with_offsets(

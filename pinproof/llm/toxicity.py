@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pinproof.llm import kneser_ney
 from pinproof.llm.logistic import fit_logistic
-from pinproof.llm.tables import broadcast_if_small, shuffle_partitions, top_per_label
+from pinproof.llm.tables import broadcast_if_small, shuffle_partitions, thinned, top_per_label
 from pinproof.storage.scratch import store
 
 THRESHOLD = 0.7
@@ -57,7 +57,7 @@ def fit_toxicity(
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
     )
-    sample = _training_sample(docs, labelled, rows_per_class, words_per_class)
+    sample = _training_sample(docs, store(labelled).table, rows_per_class, words_per_class)
     *halves, whole = kneser_ney.estimate(_continuation_counts(sample), (*_HALVES, _WHOLE))
     crossed = [
         row
@@ -99,7 +99,8 @@ def _evidence(words: Column, models: kneser_ney.ClassModels) -> Column:
 
 def _training_sample(docs: DataFrame, labelled: DataFrame, rows: int, words: int) -> DataFrame:
     """The ``label``, ``half`` and ``words`` of the documents to learn from."""
-    chosen = broadcast_if_small(store(top_per_label(labelled, "doc_id", rows)))
+    few = thinned(labelled, "doc_id", 2 * rows)
+    chosen = broadcast_if_small(store(top_per_label(few, "doc_id", rows)))
     texts = store(
         docs.select("doc_id", "text")
         .join(chosen, "doc_id")
