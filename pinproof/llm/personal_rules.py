@@ -167,6 +167,11 @@ def _vote(in_favour: Column | None = None, against: Column | None = None) -> Col
     return ballot.when(never if in_favour is None else in_favour, 1).otherwise(0)
 
 
+def _is_placeholder(span: Column) -> Column:
+    """Examples are made to be well-formed, so their form is no evidence."""
+    return _digits(span.value).rlike(r"^(?:([0-9])\1{5,}+|0?1234567890?)$")
+
+
 def _names_any(value: Column, gazetteer: list[str], where: str = "{}") -> Column:
     entry = rf"(?<!\p{{L}})(?:{'|'.join(gazetteer)})(?!\p{{L}})"
     return value.rlike("(?iu)" + where.format(entry))
@@ -184,10 +189,8 @@ def _announced(span: Column) -> Column:
 
 # A labeler sees a candidate's kind, value, well_formed, and the text before and after it.
 LABELERS: dict[str, Callable[[Column], Column]] = {
-    "regex: form": lambda span: _vote(span.well_formed, ~span.well_formed),
-    "regex: placeholder": lambda span: _vote(
-        against=_digits(span.value).rlike(r"^(?:([0-9])\1{5,}+|0?1234567890?)$")
-    ),
+    "regex: form": lambda span: _vote(span.well_formed & ~_is_placeholder(span), ~span.well_formed),
+    "regex: placeholder": lambda span: _vote(against=_is_placeholder(span)),
     "gazetteer: given name": lambda span: _vote(_names_any(span.value, GIVEN_NAMES, "^{}")),
     "gazetteer: family name": lambda span: _vote(_names_any(span.value, FAMILY_NAMES, "{}(?:@|$)")),
     "gazetteer: impersonal": lambda span: _vote(
