@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pinproof.analysis.flags import flag_register
 from pinproof.operators.ordering import first_per_group
 from pinproof.operators.relational import join_lookup
 from pinproof.queries import dashboard, locations, validation
+from pinproof.queries.dataset import Dataset
 from pinproof.session import session_settings
 from pinproof.storage import scratch
-from tests.builders import box, map_of, polygon
+from tests.builders import box, map_of, polygon, write_tables
 
 # Makes a few hundred kilobytes count as a hot partition, and turns off all other help.
 SMALL_CLUSTER = {
@@ -60,6 +62,18 @@ def test_a_hot_map_pin_is_split(spark, capsys):
         assert "skew=true" in executed_plan(located.groupBy("inside").sum("x"), capsys)
 
 
+def test_much_repeated_ids_share_the_joins_of_the_other_rows(spark, tmp_path, capsys):
+    check = {"gcs_result": "1", "latlong_status_gc": "valid"}
+    records = [check | {"record_no": n, "idsbr": str(max(n, 260))} for n in range(300)]
+    features = [{"feature_no": 1, "geometry": polygon(box(0, 0, 1, 1))}]
+    folder = write_tables(tmp_path, register_records=records, boundary_features=features)
+    data = Dataset(spark, folder)
+    with session_settings(spark, SMALL_CLUSTER):
+        flagged = flag_register(data.register(), data.boundaries())
+        plan = executed_plan(flagged.selectExpr("sum(record_no)"), capsys)
+    assert "RoundRobinPartitioning" in plan and plan.count("FileScan") == 2
+
+
 def test_the_first_of_a_group_is_chosen_before_the_shuffle(spark, capsys):
     plan = executed_plan(
         first_per_group(spark.range(99).selectExpr("id", "id % 3 AS key"), ["key"], "id"), capsys
