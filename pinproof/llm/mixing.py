@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from pinproof.llm.tables import (
     broadcast_if_small,
-    distinct_documents,
     document_key,
     shuffle_partitions,
     unpacked,
+    with_documents,
     with_offsets,
 )
 from pinproof.operators.ordering import with_sequence
@@ -67,7 +67,7 @@ class Mix(NamedTuple):
         keyed = uses.join(self.documents.select("row_no", "key", "size"), "row_no")
         opening = F.format_string(r"^(?:\s*+\S++){%d}+", "taken")
         text = F.when(F.col("taken") < F.col("size"), F.regexp_substr("row.text", opening))
-        used = distinct_documents(docs, document_key(*_KEY_COLUMNS)).join(keyed, "key")
+        used = with_documents(keyed, docs, document_key(*_KEY_COLUMNS))
         cut = F.col("row").withField("text", text.otherwise(F.col("row.text")))
         return unpacked(used.withColumn("row", cut), "epoch", "slot", "at", "taken")
 

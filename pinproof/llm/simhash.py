@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinproof.llm.tables import distinct_documents, document_key, shuffle_partitions, unpacked
+from pinproof.llm.tables import document_key, shuffle_partitions, unpacked, with_documents
 from pinproof.operators.components import connected_components
 from pinproof.operators.relational import join_lookup
 from pinproof.storage.scratch import Stored, store
@@ -71,7 +71,7 @@ def drop_near_duplicates(
     key = document_key("text")
     leaders = _leaders(_fingerprints(docs, key, shingle_words), max_distance)
     kept = leaders.filter("key = leader").select("key")
-    return unpacked(distinct_documents(docs, key).join(kept, "key", "left_semi"))
+    return unpacked(with_documents(kept, docs, key))
 
 
 def close_links(prints: Stored, max_distance: int) -> DataFrame:

@@ -40,11 +40,16 @@ def document_key(*columns: str) -> Column:
     return F.struct("doc_id", F.xxhash64(*columns).alias("digest"))
 
 
-def distinct_documents(docs: DataFrame, key: Column) -> DataFrame:
-    """One packed ``row`` per ``key``, the same one in every run, partitioned by that key."""
+def with_documents(wanted: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
+    """Add the packed ``row`` of each wanted ``key``; of repeated rows, the same one in every run.
+
+    The texts are shuffled once. That needs keys of exactly one type, down to what may be null.
+    """
     others = (quoted(name) for name in docs.columns if name != "text")
-    keyed = packed(docs, key=key, tie=F.to_json(F.struct(*others)))
-    return first_per_group(keyed, ["key"], "tie").drop("tie")
+    keyed = packed(
+        docs, key=key.cast(wanted.schema["key"].dataType), tie=F.to_json(F.struct(*others))
+    )
+    return first_per_group(keyed, ["key"], "tie").drop("tie").join(wanted, "key")
 
 
 def thinned(labelled: DataFrame, column: str, count: int) -> DataFrame:

@@ -1,14 +1,17 @@
 """The ready-made reports and the pipeline, on the sample tables and on tables without rows."""
 
 import hashlib
+import re
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from pinproof.llm import queries
+from pinproof.session import session_settings
 from pinproof.storage.scratch import store
 from tests.llm import test_credentials, test_personal_data
 from tests.llm.corpus import Writer, table
@@ -91,6 +94,30 @@ def test_held_out_accuracy(spark, data_dir, report, guess, name, truth):
     assert sum(row[guess] == known[row.doc_id] for row in tested) > 0.95 * len(tested)
 
 
+def test_neighbours_of_the_sample_vectors_are_found(spark, data_dir):
+    embeddings = column_by_id(data_dir, "embeddings", "embedding")
+    ids, vectors = np.array(list(embeddings)), np.array(list(embeddings.values()))
+    found, right = queries.nearest_neighbours(spark, data_dir).collect(), 0
+    assert len(found) == 10 * (ids % 100 == 0).sum()
+    for hit in found:
+        distances = np.linalg.norm(vectors - embeddings[hit.query_id], axis=1)
+        assert hit.score == pytest.approx(distances[ids == hit.vec_id][0], rel=1e-12)
+        right += hit.vec_id in ids[np.argsort(distances)[1:11]]
+    assert 0.9 <= right / len(found) == pytest.approx(found[0].recall)
+
+
+@pytest.mark.parametrize(
+    "stage", [corpus_pipeline.remove_near_duplicates, corpus_pipeline.mix_sources]
+)
+def test_texts_are_shuffled_only_once(spark, tiny_dir, capsys, stage):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        docs = queries.read_table(spark, tiny_dir, "documents")
+        stage(spark, docs, tiny_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:row|text)#", plan)) == 1
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The insults and the e-mail address are made up for the test.
     writer = Writer()
