@@ -77,7 +77,7 @@ def build_index(
         posted = batch.take(row).append_column("list_no", pa.array(near[row, place], pa.int32()))
         return posted.append_column("home", pa.array(place == 0))
 
-    schema = "vector ARRAY<DOUBLE>, ids ARRAY<BIGINT>, list_no INT, home BOOLEAN"
+    schema = f"{distinct.table.schema.toDDL()}, list_no INT, home BOOLEAN"
     return VectorIndex(graph, store(_per_block(distinct.table, post, schema)).table, neighbours)
 
 
@@ -107,9 +107,10 @@ def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame) ->
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
+    """Vectors travel in the type that they have, and become doubles only inside a task."""
     finite = "forall(vector, x -> coalesce(abs(x) < double('infinity'), false))"
     return (
-        embeddings.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
+        embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
         .filter(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
         .distinct()
     )
@@ -165,7 +166,7 @@ def _search_lists(index: VectorIndex, queries: DataFrame, ratio: float) -> DataF
     def compare(visitors: pa.Table, postings: pa.Table) -> pa.Table:
         return pa.table(_closest(visitors, postings, count))
 
-    routed = _per_block(queries, route, "id BIGINT, vector ARRAY<DOUBLE>, lists ARRAY<INT>")
+    routed = _per_block(queries, route, f"{queries.schema.toDDL()}, lists ARRAY<INT>")
     visits = store(routed).table.selectExpr("id", "vector", "explode(lists) AS list_no")
 
     # A long or much visited list is cut into blocks on both sides, and all blocks meet each other.
