@@ -92,3 +92,12 @@ def test_one_class_gives_a_bounded_model_that_rejects_nothing(spark, learned):
     model = fit_toxicity(docs, table(spark, [(n, 1) for n in range(300)], LABELS), 50, 500)
     assert 0 < len(model.models.words) + len(model.models.pairs) <= 500
     assert drop_toxic(docs, model).count() == docs.count()
+
+
+def test_unseen_inflections_count_as_their_stem(spark, learned):
+    docs, by_stem = learned
+    labels = table(spark, [(n, int(n % 5 == 0)) for n in range(200)], LABELS)
+    by_word = fit_toxicity(docs, labels, stem_letters=None)
+    rant = documents(spark, [(1, f"{Writer(seed=2).text(90)} snarfles snarfling snarflehead")])
+    scores = rant.select(*(toxicity_score(F.col("text"), model) for model in (by_word, by_stem)))
+    assert [score >= THRESHOLD for score in scores.first()] == [False, True]
