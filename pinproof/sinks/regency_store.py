@@ -4,9 +4,11 @@ Spark reads the folder ``kdkab=04`` back as the number 4 and cannot tell '' from
 stays an ordinary column and the folders are named after a token derived from it.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pinproof.storage import files
+
 _FOLDER = "regency"
 
 
@@ -18,20 +20,25 @@ def _token(code: Column) -> Column:
     )
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    # Rebalancing gives a small regency one file and splits a large one over many tasks.
-    placed = rows.withColumn(_FOLDER, _token(F.col("kdkab"))).hint("rebalance", _FOLDER)
-    return placed.write.partitionBy(_FOLDER)
-
-
 def write_by_regency(rows: DataFrame, folder: str) -> None:
     """Create the store in a new ``folder``."""
-    _writer(rows).parquet(folder)
+    # Rebalancing gives a small regency one file and splits a large one over many tasks.
+    placed = rows.withColumn(_FOLDER, _token(F.col("kdkab"))).hint("rebalance", _FOLDER)
+    placed.write.partitionBy(_FOLDER).parquet(folder)
 
 
 def replace_regencies(rows: DataFrame, folder: str) -> None:
-    """Replace the regencies that occur in ``rows``; the files of the others are not touched."""
-    _writer(rows).option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
+    """Replace the regencies that occur in ``rows``; the files of the others are not touched.
+
+    The earlier delivery of each is set aside once all new rows are written.
+    """
+    folder = files.qualified(rows.sparkSession, folder)
+    with files.temporary_folder(folder) as staging:
+        write_by_regency(rows, f"{staging}/store")
+        for name in (entry.base_name for entry in files.list_entries(f"{staging}/store")):
+            if name.startswith(f"{_FOLDER}="):
+                files.replace_folder(f"{staging}/store/{name}", f"{folder}/{name}")
+    rows.sparkSession.catalog.refreshByPath(folder)
 
 
 def read_all_regencies(spark: SparkSession, folder: str, schema: str) -> DataFrame:

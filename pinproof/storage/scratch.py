@@ -60,7 +60,8 @@ def store(rows: DataFrame, path: str | None = None) -> Stored:
     """Write a Parquet table, by default to a scratch folder, and read it back.
 
     Unlike a checkpoint, the table tells the optimizer its true size, which loops depend on. A
-    table at ``path`` is overwritten; a folder that holds anything else is refused.
+    table at ``path`` is set aside once the new one is complete, so a failed job leaves it in
+    place. A folder that holds anything else is refused.
     """
     spark = rows.sparkSession
     path = files.qualified(spark, path) if path else f"{new_folder(spark)}/table"
@@ -68,7 +69,17 @@ def store(rows: DataFrame, path: str | None = None) -> Stored:
         for entry in files.list_entries(path):
             if not _TABLE_ENTRY.fullmatch(entry.base_name):
                 raise FileExistsError(f"{path} is not a Parquet table: it holds {entry.base_name}")
+        with files.temporary_folder(path.rpartition("/")[0]) as staging:
+            count = _write(rows, f"{staging}/table")
+            files.replace_folder(f"{staging}/table", path)
+        spark.catalog.refreshByPath(path)
+    else:
+        count = _write(rows, path)
+    return Stored(spark.read.schema(rows.schema).parquet(path), count)
+
+
+def _write(rows: DataFrame, path: str) -> int:
     written = Observation()
-    with session_defaults(spark, EVEN_JOINS):
-        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path, mode="overwrite")
-    return Stored(spark.read.schema(rows.schema).parquet(path), written.get["rows"])
+    with session_defaults(rows.sparkSession, EVEN_JOINS):
+        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path)
+    return written.get["rows"]

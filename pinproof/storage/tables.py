@@ -1,8 +1,8 @@
 """Parquet tables that change over time.
 
 Every change is an ordinary Parquet folder, and counts only once a numbered record names it. A job
-that stops halfway therefore leaves the table as it was, and its next attempt overwrites the
-unfinished folder. Each table has one writer at a time.
+that stops halfway therefore leaves the table as it was, and its next attempt sets the
+unfinished folder aside. Each table has one writer at a time.
 
 Tables with a key are partitioned into buckets by its hash, and a change reads and writes only the
 buckets of its own keys. The first write fixes their number; by default it is one per core.
@@ -35,6 +35,11 @@ class _Table:
     def _path(self, batch_id: int) -> str:
         return f"{self._folder}/_batch={batch_id}"
 
+    def _write(self, rows: DataFrame, batch_id: int, *partitions: str) -> None:
+        files.set_aside(self._path(batch_id))
+        # An object store may still show the emptied folder, which only appending accepts.
+        rows.write.parquet(self._path(batch_id), mode="append", partitionBy=list(partitions))
+
     def _scan(self, paths: Sequence[str], schema: str) -> DataFrame:
         if not paths:
             return self._spark.createDataFrame([], schema).filter("false")
@@ -51,7 +56,7 @@ class AppendTable(_Table):
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless an earlier attempt has already completed it."""
         if batch_id >= self.batches():
-            rows.write.parquet(self._path(batch_id), mode="overwrite")
+            self._write(rows, batch_id)
             self._records.add(batch_id, {})
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -109,7 +114,7 @@ class _BucketedTable(_Table):
         rows = rows.selectExpr("*", self._bucket_sql(layout))
         # One file per bucket, unless adaptive execution finds a bucket too large for one task.
         rows = rows.hint("rebalance", "_bucket") if self._key else rows
-        rows.write.parquet(self._path(batch_id), mode="overwrite", partitionBy="_bucket")
+        self._write(rows, batch_id, "_bucket")
         written = {entry.base_name for entry in files.list_entries(self._path(batch_id))}
         buckets = [[] if n in replaced else list(held) for n, held in enumerate(layout.buckets)]
         for bucket, held in enumerate(buckets):
