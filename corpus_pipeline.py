@@ -4,8 +4,13 @@ Each stage takes the documents that the one before it kept. All but the last ret
 ``documents`` and leave out any others. Null and empty texts pass the filters, count as copies of
 each other and add nothing to the mix. Repeated rows become one in the second stage. Ids, languages
 and sources may be null, and a table without rows gives one without rows.
+
+``python corpus_pipeline.py tables/ out/`` keeps every stage's result, and resumes after a stop.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +22,11 @@ from pinproof.llm.queries import (
     read_table,
     training_labels,
 )
+from pinproof.llm.staged_run import OtherRun, run_stages
+from pinproof.session import build_session
 from pinproof.storage.scratch import store
 
+TABLES = ("documents", "labels", "benchmark")
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -69,6 +77,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help=f"folder with the Parquet tables {', '.join(TABLES)}")
+    parser.add_argument("output", help="folder for the stages' results; give it again to resume")
+    options = parser.parse_args(arguments)
+    try:
+        results = run_stages(build_session(), STAGES, options.data_dir, TABLES, options.output)
+    except OtherRun as error:
+        raise SystemExit(f"{error}; choose a new folder") from error
+    for name, result in results.items():
+        print(f"{name:<26} {result.rows:>12,} rows  {options.output}/{name}.parquet")
+
+
 def _with_length(docs: DataFrame) -> DataFrame:
     return docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("earlier_length"))
 
@@ -77,3 +98,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
     """Set ``n_chars`` anew where a stage has changed the length of the text."""
     changed = F.when(F.length("text") != F.col("earlier_length"), F.length("text"))
     return docs.withColumn("n_chars", F.coalesce(changed, "n_chars")).drop("earlier_length")
+
+
+if __name__ == "__main__":
+    main()
