@@ -22,7 +22,7 @@ _BLOCKS = frozenset(
     """.split()
 )
 # Elements whose content is not text of the page.
-_OPAQUE = "script|style|title|textarea|noscript|template|iframe|svg"
+_OPAQUE = "script|style|title|textarea|noscript|template|iframe|svg|video|audio|canvas"
 # For an element, the open ones that its start tag ends.
 _ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}}
 _ENDS |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(("dd", "dt"), {"dd", "dt"})
@@ -39,6 +39,11 @@ _NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+
 # Python refuses numbers of thousands of digits, and eight already lie beyond all characters.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN = re.compile(r"\shidden(?:[\s=]|$)|display:\s*none", re.IGNORECASE)
+# Class names that give a page's topics, and say nothing of the element's role.
+_TOPIC_PREFIXES = ("tag-", "category-")
+# Inline elements, and the names of theirs, whose words are no part of the sentence around them.
+_MUTABLE = frozenset("a em font i ins small span".split())
+_MUTING = re.compile(r" (?:hidden(?!\S)|(?:ad|ads[a-z]*|advert[a-z]*|share|sponsored)(?![a-z]))")
 
 
 @dataclass(slots=True, eq=False)
@@ -85,25 +90,40 @@ class _Reader:
         self.pieces: list[str] = []
         self.link_chars = 0
         self.in_link = False
+        self.muted: list[str] = []
 
     def add_text(self, raw: str) -> None:
+        if self.muted:
+            return
         self.pieces.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
         if self.in_link:
             self.link_chars += len(self.pieces[-1].strip())
 
     def add_tag(self, tag: str, closing: bool, attributes: str) -> None:
+        if tag in _MUTABLE:
+            self.mute(tag, closing, attributes)
         if tag == "a":
             self.in_link = not closing and "href" in attributes.lower()
         elif tag in ("br", "hr"):
             self.end_block()
         elif tag in _BLOCKS:
             self.end_block()
+            self.muted.clear()
             if not closing:
                 self.start(tag, attributes)
             elif self.open_tags[tag]:
                 while self.close_innermost() != tag:
                     pass
 
+    def mute(self, tag: str, closing: bool, attributes: str) -> None:
+        """Skip a hidden or advertising inline element, at most to the end of its block."""
+        if closing:
+            if tag in self.muted[-1:]:
+                self.muted.pop()
+        elif not attributes.endswith("/"):
+            if tag == self.muted[-1] if self.muted else _MUTING.search(_key(tag, attributes)):
+                self.muted.append(tag)
+
     def start(self, tag: str, attributes: str) -> None:
         while (inner := self.open[-1][0]) == "p" or inner in _ENDS.get(tag, ()):
             self.close_innermost()
@@ -129,7 +149,8 @@ class _Reader:
 def _key(tag: str, attributes: str) -> str:
     """Digits are left out of the names, since they tend to number the pages."""
     hyphenated = re.sub("(?<=[a-z])(?=[A-Z])", "-", " ".join(_NAMING.findall(attributes)))
-    names = set(re.findall("[a-z][a-z_-]*", hyphenated.lower()))
+    words = re.findall("[a-z][a-z_-]*", hyphenated.lower())
+    names = {word for word in words if not word.startswith(_TOPIC_PREFIXES)}
     if _HIDDEN.search(_NAMING.sub("", attributes)):
         names.add("hidden")
     return " ".join([tag, *sorted(names)])

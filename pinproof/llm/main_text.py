@@ -41,9 +41,17 @@ _FURNITURE_NAMES = re.compile(
     r"|popup|promo|related|replies|reply|share|side|sidebar|social|sponsor[a-z]*|subscribe|widget)"
     r"(?![a-z])| hidden(?!\S)"
 )
+# Headings that announce furniture, and keys of furniture that may also frame a whole page.
+_FURNITURE_HEADING = re.compile(
+    r"[0-9 ]*(?:(?:readers?'? )?comments?|replies|kommentare?|commentaires?|comentarios?"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|advertisement)[0-9 ():]*",
+    re.IGNORECASE,
+)
+_FRAME = re.compile(r"^form\b|[a-z][_-]sidebar")
 _HEADER = re.compile(r"(?<![a-z])(?:header|head|topbar)(?![a-z])")
 _ARTICLE = re.compile(r"(?<!\S)(?:article|articlebody)(?!\S)")
 _CONTAINERS = {"article", "center", "div", "form", "main", "section", "table", "td", "tr"}
+_SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
 _PROSE = {"blockquote", "h2", "h3", "h4", "p", "pre"}
 
 
@@ -102,10 +110,15 @@ class _Reading:
         self.slots = slots
         self.template_pages = template_pages
         self.filled: dict[Term, set[Term]] = {}
+        self.around_title: tuple[Term, ...] = ()
 
     def article(self, page: Term) -> list[str]:
         """Descend to the smallest container that holds most of the running text, and read it."""
         region, titles = page, []
+        self.around_title = min(self.title_paths(page), key=_furniture_on, default=())
+        if not self.weight(page):
+            self.around_title = next(self.framed_paths(page), ())
+            self.filled.clear()
         if not self.weight(page):
             return []
         while not _ARTICLE.search(region.key) and (inner := self.dominant_child(region)):
@@ -118,9 +131,10 @@ class _Reading:
     def dominant_child(self, region: Term) -> Term | None:
         children = list(self.open_children(region, False))
         marked = [term for term in children if self.has_article(term)]
-        inner = max(marked or children, key=self.weight)
-        if marked:
-            return inner
+        inner = max(children, key=self.weight)
+        # Teasers are marked as articles too, but the title stands with the longer text.
+        if marked and (inner in marked or inner not in self.around_title):
+            return max(marked, key=self.weight)
         fellows = (term for term in children if term is not inner and self.weight(term))
         is_one_of_many = any(
             term.tag in _PROSE or self.filled[term] & self.filled[inner] for term in fellows
@@ -165,34 +179,62 @@ class _Reading:
         slot = self.slots[block]
         return not self.is_template(block) and (in_article or 2 * slot.link_chars <= slot.chars)
 
-    def titles(self, term: Term, may_be_unique: bool = True) -> Iterator[Term]:
-        """The main headings that change from page to page, as the name of the site does not.
+    def titles(self, term: Term) -> Iterator[Term]:
+        return (path[-1] for path in self.title_paths(term))
+
+    def title_paths(self, term: Term, may_be_unique: bool = True) -> Iterator[tuple[Term, ...]]:
+        """The ways to the main headings that change from page to page, as a site's name does not.
 
         One that only a single page has counts too, unless it stands in a header.
         """
         if term.tag == "h1":
             slots = (self.slots[block] for block in term.children if block.key == TEXT)
             if any(slot.digest is None or (may_be_unique and slot.pages == 1) for slot in slots):
-                yield term
-        elif term.tag in _CONTAINERS or term.tag in ("header", "hgroup"):
+                yield (term,)
+        elif term.tag in _CONTAINERS or term.tag in ("html", "header", "hgroup"):
+            may_be_unique = may_be_unique and not _HEADER.search(term.key)
+            for child in term.children:
+                yield from ((term, *path) for path in self.title_paths(child, may_be_unique))
+
+    def framed_paths(self, term: Term) -> Iterator[tuple[Term, ...]]:
+        """The ways to the forms and column layouts that hold both furniture and running text."""
+        if _FRAME.search(term.key):
+            if any(_is_furniture(child, False) for child in term.children) and any(
+                child.tag in _CONTAINERS and self.weight(child)
+                for child in self.open_children(term, False)
+            ):
+                yield (term,)
+        elif not _is_furniture(term, False):
             for child in term.children:
-                yield from self.titles(child, may_be_unique and not _HEADER.search(term.key))
+                yield from ((term, *path) for path in self.framed_paths(child))
 
     def open_children(self, term: Term, in_article: bool) -> Iterator[Term]:
         """The children that are no furniture, or that hold the title in spite of their name."""
         for child in term.children:
-            if not _is_furniture(child.key, in_article) or any(self.titles(child)):
+            if child in self.around_title or not _is_furniture(child, in_article):
                 yield child
 
 
-def _is_furniture(key: str, in_article: bool) -> bool:
+def _is_furniture(term: Term, in_article: bool) -> bool:
     """An article's own header is not, since it holds the title."""
+    key = term.key
+    if term.children and term.tag in ("div", "section") and _announces_furniture(term.children[0]):
+        return True
     if " " not in key:
         return key in _FURNITURE_TAGS or (key == "header" and not in_article)
     by_name = _FURNITURE_NAMES.search(key) or (not in_article and _HEADER.search(key))
     return bool(by_name) or key.partition(" ")[0] in _FURNITURE_TAGS
 
 
+def _announces_furniture(term: Term) -> bool:
+    texts = (block.text for block in term.children)
+    return term.tag in _SUBHEADINGS and any(map(_FURNITURE_HEADING.fullmatch, texts))
+
+
+def _furniture_on(path: tuple[Term, ...]) -> int:
+    return sum(_is_furniture(term, True) for term in path)
+
+
 def _has_title(term: Term) -> bool:
     return term.tag == "h1" or any(map(_has_title, term.children))
 

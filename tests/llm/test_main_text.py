@@ -31,6 +31,22 @@ LAYOUTS = {
     "table": """<table><tr><td>The site's name<tr><td><a href=/>{noise}</a><br><a href=/>Home</a>
         <td><h1>{title}</h1>{paragraphs}<tr><td><center>All rights reserved</center></table>""",
 }
+# Layouts whose tags and names point away from the article, or fail to point at the furniture.
+MISLEADING = {
+    "topics": "<article class='post tag-social category-ads'><h2>{title}</h2>{paragraphs}",
+    "form": """<form><div class=menu>{noise}</div><div><h2>{title}</h2>{paragraphs}</div>
+        <div class=footer>{noise}</div></form>""",
+    "columns": """<div class=layout-sidebar-right><div><h2>{title}</h2>{paragraphs}</div>
+        <div class=sidebar><p>{noise}</div></div>""",
+    "teasers": """<div class=story><h1>{title}</h1>{paragraphs}</div>
+        <div><article><p>{noise}</article><article><p>{noise}</article></div>""",
+    "discussion": """<article><h1>{title}</h1>{paragraphs}
+        <section><h3>2 Comments</h3><p>{noise}<p>{noise}</section></article>""",
+    "inline": """<article><h1>{title}<span hidden><span>a</span>{noise}</span></h1>{paragraphs}
+        <ins class=advert>{noise}</ins><video>{noise}</video><a class=share-link>{noise}""",
+    "headings": """<div class=sidebar><h1>{noise}</h1></div><article><h1>{title}</h1>{paragraphs}
+        <div class=related><h1>{noise}</h1><p>{noise}</div></article>""",
+}
 
 
 def wrapper_of(*pages: str) -> Term:
@@ -43,7 +59,8 @@ def site(layout: str, count: int) -> list[tuple[str, str]]:
     for number in range(count):
         blocks = list(map(writer.text, [4, *[60 if number else 2] * (1 + number % 4)]))
         paragraphs = "".join(f"<p>{block}" for block in blocks[1:])
-        page = LAYOUTS[layout].format(title=blocks[0], paragraphs=paragraphs, noise=writer.text(12))
+        template = (LAYOUTS | MISLEADING)[layout]
+        page = template.format(title=blocks[0], paragraphs=paragraphs, noise=writer.text(12))
         pages.append((page, "\n".join(blocks)))
     return pages
 
@@ -96,6 +113,25 @@ def test_single_pages(page, text):
     assert read_page(page, wrapper_of(page)) == read_page(page, None) == text
 
 
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_articles_are_found_in_spite_of_their_markup(layout):
+    pages, texts = zip(*site(layout, 12))
+    wrapper = wrapper_of(*pages)
+    assert tuple(read_page(page, wrapper) for page in pages) == texts
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<p>a <span class=ad>no</span>b<span hidden>no<p>c", "a b\nc"),
+        ("<pre>x <span class=comment># why</span></pre>", "x # why"),
+        ("<article></article><div class=left-sidebar><p>no<div class=ad>no</div></div>", ""),
+    ],
+)
+def test_only_furniture_is_skipped(page, text):
+    assert read_page(page, None) == text
+
+
 @pytest.mark.parametrize("broadcast_bytes", [main_text.BROADCAST_BYTES, 0])
 def test_articles_are_extracted_from_every_layout(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(main_text, "BROADCAST_BYTES", broadcast_bytes)
