@@ -80,6 +80,8 @@ class Kind(NamedTuple):
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _PROPER = r"\p{Lu}\p{Ll}++"
 _DIGIT = "[0-9]"
+# Tested first, so that a list of words is not tried at every digit and space.
+_WORD_START = r"(?=\p{L})(?<!\p{L})"
 _MAIL_CUES = "e-?mail|contact|write to|correo|courriel"
 _PHONE_CUES = "tel|phone|telephone|telefon|teléfono|téléphone|mobile|cell|call|fax"
 KINDS = (
@@ -173,13 +175,13 @@ def _is_placeholder(span: Column) -> Column:
 
 
 def _names_any(value: Column, gazetteer: list[str], where: str = "{}") -> Column:
-    entry = rf"(?<!\p{{L}})(?:{'|'.join(gazetteer)})(?!\p{{L}})"
+    entry = rf"{_WORD_START}(?:{'|'.join(gazetteer)})(?!\p{{L}})"
     return value.rlike("(?iu)" + where.format(entry))
 
 
 def _follows(span: Column, cues: str, filler_words: int) -> Column:
     filler = rf"(?:\P{{L}}++\p{{L}}++){{0,{filler_words}}}"
-    return span.before.rlike(rf"(?iu)(?<!\p{{L}})(?:{cues}){filler}\P{{L}}*+$")
+    return span.before.rlike(rf"(?iu){_WORD_START}(?:{cues}){filler}\P{{L}}*+$")
 
 
 def _announced(span: Column) -> Column:
