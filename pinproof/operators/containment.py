@@ -25,6 +25,7 @@ from pinproof.functions.geometry import (
 )
 from pinproof.functions.sql import let_sql
 from pinproof.operators.relational import join_lookup
+from pinproof.session import broadcast_limit
 from pinproof.storage.scratch import checkpoint, store
 
 CELL = ("cell_x", "cell_y")
@@ -267,10 +268,9 @@ class BoundaryMap:
         return replace(self, features=features, stored_grid=None)
 
     def _is_small(self) -> bool:
-        threshold = self.features.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         # Dividing cells enters a feature in at most nine times as many.
         bound = self.grid_bytes * (1 if self.divided_cells is None else 9)
-        return bound <= _MAX_BROADCAST_BOUND and not threshold.startswith("-")
+        return bound <= broadcast_limit(self.features.sparkSession, _MAX_BROADCAST_BOUND)
 
     def _in_cells(self, points: DataFrame) -> DataFrame:
         cell_x, cell_y = (_cell_sql(axis, self.cell_size) for axis in ("lon", "lat"))

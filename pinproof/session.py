@@ -1,5 +1,6 @@
 """Creating and adjusting the Spark session."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -25,6 +26,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -53,3 +55,12 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Abstra
     """Like ``session_settings``, but only for the settings that the user has not chosen."""
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     return session_settings(spark, unset)
+
+
+def broadcast_limit(spark: SparkSession, most: int) -> int:
+    """The bytes that a join may broadcast: ``most``, or a lower threshold that the user has set."""
+    chosen = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    if chosen is None:
+        return most
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", chosen.strip().lower()).groups()
+    return min(most, int(number) * 1024 ** _BYTE_UNITS.index(unit))

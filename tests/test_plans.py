@@ -62,6 +62,19 @@ def test_a_hot_map_pin_is_split(spark, capsys):
         assert "skew=true" in executed_plan(located.groupBy("inside").sum("x"), capsys)
 
 
+@pytest.mark.parametrize(
+    "threshold, broadcast",
+    [(None, True), ("10MB", True), ("1g", True), ("2kb", False), ("500", False), ("-1", False)],
+)
+def test_the_map_is_broadcast_only_within_a_chosen_threshold(spark, capsys, threshold, broadcast):
+    points = spark.range(100).selectExpr("id + 0.5D AS lon", "0.5D AS lat")
+    boundaries = map_of(spark, [polygon(box(x, 0, x + 1, 1)) for x in range(100)])
+    chosen = {"spark.sql.autoBroadcastJoinThreshold": threshold} if threshold else {}
+    with session_settings(spark, chosen):
+        boundaries.locate(points).explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+
+
 def test_much_repeated_ids_share_the_joins_of_the_other_rows(spark, tmp_path, capsys):
     check = {"gcs_result": "1", "latlong_status_gc": "valid"}
     records = [check | {"record_no": n, "idsbr": str(max(n, 260))} for n in range(300)]
