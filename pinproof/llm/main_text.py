@@ -157,7 +157,7 @@ class _Reading:
 
     def is_template(self, block: Term) -> bool:
         slot = self.slots[block]
-        return slot.digest is not None and slot.pages >= self.template_pages
+        return slot.pages >= self.template_pages and slot.digest == wrappers.digest(block)
 
     def has_article(self, term: Term) -> bool:
         if _ARTICLE.search(term.key):

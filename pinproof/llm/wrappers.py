@@ -8,32 +8,39 @@ Generalising takes two wrappers and gives one, so a host's pages can be reduced
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
+from itertools import accumulate
+
+import numpy as np
 
 from pinproof.llm.html_tokens import TEXT, Term
 
 _LONGEST_PERIOD = 4
-# A longer sequence has no useful order left, and is loosened to "(a? b? c?)+".
-_LONGEST_SEQUENCE = 32
-_LOOSE = "(any)"
+# A larger table of alignment scores is computed in parts, with the same result.
+_SCORES_IN_MEMORY = 4_000_000
 # A larger wrapper is no template any more. Its rarest terms give way to a wildcard.
 _MOST_TERMS = 1500
 
 Slots = dict[Term, Term]
 
 
+def digest(block: Term) -> int:
+    """What stands for a block's text in a slot."""
+    return zlib.crc32(block.text.encode())
+
+
 def page_wrapper(page: Term) -> tuple[Term, Slots]:
     """The wrapper of one page, and for each of its text blocks the slot that stands for it."""
     merged_into: Slots = {}
 
     def fold(term: Term) -> Term:
         if term.key == TEXT:
-            digest = zlib.crc32(term.text.encode())
-            slot = Term(TEXT, chars=term.chars, link_chars=term.link_chars, digest=digest)
+            slot = Term(TEXT, chars=term.chars, link_chars=term.link_chars, digest=digest(term))
             merged_into[term] = slot
             return slot
-        children = _fold_repeats([fold(child) for child in term.children], merged_into)
-        return Term(term.key, _shortened(children, merged_into))
+        return Term(term.key, _fold_repeats([fold(child) for child in term.children], merged_into))
 
     wrapper = fold(page)
     for term in reversed(merged_into):
@@ -61,12 +68,7 @@ def matching_slots(own: Term, wrapper: Term) -> Iterator[tuple[Term, Term]]:
     if own.key == TEXT:
         yield own, wrapper
         return
-    if _is_loose(own.children) or _is_loose(wrapper.children):
-        by_key = {term.key: term for term in _ungrouped(wrapper.children)}
-        pairs = [(by_key.get(term.key), term) for term in _ungrouped(own.children)]
-    else:
-        pairs = _align(wrapper.children, own.children)
-    for general, particular in pairs:
+    for general, particular in _align(wrapper.children, own.children):
         if general and particular:
             yield from matching_slots(particular, general)
 
@@ -110,49 +112,80 @@ def _unify(kept: Term, other: Term, merged_into: Slots | None) -> None:
             merged_into[other] = kept
         return
 
-    within = {} if merged_into is None else merged_into
-    ours, theirs = kept.children, other.children
-    if _is_loose(ours) != _is_loose(theirs):
-        ours, theirs = _loosened(ours, within), _loosened(theirs, within)
     children = []
-    for left, right in _pair_by_key(ours, theirs) if kept.key == _LOOSE else _align(ours, theirs):
+    for left, right in _align(kept.children, other.children):
         children.append(left or right)
         if left and right:
             _unify(left, right, merged_into)
         else:
             children[-1].optional = True
-    kept.children = children if _is_group(kept) else _shortened(children, within)
+    kept.children = children
 
 
 def _align(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Term | None]]:
-    """Pair terms with equal keys in order, preferring those whose children agree as well."""
+    """All terms of both sides in order, each with its partner if it has one."""
     if [term.key for term in left] == [term.key for term in right]:
         return list(zip(left, right))
+    shared = {term.key for term in left} & {term.key for term in right}
+    ours = [i for i, term in enumerate(left) if term.key in shared]
+    theirs = [j for j, term in enumerate(right) if term.key in shared]
+    pairs, i, j = [], 0, 0
+    for row, column in _best_pairing([left[n] for n in ours], [right[n] for n in theirs]):
+        pairs += [(term, None) for term in left[i : ours[row]]]
+        pairs += [(None, term) for term in right[j : theirs[column]]]
+        pairs.append((left[ours[row]], right[theirs[column]]))
+        i, j = ours[row] + 1, theirs[column] + 1
+    return pairs + [(term, None) for term in left[i:]] + [(None, term) for term in right[j:]]
+
+
+def _best_pairing(left: list[Term], right: list[Term]) -> list[tuple[int, int]]:
+    """Pair the places of equal keys in order, preferring terms whose children agree as well.
+
+    A pair that opens with the same text outweighs all pairs that do not, so the template's
+    constant blocks find each other however much varying text stands between them.
+    """
+    places = defaultdict(list)
+    for j, term in enumerate(right):
+        places[term.key].append(j)
     shapes = [_shape(term)[1] for term in right]
-    best = [[0.0] * (len(right) + 1)]
-    for term in left:
-        above, row, shape = best[-1], [0.0], _shape(term)[1]
-        for j, other in enumerate(right):
-            score = max(above[j + 1], row[j])
-            if term.key == other.key:
-                likeness = (len(shape & shapes[j]) + 1) / (len(shape | shapes[j]) + 1)
-                score = max(score, above[j] + likeness)
-            row.append(score)
-        best.append(row)
-
-    pairs, i, j = [], len(left), len(right)
-    while i or j:
-        skip_right = j > 0 and best[i][j] == best[i][j - 1]
-        skip_left = not skip_right and best[i][j] == best[i - 1][j]
-        i, j = i - (not skip_right), j - (not skip_left)
-        pairs.append((None if skip_right else left[i], None if skip_left else right[j]))
+    # A varying text becomes NaN, which equals nothing.
+    openings = np.array([_opening(term) for term in right], float)
+
+    @lru_cache(maxsize=64)
+    def partners(key: str, shape: frozenset[str]) -> tuple[np.ndarray, np.ndarray]:
+        others = (shapes[j] for j in places[key])
+        likeness = [(len(shape & other) + 1) / (len(shape | other) + 1) for other in others]
+        return np.array(places[key]), np.array(likeness)
+
+    def next_row(above: np.ndarray, term: Term) -> np.ndarray:
+        columns, gains = partners(*_shape(term))
+        if (opening := _opening(term)) is not None:
+            gains = gains + len(right) * (openings[columns] == opening)
+        row = above.copy()
+        row[columns + 1] = above[columns] + gains
+        return np.maximum.accumulate(np.maximum(row, above))
+
+    rows = _last_row_first(np.zeros(len(right) + 1), left, next_row)
+    pairs, row, j = [], next(rows), len(right)
+    for i, above in zip(reversed(range(len(left))), rows):
+        j = int(row.searchsorted(row[j]))
+        if row[j] != above[j]:
+            j -= 1
+            pairs.append((i, j))
+        row = above
     return pairs[::-1]
 
 
-def _pair_by_key(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Term | None]]:
-    unpaired = {term.key: term for term in right}
-    pairs = [(term, unpaired.pop(term.key, None)) for term in left]
-    return pairs + [(None, term) for term in unpaired.values()]
+def _last_row_first(
+    first: np.ndarray, terms: list[Term], next_row: Callable[[np.ndarray, Term], np.ndarray]
+) -> Iterator[np.ndarray]:
+    """The row of scores after each term, from the last back to ``first``."""
+    if len(terms) < 2 or len(terms) * len(first) <= _SCORES_IN_MEMORY:
+        yield from reversed(list(accumulate(terms, next_row, initial=first)))
+        return
+    earlier, later = terms[: len(terms) // 2], terms[len(terms) // 2 :]
+    yield from _last_row_first(reduce(next_row, earlier, first), later, next_row)
+    yield from _last_row_first(first, earlier[:-1], next_row)
 
 
 def _fold_repeats(terms: list[Term], merged_into: Slots) -> list[Term]:
@@ -178,37 +211,21 @@ def _fold_repeats(terms: list[Term], merged_into: Slots) -> list[Term]:
     return terms
 
 
-def _shortened(terms: list[Term], merged_into: Slots) -> list[Term]:
-    return _loosened(terms, merged_into) if len(terms) > _LONGEST_SEQUENCE else terms
-
+def _shape(term: Term) -> tuple[str, frozenset[str]]:
+    return term.key, frozenset([child.key for child in term.children])
 
-def _loosened(terms: list[Term], merged_into: Slots) -> list[Term]:
-    by_key: dict[str, Term] = {}
-    for term in _ungrouped(terms):
-        term.optional = True
-        if by_key.setdefault(term.key, term) is not term:
-            _unify(by_key[term.key], term, merged_into)
-    pages = max((term.pages for term in by_key.values()), default=0)
-    return [Term(_LOOSE, list(by_key.values()), repeated=True, pages=pages)]
 
-
-def _shape(term: Term) -> tuple[str, set[str]]:
-    return term.key, {child.key for child in term.children}
+def _opening(term: Term) -> int | None:
+    """The digest of the text that a term starts with, if that is constant."""
+    while term.children:
+        term = term.children[0]
+    return term.digest
 
 
 def _is_group(term: Term) -> bool:
     return term.key[0] == "("
 
 
-def _is_loose(terms: list[Term]) -> bool:
-    return bool(terms) and terms[0].key == _LOOSE
-
-
-def _ungrouped(terms: list[Term]) -> Iterator[Term]:
-    for term in terms:
-        yield from _ungrouped(term.children) if _is_group(term) else [term]
-
-
 def _terms(wrapper: Term) -> Iterator[Term]:
     waiting = [wrapper]
     while waiting:

@@ -65,6 +65,15 @@ def site(layout: str, count: int) -> list[tuple[str, str]]:
     return pages
 
 
+def post(writer: Writer, length: int, tags: tuple[str, ...] = ("p",)) -> tuple[str, str]:
+    """A made-up page and its main text, which shares its container with two constant blocks."""
+    title, *blocks = (writer.text(12) for _ in range(length + 1))
+    chosen = [*writer.random.choices(tags, k=length - 1), "blockquote"]
+    body = "".join(f"<{tag}>{block}</{tag}>" for tag, block in zip(chosen, blocks))
+    page = f"<div class=post><div>Welcome</div><h1>{title}</h1>{body}<div>Tell a friend</div></div>"
+    return page, "\n".join([title, *blocks])
+
+
 def test_mismatches_become_slots_options_and_repeats():
     wrapper = wrapper_of(
         "<h2>Books</h2><h1>A</h1><dl><dt>a<dd>b<dt>c<dd>d</dl><p>x",
@@ -86,6 +95,25 @@ def test_a_wrapper_accepts_every_page_that_it_was_inferred_from(pages):
     assert all(re.fullmatch(pattern, wrappers.expression(parse(page))) for page in pages)
 
 
+@pytest.mark.parametrize("lengths", [[300], [20] * 40], ids=["one long page", "many mixed pages"])
+def test_long_sequences_leave_the_other_texts_of_a_host_unchanged(lengths):
+    writer = Writer()
+    cases = [post(writer, 3) for _ in range(6)]
+    cases += [post(writer, length, ("p", "h2", "ul", "pre", "div")) for length in lengths]
+    for some in (cases[:6], cases, cases[::-1]):
+        pages, texts = zip(*some)
+        wrapper = wrapper_of(*pages)
+        assert tuple(read_page(page, wrapper) for page in pages) == texts
+
+
+def test_aligning_in_parts_gives_the_same_wrapper(monkeypatch):
+    writer = Writer()
+    pages = [post(writer, 150, ("p", "h2", "ul", "pre"))[0] for _ in range(4)]
+    at_once = wrappers.to_json(wrapper_of(*pages))
+    monkeypatch.setattr(wrappers, "_SCORES_IN_MEMORY", 50)
+    assert wrappers.to_json(wrapper_of(*pages)) == at_once
+
+
 def test_a_wrapper_stays_small_on_a_host_without_a_template():
     writer = Writer()
     blocks = (f"<div class='{writer.text(3)}'>x</div>" for _ in range(2400))
