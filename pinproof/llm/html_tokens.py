@@ -52,6 +52,7 @@ class Term:
 
     ``key`` is an element's tag followed by its classes, id and role. The counts sum over the
     ``pages`` that had the term. ``digest`` stands for a slot's text while all those pages agree.
+    An element is ``unique`` if it has a name, and on none of those pages a sibling with its key.
     """
 
     key: str
@@ -62,6 +63,7 @@ class Term:
     chars: int = 0
     link_chars: int = 0
     digest: int | None = None
+    unique: bool = False
     text: str = ""
 
     @property

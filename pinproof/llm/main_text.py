@@ -1,7 +1,7 @@
 """The main text of web pages, read through wrappers that are inferred for each host.
 
 The first pass reduces all pages of a host to one wrapper: within each task, then in a tree of
-salted groups, so only small wrappers are shuffled and a hot host is spread over many tasks. The
+salted groups, so only wrappers are shuffled and a hot host is spread over many tasks. The
 second pass aligns each page with its host's wrapper. The wrapper tells which slots hold the
 template's own words and where the host's running text lies, even on a page whose article is short.
 """
@@ -9,7 +9,7 @@ template's own words and where the host's running text lies, even on a page whos
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache, partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pinproof.llm import wrappers
 from pinproof.llm.html_tokens import TEXT, Term, parse
+from pinproof.llm.tables import shuffle_partitions
 from pinproof.llm.url_filter import url_host
 from pinproof.operators.relational import join_lookup
 from pinproof.storage.scratch import store
@@ -28,6 +29,8 @@ BROADCAST_BYTES = 32_000_000
 _WRAPPERS = "host STRING, shape BIGINT, wrapper STRING"
 _GROUPS_PER_HOST = (4096, 64, 1)
 _ROWS_PER_BATCH = 500
+# A longer wrapper is sent once to each task that reads its host, and not with every page.
+_INLINE_BYTES = 64_000
 # Text is taken for part of the template once so many pages have it in the same slot.
 _TEMPLATE_PAGES = 4
 _DOMINANT_SHARE = 0.6
@@ -57,15 +60,15 @@ _PROSE = {"blockquote", "h2", "h3", "h4", "p", "pre"}
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Each ``host`` with the ``wrapper`` of all its pages, which ``wrappers.from_json`` reads."""
-    partial = _hosted(pages).select("host", "html").mapInArrow(_page_wrappers, _WRAPPERS)
+    merged = _hosted(pages).select("host", "html").mapInArrow(_page_wrappers, _WRAPPERS)
     for groups in _GROUPS_PER_HOST:
-        partial = (
-            partial.withColumn("group", F.col("shape") % groups)
+        merged = (
+            merged.withColumn("group", F.col("shape") % groups)
             .repartition("host", "group")
             .sortWithinPartitions("host", "group", "shape")
-            .mapInArrow(_generalised, _WRAPPERS)
+            .mapInArrow(partial(_generalised, whole_hosts=groups == 1), _WRAPPERS)
         )
-    return partial.drop("shape")
+    return merged.drop("shape")
 
 
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
@@ -77,8 +80,12 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     ids stay as they are. Other input columns are ignored.
     """
     known = store(infer_wrappers(pages) if host_wrappers is None else host_wrappers).table
-    size = known.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
-    known = F.broadcast(known) if size <= BROADCAST_BYTES else known
+    length = F.octet_length("wrapper")
+    size, longest = known.agg(F.sum(F.octet_length("host") + length), F.max(length)).first()
+    inline = known.withColumns(
+        {"wrapper": F.when(length <= _INLINE_BYTES, F.col("wrapper")), "length": length}
+    )
+    inline = F.broadcast(inline) if (size or 0) <= BROADCAST_BYTES else inline
 
     @F.arrow_udf("string")
     def main_text(htmls: pa.Array, stored: pa.Array) -> pa.Array:
@@ -87,9 +94,14 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
         texts = [read_page(page, load(wrapper) if wrapper else None) for page, wrapper in pairs]
         return pa.array(texts, pa.string())
 
-    return join_lookup(_hosted(pages), known, ["host"]).select(
+    joined = join_lookup(_hosted(pages), inline, ["host"])
+    is_large = F.coalesce("length", F.lit(0)) > _INLINE_BYTES
+    read = joined.filter(~is_large).select(
         "page_id", "url", main_text("html", "wrapper").alias("text")
     )
+    if (longest or 0) <= _INLINE_BYTES:
+        return read
+    return read.union(_read_by_host(joined.filter(is_large), known.filter(length > _INLINE_BYTES)))
 
 
 def read_page(html: str, wrapper: Term | None) -> str:
@@ -244,6 +256,32 @@ def _hosted(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", url_host(F.col("url")).alias("host"), html.alias("html"))
 
 
+def _read_by_host(hosted: DataFrame, host_wrappers: DataFrame) -> DataFrame:
+    """Deal each host's pages out to all tasks, every share behind one copy of the wrapper."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wrapper = None
+        for batch in batches:
+            texts = []
+            for html, stored in zip(batch["html"], batch["wrapper"]):
+                if stored.is_valid:
+                    wrapper = wrappers.from_json(stored.as_py())
+                else:
+                    texts.append(read_page(html.as_py(), wrapper))
+            pages = batch.select(["page_id", "url"]).filter(batch["wrapper"].is_null())
+            yield pages.append_column("text", pa.array(texts, pa.string()))
+
+    share = F.pmod(F.xxhash64("page_id", "url"), F.lit(shuffle_partitions(hosted.sparkSession)))
+    dealt = hosted.select("page_id", "url", "host", "html", share.alias("share"))
+    copies = dealt.select("host", "share").distinct().join(host_wrappers, "host")
+    return (
+        dealt.unionByName(copies, allowMissingColumns=True)
+        .repartition("host", "share")
+        .sortWithinPartitions("host", "share", F.isnull("wrapper"))
+        .mapInArrow(read, f"{dealt.select('page_id', 'url').schema.toDDL()}, text STRING")
+    )
+
+
 def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pages of equal shape merge in any order, so the result is free of the partitioning."""
     for batch in batches:
@@ -258,7 +296,7 @@ def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _generalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _generalised(batches: Iterator[pa.RecordBatch], whole_hosts: bool) -> Iterator[pa.RecordBatch]:
     """One wrapper for each host and group of rows that are sorted by host, group and shape."""
 
     def of_shape(rows: Iterable[dict]) -> Term:
@@ -266,7 +304,8 @@ def _generalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def of_group(rows: Iterable[dict]) -> Term:
         shapes = (of_shape(alike) for _, alike in groupby(rows, itemgetter("shape")))
-        return reduce(lambda kept, other: wrappers.pruned(wrappers.generalise(kept, other)), shapes)
+        wrapper = reduce(wrappers.generalise, shapes)
+        return wrappers.pruned(wrapper) if whole_hosts else wrapper
 
     rows = (row for batch in batches for row in batch.to_pylist())
     yield from _as_batches(
@@ -278,5 +317,5 @@ def _generalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _as_batches(rows: Iterable[tuple[str, int, Term]]) -> Iterator[pa.RecordBatch]:
     for some in batched(rows, _ROWS_PER_BATCH):
         hosts, shapes, terms = zip(*some)
-        stored = [wrappers.to_json(wrappers.pruned(term)) for term in terms]
+        stored = list(map(wrappers.to_json, terms))
         yield pa.record_batch({"host": hosts, "shape": shapes, "wrapper": stored})

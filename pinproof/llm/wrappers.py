@@ -6,9 +6,10 @@ that repeats its neighbour becomes a repeated group, and any other stretch becom
 Generalising takes two wrappers and gives one, so a host's pages can be reduced in a tree.
 """
 
+import heapq
 import json
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
 from itertools import accumulate
@@ -20,8 +21,6 @@ from pinproof.llm.html_tokens import TEXT, Term
 _LONGEST_PERIOD = 4
 # A larger table of alignment scores is computed in parts, with the same result.
 _SCORES_IN_MEMORY = 4_000_000
-# A larger wrapper is no template any more. Its rarest terms give way to a wildcard.
-_MOST_TERMS = 1500
 
 Slots = dict[Term, Term]
 
@@ -40,7 +39,12 @@ def page_wrapper(page: Term) -> tuple[Term, Slots]:
             slot = Term(TEXT, chars=term.chars, link_chars=term.link_chars, digest=digest(term))
             merged_into[term] = slot
             return slot
-        return Term(term.key, _fold_repeats([fold(child) for child in term.children], merged_into))
+        children = _fold_repeats([fold(child) for child in term.children], merged_into)
+        if named := [child.key for child in children if " " in child.key]:
+            uses = Counter(named)
+            for child in children:
+                child.unique = uses[child.key] == 1
+        return Term(term.key, children)
 
     wrapper = fold(page)
     for term in reversed(merged_into):
@@ -55,11 +59,18 @@ def generalise(wrapper: Term, other: Term) -> Term:
 
 
 def pruned(wrapper: Term) -> Term:
-    """The wrapper with at most a fixed number of terms, those that the most pages have."""
-    support = sorted((term.pages for term in _terms(wrapper)), reverse=True)
-    if len(support) > _MOST_TERMS:
-        for term in _terms(wrapper):
-            term.children = [child for child in term.children if child.pages > support[_MOST_TERMS]]
+    """The finished wrapper of all pages of a host, without the terms that only one page has.
+
+    That page knows as much of them by itself. A unique element that the order of its siblings has
+    put in several places is joined first, so that all its pages count.
+    """
+    for term in _terms(wrapper):
+        joined: dict[str | Term, Term] = {}
+        for child in term.children:
+            first = joined.setdefault(child.key if child.unique else child, child)
+            if first is not child:
+                _unify(first, child, None)
+        term.children = [child for child in joined.values() if child.pages > 1]
     return wrapper
 
 
@@ -68,7 +79,10 @@ def matching_slots(own: Term, wrapper: Term) -> Iterator[tuple[Term, Term]]:
     if own.key == TEXT:
         yield own, wrapper
         return
-    for general, particular in _align(wrapper.children, own.children):
+    wanted = {term.key: term for term in own.children if term.unique}
+    known = {term.key: term for term in wrapper.children if term.unique and term.key in wanted}
+    others = ([term for term in side.children if term.key not in known] for side in (wrapper, own))
+    for general, particular in [(known[key], wanted[key]) for key in known] + _align(*others):
         if general and particular:
             yield from matching_slots(particular, general)
 
@@ -86,7 +100,7 @@ def expression(term: Term) -> str:
 
 def to_json(wrapper: Term) -> str:
     def listed(term: Term) -> list:
-        counts = [term.pages, term.chars, term.link_chars, term.digest]
+        counts = [term.pages, term.chars, term.link_chars, term.digest, term.unique]
         return [term.key, list(map(listed, term.children)), term.optional, term.repeated, *counts]
 
     return json.dumps(listed(wrapper), separators=(",", ":"))
@@ -104,6 +118,7 @@ def _unify(kept: Term, other: Term, merged_into: Slots | None) -> None:
     kept.pages = kept.pages + other.pages if merged_into is None else max(kept.pages, other.pages)
     kept.optional |= other.optional
     kept.repeated |= other.repeated
+    kept.unique &= other.unique
     if kept.key == TEXT:
         kept.chars += other.chars
         kept.link_chars += other.link_chars
@@ -119,6 +134,7 @@ def _unify(kept: Term, other: Term, merged_into: Slots | None) -> None:
             _unify(left, right, merged_into)
         else:
             children[-1].optional = True
+            children[-1].unique &= merged_into is None
     kept.children = children
 
 
@@ -131,11 +147,18 @@ def _align(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Term
     theirs = [j for j, term in enumerate(right) if term.key in shared]
     pairs, i, j = [], 0, 0
     for row, column in _best_pairing([left[n] for n in ours], [right[n] for n in theirs]):
-        pairs += [(term, None) for term in left[i : ours[row]]]
-        pairs += [(None, term) for term in right[j : theirs[column]]]
+        pairs += _unpaired(left[i : ours[row]], right[j : theirs[column]])
         pairs.append((left[ours[row]], right[theirs[column]]))
         i, j = ours[row] + 1, theirs[column] + 1
-    return pairs + [(term, None) for term in left[i:]] + [(None, term) for term in right[j:]]
+    return pairs + _unpaired(left[i:], right[j:])
+
+
+def _unpaired(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Term | None]]:
+    """Interleave two stretches by key, so that partial wrappers list layouts in the same order."""
+    ours, theirs = [(term, None) for term in left], [(None, term) for term in right]
+    if not (ours and theirs):
+        return ours or theirs
+    return list(heapq.merge(ours, theirs, key=lambda pair: (pair[0] or pair[1]).key))
 
 
 def _best_pairing(left: list[Term], right: list[Term]) -> list[tuple[int, int]]:

@@ -179,3 +179,24 @@ def test_a_wrapper_covers_all_pages_however_they_are_partitioned(spark):
     [(_, wrapper)] = infer_wrappers(rows.repartition(5)).collect()
     assert wrapper == infer_wrappers(rows.coalesce(1)).first().wrapper
     assert wrappers.from_json(wrapper).pages == len(pages)
+
+
+@pytest.mark.parametrize("inline_bytes", [0, 10**9])
+def test_large_and_numerous_layouts_keep_their_templates(spark, monkeypatch, inline_bytes):
+    monkeypatch.setattr(main_text, "_INLINE_BYTES", inline_bytes)
+    writer, cases = Writer(), []
+    menu = "".join(f"<div class=to-{word}><p>{word}</div>" for word in writer.vocabulary)
+    for page, text in (post(writer, 3) for _ in range(4)):
+        cases.append(("http://large.example/", f"<nav>{menu}</nav>{page}", text))
+    # Each layout has just enough pages to show a template, and no two of them have one shape.
+    for name in writer.vocabulary[:200]:
+        for lead in writer.random.sample(writer.vocabulary, 4):
+            page, text = post(writer, 3)
+            page = f"<div class={lead}-top></div><div class={name}-layout>{page}</div>"
+            cases.append(("http://many.example/", page, text))
+    cases.append((None, "<p>no url", "no url"))
+    rows = [(number or None, *case) for number, case in enumerate(cases)]
+    rows.append(rows[1])
+    assert bag(extract_main_text(table(spark, rows, PAGES).repartition(5))) == Counter(
+        (page_id, url, text) for page_id, url, _, text in rows
+    )
