@@ -10,9 +10,23 @@ from collections import Counter
 from dataclasses import dataclass, field
 
 TEXT = "#text"
-# Deeper elements are dissolved into their ancestor, as browsers do at some depth too.
+# An element with more levels than this both above and below it may be dissolved into its parent.
 MAX_DEPTH = 60
 
+# Tags, and words in class names, ids and roles, that mark the furniture around an article.
+FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "form", "menu", "nav", "select"}
+FURNITURE_NAMES = re.compile(
+    r" (?!has-|no-|with-)(?:[a-z_-]*[_-])?"
+    r"(?:ads?|advert[a-z]*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
+    r"|cookies?|foot|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination"
+    r"|popup|promo|related|replies|reply|share|side|sidebar|social|sponsor[a-z]*|subscribe|widget)"
+    r"(?![a-z])| hidden(?!\S)"
+)
+# Keys of furniture that may also frame a whole page, of headers and of articles.
+FRAME = re.compile(r"^form\b|[a-z][_-]sidebar")
+HEADER = re.compile(r"(?<![a-z])(?:header|head|topbar)(?![a-z])")
+ARTICLE = re.compile(r"(?<!\S)(?:article|articlebody)(?!\S)")
+
 # Elements that begin and end a block of text.
 _BLOCKS = frozenset(
     """
@@ -82,12 +96,44 @@ def parse(page: str) -> Term:
         if text:
             reader.add_text(text)
     reader.end_block()
-    return reader.open[0][1]
+    root = reader.open[0][1]
+    return _shallower(root) if reader.depth > 2 * MAX_DEPTH else root
+
+
+def _shallower(root: Term) -> Term:
+    """Shorten very long chains of nested elements, such as unclosed tags make.
+
+    Both ends of a chain stay, and so does all that branches off it. In between, an element stays
+    if it is the first to mark its content as furniture, a frame, a header or an article.
+    """
+    terms, heights = [root], {}
+    for term in terms:
+        terms += term.children
+    for term in reversed(terms):
+        heights[term] = max((heights[child] + 1 for child in term.children), default=0)
+
+    top = Term("")
+    waiting = [(root, top, 0, frozenset([_role(root)]))]
+    while waiting:
+        term, parent, depth, roles = waiting.pop()
+        children, term.children = term.children, []
+        in_between = depth > MAX_DEPTH and heights[term] > MAX_DEPTH
+        if not in_between or _role(term) not in roles:
+            parent.children.append(term)
+            parent, roles = term, roles | {_role(term)} if in_between else roles
+        waiting += [(child, parent, depth + 1, roles) for child in reversed(children)]
+    return root
+
+
+def _role(term: Term) -> tuple[bool, ...]:
+    is_furniture = term.tag in FURNITURE_TAGS or bool(FURNITURE_NAMES.search(term.key))
+    return is_furniture, *(bool(mark.search(term.key)) for mark in (FRAME, HEADER, ARTICLE))
 
 
 class _Reader:
     def __init__(self) -> None:
         self.open = [("", Term("html"))]
+        self.depth = 0
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.link_chars = 0
@@ -129,9 +175,9 @@ class _Reader:
     def start(self, tag: str, attributes: str) -> None:
         while (inner := self.open[-1][0]) == "p" or inner in _ENDS.get(tag, ()):
             self.close_innermost()
-        term = self.open[-1][1]
-        if len(self.open) <= MAX_DEPTH:
-            term.children.append(term := Term(_key(tag, attributes) if attributes else tag))
+        term = Term(_key(tag, attributes) if attributes else tag)
+        self.open[-1][1].children.append(term)
+        self.depth = max(self.depth, len(self.open))
         self.open.append((tag, term))
         self.open_tags[tag] += 1
 

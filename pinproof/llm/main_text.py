@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinproof.llm import wrappers
-from pinproof.llm.html_tokens import TEXT, Term, parse
+from pinproof.llm.html_tokens import (
+    ARTICLE,
+    FRAME,
+    FURNITURE_NAMES,
+    FURNITURE_TAGS,
+    HEADER,
+    TEXT,
+    Term,
+    parse,
+)
 from pinproof.llm.tables import shuffle_partitions
 from pinproof.llm.url_filter import url_host
 from pinproof.operators.relational import join_lookup
@@ -35,24 +44,12 @@ _INLINE_BYTES = 64_000
 _TEMPLATE_PAGES = 4
 _DOMINANT_SHARE = 0.6
 
-# Tags, and words in class names, ids and roles, that mark the furniture around an article.
-_FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "form", "menu", "nav", "select"}
-_FURNITURE_NAMES = re.compile(
-    r" (?!has-|no-|with-)(?:[a-z_-]*[_-])?"
-    r"(?:ads?|advert[a-z]*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
-    r"|cookies?|foot|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination"
-    r"|popup|promo|related|replies|reply|share|side|sidebar|social|sponsor[a-z]*|subscribe|widget)"
-    r"(?![a-z])| hidden(?!\S)"
-)
-# Headings that announce furniture, and keys of furniture that may also frame a whole page.
+# Headings that announce furniture.
 _FURNITURE_HEADING = re.compile(
     r"[0-9 ]*(?:(?:readers?'? )?comments?|replies|kommentare?|commentaires?|comentarios?"
     r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|advertisement)[0-9 ():]*",
     re.IGNORECASE,
 )
-_FRAME = re.compile(r"^form\b|[a-z][_-]sidebar")
-_HEADER = re.compile(r"(?<![a-z])(?:header|head|topbar)(?![a-z])")
-_ARTICLE = re.compile(r"(?<!\S)(?:article|articlebody)(?!\S)")
 _CONTAINERS = {"article", "center", "div", "form", "main", "section", "table", "td", "tr"}
 _SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
 _PROSE = {"blockquote", "h2", "h3", "h4", "p", "pre"}
@@ -133,7 +130,7 @@ class _Reading:
             self.filled.clear()
         if not self.weight(page):
             return []
-        while not _ARTICLE.search(region.key) and (inner := self.dominant_child(region)):
+        while not ARTICLE.search(region.key) and (inner := self.dominant_child(region)):
             earlier = region.children[: region.children.index(inner)]
             titles = [title for term in earlier for title in self.titles(term)][-1:] or titles
             region = inner
@@ -172,12 +169,12 @@ class _Reading:
         return slot.pages >= self.template_pages and slot.digest == wrappers.digest(block)
 
     def has_article(self, term: Term) -> bool:
-        if _ARTICLE.search(term.key):
+        if ARTICLE.search(term.key):
             return self.weight(term) > 0
         return any(map(self.has_article, self.open_children(term, False)))
 
     def blocks(self, term: Term, in_article: bool) -> Iterator[str]:
-        in_article = in_article or bool(_ARTICLE.search(term.key))
+        in_article = in_article or bool(ARTICLE.search(term.key))
         for child in self.open_children(term, in_article):
             if child.key != TEXT:
                 yield from self.blocks(child, in_article)
@@ -204,13 +201,13 @@ class _Reading:
             if any(slot.digest is None or (may_be_unique and slot.pages == 1) for slot in slots):
                 yield (term,)
         elif term.tag in _CONTAINERS or term.tag in ("html", "header", "hgroup"):
-            may_be_unique = may_be_unique and not _HEADER.search(term.key)
+            may_be_unique = may_be_unique and not HEADER.search(term.key)
             for child in term.children:
                 yield from ((term, *path) for path in self.title_paths(child, may_be_unique))
 
     def framed_paths(self, term: Term) -> Iterator[tuple[Term, ...]]:
         """The ways to the forms and column layouts that hold both furniture and running text."""
-        if _FRAME.search(term.key):
+        if FRAME.search(term.key):
             if any(_is_furniture(child, False) for child in term.children) and any(
                 child.tag in _CONTAINERS and self.weight(child)
                 for child in self.open_children(term, False)
@@ -233,9 +230,9 @@ def _is_furniture(term: Term, in_article: bool) -> bool:
     if term.children and term.tag in ("div", "section") and _announces_furniture(term.children[0]):
         return True
     if " " not in key:
-        return key in _FURNITURE_TAGS or (key == "header" and not in_article)
-    by_name = _FURNITURE_NAMES.search(key) or (not in_article and _HEADER.search(key))
-    return bool(by_name) or key.partition(" ")[0] in _FURNITURE_TAGS
+        return key in FURNITURE_TAGS or (key == "header" and not in_article)
+    by_name = FURNITURE_NAMES.search(key) or (not in_article and HEADER.search(key))
+    return bool(by_name) or key.partition(" ")[0] in FURNITURE_TAGS
 
 
 def _announces_furniture(term: Term) -> bool:

@@ -148,6 +148,19 @@ def test_articles_are_found_in_spite_of_their_markup(layout):
     assert tuple(read_page(page, wrapper) for page in pages) == texts
 
 
+@pytest.mark.parametrize("depth", [60, 115, 2000])
+@pytest.mark.parametrize("layout", ["marked", "named", "discussion"])
+def test_furniture_is_told_from_the_article_at_any_depth(layout, depth):
+    pages, texts = zip(*(("<div>" * depth + page, text) for page, text in site(layout, 6)))
+    wrapper = wrappers.from_json(wrappers.to_json(wrapper_of(*pages)))
+    assert tuple(read_page(page, wrapper) for page in pages) == texts
+
+
+def test_furniture_in_the_middle_of_a_deep_chain_is_skipped():
+    page = "<div>" * 500 + "<p>kept</p>" + "<div class=reply><article><p>no" * 2000
+    assert read_page(page, wrapper_of(page, page)) == "kept"
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
