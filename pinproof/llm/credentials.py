@@ -3,8 +3,9 @@
 A credential has up to three parts: who (an identifier), the proof (a secret) and where (an
 endpoint). Some patterns are telling enough to be reported wherever they match. Others, such as a
 user name, a short password or a URL, are everywhere in harmless text. These weak candidates are
-reported only if an interval join finds a complementary part close by in the same scope, which is a
-paragraph or a section of a settings file. All of it runs in the JVM, and only offsets are shuffled.
+reported only with a complementary part in the same scope: anywhere in a section of a settings file,
+or close by in a paragraph, where an interval join finds it. All of it runs in the JVM, and only
+offsets are shuffled.
 """
 
 import operator
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from pinproof.llm.spans import find_matches, let, running
 from pinproof.storage.scratch import store
 
-IDENTIFIER, SECRET, ENDPOINT, _BREAK = "identifier", "secret", "endpoint", "break"
+IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
+_BREAK, _SECTION = "break", "section"
 
 _IS = r"""["']? *[:=] *["']?"""
 _ASSIGNMENT = rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
@@ -77,15 +79,26 @@ DETECTORS = (
 _SCOPE_BREAK = Detector(
     _BREAK, _BREAK, r"\n[ \t\r]*+(?:\[[^\]\n]*+\]|---)?[ \t\r]*+(?=\n)", needs="\n"
 )
+_SETTING_LINE = r"""[ \t]*+(?:export |- )?["']?[\w.-]++["']?[ \t]*+[:=](?!//)"""
+# A scope is a settings section if it has a "[section]" line, or two lines in a row, comments
+# aside, that each set a name.
+_SECTION_SIGN = Detector(
+    _SECTION,
+    _SECTION,
+    r"(?<![^\n])(?:[ \t\r]*+\[[^\]\n]*+\][ \t\r]*+(?=\n)"
+    rf"|{_SETTING_LINE}[^\n]*+\n(?:[ \t]*+[#;][^\n]*+\n)*+{_SETTING_LINE})",
+    needs="\n",
+)
 
 
 def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     """For each input row its ``doc_id`` and ``spans``: start, end, kind and ``base``, by start.
 
     ``base`` is true for matches of strong detectors, which are always reported. A weak candidate
-    is added if at most ``reach`` characters of its scope lie between it and a complementary part:
-    a secret complements an identifier or an endpoint, and the reverse. One that lies
-    inside a strong match, or a random-looking key inside a URL, is no part of its own.
+    is added if its scope has a complementary part: at any distance in a settings section, and with
+    at most ``reach`` characters between them in running text. A secret complements an identifier
+    or an endpoint, and the reverse. A candidate that lies inside a strong match, or a
+    random-looking key inside a URL, is no part of its own.
 
     Null and empty texts have no spans, and long ones are scanned whole. Rows are scanned one by
     one, so null and repeated ids stay as they are. Other input columns are ignored.
@@ -126,7 +139,7 @@ def _parts(text: Column, detector: Detector) -> Column:
 
 
 def _scoped_parts(text: Column) -> Column:
-    """The matches of all detectors, each with ``scope``, the number of breaks before it."""
+    """The matches and signs of sections, each with ``scope``, the number of breaks before it."""
 
     def number(ordered: Column) -> Column:
         scopes = running(F.transform(ordered, lambda part: (part.role == _BREAK).cast("int")))
@@ -134,8 +147,9 @@ def _scoped_parts(text: Column) -> Column:
         return F.filter(scoped, lambda part: part.role != _BREAK)
 
     def with_breaks(parts: Column) -> Column:
-        breaks = _parts(F.when(F.size(parts) > 1, text), _SCOPE_BREAK)
-        return F.sort_array(F.concat(parts, breaks))
+        linkable = F.when(F.size(parts) > 1, text)
+        marks = (_parts(linkable, detector) for detector in (_SCOPE_BREAK, _SECTION_SIGN))
+        return F.sort_array(F.concat(parts, *marks))
 
     found = F.concat(*(_parts(text, detector) for detector in DETECTORS))
     return let(let(found, with_breaks), number)
@@ -145,7 +159,10 @@ def _linked_candidates(parts: DataFrame, reach: int) -> DataFrame:
     """The weak parts that have a partner, found by equi-joins on stretches of the text.
 
     A stretch is about ``reach`` characters long, so it holds few parts even in a huge scope.
+    A settings section needs no pairs: all its parts have a partner once it has both sides.
     """
+    is_sign, is_secret = F.col("role") == _SECTION, F.col("role") == SECRET
+    signs, parts = parts.filter(is_sign), parts.filter(~is_sign)
     start, end, weak, other = F.col("start"), F.col("end"), ~F.col("base"), F.col("other")
     place = F.struct("row_no", "scope", "stretch")
 
@@ -163,6 +180,14 @@ def _linked_candidates(parts: DataFrame, reach: int) -> DataFrame:
     own = over(parts, start, start).join(as_others(parts, 0), weak & inside & absorbs, "left_anti")
 
     near = (place == other.place) & (other.start - reach <= end) & (start <= other.end + reach)
-    complements = (F.col("role") == SECRET) != (other.role == SECRET)
+    complements = is_secret != (other.role == SECRET)
     candidates = over(own.filter(weak), start, end)
-    return candidates.join(as_others(own, reach), near & complements, "left_semi")
+    close_by = candidates.join(as_others(own, reach), near & complements, "left_semi")
+
+    complete = (
+        own.unionByName(signs, allowMissingColumns=True)
+        .groupBy("row_no", "scope")
+        .agg((F.some(is_sign) & F.some(is_secret) & F.some(~is_sign & ~is_secret)).alias("linked"))
+        .filter("linked")
+    )
+    return close_by.unionByName(own.filter(weak).join(complete, ["row_no", "scope"], "left_semi"))

@@ -63,3 +63,23 @@ def test_weak_parts_need_a_complement_within_reach_and_scope(spark):
     for doc_id, spans in found:
         text = texts[doc_id]
         assert [text[span.start : span.end] for span in spans if not span.base] == linked[text]
+
+
+def test_parts_link_over_a_whole_settings_section(spark):
+    settings, prose = "retries=3\n" * 500, "Nothing is set in this line.\n" * 20
+    linked = {
+        f"user=ann\n{settings}pwd=abc": ["user=ann", "pwd=abc"],
+        f"[db]\nuser=ann\n{prose}pwd=abc": ["user=ann", "pwd=abc"],
+        f"login=bob\r\n[db]\r\nhost=db.example\r\n{prose}token=abcdefgh": ["host=db.example"],
+        "user: ann\n" + "# a remark\n" * 20_000 + "pwd: abc": ["user: ann", "pwd: abc"],
+        f"user=ann\n{settings}[other]\npwd=abc": [],
+        f"user=ann\n{settings}host=db.example": [],
+        f"user=ann\n{settings}page=https://example.org/?v={RANDOM_KEY}": [],
+        f"user=ann\n{prose}pwd=abc\n[other]\n{settings}": [],
+    }
+    texts = list(linked)
+    found = find_secrets(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [
+        [texts[doc_id][span.start : span.end] for span in spans if not span.base]
+        for doc_id, spans in found
+    ] == list(linked.values())
