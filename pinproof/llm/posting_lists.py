@@ -30,7 +30,6 @@ _FEWEST_LISTS = 3
 _SAMPLES_PER_LIST = 4
 # A task compares about so many queries with so many postings at a time.
 _BLOCK_ROWS = 2048
-_CALIBRATION_QUERIES = 200
 _HITS = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 
@@ -81,15 +80,18 @@ def build_index(
     return VectorIndex(graph, store(_per_block(distinct.table, post, schema)).table, neighbours)
 
 
-def search(index: VectorIndex, queries: DataFrame, recall: float = 0.97) -> DataFrame:
+def search(
+    index: VectorIndex, queries: DataFrame, recall: float = 0.97, sample_queries: int = 200
+) -> DataFrame:
     """Each query's nearest rows but its own: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    The score is the exact Euclidean distance. Lists are pruned so that a sample of the queries
-    finds the share ``recall`` of its true neighbours. A query for which the lists it visits hold
-    too few rows visits them all.
+    The score is the exact Euclidean distance. Every query is searched, with lists pruned so that
+    a sample of at most ``sample_queries`` finds the share ``recall`` of its true neighbours. A
+    query for which the lists it visits hold too few rows visits them all.
     """
     asked = store(_usable(queries)).table
-    found = store(_search_lists(index, asked, _pruning_ratio(index, asked, recall))).table
+    ratio = _pruning_ratio(index, _sampled(asked, sample_queries, seed=0), recall)
+    found = store(_search_lists(index, asked, ratio)).table
     satisfied = found.filter(F.col("rank") == index.neighbours).selectExpr("query_id AS id")
     wanting = store(asked.join(satisfied, "id", "left_anti"))
     if not wanting.rows:
@@ -98,9 +100,14 @@ def search(index: VectorIndex, queries: DataFrame, recall: float = 0.97) -> Data
     return _ranked(found.union(again), index.neighbours)
 
 
-def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame) -> float:
-    """The share of true neighbours in ``found``, by brute force for a fresh sample of queries."""
-    truth = _exact_neighbours(index, _sampled(_usable(queries), seed=1))
+def measure_recall(
+    index: VectorIndex, queries: DataFrame, found: DataFrame, sample_queries: int = 200
+) -> float:
+    """The share of true neighbours in ``found``, by brute force for a fresh sample of queries.
+
+    It is exact for up to ``sample_queries`` queries, and an estimate if there are more.
+    """
+    truth = _exact_neighbours(index, _sampled(_usable(queries), sample_queries, seed=1))
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
     marked = truth.join(hits, ["query_id", "vec_id"], "left")
     return marked.selectExpr("coalesce(avg(nvl(hit, 0)), 1D)").first()[0]
@@ -116,9 +123,11 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _sampled(queries: DataFrame, seed: int) -> pa.Table:
+def _sampled(queries: DataFrame, count: int, seed: int) -> pa.Table:
+    if count < 1:
+        raise ValueError("sample_queries must be at least 1")
     order = F.xxhash64(F.lit(seed), "id")
-    return queries.orderBy(order, "id").limit(_CALIBRATION_QUERIES).toArrow()
+    return queries.orderBy(order, "id").limit(count).toArrow()
 
 
 def _exact_neighbours(index: VectorIndex, queries: pa.Table) -> DataFrame:
@@ -128,9 +137,8 @@ def _exact_neighbours(index: VectorIndex, queries: pa.Table) -> DataFrame:
     return _ranked(_per_block(vectors, lambda block: _closest(queries, block, count), _HITS), count)
 
 
-def _pruning_ratio(index: VectorIndex, queries: DataFrame, recall: float) -> float:
+def _pruning_ratio(index: VectorIndex, sample: pa.Table, recall: float) -> float:
     """The least ratio at which sampled queries reach the share ``recall`` of their neighbours."""
-    sample = _sampled(queries, seed=0)
     # At most the sample's size times the number of neighbours.
     truth = F.broadcast(store(_exact_neighbours(index, sample)).table)
     homes = (

@@ -60,3 +60,14 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     assert [tuple(row) for row in found.orderBy("rank").collect()] == [
         (0, rank, n, pytest.approx(score)) for rank, (score, n) in enumerate(expected, 1)
     ]
+
+
+def test_a_sample_of_all_queries_makes_the_recall_exact(spark):
+    points = np.random.default_rng(2).normal(size=(500, 8))
+    rows = table(spark, enumerate(points.tolist()), VECTORS)
+    index = build_index(rows, list_size=10)
+    found = search(index, rows, recall=0.9, sample_queries=len(points))
+    nearest = np.linalg.norm(points - points[:, None], axis=2).argsort(axis=1)[:, 1:11]
+    share = sum(hit.vec_id in nearest[hit.query_id] for hit in found.collect()) / nearest.size
+    assert share >= 0.9
+    assert measure_recall(index, rows, found, sample_queries=len(points)) == pytest.approx(share)
