@@ -23,6 +23,8 @@ from pinproof.storage.scratch import store
 
 ALLOW, BLOCK = "allow", "block"
 
+# Weight that runs in a circle never dies out entirely.
+_LEAST_TOLERANCE = 1e-12
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _LINK_TARGET = r"""(?i)<a(?:\s[^<>]*?)?\shref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -61,14 +63,24 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def host_reputation(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, passes: int = 20
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    passes: int | None = None,
+    tolerance: float = 1e-4,
+    pass_limit: int = 1000,
 ) -> DataFrame:
-    """The ``trust`` and ``distrust`` of each ``host`` that the seeds reach in ``passes`` links.
+    """The ``trust`` and ``distrust`` of each ``host`` that the seeds reach.
 
     ``seeds`` has a ``host``, its ``verdict`` and a ``weight``. In each pass a host hands on
     ``damping`` times what it has just received, in equal shares. The sums are personalised
     PageRank in units of a seed's weight, so thresholds do not depend on the size of the graph.
+
+    Passes go on until all scores together lack at most ``tolerance``, and it is an error if
+    ``pass_limit`` comes first. Give ``passes`` to count only paths of up to so many links.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     arcs = links.selectExpr(
         f"stack(2, '{ALLOW}', src, dst, '{BLOCK}', dst, src) AS (verdict, host, receiver)"
     )
@@ -79,8 +91,14 @@ def host_reputation(
     def summed(shares: DataFrame) -> DataFrame:
         return shares.groupBy("verdict", "host").agg(F.sum("weight").cast("double").alias("weight"))
 
+    def still_to_come(wave: DataFrame) -> float:
+        """No more than this can follow, even if every host hands on its share for ever."""
+        return (wave.agg(F.sum(F.abs("weight"))).first()[0] or 0) * damping / (1 - damping)
+
     waves = [store(summed(seeds))]
-    while waves[-1].rows and len(waves) <= passes:
+    while (passes is None or len(waves) <= passes) and still_to_come(waves[-1].table) > tolerance:
+        if len(waves) > pass_limit:
+            raise RuntimeError(f"the reputation has not settled after {pass_limit} passes")
         reached = join_lookup(arcs, broadcast_if_small(waves[-1]), ["verdict", "host"], "inner")
         share = damping * F.col("weight") / F.col("degree")
         handed = reached.select("verdict", F.col("receiver").alias("host"), share.alias("weight"))
@@ -101,7 +119,7 @@ def judge_urls(
     more_seeds: DataFrame | None = None,
     least_distrust: float = 0.1,
     distrust_ratio: float = 2.0,
-    passes: int = 20,
+    passes: int = 1000,
 ) -> DataFrame:
     """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and its host's scores.
 
@@ -109,6 +127,8 @@ def judge_urls(
     a rule, a page is blocked if its host has at least ``least_distrust``, and more than
     ``distrust_ratio`` times its trust. A host is a seed by the shares of its pages that the rules
     allow and block. Long lists of known hosts belong in ``more_seeds`` (see ``host_reputation``).
+    Scores are propagated until they lack at most a thousandth of ``least_distrust``. It is an
+    error if that takes more than ``passes``.
 
     A url that is null or lacks ``://`` has an empty host and path and is allowed. Null html has no
     links, and a link counts once however often it is repeated. Repeated rows and null ids stay as
@@ -125,7 +145,8 @@ def judge_urls(
     )
     if more_seeds is not None:
         seeds = seeds.union(more_seeds.select(*seeds.columns))
-    scores = store(host_reputation(host_links(pages), seeds, passes=passes))
+    links, tolerance = host_links(pages), max(least_distrust / 1000, _LEAST_TOLERANCE)
+    scores = store(host_reputation(links, seeds, tolerance=tolerance, pass_limit=passes))
     distrust = F.col("distrust")
     suspect = (distrust >= least_distrust) & (distrust > distrust_ratio * F.col("trust"))
     return (

@@ -62,3 +62,22 @@ def test_hosts_that_point_at_blocked_ones_are_blocked_unless_trusted(spark):
     judged = judge_urls(pages, [Rule(BLOCK, "bad", "/")], seed_table(spark, [("good", ALLOW, 1.0)]))
     blocked = {row.host for row in judged.collect() if row.verdict == BLOCK}
     assert blocked == {"bad", "friend", "friend-of-friend"}
+
+
+def ring(spark, hosts):
+    """A made-up web in which each host points at the one before it."""
+    rows = [(n, f"http://h{n}/", f"<a href=//h{(n - 1) % hosts}>") for n in range(hosts)]
+    return table(spark, rows, PAGES)
+
+
+def test_distrust_is_propagated_until_it_has_settled(spark):
+    judged = judge_urls(ring(spark, 30), [], seed_table(spark, [("h0", BLOCK, 5.0)]))
+    rows = judged.orderBy("page_id").collect()
+    exact = 5 * 0.85 ** np.arange(30) / (1 - 0.85**30)
+    assert [row.verdict for row in rows] == [BLOCK] * 25 + [ALLOW] * 5
+    assert np.abs(exact - [row.distrust for row in rows]).sum() <= 1e-4
+
+
+def test_running_out_of_passes_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="not settled after 2 passes"):
+        judge_urls(ring(spark, 3), [Rule(BLOCK, "h0", "/")], passes=2)
