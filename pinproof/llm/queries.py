@@ -6,22 +6,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinproof.llm import (
+    alignment,
     credentials,
     decontamination,
     language,
     main_text,
     mixing,
+    packing,
+    pair_bitmaps,
     personal_data,
     personal_rules,
     posting_lists,
     simhash,
     toxicity,
 )
+from pinproof.llm.tokenizing import Vocabulary
 from pinproof.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 SOURCE_WEIGHTS = (1, 2, 3)
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -128,6 +136,25 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens align between two tokenizers, and how usual its links are."""
+    docs = read_table(spark, data_dir, "documents")
+    aligned = alignment.align_tokens(docs, *map(Vocabulary.load, ALIGNED_TOKENIZERS))
+    digest = F.expr("IF(n_groups > 0, sha2(groups, 256), '')")
+    index = pair_bitmaps.index_pairs(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return index.document_scores().select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in the packed training sequences."""
+    docs, vocabulary = read_table(spark, data_dir, "documents"), Vocabulary.load(PACKING_TOKENIZER)
+    pieces = packing.token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(digested, SEQUENCE_TOKENS).pieces
+
+
 def _span_report(found: DataFrame, kinds: Sequence[str], base_kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the base spans, and all spans as text: ``kind:start:end,...``."""
 

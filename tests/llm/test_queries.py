@@ -30,6 +30,8 @@ REPORTS = (
     queries.language_id,
     queries.personal_data_scan,
     queries.url_verdicts,
+    queries.tokenizer_alignment,
+    queries.best_fit_packing,
     corpus_pipeline.run,
 )
 
