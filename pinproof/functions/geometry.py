@@ -8,6 +8,7 @@ western end if it is level), so it is the same whichever way its ring runs.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pinproof.functions.exact import side_sql
 from pinproof.functions.json_text import whole_object_sql
 from pinproof.functions.sql import let_sql
 
@@ -117,14 +118,17 @@ def span_between_sql(edges: str, low_y: str, high_y: str) -> str:
 def encloses_sql(edges: str, x: str, y: str) -> str:
     """Whether the point is inside the edges by the even-odd rule, and on none of them.
 
-    Each edge to the east of the point flips a sign, and an edge through the point zeroes it.
+    Each edge to the east of the point flips a sign, and an edge through the point zeroes it. The
+    answer is exact for the given doubles, however close the point comes to a slanted edge.
     """
     return f"""
         aggregate({edges}, 1D, (side, e) ->
             CASE WHEN {y} < e.y1 OR {y} > e.y2 THEN side
                  WHEN e.y1 = e.y2 THEN IF({x} >= e.x1 AND {x} <= e.x2, 0D, side)
                  WHEN {y} = e.y2 THEN IF({x} = e.x2, 0D, side)
-                 ELSE side * sign(({x} - e.x1) * (e.y2 - e.y1) - (e.x2 - e.x1) * ({y} - e.y1))
+                 WHEN {x} > e.x1 AND {x} > e.x2 THEN side
+                 WHEN {x} < e.x1 AND {x} < e.x2 THEN -side
+                 ELSE side * {side_sql("e", x, y)}
             END) < 0
     """
 
