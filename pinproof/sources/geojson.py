@@ -12,6 +12,7 @@ from pinproof.functions.geometry import (
     vertex_count_sql,
 )
 from pinproof.functions.json_text import JSON_NUMBER, whole_object_sql
+from pinproof.functions.projections import WGS84, epsg_code_sql, in_degrees_sql, system_name_sql
 from pinproof.functions.sql import let_sql, quoted
 from pinproof.functions.text import area_code_sql
 from pinproof.operators.ordering import with_sequence
@@ -24,37 +25,59 @@ from pinproof.vocabulary import AREA_NAMES
 BOUNDARY_PROPERTIES = ("idsls", *AREA_NAMES)
 
 
-def read_features(spark: SparkSession, path: str, properties: Sequence[str]) -> DataFrame:
+def read_features(
+    spark: SparkSession, path: str, properties: Sequence[str], as_written: bool = False
+) -> DataFrame:
     """One row per feature of a GeoJSON file, or of a folder of them, in any JSON layout.
 
     The columns are ``file_name``, ``feature_pos`` (from 1), the named properties as text, and
-    ``geometry`` as GeoJSON text. A file that is cut off or is no FeatureCollection fails the job.
+    ``geometry`` as GeoJSON text in degrees. Each file is read in the coordinate system that its
+    ``crs`` declares, and without one as longitude and latitude. ``as_written`` adds that system's
+    ``epsg`` code and the ``written_geometry``. A byte-order mark is skipped. A file that is cut
+    off, is no FeatureCollection or declares a system that is not supported fails the job.
     """
     # Quoting numeric properties keeps their digits, which the parser would otherwise reformat.
     names = "|".join(rf"\Q{name}\E" for name in properties)
-    exact = F.regexp_replace("content", rf'("(?:{names})"\s*+:\s*+)({JSON_NUMBER})', '$1"$2"')
-    collection = whole_object_sql(
-        "content", "type: STRING, features: ARRAY<STRUCT<properties: STRING, geometry: STRING>>"
-    )
-    features = let_sql(
-        "parsed",
-        collection,
-        """IF(parsed.type = 'FeatureCollection' AND parsed.features IS NOT NULL, parsed.features,
-              raise_error(concat(file_name, ' is not a GeoJSON FeatureCollection')))""",
-    )
+    text = F.expr("IF(startswith(content, '\N{BYTE ORDER MARK}'), substring(content, 2), content)")
+    exact = F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({JSON_NUMBER})', '$1"$2"')
     documents = read_documents(spark, path, envelope=FEATURE_COLLECTION)
     # One file may hold most features, so they are dealt out for all later work.
     split = (
         documents.all()
         .withColumn("content", exact)
-        .selectExpr("file_name", "piece_no", f"posexplode({features}) AS (position, feature)")
+        .selectExpr("file_name", "piece_no", f"inline({_collection_sql()})")
+        .selectExpr("* EXCEPT (features)", "posexplode(features) AS (position, feature)")
         .repartition(documents.tasks)
     )
     if documents.pieces is not None:
-        split = _numbered_through(checkpoint(split))
+        split = _joined_up(checkpoint(split))
     texts = F.from_json("feature.properties", ", ".join(f"{quoted(n)} STRING" for n in properties))
-    position = F.expr("position + 1L AS feature_pos")
-    return split.select("file_name", position, F.inline(F.array(texts)), "feature.geometry")
+    written = ("epsg", F.expr("feature.geometry AS written_geometry")) if as_written else ()
+    return split.fillna(WGS84, ["epsg"]).select(
+        "file_name",
+        F.expr("position + 1L AS feature_pos"),
+        F.inline(F.array(texts)),
+        F.expr(f"{in_degrees_sql('feature.geometry', 'epsg')} AS geometry"),
+        *written,
+    )
+
+
+def _collection_sql() -> str:
+    """An array of one struct: the ``features`` in ``content``, and any declared ``epsg`` code."""
+
+    def refusal(*reason: str) -> str:
+        return f"raise_error(concat(file_name, {', '.join(reason)}))"
+
+    fields = "type: STRING, crs: STRING, features: ARRAY<STRUCT<properties: STRING, geometry: STRING>>"
+    unsupported = refusal("' declares the unsupported coordinate system '", "system")
+    code = f"IF(system IS NULL, NULL, coalesce({epsg_code_sql('system')}, {unsupported}))"
+    features = f"""
+        IF(parsed.type = 'FeatureCollection' AND parsed.features IS NOT NULL, parsed.features,
+           {refusal("' is not a GeoJSON FeatureCollection'")})
+    """
+    epsg = let_sql("system", system_name_sql("parsed.crs"), code)
+    return f"""transform(array({whole_object_sql("content", fields)}),
+                         parsed -> struct({features} AS features, {epsg} AS epsg))"""
 
 
 def read_boundaries(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
@@ -69,11 +92,13 @@ def with_feature_no(features: DataFrame) -> DataFrame:
     return in_order.selectExpr("place AS feature_no", *features.columns)
 
 
-def _numbered_through(features: DataFrame) -> DataFrame:
-    """Turn positions within the pieces of a file into positions within the file."""
+def _joined_up(features: DataFrame) -> DataFrame:
+    """Number features through the pieces of a file, and give all the system that one declares."""
     before = "sum(count) OVER (PARTITION BY file_name ORDER BY piece_no) - count AS before"
-    offsets = features.groupBy("file_name", "piece_no").count().selectExpr("*", before)
-    joined = join_lookup(features, offsets, ["file_name", "piece_no"])
+    declared = "max(epsg) OVER (PARTITION BY file_name) AS epsg"
+    pieces = features.groupBy("file_name", "piece_no", "epsg").count()
+    offsets = pieces.selectExpr("file_name", "piece_no", before, declared)
+    joined = join_lookup(features.drop("epsg"), offsets, ["file_name", "piece_no"])
     return joined.withColumn("position", F.expr("before + position"))
 
 
