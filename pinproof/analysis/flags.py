@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pinproof.functions.coordinates import HAS_POSITION, IS_ON_GLOBE, is_readable_sql, with_position
 from pinproof.operators.containment import BoundaryMap
 from pinproof.operators.relational import join_lookup, repeat_rows
+from pinproof.storage.bucketed import Bucketed
+from pinproof.storage.scratch import store
 from pinproof.vocabulary import (
     CONFORMING,
     FLAG,
@@ -71,28 +73,34 @@ def verdict_counts(register: DataFrame, boundaries: BoundaryMap) -> DataFrame:
     )
 
 
-def with_verdicts(register: DataFrame, boundaries: BoundaryMap) -> DataFrame:
+def with_verdicts(register: DataFrame | Bucketed, boundaries: BoundaryMap) -> DataFrame:
     """Each record once, with its id's verdict counts and the worst flag that it gets.
 
-    Reports build on this form: it stays linear in size however often an id repeats.
+    Reports build on this form: it stays linear in size however often an id repeats. Of a register
+    that is bucketed by ``idsbr`` only ids and positions are shuffled, and never the records.
     """
     flag = f"""
         CASE WHEN {IS_FOUND} AND outside_verdicts > 0 THEN '{OUTSIDE}'
              WHEN {IS_FOUND} AND outside_verdicts IS NULL THEN '{INVALID}'
              ELSE '{CONFORMING}' END
     """
-    joined = join_lookup(register, verdict_counts(register, boundaries), ["idsbr"])
+    if isinstance(register, Bucketed):
+        joined = register.join(store(verdict_counts(register.rows, boundaries)).table)
+    else:
+        joined = join_lookup(register, verdict_counts(register, boundaries), ["idsbr"])
     return joined.withColumn(FLAG, F.expr(flag))
 
 
-def flag_register(register: DataFrame, boundaries: BoundaryMap, strict: bool = True) -> DataFrame:
+def flag_register(
+    register: DataFrame | Bucketed, boundaries: BoundaryMap, strict: bool = True
+) -> DataFrame:
     """The flagged table: all input columns and the flag, one row per record and verdict.
 
     A strict run raises ``UnreadableCoordinates`` at once, before anything can be written.
     Otherwise decimal commas are repaired and a position that stays unreadable is outside.
     """
     if strict:
-        require_readable_coordinates(register)
+        require_readable_coordinates(register.rows if isinstance(register, Bucketed) else register)
     rows = repeat_rows(
         with_verdicts(register, boundaries), "coalesce(inside_verdicts + outside_verdicts, 1)"
     )

@@ -12,3 +12,8 @@ def let_sql(name: str, value: str, body: str) -> str:
 def quoted(column: str) -> str:
     """A column name that is safe in SQL, whatever characters it has."""
     return "`" + column.replace("`", "``") + "`"
+
+
+def text_sql(text: str) -> str:
+    """A string literal, whatever characters the text has."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

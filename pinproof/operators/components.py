@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pinproof.operators.arrays import component_labels
 from pinproof.operators.relational import join_lookup
-from pinproof.storage.scratch import Stored, store
+from pinproof.storage.scratch import Stored, release, store
 
 # 4 MB of links: once no more are left, one task finishes faster than further shuffles could.
 _FINISH_LINKS = 250_000
@@ -34,7 +34,8 @@ def connected_components(links: DataFrame, finish_links: int = _FINISH_LINKS) ->
         merges.append(merge)
         half = join_lookup(graph.table, merge.toDF("src", "new_src"), ["src"])
         whole = join_lookup(half, merge.toDF("dst", "new_dst"), ["dst"])
-        graph = _simple_graph(whole.selectExpr("new_src AS src", "new_dst AS dst"))
+        earlier, graph = graph, _simple_graph(whole.selectExpr("new_src AS src", "new_dst AS dst"))
+        release(earlier.table)
 
     labels = graph.table.coalesce(1).mapInArrow(_finish, "node BIGINT, component BIGINT")
     for merge in reversed(merges):

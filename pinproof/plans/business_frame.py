@@ -11,7 +11,7 @@ from pinproof.analysis.locations import coordinate_repairs
 from pinproof.functions.coordinates import with_registered_position
 from pinproof.functions.text import industry_code, village_id
 from pinproof.operators.containment import BoundaryMap
-from pinproof.storage.scratch import store
+from pinproof.storage.tables import VersionedTable
 from pinproof.vocabulary import IS_FOUND, IS_REGISTERED_VALID
 
 # Where a business's position can come from, best first.
@@ -34,7 +34,7 @@ def build_frame(register: DataFrame, boundaries: BoundaryMap, folder: str) -> Bu
     number of ``records``, the last industry code among them, and whether any was ``found``.
     """
     groups = duplicate_groups(register).select("record_no", "group_no")
-    links = store(groups, f"{folder}/links.parquet").table
+    links = VersionedTable(register.sparkSession, f"{folder}/links").replace(groups).table
     members = (
         register.select("record_no", industry_code().alias("kbli"), F.expr(f"{IS_FOUND} AS found"))
         .join(links, "record_no")
@@ -53,7 +53,8 @@ def build_frame(register: DataFrame, boundaries: BoundaryMap, folder: str) -> Bu
         F.lit(list(POSITION_KINDS))[F.col("chosen.kind")].alias("located_by"),
         "chosen.position.*",
     ).join(register, "record_no")
-    return BusinessFrame(store(businesses, f"{folder}/businesses.parquet").table, links)
+    stored = VersionedTable(register.sparkSession, f"{folder}/businesses").replace(businesses)
+    return BusinessFrame(stored.table, links)
 
 
 def _best_positions(register: DataFrame, boundaries: BoundaryMap) -> DataFrame:

@@ -13,7 +13,7 @@ from pinproof.sources.downloads import (
     download_records,
     read_downloads,
 )
-from pinproof.storage.scratch import store
+from pinproof.storage.tables import VersionedTable, read_table
 from pinproof.vocabulary import REGISTER_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -32,12 +32,16 @@ class Extract:
 
 
 def extract_downloads(
-    spark: SparkSession, downloads_folder: str, table_path: str, with_origin: bool = False
+    spark: SparkSession,
+    downloads_folder: str,
+    table_path: str,
+    with_origin: bool = False,
+    view: str | None = None,
 ) -> Extract:
-    """Overwrite ``table_path`` with the records of all downloads, as 33 text columns.
+    """Replace the ``VersionedTable`` at ``table_path`` by all records, as 33 text columns.
 
     Damage is skipped, and counted during the same scan. ``with_origin`` also stores each
-    record's ``file_name`` and ``record_pos``.
+    record's ``file_name`` and ``record_pos``. ``view`` is the table's name in Spark's catalog.
     """
     downloads = read_downloads(spark, downloads_folder)
     damage, filled = Observation(), Observation()
@@ -50,7 +54,7 @@ def extract_downloads(
     origin = ("file_name", "record_pos") if with_origin else ()
     records = download_records(counted).select(*origin, *REGISTER_COLUMNS)
     records = records.observe(filled, *(F.expr(f"count({n}) AS {n}") for n in REGISTER_COLUMNS))
-    stored = store(records, table_path)
+    stored = VersionedTable(spark, table_path, view).replace(records)
 
     # Only a column without any value needs the second look that tells missing keys from nulls.
     absent = absent_columns(downloads, [name for name, count in filled.get.items() if not count])
@@ -69,7 +73,7 @@ def extract_downloads(
 
 def read_register(spark: SparkSession, table_path: str) -> DataFrame:
     """A stored register with ``record_no``. One that lacks it is numbered in its stored order."""
-    register = spark.read.parquet(table_path)
+    register = read_table(spark, table_path)
     if "record_no" in register.columns:
         return register
     placed = register.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")

@@ -12,6 +12,7 @@ from pinproof.session import CASE_SENSITIVE, session_settings
 from pinproof.sinks.workbooks import SHEET_ROWS, Workbooks, write_workbooks
 from pinproof.sources.listings import Listings, read_listings
 from pinproof.storage.scratch import checkpoint, store
+from pinproof.storage.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +108,7 @@ def split_register(
 
 
 def merge_listings(spark: SparkSession, listings_folder: str, table_path: str) -> DataFrame:
-    """Overwrite ``table_path`` with the merged, typed records, and describe the stored columns.
+    """Replace the table at ``table_path`` by the merged, typed records, and describe its columns.
 
     If keys differ only in case, read the table with ``spark.sql.caseSensitive`` switched on.
     """
@@ -116,7 +117,7 @@ def merge_listings(spark: SparkSession, listings_folder: str, table_path: str) -
         schema = "column_name STRING, column_type STRING, filled BIGINT, missing BIGINT"
         return spark.createDataFrame([], schema)
     with session_settings(spark, CASE_SENSITIVE):
-        stored = store(listings.table(), table_path).table
+        stored = VersionedTable(spark, table_path).replace(listings.table()).table
         names, types = map(list, zip(*stored.dtypes, strict=True))
         neutral = [f"column_{number}" for number in range(len(names))]
         counts = ", ".join(f"count({name})" for name in neutral)

@@ -1,6 +1,6 @@
 """Keep the stored register and its flagged table current as downloads and field checks come in.
 
-Give the tables ``idsbr`` as their key. An update then reads and rewrites only the buckets of the
+Give the tables ``idsbr`` as their key. An update then reads and rewrites only the partitions of the
 businesses that it names.
 """
 
@@ -13,6 +13,7 @@ from pinproof.operators.containment import BoundaryMap
 from pinproof.operators.ordering import first_per_group
 from pinproof.operators.relational import join_lookup
 from pinproof.sources.downloads import download_records, read_downloads
+from pinproof.storage.partitioned import HashedTable
 from pinproof.storage.scratch import store
 from pinproof.storage.tables import VersionedTable
 from pinproof.vocabulary import CHECK_COLUMNS, IS_OUTSIDE, REGISTER_COLUMNS
@@ -48,7 +49,7 @@ def _paired(current: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
 
 
 def merge_download(
-    register: VersionedTable, download: DataFrame, rejects: VersionedTable
+    register: HashedTable, download: DataFrame, rejects: VersionedTable
 ) -> DataFrame:
     """Insert or replace one whole record per business, and return the new version.
 
@@ -98,7 +99,7 @@ def with_latest_checks(register: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
-def apply_checks(register: VersionedTable, checks: DataFrame, rejects: VersionedTable) -> DataFrame:
+def apply_checks(register: HashedTable, checks: DataFrame, rejects: VersionedTable) -> DataFrame:
     """Store and return the register after the checks. Unmatched checks go to ``rejects``."""
 
     def apply(current: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def apply_checks(register: VersionedTable, checks: DataFrame, rejects: Versioned
 
 
 def refresh_flagged(
-    flagged: VersionedTable, register: DataFrame, checks: DataFrame, boundaries: BoundaryMap
+    flagged: HashedTable, register: DataFrame, checks: DataFrame, boundaries: BoundaryMap
 ) -> DataFrame:
     """Flag again only the businesses that have new checks, and return the new version.
 

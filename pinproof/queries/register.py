@@ -12,6 +12,7 @@ from pinproof.plans import register_updates
 from pinproof.plans.business_frame import build_frame
 from pinproof.queries.dataset import Dataset
 from pinproof.storage import scratch
+from pinproof.storage.partitioned import HashedTable
 from pinproof.storage.tables import VersionedTable
 from pinproof.vocabulary import CHECK_COLUMNS
 
@@ -74,7 +75,7 @@ def _download(data: Dataset) -> DataFrame:
 def upsert_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored register, one record per business, after merging in the JSON download."""
     data, folder = Dataset(spark, data_dir), scratch.new_folder(spark)
-    register = VersionedTable(spark, f"{folder}/register", "idsbr")
+    register = HashedTable(spark, f"{folder}/register", "idsbr")
     register.replace(register_quality.current_records(data.register()).drop("record_no"))
     rejects = VersionedTable(spark, f"{folder}/without_id")
     return register_updates.merge_download(register, _download(data), rejects)
@@ -90,7 +91,7 @@ def register_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_ground_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check columns of the stored register after applying each business's latest check."""
     data, folder = Dataset(spark, data_dir), scratch.new_folder(spark)
-    register = VersionedTable(spark, f"{folder}/register", "idsbr")
+    register = HashedTable(spark, f"{folder}/register", "idsbr")
     register.replace(data.register())
     rejects = VersionedTable(spark, f"{folder}/unmatched_checks")
     updated = register_updates.apply_checks(register, data.checks(), rejects)
@@ -101,7 +102,9 @@ def refresh_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which anomalies the field checks open, resolve or leave open."""
     data = Dataset(spark, data_dir)
     register, boundaries = data.register(), data.boundaries()
-    flagged = VersionedTable(spark, scratch.new_folder(spark), "idsbr")
-    before = flagged.replace(flag_register(register, boundaries, strict=False))
+    flagged = HashedTable(spark, scratch.new_folder(spark), "idsbr")
+    first = scratch.store(flag_register(register, boundaries, strict=False)).table
+    before = flagged.replace(first).table
+    scratch.release(first)
     after = register_updates.refresh_flagged(flagged, register, data.checks(), boundaries)
     return register_updates.anomaly_trends(before, after)

@@ -7,9 +7,18 @@ stays an ordinary column and the folders are named after a token derived from it
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinproof.storage import files
+from pinproof.storage.partitioned import PartitionedTable
 
-_FOLDER = "regency"
+
+class RegencyStore(PartitionedTable):
+    """``replace`` stores all regencies, and ``replace_partitions`` delivers some of them anew."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
+        super().__init__(spark, folder, _token(F.col("kdkab")), name)
+
+    def read_regency(self, kdkab: str | None) -> DataFrame:
+        """The rows of one regency, from its folder alone."""
+        return self.read_partitions(_token(F.lit(kdkab).cast("string")))
 
 
 def _token(code: Column) -> Column:
@@ -18,35 +27,3 @@ def _token(code: Column) -> Column:
         .when(code.rlike(r"\A[0-9]{1,16}\z"), F.concat(F.lit("code-"), code))
         .otherwise(F.concat(F.lit("text-"), F.sha2(code, 256)))
     )
-
-
-def write_by_regency(rows: DataFrame, folder: str) -> None:
-    """Create the store in a new ``folder``."""
-    # Rebalancing gives a small regency one file and splits a large one over many tasks.
-    placed = rows.withColumn(_FOLDER, _token(F.col("kdkab"))).hint("rebalance", _FOLDER)
-    placed.write.partitionBy(_FOLDER).parquet(folder)
-
-
-def replace_regencies(rows: DataFrame, folder: str) -> None:
-    """Replace the regencies that occur in ``rows``; the files of the others are not touched.
-
-    The earlier delivery of each is set aside once all new rows are written.
-    """
-    folder = files.qualified(rows.sparkSession, folder)
-    with files.temporary_folder(folder) as staging:
-        write_by_regency(rows, f"{staging}/store")
-        for name in (entry.base_name for entry in files.list_entries(f"{staging}/store")):
-            if name.startswith(f"{_FOLDER}="):
-                files.replace_folder(f"{staging}/store/{name}", f"{folder}/{name}")
-    rows.sparkSession.catalog.refreshByPath(folder)
-
-
-def read_all_regencies(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows of all regencies. The schema is needed because an empty store has no file."""
-    return spark.read.schema(f"{schema}, {_FOLDER} STRING").parquet(folder).drop(_FOLDER)
-
-
-def read_regency(spark: SparkSession, folder: str, schema: str, kdkab: str | None) -> DataFrame:
-    """The rows of one regency, from its folder alone."""
-    stored = spark.read.schema(f"{schema}, {_FOLDER} STRING").parquet(folder)
-    return stored.filter(F.col(_FOLDER) == _token(F.lit(kdkab).cast("string"))).drop(_FOLDER)

@@ -26,7 +26,7 @@ from pinproof.sinks.tile_format import (
     encode_geometries,
 )
 from pinproof.storage import files
-from pinproof.storage.scratch import store
+from pinproof.storage.tables import VersionedTable
 
 _UNITS_PER_PIXEL = 16
 _MAX_LATITUDE = 85.05
@@ -116,13 +116,13 @@ def point_layer(
 
 
 def write_tiles(features: DataFrame, layers: Mapping[str, Sequence[str]], folder: str) -> DataFrame:
-    """Write the union of some layers, then store and return the index of tiles, ``index.parquet``.
+    """Write the union of some layers, then store and return the index of tiles, ``index``.
 
     ``layers`` names the properties of each layer, from the bottom one up. The index has each tile's
     numbers of ``polygons``, ``markers``, ``points`` and ``bytes``.
     """
     folder = files.qualified(features.sparkSession, folder)
-    files.require_replaceable(f"{folder}/index.parquet")
+    files.require_replaceable(f"{folder}/index")
 
     def write(
         tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -140,7 +140,7 @@ def write_tiles(features: DataFrame, layers: Mapping[str, Sequence[str]], folder
         .groupBy(*_TILE)
         .applyInArrow(write, from_arrow_schema(_INDEX))
     )
-    return store(index, f"{folder}/index.parquet").table
+    return VersionedTable(index.sparkSession, f"{folder}/index").replace(index).table
 
 
 def _encode_rings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

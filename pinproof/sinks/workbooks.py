@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from pinproof.functions.sql import quoted
 from pinproof.sinks.zip_blocks import Block, ZipAssembler, deflate, inflate
 from pinproof.storage import files
-from pinproof.storage.scratch import store
+from pinproof.storage.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
 SHEET_ROWS = 1_048_576
 SHEET_COLUMNS = 16_384
-MANIFEST = "manifest.parquet"
+MANIFEST = "manifest"
 MANIFEST_SCHEMA = "file_name STRING, stored_as STRING, rows BIGINT, sheets INT"
 SHEET_PART = "xl/worksheets/sheet{}.xml"
 
@@ -85,7 +85,7 @@ def write_workbooks(
             F.expr("coalesce(sum(rows), 0) AS rows"),
             F.expr("count_if(stored_as != file_name) AS renamed"),
         )
-        manifest = store(entries, f"{folder}/{MANIFEST}")
+        manifest = VersionedTable(rows.sparkSession, f"{folder}/{MANIFEST}").replace(entries)
     log.info("wrote %d workbooks with %d rows", manifest.rows, totals.get["rows"])
     if renamed := totals.get["renamed"]:
         log.warning("%d workbooks have a shortened name; see %s/%s", renamed, folder, MANIFEST)

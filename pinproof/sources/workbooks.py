@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pinproof.sinks.workbooks import MANIFEST, MANIFEST_SCHEMA, SHEET_PART
+from pinproof.sinks.workbooks import MANIFEST, SHEET_PART
 from pinproof.storage import files
+from pinproof.storage.tables import read_table
 
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _ROWS_PER_BATCH = 8_192
@@ -25,7 +26,7 @@ def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     headers. A workbook cannot tell '' from null, so both come back as null.
     """
     folder = files.qualified(spark, folder)
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/{MANIFEST}")
+    manifest = read_table(spark, f"{folder}/{MANIFEST}")
     sheets = manifest.selectExpr("file_name", "stored_as", "explode(sequence(1, sheets)) AS number")
     types = [pa.string(), pa.int32(), *[pa.string()] * len(columns)]
     names = ["file_name", "column_count", *columns]

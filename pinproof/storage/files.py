@@ -10,7 +10,6 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import quote
 
@@ -20,7 +19,6 @@ from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?P<host>//[^/]*)?(?P<path>/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-REPLACED = "_replaced"
 
 
 def qualified(spark: SparkSession, path: str | os.PathLike) -> str:
@@ -71,6 +69,11 @@ def list_entries(folder: str) -> list[fs.FileInfo]:
     return sorted(system.get_file_info(fs.FileSelector(inner)), key=lambda entry: entry.base_name)
 
 
+def list_partitions(folder: str) -> list[str]:
+    """The names of the folders ``<column>=<value>`` directly inside ``folder``."""
+    return [entry.base_name for entry in list_entries(folder) if "=" in entry.base_name]
+
+
 def is_file(path: str) -> bool:
     return _info(path).is_file
 
@@ -109,35 +112,6 @@ def move(draft: str, target: str) -> None:
         system.move(inner, _resolve(target)[1])
 
 
-def set_aside(folder: str) -> None:
-    """Free the name of a folder. It is kept in ``_replaced`` beside it, which Spark skips."""
-    if exists(folder):
-        parent, _, name = folder.rpartition("/")
-        moment = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        _move_folder(folder, f"{parent}/{REPLACED}/{moment}/{name}")
-
-
-def replace_folder(draft: str, target: str) -> None:
-    """Put a finished folder under its final name, and set aside what was there."""
-    set_aside(target)
-    _move_folder(draft, target)
-
-
-def _move_folder(folder: str, target: str) -> None:
-    """Object stores have no folders to rename, so there each file moves."""
-    (system, inner), goal = _resolve(folder), _resolve(target)[1]
-    if system.type_name in ("local", "hdfs"):
-        moves = {inner: goal}
-    else:
-        entries = system.get_file_info(fs.FileSelector(inner, recursive=True))
-        paths = (entry.path for entry in entries if entry.is_file)
-        moves = {path: goal + path.removeprefix(inner) for path in paths}
-    for parent in {path.rpartition("/")[0] for path in moves.values()}:
-        system.create_dir(parent, recursive=True)
-    for source, destination in moves.items():
-        system.move(source, destination)
-
-
 def _is_taken_for_good(path: str) -> bool:
     return _resolve(path)[0].type_name == "hdfs" and exists(path)
 

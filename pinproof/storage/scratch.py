@@ -3,8 +3,10 @@
 import atexit
 import re
 import tempfile
+from collections.abc import Mapping
 from contextlib import AbstractContextManager, ExitStack
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +14,9 @@ from pyspark.sql import functions as F
 from pinproof.session import EVEN_JOINS, session_defaults
 from pinproof.storage import files
 
-_TABLE_ENTRY = re.compile(r"part-.*\.parquet|\..*\.crc|_SUCCESS|_temporary")
 _open_folders = ExitStack()
 atexit.register(_open_folders.close)
+_own_folders: WeakKeyDictionary[DataFrame, ExitStack] = WeakKeyDictionary()
 
 
 class Stored(NamedTuple):
@@ -56,30 +58,32 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, path: str | None = None) -> Stored:
-    """Write a Parquet table, by default to a scratch folder, and read it back.
+def store(
+    rows: DataFrame, path: str | None = None, options: Mapping[str, str] | None = None
+) -> Stored:
+    """Write a new Parquet folder, by default a scratch folder, and read it back.
 
     Unlike a checkpoint, the table tells the optimizer its true size, which loops depend on. A
-    table at ``path`` is set aside once the new one is complete, so a failed job leaves it in
-    place. A folder that holds anything else is refused.
+    ``path`` that exists is refused; tables that are replaced are ``VersionedTable``.
     """
-    spark = rows.sparkSession
-    path = files.qualified(spark, path) if path else f"{new_folder(spark)}/table"
-    if files.exists(path):
-        for entry in files.list_entries(path):
-            if not _TABLE_ENTRY.fullmatch(entry.base_name):
-                raise FileExistsError(f"{path} is not a Parquet table: it holds {entry.base_name}")
-        with files.temporary_folder(path.rpartition("/")[0]) as staging:
-            count = _write(rows, f"{staging}/table")
-            files.replace_folder(f"{staging}/table", path)
-        spark.catalog.refreshByPath(path)
+    spark, own, written = rows.sparkSession, ExitStack(), Observation()
+    if path:
+        path = files.qualified(spark, path)
     else:
-        count = _write(rows, path)
-    return Stored(spark.read.schema(rows.schema).parquet(path), count)
+        path = f"{own.enter_context(work_folder(spark))}/table"
+        _open_folders.push(own)
+    with session_defaults(spark, EVEN_JOINS):
+        counted = rows.observe(written, F.expr("count(*) AS rows"))
+        counted.write.options(**options or {}).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _own_folders[table] = own
+    return Stored(table, written.get["rows"])
 
 
-def _write(rows: DataFrame, path: str) -> int:
-    written = Observation()
-    with session_defaults(rows.sparkSession, EVEN_JOINS):
-        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path)
-    return written.get["rows"]
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again, such as earlier passes of a loop.
+
+    This affects only a table that ``store`` returned from a scratch folder of its own making.
+    """
+    for table in tables:
+        _own_folders.pop(table, ExitStack()).close()

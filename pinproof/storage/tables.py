@@ -1,223 +1,146 @@
-"""Parquet tables that change over time.
+"""Parquet tables that are replaced without moving or removing a file.
 
-Every change is an ordinary Parquet folder, and counts only once a numbered record names it. A job
-that stops halfway therefore leaves the table as it was, and its next attempt sets the
-unfinished folder aside. Each table has one writer at a time.
-
-Tables with a key are partitioned into buckets by its hash, and a change reads and writes only the
-buckets of its own keys. The first write fixes their number; by default it is one per core.
+Every write goes to a new folder inside the table's own, and counts once a numbered marker names
+it. A reader therefore sees one whole version, however long it reads, and a job that stops halfway
+changes nothing. A table with a ``name`` is also a view in Spark's catalog, which is switched to
+each new version in one step. Each table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Sequence
-from typing import NamedTuple
+import hashlib
+import re
+import uuid
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pinproof.operators.ordering import first_per_group
-from pinproof.operators.relational import join_lookup
+from pinproof.functions.sql import text_sql
 from pinproof.storage import files
+from pinproof.storage.clustering import Clustering
+from pinproof.storage.scratch import Stored, store
 
+_MARKERS = "_versions"
+_OWN_ENTRY = re.compile(rf"v[0-9]+-[0-9a-f]{{8}}|{_MARKERS}")
 
-class _Table:
-    """Folders named ``_batch=<number>``, and the records of those that are complete."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = files.qualified(spark, folder)
-        self._records = files.NumberedRecords(f"{self._folder}/_complete")
-
-    def batches(self, before: int | None = None) -> int:
-        """The number of complete batches, or of those before the batch ``before``."""
-        count = len(self._records)
-        return count if before is None else min(count, before)
-
-    def _path(self, batch_id: int) -> str:
-        return f"{self._folder}/_batch={batch_id}"
-
-    def _write(self, rows: DataFrame, batch_id: int, *partitions: str) -> None:
-        files.set_aside(self._path(batch_id))
-        # An object store may still show the emptied folder, which only appending accepts.
-        rows.write.parquet(self._path(batch_id), mode="append", partitionBy=list(partitions))
-
-    def _scan(self, paths: Sequence[str], schema: str) -> DataFrame:
-        if not paths:
-            return self._spark.createDataFrame([], schema).filter("false")
-        return self._spark.read.schema(schema).option("basePath", self._folder).parquet(*paths)
-
-
-class AppendTable(_Table):
-    """A table that a stream appends to. A batch that is replayed after a stop is stored once."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        super().__init__(spark, folder)
-        self._schema = f"{schema}, _batch BIGINT"
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, unless an earlier attempt has already completed it."""
-        if batch_id >= self.batches():
-            self._write(rows, batch_id)
-            self._records.add(batch_id, {})
+class Version(NamedTuple):
+    """A marker: the columns, the ``folders`` with the rows, and how those are laid out.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those stored before the batch ``before``."""
-        return self._read(range(self.batches(before)))
-
-    def read_last(self, before: int | None = None) -> DataFrame:
-        """The rows of the latest batch alone, for a table of successive snapshots."""
-        return self._read(range(self.batches(before))[-1:])
-
-    def _read(self, batch_ids: range) -> DataFrame:
-        return self._scan(list(map(self._path, batch_ids)), self._schema).drop("_batch")
-
-
-class _Layout(NamedTuple):
-    """A table's columns, and for each bucket the batches whose folders hold its rows."""
+    In a ``partitioned`` version, a partition of a later folder takes the place of earlier ones.
+    """
 
     schema: str
-    buckets: list[list[int]]
-
-
-class _BucketedTable(_Table):
-    def __init__(self, spark: SparkSession, folder: str, key: str | None, buckets: int | None):
-        super().__init__(spark, folder)
-        self._key = key
-        self._first_buckets = (buckets or spark.sparkContext.defaultParallelism) if key else 1
-
-    def _layout(self, schema: str = "", before: int | None = None) -> _Layout:
-        if count := self.batches(before):
-            return _Layout(**self._records[count - 1])
-        return _Layout(schema, [[] for _ in range(self._first_buckets)])
-
-    def _bucket_sql(self, layout: _Layout) -> str:
-        return f"int(pmod(xxhash64({self._key or 0}), {len(layout.buckets)})) AS _bucket"
-
-    def _touched(self, layout: _Layout, keys: DataFrame | None) -> set[int]:
-        """The buckets of some keys, or else all."""
-        if keys is None or not self._key or not any(layout.buckets):
-            return set(range(len(layout.buckets)))
-        buckets = keys.selectExpr(self._bucket_sql(layout)).distinct()
-        return {bucket for (bucket,) in buckets.collect()}
-
-    def _rows(self, layout: _Layout, buckets: Collection[int]) -> DataFrame:
-        paths = [
-            f"{self._path(batch_id)}/_bucket={bucket}"
-            for bucket in sorted(buckets)
-            for batch_id in layout.buckets[bucket]
-        ]
-        return self._scan(paths, f"{layout.schema}, _batch BIGINT, _bucket INT").drop("_bucket")
-
-    def _commit(
-        self, layout: _Layout, rows: DataFrame, batch_id: int, replaced: Collection[int]
-    ) -> _Layout:
-        """Add ``rows`` to their buckets, and drop the earlier rows of the ``replaced`` ones."""
-        rows = rows.selectExpr("*", self._bucket_sql(layout))
-        # One file per bucket, unless adaptive execution finds a bucket too large for one task.
-        rows = rows.hint("rebalance", "_bucket") if self._key else rows
-        self._write(rows, batch_id, "_bucket")
-        written = {entry.base_name for entry in files.list_entries(self._path(batch_id))}
-        buckets = [[] if n in replaced else list(held) for n, held in enumerate(layout.buckets)]
-        for bucket, held in enumerate(buckets):
-            if f"_bucket={bucket}" in written:
-                held.append(batch_id)
-        layout = layout._replace(buckets=buckets)
-        self._records.add(batch_id, layout._asdict())
-        return layout
-
-
-class Update(NamedTuple):
-    """A new version: the rows of the ``rewritten`` buckets, and those that were ``kept``."""
-
-    rewritten: DataFrame
-    kept: DataFrame
-
-
-class VersionedTable(_BucketedTable):
-    """A table that batch jobs replace, wholly or by ``key``. Earlier versions stay readable."""
+    folders: list[str]
+    layout: dict[str, Any]
+    partitioned: bool = False
 
-    def __init__(
-        self, spark: SparkSession, folder: str, key: str | None = None, buckets: int | None = None
-    ):
-        super().__init__(spark, folder, key, buckets)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The latest complete version, or only its rows whose key is among ``matching``."""
-        layout = self._current()
-        rows = self._rows(layout, self._touched(layout, matching)).drop("_batch")
-        return rows if matching is None else join_lookup(rows, matching, [self._key], "semi")
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows``, which may derive from the current version, and read them back."""
-        layout = self._layout()._replace(schema=rows.schema.toDDL())
-        self._commit(layout, rows, self.batches(), range(len(layout.buckets)))
-        return self.read()
-
-    def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Update:
-        """Replace the rows of the buckets that hold ``keys`` by what ``change`` makes of them.
-
-        Columns that ``change`` adds are in ``rewritten``, but do not become part of the table.
-        """
-        layout = self._current()
-        touched = self._touched(layout, keys)
-        rows = change(self._rows(layout, touched).drop("_batch"))
-        layout = self._commit(layout, rows, self.batches(), touched)
-        rewritten = self._rows(layout._replace(schema=rows.schema.toDDL()), touched)
-        kept = self._rows(layout, set(range(len(layout.buckets))) - touched)
-        return Update(rewritten.drop("_batch"), kept.drop("_batch"))
-
-    def _current(self) -> _Layout:
-        if not self.batches():
-            raise FileNotFoundError(f"{self._folder} holds no complete version")
-        return self._layout()
-
-
-class KeyedTable(_BucketedTable):
-    """A table that a stream updates by key, in buckets by the first of its ``keys``.
-
-    A batch stores only the rows that it changes, and reading takes the newest row of each key.
-    Every ``FULL_EVERY``-th change of a bucket stores all its rows, so a read never merges more.
-    """
 
-    FULL_EVERY = 16
+class VersionedTable:
+    """A table that jobs replace as a whole. Earlier versions stay readable."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        schema: str,
-        keys: Sequence[str],
-        buckets: int | None = None,
+        name: str | None = None,
+        clustering: Clustering | None = None,
     ):
-        super().__init__(spark, folder, keys[0], buckets)
-        self._schema = f"{schema}, _removed BOOLEAN"
-        self._keys = keys
-
-    def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
-        """Insert or replace ``rows``, and drop the other keys listed in ``removed``."""
-        if batch_id < self.batches():
-            return
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            tombstones = removed.select(*self._keys, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        layout = self._layout(self._schema)
-        due = {n for n, held in enumerate(layout.buckets) if len(held) >= self.FULL_EVERY}
-        if due := due and due & self._touched(layout, changes):
-            log = self._rows(layout, due).unionByName(changes.withColumn("_batch", F.lit(batch_id)))
-            newest = self._newest(log).selectExpr("*", self._bucket_sql(layout))
-            changes = newest.filter(~(F.col("_removed") & F.col("_bucket").isin(*due)))
-        self._commit(layout, changes.drop("_bucket"), batch_id, due)
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that were current before the batch ``before``.
-
-        ``matching`` holds values of the leading key columns, and only their rows are read.
-        """
-        layout = self._layout(self._schema, before)
-        log = self._rows(layout, self._touched(layout, matching))
-        if matching is not None:
-            log = join_lookup(log, matching, matching.columns, "semi")
-        return self._newest(log).filter("NOT _removed").drop("_removed")
-
-    def _newest(self, log: DataFrame) -> DataFrame:
-        return first_per_group(log, self._keys, "_batch DESC").drop("_batch")
+        self.spark = spark
+        self.folder = files.qualified(spark, folder)
+        self._name, self._clustering = name, clustering
+        self._markers = files.NumberedRecords(f"{self.folder}/{_MARKERS}")
+        if name and self.versions():
+            self._switch_view(self._version())
+
+    def versions(self) -> int:
+        """The number of complete versions, which count from 1."""
+        return len(self._markers)
+
+    def locations(self, version: int | None = None) -> list[str]:
+        """The plain Parquet folders of a version, by default the latest, for any other tool."""
+        return self._locations(self._version(version))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the latest. Later writes do not change them."""
+        chosen = self._version(version)
+        return self._scan(self._locations(chosen), chosen.schema)
+
+    def replace(self, rows: DataFrame) -> Stored:
+        """Make ``rows``, which may derive from this table, its next version."""
+        folder, options = self._new_folder(), {}
+        if self._clustering:
+            rows, options = self._clustering.arrange(rows), self._clustering.writer_options()
+        stored = store(rows, f"{self.folder}/{folder}", options)
+        self._commit(Version(columns_ddl(rows.schema), [folder], {}))
+        return stored
+
+    def restore(self, version: int) -> None:
+        """Make an earlier version the latest again, without copying it."""
+        self._commit(self._version(version))
+
+    def _version(self, number: int | None = None) -> Version:
+        latest = self.versions()
+        number = latest if number is None else number
+        if not 1 <= number <= latest:
+            raise FileNotFoundError(f"{self.folder} holds no complete version {number or ''}".strip())
+        return Version(**self._markers[number - 1])
+
+    def _new_folder(self) -> str:
+        """A name for the next version. A folder that holds something else is not made a table."""
+        if not self.versions() and files.exists(self.folder):
+            for entry in files.list_entries(self.folder):
+                if not _OWN_ENTRY.fullmatch(entry.base_name):
+                    raise FileExistsError(f"{self.folder} is no table: it holds {entry.base_name}")
+        return f"v{self.versions() + 1}-{uuid.uuid4().hex[:8]}"
+
+    def _commit(self, version: Version) -> None:
+        self._markers.add(self.versions(), version._asdict())
+        if self._name:
+            self._switch_view(version)
+
+    def _locations(self, version: Version) -> list[str]:
+        paths = [f"{self.folder}/{folder}" for folder in version.folders]
+        if not version.partitioned:
+            return paths
+        newest = {name: path for path in paths for name in files.list_partitions(path)}
+        return [f"{path}/{name}" for name, path in newest.items()]
+
+    def _scan(self, locations: list[str], schema: str) -> DataFrame:
+        if not locations:
+            return self.spark.createDataFrame([], schema).filter("false")
+        return self.spark.read.schema(schema).parquet(*locations)
+
+    def _switch_view(self, version: Version) -> None:
+        # Replacing a view would drop it first, and leave a moment without it.
+        action = "ALTER" if self.spark.catalog.tableExists(self._name) else "CREATE"
+        self.spark.sql(f"{action} VIEW {self._name} AS {self._select_sql(version)}")
+
+    def _select_sql(self, version: Version) -> str:
+        tables = (self._declare(path, version.schema) for path in self._locations(version))
+        return " UNION ALL ".join(f"SELECT * FROM {table}" for table in tables)
+
+    def _declare(self, location: str, schema: str, clauses: str = "") -> str:
+        """The name of an external table over a folder. Dropping it would remove no file."""
+        table = f"pinproof_{hashlib.sha256((location + clauses).encode()).hexdigest()[:24]}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet {clauses} "
+            f"LOCATION {text_sql(location)}"
+        )
+        return table
+
+
+def read_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of any table of this package, or else a plain Parquet file or folder."""
+    table = VersionedTable(spark, folder)
+    return table.read() if table.versions() else spark.read.parquet(table.folder)
+
+
+def columns_ddl(schema: StructType) -> str:
+    return schema.toNullable().toDDL()
+
+
+def plain_bytes(rows: DataFrame) -> int:
+    """About the size of flat rows before compression."""
+    texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
+    sizes = [str(8 * len(rows.columns)), *(f"nvl(octet_length({name}), 0L)" for name in texts)]
+    return rows.selectExpr(f"nvl(sum({' + '.join(sizes)}), 0)").first()[0]

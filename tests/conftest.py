@@ -24,11 +24,12 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     return build_session(
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Not UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.log.level": "ERROR",

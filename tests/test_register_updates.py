@@ -7,6 +7,7 @@ from pinproof.analysis.register_quality import current_records
 from pinproof.plans import register_updates
 from pinproof.queries import register
 from pinproof.queries.dataset import Dataset
+from pinproof.storage.partitioned import HashedTable
 from pinproof.storage.tables import VersionedTable
 from pinproof.vocabulary import FLAG, INVALID, REGISTER_COLUMNS
 from tests import brute_force
@@ -22,25 +23,26 @@ def by_id(records):
     }
 
 
-def register_tables(spark, folder):
-    register = VersionedTable(spark, folder / "register", "idsbr", buckets=8)
+def register_tables(spark, folder, partition_bytes=30_000):
+    register = HashedTable(spark, folder / "register", "idsbr", partition_bytes)
     return register, VersionedTable(spark, folder / "rejects")
 
 
-def test_a_change_to_one_business_touches_only_its_bucket(spark, tmp_path):
+def test_a_change_to_one_business_touches_only_its_partition(spark, tmp_path):
     numbered = [{"record_no": n, "idsbr": str(n)} for n in range(99)]
     records = frame(spark, "register_records", numbered)
     check = frame(spark, "ground_checks", [{"check_id": 5, "idsbr": "7", "gcs_result": "1"}])
     inbox = write_files(tmp_path / "inbox", {"a.json": '[{"idsbr": 7, "kdkab": "01"}]'})
-    table, rejects = register_tables(spark, tmp_path)
-    flagged, no_land = VersionedTable(spark, tmp_path / "flagged", "idsbr", 8), map_of(spark, [])
+    table, rejects = register_tables(spark, tmp_path, 3700)
+    flagged, no_land = HashedTable(spark, tmp_path / "flagged", "idsbr", 3700), map_of(spark, [])
     table.replace(records)
     flagged.replace(flag_register(records, no_land))
 
-    # All other buckets are damaged on purpose, so that reading one would fail.
+    # All other partitions are damaged on purpose, so that reading one would fail.
     others = set()
     for stored in (table, flagged):
-        others |= set(stored.read().inputFiles()) - set(stored.read(matching=check).inputFiles())
+        [(own,)] = stored.read().filter("idsbr = '7'").selectExpr("input_file_name()").collect()
+        others |= set(stored.read().inputFiles()) - {own}
     assert len(others) == 14
     for path in others:
         Path(path.removeprefix("file://")).write_text("made-up damage")
@@ -48,8 +50,8 @@ def test_a_change_to_one_business_touches_only_its_bucket(spark, tmp_path):
     register_updates.merge_download(table, register_updates.read_download(spark, inbox), rejects)
     register_updates.apply_checks(table, check, rejects)
     register_updates.refresh_flagged(flagged, records, check, no_land)
-    assert_same_rows(table.read(matching=check).select("kdkab", "gcid"), [("01", "5")])
-    assert_same_rows(flagged.read(matching=check).select(FLAG), [(INVALID,)])
+    assert_same_rows(table.matching(check).select("kdkab", "gcid"), [("01", "5")])
+    assert_same_rows(flagged.matching(check).select(FLAG), [(INVALID,)])
     assert others < {*table.read().inputFiles(), *flagged.read().inputFiles()}
 
 
@@ -100,7 +102,7 @@ def test_applying_checks_twice_changes_nothing_and_sets_aside_unknown_ids(spark,
 
 
 def test_a_refresh_equals_flagging_anew(spark, odd_dir, tmp_path):
-    data, flagged = Dataset(spark, odd_dir), VersionedTable(spark, tmp_path, "idsbr")
+    data, flagged = Dataset(spark, odd_dir), HashedTable(spark, tmp_path, "idsbr", 30_000)
     boundaries = data.boundaries()
     flagged.replace(flag_register(data.register(), boundaries))
     refreshed = register_updates.refresh_flagged(

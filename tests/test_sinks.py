@@ -9,13 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pinproof.functions.geometry import point_json
-from pinproof.sinks import geojson, regency_store
+from pinproof.sinks import geojson
+from pinproof.sinks.regency_store import RegencyStore
 from pinproof.sinks.workbooks import write_workbooks
 from pinproof.sinks.zip_blocks import Block, ZipAssembler, deflate
 from pinproof.sources.geojson import read_points
 from pinproof.sources.workbooks import read_workbooks
 from tests.builders import collection, frame
 from tests.compare import assert_same_rows
+from tests.plans import scan_metric
 
 # Made-up cell texts that XML, JSON or a spreadsheet could mangle.
 TEXTS = [
@@ -64,7 +66,7 @@ def test_workbook_text_comes_back_unchanged(spark, tmp_path):
     )
     assert (
         {path.name for path in tmp_path.iterdir()} == {book.stored_as for book in written}
-        | {"manifest.parquet"}
+        | {"manifest"}
     )
 
 
@@ -167,11 +169,13 @@ def test_a_failed_export_leaves_the_old_files(spark, tmp_path):
 def test_replacing_a_regency_leaves_the_others_untouched(spark, tmp_path):
     schema, folder = "kdkab STRING, edition BIGINT", str(tmp_path / "store")
     codes = ["04", "4", " ", "07/08", "", "none", "x" * 999, None]
-    regency_store.write_by_regency(frame(spark, schema, [(code, 1) for code in codes]), folder)
-    before = {path: path.stat().st_mtime_ns for path in Path(folder).glob("*/*.parquet")}
-    regency_store.replace_regencies(frame(spark, schema, [("4", 2)]), folder)
-    after = {path: path.stat().st_mtime_ns for path in Path(folder).glob("*/*.parquet")}
-    assert len(before.items() & after.items()) == len(codes) - 1
+    regencies = RegencyStore(spark, folder)
+    regencies.replace(frame(spark, schema, [(code, 1) for code in codes]))
+    before = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+    regencies.replace_partitions(frame(spark, schema, [("4", 2)]))
+    after = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+    assert before.items() < after.items() and len(after) == len(codes) + 1
     for code in codes:
-        regency = regency_store.read_regency(spark, folder, schema, code)
+        regency = regencies.read_regency(code)
+        assert scan_metric(regency, "numFiles") == 1
         assert regency.collect() == [(code, 2 if code == "4" else 1)]

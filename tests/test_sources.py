@@ -18,6 +18,7 @@ from pinproof.sources.downloads import (
 from pinproof.sources.folders import read_documents, unpack_files
 from pinproof.sources.geojson import read_boundaries, read_points, with_shape_facts
 from pinproof.sources.listings import read_listings
+from pinproof.storage.tables import read_table
 from pinproof.vocabulary import AREA_NAMES, REGISTER_COLUMNS
 from tests import brute_force
 from tests.builders import box, collection, frame, polygon, read_rows, write_files
@@ -126,7 +127,7 @@ def test_extract_reports_damage_and_absent_columns(spark, tmp_path):
         extract.absent_columns
         == [name for name in REGISTER_COLUMNS if name not in ("idsbr", "gcid")]
     )
-    stored = spark.read.parquet(table)
+    stored = read_table(spark, table)
     assert stored.dtypes == [(name, "string") for name in REGISTER_COLUMNS]
     assert stored.count() == 1
 

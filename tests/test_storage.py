@@ -1,64 +1,132 @@
-"""Replacing a table removes no file, and a failed replacement changes nothing."""
+"""Replacing a table moves and removes no file, and a failed replacement changes nothing."""
+
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
-from pyarrow import fs
+from pyspark.sql import functions as F
+
+from pinproof.sinks.regency_store import RegencyStore
+from pinproof.storage.batches import BatchTables
+from pinproof.storage.bucketed import BucketedTable
+from pinproof.storage.partitioned import HashedTable
+from pinproof.storage.scratch import release, store
+from pinproof.storage.tables import VersionedTable, read_table
 
-from pinproof.sinks import regency_store
-from pinproof.storage import files
-from pinproof.storage.scratch import store
-from pinproof.storage.tables import AppendTable, VersionedTable
+KINDS = {
+    "plain": VersionedTable,
+    "bucketed": lambda spark, folder, name: BucketedTable(spark, folder, "id", 2, name),
+    "hashed": lambda spark, folder, name: HashedTable(spark, folder, "id", 10, name),
+}
 
 
 def ids(rows):
     return sorted(row.id for row in rows.collect())
 
 
-def ids_set_aside(folder):
-    parts = (folder / files.REPLACED).rglob("part-*.parquet")
-    return sorted(n for part in parts for n in pq.ParquetFile(part).read()["id"].to_pylist())
+def data_files(folder) -> dict:
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+
+
+def failing(spark):
+    return spark.range(1).selectExpr("bigint(raise_error('made-up fault')) AS id")
+
+
+@pytest.mark.parametrize("kind", KINDS)
+def test_versions_of_a_table(spark, tmp_path, kind):
+    folder, view = tmp_path / "it's 100% a $table", f"versions_{kind}"
+    table = KINDS[kind](spark, folder, view)
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    table.replace(spark.range(3))
+    early_readers, before = (table.read(), spark.table(view)), data_files(folder)
+
+    second = table.replace(table.read().filter("id > 0").selectExpr("id + 10 AS id"))
+    with pytest.raises(Exception, match="made-up fault"):
+        table.replace(failing(spark))
+    assert (second.rows, table.versions()) == (2, 2)
+    assert ids(second.table) == ids(spark.table(view)) == ids(read_table(spark, folder)) == [11, 12]
+    assert all(ids(rows) == [0, 1, 2] for rows in (*early_readers, table.read(1)))
+    assert before.items() < data_files(folder).items()
+
+    table.replace(spark.range(0))
+    assert ids(spark.table(view)) == ids(table.read()) == []
+    table.restore(1)
+    assert ids(spark.table(view)) == [0, 1, 2]
+
+    # A new session starts with an empty catalog.
+    spark.sql(f"DROP VIEW {view}")
+    for row in spark.sql("SHOW TABLES LIKE 'pinproof_*'").collect():
+        if tmp_path.name in spark.sql(f"SHOW CREATE TABLE {row.tableName}").first()[0]:
+            spark.sql(f"DROP TABLE {row.tableName}")
+    KINDS[kind](spark, folder, view)
+    assert ids(spark.table(view)) == [0, 1, 2]
+
 
+def test_a_reader_of_the_view_always_sees_one_whole_version(spark, tmp_path):
+    def version(number):
+        return spark.range(0, 500, numPartitions=4).withColumn("edition", F.lit(number))
 
-def test_a_table_can_be_replaced_by_rows_made_from_it(spark, tmp_path):
-    path = str(tmp_path / "table")
-    first = store(spark.range(3), path)
-    second = store(first.table.filter("id > 0").selectExpr("id + 10 AS id"), path)
-    assert (second.rows, ids(spark.read.parquet(path))) == (2, [11, 12])
-    assert ids_set_aside(tmp_path) == [0, 1, 2]
+    table, seen = VersionedTable(spark, tmp_path, "busy_view"), set()
+    table.replace(version(0))
+    with ThreadPoolExecutor(1) as writer:
+        writing = writer.submit(lambda: [table.replace(version(n)) for n in range(1, 6)])
+        while not writing.done():
+            seen.add(tuple(spark.sql("SELECT count(*), max(edition) - min(edition) FROM busy_view").first()))
+    assert len(writing.result()) == 5 and seen == {(500, 0)}
 
 
-def test_a_failed_replacement_leaves_the_table(spark, tmp_path):
-    path = str(tmp_path / "table")
-    store(spark.range(3), path)
-    with pytest.raises(Exception, match="stopped"):
-        store(spark.range(1).selectExpr("bigint(raise_error('stopped')) AS id"), path)
-    assert ids(spark.read.parquet(path)) == [0, 1, 2]
+def test_a_new_version_may_have_other_columns(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, "changing_view")
+    table.replace(spark.range(1))
+    table.replace(spark.range(1).selectExpr("'a' AS `odd name`", "array(id) AS ids"))
+    assert spark.table("changing_view").first().asDict() == {"odd name": "a", "ids": [0]}
 
 
 def test_the_earlier_delivery_of_a_regency_is_kept(spark, tmp_path):
-    rows = spark.range(4).selectExpr("id", "string(id % 2) AS kdkab")
-    regency_store.write_by_regency(rows.filter("id < 3"), str(tmp_path / "store"))
-    regency_store.replace_regencies(rows.filter("id = 3"), str(tmp_path / "store"))
-    stored = regency_store.read_all_regencies(spark, str(tmp_path / "store"), rows.schema.toDDL())
-    assert (ids(stored), ids_set_aside(tmp_path / "store")) == ([0, 2, 3], [1])
-
-
-def test_an_unfinished_batch_is_kept_but_not_read(spark, tmp_path):
-    for name in ("appended", "versioned"):
-        spark.range(2).write.parquet(str(tmp_path / name / "_batch=0" / "_bucket=0"))
-    appended = AppendTable(spark, str(tmp_path / "appended"), "id BIGINT")
-    appended.append(spark.range(5, 6), 0)
-    versioned = VersionedTable(spark, str(tmp_path / "versioned")).replace(spark.range(5, 6))
-    assert ids(appended.read()) == ids(versioned) == [5]
-    assert ids_set_aside(tmp_path / "appended") == ids_set_aside(tmp_path / "versioned") == [0, 1]
-
-
-def test_folders_are_replaced_file_by_file_on_other_file_systems(tmp_path, monkeypatch):
-    other = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    monkeypatch.setattr(files, "_resolve", lambda path: (other, path))
-    for path in ("bucket/draft/inner/new", "bucket/table/old"):
-        files.make_folder(path.rpartition("/")[0])
-        files.write_bytes(path, b"x")
-    files.replace_folder("bucket/draft", "bucket/table")
-    assert [path.name for path in tmp_path.glob("bucket/table/**/*") if path.is_file()] == ["new"]
-    assert len(list(tmp_path.glob(f"bucket/{files.REPLACED}/*/table/old"))) == 1
+    rows, regencies = spark.range(4).selectExpr("id", "string(id % 2) AS kdkab"), RegencyStore(spark, tmp_path)
+    regencies.replace(rows.filter("id < 3"))
+    regencies.replace_partitions(rows.filter("id = 3"))
+    assert (ids(regencies.read()), ids(regencies.read(1))) == ([0, 2, 3], [0, 1, 2])
+
+
+def test_an_update_costs_the_same_in_a_table_ten_times_as_large(spark, tmp_path):
+    for rows in (2_000, 20_000):
+        table = HashedTable(spark, tmp_path / str(rows), "id", partition_bytes=4_000)
+        table.replace(spark.range(rows))
+        rewritten, kept = table.update(spark.range(7, 8), lambda some: some.filter("id != 7"))
+        assert len(table.locations()) == rows // 500 and 400 < rewritten.count() < 600
+        assert rewritten.count() + kept.count() == table.read().count() == rows - 1
+
+
+def test_partitions_follow_a_table_that_grows_and_may_become_empty(spark, tmp_path):
+    table, more = HashedTable(spark, tmp_path, "id", partition_bytes=800), spark.range(50, 1000)
+    table.replace(spark.range(50))
+    table.update(more, lambda rows: rows.union(more))
+    assert len(table.locations()) == 10 and ids(table.read()) == list(range(1000))
+    _, kept = table.update(spark.range(1), lambda rows: rows.filter("false"))
+    assert 0 not in ids(kept) == ids(table.read())
+    assert ids(table.matching(spark.range(0))) == []
+
+
+def test_tables_of_a_stream_grow_together_or_not_at_all(spark, tmp_path):
+    tables = BatchTables(spark, tmp_path, first="id BIGINT", second="id BIGINT")
+    assert ids(tables.read("first")) == ids(tables.read_last("first")) == []
+    with pytest.raises(Exception, match="made-up fault"):
+        tables.append(0, first=spark.range(2), second=failing(spark))
+    unfinished = data_files(tmp_path)
+    assert unfinished and ids(tables.read("first")) == []
+    for batch_id, value in ((0, 5), (0, 6), (None, 7), (0, 8), (1, 9)):
+        tables.append(batch_id, first=spark.range(value, value + 1), second=spark.range(1))
+    assert (ids(tables.read("first")), ids(tables.read_last("first"))) == ([5, 7, 9], [9])
+    assert ids(tables.read_newest("second", ["id"])) == [0]
+    assert unfinished.items() < data_files(tmp_path).items()
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    scratch, kept = store(spark.range(3)).table, store(spark.range(3), tmp_path / "kept").table
+    parts = [Path(path.removeprefix("file://")) for path in scratch.inputFiles()]
+    release(scratch, kept, spark.range(3))
+    assert parts and not any(map(Path.exists, parts)) and ids(kept) == [0, 1, 2]
+    with pytest.raises(Exception, match="already exists"):
+        store(spark.range(1), tmp_path / "kept")
