@@ -3,8 +3,6 @@
 ``shapes`` are boundary features with parsed ``polygons``, as ``with_polygons`` returns them.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +66,7 @@ def repaired_features(boundaries: BoundaryMap) -> DataFrame:
         .groupBy("feature_no")
         .agg(F.expr("array_join(sort_array(collect_set(fault)), ',') AS faults"))
     )
-    chosen = replace(boundaries, features=boundaries.features.join(faulty, "feature_no", "semi"))
+    chosen = boundaries.with_features(boundaries.features.join(faulty, "feature_no", "semi"))
     redrawn = dissolve(chosen, "string(feature_no)").selectExpr(
         "bigint(region) AS feature_no", "area", "outline AS repaired"
     )
@@ -101,7 +99,7 @@ def resolved_features(
     nothing, and an area below ``least_area`` counts as none.
     """
     features = with_shape(boundaries, "feature_no")
-    originals = replace(boundaries, features=features.filter("feature_no = shape"))
+    originals = boundaries.with_features(features.filter("feature_no = shape"))
     spots = checked_points(register).groupBy("lon", "lat").count()
     located = originals.locate(spots, "shape", how="inner")
     points = (

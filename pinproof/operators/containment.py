@@ -7,10 +7,11 @@ join keeps the points that nothing contains, and a point meets a feature at most
 """
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pinproof.functions.geometry import (
@@ -24,9 +25,11 @@ from pinproof.functions.geometry import (
     vertex_count_sql,
 )
 from pinproof.functions.sql import let_sql
+from pinproof.operators.cell_index import TILE_CELLS, CellIndex, footprint_sql
 from pinproof.operators.relational import join_lookup
 from pinproof.session import broadcast_limit
-from pinproof.storage.scratch import checkpoint, store
+from pinproof.storage import files
+from pinproof.storage.scratch import checkpoint, new_folder, store
 
 CELL = ("cell_x", "cell_y")
 
@@ -41,10 +44,10 @@ _FEW_COPIES = 100
 _TRACKED_SHAPES, _OVERLOOKED_SHARE = 3000, 0.002
 _SHAPE_HASH = "IF(size(polygons) > 0, xxhash64(polygons), NULL) AS _shape"
 _EDGES_PER_RUN = 32
-_BYTES_PER_EDGE = 52
-_BYTES_PER_PART = 240
 # The bound on a grid's size is about four times its real size.
-_MAX_BROADCAST_BOUND = 256 << 20
+_MAX_BROADCAST_BOUND, _BOUND_OVER_SIZE = 256 << 20, 4
+_SAVED = "_saved"
+_MEASURES = ("typical_size", "small_size", "cell_size", "grid_bytes", "has_many_copies")
 
 
 def with_polygons(features: DataFrame) -> DataFrame:
@@ -127,7 +130,7 @@ class BoundaryMap:
     has_many_copies: bool
     # The crowded cells, with the number of ``divisions`` along each of their sides.
     divided_cells: DataFrame | None = None
-    stored_grid: DataFrame | None = None
+    index: CellIndex | None = None
 
     @classmethod
     def prepare(cls, features: DataFrame, cell_size: float | None = None) -> "BoundaryMap":
@@ -137,16 +140,14 @@ class BoundaryMap:
         of those, so the width is the geometric mean of the median and the root-mean-square size.
         Cells that fill up with much smaller polygons, as in a city, are then divided.
         """
-        attributes = ", ".join(name for name in features.columns if name != "polygons") or "0"
+        footprint = footprint_sql(vertex_count_sql("polygons"), "polygons", features.columns)
         boxes = f"transform(polygons, polygon -> {extent_sql('flatten(polygon)')})"
         width = f"least({_widest_sql(boxes)}, {2 * _GRID_LIMIT}D)"
         measured = features.selectExpr(
             "*",
             f"IF(size(polygons) > 0, {width}, NULL) AS _size",
             _SHAPE_HASH,
-            f"""{vertex_count_sql("polygons")} * {_BYTES_PER_EDGE}
-                + size(polygons) * {_BYTES_PER_PART}
-                + octet_length(string(struct({attributes}))) AS _bytes""",
+            f"{footprint} AS _bytes",
         )
         commonest = f"filter(approx_top_k(_shape, 2, {_TRACKED_SHAPES}), s -> s.item IS NOT NULL)"
         observation = Observation()
@@ -171,15 +172,62 @@ class BoundaryMap:
         has_many_copies = possible_copies > _FEW_COPIES and _most_copies(stored) > _FEW_COPIES
         return cls(stored, typical, small, size, bound, has_many_copies, divided)
 
+    def save(self, folder: str, tile_cells: int = TILE_CELLS) -> "BoundaryMap":
+        """Keep the parsed features and their cells in ``folder``, for any later session to open.
+
+        Joins to the saved map read only the tiles that hold their points, each ``tile_cells``
+        cells wide. Saving again takes effect in one step, and leaves open maps as they are.
+        """
+        spark, edition = self.features.sparkSession, f"map-{uuid.uuid4().hex[:8]}"
+        folder = files.qualified(spark, folder)
+        features = store(self.features, f"{folder}/{edition}/features").table
+        grid = cover_cells(features, self.cell_size)
+        index = CellIndex.write(grid, f"{folder}/{edition}/cells", tile_cells)
+        if self.divided_cells is not None:
+            store(self.divided_cells, f"{folder}/{edition}/divided")
+        marker = {
+            "edition": edition,
+            "schema": features.schema.toDDL(),
+            "measures": {name: getattr(self, name) for name in _MEASURES},
+            "index": index.description(),
+        }
+        markers = _markers(spark, folder)
+        markers.add(len(markers), marker)
+        return self.open(spark, folder)
+
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        return len(_markers(spark, folder)) > 0
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "BoundaryMap":
+        """The map that was last saved in ``folder``. Nothing is parsed or measured again."""
+        if not (markers := _markers(spark, folder)):
+            raise FileNotFoundError(f"no map has been saved in {folder}")
+        marker = markers[len(markers) - 1]
+        path = f"{files.qualified(spark, folder)}/{marker['edition']}"
+        is_divided = files.exists(f"{path}/divided")
+        return cls(
+            spark.read.schema(marker["schema"]).parquet(f"{path}/features"),
+            **marker["measures"],
+            divided_cells=spark.read.parquet(f"{path}/divided") if is_divided else None,
+            index=CellIndex.read(spark, f"{path}/cells", marker["index"]),
+        )
+
+    def with_features(self, features: DataFrame) -> "BoundaryMap":
+        """The same grid for some of the features, or for smaller shapes of them."""
+        return replace(self, features=features, index=None)
+
     def locate(self, points: DataFrame, *columns: str, how: str = "left") -> DataFrame:
         """Join points (``lon``, ``lat``) to every feature that contains them.
 
         Adds ``inside`` and the given feature columns. Edges, vertices and holes are not inside.
         With ``how="left"``, a point in no feature or without a position keeps one row. A small
         map is broadcast; otherwise both sides are shuffled by cell, and adaptive execution
-        splits the cells that hold very many points.
+        splits the cells that hold very many points. Of a saved map only the tiles with points
+        count, and finding those reads the positions once more.
         """
-        grid, same_place = self._grid(points, columns), _same_cell_sql(self.cell_size)
+        (grid, bound), same_place = self._grid(points, columns), _same_cell_sql(self.cell_size)
         if self.divided_cells is not None:
             points, grid, same_place = self._divided(points, grid)
         level_runs = "filter(part.runs, run -> run.south <= lat AND lat <= run.north)"
@@ -188,7 +236,7 @@ class BoundaryMap:
                 AND lat > part.box.south AND lat < part.box.north
                 AND {encloses_sql(f"flatten({level_runs}.edges)", "lon", "lat")})
         """
-        grid = _in_runs(grid).hint("broadcast" if self._is_small() else "merge")
+        grid = _in_runs(grid).hint("broadcast" if self._is_small(bound) else "merge")
         return (
             points.join(grid, F.expr(f"{same_place} AND {contained}"), how)
             .withColumn("inside", F.expr("cell_x IS NOT NULL"))
@@ -221,12 +269,12 @@ class BoundaryMap:
     def for_small_batches(self, *columns: str) -> "BoundaryMap":
         """The same map for many small joins that need only ``columns``, as in a stream.
 
-        A large map's grid is stored once, and each join shuffles only the cells that it needs.
+        A large map is saved, so that each join reads only the cells that it needs.
         """
-        if self._is_small():
+        if self.index is not None or self._is_small(self.grid_bytes):
             return self
-        grid = cover_cells(self.features.select(*columns, "polygons"), self.cell_size)
-        return replace(self, stored_grid=store(grid).table)
+        narrow = self.with_features(self.features.select(*columns, "polygons"))
+        return narrow.save(new_folder(self.features.sparkSession))
 
     def merging_copies(self, *order: str, apart: Sequence[str] = ()) -> "BoundaryMap":
         """The same land, without pairing a point with each of very many copies of one geometry.
@@ -236,15 +284,14 @@ class BoundaryMap:
         with few copies is spared the shuffle and keeps them all, so callers must still choose.
         """
         if not self.has_many_copies:
-            features = self.features.withColumn("copies", F.expr("1L"))
-        else:
-            first = f"min_by(struct(*), struct({', '.join(order) or 0})) AS first"
-            features = checkpoint(
-                self.features.groupBy(*map(F.expr, (SHAPE_DIGEST, *apart)))
-                .agg(F.expr(first), F.expr("count(*) AS copies"))
-                .select("first.*", "copies")
-            )
-        return replace(self, features=features, stored_grid=None)
+            one, index = F.expr("1L"), self.index
+            if index is not None:
+                index = index._replace(cells=index.cells.withColumn("copies", one))
+            return replace(self, features=self.features.withColumn("copies", one), index=index)
+        first = f"min_by(struct(*), struct({', '.join(order) or 0})) AS first"
+        shapes = self.features.groupBy(*map(F.expr, (SHAPE_DIGEST, *apart)))
+        merged = shapes.agg(F.expr(first), F.expr("count(*) AS copies")).select("first.*", "copies")
+        return self.with_features(checkpoint(merged))
 
     def without_holes(self) -> "BoundaryMap":
         """The same map with only the first ring of each polygon."""
@@ -264,23 +311,28 @@ class BoundaryMap:
 
     def _reshaped(self, polygon: str) -> "BoundaryMap":
         polygons = F.expr(f"transform(polygons, polygon -> {polygon})")
-        features = self.features.withColumn("polygons", polygons)
-        return replace(self, features=features, stored_grid=None)
+        return self.with_features(self.features.withColumn("polygons", polygons))
 
-    def _is_small(self) -> bool:
+    def _is_small(self, grid_bytes: float) -> bool:
         # Dividing cells enters a feature in at most nine times as many.
-        bound = self.grid_bytes * (1 if self.divided_cells is None else 9)
+        bound = grid_bytes * (1 if self.divided_cells is None else 9)
         return bound <= broadcast_limit(self.features.sparkSession, _MAX_BROADCAST_BOUND)
 
     def _in_cells(self, points: DataFrame) -> DataFrame:
         cell_x, cell_y = (_cell_sql(axis, self.cell_size) for axis in ("lon", "lat"))
         return points.selectExpr("*", f"{cell_x} AS cell_x", f"{cell_y} AS cell_y")
 
-    def _grid(self, points: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-        if self.stored_grid is None:
-            return cover_cells(self.features.selectExpr(*columns, "polygons"), self.cell_size)
-        occupied = self._in_cells(points).select(*CELL).distinct()
-        return self.stored_grid.join(occupied, list(CELL), "semi").select(*columns, *CELL, "parts")
+    def _grid(self, points: DataFrame, columns: tuple[str, ...]) -> tuple[DataFrame, float]:
+        """The cells that the points may need, and a bound on their size."""
+        if self.index is None:
+            features = self.features.selectExpr(*columns, "polygons")
+            return cover_cells(features, self.cell_size), self.grid_bytes
+        occupied = self._in_cells(points.dropna(subset=["lon", "lat"])).select(*CELL)
+        cells, size = self.index.near(occupied)
+        bound = size * _BOUND_OVER_SIZE
+        if not self._is_small(bound):
+            cells = cells.join(occupied.distinct(), list(CELL), "semi")
+        return cells.selectExpr(*columns, *CELL, "parts"), bound
 
     def _divided(self, points: DataFrame, grid: DataFrame) -> tuple[DataFrame, DataFrame, str]:
         """Both sides in the finer cells, and the condition for being in the same one."""
@@ -300,6 +352,10 @@ class BoundaryMap:
         return points, grid.drop("divisions"), same_place
 
 
+def _markers(spark: SparkSession, folder: str) -> files.NumberedRecords:
+    return files.NumberedRecords(f"{files.qualified(spark, folder)}/{_SAVED}")
+
+
 def _in_runs(grid: DataFrame) -> DataFrame:
     """Group each part's edges into ``runs``, so that a point skips most of a detailed ring."""
     run = let_sql(
