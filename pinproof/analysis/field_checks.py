@@ -136,36 +136,6 @@ def is_impossible_sql(min_metres: float = 1000.0, max_speed: float = 30.0) -> st
     return f"(distance_m > {min_metres}D AND distance_m > {max_speed}D * seconds)"
 
 
-def visit_spans(checks: DataFrame, gap_seconds: int) -> DataFrame:
-    """Each officer's distinct checks, summed up per time slot as long as the session gap.
-
-    Checks in one slot always share a session, and an officer has at most one span per slot
-    however many checks they send.
-    """
-    return (
-        checks.filter(f"checked_at IS NOT NULL AND {HAS_OFFICER}")
-        .groupBy("gc_username", F.expr(f"{period_sql('checked_at', gap_seconds)} AS slot"))
-        .agg(
-            F.expr("min(checked_at) AS started_at"),
-            F.expr("max(checked_at) AS ended_at"),
-            F.expr("count(*) AS checks"),
-            F.expr(f"count_if({IS_FOUND}) AS found"),
-        )
-        .drop("slot")
-    )
-
-
-def with_session_start(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """Add ``session_start``, shared by an officer's spans that are at most the gap apart."""
-    over = "OVER (PARTITION BY gc_username ORDER BY started_at ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    pause = seconds_between_sql(f"max(ended_at) {over} 1 PRECEDING)", "started_at")
-    return (
-        spans.selectExpr("*", f"IF({pause} <= {gap_seconds}, NULL, started_at) AS opens")
-        .selectExpr("*", f"max(opens) {over} CURRENT ROW) AS session_start")
-        .drop("opens")
-    )
-
-
 def conflicting_checks(found: DataFrame, others: DataFrame, window_seconds: int) -> DataFrame:
     """Pairs of a check that found a business and one by another officer that did not.
 

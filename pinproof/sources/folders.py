@@ -4,7 +4,6 @@ Spark's own file sources pass over empty files and over every name that starts w
 a folder is listed here, once, and tasks read the files that the listing names.
 """
 
-import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -14,7 +13,6 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from pinproof.operators.relational import for_each_batch
 from pinproof.sources.large_files import ARRAY, Envelope, cut_files
@@ -34,7 +32,9 @@ _PORTABLE_NAME = re.compile(r"[A-Za-z0-9_ .-]*[A-Za-z0-9]")
 # Starts the percent-encoded form of a name that a file system might refuse.
 _ENCODED = "%~"
 _BYTES_PER_TASK = 128 << 20
-_NAMES_PER_TASK = 100_000
+_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# By default a stream ignores files that are a week older than the newest.
+_ANY_AGE = "100000d"
 
 
 class Documents(NamedTuple):
@@ -78,15 +78,16 @@ def read_documents(
     return _load(spark.createDataFrame(listed), *sizes, envelope, by_line)
 
 
-def watch_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """A stream that gives the listing of ``folder`` whenever that has changed.
+def listing(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """All files of ``folder`` whose name ends in ``suffix``, in ``LISTING_SCHEMA``."""
+    return spark.createDataFrame(list_documents(files.qualified(spark, folder), suffix))
 
-    It remembers no names. The job that reads it tells the new files by its own table of old ones.
-    """
-    spark.dataSource.register(_FolderSource)
-    return spark.readStream.load(
-        format=_FolderSource.name(), folder=files.qualified(spark, folder), suffix=suffix
-    )
+
+def watch_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """Spark's stream of the new files in ``folder``, as rows of a listing. No file is opened."""
+    reader = spark.readStream.options(pathGlobFilter=f"*{suffix}", maxFileAge=_ANY_AGE)
+    landed = reader.load(files.qualified(spark, folder), "binaryFile", _BINARY_FILES)
+    return landed.selectExpr("path", "modificationTime AS modified_at", "length")
 
 
 def load_documents(
@@ -94,38 +95,14 @@ def load_documents(
 ) -> Documents:
     """Like ``read_documents``, for some rows of a listing."""
     sizes = listed.selectExpr("sum(length)", "max(length)").fillna(0).first()
-    return _load(listed, *sizes, envelope, by_line)
-
-
-class _FolderSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "pinproof_folder"
-
-    def schema(self) -> str:
-        return LISTING_SCHEMA
-
-    def streamReader(self, schema: object) -> DataSourceStreamReader:
-        return _FolderWatch(self.options["folder"], self.options["suffix"])
+    return _load(listed.select(*_LISTING.names), *sizes, envelope, by_line)
 
 
-class _FolderWatch(DataSourceStreamReader):
-    def __init__(self, folder: str, suffix: str):
-        self._folder, self._suffix = folder, suffix
-
-    def initialOffset(self) -> dict:
-        return {"listing": hashlib.sha256(b"[]").hexdigest()}
-
-    def latestOffset(self) -> dict:
-        listed = list_documents(self._folder, self._suffix).drop_columns("modified_at")
-        return {"listing": hashlib.sha256(repr(listed.to_pylist()).encode()).hexdigest()}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        shares = list_documents(self._folder, self._suffix).to_batches(_NAMES_PER_TASK)
-        return [InputPartition(share.to_pylist()) for share in shares]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pylist(partition.value, _LISTING)
+def with_file_name(listed: DataFrame) -> DataFrame:
+    """Add the ``file_name`` of each ``path``, decoded if ``unpack_files`` had to encode it."""
+    name = "substring_index(path, '/', -1)"
+    encoded = f"IF(startswith({name}, '{_ENCODED}'), substring({name}, {len(_ENCODED) + 1}), NULL)"
+    return listed.selectExpr("*", f"coalesce(try_url_decode({encoded}), {name}) AS file_name")
 
 
 def _load(
@@ -150,14 +127,8 @@ def _load(
 
 
 def _as_text(loaded: DataFrame) -> DataFrame:
-    name = "substring_index(path, '/', -1)"
-    encoded = f"IF(startswith({name}, '{_ENCODED}'), substring({name}, {len(_ENCODED) + 1}), NULL)"
-    return loaded.selectExpr(
-        f"coalesce(try_url_decode({encoded}), {name}) AS file_name",
-        "modified_at",
-        "piece_no",
-        "mid_lines",
-        "string(content) AS content",
+    return with_file_name(loaded).selectExpr(
+        "file_name", "modified_at", "piece_no", "mid_lines", "string(content) AS content"
     )
 
 

@@ -1,8 +1,8 @@
 """Live tables over the stream of field checks.
 
 Devices may deliver a check days late or more than once, and none may be dropped, so these jobs
-have no watermark. Each ends with the same tables whatever the size and order of the batches. A
-batch reads only the buckets of the stored tables that hold its businesses, officers, hours or days.
+have no watermark. Each ends with the same tables whatever the size and order of the batches. All
+that a job remembers is in Spark's state store, so no batch reads what earlier ones have stored.
 """
 
 from collections.abc import Iterator
@@ -12,36 +12,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinproof.analysis.field_checks import (
-    conflicting_checks,
-    flag_checks,
-    visit_spans,
-    with_session_start,
-)
+from pinproof.analysis.field_checks import conflicting_checks, flag_checks, latest_checks
 from pinproof.analysis.register_quality import current_records
 from pinproof.functions.text import default_if_blank
 from pinproof.functions.times import utc_hour_sql
 from pinproof.operators.containment import BoundaryMap
 from pinproof.operators.relational import join_lookup
 from pinproof.storage import scratch
-from pinproof.storage.tables import AppendTable, KeyedTable, VersionedTable
-from pinproof.streaming.job import StreamJob
+from pinproof.storage.partitioned import HashedTable
+from pinproof.streaming import state
+from pinproof.streaming.job import EnrichingJob, StreamJob
 from pinproof.vocabulary import (
     CHECK_COLUMNS,
     CHECK_SCHEMA,
     FLAG,
     HAS_OFFICER,
     IS_ANOMALY,
+    IS_FOUND,
     IS_INVALID,
     IS_OUTSIDE,
     UNKNOWN_REGENCY,
 )
 
-# Structs compare field by field with null first, so the greatest is the latest check.
-_LATEST = f"max(struct(checked_at, check_id, {', '.join(CHECK_COLUMNS)})) AS latest"
-_DAY_MICROS = 24 * 3600 * 10**6
-# Far more than the days of a field campaign, so that few days share a bucket.
-_DAY_BUCKETS = 1024
+_EARLIEST = -(2**63)
 
 
 def watch_checks(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -65,25 +58,11 @@ def _for_flagging(boundaries: BoundaryMap) -> BoundaryMap:
     return boundaries.merging_copies("feature_no").for_small_batches("feature_no")
 
 
-def _register_lookup(register: DataFrame, column: str, buckets: int | None) -> VersionedTable:
-    spark = register.sparkSession
-    lookup = VersionedTable(spark, scratch.new_folder(spark), "idsbr", buckets)
-    lookup.replace(current_records(register).select("idsbr", column))
-    return lookup
-
-
-def _day_sql(offset_seconds: int = 0) -> str:
-    """Numbers the days of ``checked_at`` in order, whatever the session's time zone."""
-    return f"(unix_micros(checked_at) + {offset_seconds * 10**6}L) DIV {_DAY_MICROS}L"
-
-
-def _sums(rows: DataFrame, keys: list[str], *counts: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
-
-
 class CheckFlagging(StreamJob):
     """Flags each check against the map as it arrives, so that the officer can still correct it."""
 
+    schemas = {"flagged": f"{CHECK_SCHEMA}, feature_no BIGINT, {FLAG} STRING"}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -93,43 +72,41 @@ class CheckFlagging(StreamJob):
     ):
         super().__init__(spark, folder, partitions)
         self._boundaries = _for_flagging(boundaries)
-        schema = f"{CHECK_SCHEMA}, feature_no BIGINT, {FLAG} STRING"
-        self._flagged = AppendTable(spark, f"{self.folder}/flagged", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _first_arrivals(stream)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self._flagged.append(flag_checks(batch, self._boundaries), batch_id)
+        self.tables.append(batch_id, flagged=flag_checks(batch, self._boundaries))
 
     def result(self) -> DataFrame:
-        return self._flagged.read()
+        return self.tables.read("flagged")
 
 
 class LatestChecks(StreamJob):
     """Keeps every business's latest check, and its number of distinct ``checks``."""
 
     output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None):
-        super().__init__(spark, folder, partitions)
-        values = "".join(f"{name} STRING, " for name in CHECK_COLUMNS)
-        schema = f"idsbr STRING, check_id BIGINT, {values}checked_at TIMESTAMP, checks BIGINT"
-        self._latest = self.keyed_table("latest", schema, "idsbr")
+    schemas = {
+        "latest": f"idsbr STRING, check_id BIGINT, {' STRING, '.join(CHECK_COLUMNS)} STRING, "
+        "checked_at TIMESTAMP, checks BIGINT"
+    }
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        # Structs compare field by field with null first, so the greatest is the latest check.
+        latest = f"max(struct(checked_at, check_id, {', '.join(CHECK_COLUMNS)})) AS latest"
         businesses = _first_arrivals(stream, "idsbr IS NOT NULL").groupBy("idsbr")
-        return businesses.agg(F.expr(_LATEST), F.expr("count(*) AS checks"))
+        return businesses.agg(F.expr(latest), F.expr("count(*) AS checks"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self._latest.upsert(batch.select("idsbr", "latest.*", "checks"), batch_id)
+        self.tables.append(batch_id, latest=batch.select("idsbr", "latest.*", "checks"))
 
     def result(self) -> DataFrame:
-        return self._latest.read()
+        return self.tables.read_newest("latest", ["idsbr"])
 
 
-class HourlyAnomalies(StreamJob):
-    """Counts checks and anomalies per regency and hour of field work, correcting earlier hours."""
+class _RegencyJob(EnrichingJob):
+    """A job over flagged checks with the regency of their business."""
 
     def __init__(
         self,
@@ -141,92 +118,84 @@ class HourlyAnomalies(StreamJob):
     ):
         super().__init__(spark, folder, partitions)
         self._boundaries = _for_flagging(boundaries)
-        self._regencies = _register_lookup(register, "kdkab", partitions)
-        self._keys = ["hour_start", "kdkab"]
-        schema = "hour_start TIMESTAMP, kdkab STRING, checks BIGINT, outside BIGINT, invalid BIGINT"
-        self._hours = self.keyed_table("hours", schema, *self._keys)
+        self._regencies = HashedTable(spark, scratch.new_folder(spark), "idsbr")
+        self._regencies.replace(current_records(register).select("idsbr", "kdkab", "nmkab"))
+
+    def _flagged(self, checks: DataFrame) -> DataFrame:
+        regencies = self._regencies.matching(checks.select("idsbr").distinct())
+        return join_lookup(flag_checks(checks, self._boundaries), regencies, ["idsbr"])
+
+
+class HourlyAnomalies(_RegencyJob):
+    """Counts checks and anomalies per regency and hour of field work, correcting earlier hours."""
+
+    output_mode = "update"
+    enriched_schema = (
+        "check_id BIGINT, hour_start TIMESTAMP, kdkab STRING, outside BOOLEAN, invalid BOOLEAN"
+    )
+    schemas = {
+        "hours": "hour_start TIMESTAMP, kdkab STRING, checks BIGINT, outside BIGINT, invalid BIGINT"
+    }
+
+    def enrich(self, batch: DataFrame) -> DataFrame:
+        return self._flagged(batch.filter("checked_at IS NOT NULL")).selectExpr(
+            "check_id",
+            f"{utc_hour_sql('checked_at')} AS hour_start",
+            "kdkab",
+            f"{IS_OUTSIDE} AS outside",
+            f"{IS_INVALID} AS invalid",
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _first_arrivals(stream, "checked_at IS NOT NULL")
+        hours = stream.dropDuplicates(["check_id"]).groupBy("hour_start", "kdkab")
+        return hours.agg(
+            F.expr("count(*) AS checks"),
+            F.expr("count_if(outside) AS outside"),
+            F.expr("count_if(invalid) AS invalid"),
+        )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.selectExpr("*", f"{utc_hour_sql('checked_at')} AS hour_start")
-        regencies = self._regencies.read(matching=batch.select("idsbr").distinct())
-        stored = self._hours.read(before=batch_id, matching=batch.select("hour_start").distinct())
-        arrived = join_lookup(flag_checks(batch, self._boundaries), regencies, ["idsbr"])
-        counted = arrived.selectExpr(
-            "hour_start",
-            "kdkab",
-            "1L AS checks",
-            f"bigint({IS_OUTSIDE}) AS outside",
-            f"bigint({IS_INVALID}) AS invalid",
-            "1L AS arrivals",
-        ).unionByName(stored, allowMissingColumns=True)
-        totals = _sums(counted, self._keys, "checks", "outside", "invalid", "arrivals")
-        self._hours.upsert(totals.filter("arrivals > 0").drop("arrivals"), batch_id)
+        self.tables.append(batch_id, hours=batch)
 
     def result(self) -> DataFrame:
-        return self._hours.read()
+        return self.tables.read_newest("hours", ["hour_start", "kdkab"])
 
 
-class OpenAnomalies(StreamJob):
+class OpenAnomalies(_RegencyJob):
     """Publishes after every batch, per regency, the businesses whose latest check is anomalous."""
 
-    output_mode = "update"
+    output_mode = "complete"
+    enriched_schema = f"idsbr STRING, {state.STANDING}"
+    schemas = {"counts": "regency_label STRING, businesses BIGINT, open_anomalies BIGINT"}
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        register: DataFrame,
-        boundaries: BoundaryMap,
-        partitions: int | None = None,
-    ):
-        super().__init__(spark, folder, partitions)
-        self._boundaries = _for_flagging(boundaries)
-        self._regencies = _register_lookup(register, "nmkab", partitions)
-        schema = "idsbr STRING, regency_label STRING, is_open BOOLEAN"
-        self._businesses = self.keyed_table("businesses", schema, "idsbr")
-        self._counts = AppendTable(
-            spark,
-            f"{self.folder}/counts",
-            "regency_label STRING, businesses BIGINT, open_anomalies BIGINT",
+    def enrich(self, batch: DataFrame) -> DataFrame:
+        return self._flagged(latest_checks(batch)).select(
+            "idsbr",
+            F.coalesce(F.unix_micros("checked_at"), F.lit(_EARLIEST)).alias("moment"),
+            "check_id",
+            default_if_blank("nmkab", UNKNOWN_REGENCY).alias("regency_label"),
+            F.expr(f"bigint({IS_ANOMALY}) AS is_open"),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.filter("idsbr IS NOT NULL").groupBy("idsbr").agg(F.expr(_LATEST))
+        totals = (F.sum(name).alias(name) for name in ("businesses", "open_anomalies"))
+        return state.count_changes(stream).groupBy("regency_label").agg(*totals)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        flagged = flag_checks(batch.select("idsbr", "latest.*"), self._boundaries)
-        ids = batch.select("idsbr")
-        states = join_lookup(flagged, self._regencies.read(matching=ids), ["idsbr"]).select(
-            "idsbr",
-            default_if_blank("nmkab", UNKNOWN_REGENCY).alias("regency_label"),
-            F.expr(f"{IS_ANOMALY} AS is_open"),
-        )
-
-        def counted(businesses: DataFrame, sign: int) -> DataFrame:
-            return businesses.selectExpr("regency_label", f"{sign}L", f"{sign}L * int(is_open)")
-
-        with scratch.work_folder(self.spark) as folder:
-            states = scratch.store(states, f"{folder}/states").table
-            self._businesses.upsert(states, batch_id)
-            # Each changed business withdraws its earlier state and adds its new one.
-            entries = (
-                self._counts.read_last(before=batch_id)
-                .union(counted(self._businesses.read(batch_id, matching=ids), -1))
-                .union(counted(states, 1))
-            )
-            counts = _sums(entries, ["regency_label"], "businesses", "open_anomalies")
-            self._counts.append(counts.filter("businesses > 0"), batch_id)
+        self.tables.append(batch_id, counts=batch)
 
     def result(self) -> DataFrame:
-        return self._counts.read_last()
+        return self.tables.read_last("counts")
 
 
 class OfficerSessions(StreamJob):
     """Groups each officer's checks into outings. A late check can extend one or join two."""
 
+    schemas = {
+        "sessions": "gc_username STRING, started_at TIMESTAMP, ended_at TIMESTAMP, "
+        "checks BIGINT, found BIGINT"
+    }
+
     def __init__(
         self,
         spark: SparkSession,
@@ -236,46 +205,34 @@ class OfficerSessions(StreamJob):
     ):
         super().__init__(spark, folder, partitions)
         self._gap_seconds = gap_seconds
-        self._sessions = self.keyed_table(
-            "sessions",
-            "gc_username STRING, started_at TIMESTAMP, ended_at TIMESTAMP, "
-            "checks BIGINT, found BIGINT",
-            "gc_username",
-            "started_at",
-        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _first_arrivals(stream, f"checked_at IS NOT NULL AND {HAS_OFFICER}")
+        checks = _first_arrivals(stream, f"checked_at IS NOT NULL AND {HAS_OFFICER}")
+        return state.changed_sessions(checks, self._gap_seconds)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._sessions.read(batch_id, matching=batch.select("gc_username").distinct())
-        arrived = visit_spans(batch, self._gap_seconds)
-        spans = with_session_start(
-            stored.selectExpr("*", "false AS is_new").unionByName(
-                arrived.selectExpr("*", "true AS is_new")
-            ),
-            self._gap_seconds,
-        )
-        changed = (
-            spans.groupBy("gc_username", F.expr("session_start AS started_at"))
-            .agg(
-                F.expr("max(ended_at) AS ended_at"),
-                F.expr("sum(checks) AS checks"),
-                F.expr("sum(found) AS found"),
-                F.expr("bool_or(is_new) AS is_new"),
-            )
-            .filter("is_new")
-        )
-        absorbed = spans.filter("NOT is_new AND started_at != session_start")
-        self._sessions.upsert(changed.drop("is_new"), batch_id, removed=absorbed)
+        self.tables.append(batch_id, sessions=batch)
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        """Sessions only grow, so a stored one has been replaced if another one covers it."""
+        reached = """max(ended_at) OVER (PARTITION BY gc_username ORDER BY started_at
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+        return (
+            self.tables.read_newest("sessions", ["gc_username", "started_at"])
+            .withColumn("reached", F.expr(reached))
+            .filter("reached IS NULL OR reached < started_at")
+            .drop("reached")
+        )
 
 
 class ConflictAlerts(StreamJob):
     """Raises an alert when two officers disagree, within a day, on whether a business was found."""
 
+    schemas = {
+        "alerts": "found_check_id BIGINT, other_check_id BIGINT, idsbr STRING, "
+        "found_by STRING, other_by STRING, other_result STRING"
+    }
+
     def __init__(
         self,
         spark: SparkSession,
@@ -285,29 +242,17 @@ class ConflictAlerts(StreamJob):
     ):
         super().__init__(spark, folder, partitions)
         self._window_seconds = window_seconds
-        schema, keys = f"{CHECK_SCHEMA}, day BIGINT", ["day", "idsbr", "check_id"]
-        self._seen = KeyedTable(spark, f"{self.folder}/checks", schema, keys, _DAY_BUCKETS)
-        self._alerts = AppendTable(
-            spark,
-            f"{self.folder}/alerts",
-            "found_check_id BIGINT, other_check_id BIGINT, idsbr STRING, "
-            "found_by STRING, other_by STRING, other_result STRING",
-        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        complete = stream.dropna(subset=["idsbr", "checked_at"])
-        return _first_arrivals(complete, f"gcs_result != '' AND {HAS_OFFICER}")
+        """Joins of streams give each pair in the batch that completes it, and so only once."""
+        complete = stream.dropna(subset=["idsbr", "checked_at"]).filter(HAS_OFFICER)
+        needed = complete.select("check_id", "idsbr", "gc_username", "gcs_result", "checked_at")
+        found = _first_arrivals(needed, IS_FOUND)
+        others = _first_arrivals(needed, f"gcs_result != '' AND NOT {IS_FOUND}")
+        return conflicting_checks(found, others, self._window_seconds)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        days = f"sequence({_day_sql(-self._window_seconds)}, {_day_sql(self._window_seconds)})"
-        in_reach = batch.selectExpr(f"explode({days}) AS day", "idsbr").distinct()
-        earlier = self._seen.read(batch_id, matching=in_reach).drop("day")
-        # A pair is raised in the batch that completes it, and so only once.
-        alerts = conflicting_checks(batch, earlier.unionByName(batch), self._window_seconds).union(
-            conflicting_checks(earlier, batch, self._window_seconds)
-        )
-        self._alerts.append(alerts, batch_id)
-        self._seen.upsert(batch.selectExpr("*", f"{_day_sql()} AS day"), batch_id)
+        self.tables.append(batch_id, alerts=batch)
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self.tables.read("alerts")

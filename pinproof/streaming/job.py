@@ -1,13 +1,15 @@
 """What all streaming jobs share: a checkpoint, and batches that are safe to replay."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pinproof.session import MANY_SMALL_FILES, session_defaults, session_settings
 from pinproof.storage import files, scratch
-from pinproof.storage.tables import KeyedTable
+from pinproof.storage.batches import BatchTables
 
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 # No row is ever too late, so state only grows and belongs on disk and not on the heap.
@@ -16,26 +18,43 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
+class QueryGroup:
+    """Streaming queries that make up one job, and end together if one of them fails."""
+
+    def __init__(self, *queries: StreamingQuery):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
 class StreamJob(ABC):
-    """A job that keeps its checkpoint and its tables in ``folder``, and resumes from there.
+    """A job that keeps its checkpoint and its ``tables`` in ``folder``, and resumes from there.
 
-    ``partitions`` is the number of parts of its state and of buckets of its tables. The first start
-    fixes it for good, so choose it for the size that they will reach; by default, one per core.
+    ``partitions`` is the number of parts of the state that Spark keeps for it. The first start
+    fixes it for good, so choose it for the size that the state will reach; by default, one per core.
     """
 
     output_mode = "append"
+    schemas: ClassVar[Mapping[str, str]]
 
     def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None):
         self.spark = spark
         self.folder = files.qualified(spark, folder)
         self.partitions = partitions
-
-    def keyed_table(self, name: str, schema: str, *keys: str) -> KeyedTable:
-        """One of the job's own tables."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, self.partitions)
+        self.tables = BatchTables(spark, self.folder, **self.schemas)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""
@@ -49,14 +68,30 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery | QueryGroup:
         """Run at the interval ``every``, such as '1 minute', or else until the input is used up."""
+        return self._run(self.transform(stream), self.write, "checkpoint", every, self.output_mode)
+
+    def _run(
+        self,
+        stream: DataFrame,
+        write: Callable[[DataFrame, int], None],
+        checkpoint: str,
+        every: str | None,
+        output_mode: str = "append",
+    ) -> StreamingQuery:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            # Storing the batch runs the stateful step once. It also hands the rest of the work to
+            # the caller's session, which unlike the stream's may use adaptive execution.
+            with scratch.work_folder(self.spark) as folder:
+                batch.write.parquet(f"{folder}/batch")
+                write(self.spark.read.schema(batch.schema).parquet(f"{folder}/batch"), batch_id)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._handle)
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{self.folder}/{checkpoint}")
+            .foreachBatch(handle)
             .trigger(**trigger)
         )
         cores = {_STATE_PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
@@ -67,9 +102,33 @@ class StreamJob(ABC):
         ):
             return writer.start()
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs the stateful step once. It also hands the rest of the work to the
-        # caller's session, which unlike the stream's may use adaptive execution against skew.
-        with scratch.work_folder(self.spark) as folder:
-            batch.write.parquet(f"{folder}/batch")
-            self.write(self.spark.read.schema(batch.schema).parquet(f"{folder}/batch"), batch_id)
+
+class EnrichingJob(StreamJob):
+    """A job whose stateful part reads what a first, stateless query has looked up and stored.
+
+    That query joins each batch to large tables, of which it reads only the parts that the batch
+    needs. After a failure it may store rows twice, which ``transform`` must not mind.
+    """
+
+    enriched_schema: ClassVar[str]
+
+    @abstractmethod
+    def enrich(self, batch: DataFrame) -> DataFrame:
+        """The rows that ``transform`` gets for one batch of the input."""
+
+    def start(self, stream: DataFrame, every: str | None = None) -> QueryGroup:
+        folder = f"{self.folder}/enriched"
+        files.make_folder(folder)
+
+        def feed(batch: DataFrame, batch_id: int) -> None:
+            self.enrich(batch).write.parquet(folder, mode="append")
+
+        feeder = self._run(stream, feed, "enriching", every)
+        try:
+            if every is None:
+                feeder.awaitTermination()
+            enriched = self.spark.readStream.load(folder, "parquet", self.enriched_schema)
+            return QueryGroup(feeder, super().start(enriched, every))
+        except BaseException:
+            feeder.stop()
+            raise

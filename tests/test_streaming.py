@@ -2,6 +2,9 @@
 
 import os
 import random
+import time
+from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +13,10 @@ from pyspark.errors import StreamingQueryException
 from pinproof.queries import streams, streams_sql
 from pinproof.queries.dataset import Dataset
 from pinproof.sources import folders
-from pinproof.storage.tables import KeyedTable
 from pinproof.streaming import checks
-from pinproof.streaming.ingest import DownloadIngest, watch_downloads
+from pinproof.streaming.ingest import DownloadIngest
 from tests import brute_force
-from tests.builders import arrow_table, frame, read_rows, write_files
+from tests.builders import arrow_table, read_rows, write_files
 from tests.compare import assert_same_rows, query_table
 
 JOBS = {
@@ -27,7 +29,7 @@ JOBS = {
 }
 
 
-def run_and_crash(job, stream, monkeypatch):
+def run_and_crash(job, start, monkeypatch):
     write = job.write
 
     def write_then_crash(batch, batch_id):
@@ -38,7 +40,7 @@ def run_and_crash(job, stream, monkeypatch):
         StreamingQueryException, match="made-up crash"
     ):
         patched.setattr(job, "write", write_then_crash)
-        job.start(stream).awaitTermination()
+        start().awaitTermination()
 
 
 @pytest.mark.parametrize("job_class", JOBS)
@@ -55,7 +57,7 @@ def test_shuffled_batches_and_a_replay_change_nothing(
         job = job_class(spark, tmp_path / "job", *inputs)
         stream = checks.watch_checks(spark, str(inbox))
         if number == 1:
-            run_and_crash(job, stream, monkeypatch)
+            run_and_crash(job, partial(job.start, stream), monkeypatch)
         else:
             job.start(stream).awaitTermination()
     expected = query_table(odd_dir, sql)
@@ -72,47 +74,90 @@ def test_ingest_equals_the_batch_extract(spark, any_dir, monkeypatch):
 def test_ingest_takes_old_files_once_and_notes_damage(spark, tmp_path, monkeypatch):
     # The cut-off file and the broken line are made up for the test.
     inbox = write_files(tmp_path / "inbox", {"new.json": '{"idsbr": 1}\n{"ids', "cut.json": "[{"})
-    job = DownloadIngest(spark, tmp_path / "job")
-    run_and_crash(job, watch_downloads(spark, inbox), monkeypatch)
+    job = DownloadIngest(spark, tmp_path / "job", inbox)
+    run_and_crash(job, job.watch, monkeypatch)
     later = {"_old.json": '[{"idsbr": 2}]', "next.json.tmp": '[{"idsbr": 3}]'}
     write_files(tmp_path / "inbox", later | {"empty.json": "", "blank.json": " \n"})
     os.utime(tmp_path / "inbox" / "_old.json", (1, 1))
-    job.start(watch_downloads(spark, inbox)).awaitTermination()
+    job.watch().awaitTermination()
     assert_same_rows(
         job.result().select("file_name", "idsbr"), [("new.json", "1"), ("_old.json", "2")]
     )
     blanks = [(name, "blank", 0, 0) for name in ("empty.json", "blank.json")]
     assert_same_rows(
-        job.damaged.read(),
+        job.damaged().drop("changed"),
         [("new.json", "lines", 1, 1), ("cut.json", "broken_array", 0, 0), *blanks],
     )
 
 
-def test_a_keyed_table_keeps_its_rows_through_full_rewrites(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "FULL_EVERY", 3)
-    schema, expected = "key STRING, value BIGINT", {}
-    table = KeyedTable(spark, tmp_path, schema, ["key"], buckets=1)
-    for batch_id, (changed, removed) in enumerate(
-        zip(["ab", [None], "c", "d", "a"], "zabcd", strict=True)
-    ):
-        rows = frame(spark, schema, [(key, batch_id) for key in changed])
-        table.upsert(rows, batch_id, removed=frame(spark, schema, [(removed, 0)]))
-        assert_same_rows(table.read(before=batch_id), expected.items())
-        expected = (
-            {key: value for key, value in expected.items() if key != removed}
-            | dict.fromkeys(changed, batch_id)
-        )
-    assert_same_rows(table.read(), expected.items())
-    assert not any("_batch=2" in path for path in table.read().inputFiles())
-
-
-def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "FULL_EVERY", 2)
-    schema = "key STRING, value BIGINT"
-    table = KeyedTable(spark, tmp_path, schema, ["key"], buckets=8)
-    table.upsert(frame(spark, schema, [(str(n), 0) for n in range(99)]), 0)
-    for batch_id in (1, 2):
-        table.upsert(frame(spark, schema, [("7", batch_id)]), batch_id)
-        assert len(list(tmp_path.glob(f"_batch={batch_id}/*/*.parquet"))) == 1
-    assert len(table.read(matching=frame(spark, "key STRING", ["7"])).inputFiles()) == 1
-    assert_same_rows(table.read(), [(str(n), 2 * (n == 7)) for n in range(99)])
+def test_files_that_were_caught_half_written_are_completed_and_reported(spark, tmp_path):
+    lines = [f'{{"idsbr": {number}}}\n' for number in range(10)]
+    whole = {"lines.json": "".join(lines), "array.json": f"[{lines[0]}]", "empty.json": lines[1]}
+    halves = {"lines.json": "".join(lines[:4]) + '{"id', "array.json": "[{", "empty.json": ""}
+    job = DownloadIngest(spark, tmp_path / "job", str(tmp_path / "inbox"))
+    for contents in (halves, whole):
+        write_files(tmp_path / "inbox", contents)
+        job.watch().awaitTermination()
+    assert job.audit() == 0
+    assert_same_rows(
+        job.result().select("file_name", "record_pos", "idsbr"),
+        [("array.json", 1, "0"), ("empty.json", 1, "1")]
+        + [("lines.json", number + 1, str(number)) for number in range(10)],
+    )
+    assert_same_rows(job.damaged(), [("lines.json", "lines", 10, 0, True)])
+
+
+def wait_for(condition, running):
+    deadline = time.monotonic() + 120
+    try:
+        while not condition():
+            assert time.monotonic() < deadline and all(query.isActive for query in running.queries)
+            time.sleep(0.5)
+    finally:
+        running.stop()
+
+
+def test_a_running_ingest_audits_by_itself(spark, tmp_path):
+    job = DownloadIngest(spark, tmp_path / "job", write_files(tmp_path / "inbox", {}))
+    running = job.watch(every="1 second", audit_every="1 second")
+    write_files(tmp_path / "inbox", {".hidden.json": "[{}]", "plain.json": "[{}, {}]"})
+    wait_for(lambda: job.result().count() >= 3, running)
+    job.watch().awaitTermination()
+    assert_same_rows(job.result().groupBy("file_name").count(), [(".hidden.json", 1), ("plain.json", 2)])
+
+
+def deliver(inbox, check_id, minute, **values):
+    moment = datetime.fromtimestamp(60 * minute, UTC)
+    check = {"check_id": check_id, "gc_username": "a", "checked_at": moment} | values
+    pq.write_table(arrow_table("ground_checks", [check]), inbox / f".{check_id}")
+    (inbox / f".{check_id}").rename(inbox / f"{check_id}.parquet")
+
+
+def test_both_queries_of_a_running_job_keep_up(spark, empty_dir, tmp_path):
+    data = Dataset(spark, empty_dir)
+    (inbox := tmp_path / "inbox").mkdir()
+    job = checks.HourlyAnomalies(spark, tmp_path / "job", data.register(), data.boundaries(), 1)
+    running = job.start(checks.watch_checks(spark, str(inbox)), every="1 second")
+    deliver(inbox, 1, 70, gcs_result="1")
+    wait_for(lambda: job.result().count() > 0, running)
+    assert_same_rows(job.result(), [(datetime(1970, 1, 1, 1), None, 1, 0, 1)])
+
+
+def test_a_late_check_joins_two_sessions_without_reading_stored_ones(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    job = checks.OfficerSessions(spark, tmp_path / "job", partitions=1)
+    for check_id, minute in enumerate((0, 60, 91)):
+        deliver(inbox, check_id, minute)
+    job.start(checks.watch_checks(spark, str(inbox))).awaitTermination()
+    assert job.result().count() == 3
+
+    # The stored sessions are damaged on purpose while the next batch runs.
+    stored = {path: path.read_bytes() for path in (tmp_path / "job").glob("sessions/*/*.parquet")}
+    for path in stored:
+        path.write_text("made-up damage")
+    deliver(inbox, 9, 30, gcs_result="1")
+    job.start(checks.watch_checks(spark, str(inbox))).awaitTermination()
+    for path, content in stored.items():
+        path.write_bytes(content)
+    sessions = job.result().selectExpr("unix_seconds(ended_at) DIV 60", "checks", "found")
+    assert_same_rows(sessions, [(60, 3, 1), (91, 1, 0)])
