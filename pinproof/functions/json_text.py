@@ -78,7 +78,7 @@ def with_members(objects: DataFrame, keys: Sequence[str], names: Sequence[str])
     schema = StructType([StructField(key, StringType()) for key in keys])
     kept = [name for name in objects.columns if name != "object"]
     # One lambda for all columns, since a copy of it for each is slow to plan and to compile.
-    texts = f"transform(array({', '.join(names)}), member -> {_plain_text_sql('member')})"
+    texts = f"transform(array({', '.join(names)}), member -> {plain_text_sql('member')})"
     return (
         objects.select(*kept, F.inline(F.array(object_members("object", schema))).alias(*names))
         .selectExpr(*kept, f"{texts} AS texts")
@@ -86,7 +86,7 @@ def with_members(objects: DataFrame, keys: Sequence[str], names: Sequence[str])
     )
 
 
-def _plain_text_sql(marked: str) -> str:
+def plain_text_sql(marked: str) -> str:
     """A marked value as text: strings decoded, numbers as written, nested values compact."""
     inner_marks = rf'(?<!\\)(?!{_KEY})(?:"{_MARK}([^{_MARK}]++){_MARK}"|("){_MARK}{_MARK})'
     nested = _without_escape_pairs_sql(f"regexp_replace({marked}, r'{inner_marks}', '$1$2')")

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pinproof.functions.text import industry_code
 from pinproof.plans.register_split import CODE_HEADER, merge_listings, split_register
 from pinproof.queries.dataset import Dataset
+from pinproof.sources.listings import key_census, record_value, store_open_listings
 from pinproof.sources.workbooks import read_workbooks
 from pinproof.storage import scratch
+from pinproof.storage.tables import VersionedTable
 
 
 def split_register_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,4 +33,22 @@ def split_register_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listing files as one typed table, and describe its columns."""
     with Dataset(spark, data_dir).briefly_unpacked("listing_files") as [listings]:
-        return merge_listings(spark, listings, f"{scratch.new_folder(spark)}/listings.parquet")
+        return merge_listings(spark, listings, scratch.new_folder(spark))
+
+
+def listing_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key of the listing files with the kinds of its values, however many keys there are."""
+    return key_census(_open_listings(Dataset(spark, data_dir)))
+
+
+def open_listing_industries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed businesses per regency code and industry code, from records without fixed columns."""
+    records = _open_listings(Dataset(spark, data_dir))
+    picked = records.select(*(record_value(key).alias(key) for key in ("kdkab", "kegiatan_usaha")))
+    return picked.groupBy("kdkab", industry_code().alias("kbli")).agg(F.expr("count(*) AS records"))
+
+
+def _open_listings(data: Dataset) -> DataFrame:
+    table = VersionedTable(data.spark, scratch.new_folder(data.spark))
+    with data.briefly_unpacked("listing_files") as [listings]:
+        return store_open_listings(listings, table).table

@@ -1,22 +1,41 @@
-"""Listing files: well-formed JSON arrays of objects, merged with every key and its type."""
+"""Listing files: well-formed JSON arrays of objects, merged with every key and its type.
+
+``read_listings`` makes a column of every key, which suits files that share a few hundred of them.
+Where any record may bring keys of its own, ``store_open_listings`` keeps each as one VARIANT value.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pinproof.functions.json_text import (
     array_elements_sql,
     is_object_sql,
     object_members,
+    plain_text_sql,
     value_type_sql,
     with_members,
 )
 from pinproof.functions.sql import let_sql
+from pinproof.session import session_settings
 from pinproof.sources.folders import read_documents
-from pinproof.storage.scratch import checkpoint
+from pinproof.storage.scratch import Stored, checkpoint
+from pinproof.storage.tables import VersionedTable
 from pinproof.vocabulary import REGISTER_COLUMNS
 
+MOST_COLUMNS = 50_000
+_VARIANT_SETTINGS = {
+    # Of a key that an object repeats, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Parquet would otherwise get a column for each key of a file's first rows.
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
+
+
+class TooManyKeys(ValueError):
+    """The listing files have more distinct keys than a table should have columns."""
+
 
 @dataclass(frozen=True)
 class Listings:
@@ -46,24 +65,17 @@ class Listings:
         return self.records.selectExpr(*map(self.typed_sql, self.types)).toDF(*self.types)
 
 
-def read_listings(spark: SparkSession, folder: str) -> Listings:
-    """Merge a folder's ``*.json`` files. One that is not an array of objects fails the job."""
-    checked = let_sql(
-        "elements",
-        array_elements_sql("content"),
-        f"""IF(forall(elements, element -> {is_object_sql("element")}), elements,
-               raise_error(concat(file_name, ' is not a JSON array of objects')))""",
-    )
-    documents = read_documents(spark, folder, ".json")
-    seen = Observation()
-    counted = documents.all().observe(seen, F.expr("count_if(piece_no = 0) AS files"))
-    split = counted.selectExpr(
-        "file_name", "piece_no", f"posexplode_outer({checked}) AS (position, object)"
-    )
+def read_listings(spark: SparkSession, folder: str, most_columns: int = MOST_COLUMNS) -> Listings:
+    """Merge a folder's ``*.json`` files. One that is not an array of objects fails the job.
+
+    More than ``most_columns`` distinct keys raise ``TooManyKeys``.
+    """
+    documents, seen = read_documents(spark, folder, ".json"), Observation()
+    split = _objects(documents.all().observe(seen, F.expr("count_if(piece_no = 0) AS files")))
     # Files differ widely in size, so their records are evened out before the two passes below.
     split = checkpoint(split.repartition(documents.tasks))
     objects = split.filter("object IS NOT NULL")
-    types = _key_types(objects)
+    types = _key_types(objects, most_columns)
     records = objects.selectExpr("file_name", "struct(piece_no, position) AS place", "object")
     if types:
         names = [f"value_{number}" for number in range(len(types))]
@@ -72,7 +84,65 @@ def read_listings(spark: SparkSession, folder: str) -> Listings:
     return Listings(records.drop("object"), types, file_sizes, seen.get.get("files", 0))
 
 
-def _key_types(objects: DataFrame) -> dict[str, str]:
+def store_open_listings(folder: str, table: VersionedTable) -> Stored:
+    """Replace ``table`` by the ``file_name``, sortable ``place`` and ``record`` of every object.
+
+    That takes one pass, and no list of keys is ever made. Every value keeps its own JSON type,
+    and of a repeated key the last counts. Files are checked as in ``read_listings``.
+    """
+    documents = read_documents(table.spark, folder, ".json")
+    objects = _objects(documents.all()).filter("object IS NOT NULL").repartition(documents.tasks)
+    # Each object is parsed alone, or it would carry the keys of its whole file.
+    record = f"parse_json({plain_text_sql('object')}) AS record"
+    with session_settings(table.spark, _VARIANT_SETTINGS):
+        return table.replace(
+            objects.selectExpr("file_name", "struct(piece_no, position) AS place", record)
+        )
+
+
+def record_value(key: str, data_type: str = "string") -> Column:
+    """The value under any ``key`` of an open ``record``; null if it is missing or does not fit."""
+    members = F.col("record").cast("MAP<STRING, VARIANT>")
+    return F.try_variant_get(F.try_element_at(members, F.lit(key)), "$", data_type)
+
+
+def key_census(records: DataFrame) -> DataFrame:
+    """For each ``key`` of open records: how many hold it, and how many values are of each kind.
+
+    Keys are grouped by Spark and stay there, so they may be as many as the records.
+    """
+    kinds = {
+        "nulls": "= 'VOID'",
+        "texts": "= 'STRING'",
+        "numbers": "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
+        "booleans": "= 'BOOLEAN'",
+        "nested": "RLIKE '^(ARRAY|OBJECT)'",
+    }
+    return (
+        records.selectExpr("explode(CAST(record AS MAP<STRING, VARIANT>))")
+        .selectExpr("key", "schema_of_variant(value) AS kind")
+        .groupBy("key")
+        .agg(
+            F.expr("count(*) AS records"),
+            *(F.expr(f"count_if(kind {test}) AS {name}") for name, test in kinds.items()),
+        )
+    )
+
+
+def _objects(documents: DataFrame) -> DataFrame:
+    """Each marked ``object`` with its ``position``, and a row without one for an empty array."""
+    checked = let_sql(
+        "elements",
+        array_elements_sql("content"),
+        f"""IF(forall(elements, element -> {is_object_sql("element")}), elements,
+               raise_error(concat(file_name, ' is not a JSON array of objects')))""",
+    )
+    return documents.selectExpr(
+        "file_name", "piece_no", f"posexplode_outer({checked}) AS (position, object)"
+    )
+
+
+def _key_types(objects: DataFrame, most: int) -> dict[str, str]:
     last_of_each_key = """
         IF(size(array_distinct(entries.key)) = size(entries), entries,
            filter(entries, (entry, i) ->
@@ -94,6 +164,8 @@ def _key_types(objects: DataFrame) -> dict[str, str]:
             """)
         )
     )
-    found = dict(census.collect())
+    found = dict(census.limit(most + 1).collect())
+    if len(found) > most:
+        raise TooManyKeys(f"the files have over {most} distinct keys; store them as open listings")
     known = [name for name in REGISTER_COLUMNS if name in found]
     return {key: found[key] for key in (*known, *sorted(found.keys() - known))}

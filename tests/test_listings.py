@@ -1,10 +1,20 @@
+import json
 import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from pinproof.plans.register_split import merge_listings, split_register
 from pinproof.queries import listings, steps
+from pinproof.sources.listings import (
+    TooManyKeys,
+    key_census,
+    read_listings,
+    record_value,
+    store_open_listings,
+)
+from pinproof.storage.tables import VersionedTable
 from tests import brute_force
 from tests.builders import read_rows, write_files
 from tests.compare import assert_same_rows
@@ -98,3 +108,37 @@ def test_listings_and_register_in_one_table(spark, data_dir):
     )
     united = steps.union_by_name(spark, data_dir)
     assert_same_rows(united.selectExpr(*(f"string({name})" for name in columns)), expected)
+
+
+def test_a_hundred_thousand_keys_load_without_being_collected(spark, tmp_path, monkeypatch):
+    contents = {
+        f"{part}.json": json.dumps([{"idsbr": n, f"answer {n}": n} for n in range(part, 100_000, 4)])
+        for part in range(4)
+    }
+    folder, collect = write_files(tmp_path / "in", contents), type(spark.range(0)).collect
+    with pytest.raises(TooManyKeys):
+        read_listings(spark, folder)
+
+    def collect_few(rows):
+        assert len(collected := collect(rows)) < 10
+        return collected
+
+    monkeypatch.setattr(type(spark.range(0)), "collect", collect_few)
+    records, count = store_open_listings(folder, VersionedTable(spark, tmp_path / "table"))
+    assert (count, key_census(records).count()) == (100_000, 100_001)
+    answers = records.select(record_value("idsbr"), record_value("answer 77", "int"))
+    assert_same_rows(answers.toDF("idsbr", "answer").dropna(), [("77", 77)])
+
+
+def test_open_records_keep_odd_keys_and_the_type_of_each_value(spark, tmp_path):
+    content = r"""[{"a": "04", "A": 4, "": {"b": [1.5]}, "x.\"y'": true, "a": "[1]"}, {"A": null}]"""
+    folder = write_files(tmp_path / "in", {"a.json": content, "b.json": "[]"})
+    records = store_open_listings(folder, VersionedTable(spark, tmp_path / "table")).table
+    assert_same_rows(
+        records.select(*map(record_value, ["a", "A", "", "x.\"y'"]), record_value("a", "int")),
+        [("[1]", "4", '{"b":[1.5]}', "true", None), (None,) * 5],
+    )
+    assert_same_rows(
+        key_census(records).filter("length(key) < 2"),
+        [("a", 1, 0, 1, 0, 0, 0), ("A", 2, 1, 0, 1, 0, 0), ("", 1, 0, 0, 0, 0, 1)],
+    )
