@@ -5,9 +5,11 @@ means all. Most functions answer a whole table of selections (``selection_id`` a
 one pass. ``weight`` names the number of anomalies that a row stands for, if that is not one.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinproof.functions.coordinates import (
@@ -18,20 +20,41 @@ from pinproof.functions.coordinates import (
 )
 from pinproof.functions.text import default_if_blank
 from pinproof.operators.ordering import with_sequence
+from pinproof.storage.clustering import Clustering
 from pinproof.storage.scratch import checkpoint
 from pinproof.vocabulary import AREA_NAMES, FACETS, FLAG, IS_OUTSIDE, UNKNOWN_REGENCY
 
 # The columns of the recap table and of a marker's pop-up, in display order.
 RECAP_COLUMNS = (*AREA_NAMES, "idsbr", "latitude_gc", "longitude_gc", "gc_username", FLAG)
 POPUP_COLUMNS = ("nama_usaha", "idsbr", "gc_username", FLAG)
+# How to store a flagged table so that a selection of anomalies reads little of it.
+BY_FLAG_AND_AREA = Clustering(order=(FLAG, *AREA_NAMES), scattered=("gc_username",))
+# A filter for more selections than this would cost more than it is likely to skip.
+_SELECTIONS_PER_FILTER = 64
 
 
 def select_rows(rows: DataFrame, **selection: str | None) -> DataFrame:
     """The rows of a single selection, such as ``nmkab="KOTA A"``. The filter reaches the scan."""
-    for facet, value in selection.items():
-        if value is not None:
-            rows = rows.filter(F.col(facet) == value)
-    return rows
+    return rows.filter(_is_selected(selection))
+
+
+def within_selections(
+    rows: DataFrame, selections: DataFrame, facets: Sequence[str] = FACETS
+) -> DataFrame:
+    """At least the rows that some selection matches, by a filter that reaches the scan.
+
+    A join cannot skip row groups, so this goes before ``match_selections`` on a stored table.
+    """
+    choices = selections.select(*facets).distinct().take(_SELECTIONS_PER_FILTER + 1)
+    if len(choices) > _SELECTIONS_PER_FILTER:
+        return rows
+    tests = (_is_selected(choice.asDict()) for choice in choices)
+    return rows.filter(reduce(operator.or_, tests, F.lit(False)))
+
+
+def _is_selected(selection: dict[str, str | None]) -> Column:
+    tests = (F.col(facet) == value for facet, value in selection.items() if value is not None)
+    return reduce(operator.and_, tests, F.lit(True))
 
 
 def _with_subsets(rows: DataFrame, facets: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
@@ -66,9 +89,9 @@ def regency_counts(rows: DataFrame, *by: str, weight: str = "1") -> DataFrame:
     return rows.groupBy(*by, label).agg(F.expr(f"sum({weight}) AS points"))
 
 
-def regency_ranking(points: DataFrame, selections: DataFrame) -> DataFrame:
+def regency_ranking(points: DataFrame, selections: DataFrame, weight: str = "1") -> DataFrame:
     """Per selection, the total at ``place`` 0 and then the regencies by falling count."""
-    counts = points.groupBy(*FACETS).agg(F.expr("count(*) AS size"))
+    counts = points.groupBy(*FACETS).agg(F.expr(f"sum({weight}) AS size"))
     totals = selections.selectExpr("selection_id", "string(NULL) AS regency_label", "0L AS points")
     order = "regency_label IS NOT NULL, points DESC, regency_label"
     total = "sum(points) OVER (PARTITION BY selection_id)"
@@ -123,19 +146,35 @@ def facet_options(anomalies: DataFrame, drop_blank: bool = True) -> DataFrame:
     return ranked.select("facet", "choice", "place", "on_map")
 
 
+def offered_choices(points: DataFrame, **selection: str | None) -> DataFrame:
+    """The page's four lists for one selection: each ``facet`` with its sorted ``choice``."""
+    above = {facet: AREA_NAMES[:level] for level, facet in enumerate(AREA_NAMES)}
+    offers = (
+        F.when(_is_selected({name: selection.get(name) for name in above.get(facet, ())}), F.col(facet))
+        for facet in FACETS
+    )
+    listed = points.select(*offers).toDF(*FACETS).unpivot([], list(FACETS), "facet", "choice")
+    choices = checkpoint(listed.filter("choice != ''").distinct())
+    return with_sequence(choices, ["facet"], ["choice"]).select("facet", "place", "choice")
+
+
 def cascading_options(points: DataFrame, selections: DataFrame) -> DataFrame:
     """Per selection, the districts of its regency and the villages of its regency and district."""
+    choices = checkpoint(_cascading_choices(points, selections))
+    ranked = with_sequence(choices, ["selection_id", "facet"], ["choice"])
+    return ranked.select("selection_id", "facet", "choice", "place")
+
+
+def _cascading_choices(points: DataFrame, selections: DataFrame) -> DataFrame:
     lists = selections.selectExpr(
         "selection_id", "nmkab", "stack(2, 'nmkec', NULL, 'nmdesa', nmkec) AS (facet, nmkec)"
     )
-    choices = (
+    return (
         match_selections(points.select(*AREA_NAMES).distinct(), lists, ("nmkab", "nmkec"))
         .selectExpr("selection_id", "facet", "IF(facet = 'nmkec', nmkec, nmdesa) AS choice")
         .filter("choice != ''")
         .distinct()
     )
-    ranked = with_sequence(checkpoint(choices), ["selection_id", "facet"], ["choice"])
-    return ranked.select("selection_id", "facet", "choice", "place")
 
 
 def resolve_selections(points: DataFrame, selections: DataFrame) -> DataFrame:
@@ -184,9 +223,14 @@ def extent(points: DataFrame, *by: str, weight: str = "1") -> DataFrame:
 
 def selection_extents(points: DataFrame, selections: DataFrame, weight: str = "1") -> DataFrame:
     """The box to zoom to. It is null without points, and if no facet is set (the default view)."""
+    return merged_extents(extent(points, *FACETS, weight=weight), selections)
+
+
+def merged_extents(groups: DataFrame, selections: DataFrame) -> DataFrame:
+    """``selection_extents``, from the ``extent`` of each combination of the facets."""
     sides = {"west": "min", "south": "min", "east": "max", "north": "max"}
     boxes = (
-        match_selections(extent(points, *FACETS, weight=weight), selections)
+        match_selections(groups, selections)
         .groupBy("selection_id")
         .agg(
             F.expr("sum(points) AS points"),
@@ -201,6 +245,30 @@ def selection_extents(points: DataFrame, selections: DataFrame, weight: str = "1
     )
 
 
+def selection_overview(groups: DataFrame, selections: DataFrame) -> DataFrame:
+    """Each selection in one row, from the ``extent`` of each combination of the facets.
+
+    That is its ``points``, the ``top_regency`` of its ranking, how many ``districts`` and
+    ``villages`` its lists offer, and the box to zoom to.
+    """
+    leaders = regency_ranking(groups, selections, weight="points").filter("place = 1")
+    lists = _cascading_choices(groups, selections).groupBy("selection_id")
+    lengths = lists.agg(
+        F.expr("count_if(facet = 'nmkec') AS districts"),
+        F.expr("count_if(facet = 'nmdesa') AS villages"),
+    )
+    return (
+        merged_extents(groups, selections)
+        .join(leaders.select("selection_id", "regency_label"), "selection_id", "left")
+        .join(lengths, "selection_id", "left")
+        .fillna(0, ["districts", "villages"])
+        .selectExpr(
+            *("selection_id", "points", "regency_label AS top_regency", "districts", "villages"),
+            *("west", "south", "east", "north"),
+        )
+    )
+
+
 def facet_cube(anomalies: DataFrame, weight: str = "1") -> DataFrame:
     """Counts for every subset of the facets; ``facets_set`` has one bit per facet in the subset."""
     finest = (

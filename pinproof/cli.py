@@ -3,25 +3,30 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pinproof import queries
+from pinproof.analysis.dashboard import BY_FLAG_AND_AREA
 from pinproof.analysis.flags import UnreadableCoordinates, only_anomalies
-from pinproof.operators.containment import BoundaryMap, with_polygons
 from pinproof.plans import exports, web_map
 from pinproof.plans.business_frame import build_frame
-from pinproof.plans.dashboard_view import as_selection, explore_published, view_published
+from pinproof.plans.dashboard_view import Dashboard, as_selection, explore_published
 from pinproof.plans.extract import read_register
 from pinproof.plans.ground_check import NothingPublished, PublishedRun, run_ground_check
-from pinproof.plans.register_split import split_register
+from pinproof.plans.map_index import index_map, load_map
+from pinproof.plans.register_split import merge_listings, split_register
 from pinproof.session import build_session
-from pinproof.sources.geojson import read_boundaries
+from pinproof.sources.listings import TooManyKeys, key_census, store_open_listings
+from pinproof.storage.tables import VersionedTable
 from pinproof.streaming import checks
-from pinproof.streaming.ingest import DownloadIngest, watch_downloads
+from pinproof.streaming.ingest import DownloadIngest
 from pinproof.vocabulary import FACETS
 
 # Each live job, with the inputs that it takes besides its stream.
@@ -35,7 +40,7 @@ _LIVE_JOBS = {
     "conflicts": (checks.ConflictAlerts, ()),
 }
 _INPUT_HELP = {
-    "map": "a GeoJSON map file, or a folder of them",
+    "map": "a GeoJSON map file, a folder of them, or the output of index-map",
     "register": "Parquet table of the register, such as the clean table of ground-check",
 }
 # What can be made of a published run. Each takes the run and the folder to write to.
@@ -68,8 +73,9 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _ground_check(options: argparse.Namespace) -> None:
     folders = options.downloads, options.map, options.output
+    layout = {"bucketed": options.bucketed, "clustering": options.clustering}
     try:
-        stages = run_ground_check(build_session(), *folders, strict=not options.lenient)
+        stages = run_ground_check(build_session(), *folders, strict=not options.lenient, **layout)
     except UnreadableCoordinates as error:
         raise SystemExit(f"{error}; correct the record or pass --lenient") from error
     for name, stage in stages.items():
@@ -84,16 +90,49 @@ def _split_register(options: argparse.Namespace) -> None:
         print(f"wrote {workbook.rows:>12,} rows  {workbook.file_name}")
 
 
+def _merge_listings(options: argparse.Namespace) -> None:
+    spark = build_session()
+    if options.open:
+        records = store_open_listings(options.listings, VersionedTable(spark, options.table)).table
+        key_census(records).sort("records", ascending=False).show(100)
+        return
+    try:
+        merge_listings(spark, options.listings, options.table).show(100)
+    except TooManyKeys as error:
+        raise SystemExit(f"{error}, with --open") from error
+
+
+def _index_map(options: argparse.Namespace) -> None:
+    boundaries = index_map(build_session(), options.map, options.output)
+    print(f"{boundaries.features.count():,} features in {len(boundaries.index.tile_bytes):,} tiles")
+
+
+def _versions(options: argparse.Namespace) -> None:
+    table = VersionedTable(build_session(), options.table)
+    if options.restore is not None:
+        table.restore(options.restore)
+    for number in range(1, table.versions() + 1):
+        print(number, *table.locations(number), sep="\n    ")
+
+
 def _dashboard(options: argparse.Namespace) -> None:
-    spark, choice = build_session(), {facet: getattr(options, facet) for facet in FACETS}
-    if options.analyst:
-        view = explore_published(spark, options.published, as_selection(spark, **choice))
-    else:
-        view = view_published(spark, options.published, **choice)
+    spark, given = build_session(), {facet: getattr(options, facet) for facet in FACETS}
+    choices = map(json.loads, filter(str.strip, sys.stdin)) if options.keep_open else [{}]
+    with Dashboard(spark, options.published) as page:
+        for number, choice in enumerate((given | more for more in choices), start=1):
+            if options.analyst:
+                view = explore_published(spark, options.published, as_selection(spark, **choice))
+            else:
+                view = page.view(**choice)
+            is_one_of_many = options.output and options.keep_open
+            _present(view, f"{options.output}/{number}" if is_one_of_many else options.output)
+
+
+def _present(view: NamedTuple, folder: str | None) -> None:
     for name, rows in view._asdict().items():
         panel = rows.drop("selection_id")
-        if options.output:
-            panel.write.parquet(f"{options.output}/{name}.parquet")
+        if folder:
+            panel.write.parquet(f"{folder}/{name}.parquet")
         else:
             print(name)
             panel.show(50, truncate=40)
@@ -109,14 +148,14 @@ def _watch(options: argparse.Namespace) -> None:
     if "register" in options:
         inputs["register"] = read_register(spark, options.register)
     if "map" in options:
-        features = read_boundaries(spark, options.map, numbered=True)
-        inputs["boundaries"] = BoundaryMap.prepare(with_polygons(features))
+        inputs["boundaries"] = load_map(spark, options.map)
     if options.job is DownloadIngest:
-        stream = watch_downloads(spark, options.inbox)
+        job = DownloadIngest(spark, options.output, options.inbox)
+        job.watch(options.every, options.audit_every).awaitTermination()
     else:
+        job = options.job(spark, options.output, partitions=options.partitions, **inputs)
         stream = checks.watch_checks(spark, options.inbox, options.files_per_batch)
-    job = options.job(spark, options.output, partitions=options.partitions, **inputs)
-    job.start(stream, options.every).awaitTermination()
+        job.start(stream, options.every).awaitTermination()
     job.result().show()
 
 
@@ -142,10 +181,12 @@ def _add_live_jobs(watch: argparse.ArgumentParser) -> None:
         for needed in inputs:
             live.add_argument(f"--{needed}", required=True, help=_INPUT_HELP[needed])
         live.add_argument("--every", help="such as '1 minute'; by default stop once caught up")
-        if job is not DownloadIngest:
+        if job is DownloadIngest:
+            live.add_argument("--audit-every", default="10 minutes", help="for hidden or grown files")
+        else:
             live.add_argument("--files-per-batch", type=int, help="by default all that have landed")
-            live.add_argument("--partitions", type=int, help="of state and tables; set only once")
-        live.set_defaults(partitions=None, run=_watch, job=job)
+            live.add_argument("--partitions", type=int, help="of the state; set only once")
+        live.set_defaults(run=_watch, job=job)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -157,8 +198,34 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("map", help=_INPUT_HELP["map"])
     check.add_argument("output", help="folder for the tables and exports")
     check.add_argument("--lenient", action="store_true", help="go on past unreadable coordinates")
+    check.add_argument(
+        "--bucketed", action="store_true", help="keep the clean table in buckets, for several maps"
+    )
+    check.add_argument(
+        "--unclustered",
+        dest="clustering",
+        action="store_const",
+        default=BY_FLAG_AND_AREA,
+        help="do not arrange the flagged table by flag and area",
+    )
     check.set_defaults(run=_ground_check)
 
+    index = commands.add_parser("index-map", help="prepare a map once for all later jobs")
+    index.add_argument("map", help="a GeoJSON map file, or a folder of them")
+    index.add_argument("output", help="new folder, to be given in place of the map")
+    index.set_defaults(run=_index_map)
+
+    merge = commands.add_parser("merge-listings", help="keep all listing files as one table")
+    merge.add_argument("listings", help="folder of JSON listing files")
+    merge.add_argument("table", help="folder of the table, which gets a new version")
+    merge.add_argument("--open", action="store_true", help="one VARIANT value per record")
+    merge.set_defaults(run=_merge_listings)
+
+    versions = commands.add_parser("versions", help="list the Parquet folders of a table's versions")
+    versions.add_argument("table", help="folder of the table")
+    versions.add_argument("--restore", type=int, metavar="N", help="make version N the latest again")
+    versions.set_defaults(run=_versions)
+
     split = commands.add_parser("split-register", help="write one workbook per regency")
     split.add_argument("listings", help="folder of JSON listing files")
     split.add_argument("output", help="folder for the workbooks")
@@ -171,6 +238,11 @@ def _parser() -> argparse.ArgumentParser:
     view.add_argument(
         "--analyst", action="store_true", help="list all anomalies, markers and boundaries instead"
     )
+    view.add_argument(
+        "--keep-open",
+        action="store_true",
+        help='answer each line of standard input, such as {"nmkab": "KOTA A"}',
+    )
     view.add_argument("--output", help="new Parquet folder; by default the first rows are shown")
     view.set_defaults(run=_dashboard)
 

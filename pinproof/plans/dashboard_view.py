@@ -1,6 +1,8 @@
 """Everything that the web dashboard and the analysts' dashboard show, from a published run."""
 
-from typing import NamedTuple
+import logging
+from threading import Lock
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from pinproof.sources.geojson import read_points, with_shape_facts
 from pinproof.storage.scratch import store
 from pinproof.vocabulary import AREA_NAMES, FACETS
 
+log = logging.getLogger(__name__)
+
 
 class DashboardView(NamedTuple):
     """The panels of the page. ``selection`` is the choice to which the others apply."""
@@ -36,11 +40,89 @@ class AnalystView(NamedTuple):
     boundaries: DataFrame
 
 
+class _Loaded(NamedTuple):
+    """A run's points, and their count and box for each combination of the four facets."""
+
+    path: str
+    points: DataFrame
+    groups: DataFrame
+
+
+class Dashboard:
+    """The web page's data for an output folder, kept loaded from one selection to the next.
+
+    Each request first looks up which run is published, which reads one small file, and is answered
+    from that run alone. A run's GeoJSON is parsed once, into a table in the shared folder that
+    executors then cache, so not even a lost executor opens the file again. Results that were
+    handed out before a new run was published keep showing their own.
+    """
+
+    def __init__(self, spark: SparkSession, output_folder: str):
+        self._spark, self._folder = spark, output_folder
+        self._loaded: _Loaded | None = None
+        self._loading = Lock()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.close()
+
+    def overview(self, selections: DataFrame) -> DataFrame:
+        """One row of ``selection_overview`` for each selection, with the ``run_no`` it is from."""
+        number, loaded = self._current()
+        answers = dashboard.selection_overview(loaded.groups, selections)
+        return answers.select("selection_id", F.lit(number).alias("run_no"), *answers.columns[1:])
+
+    def view(self, **choice: str | None) -> DashboardView:
+        """All panels for one choice, such as ``nmkab="KOTA A"``.
+
+        As on the page, a district or village that the levels above do not offer is reset to all.
+        """
+        asked = as_selection(self._spark, **choice)
+        _, (_, points, groups) = self._current()
+        resolved = dashboard.resolve_selections(groups, asked).first().asDict()
+        chosen = {facet: resolved[facet] for facet in FACETS}
+        selection = as_selection(self._spark, **chosen)
+        panels = (
+            selection.withColumn("was_reset", F.lit(resolved["was_reset"])),
+            dashboard.offered_choices(groups, **chosen).orderBy("facet", "place"),
+            dashboard.regency_ranking(groups, selection, weight="points").orderBy("place"),
+            dashboard.merged_extents(groups, selection),
+            dashboard.recap(dashboard.select_rows(points, **chosen), selection, placeholder="-"),
+        )
+        return DashboardView(*(panel.drop("selection_id") for panel in panels))
+
+    def close(self) -> None:
+        """Free the executors' memory. A later request loads the published run again."""
+        with self._loading:
+            self._hold(None)
+
+    def _current(self) -> tuple[int, _Loaded]:
+        with self._loading:
+            run = PublishedRun.open(self._spark, self._folder)
+            # A run that kept the earlier export publishes the same file, which never changes.
+            if self._loaded is None or self._loaded.path != run.points_path:
+                points = read_points(self._spark, run.points_path, dashboard.RECAP_COLUMNS)
+                # Sorted, the cached batches each span few areas, and a choice skips most of them.
+                points, count = store(points.sortWithinPartitions(*FACETS))
+                groups = store(dashboard.extent(points, *FACETS)).table
+                self._hold(_Loaded(run.points_path, points.persist(), groups.persist()))
+                log.info("loaded the %d points of run %d", count, run.number)
+            return run.number, self._loaded
+
+    def _hold(self, loaded: _Loaded | None) -> None:
+        if self._loaded is not None:
+            self._loaded.points.unpersist()
+            self._loaded.groups.unpersist()
+        self._loaded = loaded
+
+
 def as_selection(spark: SparkSession, **choice: str | None) -> DataFrame:
     """A table of one selection, such as for ``nmkab="KOTA A"``."""
     if unknown := choice.keys() - set(FACETS):
         raise ValueError(f"the facets are {', '.join(FACETS)}, not {', '.join(sorted(unknown))}")
-    return spark.range(1).select(
+    return spark.range(0, 1, numPartitions=1).select(
         F.col("id").alias("selection_id"),
         *(F.lit(choice.get(facet)).cast("string").alias(facet) for facet in FACETS),
     )
@@ -50,35 +132,13 @@ def explore_published(
     spark: SparkSession, output_folder: str, selections: DataFrame
 ) -> AnalystView:
     """The analysts' view of the last successful run, from its stored flagged table and map."""
-    run = PublishedRun.open(spark, output_folder)
+    run, narrowing = PublishedRun.open(spark, output_folder), ("nmkab", "gc_username")
     anomalies = only_anomalies(run.flagged).select(*dashboard.RECAP_COLUMNS, "nama_usaha")
+    anomalies = dashboard.within_selections(anomalies, selections, narrowing)
     return AnalystView(
-        dashboard.match_selections(anomalies, selections, ("nmkab", "gc_username")),
-        dashboard.match_selections(mappable(anomalies), selections),
+        dashboard.match_selections(anomalies, selections, narrowing),
+        dashboard.match_selections(
+            mappable(dashboard.within_selections(anomalies, selections)), selections
+        ),
         dashboard.match_selections(with_shape_facts(run.features), selections, AREA_NAMES),
     )
-
-
-def view_published(spark: SparkSession, output_folder: str, **choice: str | None) -> DashboardView:
-    """The web page's view of the last successful run, such as for ``nmkab="KOTA A"``.
-
-    As on the page, a district or village that the levels above do not offer is reset to all.
-    """
-    asked, run = as_selection(spark, **choice), PublishedRun.open(spark, output_folder)
-    points = store(read_points(spark, run.points_path, dashboard.RECAP_COLUMNS)).table
-    selection = store(dashboard.resolve_selections(points, asked)).table
-    option = ("facet", "place", "choice")
-    options = (
-        dashboard.facet_options(points)
-        .filter("facet IN ('nmkab', 'gc_username')")
-        .select(*option)
-        .union(dashboard.cascading_options(points, selection).select(*option))
-    )
-    panels = (
-        selection,
-        options.orderBy("facet", "place"),
-        dashboard.regency_ranking(points, selection).orderBy("place"),
-        dashboard.selection_extents(points, selection),
-        dashboard.recap(points, selection, placeholder="-"),
-    )
-    return DashboardView(*(panel.drop("selection_id") for panel in panels))

@@ -2,8 +2,8 @@
 
 The four stages write below the output folder::
 
-    attempt-<n>/clean.parquet             attempt-<n>/regencies/
-    attempt-<n>/flagged.parquet           attempt-<n>/anomali_titik.geojson
+    attempt-<n>/clean/                    attempt-<n>/regencies/
+    attempt-<n>/flagged/                  attempt-<n>/anomali_titik.geojson
     attempt-<n>/map.parquet               ledger/, published/
 
 Every attempt writes into a folder of its own, so nothing that a stopped or earlier attempt left
@@ -15,32 +15,39 @@ outputs, and is added only after all four stages are done. No file is ever writt
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pinproof.analysis.dashboard import BY_FLAG_AND_AREA
 from pinproof.analysis.flags import flag_register
 from pinproof.operators.containment import BoundaryMap, with_polygons
+from pinproof.operators.relational import as_text, spread
 from pinproof.plans.exports import POINTS_FILE, export_points, export_workbooks
 from pinproof.plans.extract import extract_downloads, read_register
-from pinproof.sources.downloads import DOWNLOAD_SUFFIX, REGISTER_SCHEMA
+from pinproof.plans.map_index import indexed_features
+from pinproof.sources.downloads import DOWNLOAD_SUFFIX
 from pinproof.sources.folders import list_documents
 from pinproof.sources.geojson import read_boundaries, with_feature_no
 from pinproof.storage import files
-from pinproof.storage.scratch import store
-from pinproof.vocabulary import FLAG
+from pinproof.storage.bucketed import Bucketed, BucketedTable
+from pinproof.storage.clustering import Clustering
+from pinproof.storage.scratch import store, work_folder
+from pinproof.storage.tables import VersionedTable, read_table
+from pinproof.vocabulary import REGISTER_COLUMNS
 
 log = logging.getLogger(__name__)
 
-FLAGGED_SCHEMA = f"{REGISTER_SCHEMA}, {FLAG} STRING"
 STAGE_OUTPUTS = {
-    "extract": "clean.parquet",
-    "flag": "flagged.parquet",
+    "extract": "clean",
+    "flag": "flagged",
     "workbooks": "regencies",
     "geojson": POINTS_FILE,
 }
-_MAP = "map.parquet"
+_MAP, _MAP_INDEX = "map.parquet", "map-index"
 _LEDGER, _PUBLISHED = "ledger", "published"
 
 
@@ -65,32 +72,88 @@ def run_ground_check(
     output_folder: str,
     strict: bool = True,
     on_progress: Callable[[str, str], None] = _log_progress,
+    bucketed: bool = False,
+    clustering: Clustering | None = BY_FLAG_AND_AREA,
 ) -> dict[str, FinishedStage]:
     """Run or resume the check, and return the published stages by name.
 
     The first stage that fails stops the run with its error. ``on_progress`` gets a stage name and
     a message before the stage is recorded as finished, and can cancel the run by raising.
+
+    ``map_folder`` may be one that ``index_map`` wrote. A ``bucketed`` clean table is shuffled once
+    and then flagged against any number of maps where it lies. The ``clustering`` of the flagged
+    table costs a shuffle, and lets exports and analysts skip the rows that they do not need.
     """
-    attempt = _Attempt(spark, output_folder, on_progress)
+    attempt = Attempt(spark, output_folder, on_progress)
 
     def extract(path: str) -> int:
-        return extract_downloads(spark, downloads_folder, path).rows
+        if not bucketed:
+            return extract_downloads(spark, downloads_folder, path).rows
+        with work_folder(spark) as folder:
+            records = extract_downloads(spark, downloads_folder, folder).table
+            return BucketedTable(spark, path, "idsbr").replace(records).rows
 
-    clean = attempt.run("extract", _listing(spark, downloads_folder, DOWNLOAD_SUFFIX), extract)
+    downloads = _listing(spark, downloads_folder, DOWNLOAD_SUFFIX)
+    clean = attempt.run("extract", (downloads, bucketed), extract)
+    is_indexed = BoundaryMap.is_saved(spark, map_folder)
 
     def flag(path: str) -> int:
-        register = spark.read.schema(REGISTER_SCHEMA).parquet(clean.path)
-        features = store(read_boundaries(spark, map_folder), _map_path(path)).table
-        shapes = with_polygons(features.select("geometry"))
-        return store(flag_register(register, BoundaryMap.prepare(shapes), strict), path).rows
-
-    flagged = attempt.run("flag", (clean, _listing(spark, map_folder), strict), flag)
-    table = spark.read.schema(FLAGGED_SCHEMA).parquet(flagged.path)
-    attempt.run("workbooks", flagged, lambda path: export_workbooks(table, path).rows)
-    attempt.run("geojson", flagged, lambda path: export_points(table, path))
+        stored = BucketedTable(spark, clean.path, "idsbr")
+        register = stored.for_joins() if bucketed else stored.read()
+        features = (indexed_features if is_indexed else read_boundaries)(spark, map_folder)
+        boundaries = BoundaryMap.open(spark, map_folder) if is_indexed else None
+        return _flag(register, features, boundaries, path, strict, clustering)
+
+    map_files = _listing(spark, map_folder)
+    if is_indexed:
+        map_files = sorted(indexed_features(spark, map_folder).inputFiles())
+    attempt.export(attempt.run("flag", (clean, map_files, strict, clustering), flag))
     return attempt.publish()
 
 
+def prepare_run(
+    register: DataFrame,
+    features: DataFrame,
+    output_folder: str,
+    strict: bool = True,
+    boundaries: BoundaryMap | None = None,
+) -> "Attempt":
+    """Write all outputs for a register that is a table already, such as one with new field checks.
+
+    ``features`` are numbered boundaries with their ``geometry``; ``boundaries`` may give them ready
+    for joins. Readers see nothing of the run until the returned attempt is published.
+    """
+    spark = register.sparkSession
+    attempt = Attempt(spark, output_folder)
+
+    def keep(path: str) -> int:
+        return VersionedTable(spark, path).replace(as_text(register, REGISTER_COLUMNS)).rows
+
+    # A table has no fingerprint, so its stages are never taken over from an earlier attempt.
+    clean = attempt.run("extract", uuid.uuid4(), keep)
+
+    def flag(path: str) -> int:
+        records = read_table(spark, clean.path)
+        return _flag(records, features, boundaries, path, strict, BY_FLAG_AND_AREA)
+
+    attempt.export(attempt.run("flag", clean, flag))
+    return attempt
+
+
+def _flag(
+    register: DataFrame | Bucketed,
+    features: DataFrame,
+    boundaries: BoundaryMap | None,
+    path: str,
+    strict: bool,
+    clustering: Clustering | None,
+) -> int:
+    kept = store(features, _beside(path, _MAP)).table
+    boundaries = boundaries or BoundaryMap.prepare(with_polygons(spread(kept.select("geometry"))))
+    flagged = VersionedTable(features.sparkSession, path, clustering=clustering)
+    return flagged.replace(flag_register(register, boundaries, strict)).rows
+
+
 def published_stages(spark: SparkSession, output_folder: str) -> dict[str, FinishedStage]:
     """The outputs of the last run that succeeded; empty if none has."""
     return _read_record(f"{files.qualified(spark, output_folder)}/{_PUBLISHED}")[1]
@@ -104,34 +167,58 @@ class NothingPublished(FileNotFoundError):
 class PublishedRun:
     """The stored outputs of the last run that succeeded."""
 
-    flagged: DataFrame
-    # The map that the run read, as ``read_boundaries`` gives it.
-    features: DataFrame
+    spark: SparkSession
+    # Runs count from 1, in the order in which they were published.
+    number: int
     clean_path: str
+    flagged_path: str
     points_path: str
 
     @classmethod
     def open(cls, spark: SparkSession, output_folder: str) -> "PublishedRun":
-        paths = {name: stage.path for name, stage in published_stages(spark, output_folder).items()}
-        if not paths:
+        records = files.NumberedRecords(f"{files.qualified(spark, output_folder)}/{_PUBLISHED}")
+        if not (number := len(records)):
             raise NothingPublished(f"no run has been published in {output_folder}")
-        flagged = spark.read.schema(FLAGGED_SCHEMA).parquet(paths["flag"])
-        features = spark.read.parquet(_map_path(paths["flag"]))
-        return cls(flagged, features, paths["extract"], paths["geojson"])
+        stages = records[number - 1]["stages"]
+        return cls(spark, number, *(stages[name]["path"] for name in ("extract", "flag", "geojson")))
+
+    @cached_property
+    def flagged(self) -> DataFrame:
+        return read_table(self.spark, self.flagged_path)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        """The map that the run read, as ``read_boundaries`` gives it."""
+        return self.spark.read.parquet(_beside(self.flagged_path, _MAP))
 
     def register(self) -> DataFrame:
         """The clean table with the ``record_no`` that analyses need."""
-        return store(read_register(self.flagged.sparkSession, self.clean_path)).table
+        return store(read_register(self.spark, self.clean_path)).table
 
     def boundaries(self) -> BoundaryMap:
-        """The stored map, numbered and ready for joins."""
-        return BoundaryMap.prepare(with_polygons(with_feature_no(self.features)))
+        """The stored map, numbered and ready for joins. The first call indexes it for all others."""
+        folder, features = _beside(self.flagged_path, _MAP_INDEX), self.features
+        if BoundaryMap.is_saved(self.spark, folder):
+            return BoundaryMap.open(self.spark, folder)
+        numbered = features if "feature_no" in features.columns else with_feature_no(features)
+        return BoundaryMap.prepare(with_polygons(numbered)).save(folder)
 
+    def name_tables(self, prefix: str) -> None:
+        """Point the catalog views ``<prefix>clean`` and ``<prefix>flagged`` at this run."""
+        for name, path in (("clean", self.clean_path), ("flagged", self.flagged_path)):
+            VersionedTable(self.spark, path, prefix + name)
 
-class _Attempt:
+
+class Attempt:
     """One pass over the stages, and its entries in the ledger."""
 
-    def __init__(self, spark: SparkSession, folder: str, on_progress: Callable[[str, str], None]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        on_progress: Callable[[str, str], None] = _log_progress,
+    ):
+        self._spark = spark
         self._folder = files.qualified(spark, folder)
         self._on_progress = on_progress
         earlier_attempts, self._finished = _read_record(f"{self._folder}/{_LEDGER}")
@@ -153,6 +240,12 @@ class _Attempt:
         self._save(_LEDGER)
         return self._finished[stage]
 
+    def export(self, flagged: FinishedStage) -> None:
+        """Run the two stages that follow from a flagged table."""
+        table = read_table(self._spark, flagged.path)
+        self.run("workbooks", flagged, lambda path: export_workbooks(table, path).rows)
+        self.run("geojson", flagged, lambda path: export_points(table, path))
+
     def publish(self) -> dict[str, FinishedStage]:
         """Make the finished stages the current outputs, in one step."""
         self._save(_PUBLISHED)
@@ -172,8 +265,8 @@ def _read_record(folder: str) -> tuple[int, dict[str, FinishedStage]]:
     return record["attempt"], {name: FinishedStage(**s) for name, s in record["stages"].items()}
 
 
-def _map_path(flagged_path: str) -> str:
-    return f"{flagged_path.rpartition('/')[0]}/{_MAP}"
+def _beside(path: str, name: str) -> str:
+    return f"{path.rpartition('/')[0]}/{name}"
 
 
 def _listing(spark: SparkSession, folder: str, suffix: str = "") -> list[dict]:

@@ -1,11 +1,14 @@
 """What the dashboards show, for every stored filter choice."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pinproof.analysis import dashboard
 from pinproof.analysis.flags import mappable, only_anomalies
-from pinproof.plans.dashboard_view import explore_published
-from pinproof.plans.ground_check import run_ground_check
+from pinproof.plans.dashboard_view import Dashboard, explore_published
+from pinproof.plans.ground_check import prepare_run, run_ground_check
+from pinproof.plans.register_updates import with_latest_checks
 from pinproof.queries.dataset import Dataset
 from pinproof.queries.validation import export_anomaly_geojson
 from pinproof.storage import scratch
@@ -57,6 +60,27 @@ def explore_ground_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dashboard_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one open dashboard shows before, while and after the field checks are published."""
+    data, output = Dataset(spark, data_dir), scratch.new_folder(spark)
+    run = partial(
+        prepare_run,
+        features=data.features(),
+        output_folder=output,
+        strict=False,
+        boundaries=data.boundaries(),
+    )
+    with Dashboard(spark, output) as page:
+        run(data.register()).publish()
+        answers = [page.overview(data.selections())]
+        rechecked = run(with_latest_checks(data.register(), data.checks()))
+        answers.append(page.overview(data.selections()))
+        rechecked.publish()
+        answers.append(page.overview(data.selections()))
+        moments = (rows.selectExpr(f"{n} AS moment", "*") for n, rows in enumerate(answers, start=1))
+        return scratch.store(reduce(DataFrame.union, moments)).table
+
+
 def facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted choices for regency, district, village and officer."""
     return dashboard.facet_options(Dataset(spark, data_dir).anomalous_records())

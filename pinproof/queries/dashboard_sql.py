@@ -1,5 +1,6 @@
 """What the dashboards show, stated in DuckDB SQL."""
 
+from pinproof.queries.register_sql import UPDATED_REGISTER
 from pinproof.queries.shared_sql import COMMON_TABLES, matches
 from pinproof.vocabulary import AREA_NAMES, FACETS, OUTSIDE, UNKNOWN_REGENCY
 
@@ -95,3 +96,23 @@ SELECT zoom::INT AS zoom, floor(2 ** zoom * (lon + 180) / 360)::INT AS tile_x,
 FROM (SELECT *, unnest(range(8, 15)) AS zoom FROM points)
 WHERE lon >= -180 AND lon < 180 AND abs(lat) <= 85 GROUP BY ALL
 """
+
+_OVERVIEW = f"""
+SELECT selection_id, e.points, regency_label AS top_regency, coalesce(districts, 0) AS districts,
+    coalesce(villages, 0) AS villages, west, south, east, north
+FROM ({SELECTION_EXTENTS}) e
+LEFT JOIN (SELECT * FROM ({REGENCY_RANKING}) WHERE place = 1) USING (selection_id)
+LEFT JOIN (SELECT selection_id, count(*) FILTER (facet = 'nmkec') AS districts,
+               count(*) FILTER (facet = 'nmdesa') AS villages
+           FROM ({CASCADING_OPTIONS}) GROUP BY selection_id) USING (selection_id)
+"""
+
+OVERVIEWS_ACROSS_RUNS = f"""
+WITH updated AS ({UPDATED_REGISTER}), runs AS (
+    SELECT 1 AS run_no, * FROM ({_OVERVIEW})
+    UNION ALL
+    SELECT 2, * FROM ({_OVERVIEW.replace("register_records", "updated")})
+)
+SELECT moment, selection_id, runs.* EXCLUDE (selection_id)
+FROM (VALUES (1, 1), (2, 1), (3, 2)) moments(moment, shown) JOIN runs ON run_no = shown
+"""

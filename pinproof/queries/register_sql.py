@@ -67,7 +67,7 @@ FROM (
     GROUP BY 1, 2)
 """
 
-_UPDATED_REGISTER = f"""{COMMON_TABLES}
+UPDATED_REGISTER = f"""{COMMON_TABLES}
 SELECT r.* REPLACE (
         if(check_id IS NULL, gcid, check_id::VARCHAR) AS gcid,
         {", ".join(f"if(check_id IS NULL, r.{n}, c.{n}) AS {n}" for n in CHECK_COLUMNS)}),
@@ -76,7 +76,7 @@ FROM register_records r LEFT JOIN latest_checks c ON r.idsbr = c.idsbr
 """
 
 APPLIED_CHECKS = f"""
-SELECT record_no, idsbr, gcid, {", ".join(CHECK_COLUMNS)}, was_updated FROM ({_UPDATED_REGISTER})
+SELECT record_no, idsbr, gcid, {", ".join(CHECK_COLUMNS)}, was_updated FROM ({UPDATED_REGISTER})
 """
 
 _STATES = f"""{COMMON_TABLES}
@@ -84,7 +84,7 @@ SELECT DISTINCT record_no, if(vflag_006 = '{OUTSIDE}', 'outside', 'invalid') AS
 """
 
 ANOMALY_TRENDS = f"""
-WITH updated AS ({_UPDATED_REGISTER})
+WITH updated AS ({UPDATED_REGISTER})
 SELECT record_no, idsbr, kdkab,
     coalesce(a.state, 'ok') AS old_state, coalesce(b.state, 'ok') AS new_state,
     CASE WHEN a.state IS NULL THEN 'new' WHEN b.state IS NULL THEN 'resolved'

@@ -10,21 +10,22 @@ from pinproof.analysis import flags
 from pinproof.functions.text import village_id
 from pinproof.plans import exports
 from pinproof.plans.extract import extract_downloads
-from pinproof.plans.ground_check import FLAGGED_SCHEMA, FinishedStage, run_ground_check
+from pinproof.plans.ground_check import FinishedStage, run_ground_check
 from pinproof.queries.dataset import Dataset
-from pinproof.sinks import regency_store
-from pinproof.sources.downloads import REGISTER_SCHEMA, file_report, read_downloads
+from pinproof.sinks.regency_store import RegencyStore
+from pinproof.sources.downloads import file_report, read_downloads
 from pinproof.sources.geojson import read_boundaries, read_points, with_shape_facts
 from pinproof.sources.workbooks import read_workbooks
 from pinproof.storage import scratch
+from pinproof.storage.tables import VersionedTable, read_table
 from pinproof.vocabulary import AREA_NAMES, FLAG, FLAGGED_COLUMNS, IS_ANOMALY
 
 
 def _read_back(spark: SparkSession, stages: dict[str, FinishedStage]) -> dict[str, DataFrame]:
     group = ["kdkab", FLAG]
     return {
-        "extract": spark.read.schema(REGISTER_SCHEMA).parquet(stages["extract"].path),
-        "flag": spark.read.schema(FLAGGED_SCHEMA).parquet(stages["flag"].path),
+        "extract": read_table(spark, stages["extract"].path),
+        "flag": read_table(spark, stages["flag"].path),
         "workbooks": read_workbooks(spark, stages["workbooks"].path, group),
         "geojson": read_points(spark, stages["geojson"].path, group),
     }
@@ -73,7 +74,7 @@ def resume_ground_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all JSON downloads, as stored in the clean table."""
-    clean = f"{scratch.new_folder(spark)}/clean.parquet"
+    clean = scratch.new_folder(spark)
     with Dataset(spark, data_dir).briefly_unpacked("register_files") as [downloads]:
         return extract_downloads(spark, downloads, clean, with_origin=True).table
 
@@ -108,8 +109,8 @@ def point_in_polygon_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flagged table of a strict run."""
-    data = Dataset(spark, data_dir)
-    return scratch.store(flags.flag_register(data.register(), data.boundaries())).table
+    data, flagged = Dataset(spark, data_dir), VersionedTable(spark, scratch.new_folder(spark))
+    return flagged.replace(flags.flag_register(data.register(), data.boundaries())).table
 
 
 def anomaly_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,11 +139,11 @@ def store_flagged_by_regency(
 ) -> DataFrame:
     """Store the flagged table by regency, deliver one regency again, and count what is stored."""
     flagged = Dataset(spark, data_dir).stored_flagged()
-    folder = f"{scratch.new_folder(spark)}/flagged"
-    regency_store.write_by_regency(flagged, folder)
-    regency_store.replace_regencies(flagged.filter(F.col("kdkab") == redelivered), folder)
+    regencies = RegencyStore(spark, scratch.new_folder(spark))
+    regencies.replace(flagged)
+    regencies.replace_partitions(flagged.filter(F.col("kdkab") == redelivered))
     return (
-        regency_store.read_all_regencies(spark, folder, flagged.schema.toDDL())
+        regencies.read()
         .groupBy("kdkab")
         .agg(
             F.expr("count(*) AS flagged_rows"),

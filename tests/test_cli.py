@@ -1,9 +1,11 @@
+import io
 import json
 
 import pyarrow.parquet as pq
 import pytest
 
 from pinproof import cli
+from pinproof.storage.tables import read_table
 from tests.builders import arrow_table, box, collection, polygon, write_files, write_tables
 from tests.compare import assert_same_rows
 
@@ -29,7 +31,7 @@ def test_ground_check_stops_at_bad_coordinates_unless_lenient(tmp_path, capsys):
     assert [path.name for path in tmp_path.rglob("*.xlsx")] == ["data_anomali_1801.xlsx"]
 
 
-def test_the_dashboard_shows_a_published_run(tmp_path):
+def test_the_dashboard_shows_a_published_run(tmp_path, monkeypatch):
     with pytest.raises(SystemExit, match="ground-check first"):
         cli.main(["dashboard", str(tmp_path / "out")])
     anomaly = {"gcs_result": 1, "latitude_gc": 1}
@@ -53,6 +55,10 @@ def test_the_dashboard_shows_a_published_run(tmp_path):
     assert_same_rows(panels["extent"], [(2, 0.0, 1.0, 1.0, 1.0)])
     assert_same_rows(panels["recap"].select(["idsbr", "nmdesa"]), [("0", "-"), ("1", "-")])
 
+    monkeypatch.setattr("sys.stdin", io.StringIO('{"nmkab": "B"}\n\n{}\n'))
+    cli.main(["dashboard", str(tmp_path / "out"), "--keep-open", "--output", str(tmp_path / "all")])
+    assert [len(pq.read_table(tmp_path / "all" / n / "recap.parquet")) for n in "12"] == [1, 3]
+
 
 def test_analysts_explore_and_export_their_own_run(tmp_path, capsys):
     found = {"gcs_result": 1, "latlong_status_gc": "valid", "nmkab": "A", "latitude_gc": 0.005}
@@ -79,12 +85,12 @@ def test_analysts_explore_and_export_their_own_run(tmp_path, capsys):
     for product in ("tiles", "villages", "simplified", "resolved", "point-shards", "businesses"):
         cli.main(["export", product, run, str(tmp_path / product)])
         assert any((tmp_path / product).iterdir())
-    businesses = pq.read_table(tmp_path / "businesses" / "businesses.parquet")
+    businesses = pq.read_table(tmp_path / "businesses" / "businesses")
     # Two lost decimal places put both positions at 0.5 on the map.
     located_by = ["check", "repair", "none", "repair"]
     assert_same_rows(businesses.select(["record_no", "located_by"]), enumerate(located_by, 1))
 
-    clean = tmp_path / "out" / "attempt-1" / "clean.parquet"
+    clean = tmp_path / "out" / "attempt-1" / "clean"
     assert len(pq.read_table(clean).columns) == 33
     (inbox := tmp_path / "inbox").mkdir()
     check = {"check_id": 1, "idsbr": "other", "gcs_result": "1"}
@@ -111,7 +117,8 @@ def test_watching_checks_reads_the_register_and_the_map(tmp_path, capsys):
     checks = [found | {"check_id": int(x), "idsbr": x, "longitude_gc": x} for x in "15"]
     (inbox := tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table("ground_checks", checks), inbox / "checks.parquet")
-    inputs = ["--map", boundaries, "--register", str(tmp_path / "register_records.parquet")]
+    cli.main(["index-map", boundaries, index := str(tmp_path / "index")])
+    inputs = ["--map", index, "--register", str(tmp_path / "register_records.parquet")]
     cli.main(["watch", "open-anomalies", str(inbox), str(tmp_path / "out"), *inputs])
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|A|1|1|" in shown and "|TidakDiketahui|1|0|" in shown
@@ -125,6 +132,15 @@ def test_split_register(tmp_path, capsys):
     assert (tmp_path / "out" / "SBR_01_KAB A.xlsx").exists()
 
 
+def test_listings_are_merged_into_versions_that_can_be_restored(spark, tmp_path, capsys):
+    listings, table = write_files(tmp_path / "in", {"a.json": RECORD}), str(tmp_path / "table")
+    cli.main(["merge-listings", listings, table])
+    cli.main(["merge-listings", listings, table, "--open"])
+    assert "record" in read_table(spark, table).columns
+    cli.main(["versions", table, "--restore", "1"])
+    assert spark.read.parquet(capsys.readouterr().out.split()[-1]).first().nmkab == "KAB. A"
+
+
 def test_queries_are_listed_and_run(spark, tiny_dir, tmp_path, capsys):
     cli.main(["queries"])
     assert "register_column_profile" in capsys.readouterr().out

@@ -123,7 +123,7 @@ def test_runs_publish_only_when_complete_and_reuse_only_unchanged_stages(spark,
         assert in_workbooks == sorted(point["properties"]["idsbr"] for point in points)
         folder = Path(stages["workbooks"].path.removeprefix("file:"))
         assert {path.name for path in folder.iterdir()} == {
-            "manifest.parquet",
+            "manifest",
             *(f"data_anomali_18{regency}.xlsx" for regency in in_workbooks),
         }
         return in_workbooks
