@@ -14,31 +14,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinproof.llm.pair_bitmaps import pair_codes
-from pinproof.llm.tokenizing import Encoder, Tokens, Vocabulary, after_space, in_steps, joined
+from pinproof.llm.token_arrays import Tokens, after_space, in_steps, joined
+from pinproof.llm.tokenizing import Encoder
 
-_BYTES_PER_STEP = 1 << 20
+_BYTES_PER_STEP = 2 << 20
 _SEPARATORS = (",", "|", ";", "")
 _WITHIN_SIDE, _BETWEEN_SIDES, _BETWEEN_GROUPS, _AT_END = range(len(_SEPARATORS))
 _ADDED = "n_a BIGINT, n_b BIGINT, n_groups BIGINT, groups STRING, links ARRAY<BIGINT>"
 
 
-def align_tokens(docs: DataFrame, first: Vocabulary, second: Vocabulary) -> DataFrame:
+def align_tokens(docs: DataFrame, first: Encoder, second: Encoder) -> DataFrame:
     """Align the tokens that ``first`` (A) and ``second`` (B) give for a space and each whole text.
 
     Returns ``doc_id``, the token counts ``n_a`` and ``n_b``, ``n_groups``, the ids of all
     ``groups`` written as ``a1,a2|b1;a3|b2,b3``, and the ``links`` as ``pair_codes``. Pass the
     result to ``pair_bitmaps.index_pairs`` for counts and scores.
 
-    Strings of special tokens are plain text. A text has no tokens if it is null or empty, or if
-    either tokenizer's tokens do not spell its bytes. Every input row gives one row, also one that
-    is repeated or has no id, and other columns are left out. A task's memory grows with its
-    longest text. Bytes that are not UTF-8 count as U+FFFD.
+    A text has no tokens if it is null or empty, or if either tokenizer's tokens do not spell its
+    bytes. Every input row gives one row, also one that is repeated or has no id, no rows give none,
+    and other columns are left out. A task's memory grows with its longest text. Bytes that are not
+    UTF-8 count as U+FFFD.
     """
+    aligner = _Aligner(first, second)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = None
         for batch in batches:
-            aligner = aligner or _Aligner(first.encoder(), second.encoder())
             for some in in_steps(batch, pc.binary_length(batch["text"]), _BYTES_PER_STEP):
                 yield pa.record_batch({"doc_id": some["doc_id"], **aligner.align(some["text"])})
 
@@ -49,8 +49,6 @@ def align_tokens(docs: DataFrame, first: Vocabulary, second: Vocabulary) -> Data
 class _Aligner:
     def __init__(self, *encoders: Encoder):
         self._encoders = encoders
-        for encoder in encoders:
-            encoder.ignore_special_strings()
         self._widths = [pc.binary_length(encoder.spellings).to_numpy() for encoder in encoders]
         ids = range(max(map(len, self._widths)))
         written = [f"{token}{separator}" for token in ids for separator in _SEPARATORS]

@@ -20,17 +20,18 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pinproof.llm.tables import packed, unpacked
-from pinproof.llm.tokenizing import Vocabulary, as_binary, in_steps
+from pinproof.llm.token_arrays import as_binary, in_steps
+from pinproof.llm.tokenizing import Encoder
 from pinproof.operators.arrays import expand_ranges
 from pinproof.storage.scratch import store
 
-_BYTES_PER_STEP = 4 << 20
+_BYTES_PER_STEP = 8 << 20
 _STAIRCASES = range(1, 21)
 _PIECE = "piece INT, start BIGINT, length BIGINT, ids BINARY"
 _PLACEMENT = ("piece_no", "length", "sequence_id", "offset")
 
 
-def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int) -> DataFrame:
     """Each whole text's token ids and then ``end_id``, cut into pieces of ``capacity`` ids.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
@@ -40,9 +41,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or vocabulary.encoder()
             for some in in_steps(batch, pc.binary_length(batch["text"]), _BYTES_PER_STEP):
                 ids, bounds = encoder.encode(some["text"])
                 ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))

@@ -5,7 +5,7 @@ often each document holds the pair, as bit-sliced bitmaps (O'Neil and Quass, SIG
 marks the documents whose number of such links has bit k set. Only the 64-bit words that are not
 zero are kept. The OR of the planes counts documents, and their weighted popcounts count links.
 
-However common a pair is, it has one posting of bounded size per block, and links are never shuffled.
+However common a pair is, it has one posting of bounded size per block, and no link is shuffled.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pinproof.llm import tables
-from pinproof.llm.tokenizing import as_binary, from_binary, in_steps
+from pinproof.llm.token_arrays import as_binary, from_binary, in_steps
 from pinproof.operators.arrays import run_starts
 from pinproof.storage.scratch import Stored, store
 

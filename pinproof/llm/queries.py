@@ -20,7 +20,7 @@ from pinproof.llm import (
     simhash,
     toxicity,
 )
-from pinproof.llm.tokenizing import Vocabulary
+from pinproof.llm.tokenizing import load_tokenizer
 from pinproof.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
 SHINGLE_WORDS = 3
@@ -139,7 +139,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's tokens align between two tokenizers, and how usual its links are."""
     docs = read_table(spark, data_dir, "documents")
-    aligned = alignment.align_tokens(docs, *map(Vocabulary.load, ALIGNED_TOKENIZERS))
+    first, second = (load_tokenizer(name, plain_specials=True) for name in ALIGNED_TOKENIZERS)
+    aligned = alignment.align_tokens(docs, first, second)
     digest = F.expr("IF(n_groups > 0, sha2(groups, 256), '')")
     index = pair_bitmaps.index_pairs(aligned.withColumn("groups_sha256", digest).drop("groups"))
     return index.document_scores().select(
@@ -149,8 +150,8 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the packed training sequences."""
-    docs, vocabulary = read_table(spark, data_dir, "documents"), Vocabulary.load(PACKING_TOKENIZER)
-    pieces = packing.token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    docs, encoder = read_table(spark, data_dir, "documents"), load_tokenizer(PACKING_TOKENIZER)
+    pieces = packing.token_pieces(docs, encoder, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(digested, SEQUENCE_TOKENS).pieces
 

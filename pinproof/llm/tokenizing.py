@@ -1,17 +1,15 @@
-"""Applying a published tokenizer inside tasks, to whole texts and at the speed of a lookup.
+"""Applying a published tokenizer inside tasks, to whole texts and much faster than one by one.
 
 Most words of a corpus repeat. So texts are cut where no token can span the cut, each distinct
-fragment goes through the tokenizer once, and its ids are copied to wherever it occurs. A tokenizer
-for which that could change the ids gets whole texts instead.
+fragment is encoded once, and its ids are copied to wherever it occurs. Each of these shortcuts is
+tried on loading, and a tokenizer whose ids it would change goes without it.
 """
 
 import os
 import unicodedata
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import chain, pairwise
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,86 +17,34 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
+from pinproof.llm.token_arrays import ID_TYPE, Tokens, after_space, as_binary, from_binary, joined
+from pinproof.llm.word_merging import WordMerger
 from pinproof.storage import files
 
-ID_TYPE = np.dtype("<u4")
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 130
-# Latin, Greek and Cyrillic letters lie below this code point, and take one or two bytes.
-_ALPHABETS_END = 0x530
-_PROBE = "Two  words,\n\nthree. It's 1984!? Éé; ωΣ: да. \tEnd \n x "
-
-
-class Tokens(NamedTuple):
-    """The ids of some texts, end to end. Those of text ``i`` lie between ``bounds[i : i + 2]``."""
-
-    ids: np.ndarray
-    bounds: np.ndarray
-
-    def only(self, texts: np.ndarray) -> "Tokens":
-        """The same tokens for the texts that a mask selects, and none for the others."""
-        counts = np.diff(self.bounds)
-        return Tokens(self.ids[np.repeat(texts, counts)], bounds_of(counts * texts))
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The file of a tokenizer. It travels with the tasks, so executors need no copy of it."""
-
-    definition: bytes
-    is_json: bool
-
-    @classmethod
-    def load(cls, name: str, folder: str | None = None) -> "Vocabulary":
-        """Read a ``tokenizers`` JSON file or a SentencePiece model, by default in TOKENIZER_DIR."""
-        path = f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
-        return cls(files.read_bytes(path), name.endswith(".json"))
-
-    def encoder(self) -> "Encoder":
-        return (_JsonEncoder if self.is_json else _PieceEncoder)(self.definition)
-
-
-def bounds_of(sizes: np.ndarray) -> np.ndarray:
-    """Where items of these sizes begin when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def as_binary(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
-    """The stretches of an array between consecutive ``bounds``, each as its bytes."""
-    offsets = bounds.astype(np.int64) * data.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
-
-def from_binary(values: pa.Array, dtype: np.dtype = np.uint8) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of ``as_binary``, for text or bytes without nulls."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
-    data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
-    return data, (offsets - offsets[0]) // data.itemsize
-
-
-def joined(parts: pa.Array, bounds: np.ndarray) -> pa.LargeBinaryArray:
-    """The parts between consecutive ``bounds``, concatenated."""
-    data, offsets = from_binary(parts)
-    return as_binary(data, offsets[bounds])
-
-
-def after_space(texts: pa.Array) -> pa.LargeBinaryArray:
-    """Each text behind one space; an empty one stays empty."""
-    data, bounds = from_binary(texts)
-    is_filled = np.diff(bounds) > 0
-    spaced = np.insert(data, bounds[:-1][is_filled], ord(" "))
-    return as_binary(spaced, bounds + bounds_of(is_filled))
-
-
-def in_steps(batch: pa.RecordBatch, sizes: pa.Array, step: int) -> Iterator[pa.RecordBatch]:
-    """All rows in order, in slices whose sizes add up to at most ``step`` and one row more."""
-    shares = bounds_of(sizes.to_numpy())[:-1] // step
-    starts = np.flatnonzero(np.diff(shares, prepend=-1))
-    for start, stop in pairwise([*starts, len(batch)]):
-        yield batch.slice(start, stop - start)
+_TEXTS_PER_CALL = 512
+# The Latin, Greek and Cyrillic letters, of one or two bytes, that stay letters when normalised.
+_LETTERS = "".join(
+    letter
+    for letter in map(chr, range(0x530))
+    if letter.lower().isalpha() and unicodedata.is_normalized("NFC", letter)
+)
+_PROBE = "Two  words,\n\nthree.\nIt's 1984!? Éé; ωΣ: да. \tEnd \n " + "".join(
+    f"{letter}a{letter} " for letter in _LETTERS
+)
+
+
+def load_tokenizer(name: str, folder: str | None = None, plain_specials: bool = False) -> "Encoder":
+    """Read a ``tokenizers`` JSON file or a SentencePiece model, by default in TOKENIZER_DIR.
+
+    With ``plain_specials``, the string of a special token inside a text is plain text, as it
+    always is for SentencePiece. The result travels with the tasks, so executors need no file.
+    """
+    definition = files.read_bytes(f"{folder or os.environ['TOKENIZER_DIR']}/{name}")
+    if name.endswith(".json"):
+        return _JsonEncoder(definition, plain_specials)
+    return _PieceEncoder(definition)
 
 
 class Encoder(ABC):
@@ -107,15 +53,16 @@ class Encoder(ABC):
     # Whether the tokenizer puts a space in front of each text by itself.
     adds_space = False
 
-    def __init__(self, spellings: Sequence[bytes]):
+    def __init__(self, spellings: Sequence[bytes], merger: WordMerger | None = None):
         self.spellings = pa.array(spellings, pa.large_binary())
         self._ends_in_letter = _letter_endings()
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
-        self.may_cut = (
-            len(self._cuts(*from_binary(self.spellings))) == len(spellings) + 1
-            and self._by_fragments(pa.array([_PROBE])).ids.tolist() == self._whole([_PROBE])[0]
-        )
+        self.merger = merger
+        if merger and not self._passes_probe():
+            self.merger = None
+        spans_no_cut = len(self._cuts(*from_binary(self.spellings))) == len(spellings) + 1
+        self.may_cut = spans_no_cut and self._passes_probe()
 
     def encode(self, texts: pa.Array) -> Tokens:
         """The tokens of texts that are not null. Memory grows with their total length."""
@@ -127,17 +74,17 @@ class Encoder(ABC):
         """The bytes that each text's tokens stand for."""
         return joined(self.spellings.take(tokens.ids), tokens.bounds)
 
-    def ignore_special_strings(self) -> None:
-        """Read the string of a special token inside a text as plain text."""
-
     @abstractmethod
-    def _whole(self, texts: list[str]) -> list[list[int]]:
+    def _whole(self, texts: list[str]) -> Iterable[list[int]]:
         """The library's ids for whole texts."""
 
-    def _inner(self, fragments: list[str]) -> list[list[int]]:
+    def _inner(self, fragments: list[str]) -> Iterable[list[int]]:
         """The library's ids for fragments from the inside of a text."""
         return self._whole(fragments)
 
+    def _passes_probe(self) -> bool:
+        return [self._by_fragments(pa.array([_PROBE])).ids.tolist()] == list(self._whole([_PROBE]))
+
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The bounds, and the places where a blank follows a word or punctuation a letter."""
         is_cut = np.zeros(len(data) + 1, dtype=bool)
@@ -153,8 +100,14 @@ class Encoder(ABC):
         data, bounds = from_binary(after_space(texts) if self.adds_space else texts)
         cuts = self._cuts(data, bounds)
         fragments = pc.dictionary_encode(as_binary(data, cuts))
-        distinct = fragments.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        ids, offsets = from_binary(self._look_up(distinct).take(fragments.indices), ID_TYPE)
+        distinct, places = fragments.dictionary.cast(pa.large_string()), fragments.indices
+        is_word = self.merger.accepts(distinct) if self.merger else np.zeros(len(distinct), bool)
+        encoded = self._look_up(distinct.filter(~is_word).to_numpy(zero_copy_only=False))
+        if is_word.any():
+            words = as_binary(*self.merger.encode(distinct.filter(is_word)))
+            order = np.where(is_word, len(encoded) + is_word.cumsum(), (~is_word).cumsum()) - 1
+            encoded = pa.concat_arrays([encoded, words]).take(order)
+        ids, offsets = from_binary(encoded.take(places), ID_TYPE)
         return Tokens(ids, offsets[np.searchsorted(cuts, bounds)])
 
     def _look_up(self, fragments: Sequence[str]) -> pa.LargeBinaryArray:
@@ -169,32 +122,28 @@ class Encoder(ABC):
 
 
 class _JsonEncoder(Encoder):
-    _TEXTS_PER_CALL = 1024
-
-    def __init__(self, definition: bytes):
-        self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, definition: bytes, plain_specials: bool):
+        self._tokenizer = tokenizer = tokenizers.Tokenizer.from_buffer(definition)
+        self._plain_specials = plain_specials
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         alphabet = _byte_alphabet()
-        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        # A task has one core, which the library's own threads would only fight over.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        to_bytes = {ord(symbol): byte for byte, symbol in enumerate(alphabet)}
+        entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        is_bpe = isinstance(tokenizer.model, tokenizers.models.BPE)
         super().__init__(
-            [(entry or "").translate(alphabet).encode("latin-1", "replace") for entry in entries]
+            [(entry or "").translate(to_bytes).encode("latin-1", "replace") for entry in entries],
+            WordMerger(tokenizer, _LETTERS, alphabet) if is_bpe else None,
         )
 
-    def ignore_special_strings(self) -> None:
-        self._tokenizer.encode_special_tokens = True
-        self._known.clear()
-
-    def _whole(self, texts: list[str]) -> list[list[int]]:
-        return [
-            encoding.ids
-            for start in range(0, len(texts), self._TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + self._TEXTS_PER_CALL], add_special_tokens=False
-            )
-        ]
+    def _whole(self, texts: list[str]) -> Iterator[list[int]]:
+        # A task has one core, which the library's own threads would only fight over.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # The library does not keep this setting when it travels to a task.
+        self._tokenizer.encode_special_tokens = self._plain_specials
+        for some in batched(texts, _TEXTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False):
+                yield encoding.ids
 
 
 class _PieceEncoder(Encoder):
@@ -210,18 +159,22 @@ class _PieceEncoder(Encoder):
             return bytes.fromhex(piece[3:5])
         return piece.replace("▁", " ").encode()
 
-    def _whole(self, texts: list[str]) -> list[list[int]]:
-        return self._model.encode(texts, num_threads=1)
+    def _whole(self, texts: list[str]) -> Iterator[list[int]]:
+        for some in batched(texts, _TEXTS_PER_CALL):
+            yield from self._model.encode(list(some), num_threads=1)
 
-    def _inner(self, fragments: list[str]) -> list[list[int]]:
+    def _inner(self, fragments: list[str]) -> Iterator[list[int]]:
         # A line break in front keeps the added space from joining the fragment.
         added = len(self._model.encode("\n"))
-        return [ids[added:] for ids in self._whole([f"\n{fragment}" for fragment in fragments])]
+        return (ids[added:] for ids in self._whole([f"\n{fragment}" for fragment in fragments]))
 
 
-def _flattened(ids: list[list[int]]) -> Tokens:
-    counts = np.fromiter(map(len, ids), np.int64)
-    return Tokens(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(counts))
+def _flattened(encoded: Iterable[list[int]]) -> Tokens:
+    ids, bounds = [], [0]
+    for more in encoded:
+        ids += more
+        bounds.append(len(ids))
+    return Tokens(np.array(ids, ID_TYPE), np.array(bounds))
 
 
 def _among(codes: Sequence[int]) -> np.ndarray:
@@ -229,16 +182,15 @@ def _among(codes: Sequence[int]) -> np.ndarray:
 
 
 def _letter_endings() -> np.ndarray:
-    """For any two bytes, whether they end in a letter that stays one when it is normalised."""
+    """For any two bytes, whether they end in one of the letters."""
     table = np.zeros((256, 256), dtype=bool)
-    for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
-        if unicodedata.normalize("NFC", letter).lower().isalpha():
-            *lead, last = letter.encode()
-            table[lead or slice(None), last] = True
+    for *lead, last in map(str.encode, _LETTERS):
+        table[lead or slice(None), last] = True
     return table
 
 
-def _byte_alphabet() -> dict[int, int]:
+def _byte_alphabet() -> str:
     """Byte-level vocabularies write the unprintable bytes, in order, as U+0100 and up."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    return dict(enumerate(sorted(set(range(256)) - printable), start=0x100))
+    stand_ins = iter(range(0x100, 0x200))
+    return "".join(chr(byte if byte in printable else next(stand_ins)) for byte in range(256))

@@ -17,7 +17,7 @@ import sentencepiece
 from pinproof.llm import pair_bitmaps, queries, tables
 from pinproof.llm.alignment import align_tokens
 from pinproof.llm.pair_bitmaps import index_pairs, pair_codes
-from pinproof.llm.tokenizing import Vocabulary
+from pinproof.llm.tokenizing import load_tokenizer
 from tests.llm.corpus import CLASHING, Writer, bag, documents, table, with_odd_rows
 from tests.llm.test_tokenizing import AWKWARD, BYTES, PIECES, library_encoder
 
@@ -29,7 +29,8 @@ def spellings() -> tuple[dict, list]:
         first = {int(rank): base64.b64decode(token) for token, rank in map(str.split, ranks)}
     model = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/{PIECES}")
     pieces = (model.id_to_piece(n).replace("▁", " ") for n in range(model.get_piece_size()))
-    return first, [bytes.fromhex(p[3:5]) if re.fullmatch("<0x..>", p) else p.encode() for p in pieces]
+    second = [bytes.fromhex(p[3:5]) if re.fullmatch("<0x..>", p) else p.encode() for p in pieces]
+    return first, second
 
 
 def plain_groups(text: str | None) -> list[tuple[list, list]]:
@@ -79,7 +80,8 @@ def test_groups_and_scores_equal_brute_force(spark):
     writer, draw = Writer(), random.Random(1)
     texts = [writer.text(n) for n in (40, 1, 300, 250_000)] + ["lower ▁ block", "<|endoftext|>"]
     rows = with_odd_rows(texts + ["".join(draw.choices(AWKWARD, k=12)) for _ in range(150)])
-    aligned = align_tokens(documents(spark, rows), Vocabulary.load(BYTES), Vocabulary.load(PIECES))
+    encoders = (load_tokenizer(name, plain_specials=True) for name in (BYTES, PIECES))
+    aligned = align_tokens(documents(spark, rows), *encoders)
     expected = plain_alignment(rows)
     assert expected[4] == (4, 0, 0, 0, "", 0, 0, 0) and expected[5][1] > 1
     assert bag(index_pairs(aligned).document_scores()) == Counter(expected)

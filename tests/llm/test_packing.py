@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from pinproof.llm import queries
 from pinproof.llm.packing import best_fit, fewest_sequences, pack, token_pieces
-from pinproof.llm.tokenizing import Vocabulary
+from pinproof.llm.tokenizing import load_tokenizer
 from tests.llm.corpus import CLASHING, Writer, bag, documents, table, with_odd_rows
 from tests.llm.test_tokenizing import WORDS, library_encoder
 
@@ -67,16 +67,19 @@ def test_no_packing_beats_the_bound_and_best_fit_takes_the_tightest_room(data, c
         loads[opener] = offset + length
 
 
-@pytest.mark.parametrize("lengths, needed", [([34] * 10, 5), ([60] * 3 + [45] * 4, 5), ([51] * 7, 7)])
+@pytest.mark.parametrize(
+    "lengths, needed", [([34] * 10, 5), ([60] * 3 + [45] * 4, 5), ([51] * 7, 7)]
+)
 def test_the_bound_sees_more_than_the_total_length(lengths, needed):
     assert fewest_sequences(*np.unique_counts(lengths), 100) == needed
 
 
 def test_sequences_give_back_every_token(spark):
     writer = Writer()
-    texts = [writer.text(n) for n in (*range(1, 60), 30_000)] + ["a " * 63, "a " * 64, "<|endoftext|>"]
+    texts = [writer.text(n) for n in (*range(1, 60), 30_000)]
+    texts += ["a " * 63, "a " * 64, "<|endoftext|>"]
     rows = with_odd_rows(texts)
-    packing = pack(token_pieces(documents(spark, rows), Vocabulary.load(WORDS), 64, 1), 64, 200)
+    packing = pack(token_pieces(documents(spark, rows), load_tokenizer(WORDS), 64, 1), 64, 200)
     pieces, expected = packing.pieces.collect(), plain_pieces(rows, 64)
     assert Counter(row[:5] for row in pieces) == Counter(expected)
     assert packing.lower_bound() <= sequences_in(pieces, 64) == packing.counts[-1]
@@ -111,5 +114,6 @@ def test_the_report_is_whole_and_nearly_optimal(spark, data_dir):
     docs = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
     expected = plain_pieces(zip(docs["doc_id"], docs["text"]), 4096)
     found = queries.best_fit_packing(spark, data_dir).collect()
-    assert Counter(row[:5] for row in found) == Counter((*p[:4], zlib.crc32(p[4])) for p in expected)
+    digested = ((*piece, zlib.crc32(ids)) for *piece, ids in expected)
+    assert Counter(row[:5] for row in found) == Counter(digested)
     assert sequences_in(found, 4096) <= 1.01 * sum(row.length for row in found) / 4096

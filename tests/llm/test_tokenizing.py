@@ -3,8 +3,10 @@
 import json
 import os
 from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 import tokenizers
@@ -12,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pinproof.llm import tokenizing
-from pinproof.llm.tokenizing import Vocabulary
+from pinproof.llm.tokenizing import load_tokenizer
 
 BYTES, PIECES, WORDS = "byte_bpe_50k.json", "piece_bpe_32k.model", "word_bpe_49k.json"
 AWKWARD = [
@@ -39,8 +41,8 @@ def ids_of(encoder: tokenizing.Encoder, texts: list[str]) -> list[list[int]]:
 
 @pytest.mark.parametrize("name", [BYTES, PIECES, WORDS])
 def test_fragments_give_the_ids_of_whole_texts(name):
-    encoder = Vocabulary.load(name).encoder()
-    assert encoder.may_cut
+    encoder = load_tokenizer(name)
+    assert encoder.may_cut and (name == PIECES or encoder.merger)
 
     @settings(max_examples=400, deadline=None)
     @given(st.lists(TEXTS, max_size=6))
@@ -50,16 +52,24 @@ def test_fragments_give_the_ids_of_whole_texts(name):
     check()
 
 
-def test_a_tokenizer_that_cuts_would_change_gets_whole_texts():
-    definition = json.loads(Vocabulary.load(BYTES).definition)
+@pytest.mark.parametrize("name", [BYTES, PIECES, WORDS])
+def test_the_sample_documents_get_the_ids_of_the_library(tiny_dir, name):
+    texts = pq.read_table(f"{tiny_dir}/documents.parquet")["text"].to_pylist()
+    texts += [" ".join(letter * n for letter in "aéЯ" for n in range(60))]
+    assert ids_of(load_tokenizer(name), texts) == list(map(library_encoder(name), texts))
+
+
+def test_a_tokenizer_that_cuts_would_change_gets_whole_texts(tmp_path):
+    definition = json.loads(Path(os.environ["TOKENIZER_DIR"], BYTES).read_bytes())
     definition["pre_tokenizer"]["add_prefix_space"] = True
-    encoder = Vocabulary(json.dumps(definition).encode(), is_json=True).encoder()
+    (tmp_path / "spaced.json").write_text(json.dumps(definition))
+    encoder = load_tokenizer("spaced.json", str(tmp_path))
     assert not encoder.may_cut
     assert ids_of(encoder, ["One, two.", ""]) == [library_encoder(BYTES)(" One, two."), []]
 
 
 def test_forgetting_fragments_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 0)
-    encoder = Vocabulary.load(WORDS).encoder()
+    encoder = load_tokenizer(PIECES)
     for text in ("red green", "green blue red"):
-        assert ids_of(encoder, [text]) == [library_encoder(WORDS)(text)]
+        assert ids_of(encoder, [text]) == [library_encoder(PIECES)(text)]
