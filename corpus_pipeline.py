@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before it kept. All but the last return the columns of
 ``documents`` and leave out any others. Null and empty texts pass the filters, count as copies of
 each other and add nothing to the mix. Repeated rows become one in the second stage. Ids, languages
-and sources may be null, and a table without rows gives one without rows.
+and sources may be null, and a table without rows gives one without rows. Every stage reads
+even a very long text whole.
 
 ``python corpus_pipeline.py tables/ out/`` keeps every stage's result, and resumes after a stop.
 """
@@ -87,7 +88,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except OtherRun as error:
         raise SystemExit(f"{error}; choose a new folder") from error
     for name, result in results.items():
-        print(f"{name:<26} {result.rows:>12,} rows  {options.output}/{name}.parquet")
+        print(f"{name:<26} {result.rows:>12,} rows  {options.output}/{name}")
 
 
 def _with_length(docs: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def offered_choices(points: DataFrame, **selection: str | None) -> DataFrame:
     """The page's four lists for one selection: each ``facet`` with its sorted ``choice``."""
     above = {facet: AREA_NAMES[:level] for level, facet in enumerate(AREA_NAMES)}
     offers = (
-        F.when(_is_selected({name: selection.get(name) for name in above.get(facet, ())}), F.col(facet))
+        F.when(_is_selected({n: selection.get(n) for n in above.get(facet, ())}), F.col(facet))
         for facet in FACETS
     )
     listed = points.select(*offers).toDF(*FACETS).unpivot([], list(FACETS), "facet", "choice")

@@ -182,7 +182,7 @@ def _add_live_jobs(watch: argparse.ArgumentParser) -> None:
             live.add_argument(f"--{needed}", required=True, help=_INPUT_HELP[needed])
         live.add_argument("--every", help="such as '1 minute'; by default stop once caught up")
         if job is DownloadIngest:
-            live.add_argument("--audit-every", default="10 minutes", help="for hidden or grown files")
+            live.add_argument("--audit-every", default="10 minutes", help="for hidden, grown files")
         else:
             live.add_argument("--files-per-batch", type=int, help="by default all that have landed")
             live.add_argument("--partitions", type=int, help="of the state; set only once")
@@ -221,9 +221,9 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--open", action="store_true", help="one VARIANT value per record")
     merge.set_defaults(run=_merge_listings)
 
-    versions = commands.add_parser("versions", help="list the Parquet folders of a table's versions")
+    versions = commands.add_parser("versions", help="list the Parquet folders of each version")
     versions.add_argument("table", help="folder of the table")
-    versions.add_argument("--restore", type=int, metavar="N", help="make version N the latest again")
+    versions.add_argument("--restore", type=int, metavar="N", help="go back to version N")
     versions.set_defaults(run=_versions)
 
     split = commands.add_parser("split-register", help="write one workbook per regency")

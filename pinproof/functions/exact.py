@@ -32,7 +32,8 @@ def sign_of_products_sql(first: Sequence[str], second: Sequence[str]) -> str:
                                  (a, b) -> array({error}, a.all * b.all)))"""
     # The expansion has its largest part first. A term runs through it from the smallest part up.
     lost = "(done[0] - (total - (total - done[0]))) + (next - (total - done[0]))"
-    added = let_sql("total", "done[0] + next", f"array(total, {lost}) || slice(done, 2, size(done))")
+    carried = f"array(total, {lost}) || slice(done, 2, size(done))"
+    added = let_sql("total", "done[0] + next", carried)
     grown = f"aggregate(reverse(expansion), array(term), (done, next) -> {added})"
     nonzero = f"aggregate({terms}, array(0D), (expansion, term) -> filter({grown}, v -> v != 0D))"
     return f"sign(coalesce(get({nonzero}, 0), 0D))"

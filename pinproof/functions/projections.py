@@ -112,14 +112,17 @@ def to_degrees_sql(x: str, y: str, epsg: str) -> str:
             {zones.easting}D AS easting, {zones.northing}D AS northing)"""
         for zones in _GRIDS
     )
-    unit = f"struct(({y} - grid.northing) / grid.radius AS xi, ({x} - grid.easting) / grid.radius AS eta)"
+    unit = f"""struct(({y} - grid.northing) / grid.radius AS xi,
+                      ({x} - grid.easting) / grid.radius AS eta)"""
     waves = (f"{factor}D * sin({2 * n}D * chi)" for n, factor in _terms(_CONFORMAL_TO_GEODETIC))
-    latitude = let_sql("chi", "asin(sin(s.xi) / cosh(s.eta))", f"degrees(chi + {' + '.join(waves)})")
+    geodetic = f"degrees(chi + {' + '.join(waves)})"
+    latitude = let_sql("chi", "asin(sin(s.xi) / cosh(s.eta))", geodetic)
     longitude = "grid.meridian + degrees(atan2(sinh(s.eta), cos(s.xi)))"
     on_sphere = krueger_series_sql(unit, _GRID_TO_SPHERE)
     transverse = let_sql("s", on_sphere, f"struct({longitude} AS x, {latitude} AS y)")
     web = f"struct(degrees({x} / {_AXIS}D) AS x, degrees(atan(sinh({y} / {_AXIS}D))) AS y)"
-    return f"IF({epsg} = {_WEB_MERCATOR}, {web}, {let_sql('grid', f'CASE {grids} END', transverse)})"
+    in_grid = let_sql("grid", f"CASE {grids} END", transverse)
+    return f"IF({epsg} = {_WEB_MERCATOR}, {web}, {in_grid})"
 
 
 def krueger_series_sql(point: str, series: Sequence[Sequence[float]]) -> str:

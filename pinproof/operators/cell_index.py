@@ -40,7 +40,8 @@ class CellIndex(NamedTuple):
     def description(self) -> dict:
         """What ``read`` needs besides the path, as plain JSON values."""
         sizes = sorted(self.tile_bytes.items())
-        return {"schema": self.cells.schema.toDDL(), "tile_cells": self.tile_cells, "tile_bytes": sizes}
+        schema = self.cells.schema.toDDL()
+        return {"schema": schema, "tile_cells": self.tile_cells, "tile_bytes": sizes}
 
     def near(self, occupied: DataFrame) -> tuple[DataFrame, int]:
         """The cells in the tiles of some ``cell_x`` and ``cell_y``, and their size in memory."""

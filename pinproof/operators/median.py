@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinproof.operators.relational import join_lookup
-from pinproof.storage.scratch import store
+from pinproof.storage.scratch import release, store
 
 _TOLERANCE = 5e-8
 _MAX_CUTS = 600
@@ -61,6 +61,7 @@ def _search_together(sites: DataFrame, searches: DataFrame, key: str) -> DataFra
             narrowed = [row | _narrowed(row) if row["cuts"] else row for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(narrowed, batch.drop_columns("cuts").schema)
 
+    passes = []
     for _ in range(_MAX_CUTS):
         probes = searches.selectExpr(key, "points", "explode(probes) AS probe")
         if probes.isEmpty():
@@ -79,6 +80,8 @@ def _search_together(sites: DataFrame, searches: DataFrame, key: str) -> DataFra
             .agg(F.expr("sort_array(collect_list(array(mean, x, y, slope_x, slope_y))) AS cuts"))
         )
         searches = store(join_lookup(searches, cuts, [key]).mapInArrow(narrow, schema)).table
+        release(*passes)
+        passes = [searches]
     raise ArithmeticError(f"a median is still unproven after {_MAX_CUTS} passes")
 
 

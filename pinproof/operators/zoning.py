@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pinproof.operators.ordering import with_sequence
 from pinproof.operators.relational import join_lookup
-from pinproof.storage.scratch import store
+from pinproof.storage.scratch import release, store
 
 _BLOCK_ZONES = 256
 # A clustering is settled once at most this share of its points has a nearer centre.
@@ -167,7 +167,7 @@ def _rivals(centres: DataFrame) -> DataFrame:
 def _settled(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The points, moved to nearer centres until few are left to move, and those centres."""
     gain = "hypot(lon - centre_lon, lat - centre_lat) - hypot(lon - rival_lon, lat - rival_lat)"
-    points = store(points).table
+    points = earlier = store(points).table
     while True:
         centres = store(_centres(points)).table
         compared = store(
@@ -177,5 +177,8 @@ def _settled(points: DataFrame) -> tuple[DataFrame, DataFrame]:
         ).table
         restless = compared.groupBy("area").agg(F.expr("count(nearer) / count(*) AS share"))
         if restless.filter(f"share > {_RESTLESS_SHARE}").isEmpty():
+            release(compared)
             return points, centres
+        release(earlier, centres)
+        earlier = compared
         points = compared.withColumn("zone", F.expr("coalesce(nearer, zone)")).drop("nearer")

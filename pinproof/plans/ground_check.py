@@ -180,7 +180,8 @@ class PublishedRun:
         if not (number := len(records)):
             raise NothingPublished(f"no run has been published in {output_folder}")
         stages = records[number - 1]["stages"]
-        return cls(spark, number, *(stages[name]["path"] for name in ("extract", "flag", "geojson")))
+        paths = (stages[name]["path"] for name in ("extract", "flag", "geojson"))
+        return cls(spark, number, *paths)
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -196,7 +197,7 @@ class PublishedRun:
         return store(read_register(self.spark, self.clean_path)).table
 
     def boundaries(self) -> BoundaryMap:
-        """The stored map, numbered and ready for joins. The first call indexes it for all others."""
+        """The stored map, numbered and ready for joins. The first call indexes it for good."""
         folder, features = _beside(self.flagged_path, _MAP_INDEX), self.features
         if BoundaryMap.is_saved(self.spark, folder):
             return BoundaryMap.open(self.spark, folder)

@@ -77,7 +77,7 @@ def dashboard_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         answers.append(page.overview(data.selections()))
         rechecked.publish()
         answers.append(page.overview(data.selections()))
-        moments = (rows.selectExpr(f"{n} AS moment", "*") for n, rows in enumerate(answers, start=1))
+        moments = (rows.selectExpr(f"{n} AS moment", "*") for n, rows in enumerate(answers, 1))
         return scratch.store(reduce(DataFrame.union, moments)).table
 
 

@@ -68,7 +68,8 @@ def _collection_sql() -> str:
     def refusal(*reason: str) -> str:
         return f"raise_error(concat(file_name, {', '.join(reason)}))"
 
-    fields = "type: STRING, crs: STRING, features: ARRAY<STRUCT<properties: STRING, geometry: STRING>>"
+    feature = "STRUCT<properties: STRING, geometry: STRING>"
+    fields = f"type: STRING, crs: STRING, features: ARRAY<{feature}>"
     unsupported = refusal("' declares the unsupported coordinate system '", "system")
     code = f"IF(system IS NULL, NULL, coalesce({epsg_code_sql('system')}, {unsupported}))"
     features = f"""

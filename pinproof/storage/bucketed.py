@@ -19,12 +19,12 @@ BUCKET_BYTES = 512 << 20
 
 
 class Bucketed(NamedTuple):
-    """A version of a bucketed table. It has fewer than two ``hot_keys`` per bucket."""
+    """A version of a bucketed table. It has fewer than two ``hot_keys`` per bucket, or none."""
 
     key: str
     in_buckets: DataFrame
     hot: DataFrame
-    hot_keys: DataFrame
+    hot_keys: DataFrame | None
 
     @property
     def rows(self) -> DataFrame:
@@ -35,17 +35,18 @@ class Bucketed(NamedTuple):
 
         A null key matches nothing. ``lookup`` is read twice; store it first if it is costly.
         """
-        few = F.broadcast(lookup.join(F.broadcast(self.hot_keys), self.key, "semi"))
-        columns = [*self.hot.columns, *lookup.drop(self.key).columns]
         # Hashing the lookup's share of a bucket spares the wide rows a sort as well.
         joined = self.in_buckets.join(lookup.hint("shuffle_hash"), self.key, "left")
-        return joined.union(self.hot.join(few, self.key, "left")).select(*columns)
+        if self.hot_keys is not None:
+            few = F.broadcast(lookup.join(F.broadcast(self.hot_keys), self.key, "semi"))
+            joined = joined.union(self.hot.join(few, self.key, "left"))
+        return joined.select(*self.hot.columns, *lookup.drop(self.key).columns)
 
 
 class BucketedTable(VersionedTable):
     """A table in buckets by ``key``. A filter on one key reads one bucket.
 
-    Unless ``buckets`` is given, each version gets one per ``BUCKET_BYTES``, and one per core at least.
+    Without ``buckets``, each version gets one per ``BUCKET_BYTES``, and one per core at least.
     """
 
     def __init__(
@@ -64,11 +65,11 @@ class BucketedTable(VersionedTable):
         key, count, folder = self._key, rows.count(), self._new_folder()
         cores = self.spark.sparkContext.defaultParallelism
         buckets = self._buckets or max(math.ceil(plain_bytes(rows) / BUCKET_BYTES), cores)
-        layout = {"key": key, "buckets": buckets, "hot_keys": f"{folder}/hot-keys"}
+        frequent = rows.groupBy(key).count().filter(F.col("count") > max(count / buckets / 2, 1))
+        hot_keys = store(frequent.select(key), f"{self.folder}/{folder}/hot-keys")
+        layout = {"key": key, "buckets": buckets, "has_hot_keys": hot_keys.rows > 0}
         version = Version(columns_ddl(rows.schema), [f"{folder}/buckets", f"{folder}/hot"], layout)
 
-        frequent = rows.groupBy(key).count().filter(F.col("count") > max(count / buckets / 2, 1))
-        hot_keys = store(frequent.select(key), f"{self.folder}/{layout['hot_keys']}")
         hot, others = rows.filter("false"), rows
         if hot_keys.rows:
             few = F.broadcast(hot_keys.table)
@@ -85,13 +86,16 @@ class BucketedTable(VersionedTable):
         """A version, by default the latest, read through the catalog, which knows its buckets."""
         chosen = self._version(version)
         in_buckets, hot = map(self.spark.table, self._tables(chosen))
-        key, hot_keys = chosen.layout["key"], f"{self.folder}/{chosen.layout['hot_keys']}"
-        return Bucketed(key, in_buckets, hot, self._scan([hot_keys], hot.select(key).schema.toDDL()))
+        hot_keys = None
+        if chosen.layout["has_hot_keys"]:
+            hot_keys = self.spark.read.parquet(f"{self._locations(chosen)[1]}-keys")
+        return Bucketed(chosen.layout["key"], in_buckets, hot, hot_keys)
 
     def _tables(self, version: Version) -> tuple[str, str]:
         clauses = "CLUSTERED BY ({key}) INTO {buckets} BUCKETS".format(**version.layout)
         in_buckets, hot = self._locations(version)
-        return self._declare(in_buckets, version.schema, clauses), self._declare(hot, version.schema)
+        schema = version.schema
+        return self._declare(in_buckets, schema, clauses), self._declare(hot, schema)
 
     def _select_sql(self, version: Version) -> str:
         return " UNION ALL ".join(f"SELECT * FROM {table}" for table in self._tables(version))

@@ -26,7 +26,9 @@ _PART = "_part"
 class PartitionedTable(VersionedTable):
     """A table with a folder for each value of ``partition``, a short text that is never blank."""
 
-    def __init__(self, spark: SparkSession, folder: str, partition: Column, name: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, partition: Column, name: str | None = None
+    ):
         self._partition = partition
         super().__init__(spark, folder, name)
 

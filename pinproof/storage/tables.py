@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pinproof.functions.sql import text_sql
+from pinproof.functions.sql import quoted, text_sql
 from pinproof.storage import files
 from pinproof.storage.clustering import Clustering
 from pinproof.storage.scratch import Stored, store
@@ -82,7 +82,7 @@ class VersionedTable:
         latest = self.versions()
         number = latest if number is None else number
         if not 1 <= number <= latest:
-            raise FileNotFoundError(f"{self.folder} holds no complete version {number or ''}".strip())
+            raise FileNotFoundError(f"{self.folder} holds no complete version {number or 1}")
         return Version(**self._markers[number - 1])
 
     def _new_folder(self) -> str:
@@ -141,6 +141,6 @@ def columns_ddl(schema: StructType) -> str:
 
 def plain_bytes(rows: DataFrame) -> int:
     """About the size of flat rows before compression."""
-    texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
+    texts = [quoted(name) for name, data_type in rows.dtypes if data_type in ("string", "binary")]
     sizes = [str(8 * len(rows.columns)), *(f"nvl(octet_length({name}), 0L)" for name in texts)]
     return rows.selectExpr(f"nvl(sum({' + '.join(sizes)}), 0)").first()[0]

@@ -44,7 +44,7 @@ class StreamJob(ABC):
     """A job that keeps its checkpoint and its ``tables`` in ``folder``, and resumes from there.
 
     ``partitions`` is the number of parts of the state that Spark keeps for it. The first start
-    fixes it for good, so choose it for the size that the state will reach; by default, one per core.
+    fixes it for good, so choose it for the size that it will reach; by default, one per core.
     """
 
     output_mode = "append"

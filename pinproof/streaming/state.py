@@ -47,7 +47,9 @@ def changed_sessions(checks: DataFrame, gap_seconds: int) -> DataFrame:
     always share a session. So an officer's input and state grow with time, and not with checks.
     """
 
-    def extend(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def extend(
+        key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         sessions = earlier = list(batched(state.get[0], len(_SESSION))) if state.exists else []
         for chunk in chunks:
             spans = (tuple(row[1:]) for row in chunk.to_numpy().tolist())

@@ -14,7 +14,8 @@ def executed_nodes(rows: DataFrame, name: str) -> list:
 
 def scan_metric(rows: DataFrame, metric: str) -> int:
     """The sum of a metric, such as numOutputRows or numFiles, over a query's Parquet scans."""
-    return sum(node.metrics().apply(metric).value() for node in executed_nodes(rows, "Scan parquet"))
+    scans = executed_nodes(rows, "Scan parquet")
+    return sum(scan.metrics().apply(metric).value() for scan in scans)
 
 
 def shuffled_rows(rows: DataFrame, column: str) -> int:

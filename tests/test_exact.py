@@ -25,13 +25,15 @@ def test_sides_agree_with_fractions(spark):
     draw, cases = random.Random(0), []
     for _ in range(6000):
         centre, reach = draw.choice([(105, 0.01), (0, 1), (0, 1e-100), (0, 1e140), (1, 1e9)])
-        edge = [centre + reach * draw.choice([draw.uniform(-1, 1), draw.randrange(9) / 8]) for _ in "xyxy"]
+        steps = (draw.choice([draw.uniform(-1, 1), draw.randrange(9) / 8]) for _ in range(4))
+        edge = [centre + reach * step for step in steps]
         cases.append((*edge, *beside(draw, *edge)))
     exact = [side(*map(Fraction, case)) for case in cases]
     assert exact.count(0) > 50 and sum(side(*c) != sign for c, sign in zip(cases, exact)) > 500
 
     rows = frame(spark, ", ".join(f"{name} DOUBLE" for name in "x1 y1 x2 y2 x y".split()), cases)
-    found = rows.selectExpr("struct(x1, y1, x2, y2) AS e", "x", "y").selectExpr(side_sql("e", "x", "y"))
+    edges = rows.selectExpr("struct(x1, y1, x2, y2) AS e", "x", "y")
+    found = edges.selectExpr(side_sql("e", "x", "y"))
     assert [sign for (sign,) in found.collect()] == exact
 
 
@@ -43,5 +45,6 @@ def test_a_point_near_a_shared_border_is_in_exactly_the_feature_on_its_side(spar
     owners = [{-1: 0, 1: 1}.get(side(*map(Fraction, (*border, *point)))) for point in points]
     assert sum(side(*border, *point) == 0 for point in points) > owners.count(None) + 100
     located = neighbours.locate(frame(spark, "lon DOUBLE, lat DOUBLE", points), "feature_no")
-    assert {(row.lon, row.lat): row.feature_no for row in located.collect()} == dict(zip(points, owners))
+    found = {(row.lon, row.lat): row.feature_no for row in located.collect()}
+    assert found == dict(zip(points, owners))
     assert_same_rows(located.selectExpr("count(*)"), [(len(points),)])

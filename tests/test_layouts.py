@@ -70,7 +70,9 @@ def flagged_tables(spark, tmp_path_factory):
     rows = rows.selectExpr(
         "n",
         f"IF(n % 10 = 0, '{OUTSIDE}', '{CONFORMING}') AS {FLAG}",
-        *(f"string(pmod(hash(n, {size}), {size})) AS {name}" for name, size in (("nmkab", 24), ("nmkec", 9), ("nmdesa", 7))),
+        "string(pmod(hash(n, 24), 24)) AS nmkab",
+        "string(pmod(hash(n, 9), 9)) AS nmkec",
+        "string(pmod(hash(n, 7), 7)) AS nmdesa",
         "sha2(string(pmod(hash(n), 50000)), 512) AS gc_username",
     )
     small = Clustering(dashboard.BY_FLAG_AND_AREA.order, ("gc_username",), row_group_bytes=200_000)
@@ -82,7 +84,11 @@ def flagged_tables(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "choices, share",
-    [([{}], 0.12), ([{"nmkab": "7"}], 0.02), ([{"nmkab": "7", "nmkec": "3"}, {"nmkab": "21"}], 0.04)],
+    [
+        ([{}], 0.12),
+        ([{"nmkab": "7"}], 0.02),
+        ([{"nmkab": "7", "nmkec": "3"}, {"nmkab": "21"}], 0.04),
+    ],
 )
 def test_selections_of_anomalies_skip_row_groups(spark, flagged_tables, choices, share):
     selections = frame(spark, "dashboard_selections", choices)
@@ -93,7 +99,8 @@ def test_selections_of_anomalies_skip_row_groups(spark, flagged_tables, choices,
         for rows in flagged_tables
     )
     assert 0 < scan_metric(clustered, "numOutputRows") < share * scan_metric(plain, "numOutputRows")
-    assert_same_rows(clustered, dashboard.match_selections(only_anomalies(flagged_tables[0]), selections))
+    unfiltered = only_anomalies(flagged_tables[0])
+    assert_same_rows(clustered, dashboard.match_selections(unfiltered, selections))
 
 
 def test_bloom_filters_rule_out_row_groups_for_an_officer(flagged_tables):

@@ -112,7 +112,7 @@ def test_listings_and_register_in_one_table(spark, data_dir):
 
 def test_a_hundred_thousand_keys_load_without_being_collected(spark, tmp_path, monkeypatch):
     contents = {
-        f"{part}.json": json.dumps([{"idsbr": n, f"answer {n}": n} for n in range(part, 100_000, 4)])
+        f"{part}.json": json.dumps([{"idsbr": n, f"answer {n}": n} for n in range(part, 10**5, 4)])
         for part in range(4)
     }
     folder, collect = write_files(tmp_path / "in", contents), type(spark.range(0)).collect
@@ -131,7 +131,8 @@ def test_a_hundred_thousand_keys_load_without_being_collected(spark, tmp_path, m
 
 
 def test_open_records_keep_odd_keys_and_the_type_of_each_value(spark, tmp_path):
-    content = r"""[{"a": "04", "A": 4, "": {"b": [1.5]}, "x.\"y'": true, "a": "[1]"}, {"A": null}]"""
+    content = r"""[{"a": "04", "A": 4, "": {"b": [1.5]}, "x.\"y'": true, "a": "[1]"},
+                   {"A": null}]"""
     folder = write_files(tmp_path / "in", {"a.json": content, "b.json": "[]"})
     records = store_open_listings(folder, VersionedTable(spark, tmp_path / "table")).table
     assert_same_rows(

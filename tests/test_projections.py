@@ -75,7 +75,7 @@ def test_positions_come_back_to_a_hundredth_of_a_millimetre(spark):
     rows += [(32631, 0.0, 0.0, 166021.443081, 0.0), (32631, 3.0, 45.0, 5e5, 4982950.400227)]
     positions = frame(spark, "epsg BIGINT, lon DOUBLE, lat DOUBLE, x DOUBLE, y DOUBLE", rows)
     back = positions.selectExpr("lon", "lat", f"{to_degrees_sql('x', 'y', 'epsg')} AS p")
-    assert back.selectExpr("count_if(abs(p.x - lon) + abs(p.y - lat) < 1e-10)").first()[0] == len(rows)
+    assert back.filter("abs(p.x - lon) + abs(p.y - lat) < 1e-10").count() == len(rows)
 
 
 def test_the_usual_spellings_of_a_system_are_understood(spark):
@@ -93,11 +93,14 @@ def test_the_usual_spellings_of_a_system_are_understood(spark):
     }
     members = [(named(name), code) for name, code in codes.items()]
     members += [({"type": "EPSG", "properties": {"code": 3857}}, 3857), ({"type": "link"}, None)]
-    rows = frame(spark, "crs STRING, epsg BIGINT", [(json.dumps(crs), code) for crs, code in members])
+    written = [(json.dumps(crs), code) for crs, code in members]
+    rows = frame(spark, "crs STRING, epsg BIGINT", written)
     assert_same_rows(rows.selectExpr("crs", epsg_code_sql(system_name_sql("crs"))), rows)
 
 
-def test_a_map_in_several_systems_gives_the_flags_of_its_twin(spark, data_dir, tmp_path, monkeypatch):
+def test_a_map_in_several_systems_gives_the_flags_of_its_twin(
+    spark, data_dir, tmp_path, monkeypatch
+):
     monkeypatch.setattr(folders, "PIECE_BYTES", 30_000)
     features, data = read_rows(data_dir, "boundary_features"), Dataset(spark, data_dir)
     shares = [collection(features[n::5]) for n in range(5)]
@@ -124,7 +127,8 @@ def test_any_geometry_is_converted_and_keeps_its_heights(spark, tmp_path):
         ({"type": "Polygon", "coordinates": []}, []),
     ]
     document = json.loads(collection({"geometry": json.dumps(given)} for given, _ in geometries))
-    folder = write_files(tmp_path, {"a": json.dumps(document | {"crs": named("EPSG:32748")}, indent=1)})
+    text = json.dumps(document | {"crs": named("EPSG:32748")}, indent=1)
+    folder = write_files(tmp_path, {"a": text})
     features = read_features(spark, folder, ["name"], as_written=True).sort("feature_pos").collect()
     for row, (given, coordinates) in zip(features, geometries, strict=True):
         assert json.loads(row.geometry) == {"type": given["type"], "coordinates": coordinates}

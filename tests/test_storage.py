@@ -72,7 +72,8 @@ def test_a_reader_of_the_view_always_sees_one_whole_version(spark, tmp_path):
     with ThreadPoolExecutor(1) as writer:
         writing = writer.submit(lambda: [table.replace(version(n)) for n in range(1, 6)])
         while not writing.done():
-            seen.add(tuple(spark.sql("SELECT count(*), max(edition) - min(edition) FROM busy_view").first()))
+            summary = spark.sql("SELECT count(*), max(edition) - min(edition) FROM busy_view")
+            seen.add(tuple(summary.first()))
     assert len(writing.result()) == 5 and seen == {(500, 0)}
 
 
@@ -84,7 +85,8 @@ def test_a_new_version_may_have_other_columns(spark, tmp_path):
 
 
 def test_the_earlier_delivery_of_a_regency_is_kept(spark, tmp_path):
-    rows, regencies = spark.range(4).selectExpr("id", "string(id % 2) AS kdkab"), RegencyStore(spark, tmp_path)
+    rows = spark.range(4).selectExpr("id", "string(id % 2) AS kdkab")
+    regencies = RegencyStore(spark, tmp_path)
     regencies.replace(rows.filter("id < 3"))
     regencies.replace_partitions(rows.filter("id = 3"))
     assert (ids(regencies.read()), ids(regencies.read(1))) == ([0, 2, 3], [0, 1, 2])

@@ -123,7 +123,8 @@ def test_a_running_ingest_audits_by_itself(spark, tmp_path):
     write_files(tmp_path / "inbox", {".hidden.json": "[{}]", "plain.json": "[{}, {}]"})
     wait_for(lambda: job.result().count() >= 3, running)
     job.watch().awaitTermination()
-    assert_same_rows(job.result().groupBy("file_name").count(), [(".hidden.json", 1), ("plain.json", 2)])
+    per_file = job.result().groupBy("file_name").count()
+    assert_same_rows(per_file, [(".hidden.json", 1), ("plain.json", 2)])
 
 
 def deliver(inbox, check_id, minute, **values):
