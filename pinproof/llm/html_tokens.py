@@ -7,25 +7,10 @@ supplied, so that pages of one template give streams that can be aligned.
 import html
 import re
 from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 
 TEXT = "#text"
-# An element with more levels than this both above and below it may be dissolved into its parent.
-MAX_DEPTH = 60
-
-# Tags, and words in class names, ids and roles, that mark the furniture around an article.
-FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "form", "menu", "nav", "select"}
-FURNITURE_NAMES = re.compile(
-    r" (?!has-|no-|with-)(?:[a-z_-]*[_-])?"
-    r"(?:ads?|advert[a-z]*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
-    r"|cookies?|foot|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination"
-    r"|popup|promo|related|replies|reply|share|side|sidebar|social|sponsor[a-z]*|subscribe|widget)"
-    r"(?![a-z])| hidden(?!\S)"
-)
-# Keys of furniture that may also frame a whole page, of headers and of articles.
-FRAME = re.compile(r"^form\b|[a-z][_-]sidebar")
-HEADER = re.compile(r"(?<![a-z])(?:header|head|topbar)(?![a-z])")
-ARTICLE = re.compile(r"(?<!\S)(?:article|articlebody)(?!\S)")
 
 # Elements that begin and end a block of text.
 _BLOCKS = frozenset(
@@ -49,22 +34,22 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*+(?:>|\Z))",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Python refuses numbers of thousands of digits, and eight already lie beyond all characters.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_HIDDEN = re.compile(r"\shidden(?:[\s=]|$)|display:\s*none", re.IGNORECASE)
+_UNDISPLAYED = re.compile(r"(?<![a-z-])display\s*:\s*none", re.IGNORECASE)
 # Class names that give a page's topics, and say nothing of the element's role.
 _TOPIC_PREFIXES = ("tag-", "category-")
 # Inline elements, and the names of theirs, whose words are no part of the sentence around them.
 _MUTABLE = frozenset("a em font i ins small span".split())
-_MUTING = re.compile(r" (?:hidden(?!\S)|(?:ad|ads[a-z]*|advert[a-z]*|share|sponsored)(?![a-z]))")
+_MUTING = re.compile(r" (?:hidden(?!\S)|#?(?:ad|ads[a-z]*|advert[a-z]*|share|sponsored)(?![a-z]))")
 
 
 @dataclass(slots=True, eq=False)
 class Term:
     """An element, a text slot or a group, in a page or in the wrapper of many pages.
 
-    ``key`` is an element's tag followed by its classes, id and role. The counts sum over the
+    ``key`` is an element's tag followed by its ``#id``, classes and role. Counts sum over the
     ``pages`` that had the term. ``digest`` stands for a slot's text while all those pages agree.
     An element is ``unique`` if it has a name, and on none of those pages a sibling with its key.
     """
@@ -96,44 +81,21 @@ def parse(page: str) -> Term:
         if text:
             reader.add_text(text)
     reader.end_block()
-    root = reader.open[0][1]
-    return _shallower(root) if reader.depth > 2 * MAX_DEPTH else root
-
+    return reader.open[0][1]
 
-def _shallower(root: Term) -> Term:
-    """Shorten very long chains of nested elements, such as unclosed tags make.
 
-    Both ends of a chain stay, and so does all that branches off it. In between, an element stays
-    if it is the first to mark its content as furniture, a frame, a header or an article.
-    """
-    terms, heights = [root], {}
-    for term in terms:
-        terms += term.children
-    for term in reversed(terms):
-        heights[term] = max((heights[child] + 1 for child in term.children), default=0)
-
-    top = Term("")
-    waiting = [(root, top, 0, frozenset([_role(root)]))]
+def walk(top: Term, skipped: Container[Term] = ()) -> Iterator[Term]:
+    """A term and all below it in page order, at any depth, without the ``skipped`` subtrees."""
+    waiting = [top]
     while waiting:
-        term, parent, depth, roles = waiting.pop()
-        children, term.children = term.children, []
-        in_between = depth > MAX_DEPTH and heights[term] > MAX_DEPTH
-        if not in_between or _role(term) not in roles:
-            parent.children.append(term)
-            parent, roles = term, roles | {_role(term)} if in_between else roles
-        waiting += [(child, parent, depth + 1, roles) for child in reversed(children)]
-    return root
-
-
-def _role(term: Term) -> tuple[bool, ...]:
-    is_furniture = term.tag in FURNITURE_TAGS or bool(FURNITURE_NAMES.search(term.key))
-    return is_furniture, *(bool(mark.search(term.key)) for mark in (FRAME, HEADER, ARTICLE))
+        if (term := waiting.pop()) not in skipped:
+            yield term
+            waiting += reversed(term.children)
 
 
 class _Reader:
     def __init__(self) -> None:
         self.open = [("", Term("html"))]
-        self.depth = 0
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.link_chars = 0
@@ -177,7 +139,6 @@ class _Reader:
             self.close_innermost()
         term = Term(_key(tag, attributes) if attributes else tag)
         self.open[-1][1].children.append(term)
-        self.depth = max(self.depth, len(self.open))
         self.open.append((tag, term))
         self.open_tags[tag] += 1
 
@@ -196,9 +157,13 @@ class _Reader:
 
 def _key(tag: str, attributes: str) -> str:
     """Digits are left out of the names, since they tend to number the pages."""
-    hyphenated = re.sub("(?<=[a-z])(?=[A-Z])", "-", " ".join(_NAMING.findall(attributes)))
-    words = re.findall("[a-z][a-z_-]*", hyphenated.lower())
-    names = {word for word in words if not word.startswith(_TOPIC_PREFIXES)}
-    if _HIDDEN.search(_NAMING.sub("", attributes)):
-        names.add("hidden")
+    names = set()
+    for attribute, value in _ATTRIBUTE.findall(attributes):
+        attribute = attribute.lower()
+        if attribute in ("class", "id", "role", "itemprop"):
+            words = re.findall("[a-z][a-z_-]*", re.sub("(?<=[a-z])(?=[A-Z])", "-", value).lower())
+            mark = "#" if attribute == "id" else ""
+            names |= {mark + word for word in words if not word.startswith(_TOPIC_PREFIXES)}
+        elif attribute == "hidden" or (attribute == "style" and _UNDISPLAYED.search(value)):
+            names.add("hidden")
     return " ".join([tag, *sorted(names)])

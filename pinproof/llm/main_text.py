@@ -6,7 +6,6 @@ second pass aligns each page with its host's wrapper. The wrapper tells which sl
 template's own words and where the host's running text lies, even on a page whose article is short.
 """
 
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial, reduce
@@ -18,16 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinproof.llm import wrappers
-from pinproof.llm.html_tokens import (
-    ARTICLE,
-    FRAME,
-    FURNITURE_NAMES,
-    FURNITURE_TAGS,
-    HEADER,
-    TEXT,
-    Term,
-    parse,
-)
+from pinproof.llm.articles import read_page
+from pinproof.llm.html_tokens import Term, parse, walk
 from pinproof.llm.tables import shuffle_partitions
 from pinproof.llm.url_filter import url_host
 from pinproof.operators.relational import join_lookup
@@ -36,28 +27,16 @@ from pinproof.storage.scratch import store
 BROADCAST_BYTES = 32_000_000
 
 _WRAPPERS = "host STRING, shape BIGINT, wrapper STRING"
+_CONTENTS = "pages BIGINT, keys ARRAY<STRING>"
 _GROUPS_PER_HOST = (4096, 64, 1)
 _ROWS_PER_BATCH = 500
 # A longer wrapper is sent once to each task that reads its host, and not with every page.
 _INLINE_BYTES = 64_000
-# Text is taken for part of the template once so many pages have it in the same slot.
-_TEMPLATE_PAGES = 4
-_DOMINANT_SHARE = 0.6
-
-# Headings that announce furniture.
-_FURNITURE_HEADING = re.compile(
-    r"[0-9 ]*(?:(?:readers?'? )?comments?|replies|kommentare?|commentaires?|comentarios?"
-    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|advertisement)[0-9 ():]*",
-    re.IGNORECASE,
-)
-_CONTAINERS = {"article", "center", "div", "form", "main", "section", "table", "td", "tr"}
-_SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
-_PROSE = {"blockquote", "h2", "h3", "h4", "p", "pre"}
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Each ``host`` with the ``wrapper`` of all its pages, which ``wrappers.from_json`` reads."""
-    merged = _hosted(pages).select("host", "html").mapInArrow(_page_wrappers, _WRAPPERS)
+    merged = partial_wrappers(pages)
     for groups in _GROUPS_PER_HOST:
         merged = (
             merged.withColumn("group", F.col("shape") % groups)
@@ -68,13 +47,34 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return merged.drop("shape")
 
 
+def partial_wrappers(pages: DataFrame) -> DataFrame:
+    """A ``wrapper`` for each ``host`` and ``shape`` in a task, without what only one page has.
+
+    Such terms, like headings with ids of their own, would pile up as a host's wrappers are merged.
+    """
+    hosted, schema = _hosted(pages).select("host", "html"), f"{_WRAPPERS}, {_CONTENTS}"
+    row = F.monotonically_increasing_id()
+    own = hosted.mapInArrow(_page_wrappers, schema).withColumn("row", row)
+    own = store(own).table
+    rare = (
+        own.select("host", "row", "pages", F.explode("keys").alias("key"))
+        .groupBy("host", "key")
+        .agg(F.sum("pages").alias("pages"), F.min("row").alias("row"))
+        .filter("pages = 1")
+        .groupBy("row")
+        .agg(F.collect_list("key").alias("rare"))
+    )
+    return own.drop("pages", "keys").join(rare, "row", "left").mapInArrow(_shared, _WRAPPERS)
+
+
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
     """For each input row its ``page_id``, ``url`` and ``text``: the article's blocks, one a line.
 
     The wrappers are inferred from ``pages`` unless those of an earlier crawl are given. A page
     without a host, or a part of a page that the wrapper lacks, is its own wrapper. Null or empty
     html gives an empty text, and long or broken html is read to its end. Repeated rows and null
-    ids stay as they are. Other input columns are ignored.
+    ids stay as they are, no rows give none, and other input columns are ignored. Aligning two
+    irregular sequences of blocks takes time in the product of their lengths.
     """
     known = store(infer_wrappers(pages) if host_wrappers is None else host_wrappers).table
     length = F.octet_length("wrapper")
@@ -101,153 +101,6 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     return read.union(_read_by_host(joined.filter(is_large), known.filter(length > _INLINE_BYTES)))
 
 
-def read_page(html: str, wrapper: Term | None) -> str:
-    """The main text of one page."""
-    page = parse(html)
-    own, own_slots = wrappers.page_wrapper(page)
-    matched = dict(wrappers.matching_slots(own, wrapper or own))
-    slots = {block: matched.get(slot, slot) for block, slot in own_slots.items()}
-    # If no slot of the article varies, the host's pages are copies and show no template.
-    blocks = _Reading(slots, _TEMPLATE_PAGES).article(page) or _Reading(slots).article(page)
-    return "\n".join(blocks)
-
-
-class _Reading:
-    """Chooses a page's text blocks by what the wrapper knows of the slots that they fill."""
-
-    def __init__(self, slots: wrappers.Slots, template_pages: float = float("inf")):
-        self.slots = slots
-        self.template_pages = template_pages
-        self.filled: dict[Term, set[Term]] = {}
-        self.around_title: tuple[Term, ...] = ()
-
-    def article(self, page: Term) -> list[str]:
-        """Descend to the smallest container that holds most of the running text, and read it."""
-        region, titles = page, []
-        self.around_title = min(self.title_paths(page), key=_furniture_on, default=())
-        if not self.weight(page):
-            self.around_title = next(self.framed_paths(page), ())
-            self.filled.clear()
-        if not self.weight(page):
-            return []
-        while not ARTICLE.search(region.key) and (inner := self.dominant_child(region)):
-            earlier = region.children[: region.children.index(inner)]
-            titles = [title for term in earlier for title in self.titles(term)][-1:] or titles
-            region = inner
-        parts = [region] if _has_title(region) else [*titles, region]
-        return [text for part in parts for text in self.blocks(part, False)]
-
-    def dominant_child(self, region: Term) -> Term | None:
-        children = list(self.open_children(region, False))
-        marked = [term for term in children if self.has_article(term)]
-        inner = max(children, key=self.weight)
-        # Teasers are marked as articles too, but the title stands with the longer text.
-        if marked and (inner in marked or inner not in self.around_title):
-            return max(marked, key=self.weight)
-        fellows = (term for term in children if term is not inner and self.weight(term))
-        is_one_of_many = any(
-            term.tag in _PROSE or self.filled[term] & self.filled[inner] for term in fellows
-        )
-        holds_most = self.weight(inner) >= _DOMINANT_SHARE * self.weight(region)
-        return inner if inner.tag in _CONTAINERS and holds_most and not is_one_of_many else None
-
-    def weight(self, term: Term) -> float:
-        """The characters outside links that the slots below a term hold on an average page."""
-        return sum((slot.chars - slot.link_chars) // slot.pages for slot in self.slots_below(term))
-
-    def slots_below(self, term: Term) -> set[Term]:
-        if term not in self.filled:
-            if term.key == TEXT:
-                self.filled[term] = set() if self.is_template(term) else {self.slots[term]}
-            else:
-                below = map(self.slots_below, self.open_children(term, False))
-                self.filled[term] = set().union(*below)
-        return self.filled[term]
-
-    def is_template(self, block: Term) -> bool:
-        slot = self.slots[block]
-        return slot.pages >= self.template_pages and slot.digest == wrappers.digest(block)
-
-    def has_article(self, term: Term) -> bool:
-        if ARTICLE.search(term.key):
-            return self.weight(term) > 0
-        return any(map(self.has_article, self.open_children(term, False)))
-
-    def blocks(self, term: Term, in_article: bool) -> Iterator[str]:
-        in_article = in_article or bool(ARTICLE.search(term.key))
-        for child in self.open_children(term, in_article):
-            if child.key != TEXT:
-                yield from self.blocks(child, in_article)
-            elif self.belongs(child, term, in_article):
-                yield child.text
-
-    def belongs(self, block: Term, parent: Term, in_article: bool) -> bool:
-        """Template text goes, and so does a slot of links unless an article's markup holds it."""
-        if in_article and (parent.tag == "h1" or parent.key == "p"):
-            return True
-        slot = self.slots[block]
-        return not self.is_template(block) and (in_article or 2 * slot.link_chars <= slot.chars)
-
-    def titles(self, term: Term) -> Iterator[Term]:
-        return (path[-1] for path in self.title_paths(term))
-
-    def title_paths(self, term: Term, may_be_unique: bool = True) -> Iterator[tuple[Term, ...]]:
-        """The ways to the main headings that change from page to page, as a site's name does not.
-
-        One that only a single page has counts too, unless it stands in a header.
-        """
-        if term.tag == "h1":
-            slots = (self.slots[block] for block in term.children if block.key == TEXT)
-            if any(slot.digest is None or (may_be_unique and slot.pages == 1) for slot in slots):
-                yield (term,)
-        elif term.tag in _CONTAINERS or term.tag in ("html", "header", "hgroup"):
-            may_be_unique = may_be_unique and not HEADER.search(term.key)
-            for child in term.children:
-                yield from ((term, *path) for path in self.title_paths(child, may_be_unique))
-
-    def framed_paths(self, term: Term) -> Iterator[tuple[Term, ...]]:
-        """The ways to the forms and column layouts that hold both furniture and running text."""
-        if FRAME.search(term.key):
-            if any(_is_furniture(child, False) for child in term.children) and any(
-                child.tag in _CONTAINERS and self.weight(child)
-                for child in self.open_children(term, False)
-            ):
-                yield (term,)
-        elif not _is_furniture(term, False):
-            for child in term.children:
-                yield from ((term, *path) for path in self.framed_paths(child))
-
-    def open_children(self, term: Term, in_article: bool) -> Iterator[Term]:
-        """The children that are no furniture, or that hold the title in spite of their name."""
-        for child in term.children:
-            if child in self.around_title or not _is_furniture(child, in_article):
-                yield child
-
-
-def _is_furniture(term: Term, in_article: bool) -> bool:
-    """An article's own header is not, since it holds the title."""
-    key = term.key
-    if term.children and term.tag in ("div", "section") and _announces_furniture(term.children[0]):
-        return True
-    if " " not in key:
-        return key in FURNITURE_TAGS or (key == "header" and not in_article)
-    by_name = FURNITURE_NAMES.search(key) or (not in_article and HEADER.search(key))
-    return bool(by_name) or key.partition(" ")[0] in FURNITURE_TAGS
-
-
-def _announces_furniture(term: Term) -> bool:
-    texts = (block.text for block in term.children)
-    return term.tag in _SUBHEADINGS and any(map(_FURNITURE_HEADING.fullmatch, texts))
-
-
-def _furniture_on(path: tuple[Term, ...]) -> int:
-    return sum(_is_furniture(term, True) for term in path)
-
-
-def _has_title(term: Term) -> bool:
-    return term.tag == "h1" or any(map(_has_title, term.children))
-
-
 def _hosted(pages: DataFrame) -> DataFrame:
     html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
     return pages.select("page_id", "url", url_host(F.col("url")).alias("host"), html.alias("html"))
@@ -288,9 +141,21 @@ def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 own, _ = wrappers.page_wrapper(parse(html.as_py()))
                 key = (host, wrappers.expression(own))
                 merged[key] = wrappers.generalise(merged[key], own) if key in merged else own
-        yield from _as_batches(
-            (host, zlib.crc32(shape.encode()), wrapper) for (host, shape), wrapper in merged.items()
-        )
+        for some in batched(merged.items(), _ROWS_PER_BATCH):
+            [rows] = _as_batches(
+                (host, zlib.crc32(shape.encode()), wrapper) for (host, shape), wrapper in some
+            )
+            keys = [list({term.key for term in walk(wrapper)}) for _, wrapper in some]
+            pages = [wrapper.pages for _, wrapper in some]
+            yield rows.append_column("pages", pa.array(pages)).append_column("keys", pa.array(keys))
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stripped(row: dict) -> tuple[str, int, Term]:
+        wrapper = wrappers.without(wrappers.from_json(row["wrapper"]), set(row["rare"] or ()))
+        return row["host"], row["shape"], wrapper
+
+    yield from _as_batches(stripped(row) for batch in batches for row in batch.to_pylist())
 
 
 def _generalised(batches: Iterator[pa.RecordBatch], whole_hosts: bool) -> Iterator[pa.RecordBatch]:

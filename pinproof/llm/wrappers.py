@@ -10,15 +10,15 @@ import heapq
 import json
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 from functools import lru_cache, reduce
 from itertools import accumulate
+from operator import attrgetter
 
 import numpy as np
 
-from pinproof.llm.html_tokens import TEXT, Term
+from pinproof.llm.html_tokens import TEXT, Term, walk
 
-_LONGEST_PERIOD = 4
 # A larger table of alignment scores is computed in parts, with the same result.
 _SCORES_IN_MEMORY = 4_000_000
 
@@ -33,23 +33,21 @@ def digest(block: Term) -> int:
 def page_wrapper(page: Term) -> tuple[Term, Slots]:
     """The wrapper of one page, and for each of its text blocks the slot that stands for it."""
     merged_into: Slots = {}
-
-    def fold(term: Term) -> Term:
+    folded: Slots = {}
+    for term in reversed(list(walk(page))):
         if term.key == TEXT:
             slot = Term(TEXT, chars=term.chars, link_chars=term.link_chars, digest=digest(term))
-            merged_into[term] = slot
-            return slot
-        children = _fold_repeats([fold(child) for child in term.children], merged_into)
+            folded[term] = merged_into[term] = slot
+            continue
+        children = _fold_repeats([folded.pop(child) for child in term.children], merged_into)
         if named := [child.key for child in children if " " in child.key]:
             uses = Counter(named)
             for child in children:
                 child.unique = uses[child.key] == 1
-        return Term(term.key, children)
-
-    wrapper = fold(page)
+        folded[term] = Term(term.key, children)
     for term in reversed(merged_into):
         merged_into[term] = merged_into.get(merged_into[term], merged_into[term])
-    return wrapper, merged_into
+    return folded[page], merged_into
 
 
 def generalise(wrapper: Term, other: Term) -> Term:
@@ -64,7 +62,7 @@ def pruned(wrapper: Term) -> Term:
     That page knows as much of them by itself. A unique element that the order of its siblings has
     put in several places is joined first, so that all its pages count.
     """
-    for term in _terms(wrapper):
+    for term in walk(wrapper):
         joined: dict[str | Term, Term] = {}
         for child in term.children:
             first = joined.setdefault(child.key if child.unique else child, child)
@@ -74,68 +72,86 @@ def pruned(wrapper: Term) -> Term:
     return wrapper
 
 
-def matching_slots(own: Term, wrapper: Term) -> Iterator[tuple[Term, Term]]:
-    """The slots of a page's wrapper, each with the slot of ``wrapper`` that it aligns with."""
-    if own.key == TEXT:
-        yield own, wrapper
-        return
-    wanted = {term.key: term for term in own.children if term.unique}
-    known = {term.key: term for term in wrapper.children if term.unique and term.key in wanted}
-    others = ([term for term in side.children if term.key not in known] for side in (wrapper, own))
-    for general, particular in [(known[key], wanted[key]) for key in known] + _align(*others):
-        if general and particular:
-            yield from matching_slots(particular, general)
+def without(wrapper: Term, keys: Container[str]) -> Term:
+    """The wrapper, after taking out the terms with these keys."""
+    for term in walk(wrapper):
+        term.children = [child for child in term.children if child.key not in keys]
+    return wrapper
 
 
-def expression(term: Term) -> str:
+def matching_slots(own: Term, wrapper: Term) -> Iterator[tuple[Term, Term]]:
+    """The slots of a page's wrapper, each with the slot of ``wrapper`` that it aligns with."""
+    waiting = [(wrapper, own)]
+    while waiting:
+        general, particular = sides = waiting.pop()
+        if particular.key == TEXT:
+            yield particular, general
+            continue
+        wanted = {term.key: term for term in particular.children if term.unique}
+        known = {term.key: term for term in general.children if term.unique and term.key in wanted}
+        others = ([term for term in side.children if term.key not in known] for side in sides)
+        waiting += [(known[key], wanted[key]) for key in known]
+        waiting += filter(all, _align(*others))
+
+
+def expression(wrapper: Term) -> str:
     """The wrapper as text, such as ``<ul>(<li>#text</li>)+</ul>``, where ``#same`` is constant."""
-    inner = "".join(map(expression, term.children))
-    if term.key == TEXT:
-        inner = TEXT if term.digest is None or term.pages == 1 else "#same"
-    elif not _is_group(term):
-        inner = f"<{term.key}>{inner}</{term.tag}>"
-    suffix = ("", "?", "+", "*")[term.optional + 2 * term.repeated]
-    return f"({inner}){suffix}" if suffix else inner
+    pieces, waiting = [], [wrapper]
+    while waiting:
+        if isinstance(term := waiting.pop(), str):
+            pieces.append(term)
+            continue
+        start = end = ""
+        if term.key == TEXT:
+            start = TEXT if term.digest is None or term.pages == 1 else "#same"
+        elif not _is_group(term):
+            start, end = f"<{term.key}>", f"</{term.tag}>"
+        if suffix := ("", "?", "+", "*")[term.optional + 2 * term.repeated]:
+            start, end = f"({start}", f"{end}){suffix}"
+        waiting += [end, *reversed(term.children), start]
+    return "".join(pieces)
 
 
 def to_json(wrapper: Term) -> str:
-    def listed(term: Term) -> list:
-        counts = [term.pages, term.chars, term.link_chars, term.digest, term.unique]
-        return [term.key, list(map(listed, term.children)), term.optional, term.repeated, *counts]
-
-    return json.dumps(listed(wrapper), separators=(",", ":"))
+    """The terms in page order, each with its number of children, so that depth costs nothing."""
+    fields = attrgetter("optional", "repeated", "pages", "chars", "link_chars", "digest", "unique")
+    listed = [[term.key, len(term.children), *fields(term)] for term in walk(wrapper)]
+    return json.dumps(listed, separators=(",", ":"))
 
 
 def from_json(stored: str) -> Term:
-    def built(fields: list) -> Term:
-        return Term(fields[0], list(map(built, fields[1])), *fields[2:])
-
-    return built(json.loads(stored))
+    built: list[Term] = []
+    for key, children, *fields in reversed(json.loads(stored)):
+        built.append(Term(key, [built.pop() for _ in range(children)], *fields))
+    return built.pop()
 
 
 def _unify(kept: Term, other: Term, merged_into: Slots | None) -> None:
     """Merge ``other`` into ``kept``. With ``merged_into``, both stem from the same pages."""
-    kept.pages = kept.pages + other.pages if merged_into is None else max(kept.pages, other.pages)
-    kept.optional |= other.optional
-    kept.repeated |= other.repeated
-    kept.unique &= other.unique
-    if kept.key == TEXT:
-        kept.chars += other.chars
-        kept.link_chars += other.link_chars
-        kept.digest = kept.digest if kept.digest == other.digest else None
-        if merged_into is not None:
-            merged_into[other] = kept
-        return
-
-    children = []
-    for left, right in _align(kept.children, other.children):
-        children.append(left or right)
-        if left and right:
-            _unify(left, right, merged_into)
-        else:
-            children[-1].optional = True
-            children[-1].unique &= merged_into is None
-    kept.children = children
+    waiting, same_pages = [(kept, other)], merged_into is not None
+    while waiting:
+        kept, other = waiting.pop()
+        kept.pages = max(kept.pages, other.pages) if same_pages else kept.pages + other.pages
+        kept.optional |= other.optional
+        kept.repeated |= other.repeated
+        kept.unique &= other.unique
+        if kept.key == TEXT:
+            kept.chars += other.chars
+            kept.link_chars += other.link_chars
+            kept.digest = kept.digest if kept.digest == other.digest else None
+            if same_pages:
+                merged_into[other] = kept
+            continue
+
+        children = []
+        for left, right in _align(kept.children, other.children):
+            children.append(left or right)
+            if left and right:
+                waiting.append((left, right))
+            else:
+                children[-1].optional = True
+                children[-1].unique &= not same_pages
+        kept.children = children
 
 
 def _align(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Term | None]]:
@@ -213,10 +229,12 @@ def _last_row_first(
 
 def _fold_repeats(terms: list[Term], merged_into: Slots) -> list[Term]:
     """Replace each stretch that is followed by copies of itself with one repeated term."""
-    for period in range(1, _LONGEST_PERIOD + 1):
-        if len(terms) < 2 * period:
-            break
-        shapes, folded, start = [_shape(term) for term in terms], [], 0
+    shapes = None
+    for period in range(1, len(terms) // 2 + 1):
+        shapes = shapes or [_shape(term) for term in terms]
+        if not _has_square(shapes, period):
+            continue
+        folded, start = [], 0
         while start < len(terms):
             unit, end = terms[start : start + period], start + period
             while shapes[start : start + period] == shapes[end : end + period]:
@@ -230,10 +248,23 @@ def _fold_repeats(terms: list[Term], merged_into: Slots) -> list[Term]:
                 group = Term(f"({','.join(term.tag for term in unit)})", unit)
                 folded.append(group if period > 1 else unit[0])
                 folded[-1].repeated, start = True, end
-        terms = folded
+        terms, shapes = folded, None
     return terms
 
 
+def _has_square(shapes: list, period: int) -> bool:
+    """Whether a stretch of this length is followed by its copy. It covers a multiple of it."""
+    for probe in range(0, len(shapes) - period, period):
+        start = stop = probe
+        while stop + period < len(shapes) and shapes[stop] == shapes[stop + period]:
+            stop += 1
+        while start and shapes[start - 1] == shapes[start - 1 + period]:
+            start -= 1
+        if stop - start >= period:
+            return True
+    return False
+
+
 def _shape(term: Term) -> tuple[str, frozenset[str]]:
     return term.key, frozenset([child.key for child in term.children])
 
@@ -247,10 +278,3 @@ def _opening(term: Term) -> int | None:
 
 def _is_group(term: Term) -> bool:
     return term.key[0] == "("
-
-
-def _terms(wrapper: Term) -> Iterator[Term]:
-    waiting = [wrapper]
-    while waiting:
-        yield (term := waiting.pop())
-        waiting += term.children

@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pinproof.llm import main_text, wrappers
+from pinproof.llm.articles import read_page
 from pinproof.llm.html_tokens import TEXT, Term, parse
-from pinproof.llm.main_text import extract_main_text, infer_wrappers, read_page
+from pinproof.llm.main_text import extract_main_text, infer_wrappers, partial_wrappers
 from tests.llm.corpus import Writer, bag, table
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -213,3 +214,75 @@ def test_large_and_numerous_layouts_keep_their_templates(spark, monkeypatch, inl
     assert bag(extract_main_text(table(spark, rows, PAGES).repartition(5))) == Counter(
         (page_id, url, text) for page_id, url, _, text in rows
     )
+
+
+# Made-up pages in which each @ is article text, each % is noise, and [words] are constant text.
+SECTIONED = {
+    "main": "<main><section class=intro><p>@</section><section class=method><p>@<p>@</section>"
+    "<section class=end><p>@</section></main><footer>%</footer>",
+    "divs": "<nav>%</nav><div><div id=a><h1>@</h1><p>@</div><div id=b><h2>@</h2><p>@</div></div>",
+    "recipe": "<article><h1>@</h1><h2>[Ingredients]</h2><ul><li>@<li>[salt]</ul>"
+    "<h2>[Method]</h2><p>@</article>",
+    "unmarked recipe": "<div><h1>@</h1><h2>[Ingredients]</h2><p>@<h2>[Method]</h2><p>@</div>",
+    "topics": "<article><h1>@</h1><section id=side-effects><h2>[Side effects]</h2><p>@</section>"
+    "<div class=related-work><p>@</div><section id=social-history><p>@</section>"
+    "<h2 id=cookies>[Cookies]</h2><p>@<div id=ad-hoc-nets><h2>[Ad hoc nets]</h2><p>@</div>"
+    "<div class=ad-leaderboard><p>%</div><div class=related-posts><p>%</div></article>",
+    "attributes": "<article><p title='a hidden gem'>@<p data-x='display:none' aria-hidden=false>@"
+    "<p HIDDEN>%<p style='color: red; display : none'>%</article>",
+    "comment list": "<article><h1>@</h1><p>@<h3>3 Comments</h3><ol class=commentlist><li>%<li>%",
+    "responses": "<article><h1>@</h1><h2>[Responses]</h2><p>@<section><h2>Responses</h2>"
+    "<article><p>%</article><article><p>% %</article></section></article>",
+}
+
+
+@pytest.mark.parametrize("count, depth", [(1, 0), (2, 0), (3, 70), (4, 1500), (100, 0)])
+@pytest.mark.parametrize("layout", SECTIONED.values(), ids=SECTIONED)
+def test_whole_articles_at_any_host_size_depth_and_section_length(layout, count, depth):
+    def filled(long_slot: int) -> tuple[str, str]:
+        texts = iter([writer.text(300 if n == long_slot else 6) for n in range(layout.count("@"))])
+        page = re.sub("%", writer.text(40), re.sub("@", lambda _: f"[{next(texts)}]", layout))
+        return "<div>" * depth + re.sub(r"[][]", "", page), "\n".join(re.findall(r"\[(.*?)]", page))
+
+    writer = Writer()
+    for long_slot in range(-1, layout.count("@")):
+        pages, texts = zip(*(filled(long_slot) for _ in range(count)))
+        wrapper = wrappers.from_json(wrappers.to_json(wrappers.pruned(wrapper_of(*pages))))
+        assert tuple(read_page(page, wrapper) for page in pages) == texts
+
+
+@pytest.mark.parametrize("depth", [50, 70, 3000])
+def test_comments_go_with_any_depth_above_and_below_them(depth):
+    nested = "<div>" * depth
+    page = f"<article><p>kept</p>{nested}<section><h3>Comments</h3>{nested}<p>no"
+    assert read_page(page, None) == "kept"
+
+
+def test_a_repeated_group_may_be_of_any_length():
+    group = "<h2>a</h2><p>b</p><ul>c</ul><pre>d</pre><h3>e</h3><dl>f</dl><ol>g</ol>"
+    once = wrappers.expression(wrapper_of(group)).removeprefix("<html>").removesuffix("</html>")
+    assert wrappers.expression(wrapper_of(f"x{group * 3}")) == f"<html>#text({once})+</html>"
+
+
+@settings(max_examples=150, deadline=None, derandomize=True, database=None)
+@given(*[st.lists(st.sampled_from(["p", "h2", "ul", "pre"]), max_size=9)] * 2)
+def test_alignment_pairs_as_many_terms_as_a_plain_search(left, right):
+    def most_pairs(i: int, j: int) -> int:
+        if i == len(left) or j == len(right):
+            return 0
+        if left[i] == right[j]:
+            return 1 + most_pairs(i + 1, j + 1)
+        return max(most_pairs(i + 1, j), most_pairs(i, j + 1))
+
+    merged = wrappers.generalise(*(Term("html", list(map(Term, side))) for side in (left, right)))
+    assert sum(not term.optional for term in merged.children) == most_pairs(0, 0)
+    assert len(merged.children) == len(left) + len(right) - most_pairs(0, 0)
+
+
+def test_ids_of_single_pages_do_not_reach_the_merges(spark):
+    names = Writer().vocabulary[:500]
+    rows = [(1, "http://one.example/", f"<div>Welcome</div><h2 id={n}>{n}</h2>") for n in names]
+    partial = partial_wrappers(table(spark, rows, PAGES)).select("wrapper").distinct().collect()
+    assert [wrappers.expression(wrappers.from_json(row.wrapper)) for row in partial] == [
+        "<html><div>#text</div></html>"
+    ]
