@@ -13,13 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pinproof.functions.sql import let_sql
 from pinproof.llm import byte_network
 from pinproof.llm.byte_network import WINDOW_BYTES, ByteNetwork
-from pinproof.llm.tables import thinned, top_per_label
+from pinproof.llm.tables import sample_per_label
+from pinproof.storage.scratch import store
 
 UNDETERMINED = "und"
-_WINDOWS_PER_TEXT = 16
-_STEPS_PER_LANGUAGE = 300
+_WINDOWS_PER_STEP = 25
 
 
 class LanguageModel(NamedTuple):
@@ -30,25 +31,27 @@ class LanguageModel(NamedTuple):
 
 
 def fit_language_model(
-    labelled: DataFrame, windows_per_language: int = 8000, filters_per_width: int = 16
+    labelled: DataFrame,
+    sample_rows: int = 8_000,
+    sample_windows: int = 32_000,
+    filters_per_width: int = 16,
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang``, on at most so many windows of each language.
+    """Learn every ``lang`` that has a ``text`` with a letter.
 
-    The windows are chosen by hash, at most sixteen from all over each text. Rows without a
-    language or a letter teach nothing, and repeated windows count once. Many languages need more
-    filters, which cost time in proportion.
+    Training sees at most ``sample_rows`` distinct texts, and ``sample_windows`` of all their
+    windows. Both are totals, which the languages share equally, and the second also sets the
+    length of the training. Repeated texts and windows count once, and no rows give a model without
+    languages. Many languages need larger samples and more filters, which cost time in proportion.
     """
-    known, text = labelled.selectExpr("string(lang) AS label", "text"), F.col("text")
-    few = thinned(known, "text", windows_per_language)
-    texts = few.filter(_has_letter(text)).select("label", _normal_bytes(text).alias("text"))
-    step = f"greatest({WINDOW_BYTES}, int(ceil(length(text) / {_WINDOWS_PER_TEXT})))"
-    windows = texts.selectExpr(
-        "label",
-        f"explode(transform(sequence(1, length(text), {step}),"
-        f" start -> substring(text, start, {WINDOW_BYTES}))) AS bytes",
-    )
+    text = F.col("text")
+    known = labelled.selectExpr("string(lang) AS label", "text").dropna().filter(_has_letter(text))
+    chosen = sample_per_label(known, "text", sample_rows)
+    texts = store(chosen.select("label", _normal_bytes(text).alias("text"))).table
+    cut = f"""transform(sequence(1, length(whole), {WINDOW_BYTES}),
+                        start -> substring(whole, start, {WINDOW_BYTES}))"""
+    windows = texts.selectExpr("label", f"explode({let_sql('whole', 'text', cut)}) AS bytes")
     examples: dict[str, list[bytes]] = {}
-    for label, window in sorted(top_per_label(windows, "bytes", windows_per_language).collect()):
+    for label, window in sorted(sample_per_label(windows, "bytes", sample_windows).collect()):
         examples.setdefault(label, []).append(window.ljust(WINDOW_BYTES, b"\0"))
     if not examples:
         return LanguageModel([], None)
@@ -56,7 +59,7 @@ def fit_language_model(
         np.frombuffer(b"".join(windows), np.uint8).reshape(-1, WINDOW_BYTES)
         for windows in examples.values()
     ]
-    steps = _STEPS_PER_LANGUAGE * len(examples)
+    steps = -(-sample_windows // _WINDOWS_PER_STEP)
     return LanguageModel(list(examples), byte_network.train(matrices, filters_per_width, steps))
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from pinproof.functions.sql import quoted
 from pinproof.operators.ordering import first_per_group, top_per_group
-from pinproof.storage.scratch import Stored, store
+from pinproof.storage.scratch import Stored, release, store
 
 BROADCAST_ROWS = 500_000
 _SLICES_PER_PARTITION = 4
+# Thinning to so many more values than are wanted all but never leaves too few.
+_SPARE_DRAWS = 64
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -68,6 +70,23 @@ def top_per_label(few: DataFrame, column: str, count: int) -> DataFrame:
     return top_per_group(distinct, ["label"], f"xxhash64({column}), {column}", count).drop("place")
 
 
+def sample_per_label(rows: DataFrame, column: str, total: int) -> DataFrame:
+    """At most ``total`` distinct values of a column, chosen by hash, in equal shares per ``label``.
+
+    Every label gets one at least, so more labels than ``total`` are an error. How often a value is
+    repeated plays no part. ``rows`` is read twice, and only the chosen values are shuffled.
+    """
+    drawn = rows.select("label", column, F.xxhash64(column).alias("draw"))
+    draws = store(drawn.select("label", "draw").distinct()).table
+    labels = draws.select("label").distinct().count()
+    if labels > total:
+        raise ValueError(f"a sample of {total} is too small for {labels} labels")
+    share = total // max(labels, 1)
+    chosen = store(top_per_label(thinned(draws, "draw", 2 * share + _SPARE_DRAWS), "draw", share))
+    release(draws)
+    return drawn.join(broadcast_if_small(chosen), ["label", "draw"]).drop("draw").distinct()
+
+
 def with_offsets(
     rows: DataFrame, keys: Sequence[str], draw: Column, size: str, ties: Sequence[str]
 ) -> DataFrame:

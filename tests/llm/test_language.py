@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pinproof.llm import byte_network
 from pinproof.llm.byte_network import FILTER_WIDTHS, WINDOW_BYTES, ByteNetwork, cut_windows
-from pinproof.llm.language import fit_language_model, identify_language
+from pinproof.llm.language import LanguageModel, fit_language_model, identify_language
 from tests.llm.corpus import Writer, table
 
 LABELLED = "text STRING, lang STRING"
@@ -46,3 +47,36 @@ def test_held_out_texts_are_identified(spark):
     for lang, guess in texts.select("lang", identify_language(F.col("text"), model)).collect():
         assert guess.lang == lang
         assert guess.score == 0 if lang == "und" else 0.5 < guess.score <= 1
+
+
+def test_the_forward_pass_equals_plain_loops():
+    rng, widest = np.random.default_rng(1), max(FILTER_WIDTHS)
+    network, window = ByteNetwork.untrained(3, 2, rng), rng.integers(256, size=WINDOW_BYTES)
+    network.filter_bias += rng.standard_normal(6, np.float32)
+    hidden = []
+    for number, width in enumerate(np.repeat(FILTER_WIDTHS, 2)):
+        taps = network.filters[:, number].reshape(widest, -1)
+        responses = [
+            sum(network.embedding[window[start + tap]] @ taps[tap] for tap in range(width))
+            for start in range(WINDOW_BYTES - widest + 1)
+        ]
+        hidden.append(max(max(responses) + network.filter_bias[number], 0))
+    odds = np.exp(hidden @ network.output + network.output_bias)
+    assert network.chances(window[None])[0] == pytest.approx(odds / odds.sum(), rel=1e-4)
+
+
+def test_copies_and_long_texts_are_learned_within_the_bounds(spark, monkeypatch):
+    monkeypatch.setattr(byte_network, "train", lambda examples, *_: list(map(len, examples)))
+    copies = spark.range(200_000).selectExpr("concat('kal ', id % 5) AS text", "'ab' AS lang")
+    others = [(Writer().text(100_000), "ba"), *((f"же {n}", "cy") for n in range(200))]
+    labelled = copies.union(table(spark, others, LABELLED).select("text", "lang"))
+    assert fit_language_model(labelled, 30, 3000) == (["ab", "ba", "cy"], [5, 1000, 10])
+    with pytest.raises(ValueError, match="too small for 3 labels"):
+        fit_language_model(labelled, 2)
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    network = ByteNetwork.untrained(2, 1, np.random.default_rng(0))
+    network.output[:] = 0
+    guess = identify_language(F.lit("word"), LanguageModel(["ab", "ba"], network))
+    assert spark.range(1).select(guess).first()[0] == ("ab", 0.5)
