@@ -4,9 +4,6 @@ Spark counts the expressions of a bounded sample of labelled documents. The mode
 ordinary text that follow from the counts go to every task, so scoring the corpus takes one pass and
 no shuffle. A text's difference in log-likelihood per word is turned into a probability by a curve
 fitted on documents that the scoring models have not seen.
-
-Words are stemmed by truncation, which needs no rules for any language. The inflections and
-compounds of an insult thus share their counts, although each of them is rare or unseen.
 """
 
 from typing import NamedTuple
@@ -32,10 +29,9 @@ _CURVE_RIDGE = 0.1
 
 
 class ToxicityModel(NamedTuple):
-    """Two language models over stems, and the logistic curve from their ratio to a probability."""
+    """Two language models over words, and the logistic curve from their ratio to a probability."""
 
     models: kneser_ney.ClassModels
-    stem_letters: int | None
     intercept: float
     slope: float
 
@@ -45,16 +41,15 @@ def fit_toxicity(
     labels: DataFrame,
     rows_per_class: int = 3000,
     words_per_class: int = 1_000_000,
-    stem_letters: int | None = 6,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     Each class contributes whole documents, chosen by hash, up to both bounds. The model has at
     most one entry for each word of that sample, which bounds what is collected and broadcast.
-    Words with the same first ``stem_letters`` letters count as one; None keeps them all apart.
 
     Null ids, null labels and texts without words teach nothing. Repeated rows count once, and an
-    id with both labels is toxic. Without examples of both classes nothing scores as toxic.
+    id with both labels is toxic. Without examples of both classes, as in a table without rows,
+    nothing scores as toxic.
     """
     labelled = (
         labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
@@ -63,9 +58,8 @@ def fit_toxicity(
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
     )
-    stems = _hashed_stems(F.col("text"), stem_letters)
-    sample = _training_sample(docs, store(labelled).table, stems, rows_per_class, words_per_class)
-    *halves, whole = kneser_ney.estimate(_continuation_counts(sample), (*_HALVES, _WHOLE))
+    sample = _training_sample(docs, store(labelled).table, rows_per_class, words_per_class)
+    *halves, whole = kneser_ney.estimate(continuation_counts(sample), (*_HALVES, _WHOLE))
     crossed = [
         row
         for half in _HALVES
@@ -73,12 +67,12 @@ def fit_toxicity(
         .select(_evidence(F.col("words"), halves[half]), "label")
         .collect()
     ]
-    return ToxicityModel(whole, stem_letters, *_fit_curve(np.array(sorted(crossed)).reshape(-1, 2)))
+    return ToxicityModel(whole, *_fit_curve(np.array(sorted(crossed)).reshape(-1, 2)))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """How likely a whole text is toxic, at even prior odds. Null or without words, it scores 0."""
-    evidence = _evidence(_hashed_stems(text, model.stem_letters), model.models)
+    evidence = _evidence(_hashed_words(text), model.models)
     logit = model.intercept + model.slope * evidence
     return F.coalesce(1 / (1 + F.exp(-logit)), F.lit(0.0))
 
@@ -88,9 +82,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.filter(toxicity_score(F.col("text"), model) < threshold)
 
 
-def _hashed_stems(text: Column, letters: int | None) -> Column:
+def _hashed_words(text: Column) -> Column:
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
-    return F.transform(words, lambda word: F.xxhash64(word.substr(1, letters) if letters else word))
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _evidence(words: Column, models: kneser_ney.ClassModels) -> Column:
@@ -105,9 +99,7 @@ def _evidence(words: Column, models: kneser_ney.ClassModels) -> Column:
     return F.asinh(mean_log_ratio(words) / _RATIO_SCALE)
 
 
-def _training_sample(
-    docs: DataFrame, labelled: DataFrame, stems: Column, rows: int, words: int
-) -> DataFrame:
+def _training_sample(docs: DataFrame, labelled: DataFrame, rows: int, words: int) -> DataFrame:
     """The ``label``, ``half`` and ``words`` of the documents to learn from."""
     few = thinned(labelled, "doc_id", 2 * rows)
     chosen = broadcast_if_small(store(top_per_label(few, "doc_id", rows)))
@@ -117,7 +109,7 @@ def _training_sample(
         .select("label", F.xxhash64("text").alias("digest"), "text")
         .repartition(shuffle_partitions(docs.sparkSession), "digest")
         .distinct()
-        .select("label", "digest", stems.alias("words"))
+        .select("label", "digest", _hashed_words(F.col("text")).alias("words"))
     ).table
     so_far = F.sum("size").over(Window.partitionBy("label").orderBy("digest"))
     within_budget = (
@@ -131,7 +123,7 @@ def _training_sample(
     )
 
 
-def _continuation_counts(sample: DataFrame) -> DataFrame:
+def continuation_counts(sample: DataFrame) -> DataFrame:
     """For each bigram, how many different words precede it in each class, per half and in all."""
     parts = {half: f"half = {half}" for half in _HALVES} | {_WHOLE: "true"}
     cells = {

@@ -1,9 +1,17 @@
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pinproof.llm import kneser_ney
-from pinproof.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, toxicity_score
+from pinproof.llm.toxicity import (
+    THRESHOLD,
+    continuation_counts,
+    drop_toxic,
+    fit_toxicity,
+    toxicity_score,
+)
 from tests.llm.corpus import CLASHING, Writer, documents, table, with_odd_rows
 
 # Nonsense words that are made up to stand for insults in the test.
@@ -94,10 +102,22 @@ def test_one_class_gives_a_bounded_model_that_rejects_nothing(spark, learned):
     assert drop_toxic(docs, model).count() == docs.count()
 
 
-def test_unseen_inflections_count_as_their_stem(spark, learned):
-    docs, by_stem = learned
-    labels = table(spark, [(n, int(n % 5 == 0)) for n in range(200)], LABELS)
-    by_word = fit_toxicity(docs, labels, stem_letters=None)
-    rant = documents(spark, [(1, f"{Writer(seed=2).text(90)} snarfles snarfling snarflehead")])
-    scores = rant.select(*(toxicity_score(F.col("text"), model) for model in (by_word, by_stem)))
-    assert [score >= THRESHOLD for score in scores.first()] == [False, True]
+def test_a_word_that_only_begins_like_an_insult_is_harmless(spark, learned):
+    texts = [f"{Writer(seed=2).text(30)} {word}" for word in ("snarfle", "snarfleboard")]
+    scores = spark.range(1).select(*(toxicity_score(F.lit(text), learned[1]) for text in texts))
+    assert [score >= THRESHOLD for score in scores.first()] == [True, False]
+
+
+def test_continuation_counts_equal_plain_loops(spark):
+    draw, predecessors = Writer().random, defaultdict(lambda: (set(), set()))
+    rows = [(n % 2, n % 3 % 2, draw.choices(range(1, 7), k=n)) for n in range(1, 25)]
+    for label, half, words in rows:
+        padded = [kneser_ney.START] * 2 + words
+        for earlier, previous, word in zip(padded, padded[1:], words):
+            for part in (half, 2):
+                predecessors[previous, word, part][label].add(earlier)
+    counts = continuation_counts(
+        spark.createDataFrame(rows, "label INT, half INT, words ARRAY<BIGINT>")
+    )
+    expected = ((*key, *map(len, seen)) for key, seen in predecessors.items())
+    assert sorted(counts.collect()) == sorted(expected)
