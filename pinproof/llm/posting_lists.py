@@ -7,7 +7,8 @@ That ratio is set from exact searches, so that the recall holds however the data
 
 Tables have a ``vec_id`` and an ``embedding``; other columns are ignored. Rows without an id, and
 vectors that are null, zero or hold a null or non-finite component, take no part. Repeated rows
-count once, and a short vector counts as padded with zeros.
+count once, a short vector counts as padded with zeros, and no rows give no neighbours. A task's
+memory depends neither on ties nor on the size of the numbers.
 """
 
 import math
@@ -30,6 +31,9 @@ _FEWEST_LISTS = 3
 _SAMPLES_PER_LIST = 4
 # A task compares about so many queries with so many postings at a time.
 _BLOCK_ROWS = 2048
+# However many of them tie, it keeps so many pairs, and subtracts so many numbers, at a time.
+_PAIRS_PER_STEP = 1 << 16
+_NUMBERS_PER_STEP = 1 << 20
 _HITS = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 
@@ -134,7 +138,7 @@ def _exact_neighbours(index: VectorIndex, queries: pa.Table) -> DataFrame:
     """A few queries against all vectors, block by block."""
     vectors = index.postings.filter("home").select("vector", "ids")
     count = index.neighbours
-    return _ranked(_per_block(vectors, lambda block: _closest(queries, block, count), _HITS), count)
+    return _ranked(_per_block(vectors, lambda block: closest(queries, block, count), _HITS), count)
 
 
 def _pruning_ratio(index: VectorIndex, sample: pa.Table, recall: float) -> float:
@@ -172,7 +176,7 @@ def _search_lists(index: VectorIndex, queries: DataFrame, ratio: float) -> DataF
         return batch.append_column("lists", pa.array(lists, pa.list_(pa.int32())))
 
     def compare(visitors: pa.Table, postings: pa.Table) -> pa.Table:
-        return pa.table(_closest(visitors, postings, count))
+        return pa.table(closest(visitors, postings, count))
 
     routed = _per_block(queries, route, f"{queries.schema.toDDL()}, lists ARRAY<INT>")
     visits = store(routed).table.selectExpr("id", "vector", "explode(lists) AS list_no")
@@ -230,27 +234,39 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _closest(queries: pa.Table, postings: pa.Table | pa.RecordBatch, count: int) -> pa.RecordBatch:
+def closest(queries: pa.Table, postings: pa.Table | pa.RecordBatch, count: int) -> pa.RecordBatch:
     """For each query the ``count`` nearest ids of the postings, with exact distances."""
     sides = (queries["vector"], postings["vector"])
     width = max(pc.max(pc.list_value_length(side)).as_py() or 1 for side in sides)
     asked, posted = (_matrix(side, width) for side in sides)
 
+    squares, step = (posted**2).sum(axis=1), max(_PAIRS_PER_STEP // max(len(posted), 1), 1)
+    query_ids, found = queries["id"].to_numpy(), []
+    for first in range(0, max(len(asked), 1), step):
+        query, posting, scores = _contenders(asked[first : first + step], posted, squares, count)
+        ids = postings["ids"].take(posting)
+        pair = pc.list_parent_indices(ids).to_numpy()
+        hits = np.rec.fromarrays(
+            [query_ids[first + query[pair]], scores[pair], pc.list_flatten(ids).to_numpy()],
+            names="query_id,score,vec_id",
+        )
+        hits = hits[hits.query_id != hits.vec_id]
+        hits = hits[np.lexsort((hits.vec_id, hits.score, hits.query_id))]
+        found.append(hits[np.arange(len(hits)) - hits.query_id.searchsorted(hits.query_id) < count])
+    best = np.concatenate(found)
+    return pa.record_batch({name: best[name] for name in ("query_id", "vec_id", "score")})
+
+
+def _contenders(
+    asked: np.ndarray, posted: np.ndarray, squares: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of a query and a posting that may be among its nearest, with exact distances."""
     # A matrix product narrows the choice, leaving room for its rounding and the query's own row.
-    squares = (posted**2).sum(axis=1)
     rough = squares - 2 * asked @ posted.T
-    slack = 1e-12 * (squares.max(initial=0) + (asked**2).sum(axis=1, keepdims=True))
-    bar = np.partition(rough, count, axis=1)[:, [count]] if len(posted) > count else np.inf
-    query, posting = np.nonzero(rough <= bar + slack)
-    scores = np.sqrt(((asked[query] - posted[posting]) ** 2).sum(axis=1))
-
-    ids = postings["ids"].take(posting)
-    pair = pc.list_parent_indices(ids).to_numpy()
-    hits = np.rec.fromarrays(
-        [queries["id"].to_numpy()[query[pair]], scores[pair], pc.list_flatten(ids).to_numpy()],
-        names="query_id,score,vec_id",
-    )
-    hits = hits[hits.query_id != hits.vec_id]
-    hits = hits[np.lexsort((hits.vec_id, hits.score, hits.query_id))]
-    hits = hits[np.arange(len(hits)) - hits.query_id.searchsorted(hits.query_id) < count]
-    return pa.record_batch({name: hits[name] for name in ("query_id", "vec_id", "score")})
+    slack = 1e-12 * (squares + (asked**2).sum(axis=1, keepdims=True))
+    bar = np.partition(rough + slack, count, axis=1)[:, [count]] if len(posted) > count else np.inf
+    query, posting = np.nonzero(~(rough - slack > bar))
+    scores, step = np.empty(len(query)), max(_NUMBERS_PER_STEP // posted.shape[1], 1)
+    for some in (slice(first, first + step) for first in range(0, len(query), step)):
+        scores[some] = np.sqrt(((asked[query[some]] - posted[posting[some]]) ** 2).sum(axis=1))
+    return query, posting, scores

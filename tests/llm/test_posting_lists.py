@@ -1,12 +1,15 @@
 import math
 from collections import Counter
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pinproof.llm import posting_lists
 from pinproof.llm.centroids import CentroidGraph, balanced_centroids
-from pinproof.llm.posting_lists import build_index, measure_recall, search
+from pinproof.llm.posting_lists import build_index, closest, measure_recall, search
 from tests.llm.corpus import table
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
@@ -71,3 +74,24 @@ def test_a_sample_of_all_queries_makes_the_recall_exact(spark):
     share = sum(hit.vec_id in nearest[hit.query_id] for hit in found.collect()) / nearest.size
     assert share >= 0.9
     assert measure_recall(index, rows, found, sample_queries=len(points)) == pytest.approx(share)
+
+
+@pytest.mark.parametrize("case", ["one huge vector", "equal distances"])
+def test_a_full_block_stays_small_in_memory(case):
+    rng = np.random.default_rng(0)
+    asked, posted = rng.standard_normal((2, 2048, 64))
+    if case == "one huge vector":
+        posted[5] *= 1e30
+    else:
+        is_early = np.arange(64) < 32
+        asked, posted = np.sign(asked) * is_early, np.sign(posted) * ~is_early
+    queries = pa.table({"id": np.arange(-2048, 0), "vector": list(asked)})
+    postings = pa.table({"ids": [[n] for n in range(2048)], "vector": list(posted)})
+    tracemalloc.start()
+    found = closest(queries, postings, 10)["vec_id"].to_numpy().reshape(-1, 10)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50 << 20
+    for query, nearest in zip(asked, found, strict=True):
+        distances = np.linalg.norm(posted - query, axis=1)
+        assert (nearest == np.argsort(distances, stable=True)[:10]).all()
