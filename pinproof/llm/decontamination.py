@@ -18,7 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pinproof.llm.spans import merge_spans, replace_spans
 from pinproof.llm.tables import packed, unpacked, with_offsets
 from pinproof.operators.arrays import expand_ranges, run_starts
-from pinproof.storage.scratch import store
+from pinproof.operators.relational import join_lookup
+from pinproof.storage.scratch import release, store
 
 WINDOW_WORDS = 13
 # So much benchmark text makes an index of about 70 MB.
@@ -105,15 +106,24 @@ def with_overlap(
 
     Null and empty texts have no words, and long ones are scanned whole. Each row is judged alone,
     whatever its id. A repeated item counts once; one without an id is found but not listed. A
-    benchmark of more than ``broadcast_bytes`` is broadcast in parts, one scan after the other.
+    benchmark of more than ``broadcast_bytes`` is broadcast in parts, one scan after the other, of
+    which only the hits are stored. No documents give no rows, and no items no hits.
     """
-    marked = packed(docs)
-    for part, index in enumerate(_indexes(benchmark, window_words, broadcast_bytes)):
-        found = _scan(F.col("row.text"), index)
-        if part:
-            marked = store(marked).table.withColumn("more", found)
-            found = _combined(F.col("found"), F.col("more"))
-        marked = marked.select("row", found.alias("found"))
+    text, indexes = F.col("text"), _indexes(benchmark, window_words, broadcast_bytes)
+    digest = F.sha2(text, 256).alias("digest")
+    marked, hits = packed(docs, found=_scan(text, next(indexes)), digest=digest), None
+    for index in indexes:
+        scanned = docs.select(digest, _scan(text, index).alias("found"))
+        new, earlier = scanned.filter("size(found.spans) > 0").distinct(), hits
+        if earlier is not None:
+            both = new.join(earlier.toDF("digest", "more"), "digest", "full")
+            new = both.select("digest", _combined(F.col("found"), F.col("more")).alias("found"))
+        hits = store(new).table
+        if earlier is not None:
+            release(earlier)
+    if hits is not None:
+        marked = join_lookup(marked, hits.toDF("digest", "more"), ["digest"])
+        marked = marked.withColumn("found", _combined(F.col("found"), F.col("more")))
     hit = F.aggregate(
         "found.word_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
     )
@@ -166,12 +176,14 @@ def _scan(text: Column, index: WindowIndex) -> Column:
 
 
 def _combined(found: Column, more: Column) -> Column:
-    return F.struct(
+    """The overlaps of one text with two parts of a benchmark, of which one may be null."""
+    both = F.struct(
         found["n_words"].alias("n_words"),
         merge_spans(F.concat(found["word_spans"], more["word_spans"])).alias("word_spans"),
         merge_spans(F.concat(found["spans"], more["spans"])).alias("spans"),
         F.sort_array(F.array_union(found["items"], more["items"])).alias("items"),
     )
+    return F.when(found.isNull(), more).when(more.isNull(), found).otherwise(both)
 
 
 def _words(text: bytes) -> list[bytes]:

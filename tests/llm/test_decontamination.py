@@ -47,6 +47,23 @@ def test_overlap_equals_brute_force(spark, broadcast_bytes):
     ) == Counter((doc_id, *plain_overlap(text, items)) for doc_id, text in rows)
 
 
+def test_a_benchmark_in_ten_parts_stores_no_document(spark, monkeypatch):
+    def spy(rows):
+        stored.append(rows.columns)
+        return store(rows)
+
+    writer, stored, store = Writer(), [], decontamination.store
+    items = [(n, writer.text(40)[:99]) for n in range(10)]
+    rows = [(n, f"{text} {writer.text(9)} {items[n - 1][1]}") for n, text in items]
+    monkeypatch.setattr(decontamination, "store", spy)
+    found = with_overlap(documents(spark, rows), table(spark, items, ITEMS), broadcast_bytes=100)
+    assert stored[1:] == [["digest", "found"]] * 9
+    overlaps = ((row.doc_id, row.n_words, row.n_hit, *row["items"]) for row in found.collect())
+    assert sorted(overlaps) == [
+        (doc_id, *plain_overlap(text, items)) for doc_id, text in rows
+    ]
+
+
 def test_equal_hashes_of_different_windows_are_no_hits(monkeypatch):
     monkeypatch.setattr(decontamination, "_MULTIPLIER", np.uint64(1))
     index = WindowIndex([("first", b"a b c"), ("second", b"c b a")], 13)
