@@ -6,22 +6,25 @@ the blocked seeds against the links, to the hosts that point at them (Krishnan a
 2006). An address that no rule covers is blocked if its host's distrust outweighs its trust.
 
 Everything is joins and aggregations. The pages are reduced to edges between hosts before anything
-is shuffled, and each pass of the propagation is written to the shared folder.
+is shuffled. The edges are stored in buckets once, so a pass of the propagation moves only scores,
+and its table in the shared folder takes the place of the one before.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from itertools import count
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pinproof.llm.tables import broadcast_if_small
 from pinproof.operators.relational import join_lookup
-from pinproof.storage.scratch import store
+from pinproof.storage.bucketed import BucketedTable
+from pinproof.storage.scratch import Stored, release, store, work_folder
 
 ALLOW, BLOCK = "allow", "block"
+_SCORES = ("trust", "distrust")
 
 # Weight that runs in a circle never dies out entirely.
 _LEAST_TOLERANCE = 1e-12
@@ -69,48 +72,69 @@ def host_reputation(
     passes: int | None = None,
     tolerance: float = 1e-4,
     pass_limit: int = 1000,
+    margin: Column | None = None,
 ) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that the seeds reach.
 
-    ``seeds`` has a ``host``, its ``verdict`` and a ``weight``. In each pass a host hands on
+    ``seeds`` has a ``host``, its ``verdict`` and a positive ``weight``. In a pass a host hands on
     ``damping`` times what it has just received, in equal shares. The sums are personalised
     PageRank in units of a seed's weight, so thresholds do not depend on the size of the graph.
 
     Passes go on until all scores together lack at most ``tolerance``, and it is an error if
     ``pass_limit`` comes first. Give ``passes`` to count only paths of up to so many links.
+    ``margin`` may say by how much a host's scores could rise without that mattering. Then passes
+    also stop once less is still to come than any host's margin, even one that is not reached yet.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    arcs = links.selectExpr(
-        f"stack(2, '{ALLOW}', src, dst, '{BLOCK}', dst, src) AS (verdict, host, receiver)"
-    )
-    arcs = store(arcs).table
-    degrees = arcs.groupBy("verdict", "host").agg(F.count("*").alias("degree"))
-    arcs = store(join_lookup(arcs, degrees, ["verdict", "host"])).table
-
-    def summed(shares: DataFrame) -> DataFrame:
-        return shares.groupBy("verdict", "host").agg(F.sum("weight").cast("double").alias("weight"))
-
-    def still_to_come(wave: DataFrame) -> float:
-        """No more than this can follow, even if every host hands on its share for ever."""
-        return (wave.agg(F.sum(F.abs("weight"))).first()[0] or 0) * damping / (1 - damping)
-
-    waves = [store(summed(seeds))]
-    while (passes is None or len(waves) <= passes) and still_to_come(waves[-1].table) > tolerance:
-        if len(waves) > pass_limit:
-            raise RuntimeError(f"the reputation has not settled after {pass_limit} passes")
-        reached = join_lookup(arcs, broadcast_if_small(waves[-1]), ["verdict", "host"], "inner")
-        share = damping * F.col("weight") / F.col("degree")
-        handed = reached.select("verdict", F.col("receiver").alias("host"), share.alias("weight"))
-        waves.append(store(summed(handed)))
-    return (
-        reduce(DataFrame.union, (wave.table for wave in waves))
-        .groupBy("host")
-        .agg(
-            F.expr(f"sum(IF(verdict = '{ALLOW}', weight, 0)) AS trust"),
-            F.expr(f"sum(IF(verdict = '{BLOCK}', weight, 0)) AS distrust"),
-        )
-    )
+    spark, margin = links.sparkSession, F.lit(0.0) if margin is None else margin
+    own = (f"double(IF(verdict = '{side}', weight, 0))" for side in (ALLOW, BLOCK))
+    seeded, total, narrowest = _summed(seeds.selectExpr("host", *own), margin)
+    arcs, scores, gained = _arcs(links), seeded, total
+    if not arcs.rows:
+        return scores
+    unreached = spark.sql("SELECT 0D AS trust, 0D AS distrust").select(margin).first()[0]
+    with work_folder(spark) as folder:
+        table = BucketedTable(spark, folder, "host")
+        table.replace(arcs.table)
+        release(arcs.table)
+        by_host = table.for_joins()
+        for done in count():
+            # No more than this can follow, even if every host hands on its share for ever.
+            to_come = gained * damping / (1 - damping)
+            if done == passes or to_come <= tolerance or to_come < min(narrowest, unreached):
+                return scores
+            if done == pass_limit:
+                raise RuntimeError(f"the reputation has not settled after {pass_limit} passes")
+            shares = (f"{damping}D * {side} * {side}_share" for side in _SCORES)
+            handed = by_host.join(scores).selectExpr("receiver", *shares)
+            earlier, before = scores, total
+            scores, total, narrowest = _summed(handed.union(seeded), margin)
+            gained = total - before
+            if earlier is not seeded:
+                release(earlier)
+
+
+def _arcs(links: DataFrame) -> Stored:
+    """Which share of a ``host``'s trust and of its distrust goes to each ``receiver``."""
+    both_ways = "stack(2, 1, src, dst, 0, dst, src) AS (forward, host, receiver)"
+    arcs = store(links.selectExpr(both_ways))
+    if not arcs.rows:
+        return arcs
+    degrees = arcs.table.groupBy("forward", "host").count()
+    shares = ("forward / count AS trust_share", "(1 - forward) / count AS distrust_share")
+    shared = join_lookup(arcs.table, degrees, ["forward", "host"])
+    stored = store(shared.selectExpr("host", "receiver", *shares))
+    release(arcs.table)
+    return stored
+
+
+def _summed(shares: DataFrame, margin: Column) -> tuple[DataFrame, float, float]:
+    """The stored scores of each host, their total, and the narrowest margin among them."""
+    hosts, seen = shares.toDF("host", *_SCORES).filter("trust + distrust > 0"), Observation()
+    scores = hosts.groupBy("host").agg(*(F.sum(side).alias(side) for side in _SCORES))
+    figures = (F.expr("sum(trust + distrust) AS total"), F.min(margin).alias("margin"))
+    return store(scores.observe(seen, *figures)).table, *(n or 0.0 for n in seen.get.values())
 
 
 def judge_urls(
@@ -120,6 +144,7 @@ def judge_urls(
     least_distrust: float = 0.1,
     distrust_ratio: float = 2.0,
     passes: int = 1000,
+    verdicts_only: bool = False,
 ) -> DataFrame:
     """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and its host's scores.
 
@@ -127,12 +152,12 @@ def judge_urls(
     a rule, a page is blocked if its host has at least ``least_distrust``, and more than
     ``distrust_ratio`` times its trust. A host is a seed by the shares of its pages that the rules
     allow and block. Long lists of known hosts belong in ``more_seeds`` (see ``host_reputation``).
-    Scores are propagated until they lack at most a thousandth of ``least_distrust``. It is an
-    error if that takes more than ``passes``.
+    Scores are propagated until they lack at most a thousandth of ``least_distrust``, or with
+    ``verdicts_only`` until no verdict can change. It is an error if that takes over ``passes``.
 
     A url that is null or lacks ``://`` has an empty host and path and is allowed. Null html has no
     links, and a link counts once however often it is repeated. Repeated rows and null ids stay as
-    they are. Other input columns are ignored.
+    they are, no rows give none, and other input columns are ignored.
     """
     url = F.col("url")
     located = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
@@ -146,9 +171,14 @@ def judge_urls(
     if more_seeds is not None:
         seeds = seeds.union(more_seeds.select(*seeds.columns))
     links, tolerance = host_links(pages), max(least_distrust / 1000, _LEAST_TOLERANCE)
-    scores = store(host_reputation(links, seeds, tolerance=tolerance, pass_limit=passes))
-    distrust = F.col("distrust")
-    suspect = (distrust >= least_distrust) & (distrust > distrust_ratio * F.col("trust"))
+    distrust, outweighed = F.col("distrust"), distrust_ratio * F.col("trust")
+    suspect = (distrust >= least_distrust) & (distrust > outweighed)
+    margin = F.when(suspect, (distrust - outweighed) / max(distrust_ratio, 1)).otherwise(
+        F.greatest(F.lit(least_distrust), outweighed) - distrust
+    )
+    margin = margin if verdicts_only else None
+    limits = {"tolerance": tolerance, "pass_limit": passes, "margin": margin}
+    scores = store(host_reputation(links, seeds, **limits))
     return (
         join_lookup(ruled, broadcast_if_small(scores), ["host"])
         .fillna(0.0, ["trust", "distrust"])

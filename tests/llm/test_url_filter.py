@@ -5,6 +5,7 @@ import pytest
 
 from pinproof.llm.queries import URL_RULES
 from pinproof.llm.url_filter import ALLOW, BLOCK, Rule, host_reputation, judge_urls
+from pinproof.storage import files, scratch
 from tests.llm.corpus import bag, table
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -81,3 +82,22 @@ def test_distrust_is_propagated_until_it_has_settled(spark):
 def test_running_out_of_passes_is_an_error(spark):
     with pytest.raises(RuntimeError, match="not settled after 2 passes"):
         judge_urls(ring(spark, 3), [Rule(BLOCK, "h0", "/")], passes=2)
+
+
+def test_an_early_stop_gives_the_verdicts_of_the_matrix_solution(spark):
+    # A made-up web in which a third of the hosts point at one hub.
+    linked = np.random.default_rng(1).random((60, 60)) < 0.02
+    linked[::3, 7] = True
+    np.fill_diagonal(linked, False)
+    anchors = ("".join(f"<a href=//h{n}>" for n in np.flatnonzero(row)) for row in linked)
+    pages = table(spark, [(n, f"http://h{n}/", html) for n, html in enumerate(anchors)], PAGES)
+    trust, distrust = (
+        weight * np.linalg.inv(np.eye(60) - 0.85 * arcs / arcs.sum(1, keepdims=True).clip(1))[seed]
+        for arcs, seed, weight in ((linked, 3, 1.0), (linked.T, 7, 3.0))
+    )
+    seeds = seed_table(spark, [("h3", ALLOW, 1.0), ("h7", BLOCK, 3.0)])
+    before = len(files.list_entries(scratch.shared_folder(spark)))
+    judged = judge_urls(pages, [], seeds, verdicts_only=True).filter(f"verdict = '{BLOCK}'")
+    assert len(files.list_entries(scratch.shared_folder(spark))) <= before + 3
+    blocked = np.flatnonzero((distrust >= 0.1) & (distrust > 2 * trust)).tolist()
+    assert sorted(row.page_id for row in judged.collect()) == blocked and 10 < len(blocked) < 50
