@@ -5,7 +5,7 @@ of them are right: expectation-maximisation infers their reliabilities from wher
 the probabilistic labels that follow train the final span classifier.
 
 Candidates, votes, counts and the classifier are Spark expressions, and no text is shuffled. Only
-the counts of distinct ballots leave Spark. The rules, not the corpus, bound their number.
+the learned names and the counts of distinct ballots leave Spark, and both are bounded.
 """
 
 from typing import NamedTuple
@@ -15,7 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinproof.llm.logistic import fit_logistic, sigmoid
-from pinproof.llm.personal_rules import KINDS, LABELERS, TRAITS, Kind
+from pinproof.llm.personal_rules import (
+    IMPERSONAL_WORDS,
+    KINDS,
+    SALUTATION_WORDS,
+    TITLED_NAME,
+    TRAITS,
+    Gazetteers,
+    Kind,
+    labelers,
+)
 from pinproof.llm.spans import find_matches, let, mask_spans
 
 THRESHOLD = 0.6
@@ -25,45 +34,79 @@ _PRIOR_VOTES = 20
 _MAX_EM_STEPS = 500
 _DROPOUT = 0.1
 _RIDGE = 1.0
+_LONGEST_NAME = 64
 
 
 class SpanModel(NamedTuple):
-    """Each labeler's estimated reliability, and a weight for each vote, trait and kind."""
+    """Each labeler's reliability, a weight for each vote, trait and kind, and the learned names."""
 
     reliabilities: dict[str, float]
     weights: list[float]
+    gazetteers: Gazetteers
 
 
-def fit_span_model(docs: DataFrame) -> SpanModel:
-    """Learn from the candidates in all texts. Without any, the labelers weigh alike."""
-    ballots = F.explode(F.transform(_candidates(F.col("text")), lambda span: _features(span)))
+def fit_span_model(docs: DataFrame, gazetteer_size: int = 20_000) -> SpanModel:
+    """Learn from the candidates in all texts. Without any, as without rows, labelers weigh alike.
+
+    The model keeps the ``gazetteer_size`` names that most documents put after a title.
+    """
+    gazetteers = learn_gazetteers(docs, gazetteer_size)
+    voters = labelers(gazetteers)
+    ballots = F.explode(F.transform(_candidates(F.col("text")), lambda s: _features(s, gazetteers)))
     tally = sorted(docs.select(ballots.alias("features")).groupBy("features").count().collect())
-    width = len(LABELERS) + len(TRAITS) + len(KINDS)
+    width = len(voters) + len(TRAITS) + len(KINDS)
     features = np.array([ballot for ballot, _ in tally], float).reshape(-1, width)
     counts = np.array([count for _, count in tally], float)
-    reliabilities = estimate_reliabilities(features[:, : len(LABELERS)], counts)
-    weights = _train_classifier(features, counts, reliabilities)
-    return SpanModel(dict(zip(LABELERS, reliabilities.tolist())), weights.tolist())
+    votes, kinds = features[:, : len(voters)], features[:, -len(KINDS) :]
+    reliabilities, priors = estimate_reliabilities(votes, counts, kinds)
+    labels = sigmoid(votes @ _log_odds(reliabilities) + kinds @ _log_odds(priors))
+    # A candidate on which nobody votes has no label, and is never reported.
+    weights = _train_classifier(features, labels, counts * votes.any(axis=1), reliabilities)
+    return SpanModel(dict(zip(voters, reliabilities.tolist())), weights.tolist(), gazetteers)
+
+
+def learn_gazetteers(docs: DataFrame, size: int) -> Gazetteers:
+    """The first and last words of the names that follow a title in two documents at least."""
+    titled = F.array_distinct(F.regexp_extract_all("text", F.lit(TITLED_NAME), 1))
+    words = F.split(F.lower("name"), " ")
+    sides = "stack(2, true, IF(size(words) > 1, words[0], NULL), false, element_at(words, -1))"
+    counted = (
+        docs.select(F.explode_outer(titled).alias("name"))
+        .select(words.alias("words"))
+        .filter(~F.arrays_overlap("words", F.lit(IMPERSONAL_WORDS + SALUTATION_WORDS)))
+        .selectExpr(f"{sides} AS (is_given, word)")
+        .groupBy("is_given", "word")
+        .count()
+        .filter(f"count > 1 AND length(word) <= {_LONGEST_NAME}")
+    )
+    found = counted.orderBy(F.desc("count"), "word", "is_given").take(size)
+    given, family = ([row.word for row in found if row.is_given == side] for side in (True, False))
+    return Gazetteers(given, family)
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each labeler is right when it votes, given ballots of 1, -1 and 0 and their counts.
+def estimate_reliabilities(
+    votes: np.ndarray, counts: np.ndarray, kinds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How often each labeler is right when it votes, and how often each kind is personal.
 
-    Labelers are taken to err independently and to be no worse than chance. A lone vote says
-    nothing about its labeler, so only ballots with several count.
+    Each row is a ballot of 1, -1 and 0, its count and a flag for each kind. Labelers are taken to
+    err independently and to be no worse than chance. A lone vote says nothing about its labeler,
+    so only ballots with several count.
     """
     counts = counts * (np.abs(votes).sum(axis=1) > 1)
     cast = counts @ np.abs(votes)
     reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
+    priors = np.full(kinds.shape[1], 0.5)
     for _ in range(_MAX_EM_STEPS):
-        personal = sigmoid(votes @ _log_odds(reliabilities))
-        right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
-        earlier = reliabilities
+        personal = counts * sigmoid(votes @ _log_odds(reliabilities) + kinds @ _log_odds(priors))
+        right = personal @ (votes > 0) + (counts - personal) @ (votes < 0)
+        earlier = np.concatenate([reliabilities, priors])
         smoothed = (right + _PRIOR_RELIABILITY * _PRIOR_VOTES) / (cast + _PRIOR_VOTES)
         reliabilities = np.maximum(smoothed, 0.5)
-        if np.allclose(reliabilities, earlier, rtol=0, atol=1e-9):
+        priors = (personal @ kinds + _PRIOR_VOTES / 2) / (counts @ kinds + _PRIOR_VOTES)
+        if np.allclose(np.concatenate([reliabilities, priors]), earlier, rtol=0, atol=1e-9):
             break
-    return reliabilities
+    return reliabilities, priors
 
 
 def personal_spans(text: Column, model: SpanModel, threshold: float = THRESHOLD) -> Column:
@@ -81,11 +124,12 @@ def personal_spans(text: Column, model: SpanModel, threshold: float = THRESHOLD)
         return F.struct(
             *(span[field].alias(field) for field in ("start", "end", "kind", "base")),
             (1 / (1 + F.exp(-logit))).alias("score"),
-            F.array_contains(F.slice(features, 1, len(LABELERS)), 1).alias("backed"),
+            F.array_contains(F.slice(features, 1, len(model.reliabilities)), 1).alias("backed"),
         )
 
     judged = F.transform(
-        _candidates(text), lambda span: let(_features(span), lambda known: judge(span, known))
+        _candidates(text),
+        lambda span: let(_features(span, model.gazetteers), lambda known: judge(span, known)),
     )
     kept = F.filter(judged, lambda span: span.base | (span.backed & (span.score >= threshold)))
     return F.sort_array(F.transform(kept, lambda span: span.dropFields("backed")))
@@ -126,25 +170,24 @@ def _candidates(text: Column) -> Column:
     )
 
 
-def _features(span: Column) -> Column:
+def _features(span: Column, gazetteers: Gazetteers) -> Column:
     """A candidate's votes, then its traits, then a flag for each kind."""
     return F.array(
-        *(labeler(span) for labeler in LABELERS.values()),
+        *(labeler(span) for labeler in labelers(gazetteers).values()),
         *(trait(span).cast("int") for trait in TRAITS.values()),
         *((span.kind == kind.name).cast("int") for kind in KINDS),
     )
 
 
 def _train_classifier(
-    features: np.ndarray, counts: np.ndarray, reliabilities: np.ndarray
+    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, reliabilities: np.ndarray
 ) -> np.ndarray:
-    """Fit the probabilistic labels, where a candidate on which nobody votes is not personal.
+    """Fit the probabilistic labels.
 
     Each ballot is also shown with one vote hidden. Otherwise the classifier would only repeat the
     labelers, and learn nothing from kinds and traits.
     """
     votes = features[:, : len(reliabilities)]
-    labels = sigmoid(votes @ _log_odds(reliabilities)) * votes.any(axis=1)
     views, weights = [features], [counts]
     for labeler, cast in enumerate(votes.T != 0):
         views.append(features * (np.arange(features.shape[1]) != labeler))

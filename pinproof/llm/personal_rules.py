@@ -4,7 +4,7 @@ Repeats in the patterns are possessive, and begin only where a run of their char
 keeps the matches the same, but spares Java's matcher deep recursion and quadratic time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -30,6 +30,19 @@ IMPERSONAL_WORDS = """
     island lake library licence license ltd ministry museum national noreply office park press prize
     public river road saint school society software states station street support united university
 """.split()
+# Titles that stand directly before a name, and words that take a name's place in a salutation.
+TITLES = "Mr Mrs Ms Dr Dear Herr Frau Madame Monsieur Señor Señora".split()
+SALUTATION_WORDS = """
+    all colleague colleagues customer customers friend friends hiring madam manager member members
+    president reader readers sir team user valued
+""".split()
+
+
+class Gazetteers(NamedTuple):
+    """Given and family names that a corpus has shown, in lower case."""
+
+    given: Sequence[str] = ()
+    family: Sequence[str] = ()
 
 
 def _digits(value: Column) -> Column:
@@ -79,6 +92,8 @@ class Kind(NamedTuple):
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _PROPER = r"\p{Lu}\p{Ll}++"
+_TITLE = f"(?:{'|'.join(TITLES)})"
+TITLED_NAME = rf"(?=[A-Z]){_TITLE}\.? (?!{_TITLE}\b)({_PROPER}(?: {_PROPER}){{0,2}})"
 _DIGIT = "[0-9]"
 # Tested first, so that a list of words is not tried at every digit and space.
 _WORD_START = r"(?=\p{L})(?<!\p{L})"
@@ -154,7 +169,7 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:Mrs?|Ms|Dr|Dear|Herr|Frau) )"
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_TITLE} )"
         rf"{_PROPER}(?: {_PROPER}){{1,2}}",
         needs="",
         cues="mrs?|ms|dr|dear|herr|frau|madame|monsieur|señora?|name|signed|patient",
@@ -203,6 +218,20 @@ LABELERS: dict[str, Callable[[Column], Column]] = {
         against=_follows(span, "version|release|build|isbn|order|invoice|serial|tracking", 1)
     ),
 }
+
+
+def labelers(learned: Gazetteers) -> dict[str, Callable[[Column], Column]]:
+    """The fixed labelers, and one for each gazetteer that was learned."""
+
+    def lists(names: Sequence[str], side: int) -> Callable[[Column], Column]:
+        return lambda span: _vote(F.lower(F.substring_index(span.value, " ", side)).isin(*names))
+
+    return LABELERS | {
+        "gazetteer: learned given name": lists(learned.given, 1),
+        "gazetteer: learned family name": lists(learned.family, -1),
+    }
+
+
 # What the span classifier sees besides the kind and the votes.
 TRAITS: dict[str, Callable[[Column], Column]] = {
     "grouped digits": lambda span: span.value.rlike("[0-9][ -][0-9]"),

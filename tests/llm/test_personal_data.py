@@ -25,13 +25,14 @@ MASKED = {
     "pay with 4111-1111-1111-1111.": "pay with [CARD].",
     "phone: 555-555-0100": "phone: [TELEPHONE]",
     "I met Mr Zorblat Quux and Mary Smith today": "I met Mr [NAME] and [NAME] today",
+    "later Zorblat Quux spoke": "later [NAME] spoke",
     "born on 1990-02-03, SSN 219-09-9999": "born on [BIRTHDAY], SSN [SSN]",
     "to GB82 WEST 1234 5698 7654 32 please": "to [IBAN] please",
     "who lives at 12 Madeup Lane.": "who lives at [ADDRESS].",
 }
 CLEAN = [
     "Licensed under the Apache License, Version 2.0.",
-    "at Smith College on 1990-02-03, Zorblat Quux spoke",
+    "at Smith College on 1990-02-03, Frobnic Vex spoke",
     "order 555-555-0100, lot 4111111111111112, form 123-45-6789, host 300.1.1.1",
 ]
 
@@ -85,4 +86,41 @@ def test_reliabilities_are_recovered_without_labels():
     labels = rng.choice([-1, 1], (50_000, 1))
     votes = np.where(rng.random((50_000, 4)) < truth, labels, -labels)
     ballots, counts = np.unique(votes * (rng.random(votes.shape) < 0.7), axis=0, return_counts=True)
-    assert estimate_reliabilities(ballots, counts) == pytest.approx(truth, abs=0.02)
+    reliabilities, _ = estimate_reliabilities(ballots, counts, np.ones((len(counts), 1)))
+    assert reliabilities == pytest.approx(truth, abs=0.02)
+
+
+def test_each_kind_gets_its_own_prior():
+    rng, shares = np.random.default_rng(0), np.array([0.9, 0.2])
+    kinds = np.eye(2)[rng.integers(2, size=20_000)]
+    labels = np.where(rng.random(20_000) < kinds @ shares, 1, -1)[:, None]
+    votes = np.where(rng.random((20_000, 3)) < 0.8, labels, -labels)
+    _, priors = estimate_reliabilities(votes, np.ones(20_000), kinds)
+    assert priors == pytest.approx(shares, abs=0.02)
+
+
+def test_a_corpus_without_names_still_gives_a_model_that_masks_them(spark, data_dir):
+    model = fit_span_model(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    unseen = documents(spark, enumerate(["I met John Smith.", "Dear Kwame Mensah,", *CLEAN]))
+    masked = [row.text for row in mask_personal_data(unseen, model).collect()]
+    assert masked == ["I met [NAME].", "Dear [NAME],", *CLEAN]
+
+
+def test_learned_names_are_found_without_a_title_in_held_out_texts(spark):
+    writer, syllables = Writer(), ("zo bri qua", "wen dor thi", "plu gar fex")
+    given, family, other = ([word.title() for word in Writer(s).vocabulary[3:]] for s in syllables)
+
+    def pair(first: list[str], second: list[str]) -> str:
+        return f"{writer.random.choice(first)} {writer.random.choice(second)}"
+
+    titles = ["Dear", "Mr.", "with", "Dear Valued Customer,"] * 100
+    corpus = [f"{title} {pair(given, family)} and {pair(other, other)}" for title in titles]
+    model = fit_span_model(documents(spark, enumerate(corpus)))
+    seen = set(re.findall(r"(\w+ \w+) and", str(corpus)))
+    people = {pair(given, family) for _ in range(200)} - seen
+    things = {"Valued Customer", *(pair(other, other) for _ in range(200))}
+    sentences = (f"{writer.text(5)} {name} spoke" for name in people | things)
+    held_out = documents(spark, enumerate(sentences))
+    found = held_out.filter(F.size(personal_spans(F.col("text"), model)) > 0).collect()
+    right = sum(" ".join(row.text.split()[-3:-1]) in people for row in found)
+    assert right >= 0.95 * len(people) and right >= 0.98 * len(found)
