@@ -102,7 +102,7 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 
     Null and empty texts have no spans, and long ones are scanned whole. Rows are scanned one by
     one, so null and repeated ids stay as they are. Other input columns are ignored.
-    ``spans.mask_spans`` hides the findings in the text.
+    No rows give none. ``spans.mask_spans`` hides the findings in the text.
     """
     scanned = store(
         docs.select(

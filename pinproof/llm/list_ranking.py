@@ -22,7 +22,11 @@ GROUP_ROWS = 65_536
 
 
 def sums_before(
-    elements: DataFrame, weights: Sequence[str], near: Column, rows: int, group_rows: int = GROUP_ROWS
+    elements: DataFrame,
+    weights: Sequence[str],
+    near: Column,
+    rows: int,
+    group_rows: int = GROUP_ROWS,
 ) -> DataFrame:
     """For each ``id``, the sums of the whole-number ``weights`` over all earlier elements.
 
@@ -37,9 +41,11 @@ def sums_before(
         return _contract(group, weights)
 
     levels = []
-    groups = max(math.ceil(rows / group_rows), elements.sparkSession.sparkContext.defaultParallelism)
+    cores = elements.sparkSession.sparkContext.defaultParallelism
+    groups = max(math.ceil(rows / group_rows), cores)
     while True:
-        dealt = elements.select("id", "next", *weights, F.pmod(F.xxhash64(near), groups).alias("to"))
+        group = F.pmod(F.xxhash64(near), groups)
+        dealt = elements.select("id", "next", *weights, group.alias("to"))
         seen = Observation()
         runs = dealt.groupBy("to").applyInArrow(contract, schema)
         counts = (F.expr("count_if(id = head) AS heads"), F.expr("count(next) AS links"))
@@ -48,7 +54,8 @@ def sums_before(
             break
         heads = levels[-1].filter("id = head").select("id", "next", *totals)
         elements, groups = heads.toDF("id", "next", *weights), -(-seen.get["heads"] // group_rows)
-        near = F.least(*(F.xxhash64(F.lit(len(levels)), F.nvl(end, "id")) for end in ("id", "next")))
+        ends = ("id", F.coalesce("next", "id"))
+        near = F.least(*(F.xxhash64(F.lit(len(levels)), end) for end in ends))
 
     sums = levels.pop().select("id", *weights)
     while levels:

@@ -107,6 +107,7 @@ def plan_mix(
 
     No source is read more than ``max_epochs`` times; what it cannot give is shared among the
     others. Each source gives its target rounded to a word, so its last block may be short.
+    A table without rows gives an empty mix.
 
     Null is a source of its own. Null and empty texts have size 0 and are never used; a long text
     spans several blocks. Every row counts, also a repeated one or one without an id. The plan

@@ -126,7 +126,8 @@ def _paths(steps: DataFrame) -> DataFrame:
             "depth",
             "words",
             "node",
-            "IF(depth > 0, struct(node.high ^ high AS high, node.low ^ low AS low), NULL) AS parent",
+            """IF(depth > 0, struct(node.high ^ high AS high, node.low ^ low AS low), NULL)
+               AS parent""",
             "depth = group_size - 1 AS is_last",
         )
     )
@@ -140,7 +141,8 @@ def _with_relatives(nodes: DataFrame) -> DataFrame:
     parents = nodes.selectExpr("node AS parent", "number AS up", "conv_id AS parent_conv_id")
     siblings = with_sequence(nodes, ["parent"], ["conv_id"], carry=["number"])
     siblings = siblings.select(*nodes.columns, F.col("following.number").alias("next_sibling"))
-    related = join_lookup(siblings, parents, ["parent"]).drop("parent").join(children, "node", "left")
+    related = join_lookup(siblings, parents, ["parent"]).drop("parent")
+    related = related.join(children, "node", "left")
     return related.fillna(0, ["n_children"])
 
 
@@ -150,5 +152,8 @@ def _arcs(linked: DataFrame) -> DataFrame:
                bigint(n_children = 0), (n_convs - 1) * words"""
     leave = "2 * number + 1, coalesce(2 * next_sibling, 2 * up + 1), 0L, 0L"
     return linked.selectExpr(
-        "conv_id", "depth", "1L AS place", f"stack(2, {enter}, {leave}) AS (id, next, leaves, saved)"
+        "conv_id",
+        "depth",
+        "1L AS place",
+        f"stack(2, {enter}, {leave}) AS (id, next, leaves, saved)",
     )

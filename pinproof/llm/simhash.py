@@ -52,7 +52,7 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and the
     component is the smallest id that links lead to. Null and empty texts are copies of each other.
     Repeated rows are repeated in the result. A null id links like any other, and names a component
-    only if that has no other id. Other input columns are ignored.
+    only if that has no other id. No rows give none, and other input columns are ignored.
     """
     prints = _fingerprints(docs, F.col("doc_id"), shingle_words)
     leaders = _leaders(prints, max_distance).drop("key")

@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pinproof.storage import files
-from pinproof.storage.scratch import Stored, store
+from pinproof.storage.scratch import Stored
+from pinproof.storage.tables import VersionedTable
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
@@ -22,7 +23,7 @@ class OtherRun(Exception):
 def run_stages(
     spark: SparkSession, stages: Sequence[Stage], data_dir: str, tables: Sequence[str], output: str
 ) -> dict[str, Stored]:
-    """Each stage's result, by name, as stored in ``output/<name>.parquet``.
+    """Each stage's result, by name, as stored in the ``VersionedTable`` ``output/<name>``.
 
     ``tables`` names all that the stages read from ``data_dir``; the first holds the documents.
     """
@@ -31,14 +32,14 @@ def run_stages(
     records = files.NumberedRecords(f"{output}/_complete")
     docs, results = spark.read.parquet(paths[0]), {}
     for number, (name, stage) in enumerate(stages):
-        path = f"{output}/{name}.parquet"
+        table = VersionedTable(spark, f"{output}/{name}")
         if number == len(records):
-            rows = store(stage(spark, docs, data_dir), path).rows
+            rows = table.replace(stage(spark, docs, data_dir)).rows
             records.add(number, {"stage": name, "version": version, "rows": rows})
         record = records[number]
         if (record["stage"], record["version"]) != (name, version):
             raise OtherRun(f"{output} holds a run over other tables or stages")
-        docs = spark.read.parquet(path)
+        docs = table.read()
         results[name] = Stored(docs, record["rows"])
     return results
 

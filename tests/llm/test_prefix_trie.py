@@ -33,7 +33,8 @@ def plain_trie(rows, turnless=()) -> tuple[Counter, Counter]:
         endings[conv_id, node["conv_id"], depth] += 1
     found = Counter()
     for node, parent in reversed(nodes.values()):
-        node.update(leaves=not node["children"], saved=(node["members"] - 1) * node["words"], size=1)
+        saved = (node["members"] - 1) * node["words"]
+        node.update(leaves=not node["children"], saved=saved, size=1)
         if parent:
             parent.update(children=1, leaves=node["leaves"], saved=node["saved"], size=node["size"])
         counts = (node[name] for name in ("members", "children", "leaves", "saved", "size"))
@@ -53,13 +54,14 @@ def test_a_bushy_trie_with_odd_rows(spark):
     # The turns are made up for the test.
     draw, texts = random.Random(4), ["hi", "hi there", " two\twords\n", "", None]
     rows = [
-        (conv_id, draw.choice([turn, turn, 0, None]), draw.choice(["a", "", None]), draw.choice(texts))
+        (conv_id, *map(draw.choice, ([turn, turn, 0, None], ["a", "", None], texts)))
         for conv_id in range(-20, 200)
         for turn in range(draw.randrange(5))
     ]
     rows += [rows[0], (None, 0, "a", "hi"), (300, 0, "ab", "c"), (301, 0, "a", "bc")]
     rows += [(conv_id, 0, "a", "long " * 200_000 + end) for conv_id, end in enumerate("xxy", 400)]
-    trie = build_trie(table(spark, rows, TURNS), table(spark, [(999,), (300,)], "conv_id BIGINT"), 100)
+    listed = table(spark, [(999,), (300,)], "conv_id BIGINT")
+    trie = build_trie(table(spark, rows, TURNS), listed, group_rows=100)
     assert_equals_plain_trie(trie, rows, [999])
 
 

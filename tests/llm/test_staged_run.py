@@ -24,7 +24,8 @@ def run(spark, tmp_path):
 def test_a_stopped_run_repeats_only_the_unfinished_stage(spark, tmp_path, run):
     with pytest.raises(InterruptedError):
         run(even=keep("doc_id % 2 = 0"), large=stop)
-    spark.range(90, 99).toDF("doc_id").write.parquet(str(tmp_path / "out" / "large.parquet"))
+    unfinished = tmp_path / "out" / "large" / "v1-0badc0de"
+    spark.range(90, 99).toDF("doc_id").write.parquet(str(unfinished))
 
     results = run(even=stop, large=keep("doc_id > 0"), none=keep("false"))
     assert [result.rows for result in results.values()] == [3, 2, 0]
