@@ -5,30 +5,36 @@ group are a *link*. An inverted index over the links of the whole corpus tells h
 of ids is linked, and so which token of A best stands in for a token of B.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pinproof.llm.pair_bitmaps import pair_codes
+from pinproof.llm.pair_bitmaps import PairIndex, index_entries, pair_codes, store_index
 from pinproof.llm.token_arrays import Tokens, after_space, in_steps, joined
 from pinproof.llm.tokenizing import Encoder
 
-_BYTES_PER_STEP = 2 << 20
+_BYTES_PER_STEP = 1 << 20
 _SEPARATORS = (",", "|", ";", "")
 _WITHIN_SIDE, _BETWEEN_SIDES, _BETWEEN_GROUPS, _AT_END = range(len(_SEPARATORS))
-_ADDED = "n_a BIGINT, n_b BIGINT, n_groups BIGINT, groups STRING, links ARRAY<BIGINT>"
+_ADDED = "n_a BIGINT, n_b BIGINT, n_groups BIGINT, groups STRING"
 
 
-def align_tokens(docs: DataFrame, first: Encoder, second: Encoder) -> DataFrame:
+def align_corpus(
+    docs: DataFrame,
+    first: Encoder,
+    second: Encoder,
+    summarise: Callable[[Column], Column] = lambda groups: groups,
+) -> PairIndex:
     """Align the tokens that ``first`` (A) and ``second`` (B) give for a space and each whole text.
 
-    Returns ``doc_id``, the token counts ``n_a`` and ``n_b``, ``n_groups``, the ids of all
-    ``groups`` written as ``a1,a2|b1;a3|b2,b3``, and the ``links`` as ``pair_codes``. Pass the
-    result to ``pair_bitmaps.index_pairs`` for counts and scores.
+    Returns the index of all links. Its ``document_scores`` also have ``doc_id``, the token counts
+    ``n_a`` and ``n_b``, ``n_groups``, and the ids of all ``groups`` as ``a1,a2|b1;a3|b2,b3``. Those
+    are several times as long as the text, and only what ``summarise`` makes of them is stored.
 
     A text has no tokens if it is null or empty, or if either tokenizer's tokens do not spell its
     bytes. Every input row gives one row, also one that is repeated or has no id, no rows give none,
@@ -40,10 +46,15 @@ def align_tokens(docs: DataFrame, first: Encoder, second: Encoder) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in in_steps(batch, pc.binary_length(batch["text"]), _BYTES_PER_STEP):
-                yield pa.record_batch({"doc_id": some["doc_id"], **aligner.align(some["text"])})
+                columns = {"doc_id": some["doc_id"], **aligner.align(some["text"])}
+                links = columns.pop("links")
+                row = pa.record_batch(columns).to_struct_array()
+                yield pa.record_batch({"row": row, "links": links})
 
     texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
-    return texts.mapInArrow(align, f"doc_id {texts.dtypes[0][1]}, {_ADDED}")
+    row_type = StructType([texts.schema["doc_id"], *StructType.fromDDL(_ADDED)])
+    kept = F.col("row").withField("groups", summarise(F.col("row.groups")))
+    return store_index(index_entries(texts, row_type, align).withColumn("row", kept))
 
 
 class _Aligner:

@@ -8,7 +8,7 @@ zero are kept. The OR of the planes counts documents, and their weighted popcoun
 However common a pair is, it has one posting of bounded size per block, and no link is shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from pinproof.llm import tables
 from pinproof.llm.token_arrays import as_binary, from_binary, in_steps
@@ -88,15 +88,32 @@ def index_pairs(linked: DataFrame) -> PairIndex:
         F.struct("*").dropFields("links").alias("row"),
         F.coalesce("links", F.array()).alias("links"),
     )
-    schema = StructType([rows.schema["row"], *StructType.fromDDL(_ENTRY)]).toNullable()
+    return store_index(index_entries(rows, rows.schema["row"].dataType, iter))
+
+
+def index_entries(
+    source: DataFrame,
+    row_type: StructType,
+    link: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+) -> DataFrame:
+    """The documents and postings of the ``row`` and ``links`` that ``link`` makes of ``source``.
+
+    Links that are found this way never leave the Python worker that finds them.
+    """
+    schema = StructType([StructField("row", row_type), *StructType.fromDDL(_ENTRY)]).toNullable()
     layout = to_arrow_schema(schema)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in _documents_and_postings(batches):
+        for columns in _documents_and_postings(link(batches)):
             missing = pa.nulls(len(columns["block"]))
             yield pa.record_batch([columns.get(name, missing) for name in layout.names], layout)
 
-    entries = store(rows.mapInArrow(index, schema)).table
+    return source.mapInArrow(index, schema)
+
+
+def store_index(entries: DataFrame) -> PairIndex:
+    """Write some ``index_entries`` to the shared folder, and add up the blocks of each pair."""
+    entries = store(entries).table
     postings = entries.filter("slot IS NULL").drop("row", "slot")
     pairs = (
         postings.groupBy("a_id", "b_id")

@@ -13,7 +13,6 @@ from pinproof.llm import (
     main_text,
     mixing,
     packing,
-    pair_bitmaps,
     personal_data,
     personal_rules,
     posting_lists,
@@ -140,12 +139,11 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's tokens align between two tokenizers, and how usual its links are."""
     docs = read_table(spark, data_dir, "documents")
     first, second = (load_tokenizer(name, plain_specials=True) for name in ALIGNED_TOKENIZERS)
-    aligned = alignment.align_tokens(docs, first, second)
-    digest = F.expr("IF(n_groups > 0, sha2(groups, 256), '')")
-    index = pair_bitmaps.index_pairs(aligned.withColumn("groups_sha256", digest).drop("groups"))
-    return index.document_scores().select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    index = alignment.align_corpus(
+        docs, first, second, lambda groups: F.when(groups != "", F.sha2(groups, 256)).otherwise("")
     )
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return index.document_scores().selectExpr("doc_id", *counts, "groups AS groups_sha256")
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:

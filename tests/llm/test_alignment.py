@@ -15,7 +15,7 @@ import pytest
 import sentencepiece
 
 from pinproof.llm import pair_bitmaps, queries, tables
-from pinproof.llm.alignment import align_tokens
+from pinproof.llm.alignment import align_corpus
 from pinproof.llm.pair_bitmaps import index_pairs, pair_codes
 from pinproof.llm.tokenizing import load_tokenizer
 from tests.llm.corpus import CLASHING, Writer, bag, documents, table, with_odd_rows
@@ -81,10 +81,10 @@ def test_groups_and_scores_equal_brute_force(spark):
     texts = [writer.text(n) for n in (40, 1, 300, 250_000)] + ["lower ▁ block", "<|endoftext|>"]
     rows = with_odd_rows(texts + ["".join(draw.choices(AWKWARD, k=12)) for _ in range(150)])
     encoders = (load_tokenizer(name, plain_specials=True) for name in (BYTES, PIECES))
-    aligned = align_tokens(documents(spark, rows), *encoders)
+    index = align_corpus(documents(spark, rows), *encoders)
     expected = plain_alignment(rows)
     assert expected[4] == (4, 0, 0, 0, "", 0, 0, 0) and expected[5][1] > 1
-    assert bag(index_pairs(aligned).document_scores()) == Counter(expected)
+    assert bag(index.document_scores()) == Counter(expected)
 
 
 @pytest.mark.parametrize("small_blocks", [False, True])
