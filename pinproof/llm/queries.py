@@ -132,7 +132,7 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed, by rule or else by the reputation of its host."""
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, verdicts_only=True)
 
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
