@@ -70,6 +70,8 @@ class _Reading:
         self.terms = list(walk(page))
         self.parent = {child: term for term in self.terms for child in term.children}
         self.furniture: set[Term] = set()
+        # Running text under a name that may mean furniture. It is kept, but locates no article.
+        self.doubtful: set[Term] = set()
         self.weigh()
         self.furniture = set(self.find_furniture())
         self.title = self.find_title()
@@ -106,7 +108,7 @@ class _Reading:
             if not term.children:
                 continue
             parent = self.parent[term]
-            if parent in in_article or _ARTICLE.search(term.key) or term.tag == "section":
+            if parent in in_article or _ARTICLE.search(term.key) or term.tag in ("main", "section"):
                 in_article.add(term)
             # An article within one that has paragraphs of its own is a comment on it.
             if term.tag == "article" and parent in in_story:
@@ -125,8 +127,11 @@ class _Reading:
     def is_marked(self, term: Term, in_article: bool) -> bool:
         """The header of an article or a section is no furniture, since it holds its title."""
         tag, *names = term.key.split()
-        if tag in _FURNITURE_TAGS or (not in_article and _HEADER.search(term.key)):
+        if tag in _FURNITURE_TAGS:
             return True
+        if not in_article and _HEADER.search(term.key):
+            if not all(child.tag in _SUBHEADINGS for child in term.children):
+                return tag not in _SUBHEADINGS
         return any(self.is_telling(name, term) for name in names if not name.startswith(_STATES))
 
     def is_telling(self, name: str, term: Term) -> bool:
@@ -137,7 +142,9 @@ class _Reading:
             has_other_reading = name.startswith("#") and _is_spelled_by_heading(name, term)
         elif _PLAINLY_FURNITURE.search(name):
             has_other_reading = _is_spelled_by_heading(name, term)
-        elif not (has_other_reading := bool(_MAYBE_FURNITURE.search(name))):
+        elif has_other_reading := bool(_MAYBE_FURNITURE.search(name)):
+            self.doubtful.add(term)
+        else:
             return False
         prose = (inner.tag in _PROSE and self.weight[inner] for inner in walk(term))
         return not (has_other_reading and (term.tag in _HEADINGS or any(prose)))
@@ -178,13 +185,16 @@ class _Reading:
         if not self.weight[self.page]:
             return []
         shown = list(walk(self.page, self.furniture))
-        region = self.marked_article(shown) or self.around_running_text(shown)
+        region = self.marked_article(shown) or self.around_running_text()
         inner = list(walk(region, self.furniture))
-        texts = list(self.texts(inner, bool(_ARTICLE.search(region.key))))
-        if texts and self.title in shown[: shown.index(region)]:
-            if all(term.tag != "h1" for term in inner):
-                return [*(block.text for block in walk(self.title) if block.text), *texts]
-        return texts
+        if self.title in shown[: shown.index(region)] and all(term.tag != "h1" for term in inner):
+            # The title heads all articles beside this one, and any lead paragraphs before them.
+            parts = [t for t in self.parent[region].children if t is region or t.tag == "article"]
+            between = shown[shown.index(self.title) : shown.index(region)]
+            parts += [self.title, *(term for term in between if term.tag == "p")]
+            wanted = {term for part in parts for term in walk(part, self.furniture)}
+            inner = [term for term in shown if term in wanted]
+        return list(self.texts(inner, bool(_ARTICLE.search(region.key))))
 
     def marked_article(self, shown: list[Term]) -> Term | None:
         """The heaviest marked one. Teasers are marked too, but the title has the longer text."""
@@ -199,12 +209,13 @@ class _Reading:
                 return None
         return heaviest
 
-    def around_running_text(self, shown: list[Term]) -> Term:
+    def around_running_text(self) -> Term:
         """What holds the title and the fullest slot, widened over all sections beside it."""
         around_title = set(self.lineage(self.title))
-        blocks = [term for term in shown if term.key == TEXT]
-        body = [b for b in blocks if self.weight[b] and self.parent[b] is not self.title]
-        fullest = max(body or blocks, key=lambda b: self.weight[b] * self.uses[self.slots[b]])
+        for skipped in (self.furniture | self.doubtful | {self.title}, self.furniture):
+            if blocks := [t for t in walk(self.page, skipped) if t.key == TEXT and self.weight[t]]:
+                break
+        fullest = max(blocks, key=lambda block: self.weight[block] * self.uses[self.slots[block]])
         if main := next((term for term in self.lineage(fullest) if term.tag == "main"), None):
             return main
         region = inner = None

@@ -228,6 +228,10 @@ SECTIONED = {
     "<div class=related-work><p>@</div><section id=social-history><p>@</section>"
     "<h2 id=cookies>[Cookies]</h2><p>@<div id=ad-hoc-nets><h2>[Ad hoc nets]</h2><p>@</div>"
     "<div class=ad-leaderboard><p>%</div><div class=related-posts><p>%</div></article>",
+    "lead": "<main><h1>@</h1><p class=lead>@</p><div itemprop=articlebody><p>@<p>@</div></main>",
+    "entries": "<main><h1>@</h1><article><p>@</article><article><p>@</article></main>",
+    "section header": "<div><h1>@</h1><p>@<div class=section-header><h2>@</h2></div><p>@</div>",
+    "notice": "<div class=cookie-law-info><p>%</div><div><h1>@</h1><p>@</div>",
     "attributes": "<article><p title='a hidden gem'>@<p data-x='display:none' aria-hidden=false>@"
     "<p HIDDEN>%<p style='color: red; display : none'>%</article>",
     "comment list": "<article><h1>@</h1><p>@<h3>3 Comments</h3><ol class=commentlist><li>%<li>%",
