@@ -28,7 +28,8 @@ _LAYOUT = (
     "|icons?|info|inner|items?|left|links?|list|main|media|message|mobile|news|page|panel|posts?"
     "|primary|right|secondary|section|site|slot|stories|sub|text|this|thread|tools|top|wrap|wrapper"
 )
-_ANY = f"{_PLAIN}|{_AMBIGUOUS}"
+# A name that could be split into words in two ways would make matching slow.
+_ANY = f"(?!navbar|sidebar)(?:{_PLAIN}|{_AMBIGUOUS})|nav(?=bar)|side(?=bar)"
 _WHOLLY_FURNITURE = re.compile(rf"#?(?:(?:{_LAYOUT})[_-]*+)*(?:{_ANY})(?:[_-]|{_ANY}|{_LAYOUT})*")
 _PLAINLY_FURNITURE = re.compile(rf"(?<![a-z])(?:{_PLAIN})(?![a-z])")
 _MAYBE_FURNITURE = re.compile(rf"(?<![a-z])(?:{_AMBIGUOUS})(?![a-z])")

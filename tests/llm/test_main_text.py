@@ -166,6 +166,7 @@ def test_furniture_in_the_middle_of_a_deep_chain_is_skipped():
     "page, text",
     [
         ("<p>a <span class=ad>no</span>b<span hidden>no<p>c", "a b\nc"),
+        (f"<p class={'sidebar' * 80}x>a<div class=navbar>no</div>", "a"),
         ("<pre>x <span class=comment># why</span></pre>", "x # why"),
         ("<article></article><div class=left-sidebar><p>no<div class=ad>no</div></div>", ""),
     ],
