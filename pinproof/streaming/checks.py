@@ -182,7 +182,7 @@ class OpenAnomalies(_RegencyJob):
         return state.count_changes(stream).groupBy("regency_label").agg(*totals)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.tables.append(batch_id, counts=batch)
+        self.tables.append(batch_id, counts=batch.filter("businesses > 0"))
 
     def result(self) -> DataFrame:
         return self.tables.read_last("counts")
