@@ -8,18 +8,21 @@ the number of steps does not depend on how deep the conversations go.
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinproof.llm.list_ranking import GROUP_ROWS, sums_before
 from pinproof.llm.tables import broadcast_if_small
+from pinproof.llm.token_arrays import from_binary
 from pinproof.operators.ordering import with_sequence
 from pinproof.operators.relational import join_lookup
-from pinproof.storage.scratch import store
+from pinproof.storage.scratch import release, store
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _TURNS_PER_SLICE = 1024
 _HALVES = ("high", "low")
+_WALKED = ("conv_id", "depth", "words", "is_last", *_HALVES)
 
 
 class PrefixTrie(NamedTuple):
@@ -27,7 +30,7 @@ class PrefixTrie(NamedTuple):
 
     - ``depth``, ``n_convs`` and ``conv_id``: its turns, its members and the smallest of them;
     - ``parent_conv_id``, null for the root, and ``n_children``;
-    - ``words`` in its last text;
+    - ``words`` in its last text, which ASCII white space separates;
     - ``n_leaves`` and ``saved_tokens`` of its subtree, where a node saves its words for each
       member but one;
     - ``enter`` and ``exit``, the places of its arcs, between which those of its subtree lie.
@@ -54,7 +57,9 @@ def build_trie(
     members = turns.select("conv_id")
     if conversations is not None:
         members = members.union(conversations.select("conv_id").dropna())
-    paths = store(_paths(store(_steps(turns, members.distinct())).table)).table
+    steps = store(_steps(turns, members.distinct())).table
+    paths = store(_paths(steps)).table
+    release(steps)
     nodes = paths.groupBy("node", "parent", "depth", "words").agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
     )
@@ -80,56 +85,81 @@ def build_trie(
 def _steps(turns: DataFrame, members: DataFrame) -> DataFrame:
     """Each turn as a digest with what orders it, and a row for each conversation's start."""
     tied = store(turns.groupBy("conv_id", "turn").count().filter("count > 1"))
-    tie = "struct('' AS role, '' AS text)"
+    order = ["turn", "monotonically_increasing_id() AS row"]
     if tied.rows:
         turns = join_lookup(turns, broadcast_if_small(tied), ["conv_id", "turn"])
-        tie = f"IF(count > 1, struct(role, text), {tie})"
+        order.insert(1, "IF(count > 1, struct(role, text), NULL) AS tie")
     digested = turns.select(
         "conv_id",
-        F.expr(f"struct(turn, {tie} AS tie, monotonically_increasing_id() AS row) AS position"),
-        F.expr("substring(unhex(sha2(concat(length(role), ':', role, text), 256)), 1, 16) AS step"),
-        F.regexp_count("text", F.lit(_WORD)).cast("long").alias("words"),
+        F.expr(f"struct({', '.join(order)}) AS position"),
+        *(F.expr(f"xxhash64('{half}', role, text) AS step_{half}") for half in _HALVES),
+        F.arrow_udf(_count_words, "long")(F.col("text").cast("binary")).alias("words"),
     )
     starts = members.selectExpr("conv_id", "0L AS words")
     return digested.unionByName(starts, allowMissingColumns=True)
 
 
+def _count_words(texts: pa.Array) -> pa.Array:
+    """Counts where words start, since a regular expression would also copy each of them."""
+    octets, bounds = from_binary(texts)
+    is_space = (octets == 0x20) | ((octets >= 0x09) & (octets <= 0x0D))
+    may_start = np.append(True, is_space)
+    may_start[bounds] = True
+    return pa.array(np.diff(np.flatnonzero(may_start[:-1] & ~is_space).searchsorted(bounds)))
+
+
 def _paths(steps: DataFrame) -> DataFrame:
     """The ``node`` that each step leads to: the XOR of the hashes of all steps so far with depths.
 
-    A long conversation is hashed in slices, each of which starts from the XOR of the earlier ones.
+    A conversation takes one window, unless it is long enough to be worth cutting into slices.
     """
-    placed = with_sequence(steps, ["conv_id"], ["position"]).selectExpr(
-        "conv_id",
-        "place - 1 AS depth",
-        f"place DIV {_TURNS_PER_SLICE} AS slice",
-        "group_size",
-        "words",
-        *(f"xxhash64('{half}', place, step) AS {half}" for half in _HALVES),
+    sizes = steps.groupBy("conv_id").count()
+    long_ones = store(sizes.filter(f"count >= {_TURNS_PER_SLICE}").select("conv_id"))
+    if long_ones.rows:
+        listed = broadcast_if_small(long_ones)
+        short, long = (join_lookup(steps, listed, ["conv_id"], how) for how in ("anti", "semi"))
+        walked = _walk_whole(short).unionByName(_walk_in_slices(long))
+    else:
+        walked = _walk_whole(steps)
+    parent = "IF(depth > 0, struct(node.high ^ high AS high, node.low ^ low AS low), NULL)"
+    return walked.withColumn("parent", F.expr(parent)).drop(*_HALVES)
+
+
+def _walk_whole(steps: DataFrame) -> DataFrame:
+    order = "PARTITION BY conv_id ORDER BY position"
+    halves = (f"bit_xor({h}) OVER ({order} ROWS UNBOUNDED PRECEDING) AS {h}" for h in _HALVES)
+    placed = steps.selectExpr(
+        "*",
+        f"row_number() OVER ({order}) AS place",
+        f"lead(false, 1, true) OVER ({order}) AS is_last",
+    )
+    return _hashed(placed).selectExpr(*_WALKED, f"struct({', '.join(halves)}) AS node")
+
+
+def _walk_in_slices(steps: DataFrame) -> DataFrame:
+    """Each slice of a conversation starts from the XOR of the earlier ones."""
+    placed = _hashed(with_sequence(steps, ["conv_id"], ["position"])).selectExpr(
+        "*", f"place DIV {_TURNS_PER_SLICE} AS slice", "place = group_size AS is_last"
     )
     across = "OVER (PARTITION BY conv_id ORDER BY slice)"
     starts = (
-        placed.filter(f"group_size >= {_TURNS_PER_SLICE}")
-        .groupBy("conv_id", "slice")
+        placed.groupBy("conv_id", "slice")
         .agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
         .selectExpr(
             "conv_id", "slice", *(f"bit_xor({h}) {across} ^ {h} AS start_{h}" for h in _HALVES)
         )
     )
     within = "OVER (PARTITION BY conv_id, slice ORDER BY depth ROWS UNBOUNDED PRECEDING)"
-    halves = ", ".join(f"nvl(start_{h}, 0) ^ bit_xor({h}) {within} AS {h}" for h in _HALVES)
-    return (
-        placed.join(starts, ["conv_id", "slice"], "left")
-        .selectExpr("*", f"struct({halves}) AS node")
-        .selectExpr(
-            "conv_id",
-            "depth",
-            "words",
-            "node",
-            """IF(depth > 0, struct(node.high ^ high AS high, node.low ^ low AS low), NULL)
-               AS parent""",
-            "depth = group_size - 1 AS is_last",
-        )
+    halves = (f"start_{h} ^ bit_xor({h}) {within} AS {h}" for h in _HALVES)
+    return placed.join(starts, ["conv_id", "slice"]).selectExpr(
+        *_WALKED, f"struct({', '.join(halves)}) AS node"
+    )
+
+
+def _hashed(placed: DataFrame) -> DataFrame:
+    """Add each step's ``depth``, and the halves of a hash of the step at that depth."""
+    return placed.selectExpr("*", "place - 1L AS depth").selectExpr(
+        "*", *(f"xxhash64('{half}', depth, step_{half}) AS {half}" for half in _HALVES)
     )
 
 

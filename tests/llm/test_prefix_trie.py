@@ -5,14 +5,18 @@ import re
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pinproof.llm.list_ranking import sums_before
-from pinproof.llm.prefix_trie import build_trie
+from pinproof.llm.prefix_trie import _count_words, build_trie
 from tests.llm.corpus import bag, table
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def plain_trie(rows, turnless=()) -> tuple[Counter, Counter]:
@@ -25,7 +29,7 @@ def plain_trie(rows, turnless=()) -> tuple[Counter, Counter]:
     for conv_id, turns in sorted(conversations.items()):
         parent = None
         for depth, (*_, role, text) in enumerate([("", ""), *sorted(turns)]):
-            words = len(re.findall(r"[^\x20\x09-\x0D]+", text))
+            words = len(re.findall(WORD, text))
             new = Counter(conv_id=conv_id, depth=depth, words=words)
             node, _ = nodes.setdefault((id(parent), role, text), (new, parent))
             node["members"] += 1
@@ -75,6 +79,21 @@ def test_conversations_longer_than_a_slice(spark):
     assert_equals_plain_trie(build_trie(table(spark, rows, TURNS)), rows)
 
 
+def test_short_and_long_conversations_share_their_nodes(spark):
+    # The turns are made up for the test; each conversation is an opening of the longest.
+    sizes = enumerate((3, 1022, 1023, 1024, 1100))
+    rows = [(conv_id, turn, "user", "go on") for conv_id, size in sizes for turn in range(size)]
+    assert_equals_plain_trie(build_trie(table(spark, rows, TURNS)), rows)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("a \t\n\x0b\x0c\r\x08\x0e\x1f\x85\xa0é\0")), st.integers(0, 3))
+def test_words_are_counted_like_a_regular_expression(texts, skipped):
+    batch = pa.array(["before", *texts, "after"]).cast(pa.binary())[1:-1][skipped:]
+    expected = [len(re.findall(WORD, text)) for text in texts[skipped:]]
+    assert _count_words(batch).to_pylist() == expected
+
+
 def test_no_conversations_give_no_nodes(spark):
     trie = build_trie(table(spark, [], TURNS))
     assert trie.nodes.collect() == trie.endings.collect() == []
