@@ -24,6 +24,7 @@ from pinproof.plans.map_index import index_map, load_map
 from pinproof.plans.register_split import merge_listings, split_register
 from pinproof.session import build_session
 from pinproof.sources.listings import TooManyKeys, key_census, store_open_listings
+from pinproof.storage.files import ConcurrentWrite
 from pinproof.storage.tables import VersionedTable
 from pinproof.streaming import checks
 from pinproof.streaming.ingest import DownloadIngest
@@ -272,3 +273,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.run(options)
     except NothingPublished as error:
         raise SystemExit(f"{error}; run ground-check first") from error
+    except ConcurrentWrite as error:
+        raise SystemExit(f"{error}; that job's result stays") from error

@@ -10,7 +10,8 @@ Every attempt writes into a folder of its own, so nothing that a stopped or earl
 behind can mix with its outputs, and readers keep a complete set whatever happens to a run. The
 ledger records every finished stage with a fingerprint of its inputs, and a later attempt skips the
 stages whose inputs have not changed. The highest-numbered record in ``published`` names the current
-outputs, and is added only after all four stages are done. No file is ever written twice.
+outputs, and is added only after all four stages are done. No file is ever written twice. Attempts
+may overlap, but one that a later attempt has overtaken is not published.
 """
 
 import hashlib
@@ -49,6 +50,7 @@ STAGE_OUTPUTS = {
 }
 _MAP, _MAP_INDEX = "map.parquet", "map-index"
 _LEDGER, _PUBLISHED = "ledger", "published"
+_NO_ATTEMPT = {"attempt": 0, "stages": {}}
 
 
 @dataclass(frozen=True)
@@ -156,7 +158,8 @@ def _flag(
 
 def published_stages(spark: SparkSession, output_folder: str) -> dict[str, FinishedStage]:
     """The outputs of the last run that succeeded; empty if none has."""
-    return _read_record(f"{files.qualified(spark, output_folder)}/{_PUBLISHED}")[1]
+    records = files.NumberedRecords(f"{files.qualified(spark, output_folder)}/{_PUBLISHED}")
+    return _stages(records[count - 1]) if (count := len(records)) else {}
 
 
 class NothingPublished(FileNotFoundError):
@@ -222,9 +225,12 @@ class Attempt:
         self._spark = spark
         self._folder = files.qualified(spark, folder)
         self._on_progress = on_progress
-        earlier_attempts, self._finished = _read_record(f"{self._folder}/{_LEDGER}")
-        self._number = earlier_attempts + 1
-        self._save(_LEDGER)
+        # The ledger's last record always names the highest attempt that has begun.
+        self._ledger = files.NumberedRecords(f"{self._folder}/{_LEDGER}")
+        begun = self._ledger.extend(
+            lambda last: last | {"attempt": last["attempt"] + 1}, _NO_ATTEMPT
+        )
+        self._number, self._finished = begun["attempt"], _stages(begun)
 
     def run(self, stage: str, inputs: object, work: Callable[[str], int]) -> FinishedStage:
         """Have ``work`` write the stage to a path and count its rows, unless it is up to date."""
@@ -238,7 +244,7 @@ class Attempt:
         rows = work(path)
         self._on_progress(stage, f"{rows} rows")
         self._finished[stage] = FinishedStage(self._number, fingerprint, path, rows)
-        self._save(_LEDGER)
+        self._ledger.extend(lambda last: self._record(last["attempt"]))
         return self._finished[stage]
 
     def export(self, flagged: FinishedStage) -> None:
@@ -248,22 +254,28 @@ class Attempt:
         self.run("geojson", flagged, lambda path: export_points(table, path))
 
     def publish(self) -> dict[str, FinishedStage]:
-        """Make the finished stages the current outputs, in one step."""
-        self._save(_PUBLISHED)
+        """Make the finished stages the current outputs, in one step.
+
+        Raises ``ConcurrentWrite`` if an attempt that began later has been published already.
+        """
+
+        def following(last: dict) -> dict:
+            if last["attempt"] > self._number:
+                raise files.ConcurrentWrite(
+                    f"attempt {last['attempt']} was published before attempt {self._number} ended"
+                )
+            return self._record(self._number)
+
+        files.NumberedRecords(f"{self._folder}/{_PUBLISHED}").extend(following, _NO_ATTEMPT)
         return {stage: self._finished[stage] for stage in STAGE_OUTPUTS}
 
-    def _save(self, name: str) -> None:
+    def _record(self, attempt: int) -> dict:
         stages = {stage: asdict(finished) for stage, finished in self._finished.items()}
-        records = files.NumberedRecords(f"{self._folder}/{name}")
-        records.add(len(records), {"attempt": self._number, "stages": stages})
+        return {"attempt": attempt, "stages": stages}
 
 
-def _read_record(folder: str) -> tuple[int, dict[str, FinishedStage]]:
-    records = files.NumberedRecords(folder)
-    if not (count := len(records)):
-        return 0, {}
-    record = records[count - 1]
-    return record["attempt"], {name: FinishedStage(**s) for name, s in record["stages"].items()}
+def _stages(record: dict) -> dict[str, FinishedStage]:
+    return {name: FinishedStage(**stage) for name, stage in record["stages"].items()}
 
 
 def _beside(path: str, name: str) -> str:

@@ -62,7 +62,8 @@ class BucketedTable(VersionedTable):
 
     def replace(self, rows: DataFrame) -> Stored:
         """Make ``rows`` the next version. They are read several times; store costly ones first."""
-        key, count, folder = self._key, rows.count(), self._new_folder()
+        base = self.versions()
+        key, count, folder = self._key, rows.count(), self._new_folder(base)
         cores = self.spark.sparkContext.defaultParallelism
         buckets = self._buckets or max(math.ceil(plain_bytes(rows) / BUCKET_BYTES), cores)
         frequent = rows.groupBy(key).count().filter(F.col("count") > max(count / buckets / 2, 1))
@@ -79,7 +80,7 @@ class BucketedTable(VersionedTable):
         placed.observe(seen, F.expr("count(*) AS rows")).write.insertInto(self._tables(version)[0])
         shares = max(math.ceil(buckets * (1 - seen.get["rows"] / max(count, 1))), 1)
         store(hot.repartition(shares), self._locations(version)[1])
-        self._commit(version)
+        self._commit(version, base)
         return Stored(self.for_joins().rows, count)
 
     def for_joins(self, version: int | None = None) -> Bucketed:

@@ -8,8 +8,8 @@ import os
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from typing import Any
 from urllib.parse import quote
 
@@ -21,6 +21,10 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?P<host>//[^/]*)?(?P<path>/.*
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another job finished a write in the same place first, so this one did not take effect."""
+
+
 def qualified(spark: SparkSession, path: str | os.PathLike) -> str:
     """Add the session's default file system, so that Spark and tasks mean the same place."""
     path = os.fspath(path).rstrip("/")
@@ -118,10 +122,34 @@ def _is_taken_for_good(path: str) -> bool:
 
 def write_bytes(path: str, content: bytes) -> None:
     """Write a file under a hidden name first, so that no reader sees half of it."""
+    move(_write_draft(path, content), path)
+
+
+def create_file(path: str, content: bytes) -> bool:
+    """Like ``write_bytes``, unless the name is taken. Tells whether the file is this call's own.
+
+    Of writers that race, hard links and HDFS let exactly one win. Where neither is to be had, as
+    on an object store, two that come within one request of each other can both seem to.
+    """
+    draft = _write_draft(path, content)
+    if mounted := mounted_path(path):
+        with suppress(OSError):
+            os.link(mounted_path(draft), mounted)
+            os.unlink(mounted_path(draft))
+            return True
+    if exists(path):
+        system, inner = _resolve(draft)
+        system.delete_file(inner)
+        return False
+    move(draft, path)
+    return read_bytes(path) == content
+
+
+def _write_draft(path: str, content: bytes) -> str:
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     with open_output(draft) as stream:
         stream.write(content)
-    move(draft, path)
+    return draft
 
 
 def write_json(path: str, value: Any) -> None:
@@ -158,11 +186,21 @@ class NumberedRecords:
         return read_json(self._path(number))
 
     def add(self, number: int, record: Any) -> None:
-        """Write the record ``number``, which must be the next one."""
-        if number != len(self):
+        """Write the next record, ``number``. Raises ``ConcurrentWrite`` if that is taken."""
+        if number > len(self):
             raise ValueError(f"{self._folder} expects record {len(self)}, not {number}")
         make_folder(self._folder)
-        write_json(self._path(number), record)
+        if not create_file(self._path(number), json.dumps(record, indent=1).encode()):
+            raise ConcurrentWrite(f"another job has written {self._path(number)} meanwhile")
+
+    def extend(self, following: Callable[[Any], Any], initial: Any = None) -> Any:
+        """Add and return what ``following`` makes of the last record, whoever else is writing."""
+        while True:
+            count = len(self)
+            record = following(self[count - 1] if count else initial)
+            with suppress(ConcurrentWrite):
+                self.add(count, record)
+                return record
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number}.json"

@@ -2,16 +2,19 @@
 
 A change writes only its own partitions, into a new folder. Each version is a partitioned table in
 Spark's catalog whose unchanged partitions still point at their earlier folders, so Spark prunes
-them, and the whole change takes effect in one step.
+them, and the whole change takes effect in one step. A change that another job's overtakes is made
+again on top of that one, so neither is lost.
 """
 
 import math
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pinproof.functions.sql import text_sql
 from pinproof.operators.relational import join_lookup
@@ -21,6 +24,7 @@ from pinproof.storage.tables import Version, VersionedTable, columns_ddl, plain_
 
 PARTITION_BYTES = 128 << 20
 _PART = "_part"
+_TRIES = 4
 
 
 class PartitionedTable(VersionedTable):
@@ -30,15 +34,15 @@ class PartitionedTable(VersionedTable):
         self, spark: SparkSession, folder: str, partition: Column, name: str | None = None
     ):
         self._partition = partition
+        self._last_declared: str | None = None
         super().__init__(spark, folder, name)
 
     def replace(self, rows: DataFrame) -> Stored:
-        return self._write(rows, {})
+        return self._write(rows, {}, self.versions())
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, and leave the others' files untouched."""
-        current = self._version()
-        self._write(rows, current.layout, current)
+        self._change(lambda base, current: self._write(rows, current.layout, base, current))
 
     def read_partitions(self, *values: str | Column) -> DataFrame:
         """The rows of some partitions of the latest version. No other folder is opened."""
@@ -47,15 +51,30 @@ class PartitionedTable(VersionedTable):
     def _partition_of(self, layout: dict) -> Column:
         return self._partition
 
+    def _change[T](self, write: Callable[[int, Version], T]) -> T:
+        """Call ``write`` with the latest version and its number, and again if it is overtaken."""
+
+        def on_latest() -> T:
+            base = self.versions()
+            return write(base, self._version(base))
+
+        for _ in range(_TRIES - 1):
+            with suppress(files.ConcurrentWrite):
+                return on_latest()
+        return on_latest()
+
     def _write(
         self,
         rows: DataFrame,
         layout: dict,
+        base: int,
         earlier: Version | None = None,
         cleared: Collection[str] = (),
     ) -> Stored:
         """Commit ``rows`` on top of an ``earlier`` version, and read just them back."""
-        folder, seen = self._new_folder(), Observation()
+        if earlier:
+            _require_columns(rows, earlier.schema)
+        folder, seen = self._new_folder(base), Observation()
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         placed = rows.withColumn(_PART, self._partition_of(layout)).hint("rebalance", _PART)
         counted = placed.observe(seen, F.expr("count(*) AS rows"))
@@ -67,7 +86,7 @@ class PartitionedTable(VersionedTable):
             version = earlier._replace(folders=[*earlier.folders, folder])
             in_use = {path.split("/")[-2] for path in self._locations(version)} | {folder}
             version = version._replace(folders=[name for name in version.folders if name in in_use])
-        self._commit(version)
+        self._commit(version, base)
         return Stored(self._scan(self._locations(written), written.schema), seen.get["rows"])
 
     def _catalogued(self, version: Version) -> DataFrame:
@@ -79,6 +98,8 @@ class PartitionedTable(VersionedTable):
     def _table(self, version: Version) -> str:
         newest, schema = f"{self.folder}/{version.folders[-1]}", f"{version.schema}, {_PART} STRING"
         table = self._declare(newest, schema, f"PARTITIONED BY ({_PART})")
+        if table == self._last_declared:
+            return table
         partitions = [
             f"PARTITION ({_PART} = {text_sql(unquote(path.rpartition('=')[2]))}) "
             f"LOCATION {text_sql(path)}"
@@ -86,9 +107,18 @@ class PartitionedTable(VersionedTable):
         ]
         if partitions:
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+        self._last_declared = table
         return table
 
 
+def _require_columns(rows: DataFrame, schema: str) -> None:
+    """Refuse partitions that would read as nulls, or not at all, beside the table's others."""
+    given = {field.name: field.dataType for field in rows.schema.toNullable()}
+    for field in StructType.fromDDL(schema):
+        if given.get(field.name) != field.dataType:
+            raise ValueError(f"the table needs {field.name} as {field.dataType.simpleString()}")
+
+
 class Update(NamedTuple):
     """A new version: the rows of the ``rewritten`` partitions, and those that were ``kept``."""
 
@@ -117,11 +147,13 @@ class HashedTable(PartitionedTable):
 
     def replace(self, rows: DataFrame) -> Stored:
         """Make ``rows`` the next version. They are read twice; store costly ones first."""
-        return self._write(rows, {"partitions": self._partitions_for(rows)})
+        return self._divide(rows, self.versions())
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows whose key is among ``keys``, from those keys' partitions alone."""
-        rows = self.read_partitions(*self._touched(keys, self._version().layout))
+        current = self._version()
+        is_touched = F.col(_PART).isin(self._touched(keys, current.layout))
+        rows = self._catalogued(current).filter(is_touched).drop(_PART)
         return join_lookup(rows, keys, [self._key], "semi")
 
     def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Update:
@@ -130,18 +162,27 @@ class HashedTable(PartitionedTable):
         It may add rows only for ``keys``. Columns that it adds are in ``rewritten``, but do not
         become part of the table.
         """
-        current = self._version()
+        return self._change(lambda base, current: self._update(keys, change, base, current))
+
+    def _update(
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], base: int, current: Version
+    ) -> Update:
         touched = self._touched(keys, current.layout)
         rows, is_touched = self._catalogued(current), F.col(_PART).isin(touched)
         changed = change(rows.filter(is_touched).drop(_PART))
-        rewritten = self._write(changed, current.layout, current, touched).table
+        rewritten = self._write(changed, current.layout, base, current, touched).table
         # A hot key fills its partition however many there are, so each key weighs as one row.
         if self._partitions_for(rewritten) > 2 * max(len(touched), 1) and (
             self._partitions_for(rewritten.dropDuplicates([self._key])) > 2 * len(touched)
         ):
-            self.replace(self.read())
+            # The change has taken effect. If another job is faster now, a later update divides.
+            with suppress(files.ConcurrentWrite):
+                self._divide(self.read(base + 1), base + 1)
         return Update(rewritten, rows.filter(~is_touched).drop(_PART))
 
+    def _divide(self, rows: DataFrame, base: int) -> Stored:
+        return self._write(rows, {"partitions": self._partitions_for(rows)}, base)
+
     def _partition_of(self, layout: dict) -> Column:
         return F.pmod(self._partition, F.lit(layout["partitions"])).cast("string")
 

@@ -3,7 +3,10 @@
 Every write goes to a new folder inside the table's own, and counts once a numbered marker names
 it. A reader therefore sees one whole version, however long it reads, and a job that stops halfway
 changes nothing. A table with a ``name`` is also a view in Spark's catalog, which is switched to
-each new version in one step. Each table has one writer at a time.
+each new version in one step.
+
+A write takes its number when it begins. If another job completes that version first, the write
+raises ``ConcurrentWrite`` and changes nothing, since it could otherwise undo that job's work.
 """
 
 import hashlib
@@ -49,8 +52,7 @@ class VersionedTable:
         self.folder = files.qualified(spark, folder)
         self._name, self._clustering = name, clustering
         self._markers = files.NumberedRecords(f"{self.folder}/{_MARKERS}")
-        if name and self.versions():
-            self._switch_view(self._version())
+        self.refresh_view()
 
     def versions(self) -> int:
         """The number of complete versions, which count from 1."""
@@ -67,16 +69,25 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> Stored:
         """Make ``rows``, which may derive from this table, its next version."""
-        folder, options = self._new_folder(), {}
+        base = self.versions()
+        folder, options = self._new_folder(base), {}
         if self._clustering:
             rows, options = self._clustering.arrange(rows), self._clustering.writer_options()
         stored = store(rows, f"{self.folder}/{folder}", options)
-        self._commit(Version(columns_ddl(rows.schema), [folder], {}))
+        self._commit(Version(columns_ddl(rows.schema), [folder], {}), base)
         return stored
 
     def restore(self, version: int) -> None:
         """Make an earlier version the latest again, without copying it."""
-        self._commit(self._version(version))
+        self._commit(self._version(version), self.versions())
+
+    def refresh_view(self) -> None:
+        """Switch the view, if any, to the latest version, which another job may have written."""
+        shown = 0
+        # Looking again keeps a slow writer from leaving the view behind a faster one's version.
+        while self._name and shown != (latest := self.versions()):
+            self._switch_view(self._version(latest))
+            shown = latest
 
     def _version(self, number: int | None = None) -> Version:
         latest = self.versions()
@@ -85,18 +96,18 @@ class VersionedTable:
             raise FileNotFoundError(f"{self.folder} holds no complete version {number or 1}")
         return Version(**self._markers[number - 1])
 
-    def _new_folder(self) -> str:
+    def _new_folder(self, base: int) -> str:
         """A name for the next version. A folder that holds something else is not made a table."""
-        if not self.versions() and files.exists(self.folder):
+        if not base and files.exists(self.folder):
             for entry in files.list_entries(self.folder):
                 if not _OWN_ENTRY.fullmatch(entry.base_name):
                     raise FileExistsError(f"{self.folder} is no table: it holds {entry.base_name}")
-        return f"v{self.versions() + 1}-{uuid.uuid4().hex[:8]}"
+        return f"v{base + 1}-{uuid.uuid4().hex[:8]}"
 
-    def _commit(self, version: Version) -> None:
-        self._markers.add(self.versions(), version._asdict())
-        if self._name:
-            self._switch_view(version)
+    def _commit(self, version: Version, base: int) -> None:
+        """Make ``version`` the latest, provided that the version ``base`` still is."""
+        self._markers.add(base, version._asdict())
+        self.refresh_view()
 
     def _locations(self, version: Version) -> list[str]:
         paths = [f"{self.folder}/{folder}" for folder in version.folders]
