@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from pinproof.functions.coordinates import HAS_POSITION, IS_ON_GLOBE, is_readable_sql, with_position
 from pinproof.operators.containment import BoundaryMap
-from pinproof.operators.relational import join_lookup, repeat_rows
-from pinproof.storage.bucketed import Bucketed
-from pinproof.storage.scratch import store
+from pinproof.operators.relational import repeat_rows
+from pinproof.storage.bucketed import Bucketed, all_rows, attach
 from pinproof.vocabulary import (
     CONFORMING,
     FLAG,
@@ -84,11 +83,8 @@ def with_verdicts(register: DataFrame | Bucketed, boundaries: BoundaryMap) -> Da
              WHEN {IS_FOUND} AND outside_verdicts IS NULL THEN '{INVALID}'
              ELSE '{CONFORMING}' END
     """
-    if isinstance(register, Bucketed):
-        joined = register.join(store(verdict_counts(register.rows, boundaries)).table)
-    else:
-        joined = join_lookup(register, verdict_counts(register, boundaries), ["idsbr"])
-    return joined.withColumn(FLAG, F.expr(flag))
+    joined = attach(register, verdict_counts(all_rows(register), boundaries), "idsbr")
+    return all_rows(joined).withColumn(FLAG, F.expr(flag))
 
 
 def flag_register(
@@ -100,7 +96,7 @@ def flag_register(
     Otherwise decimal commas are repaired and a position that stays unreadable is outside.
     """
     if strict:
-        require_readable_coordinates(register.rows if isinstance(register, Bucketed) else register)
+        require_readable_coordinates(all_rows(register))
     rows = repeat_rows(
         with_verdicts(register, boundaries), "coalesce(inside_verdicts + outside_verdicts, 1)"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pinproof import queries
 from pinproof.analysis.dashboard import BY_FLAG_AND_AREA
 from pinproof.analysis.flags import UnreadableCoordinates, only_anomalies
-from pinproof.plans import exports, web_map
+from pinproof.plans import exports, register_updates, web_map
 from pinproof.plans.business_frame import build_frame
 from pinproof.plans.dashboard_view import Dashboard, as_selection, explore_published
 from pinproof.plans.extract import read_register
@@ -25,10 +25,11 @@ from pinproof.plans.register_split import merge_listings, split_register
 from pinproof.session import build_session
 from pinproof.sources.listings import TooManyKeys, key_census, store_open_listings
 from pinproof.storage.files import ConcurrentWrite
+from pinproof.storage.partitioned import HashedTable
 from pinproof.storage.tables import VersionedTable
 from pinproof.streaming import checks
 from pinproof.streaming.ingest import DownloadIngest
-from pinproof.vocabulary import FACETS
+from pinproof.vocabulary import CHECK_SCHEMA, FACETS
 
 # Each live job, with the inputs that it takes besides its stream.
 _LIVE_JOBS = {
@@ -116,6 +117,29 @@ def _versions(options: argparse.Namespace) -> None:
         print(number, *table.locations(number), sep="\n    ")
 
 
+def _register(options: argparse.Namespace) -> None:
+    spark, folder = build_session(), options.folder
+    register = HashedTable(spark, f"{folder}/records", "idsbr")
+    if options.action == "start":
+        stored = register_updates.start_register(register, read_register(spark, options.source))
+        print(f"{stored.rows:>12,} businesses")
+        return
+    if not register.versions():
+        raise SystemExit(f"{folder} holds no register; run 'register start' first")
+    if options.action == "merge":
+        download = register_updates.read_download(spark, options.source)
+        rejects = VersionedTable(spark, f"{folder}/without_id")
+        outcomes = register_updates.merge_download(register, download, rejects)
+    else:
+        field_checks = spark.read.schema(CHECK_SCHEMA).parquet(options.source)
+        rejects = VersionedTable(spark, f"{folder}/unmatched_checks")
+        applied = register_updates.apply_checks(register, field_checks, rejects)
+        outcomes = applied.selectExpr("IF(was_updated, 'updated', 'kept') AS outcome")
+    for outcome, count in sorted(outcomes.groupBy("outcome").count().collect()):
+        print(f"{count:>12,} {outcome}")
+    print(f"{rejects.read().count():>12,} set aside in {rejects.folder}")
+
+
 def _dashboard(options: argparse.Namespace) -> None:
     spark, given = build_session(), {facet: getattr(options, facet) for facet in FACETS}
     choices = map(json.loads, filter(str.strip, sys.stdin)) if options.keep_open else [{}]
@@ -227,6 +251,14 @@ def _parser() -> argparse.ArgumentParser:
     versions.add_argument("--restore", type=int, metavar="N", help="go back to version N")
     versions.set_defaults(run=_versions)
 
+    register = commands.add_parser("register", help="keep one current record per business")
+    register.add_argument("action", choices=("start", "merge", "checks"))
+    register.add_argument(
+        "source", help="start: a clean table; merge: JSON downloads; checks: Parquet field checks"
+    )
+    register.add_argument("folder", help="folder for the table 'records' and for rejected rows")
+    register.set_defaults(run=_register)
+
     split = commands.add_parser("split-register", help="write one workbook per regency")
     split.add_argument("listings", help="folder of JSON listing files")
     split.add_argument("output", help="folder for the workbooks")

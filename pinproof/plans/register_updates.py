@@ -9,16 +9,26 @@ from pyspark.sql import functions as F
 
 from pinproof.analysis.field_checks import latest_checks
 from pinproof.analysis.flags import flag_register, only_anomalies
+from pinproof.analysis.register_quality import current_records
 from pinproof.operators.containment import BoundaryMap
 from pinproof.operators.ordering import first_per_group
 from pinproof.operators.relational import join_lookup
 from pinproof.sources.downloads import download_records, read_downloads
+from pinproof.storage.bucketed import Bucketed, attach
 from pinproof.storage.partitioned import HashedTable
-from pinproof.storage.scratch import store
+from pinproof.storage.scratch import Stored, release, store
 from pinproof.storage.tables import VersionedTable
 from pinproof.vocabulary import CHECK_COLUMNS, IS_OUTSIDE, REGISTER_COLUMNS
 
 
+def start_register(register: HashedTable, records: DataFrame) -> Stored:
+    """Make the last of each business's numbered ``records`` the table's next version."""
+    current = store(current_records(records).select(*REGISTER_COLUMNS)).table
+    stored = register.replace(current)
+    release(current)
+    return stored
+
+
 def read_download(
     spark: SparkSession, folder: str, arrivals: DataFrame | None = None
 ) -> DataFrame:
@@ -83,8 +93,11 @@ def field_changes(current: DataFrame, download: DataFrame) -> DataFrame:
     )
 
 
-def with_latest_checks(register: DataFrame, checks: DataFrame) -> DataFrame:
-    """Every record with the values of its business's latest check, and ``was_updated``."""
+def with_latest_checks[Rows: (DataFrame, Bucketed)](register: Rows, checks: DataFrame) -> Rows:
+    """Every record with the values of its business's latest check, and ``was_updated``.
+
+    A register that is bucketed by ``idsbr`` stays so, and can be flagged without being shuffled.
+    """
     latest = latest_checks(checks).selectExpr(
         "idsbr", f"struct(string(check_id) AS gcid, {', '.join(CHECK_COLUMNS)}) AS latest"
     )
@@ -92,11 +105,9 @@ def with_latest_checks(register: DataFrame, checks: DataFrame) -> DataFrame:
         name: F.expr(f"IF(latest IS NULL, {name}, latest.{name})")
         for name in ("gcid", *CHECK_COLUMNS)
     }
-    return (
-        join_lookup(register, latest, ["idsbr"])
-        .withColumns({**updates, "was_updated": F.expr("latest IS NOT NULL")})
-        .drop("latest")
-    )
+    updates["was_updated"] = F.expr("latest IS NOT NULL")
+    joined = attach(register, latest, "idsbr")
+    return joined.transform(lambda rows: rows.withColumns(updates).drop("latest"))
 
 
 def apply_checks(register: HashedTable, checks: DataFrame, rejects: VersionedTable) -> DataFrame:

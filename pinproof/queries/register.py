@@ -76,9 +76,7 @@ def upsert_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored register, one record per business, after merging in the JSON download."""
     data, folder = Dataset(spark, data_dir), scratch.new_folder(spark)
     register = HashedTable(spark, f"{folder}/register", "idsbr")
-    current = scratch.store(register_quality.current_records(data.register())).table
-    register.replace(current.drop("record_no"))
-    scratch.release(current)
+    register_updates.start_register(register, data.register())
     rejects = VersionedTable(spark, f"{folder}/without_id")
     return register_updates.merge_download(register, _download(data), rejects)
 

@@ -38,6 +38,14 @@ def flag_bucketed_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags.flag_register(register.for_joins(), data.boundaries(), strict=False)
 
 
+def reflag_bucketed_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagged table after the latest field checks, without shuffling the stored register."""
+    data, register = Dataset(spark, data_dir), BucketedTable(spark, new_folder(spark), "idsbr")
+    register.replace(data.register())
+    rechecked = with_latest_checks(register.for_joins(), data.checks())
+    return flags.flag_register(rechecked, data.boundaries(), strict=False)
+
+
 def officer_worklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies to revisit for each choice that names an officer, from a clustered table."""
     data = Dataset(spark, data_dir)

@@ -15,6 +15,11 @@ FROM (SELECT *, true AS is_old FROM ({_FLAGS})
 GROUP BY kdkab, vflag_006
 """
 
+FLAGGED_AFTER_CHECKS = f"""
+WITH updated AS ({UPDATED_REGISTER})
+SELECT * FROM ({COMMON_TABLES.replace("register_records", "updated")} SELECT * FROM flagged)
+"""
+
 OFFICER_WORKLISTS = f"""{COMMON_TABLES}
 SELECT selection_id, record_no, idsbr, nama_usaha, alamat_usaha, r.nmdesa, vflag_006
 FROM dashboard_selections s JOIN anomalies r ON {matches(*FACETS)}

@@ -6,11 +6,13 @@ therefore stored apart, dealt out evenly, and get their few partners by broadcas
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pinproof.functions.sql import quoted
 from pinproof.operators.relational import join_lookup
 from pinproof.storage.scratch import Stored, store
 from pinproof.storage.tables import Version, VersionedTable, columns_ddl, plain_bytes
@@ -30,17 +32,37 @@ class Bucketed(NamedTuple):
     def rows(self) -> DataFrame:
         return self.in_buckets.union(self.hot)
 
-    def join(self, lookup: DataFrame) -> DataFrame:
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Bucketed":
+        """Apply a projection or filter that leaves the key alone. The rows keep their buckets."""
+        return self._replace(in_buckets=step(self.in_buckets), hot=step(self.hot))
+
+    def join(self, lookup: DataFrame) -> "Bucketed":
         """Left-join a ``lookup`` with at most one row per key, and shuffle no stored row.
 
-        A null key matches nothing. ``lookup`` is read twice; store it first if it is costly.
+        Nor does a later join of the result. A null key matches nothing. ``lookup`` is read twice;
+        store it first if it is costly.
         """
         # Hashing the lookup's share of a bucket spares the wide rows a sort as well.
         joined = self.in_buckets.join(lookup.hint("shuffle_hash"), self.key, "left")
+        hot = joined.filter("false")
         if self.hot_keys is not None:
             few = F.broadcast(lookup.join(F.broadcast(self.hot_keys), self.key, "semi"))
-            joined = joined.union(self.hot.join(few, self.key, "left"))
-        return joined.select(*self.hot.columns, *lookup.drop(self.key).columns)
+            hot = self.hot.join(few, self.key, "left")
+        names = [quoted(name) for name in (*self.hot.columns, *lookup.drop(self.key).columns)]
+        return self._replace(in_buckets=joined.select(*names), hot=hot.select(*names))
+
+
+def attach[Rows: (DataFrame, Bucketed)](rows: Rows, lookup: DataFrame, key: str) -> Rows:
+    """Left-join a ``lookup`` with distinct, non-null keys, within the buckets if there are any."""
+    if not isinstance(rows, Bucketed):
+        return join_lookup(rows, lookup, [key])
+    if rows.key != key:
+        raise ValueError(f"the table is bucketed by {rows.key}, not by {key}")
+    return rows.join(store(lookup).table)
+
+
+def all_rows(rows: DataFrame | Bucketed) -> DataFrame:
+    return rows.rows if isinstance(rows, Bucketed) else rows
 
 
 class BucketedTable(VersionedTable):

@@ -146,3 +146,26 @@ def test_queries_are_listed_and_run(spark, tiny_dir, tmp_path, capsys):
     assert "register_column_profile" in capsys.readouterr().out
     cli.main(["query", "register_column_profile", tiny_dir, "--output", str(tmp_path / "profile")])
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 33
+
+
+def test_a_register_is_started_merged_and_checked(spark, tmp_path, capsys):
+    folder, clean, checks = (str(tmp_path / name) for name in ("register", "clean", "checks"))
+    download = [{"idsbr": 2, "nama_usaha": "new"}, {"idsbr": 3}, {"nama_usaha": "no id"}]
+    downloads = write_files(tmp_path / "in", {"a.json": json.dumps(download)})
+    with pytest.raises(SystemExit, match="register start"):
+        cli.main(["register", "merge", downloads, folder])
+
+    records = [{"record_no": n, "idsbr": id_, "nama_usaha": str(n)} for n, id_ in enumerate("112")]
+    visits = [{"check_id": 7, "idsbr": "3", "gcs_result": "99"}, {"check_id": 8, "idsbr": "4"}]
+    pq.write_table(arrow_table("register_records", records), clean)
+    pq.write_table(arrow_table("ground_checks", visits), checks)
+    reports = {
+        ("start", clean): "2 businesses",
+        ("merge", downloads): "1 inserted 1 kept 1 updated 1 set aside",
+        ("checks", checks): "2 kept 1 updated 1 set aside",
+    }
+    for command, report in reports.items():
+        cli.main(["register", *command, folder])
+        assert " ".join(capsys.readouterr().out.split()).startswith(report)
+    kept = read_table(spark, f"{folder}/records").select("idsbr", "nama_usaha", "gcs_result")
+    assert_same_rows(kept, [("1", "1", None), ("2", "new", None), ("3", None, "99")])

@@ -5,6 +5,7 @@ import pytest
 
 from pinproof.analysis import dashboard
 from pinproof.analysis.flags import flag_register, only_anomalies, with_verdicts
+from pinproof.plans.register_updates import with_latest_checks
 from pinproof.session import session_settings
 from pinproof.storage import bucketed
 from pinproof.storage.bucketed import BucketedTable
@@ -53,6 +54,32 @@ def test_a_bucketed_register_is_flagged_where_it_lies(spark, tmp_path, hot_id):
         assert max(row["count"] for row in tasks.collect()) < flagged.count() / 6
 
 
+@pytest.mark.parametrize("hot_id", ["'hot'", "string(-id)"])
+def test_new_checks_and_their_verdicts_shuffle_no_bucketed_record(spark, tmp_path, hot_id):
+    records = register_with(spark, hot_id).selectExpr("*", "'0' AS gcid", "'ani' AS gc_username")
+    table, land = BucketedTable(spark, tmp_path, "idsbr"), map_of(spark, [polygon(box(0, 0, 2, 1))])
+    table.replace(records)
+    moved = {"gcs_result": "1", "latlong_status_gc": "valid", "latitude_gc": "0.5"}
+    visits = [moved | {"check_id": n, "idsbr": str(n), "longitude_gc": str(n)} for n in range(9)]
+    checks = frame(spark, "ground_checks", [*visits, {"check_id": 9, "idsbr": "hot"}])
+
+    with session_settings(spark, NO_BROADCASTS):
+        flagged, plainly = (
+            flag_register(with_latest_checks(register, checks), land)
+            for register in (table.for_joins(), records)
+        )
+        assert shuffled_rows(flagged, "nama_usaha") == 0
+        assert_same_rows(flagged, plainly)
+    assert flagged.filter(f"was_updated AND {FLAG} = '{OUTSIDE}'").count() > 0
+
+
+def test_buckets_by_another_key_are_refused(spark, tmp_path):
+    table = BucketedTable(spark, tmp_path, "id", 2)
+    table.replace(spark.range(4).selectExpr("id", "id AS other"))
+    with pytest.raises(ValueError, match="bucketed by id, not by other"):
+        bucketed.attach(table.for_joins(), spark.range(1).toDF("other"), "other")
+
+
 def test_one_business_is_read_from_one_bucket(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(bucketed, "BUCKET_BYTES", 40_000)
     table = BucketedTable(spark, tmp_path, "idsbr")
