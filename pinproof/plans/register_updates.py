@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pinproof.analysis.field_checks import latest_checks
 from pinproof.analysis.flags import flag_register, only_anomalies
 from pinproof.analysis.register_quality import current_records
+from pinproof.functions.sql import quoted
 from pinproof.operators.containment import BoundaryMap
 from pinproof.operators.ordering import first_per_group
 from pinproof.operators.relational import join_lookup
@@ -53,7 +54,7 @@ def newest_records(download: DataFrame) -> DataFrame:
 
 def _paired(current: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
     record = f"struct({', '.join(REGISTER_COLUMNS)})"
-    return current.selectExpr("idsbr", f"{record} AS old").join(
+    return current.selectExpr("idsbr", f"{record} AS old", "struct(*) AS stored").join(
         incoming.selectExpr("idsbr", f"{record} AS new"), "idsbr", how
     )
 
@@ -64,19 +65,23 @@ def merge_download(
     """Insert or replace one whole record per business, and return the new version.
 
     Its ``outcome`` column says what this merge did: 'inserted', 'updated', 'unchanged', or 'kept'
-    for a business that the download lacks. Records without an id go to ``rejects``.
+    for a business that the download lacks. Records without an id go to ``rejects``. Further
+    columns of the table keep their stored values, and are null for an inserted business.
     """
     download = store(download).table
     rejects.replace(download.filter("idsbr IS NULL"))
 
     def merge(current: DataFrame) -> DataFrame:
+        further = (f"stored.{quoted(name)}" for name in current.drop(*REGISTER_COLUMNS).columns)
         return _paired(current, newest_records(download), "full").selectExpr(
+            *further,
             "inline(array(coalesce(new, old)))",
             """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
                     WHEN old <=> new THEN 'unchanged' ELSE 'updated' END AS outcome""",
         )
 
     merged, kept = register.update(download.select("idsbr").dropna(), merge)
+    merged = merged.select(*REGISTER_COLUMNS, "outcome")
     return merged.union(kept.selectExpr(*REGISTER_COLUMNS, "'kept'"))
 
 

@@ -127,3 +127,14 @@ def test_a_write_that_stops_halfway_leaves_the_old_version(spark, tmp_path):
     assert_same_rows(table.read(), spark.range(100))
     table.replace(table.read().filter("id < 3"))
     assert_same_rows(table.read(), spark.range(3))
+
+
+def test_a_merge_keeps_further_columns_of_the_table(spark, tmp_path):
+    table = HashedTable(spark, tmp_path / "register", "idsbr")
+    records = [{"record_no": number, "idsbr": str(number)} for number in (1, 2)]
+    table.replace(frame(spark, "register_records", records))
+    inbox = write_files(tmp_path / "in", {"a.json": '[{"idsbr": 2, "gcid": "x"}, {"idsbr": 3}]'})
+    download = register_updates.read_download(spark, inbox)
+    register_updates.merge_download(table, download, VersionedTable(spark, tmp_path / "rejects"))
+    stored = table.read().select("idsbr", "record_no", "gcid")
+    assert_same_rows(stored, [("1", 1, None), ("2", 2, "x"), ("3", None, None)])
