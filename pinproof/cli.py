@@ -113,7 +113,11 @@ def _versions(options: argparse.Namespace) -> None:
     table = VersionedTable(build_session(), options.table)
     if options.restore is not None:
         table.restore(options.restore)
-    for number in range(1, table.versions() + 1):
+    if options.unused is not None:
+        for folder in table.unused_folders(keep=options.unused):
+            print(folder)
+        return
+    for number in filter(table.is_intact, range(1, table.versions() + 1)):
         print(number, *table.locations(number), sep="\n    ")
 
 
@@ -145,7 +149,9 @@ def _dashboard(options: argparse.Namespace) -> None:
     choices = map(json.loads, filter(str.strip, sys.stdin)) if options.keep_open else [{}]
     with Dashboard(spark, options.published) as page:
         for number, choice in enumerate((given | more for more in choices), start=1):
-            if options.analyst:
+            if options.analyst and options.keep_open:
+                view = page.explore(as_selection(spark, **choice))
+            elif options.analyst:
                 view = explore_published(spark, options.published, as_selection(spark, **choice))
             else:
                 view = page.view(**choice)
@@ -249,6 +255,9 @@ def _parser() -> argparse.ArgumentParser:
     versions = commands.add_parser("versions", help="list the Parquet folders of each version")
     versions.add_argument("table", help="folder of the table")
     versions.add_argument("--restore", type=int, metavar="N", help="go back to version N")
+    versions.add_argument(
+        "--unused", type=int, metavar="K", help="list the folders unused by the last K versions"
+    )
     versions.set_defaults(run=_versions)
 
     register = commands.add_parser("register", help="keep one current record per business")

@@ -1,6 +1,7 @@
 """Everything that the web dashboard and the analysts' dashboard show, from a published run."""
 
 import logging
+from collections.abc import Callable, Sequence
 from threading import Lock
 from typing import NamedTuple, Self
 
@@ -40,26 +41,42 @@ class AnalystView(NamedTuple):
     boundaries: DataFrame
 
 
-class _Loaded(NamedTuple):
-    """A run's points, and their count and box for each combination of the four facets."""
+class _Cache:
+    """The tables that ``load`` makes of a run's output, cached until another takes its place."""
+
+    def __init__(self, load: Callable[[PublishedRun], Sequence[DataFrame]]):
+        self._load = load
+        self._path: str | None = None
+        self._tables: list[DataFrame] = []
 
-    path: str
-    points: DataFrame
-    groups: DataFrame
+    def tables(self, run: PublishedRun, path: str) -> list[DataFrame]:
+        # A run that kept an earlier stage publishes the same path, whose content never changes.
+        if path != self._path:
+            loaded = self._load(run)
+            self.clear()
+            self._path, self._tables = path, [table.persist() for table in loaded]
+            log.info("loaded %s of run %d", path, run.number)
+        return self._tables
+
+    def clear(self) -> None:
+        for table in self._tables:
+            table.unpersist()
+        self._path, self._tables = None, []
 
 
 class Dashboard:
-    """The web page's data for an output folder, kept loaded from one selection to the next.
+    """Both dashboards' data for an output folder, kept loaded from one selection to the next.
 
     Each request first looks up which run is published, which reads one small file, and is answered
     from that run alone. A run's GeoJSON is parsed once, into a table in the shared folder that
-    executors then cache, so not even a lost executor opens the file again. Results that were
-    handed out before a new run was published keep showing their own.
+    executors then cache, so not even a lost executor opens the file again. The same goes for the
+    map's geometry in the analysts' view. Each view is loaded only once it is asked for. Results
+    that were handed out before a new run was published keep showing their own.
     """
 
     def __init__(self, spark: SparkSession, output_folder: str):
         self._spark, self._folder = spark, output_folder
-        self._loaded: _Loaded | None = None
+        self._page, self._analysts = _Cache(_page_tables), _Cache(_analyst_tables)
         self._loading = Lock()
 
     def __enter__(self) -> Self:
@@ -70,8 +87,8 @@ class Dashboard:
 
     def overview(self, selections: DataFrame) -> DataFrame:
         """One row of ``selection_overview`` for each selection, with the ``run_no`` it is from."""
-        number, loaded = self._current()
-        answers = dashboard.selection_overview(loaded.groups, selections)
+        number, _, groups = self._current()
+        answers = dashboard.selection_overview(groups, selections)
         return answers.select("selection_id", F.lit(number).alias("run_no"), *answers.columns[1:])
 
     def view(self, **choice: str | None) -> DashboardView:
@@ -80,7 +97,7 @@ class Dashboard:
         As on the page, a district or village that the levels above do not offer is reset to all.
         """
         asked = as_selection(self._spark, **choice)
-        _, (_, points, groups) = self._current()
+        _, points, groups = self._current()
         resolved = dashboard.resolve_selections(groups, asked).first().asDict()
         chosen = {facet: resolved[facet] for facet in FACETS}
         selection = as_selection(self._spark, **chosen)
@@ -93,29 +110,24 @@ class Dashboard:
         )
         return DashboardView(*(panel.drop("selection_id") for panel in panels))
 
+    def explore(self, selections: DataFrame) -> AnalystView:
+        """What ``explore_published`` gives, from anomalies and boundaries that stay loaded."""
+        with self._loading:
+            run = PublishedRun.open(self._spark, self._folder)
+            anomalies, boundaries = self._analysts.tables(run, run.flagged_path)
+        return _analyst_view(anomalies, boundaries, selections)
+
     def close(self) -> None:
         """Free the executors' memory. A later request loads the published run again."""
         with self._loading:
-            self._hold(None)
+            self._page.clear()
+            self._analysts.clear()
 
-    def _current(self) -> tuple[int, _Loaded]:
+    def _current(self) -> tuple[int, DataFrame, DataFrame]:
         with self._loading:
             run = PublishedRun.open(self._spark, self._folder)
-            # A run that kept the earlier export publishes the same file, which never changes.
-            if self._loaded is None or self._loaded.path != run.points_path:
-                points = read_points(self._spark, run.points_path, dashboard.RECAP_COLUMNS)
-                # Sorted, the cached batches each span few areas, and a choice skips most of them.
-                points, count = store(points.sortWithinPartitions(*FACETS))
-                groups = store(dashboard.extent(points, *FACETS)).table
-                self._hold(_Loaded(run.points_path, points.persist(), groups.persist()))
-                log.info("loaded the %d points of run %d", count, run.number)
-            return run.number, self._loaded
-
-    def _hold(self, loaded: _Loaded | None) -> None:
-        if self._loaded is not None:
-            self._loaded.points.unpersist()
-            self._loaded.groups.unpersist()
-        self._loaded = loaded
+            points, groups = self._page.tables(run, run.points_path)
+        return run.number, points, groups
 
 
 def as_selection(spark: SparkSession, **choice: str | None) -> DataFrame:
@@ -132,13 +144,37 @@ def explore_published(
     spark: SparkSession, output_folder: str, selections: DataFrame
 ) -> AnalystView:
     """The analysts' view of the last successful run, from its stored flagged table and map."""
-    run, narrowing = PublishedRun.open(spark, output_folder), ("nmkab", "gc_username")
-    anomalies = only_anomalies(run.flagged).select(*dashboard.RECAP_COLUMNS, "nama_usaha")
+    run = PublishedRun.open(spark, output_folder)
+    return _analyst_view(_anomalies(run), with_shape_facts(run.features), selections)
+
+
+def _anomalies(run: PublishedRun) -> DataFrame:
+    return only_anomalies(run.flagged).select(*dashboard.RECAP_COLUMNS, "nama_usaha")
+
+
+def _page_tables(run: PublishedRun) -> tuple[DataFrame, DataFrame]:
+    """A run's points, and their count and box for each combination of the four facets."""
+    points = read_points(run.spark, run.points_path, dashboard.RECAP_COLUMNS)
+    # Sorted, the cached batches each span few areas, and a choice skips most of them.
+    points = store(points.sortWithinPartitions(*FACETS)).table
+    return points, store(dashboard.extent(points, *FACETS)).table
+
+
+def _analyst_tables(run: PublishedRun) -> tuple[DataFrame, DataFrame]:
+    """A run's anomalies, and its boundaries with the facts that take parsing their geometry."""
+    boundaries = with_shape_facts(run.features).sortWithinPartitions(*AREA_NAMES)
+    return _anomalies(run), store(boundaries).table
+
+
+def _analyst_view(
+    anomalies: DataFrame, boundaries: DataFrame, selections: DataFrame
+) -> AnalystView:
+    narrowing = ("nmkab", "gc_username")
     anomalies = dashboard.within_selections(anomalies, selections, narrowing)
     return AnalystView(
         dashboard.match_selections(anomalies, selections, narrowing),
         dashboard.match_selections(
             mappable(dashboard.within_selections(anomalies, selections)), selections
         ),
-        dashboard.match_selections(with_shape_facts(run.features), selections, AREA_NAMES),
+        dashboard.match_selections(boundaries, selections, AREA_NAMES),
     )

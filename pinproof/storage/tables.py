@@ -23,7 +23,7 @@ from pinproof.storage.clustering import Clustering
 from pinproof.storage.scratch import Stored, store
 
 _MARKERS = "_versions"
-_OWN_ENTRY = re.compile(rf"v[0-9]+-[0-9a-f]{{8}}|{_MARKERS}")
+_VERSION_FOLDER = re.compile(r"v(?P<number>[0-9]+)-[0-9a-f]{8}")
 
 
 class Version(NamedTuple):
@@ -37,6 +37,10 @@ class Version(NamedTuple):
     layout: dict[str, Any]
     partitioned: bool = False
 
+    def top_folders(self) -> set[str]:
+        """The folders directly inside the table's own on which this version depends."""
+        return {folder.partition("/")[0] for folder in self.folders}
+
 
 class VersionedTable:
     """A table that jobs replace as a whole. Earlier versions stay readable."""
@@ -79,8 +83,34 @@ class VersionedTable:
 
     def restore(self, version: int) -> None:
         """Make an earlier version the latest again, without copying it."""
+        if not self.is_intact(version):
+            raise FileNotFoundError(f"folders of version {version} of {self.folder} are gone")
         self._commit(self._version(version), self.versions())
 
+    def is_intact(self, version: int) -> bool:
+        """Whether none of the folders on which a version depends has been removed."""
+        names = self._version(version).top_folders()
+        return all(files.exists(f"{self.folder}/{name}") for name in names)
+
+    def unused_folders(self, keep: int) -> list[str]:
+        """The folders that its owner may remove without harm to the last ``keep`` versions.
+
+        Age alone does not tell, since updates and restores go on using earlier folders. Those of
+        failed or overtaken writes are listed, but not that of a write that may still complete.
+        """
+        if keep < 1:
+            raise ValueError("the latest version must be kept")
+        latest = self.versions()
+        kept = range(max(latest - keep, 0) + 1, latest + 1)
+        needed = {name for number in kept for name in self._version(number).top_folders()}
+        entries = files.list_entries(self.folder)
+        names = filter(None, (_VERSION_FOLDER.fullmatch(entry.base_name) for entry in entries))
+        return [
+            f"{self.folder}/{name[0]}"
+            for name in names
+            if int(name["number"]) <= latest and name[0] not in needed
+        ]
+
     def refresh_view(self) -> None:
         """Switch the view, if any, to the latest version, which another job may have written."""
         shown = 0
@@ -100,7 +130,7 @@ class VersionedTable:
         """A name for the next version. A folder that holds something else is not made a table."""
         if not base and files.exists(self.folder):
             for entry in files.list_entries(self.folder):
-                if not _OWN_ENTRY.fullmatch(entry.base_name):
+                if entry.base_name != _MARKERS and not _VERSION_FOLDER.fullmatch(entry.base_name):
                     raise FileExistsError(f"{self.folder} is no table: it holds {entry.base_name}")
         return f"v{base + 1}-{uuid.uuid4().hex[:8]}"
 

@@ -4,9 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from pinproof.plans.dashboard_view import Dashboard, as_selection
+from pinproof.plans.dashboard_view import Dashboard, as_selection, explore_published
 from pinproof.plans.ground_check import NothingPublished, PublishedRun, prepare_run
-from tests.builders import frame
+from tests.builders import box, frame, polygon
 from tests.compare import assert_same_rows, rows_of
 from tests.plans import executed_nodes
 
@@ -51,3 +51,31 @@ def test_runs_are_loaded_once_and_switched_when_published(spark, tmp_path):
 
     PublishedRun.open(spark, tmp_path).name_tables("published_")
     assert_same_rows(spark.sql("SELECT nmkab FROM published_flagged"), [("C",)])
+
+
+def test_the_analysts_view_is_loaded_once_for_each_run(spark, tmp_path):
+    def publish(*regencies):
+        anomaly = {"gcs_result": "1", "latitude_gc": "1"}
+        records = [anomaly | {"nmkab": r, "longitude_gc": x} for r in regencies for x in ("2", "?")]
+        areas = [{"nmkab": r, "geometry": polygon(box(0, 0, 1, 1))} for r in regencies]
+        tables = frame(spark, "register_records", records), frame(spark, "boundary_features", areas)
+        prepare_run(*tables, tmp_path).publish()
+
+    def counts(view):
+        return [panel.count() for panel in view]
+
+    publish("A", "B")
+    chosen, idle = as_selection(spark, nmkab="B"), cached_tables(spark)
+    uncached = [panel.toArrow() for panel in explore_published(spark, tmp_path, chosen)]
+    with Dashboard(spark, tmp_path) as page:
+        assert counts(page.explore(as_selection(spark))) == [4, 2, 2]
+        early = page.explore(chosen)
+        for panel, expected in zip(early, uncached, strict=True):
+            assert not executed_nodes(panel, "Scan parquet")
+            assert_same_rows(panel, expected)
+
+        publish("C")
+        assert (counts(page.explore(chosen)), counts(early)) == ([0, 0, 0], [2, 1, 1])
+        assert counts(page.explore(as_selection(spark))) == [2, 1, 1]
+        assert cached_tables(spark) == idle + 2
+    assert cached_tables(spark) == idle

@@ -1,5 +1,6 @@
 """Replacing a table moves and removes no file, and a failed replacement changes nothing."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -92,6 +93,35 @@ def test_the_earlier_delivery_of_a_regency_is_kept(spark, tmp_path):
     assert (ids(regencies.read()), ids(regencies.read(1))) == ([0, 2, 3], [0, 1, 2])
 
 
+def test_unused_folders_are_those_that_no_kept_version_needs(spark, tmp_path):
+    rows = spark.range(6).selectExpr("id", "string(id % 2) AS kdkab")
+    regencies = RegencyStore(spark, tmp_path / "all")
+    regencies.replace(rows.filter("id < 2"))
+    for delivered in ("id = 3", "id = 5"):
+        regencies.replace_partitions(rows.filter(delivered))
+    # The made-up folder of a write that is still under way.
+    (tmp_path / "all" / "v4-0123abcd").mkdir()
+    assert regencies.unused_folders(keep=2) == []
+    [unused] = (Path(folder).name for folder in regencies.unused_folders(keep=1))
+    assert unused.startswith("v2-")
+
+    shutil.copytree(tmp_path / "all", tmp_path / "pruned", ignore=shutil.ignore_patterns(unused))
+    pruned = RegencyStore(spark, tmp_path / "pruned")
+    assert [pruned.is_intact(number) for number in (1, 2, 3)] == [True, False, True]
+    with pytest.raises(FileNotFoundError, match="version 2"):
+        pruned.restore(2)
+    assert ids(pruned.read()) == [0, 5]
+
+
+@pytest.mark.parametrize("kind", KINDS)
+def test_a_restored_version_keeps_its_folder_in_use(spark, tmp_path, kind):
+    table = KINDS[kind](spark, tmp_path, None)
+    for count in (1, 2):
+        table.replace(spark.range(count))
+    table.restore(1)
+    assert [Path(folder).name[:3] for folder in table.unused_folders(keep=1)] == ["v2-"]
+
+
 def test_an_update_costs_the_same_in_a_table_ten_times_as_large(spark, tmp_path):
     for rows in (2_000, 20_000):
         table = HashedTable(spark, tmp_path / str(rows), "id", partition_bytes=4_000)
