@@ -2,7 +2,8 @@
 
 Devices may deliver a check days late or more than once, and none may be dropped, so these jobs
 have no watermark. Each ends with the same tables whatever the size and order of the batches. All
-that a job remembers is in Spark's state store, so no batch reads what earlier ones have stored.
+that a job remembers of checks is in Spark's state store. Of what earlier batches have stored, a
+batch reads at most the last totals per regency.
 """
 
 from collections.abc import Iterator
@@ -164,7 +165,7 @@ class HourlyAnomalies(_RegencyJob):
 class OpenAnomalies(_RegencyJob):
     """Publishes after every batch, per regency, the businesses whose latest check is anomalous."""
 
-    output_mode = "complete"
+    output_mode = "update"
     enriched_schema = f"idsbr STRING, {state.STANDING}"
     schemas = {"counts": "regency_label STRING, businesses BIGINT, open_anomalies BIGINT"}
 
@@ -178,11 +179,12 @@ class OpenAnomalies(_RegencyJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in ("businesses", "open_anomalies"))
-        return state.count_changes(stream).groupBy("regency_label").agg(*totals)
+        return state.count_changes(stream)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.tables.append(batch_id, counts=batch.filter("businesses > 0"))
+        totals = (F.sum(name).alias(name) for name in ("businesses", "open_anomalies"))
+        counts = self.result().unionByName(batch).groupBy("regency_label").agg(*totals)
+        self.tables.append(batch_id, counts=counts.filter("businesses > 0"))
 
     def result(self) -> DataFrame:
         return self.tables.read_last("counts")

@@ -6,6 +6,7 @@ from itertools import batched, chain
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pinproof.functions.times import period_sql
@@ -13,30 +14,37 @@ from pinproof.vocabulary import IS_FOUND
 
 # Tuples of these columns compare as checks do: the greatest is the latest.
 STANDING = "moment BIGINT, check_id BIGINT, regency_label STRING, is_open BIGINT"
-_CHANGE = ("regency_label", "businesses", "open_anomalies")
 _SESSION = ("started", "ended", "checks", "found")
 
 
 def count_changes(standings: DataFrame) -> DataFrame:
     """What a stream of ``idsbr`` and ``STANDING`` adds to the counts of each regency.
 
-    A check that is later than its business's last one withdraws that and takes its place.
+    A check that is later than its business's last one withdraws that and takes its place. This is
+    a built-in aggregation for the update mode, so no Python runs for a business. An aggregate does
+    not tell its earlier value, so each standing is kept with the time of the batch that brought
+    it. Give it only the latest check of each business and batch.
     """
-
-    def replace_latest(
-        _: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        latest = max(tuple(row[1:]) for chunk in chunks for row in chunk.to_numpy().tolist())
-        earlier = state.getOption
-        if earlier is None or latest > earlier:
-            state.update(latest)
-            signed = ((1, latest), (-1, earlier))
-            changes = [(check[2], sign, sign * check[3]) for sign, check in signed if check]
-            yield pd.DataFrame(changes, columns=_CHANGE)
-
-    schema = "regency_label STRING, businesses BIGINT, open_anomalies BIGINT"
-    return standings.groupBy("idsbr").applyInPandasWithState(
-        replace_latest, schema, STANDING, "append", GroupStateTimeout.NoTimeout
+    # In a stream, the current time is that of the batch, even when the batch is replayed.
+    batch_time = "current_timestamp() AS batch_time"
+    standing = "struct(moment, check_id, regency_label, is_open) AS standing"
+    known = "filter(arrivals, arrival -> arrival.batch_time != batch_time)"
+    return (
+        standings.selectExpr("idsbr", standing, batch_time)
+        .groupBy("idsbr")
+        .agg(F.expr("collect_list(struct(standing, batch_time)) AS arrivals"))
+        .selectExpr("arrivals", batch_time)
+        .selectExpr(
+            "array_max(arrivals.standing) AS latest", f"array_max({known}.standing) AS earlier"
+        )
+        .filter("NOT latest <=> earlier")
+        .selectExpr("stack(2, 1L, latest, -1L, earlier) AS (businesses, standing)")
+        .filter("standing IS NOT NULL")
+        .selectExpr(
+            "standing.regency_label",
+            "businesses",
+            "businesses * standing.is_open AS open_anomalies",
+        )
     )
 
 

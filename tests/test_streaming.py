@@ -16,7 +16,7 @@ from pinproof.sources import folders
 from pinproof.streaming import checks
 from pinproof.streaming.ingest import DownloadIngest
 from tests import brute_force
-from tests.builders import arrow_table, read_rows, write_files
+from tests.builders import arrow_table, frame, map_of, read_rows, write_files
 from tests.compare import assert_same_rows, query_table
 
 JOBS = {
@@ -162,3 +162,25 @@ def test_a_late_check_joins_two_sessions_without_reading_stored_ones(spark, tmp_
         path.write_bytes(content)
     sessions = job.result().selectExpr("unix_seconds(ended_at) DIV 60", "checks", "found")
     assert_same_rows(sessions, [(60, 3, 1), (91, 1, 0)])
+
+
+def test_open_anomalies_follow_each_batch_without_python_for_a_business(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    no_land = map_of(spark, [])
+
+    def counts_after(regency, *delivered):
+        for check_id, minute, idsbr, result in delivered:
+            deliver(inbox, check_id, minute, idsbr=idsbr, gcs_result=result)
+        records = [{"record_no": 1, "idsbr": idsbr, "nmkab": regency} for idsbr in "ab"]
+        register = frame(spark, "register_records", records)
+        job = checks.OpenAnomalies(spark, tmp_path / "job", register, no_land, 1)
+        running = job.start(checks.watch_checks(spark, str(inbox), files_per_batch=1))
+        running.awaitTermination()
+        operators = running.queries[-1].lastProgress.stateOperators
+        assert [operator.operatorName for operator in operators] == ["stateStoreSave"]
+        return job.result()
+
+    assert_same_rows(counts_after("A", (1, 10, "a", "1"), (2, 10, "b", "1")), [("A", 2, 2)])
+    # One business gets two later checks at once and moves; the other's check is out of date.
+    later = (3, 30, "a", "3"), (4, 20, "a", "1"), (5, 5, "b", "3")
+    assert_same_rows(counts_after("B", *later), [("A", 1, 1), ("B", 1, 0)])
