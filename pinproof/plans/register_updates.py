@@ -128,18 +128,29 @@ def apply_checks(register: HashedTable, checks: DataFrame, rejects: VersionedTab
 
 
 def refresh_flagged(
-    flagged: HashedTable, register: DataFrame, checks: DataFrame, boundaries: BoundaryMap
+    flagged: HashedTable, register: DataFrame | Bucketed, checks: DataFrame, boundaries: BoundaryMap
 ) -> DataFrame:
     """Flag again only the businesses that have new checks, and return the new version.
 
-    Verdicts never cross from one id to another, so this equals a lenient run from scratch.
+    Verdicts never cross from one id to another, so this equals a lenient run from scratch. If the
+    register and the flagged table have the same buckets, no record of either is shuffled.
     """
     touched = store(checks.select("idsbr").dropna().distinct()).table
-    rechecked = with_latest_checks(join_lookup(register, touched, ["idsbr"], "semi"), checks)
-    fresh = flag_register(rechecked.drop("was_updated"), boundaries, strict=False)
-    flagged.update(
-        touched, lambda rows: join_lookup(rows, touched, ["idsbr"], "anti").unionByName(fresh)
+    is_bucketed = isinstance(register, Bucketed)
+    in_place = is_bucketed and flagged.buckets() == register.buckets
+    if not is_bucketed:
+        register = join_lookup(register, touched, ["idsbr"], "semi")
+    rechecked = with_latest_checks(register, checks).transform(
+        lambda rows: rows.filter("was_updated").drop("was_updated")
     )
+    fresh = flag_register(rechecked, boundaries, strict=False)
+
+    def replace_touched(rows: DataFrame) -> DataFrame:
+        if in_place:
+            return register.alike(rows).without(touched).rows.unionByName(fresh)
+        return join_lookup(rows, touched, ["idsbr"], "anti").unionByName(fresh)
+
+    flagged.update(touched, replace_touched, rebalance=not in_place)
     return flagged.read()
 
 

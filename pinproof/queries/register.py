@@ -12,7 +12,8 @@ from pinproof.plans import register_updates
 from pinproof.plans.business_frame import build_frame
 from pinproof.queries.dataset import Dataset
 from pinproof.storage import scratch
-from pinproof.storage.partitioned import HashedTable
+from pinproof.storage.bucketed import BucketedTable
+from pinproof.storage.partitioned import PARTITION_BYTES, HashedTable
 from pinproof.storage.tables import VersionedTable
 from pinproof.vocabulary import CHECK_COLUMNS
 
@@ -100,11 +101,12 @@ def apply_ground_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which anomalies the field checks open, resolve or leave open."""
-    data = Dataset(spark, data_dir)
-    register, boundaries = data.register(), data.boundaries()
-    flagged = HashedTable(spark, scratch.new_folder(spark), "idsbr")
-    first = scratch.store(flag_register(register, boundaries, strict=False)).table
-    before = flagged.replace(first).table
-    scratch.release(first)
+    data, folder = Dataset(spark, data_dir), scratch.new_folder(spark)
+    records = BucketedTable(spark, f"{folder}/register", "idsbr", bucket_bytes=PARTITION_BYTES)
+    records.replace(data.register())
+    register, boundaries = records.for_joins(), data.boundaries()
+    flagged = HashedTable(spark, f"{folder}/flagged", "idsbr")
+    first = flag_register(register, boundaries, strict=False)
+    before = flagged.replace(first, register.buckets).table
     after = register_updates.refresh_flagged(flagged, register, data.checks(), boundaries)
     return register_updates.anomaly_trends(before, after)

@@ -27,6 +27,7 @@ class Bucketed(NamedTuple):
     in_buckets: DataFrame
     hot: DataFrame
     hot_keys: DataFrame | None
+    buckets: int
 
     @property
     def rows(self) -> DataFrame:
@@ -51,6 +52,24 @@ class Bucketed(NamedTuple):
         names = [quoted(name) for name in (*self.hot.columns, *lookup.drop(self.key).columns)]
         return self._replace(in_buckets=joined.select(*names), hot=hot.select(*names))
 
+    def without(self, keys: DataFrame) -> "Bucketed":
+        """The rows whose key is null or not among the distinct ``keys``, in their buckets."""
+        marked = self.join(keys.select(self.key, F.lit(True).alias("_listed")))
+        return marked.transform(lambda rows: rows.filter("_listed IS NULL").drop("_listed"))
+
+    def alike(self, rows: DataFrame) -> "Bucketed":
+        """The rows of another table with the same buckets, and the same hot keys set apart."""
+        hot, others = _split(rows, self.hot_keys, self.key)
+        return self._replace(in_buckets=others, hot=hot)
+
+
+def _split(rows: DataFrame, hot_keys: DataFrame | None, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the hot keys, and all others."""
+    if hot_keys is None:
+        return rows.filter("false"), rows
+    few = F.broadcast(hot_keys)
+    return join_lookup(rows, few, [key], "semi"), join_lookup(rows, few, [key], "anti")
+
 
 def attach[Rows: (DataFrame, Bucketed)](rows: Rows, lookup: DataFrame, key: str) -> Rows:
     """Left-join a ``lookup`` with distinct, non-null keys, within the buckets if there are any."""
@@ -68,7 +87,7 @@ def all_rows(rows: DataFrame | Bucketed) -> DataFrame:
 class BucketedTable(VersionedTable):
     """A table in buckets by ``key``. A filter on one key reads one bucket.
 
-    Without ``buckets``, each version gets one per ``BUCKET_BYTES``, and one per core at least.
+    Without ``buckets``, each version gets one per ``bucket_bytes``, and one per core at least.
     """
 
     def __init__(
@@ -78,8 +97,10 @@ class BucketedTable(VersionedTable):
         key: str,
         buckets: int | None = None,
         name: str | None = None,
+        bucket_bytes: int | None = None,
     ):
         self._key, self._buckets = key, buckets
+        self._bucket_bytes = bucket_bytes or BUCKET_BYTES
         super().__init__(spark, folder, name)
 
     def replace(self, rows: DataFrame) -> Stored:
@@ -87,16 +108,13 @@ class BucketedTable(VersionedTable):
         base = self.versions()
         key, count, folder = self._key, rows.count(), self._new_folder(base)
         cores = self.spark.sparkContext.defaultParallelism
-        buckets = self._buckets or max(math.ceil(plain_bytes(rows) / BUCKET_BYTES), cores)
+        buckets = self._buckets or max(math.ceil(plain_bytes(rows) / self._bucket_bytes), cores)
         frequent = rows.groupBy(key).count().filter(F.col("count") > max(count / buckets / 2, 1))
         hot_keys = store(frequent.select(key), f"{self.folder}/{folder}/hot-keys")
         layout = {"key": key, "buckets": buckets, "has_hot_keys": hot_keys.rows > 0}
         version = Version(columns_ddl(rows.schema), [f"{folder}/buckets", f"{folder}/hot"], layout)
 
-        hot, others = rows.filter("false"), rows
-        if hot_keys.rows:
-            few = F.broadcast(hot_keys.table)
-            hot, others = (join_lookup(rows, few, [key], how) for how in ("semi", "anti"))
+        hot, others = _split(rows, hot_keys.table if hot_keys.rows else None, key)
         # This is the hash of Spark's buckets, so each task writes one file.
         placed, seen = others.repartition(buckets, key), Observation()
         placed.observe(seen, F.expr("count(*) AS rows")).write.insertInto(self._tables(version)[0])
@@ -112,7 +130,7 @@ class BucketedTable(VersionedTable):
         hot_keys = None
         if chosen.layout["has_hot_keys"]:
             hot_keys = self.spark.read.parquet(f"{self._locations(chosen)[1]}-keys")
-        return Bucketed(chosen.layout["key"], in_buckets, hot, hot_keys)
+        return Bucketed(chosen.layout["key"], in_buckets, hot, hot_keys, chosen.layout["buckets"])
 
     def _tables(self, version: Version) -> tuple[str, str]:
         clauses = "CLUSTERED BY ({key}) INTO {buckets} BUCKETS".format(**version.layout)

@@ -9,6 +9,7 @@ again on top of that one, so neither is lost.
 import math
 from collections.abc import Callable, Collection
 from contextlib import suppress
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pinproof.functions.sql import text_sql
+from pinproof.functions.sql import quoted, text_sql
 from pinproof.operators.relational import join_lookup
 from pinproof.storage import files
 from pinproof.storage.scratch import Stored
@@ -51,6 +52,12 @@ class PartitionedTable(VersionedTable):
     def _partition_of(self, layout: dict) -> Column:
         return self._partition
 
+    def _clauses(self, layout: dict) -> str:
+        return f"PARTITIONED BY ({_PART})"
+
+    def _save(self, placed: DataFrame, path: str, layout: dict) -> None:
+        placed.write.parquet(path, partitionBy=_PART)
+
     def _change[T](self, write: Callable[[int, Version], T]) -> T:
         """Call ``write`` with the latest version and its number, and again if it is overtaken."""
 
@@ -70,15 +77,18 @@ class PartitionedTable(VersionedTable):
         base: int,
         earlier: Version | None = None,
         cleared: Collection[str] = (),
+        rebalance: bool = True,
     ) -> Stored:
         """Commit ``rows`` on top of an ``earlier`` version, and read just them back."""
         if earlier:
             _require_columns(rows, earlier.schema)
         folder, seen = self._new_folder(base), Observation()
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        placed = rows.withColumn(_PART, self._partition_of(layout)).hint("rebalance", _PART)
+        placed = rows.withColumn(_PART, self._partition_of(layout))
+        if rebalance:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            placed = placed.hint("rebalance", _PART)
         counted = placed.observe(seen, F.expr("count(*) AS rows"))
-        counted.write.parquet(f"{self.folder}/{folder}", partitionBy=_PART)
+        self._save(counted, f"{self.folder}/{folder}", layout)
         for value in cleared:
             files.make_folder(f"{self.folder}/{folder}/{_PART}={value}")
         version = written = Version(columns_ddl(rows.schema), [folder], layout, partitioned=True)
@@ -97,7 +107,7 @@ class PartitionedTable(VersionedTable):
 
     def _table(self, version: Version) -> str:
         newest, schema = f"{self.folder}/{version.folders[-1]}", f"{version.schema}, {_PART} STRING"
-        table = self._declare(newest, schema, f"PARTITIONED BY ({_PART})")
+        table = self._declare(newest, schema, self._clauses(version.layout))
         if table == self._last_declared:
             return table
         partitions = [
@@ -145,9 +155,20 @@ class HashedTable(PartitionedTable):
         self._key, self._partition_bytes = key, partition_bytes
         super().__init__(spark, folder, F.xxhash64(key), name)
 
-    def replace(self, rows: DataFrame) -> Stored:
-        """Make ``rows`` the next version. They are read twice; store costly ones first."""
-        return self._divide(rows, self.versions())
+    def replace(self, rows: DataFrame, buckets: int | None = None) -> Stored:
+        """Make ``rows`` the next version. They are read twice; store costly ones first.
+
+        Rows that come out of so many ``buckets`` by the key are read once and not shuffled: each
+        bucket becomes a partition, and later joins on the key find it in place.
+        """
+        if buckets is None:
+            return self._divide(rows, self.versions())
+        layout = {"partitions": buckets, "buckets": buckets}
+        return self._write(rows, layout, self.versions(), rebalance=False)
+
+    def buckets(self) -> int | None:
+        """The number of buckets, if the partitions of the latest version are such."""
+        return self._version().layout.get("buckets")
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows whose key is among ``keys``, from those keys' partitions alone."""
@@ -156,21 +177,28 @@ class HashedTable(PartitionedTable):
         rows = self._catalogued(current).filter(is_touched).drop(_PART)
         return join_lookup(rows, keys, [self._key], "semi")
 
-    def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Update:
+    def update(
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], rebalance: bool = True
+    ) -> Update:
         """Replace the rows of the partitions that hold ``keys`` by what ``change`` makes of them.
 
         It may add rows only for ``keys``. Columns that it adds are in ``rewritten``, but do not
-        become part of the table.
+        become part of the table. If it leaves rows in their buckets, they need no ``rebalance``.
         """
-        return self._change(lambda base, current: self._update(keys, change, base, current))
+        return self._change(partial(self._update, keys, change, rebalance))
 
     def _update(
-        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], base: int, current: Version
+        self,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        rebalance: bool,
+        base: int,
+        current: Version,
     ) -> Update:
         touched = self._touched(keys, current.layout)
         rows, is_touched = self._catalogued(current), F.col(_PART).isin(touched)
         changed = change(rows.filter(is_touched).drop(_PART))
-        rewritten = self._write(changed, current.layout, base, current, touched).table
+        rewritten = self._write(changed, current.layout, base, current, touched, rebalance).table
         # A hot key fills its partition however many there are, so each key weighs as one row.
         if self._partitions_for(rewritten) > 2 * max(len(touched), 1) and (
             self._partitions_for(rewritten.dropDuplicates([self._key])) > 2 * len(touched)
@@ -184,7 +212,22 @@ class HashedTable(PartitionedTable):
         return self._write(rows, {"partitions": self._partitions_for(rows)}, base)
 
     def _partition_of(self, layout: dict) -> Column:
-        return F.pmod(self._partition, F.lit(layout["partitions"])).cast("string")
+        hashed = F.hash(self._key) if "buckets" in layout else self._partition
+        return F.pmod(hashed, F.lit(layout["partitions"])).cast("string")
+
+    def _clauses(self, layout: dict) -> str:
+        clauses = super()._clauses(layout)
+        if "buckets" in layout:
+            clauses += f" CLUSTERED BY ({quoted(self._key)}) INTO {layout['buckets']} BUCKETS"
+        return clauses
+
+    def _save(self, placed: DataFrame, path: str, layout: dict) -> None:
+        if "buckets" in layout:
+            # Spark writes buckets only through a table. The version's own may have fewer columns.
+            clauses = f"{self._clauses(layout)} COMMENT 'as written'"
+            placed.write.insertInto(self._declare(path, columns_ddl(placed.schema), clauses))
+        else:
+            super()._save(placed, path, layout)
 
     def _partitions_for(self, rows: DataFrame) -> int:
         return max(math.ceil(plain_bytes(rows) / self._partition_bytes), 1)

@@ -7,12 +7,15 @@ from pinproof.analysis.register_quality import current_records
 from pinproof.plans import register_updates
 from pinproof.queries import register
 from pinproof.queries.dataset import Dataset
+from pinproof.session import session_settings
+from pinproof.storage.bucketed import BucketedTable
 from pinproof.storage.partitioned import HashedTable
 from pinproof.storage.tables import VersionedTable
 from pinproof.vocabulary import FLAG, INVALID, REGISTER_COLUMNS
 from tests import brute_force
-from tests.builders import frame, map_of, read_rows, write_files
+from tests.builders import box, frame, map_of, polygon, read_rows, write_files
 from tests.compare import assert_same_rows
+from tests.plans import shuffled_rows
 
 
 def by_id(records):
@@ -115,6 +118,41 @@ def test_a_refresh_equals_flagging_anew(spark, odd_dir, tmp_path):
     assert_same_rows(refreshed, flag_register(updated, boundaries, strict=False))
 
 
+def test_a_refresh_within_buckets_shuffles_no_record(spark, tmp_path, monkeypatch):
+    def found(idsbr, lon):
+        position = {"longitude_gc": str(lon), "latitude_gc": "1", "latlong_status_gc": "valid"}
+        return {"idsbr": idsbr, "gcs_result": "1", **position}
+
+    ids = [*map(str, range(30)), "7", *[None, "hot", "hot and checked"] * 12]
+    numbered = [found(idsbr, n % 3) | {"record_no": n} for n, idsbr in enumerate(ids)]
+    visited = ["3", "4", "7", "7", "hot and checked", "unknown", None]
+    visits = [found(idsbr, 1 + n % 2) | {"check_id": n} for n, idsbr in enumerate(visited)]
+    records = frame(spark, "register_records", numbered)
+    checks, land = frame(spark, "ground_checks", visits), map_of(spark, [polygon(box(0, 0, 2, 2))])
+    stored = BucketedTable(spark, tmp_path / "register", "idsbr", 4)
+    stored.replace(records)
+    bucketed, flagged = stored.for_joins(), HashedTable(spark, tmp_path / "flagged", "idsbr")
+    save, moved = flagged._save, []
+
+    def counting_save(placed, *destination):
+        save(placed, *destination)
+        moved.append(shuffled_rows(placed, "nama_usaha"))
+
+    monkeypatch.setattr(flagged, "_save", counting_save)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        flagged.replace(flag_register(bucketed, land), bucketed.buckets)
+        refreshed = register_updates.refresh_flagged(flagged, bucketed, checks, land)
+    assert moved == [0, 0] and bucketed.hot_keys.count() == 3
+    updated = register_updates.with_latest_checks(records, checks).drop("was_updated")
+    assert_same_rows(refreshed, flag_register(updated, land))
+
+    # Any other update finds its keys in such a table too.
+    one = checks.filter("idsbr = '3'").select("idsbr")
+    flagged.update(one, lambda rows: rows.filter("NOT idsbr <=> '3'").selectExpr("*", "1 AS extra"))
+    assert_same_rows(flagged.read(), refreshed.filter("NOT idsbr <=> '3'"))
+    assert flagged.matching(checks.filter("idsbr = '7'")).count() == 4
+
+
 def test_a_write_that_stops_halfway_leaves_the_old_version(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
