@@ -107,7 +107,7 @@ def host_reputation(
             if done == pass_limit:
                 raise RuntimeError(f"the reputation has not settled after {pass_limit} passes")
             shares = (f"{damping}D * {side} * {side}_share" for side in _SCORES)
-            handed = by_host.join(scores).selectExpr("receiver", *shares)
+            handed = by_host.join(scores).rows.selectExpr("receiver", *shares)
             earlier, before = scores, total
             scores, total, narrowest = _summed(handed.union(seeded), margin)
             gained = total - before
