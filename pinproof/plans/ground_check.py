@@ -18,25 +18,27 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pinproof.analysis.dashboard import BY_FLAG_AND_AREA
-from pinproof.analysis.flags import flag_register
+from pinproof.analysis.flags import flag_register, only_anomalies
 from pinproof.operators.containment import BoundaryMap, with_polygons
 from pinproof.operators.relational import as_text, spread
 from pinproof.plans.exports import POINTS_FILE, export_points, export_workbooks
 from pinproof.plans.extract import extract_downloads, read_register
 from pinproof.plans.map_index import indexed_features
+from pinproof.session import HASHED_LOOKUPS, session_defaults
 from pinproof.sources.downloads import DOWNLOAD_SUFFIX
 from pinproof.sources.folders import list_documents
 from pinproof.sources.geojson import read_boundaries, with_feature_no
 from pinproof.storage import files
 from pinproof.storage.bucketed import Bucketed, BucketedTable
 from pinproof.storage.clustering import Clustering
-from pinproof.storage.scratch import store, work_folder
+from pinproof.storage.scratch import release, store, work_folder
 from pinproof.storage.tables import VersionedTable, read_table
 from pinproof.vocabulary import REGISTER_COLUMNS
 
@@ -129,7 +131,8 @@ def prepare_run(
     attempt = Attempt(spark, output_folder)
 
     def keep(path: str) -> int:
-        return VersionedTable(spark, path).replace(as_text(register, REGISTER_COLUMNS)).rows
+        with session_defaults(spark, HASHED_LOOKUPS):
+            return VersionedTable(spark, path).replace(as_text(register, REGISTER_COLUMNS)).rows
 
     # A table has no fingerprint, so its stages are never taken over from an earlier attempt.
     clean = attempt.run("extract", uuid.uuid4(), keep)
@@ -153,7 +156,21 @@ def _flag(
     kept = store(features, _beside(path, _MAP)).table
     boundaries = boundaries or BoundaryMap.prepare(with_polygons(spread(kept.select("geometry"))))
     flagged = VersionedTable(features.sparkSession, path, clustering=clustering)
-    return flagged.replace(flag_register(register, boundaries, strict)).rows
+    with session_defaults(features.sparkSession, HASHED_LOOKUPS):
+        return flagged.replace(flag_register(register, boundaries, strict)).rows
+
+
+def _spread_anomalies(flagged: DataFrame) -> DataFrame:
+    """A scratch table of the anomalies, with an equal share for every core.
+
+    Clustering puts them in a few adjacent row groups, so a plain scan would leave the rendering
+    and compression of all exports to one or two tasks.
+    """
+    spark = flagged.sparkSession
+    by_row_group = {"spark.sql.files.maxPartitionBytes": str(BY_FLAG_AND_AREA.row_group_bytes)}
+    shares = only_anomalies(flagged).repartition(spark.sparkContext.defaultParallelism)
+    with session_defaults(spark, by_row_group):
+        return store(shares).table
 
 
 def published_stages(spark: SparkSession, output_folder: str) -> dict[str, FinishedStage]:
@@ -249,9 +266,16 @@ class Attempt:
 
     def export(self, flagged: FinishedStage) -> None:
         """Run the two stages that follow from a flagged table."""
-        table = read_table(self._spark, flagged.path)
-        self.run("workbooks", flagged, lambda path: export_workbooks(table, path).rows)
-        self.run("geojson", flagged, lambda path: export_points(table, path))
+
+        @cache
+        def anomalies() -> DataFrame:
+            table = _spread_anomalies(read_table(self._spark, flagged.path))
+            cleanup.callback(release, table)
+            return table
+
+        with ExitStack() as cleanup:
+            self.run("workbooks", flagged, lambda path: export_workbooks(anomalies(), path).rows)
+            self.run("geojson", flagged, lambda path: export_points(anomalies(), path))
 
     def publish(self) -> dict[str, FinishedStage]:
         """Make the finished stages the current outputs, in one step.

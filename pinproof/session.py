@@ -13,6 +13,8 @@ MANY_SMALL_FILES = {
 }
 # Rows that were shuffled for a join keep those even partitions, and not the ones of their scan.
 EVEN_JOINS = {"spark.sql.adaptive.localShuffleReader.enabled": "false"}
+# A lookup whose partitions all turn out this small is hashed, which spares the other side a sort.
+HASHED_LOOKUPS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 RECOMMENDED_SETTINGS = {
     **MANY_SMALL_FILES,
     **EVEN_JOINS,

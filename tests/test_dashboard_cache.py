@@ -4,8 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from pinproof.plans import ground_check
 from pinproof.plans.dashboard_view import Dashboard, as_selection, explore_published
 from pinproof.plans.ground_check import NothingPublished, PublishedRun, prepare_run
+from pinproof.session import session_settings
+from pinproof.storage.tables import VersionedTable
+from pinproof.vocabulary import FLAG, IS_ANOMALY
 from tests.builders import box, frame, polygon
 from tests.compare import assert_same_rows, rows_of
 from tests.plans import executed_nodes
@@ -79,3 +83,39 @@ def test_the_analysts_view_is_loaded_once_for_each_run(spark, tmp_path):
         assert counts(page.explore(as_selection(spark))) == [2, 1, 1]
         assert cached_tables(spark) == idle + 2
     assert cached_tables(spark) == idle
+
+
+def test_the_exports_of_a_clustered_table_are_shared_by_all_cores(spark, tmp_path, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+
+    def watched(export):
+        def run(flagged, path):
+            holders = flagged.filter(IS_ANOMALY).selectExpr("spark_partition_id()")
+            tasks.append(holders.distinct().count())
+            return export(flagged, path)
+
+        return run
+
+    for name in ("export_workbooks", "export_points"):
+        monkeypatch.setattr(ground_check, name, watched(getattr(ground_check, name)))
+    place = "1 AS kdkab", "1 AS latitude_gc", "2 AS longitude_gc"
+    register = spark.range(200 * cores).selectExpr("id AS idsbr", "id % 10 AS gcs_result", *place)
+    stages = prepare_run(register, frame(spark, "boundary_features", []), tmp_path).publish()
+    assert tasks == [cores, cores]
+    assert stages["workbooks"].rows == stages["geojson"].rows == 20 * cores
+
+
+def test_a_run_attaches_verdicts_without_sorting_the_records(spark, tmp_path, monkeypatch):
+    replace, hashed = VersionedTable.replace, []
+
+    def watched(table, rows):
+        if FLAG in rows.columns:
+            hashed.extend(executed_nodes(rows, "ShuffledHashJoin"))
+        return replace(table, rows)
+
+    monkeypatch.setattr(VersionedTable, "replace", watched)
+    checked = {"gcs_result": "1", "latlong_status_gc": "valid"}
+    register = frame(spark, "register_records", [checked | {"idsbr": n} for n in "abc"])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        prepare_run(register, frame(spark, "boundary_features", []), tmp_path)
+    assert any("nama_usaha#" in join.output().toString() for join in hashed)
